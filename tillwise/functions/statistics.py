@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STIRLING_FROM = 16
+# Gosper's formula for ``ln n!`` is furthest off at n = 0, by less than this.
+_GOSPER_ERROR = 0.024
 # A geometric series is summed until its terms fall below exp(-50) of the first.
 _TAIL_LOG_PRECISION = 50
 
@@ -49,21 +51,30 @@ def fisher_log10_p(joint: Column, left: Column, right: Column, total: int) -> Co
     tail_over_first = F.aggregate(
         F.sequence(terms, F.lit(0)), F.lit(0.0), lambda rest, step: 1 + next_ratio(joint + step) * rest
     )
-    return (_hypergeometric_log_mass(joint, left, right, total) + F.log(tail_over_first)) / math.log(10)
+    divergence, margins, cells = _table(joint, left, right, total)
+    log_mass = divergence + _stirling_rests(*margins) - _stirling_rests(F.lit(float(total)), *cells)
+    return (log_mass + F.log(tail_over_first)) / math.log(10)
 
 
-def _hypergeometric_log_mass(joint: Column, left: Column, right: Column, total: int) -> Column:
-    """Written as deviations from the expected cells; factorials of billions would cancel to noise."""
+def fisher_log10_floor(joint: Column, left: Column, right: Column, total: int) -> Column:
+    """A cheap lower bound of ``fisher_log10_p``: the tail's first term by Gosper's formula, less its error."""
+    divergence, margins, cells = _table(*(count.cast("double") for count in (joint, left, right)), total)
+    above, below = (math.prod(math.pi * (2 * n + 1 / 3) for n in counts) for counts in (margins, [total, *cells]))
+    return (divergence + F.log(above / below) / 2 - _GOSPER_ERROR * 9) / math.log(10)
+
+
+def _table(joint: Column, left: Column, right: Column, total: int) -> tuple[Column, list[Column], list[Column]]:
+    """The main term of a two-by-two table's log probability, and the table's margins and cells.
+
+    The term is written in deviations from the expected cells; factorials of billions would cancel to noise.
+    """
     excess = joint - left * right / total
-    cells = [
-        (joint, excess),
-        (left - joint, -excess),
-        (right - joint, -excess),
-        (total - left - right + joint, excess),
-    ]
-    divergence = sum(F.when(count > 0, count * F.log1p(-shift / count)).otherwise(0.0) for count, shift in cells)
-    margins = _stirling_rests(left, right, total - left, total - right)
-    return divergence + margins - _stirling_rests(F.lit(float(total)), *(count for count, _ in cells))
+    cells = [joint, left - joint, right - joint, total - left - right + joint]
+    divergence = sum(
+        F.when(cell > 0, cell * F.log1p(sign * excess / cell)).otherwise(0.0)
+        for cell, sign in zip(cells, (-1, 1, 1, -1))
+    )
+    return divergence, [left, right, total - left, total - right], cells
 
 
 def _stirling_rests(*counts: Column) -> Column:

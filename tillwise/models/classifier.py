@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.stored import store
+from tillwise.operators.stored import checkpointed
 from tillwise.sources.files import Location
 
 # Stray texts could bring any number of labels; only this many of the commonest can be predicted.
@@ -30,7 +30,7 @@ class BasketClassifier:
 
         Equal baskets come as one weighted row, so an iteration costs the distinct baskets, not all.
         """
-        examples = store(examples).frame
+        examples = checkpointed(examples)
         commonest = examples.groupBy("label").agg(F.sum("freq").alias("freq")).orderBy(F.desc("freq"), "label")
         labels = [row.label for row in commonest.take(MAX_LABELS)]
         if not labels:

@@ -13,7 +13,7 @@ from tillwise.functions.measures import lift
 from tillwise.functions.statistics import uniform
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.pairs import both_ways, frequent_items, frequent_pairs, with_item_columns
-from tillwise.operators.stored import store
+from tillwise.operators.stored import checkpointed, store
 
 # The part of its own vector that an item keeps in a pass.
 OWN_SHARE = 0.3
@@ -28,13 +28,13 @@ def embed_items(baskets: Baskets, min_count: int, dimensions: int, passes: int =
     items = frequent_items(baskets, F.col("freq") >= min_count)
     pairs = with_item_columns(frequent_pairs(baskets, items, F.col("freq") >= 2), items, "freq")
     pull = (F.col("freq") - 1) * F.log(lift(F.col("freq"), F.col("freq_a"), F.col("freq_b"), baskets.count))
-    links = store(both_ways(pairs.select("a", "b", pull.alias("pull")).where("pull > 0"))).frame
+    links = checkpointed(both_ways(pairs.select("a", "b", pull.alias("pull")).where("pull > 0")))
     totals = items.like(links.groupBy("a").agg(F.sum("pull").alias("total")))
-    mixture = store(
+    mixture = checkpointed(
         links.join(totals, "a")
         .select("a", F.col("b").alias("item"), ((1 - OWN_SHARE) * F.col("pull") / F.col("total")).alias("share"))
         .union(items.frame.select("item", "item", F.lit(OWN_SHARE)))
-    ).frame
+    )
 
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     vectors = items.frame.select("item", F.transform(axes, lambda axis: uniform(F.lit(seed), "item", axis) - 0.5))

@@ -7,12 +7,12 @@ small vocabulary such as a taxonomy, because the centres, one share per segment
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import constant
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.pairs import frequent_items
 
@@ -37,12 +37,12 @@ class Segments:
 
     def nearest(self) -> Column:
         """The segment whose centre is closest to ``items``; items it has never seen are ignored."""
-        shares = F.from_json(F.lit(json.dumps(self.shares)), "map<string, array<double>>")
+        shares = constant(self.shares, "map<string, array<double>>")
         squares = [sum(share * share for share in centre) for centre in zip(*self.shares.values())]
         # The squared distance to each centre, less the basket's size, which is the same for all.
         return F.aggregate(
             "items",
-            F.from_json(F.lit(json.dumps(squares)), "array<double>"),
+            constant(squares, "array<double>"),
             lambda so_far, item: F.coalesce(
                 F.zip_with(so_far, F.try_element_at(shares, item), lambda total, share: total - 2 * share), so_far
             ),

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.stored import spread, store
+from tillwise.operators.stored import measured, spread
 
 # Line numbers identify the lines of an order, so a run of this many numbers holds at most as many lines.
 PAGE_LINES = 1024
@@ -32,9 +32,8 @@ class Baskets:
         if not weights and "freq" not in frame.columns:
             frame = frame.withColumn("freq", F.lit(1))
         weights = weights or ("freq",)
-        stored = store(frame, _widest=F.max(F.size("items")), **{name: F.sum(name) for name in weights})
-        totals = {name: stored.stats[name] or 0 for name in weights}
-        return cls(stored.frame, totals, stored.stats["_widest"] or 0)
+        frame, found = measured(frame, _widest=F.max(F.size("items")), **{name: F.sum(name) for name in weights})
+        return cls(frame, {name: found[name] or 0 for name in weights}, found["_widest"] or 0)
 
     @property
     def weights(self) -> list[str]:
@@ -61,18 +60,22 @@ def merge_equal(frame: DataFrame, weights: Sequence[str] = ("freq",)) -> DataFra
     return spread(frame.groupBy(*(name for name in frame.columns if name not in weights)).agg(*sums(weights)))
 
 
-def product_baskets(lines: DataFrame, item: Column | str = "product_id") -> DataFrame:
-    """``(order_id, items)``: the distinct products, each given as ``item``, of every order that has any.
+def on_first_page() -> Column:
+    """True for the lines of an ordinary order, and for a bounded number of lines of any order."""
+    return F.col("line_no").between(0, PAGE_LINES - 1)
+
+
+def product_baskets(lines: DataFrame, item: str = "product_id") -> DataFrame:
+    """``(order_id, items)``: the distinct non-null values of ``item`` in each order that has any.
 
     Ordinary orders need one shuffle. Lines past an order's first page are made distinct across the
     cluster beforehand, so even an order with a third of all lines reaches its task as one page and one
     row per product. Parquet statistics let the scan for such lines skip nearly everything.
     """
-    bought = lines.where(F.col("product_id").isNotNull())
-    first_page = F.col("line_no").between(0, PAGE_LINES - 1)
-    overflow = bought.where(~first_page).select("order_id", item).distinct()
-    entries = bought.where(first_page).select("order_id", item).union(overflow).toDF("order_id", "item")
-    return entries.groupBy("order_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    bought = lines.where(F.col(item).isNotNull())
+    overflow = bought.where(~on_first_page()).select("order_id", item).distinct()
+    entries = bought.where(on_first_page()).select("order_id", item).union(overflow)
+    return entries.groupBy("order_id").agg(F.sort_array(F.collect_set(item)).alias("items"))
 
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:

@@ -8,45 +8,43 @@ distinct baskets with their counts, which grow far more slowly than the orders.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import constant
 from tillwise.functions.tokens import leaf_token
-from tillwise.operators.stored import spread, store
+from tillwise.operators.stored import Stored, checkpointed, spread, store
 
 # Baskets over a larger taxonomy are sparse; they carry the names of their leaves instead of a mask.
 MAX_MASKED_LEAVES = 256
+CATEGORIES = "array<struct<leaf string, parent string>>"
 
 
 class _BitMasks:
     """Packs leaves into an array of 64-bit words, one bit for each leaf of a short taxonomy."""
 
     def __init__(self, categories: list[tuple[str, str]]):
-        records = json.dumps([{"leaf": leaf, "parent": parent} for leaf, parent in sorted(categories)])
-        self._all = F.from_json(F.lit(records), "array<struct<leaf string, parent string>>")
-        self._words = range(len(categories) // 64 + 1)
+        self._categories = [{"leaf": leaf, "parent": parent} for leaf, parent in sorted(categories)]
 
     def code(self) -> Column:
-        return (F.array_position(self._all, F.struct("leaf", "parent")) - 1).cast("int")
+        return F.array_position(constant(self._categories, CATEGORIES), F.struct("leaf", "parent")).cast("int") - 1
 
     def pack(self) -> Column:
-        words = (f"bit_or(if(code div 64 = {word}, shiftleft(1L, code % 64), 0L))" for word in self._words)
-        return F.array(*map(F.expr, words))
+        words = range(len(self._categories) // 64 + 1)
+        return F.array(*(F.expr(f"bit_or(if(code div 64 = {word}, shiftleft(1L, code % 64), 0L))") for word in words))
 
     def unpack(self, packed: str) -> Column:
-        return F.filter(self._all, lambda _, code: self._holds(packed, code))
-
-    def explode(self, frame: DataFrame) -> DataFrame:
-        offered = frame.select("*", F.posexplode(self._all).alias("code", "category"))
-        return offered.where(self._holds("packed", F.col("code"))).select(*frame.columns, "category.*")
-
-    @staticmethod
-    def _holds(packed: str, code: Column) -> Column:
-        return F.bit_get(F.get(packed, F.shiftright(code, 6)), code % 64) == 1
+        """Four bits at a time, each from a table of their 16 meanings; that stays in generated code."""
+        pieces = []
+        for start in range(0, max(len(self._categories), 1), 4):
+            four = self._categories[start : start + 4]
+            meanings = [[category for bit, category in enumerate(four) if bits >> bit & 1] for bits in range(16)]
+            bits = F.expr(f"int(shiftright({packed}[{start // 64}], {start % 64}) & 15)")
+            pieces.append(constant(meanings, f"array<{CATEGORIES}>")[bits])
+        return F.concat(*pieces)
 
 
 class _NameSets:
@@ -61,9 +59,6 @@ class _NameSets:
     def unpack(self, packed: str) -> Column:
         return F.col(packed)
 
-    def explode(self, frame: DataFrame) -> DataFrame:
-        return frame.select("*", F.inline("packed"))
-
 
 @dataclass(frozen=True)
 class CategoryBaskets:
@@ -74,7 +69,7 @@ class CategoryBaskets:
 
     def of_orders(self, orders: DataFrame) -> CategoryBaskets:
         """Only the baskets of these distinct orders, with the orders' columns as attributes."""
-        return replace(self, frame=self.frame.join(orders, "order_id"))
+        return replace(self, frame=self.frame.join(orders.hint("merge"), "order_id"))
 
     def where(self, condition: Column) -> CategoryBaskets:
         return replace(self, frame=self.frame.where(condition))
@@ -89,7 +84,7 @@ class CategoryBaskets:
 
     def leaves(self) -> DataFrame:
         """One row per basket and leaf, with its attributes, ``freq``, ``leaf`` and ``parent``."""
-        return self._packing.explode(self.frame).drop("packed")
+        return self.frame.select("*", F.inline(self.categories())).drop("packed")
 
     def profiles(self, *by: Column | str) -> DataFrame:
         """One row ``(*by, freq, categories)`` for all baskets that agree in ``by`` and in their leaves."""
@@ -97,7 +92,7 @@ class CategoryBaskets:
 
     def stored(self, *by: Column | str) -> CategoryBaskets:
         """The baskets with only the attributes ``by``, merged and stored for several studies to share."""
-        return replace(self, frame=store(self._merged(*by)).frame)
+        return replace(self, frame=checkpointed(self._merged(*by)))
 
     def _merged(self, *by: Column | str) -> DataFrame:
         return self.frame.groupBy(*by, "packed").agg(F.sum("freq").alias("freq"))
@@ -136,6 +131,11 @@ class Catalogue:
         """``(item, ancestor)``: each leaf's token of the category study and its parent's."""
         return self.taxonomy.select(leaf_token("parent", "leaf").alias("item"), F.col("parent").alias("ancestor"))
 
+    @cached_property
+    def tokens(self) -> Stored:
+        """``item``: every token of the category study, bought or not."""
+        return store(self.kinship().selectExpr("explode(array(item, ancestor)) AS item").distinct())
+
     @property
     def _category_columns(self) -> list[str]:
         return [name for name in ("leaf", "parent") if name in self.products.columns]

@@ -12,7 +12,7 @@ from tillwise.operators.itemsets import grow_pairs, union_all, with_support
 from tillwise.operators.ordering import top_k
 from tillwise.operators.pairs import frequent_items, frequent_pairs
 from tillwise.operators.rules import leave_one_out
-from tillwise.operators.stored import Stored, store
+from tillwise.operators.stored import Stored, checkpointed, store
 
 
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -51,6 +51,6 @@ def top_itemsets(baskets: Baskets, k: int, min_count: int = 2) -> DataFrame:
 
 def _without_superset(itemsets: DataFrame, *equal_in: str) -> DataFrame:
     """If any larger set qualifies, then so does one with a single member more."""
-    sets = store(itemsets).frame
+    sets = checkpointed(itemsets)
     covered = leave_one_out(sets).select(F.col("rest").alias("items"), *equal_in)
     return sets.join(covered.hint("merge"), ["items", *equal_in], "left_anti")

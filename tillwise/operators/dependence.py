@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import once
 from tillwise.functions.measures import count_threshold, lift
-from tillwise.functions.statistics import fisher_log10_p
+from tillwise.functions.statistics import fisher_log10_floor, fisher_log10_p
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.pairs import count_pairs, frequent_items, frequent_pairs, with_item_columns
 from tillwise.operators.stored import store
@@ -25,10 +26,10 @@ def significant_pairs(baskets: Baskets, min_support: float, min_count: int, alph
     items = frequent_items(baskets, F.col("freq") >= count_threshold(min_support, baskets.count, min_count))
     counts = [F.col(name) for name in ("freq", "freq_a", "freq_b")]
     pairs = with_item_columns(frequent_pairs(baskets, items, F.col("freq") >= 1), items, "freq")
-    log10_p = F.when(lift(*counts, baskets.count) > 1, fisher_log10_p(*counts, baskets.count))
-    # Behind a generator the probability is computed once, not again for the filter.
-    tested = pairs.select("a", "b", "freq", F.explode(F.array(log10_p)).alias("log10_p"))
-    return tested.where(F.col("log10_p") <= math.log10(alpha / max(math.comb(items.rows, 2), 1)))
+    limit = math.log10(alpha / max(math.comb(items.rows, 2), 1))
+    hopeful = pairs.where((lift(*counts, baskets.count) > 1) & (fisher_log10_floor(*counts, baskets.count) <= limit))
+    tested = hopeful.select("a", "b", "freq", once(fisher_log10_p(*counts, baskets.count)).alias("log10_p"))
+    return tested.where(F.col("log10_p") <= limit)
 
 
 def avoiding_pairs(baskets: Baskets, min_support: float, max_lift: float) -> DataFrame:

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.pairs import both_ways, with_item_columns
-from tillwise.operators.stored import Stored, store
+from tillwise.operators.stored import Stored, checkpointed, store, written
 
 STEPS_PER_CHECKPOINT = 6
 
@@ -42,7 +42,7 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     allows Chebyshev's three-term iteration (Golub and Varga 1961), which needs a quarter of the steps of
     the power method and knows their number in advance.
     """
-    edges = store(both_ways(links)).frame
+    edges = checkpointed(both_ways(links))
     nodes = store(
         edges.groupBy(F.col("a").alias("item")).agg(F.count("*").alias("n_links"), F.sum("weight").alias("total"))
     )
@@ -50,7 +50,7 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
         "a AS item", "b AS target", "weight / total AS share"
     )
     # A link from each node to itself, with a share of 0, hands on the node's own last two scores.
-    flows = store(shares.unionByName(nodes.frame.selectExpr("item", "item AS target", "0D AS share"))).frame
+    flows = checkpointed(shares.unionByName(nodes.frame.selectExpr("item", "item AS target", "0D AS share"))).cache()
 
     even = 1 / max(nodes.rows, 1)
     own = F.col("item") == F.col("target")
@@ -68,33 +68,35 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
         {"score": F.lit(even), "earlier": F.lit(even), "relaxation": F.lit(1.0)}
     )
     contraction = damping / (1 + math.sqrt(1 - damping**2))
-    for step in range(1, math.ceil(math.log(tolerance / 2, contraction)) + 1):
+    steps = math.ceil(math.log(tolerance / 2, contraction))
+    for steps_left in reversed(range(steps)):
         arriving = flows.join(nodes.like(scores), "item")
         scores = arriving.groupBy("target").agg(*update).withColumnRenamed("target", "item")
-        if step % STEPS_PER_CHECKPOINT == 0:
-            scores = store(scores).frame
+        if steps_left % STEPS_PER_CHECKPOINT == 0:
+            scores = checkpointed(scores)
+    flows.unpersist()
     return scores.join(nodes.lookup, "item").select("item", "n_links", "score")
 
 
 def communities(links: DataFrame, min_gain: float) -> DataFrame:
     """``(item, community)``: a repeatable division of high modularity, named by lowest item.
 
-    Each item first joins its heaviest partner. Then, pass by pass, two communities merge if each is the
-    other's best choice (after Clauset, Newman and Moore 2004). Such merges never overlap, so their gains
-    add up and modularity only rises. Passes end when one would gain less than ``min_gain``.
+    Each item first joins its heaviest partner. Then, pass by pass, communities merge where that raises
+    modularity most (after Clauset, Newman and Moore 2004), until a pass gains less than ``min_gain``.
     """
     network = store(both_ways(links), volume=F.coalesce(F.sum("weight"), F.lit(1)))
-    volume = float(network.stats["volume"])
     heaviest = network.frame.groupBy("a").agg(F.min_by("b", F.struct(-F.col("weight"), "b")).alias("b"))
     seeds = connected_components(heaviest.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
-    membership = moves = store(seeds.withColumnRenamed("component", "community"))
-    while True:
-        network = _contracted(network, moves)
-        moves = _best_merges(network, volume)
-        if moves.stats["gain"] <= min_gain:
-            return membership.frame
+    moves = store(seeds.withColumnRenamed("component", "community"))
+    between, members, gain = network.frame, moves.frame, math.inf
+    while gain > min_gain:
+        between = _contracted(between, moves)
+        moves = _best_merges(between, moves, float(network.stats["volume"]))
         renamed = moves.lookup.selectExpr("item AS community", "community AS merged")
-        membership = store(membership.frame.join(renamed, "community").selectExpr("item", "merged AS community"))
+        members = checkpointed(members.join(renamed, "community").selectExpr("item", "merged AS community"))
+        gain = moves.stats["gain"] or 0
+    names = moves.like(members.groupBy("community").agg(F.min("item").alias("name")))
+    return members.join(names, "community").selectExpr("item", "name AS community")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -109,28 +111,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return edges.join(lowest.hint("merge"), "b").selectExpr("lowest AS a", "if(a = lowest, b, a) AS b")
 
 
-def _contracted(network: Stored, moves: Stored) -> Stored:
+def _contracted(network: DataFrame, moves: Stored) -> DataFrame:
     """The network of communities; the links inside one become a link to itself."""
-    ends = with_item_columns(network.frame, moves, "community")
+    ends = with_item_columns(network, moves, "community")
     between = ends.groupBy(F.col("community_a").alias("a"), F.col("community_b").alias("b"))
-    return store(between.agg(F.sum("weight").alias("weight")))
+    return written(between.agg(F.sum("weight").alias("weight")))
 
 
-def _best_merges(network: Stored, volume: float) -> Stored:
-    """``(item, community)`` for every node after one pass of merges, and the modularity they ``gain``."""
-    degrees = store(network.frame.groupBy(F.col("a").alias("item")).agg((F.sum("weight") / volume).alias("share")))
-    gain = 2 * (F.col("weight") / volume - F.col("share_a") * F.col("share_b"))
-    # Every node also "chooses" itself at no gain, so it keeps its name unless a merge beats that.
-    options = with_item_columns(network.frame, degrees, "share").select(
-        "a", F.struct(F.when(F.col("a") != F.col("b"), -gain).otherwise(0.0).alias("loss"), "b").alias("option")
-    )
-    choices = options.groupBy("a").agg(F.min("option").alias("best")).select("a", "best.*")
-    couples = choices.groupBy(F.least("a", "b").alias("lower"), F.greatest("a", "b")).agg(
-        F.collect_list("a").alias("willing"), F.min("loss").alias("loss")
+def _best_merges(network: DataFrame, nodes: Stored, volume: float) -> Stored:
+    """``(item, community)`` for every node after one pass of merges, and the modularity they ``gain``.
+
+    Every node picks its best partner. Of two that pick each other the heavier is a host, and takes in
+    those that picked it, the keenest first, for as long as each still gains after all the ones before.
+    Hosts stay where they are, so the gains of a pass add up and modularity never falls.
+    """
+    shares = nodes.like(network.groupBy("a").agg((F.sum("weight") / volume).alias("share")))
+    offers = (
+        network.join(shares, "a")
+        .join(shares.selectExpr("a AS b", "share AS share_b"), "b")
+        .selectExpr("*", f"if(a = b, 0D, 2 * (weight / {volume!r}D - share * share_b)) AS gain")
     )
+    best = F.max_by(F.struct("b", "share_b", "gain"), F.struct("gain", "b"))
+    picks = offers.groupBy("a", "share").agg(best.alias("best")).select("a", "share", "best.*")
+    returned = nodes.like(picks.selectExpr("b AS a", "a AS b"))
+    hosts = picks.where("share > share_b OR share = share_b AND a < b").join(returned, ["a", "b"], "left_semi")
+
+    queue = Window.partitionBy("b").orderBy(F.desc(F.col("gain") / F.col("share")), "a")
+    ahead = F.sum("share").over(queue) - F.col("share")
     return store(
-        couples.selectExpr("explode(willing) AS item", "size(willing) = 2 AS mutual", "lower", "loss").selectExpr(
-            "item", "if(mutual, lower, item) AS community", "if(mutual, -loss / 2, 0D) AS gain"
-        ),
-        gain=F.coalesce(F.sum("gain"), F.lit(0.0)),
+        picks.join(nodes.like(hosts.selectExpr("a AS b", "true AS hosted")), "b", "left")
+        .withColumn("gain", F.when(F.col("hosted"), F.col("gain") - 2 * F.col("share") * ahead))
+        .selectExpr("a AS item", "if(gain > 0, b, a) AS community", "greatest(gain, 0D) AS gain"),
+        gain=F.sum("gain"),
     )

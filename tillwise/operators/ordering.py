@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import constant
 from tillwise.functions.periods import epoch_micros
-from tillwise.operators.stored import store
+from tillwise.operators.stored import checkpointed
 
 Order = Sequence[Column | str]
 
@@ -66,7 +66,7 @@ def with_running_total(frame: DataFrame, order: Order, count: Column, name: str)
     ranges = _in_ranges(frame, order)
     totals = dict(ranges.groupBy("_range").agg(F.sum(count)).collect())
     offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
-    offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), "_range")
+    offset = F.get(constant(list(offsets), "array<bigint>"), "_range")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranges.withColumn(name, offset + F.sum(count).over(so_far)).drop("_range")
 
@@ -93,4 +93,4 @@ def with_next(frame: DataFrame, key: str, order: Sequence[str], value: str, name
 
 def _in_ranges(frame: DataFrame, order: Order) -> DataFrame:
     """Cut the order into ranges of equal size. The cuts come from a sample, so the checkpoint pins them."""
-    return store(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())).frame
+    return checkpointed(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import count_threshold, lift
 from tillwise.operators.baskets import Baskets, sums
-from tillwise.operators.stored import Stored, spread, store
+from tillwise.operators.stored import Stored, checkpointed, spread, store
 
 # Baskets with more items are not expanded into their pairs; see ``_wide_counts``.
 WIDE_BASKET = 256
@@ -29,7 +29,7 @@ def frequent_pairs(baskets: Baskets, items: Stored, keep: Column) -> DataFrame:
     """``(a, b, *weights)`` with ``a < b``, for the pairs of ``items`` that pass ``keep``."""
     counts = count_pairs(baskets.frame.where(F.size("items") <= WIDE_BASKET), baskets.weights, among=items)
     if baskets.widest > WIDE_BASKET:
-        narrow = store(counts).frame
+        narrow = checkpointed(counts)
         both = narrow.unionByName(_wide_counts(baskets, items, narrow, keep))
         counts = both.groupBy("a", "b").agg(*sums(baskets.weights))
     return counts.where(keep)

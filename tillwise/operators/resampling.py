@@ -109,7 +109,9 @@ def _trade(holds: np.ndarray, items: np.ndarray, owners: np.ndarray, random: np.
     """
     n_baskets = holds.shape[1]
     seating = random.permutation(n_baskets)
-    seat = np.argsort(seating)[owners]
+    seat_of = np.empty_like(seating)
+    seat_of[seating] = np.arange(n_baskets)
+    seat = seat_of[owners]
     partner = seating[np.minimum(seat ^ 1, n_baskets - 1)]
     pooled = np.flatnonzero(~holds[items, partner])
     dealt = pooled[np.argsort(seat[pooled] // 2 + random.random(len(pooled)) / 2)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import count_threshold
-from tillwise.operators.baskets import Baskets, distinct_lines
+from tillwise.operators.baskets import Baskets, on_first_page
 from tillwise.operators.itemsets import mine
 from tillwise.operators.subsets import explode_listed
 
@@ -15,45 +15,47 @@ def high_revenue_sets(lines: DataFrame, min_share: float, min_count: int, max_le
     """``(items, freq, revenue_cents, revenue_share)`` for the product sets that reach both thresholds.
 
     A set's revenue is that of its own products in the baskets that hold all of them. It can rise when a
-    product is added, so it cannot prune. A basket's ``max_length`` dearest products can: no set earns
-    more there. Candidates are mined with that ceiling as the weight, and then summed exactly.
+    product is added, so it cannot prune. What a basket's ``max_length`` dearest products bring can: no
+    set earns more there. Candidates are mined with that ceiling as the weight, and then summed exactly.
     """
     baskets = Baskets.of(_priced_baskets(lines, max_length), "freq", "ceiling", "value")
     total = baskets.totals["value"]
     min_revenue = count_threshold(min_share, total)
     candidates = mine(baskets, (F.col("freq") >= min_count) & (F.col("ceiling") >= min_revenue), max_length)
-    revenue = sum(
-        F.coalesce(F.get("amounts", F.array_position("items", F.get("subset", at)).cast("int") - 1), F.lit(0))
-        for at in range(max_length)
-    )
-    listed = candidates.select(F.col("items").alias("subset"))
     return (
-        explode_listed(baskets.frame.select("items", "amounts"), listed, max_length)
-        .groupBy(F.col("subset").alias("items"))
-        .agg(F.count("*").alias("freq"), F.sum(revenue).alias("revenue_cents"))
+        explode_listed(baskets.frame.select("items", "lines"), candidates.selectExpr("items AS subset", "freq"), max_length)
+        .select("subset", "freq", F.inline("lines"))
+        .where(F.array_contains("subset", F.col("product_id")))
+        .groupBy(F.col("subset").alias("items"), "freq")
+        .agg(F.sum("amount_cents").alias("revenue_cents"))
         .where(F.col("revenue_cents") >= min_revenue)
         .withColumn("revenue_share", F.col("revenue_cents") / total)
     )
 
 
 def _priced_baskets(lines: DataFrame, max_length: int) -> DataFrame:
-    """Each order's products that were paid for, with their ``amounts`` in the same order."""
-    paid = lines.where(F.col("product_id").isNotNull() & (F.col("amount_cents") > 0))
-    entries = (
-        distinct_lines(paid, "product_id", "amount_cents")
+    """Each order's distinct paid ``lines``. Those past the first page are summed per product beforehand."""
+    paid = lines.where("product_id IS NOT NULL AND amount_cents > 0").select(
+        "order_id", "product_id", "amount_cents", "line_no"
+    )
+    overflow = (
+        paid.where(~on_first_page())
+        .distinct()
         .groupBy("order_id", "product_id")
-        .agg(F.sum("amount_cents").alias("amount"))
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(F.struct("product_id", "amount"))).alias("entries"))
+        .agg(F.sum("amount_cents"), F.min("line_no"))
     )
-    amounts = F.col("entries.amount")
-    return entries.select(
-        F.col("entries.product_id").alias("items"),
-        amounts.alias("amounts"),
-        F.lit(1).alias("freq"),
-        _total(F.slice(F.sort_array(amounts, asc=False), 1, max_length)).alias("ceiling"),
-        _total(amounts).alias("value"),
+    orders = (
+        paid.where(on_first_page())
+        .union(overflow)
+        .groupBy("order_id")
+        .agg(F.collect_set(F.struct("product_id", "amount_cents", "line_no")).alias("lines"))
+        .select("lines", F.sort_array(F.array_distinct("lines.product_id")).alias("items"))
     )
+    amounts = F.col("lines.amount_cents")
+    # A set's products cannot stand on more lines than one each plus all the order's repeats.
+    most_lines = max_length + F.size("lines") - F.size("items")
+    ceiling = _total(F.slice(F.sort_array(amounts, asc=False), 1, most_lines))
+    return orders.withColumns({"freq": F.lit(1), "ceiling": ceiling, "value": _total(amounts)})
 
 
 def _total(amounts: Column) -> Column:

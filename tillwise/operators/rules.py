@@ -64,19 +64,19 @@ def leave_one_out(itemsets: DataFrame, member: str = "member", rest: str = "rest
     return rows.withColumn(rest, F.array_remove("items", F.col(member)))
 
 
-def without_kin(rows: DataFrame, kinship: DataFrame, left: str, right: str) -> DataFrame:
-    """Drop the rows in which one of two arrays holds an ``item`` and the other its ``ancestor``.
+def without_kin(rules: DataFrame, kinship: DataFrame) -> DataFrame:
+    """Drop the rules that have an ``item`` on one side and its ``ancestor`` on the other.
 
-    Such rules and sets say nothing about shoppers: they hold through the taxonomy alone.
+    Such rules say nothing about shoppers: they hold through the taxonomy alone.
     """
-    sides = list(dict.fromkeys([left, right]))
+    sides = ["antecedents", "consequents"]
     relatives = kinship.selectExpr("stack(2, item, ancestor, ancestor, item) AS (member, relative)")
     related = (
-        rows.select(*sides, F.explode(left).alias("member"))
-        .withColumn("relative", F.explode(right))
+        rules.select(*sides, F.explode("antecedents").alias("member"))
+        .withColumn("relative", F.explode("consequents"))
         .join(relatives, ["member", "relative"], "left_semi")
     )
-    return rows.join(related.select(*sides), sides, "left_anti")
+    return rules.join(related.select(*sides), sides, "left_anti")
 
 
 def productive_rules(itemsets: Stored) -> DataFrame:

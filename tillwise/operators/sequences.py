@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import count_threshold, lift
 from tillwise.operators.itemsets import union_all
-from tillwise.operators.stored import spread, store
+from tillwise.operators.stored import checkpointed, spread, store
+from tillwise.operators.subsets import vocabulary_of
 
 # For each item of a history, its first day after ``day``; items without one are left out.
 _NEXT_PURCHASES = """
@@ -51,37 +52,44 @@ def transition_rules(steps: DataFrame) -> DataFrame:
 def sequential_patterns(purchases: DataFrame, min_support: float, max_length: int) -> DataFrame:
     """``(pattern, n_owners, support)``: lists of items that owners bought on strictly increasing days.
 
-    ``purchases`` has ``(owner, item, day)``. An owner's history is reduced to the distinct days of each
+    ``purchases`` has ``(owner, item, day)``, the items being few, like leaves. An owner's history is reduced to the distinct days of each
     item, so vocabulary and calendar bound it however many orders there are. Patterns grow by one item
     per pass from their earliest match in each history, as in PrefixSpan (Pei et al. 2001); all patterns
     whose match ends on the same day share one row and one search for what comes next.
     """
+    days = checkpointed(purchases.groupBy("owner", "item").agg(F.sort_array(F.collect_set("day")).alias("days")))
+    n_owners = days.select("owner").distinct().count()
+    frequent = F.col("count") >= count_threshold(min_support, n_owners)
+    vocabulary = vocabulary_of(days.groupBy("item").count().where(frequent))
+    if not vocabulary.fits(max_length):
+        raise ValueError(f"too many lists of {max_length} out of {len(vocabulary.names)} frequent items")
     histories = store(
-        purchases.groupBy("owner", "item")
-        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+        days.withColumn("item", vocabulary.code(F.col("item")))
+        .where("item > 0")
         .groupBy("owner")
         .agg(F.collect_list(F.struct("item", "days")).alias("history"), F.min(F.get("days", 0)).alias("start"))
     )
-    threshold = count_threshold(min_support, histories.rows)
-    matches = histories.frame.selectExpr("owner", "history", "array(-1L) AS prefixes", "start - 1 AS day")
+
+    matches = histories.frame.selectExpr("owner", "history", "array(0L) AS prefixes", "start - 1 AS day")
     levels = []
     for _ in range(max_length):
-        frontier = store(matches.selectExpr("owner", "prefixes", _NEXT_PURCHASES)).frame
-        extended = frontier.select("owner", "prefixes", F.inline("next_purchases")).withColumn(
-            "prefix", F.explode("prefixes")
+        extended = (
+            checkpointed(matches.selectExpr("owner", "prefixes", _NEXT_PURCHASES))
+            .select("owner", "prefixes", F.inline("next_purchases"))
+            .withColumn("prefix", F.explode("prefixes"))
+            .withColumn("number", F.col("prefix") * vocabulary.base + F.col("item"))
         )
-        counts = extended.groupBy("prefix", "item").agg(F.count("*").alias("n_owners"))
-        frequent = counts.where(F.col("n_owners") >= threshold).withColumn("pattern", F.array("item"))
-        if levels:
-            shorter = levels[-1].lookup.selectExpr("id AS prefix", "pattern AS shorter")
-            frequent = frequent.join(shorter, "prefix").withColumn("pattern", F.concat("shorter", "pattern"))
-        levels.append(store(frequent.withColumn("id", F.monotonically_increasing_id())))
-        if not levels[-1].rows:
+        level = store(extended.groupBy("number").count().where(frequent))
+        levels.append(level.frame)
+        if not level.rows:
             break
         matches = spread(
-            extended.join(levels[-1].lookup, ["prefix", "item"])
+            extended.join(level.lookup, "number", "left_semi")
             .groupBy("owner", "day")
-            .agg(F.collect_list("id").alias("prefixes"))
+            .agg(F.collect_list("number").alias("prefixes"))
         ).join(histories.lookup, "owner")
-    patterns = union_all(level.frame.select("pattern", "n_owners") for level in levels)
-    return patterns.withColumn("support", F.col("n_owners") / histories.rows)
+    return union_all(levels).select(
+        vocabulary.spell("number", max_length).alias("pattern"),
+        F.col("count").alias("n_owners"),
+        (F.col("count") / n_owners).alias("support"),
+    )

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tillwise.sources.workspace import work_folder
+from tillwise.sources.reports import write_table
+from tillwise.sources.workspace import output_folder, work_folder
 
 BROADCAST_SETTING = "spark.tillwise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -43,19 +44,33 @@ class Stored:
         return replace(self, frame=self.frame.where(condition))
 
 
-def store(frame: DataFrame, **stats: Column) -> Stored:
-    """Checkpoint a frame in the shared work folder, computing the aggregates in ``stats`` in the same pass."""
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and keep it in the shared work folder."""
     work_folder(frame.sparkSession)
-    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return frame.checkpoint()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, for loops that join a frame with itself.
+
+    A checkpoint inherits the optimiser's estimate of its size. Joins multiply estimates, so in such a loop
+    their number of digits explodes and planning stalls. A table's size is read from its files.
+    """
+    return write_table(frame, output_folder(frame.sparkSession, None, "step"))
+
+
+def measured(frame: DataFrame, **stats: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint a frame, and compute the aggregates in ``stats`` in the same pass."""
     observation = Observation()
-    checkpointed = frame.observe(
-        observation,
-        F.expr("count(*) AS _rows"),
-        F.expr(f"coalesce(sum(8L + {row_size}), 0) AS _size"),
-        *(aggregate.alias(name) for name, aggregate in stats.items()),
-    ).checkpoint()
-    measured = dict(observation.get)
-    return Stored(checkpointed, measured.pop("_rows"), measured.pop("_size"), measured)
+    observed = frame.observe(observation, *(aggregate.alias(name) for name, aggregate in stats.items()))
+    return checkpointed(observed), dict(observation.get)
+
+
+def store(frame: DataFrame, **stats: Column) -> Stored:
+    """Like ``measured``, and also count the rows and bytes, so that the frame can serve as a lookup."""
+    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    frame, found = measured(frame, _rows=F.count("*"), _size=F.expr(f"coalesce(sum(8L + {row_size}), 0)"), **stats)
+    return Stored(frame, found.pop("_rows"), found.pop("_size"), found)
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -13,9 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import Vocabulary
 from tillwise.operators.baskets import sums
 from tillwise.operators.stored import Stored, store
 
+# Up to this many items are collected and counted by their codes.
+MAX_CODED_ITEMS = 1000
 # A listed set is found by its first members; any others are then looked up in the basket.
 LEADING_MEMBERS = 3
 
@@ -27,6 +30,12 @@ def number_of_subsets(size: int, max_length: int) -> int:
     return sum(math.comb(size, length) for length in range(1, max_length + 1))
 
 
+def vocabulary_of(items: DataFrame) -> Vocabulary:
+    """Collect the column ``item`` of a frame that is known to be short."""
+    names = items.select("item")
+    return Vocabulary(sorted(row.item for row in names.collect()), names.dtypes[0][1])
+
+
 def count_subsets(
     baskets: DataFrame,
     max_length: int,
@@ -41,11 +50,16 @@ def count_subsets(
     and only the counters are shuffled. For products use ``itemsets.mine``. The empty set, if asked for,
     is in every basket and so carries the totals.
     """
-    allowed = None if among is None else among.lookup.select("item")
-    subsets = _walk(baskets, max_length, allowed).select(*by, F.col("subset").alias("items"), *weights)
-    if with_empty:
-        subsets = subsets.unionByName(baskets.select(*by, F.slice("items", 1, 0).alias("items"), *weights))
-    return subsets.groupBy(*by, "items").agg(*sums(weights))
+    baskets = baskets.select(*by, "items", *weights)
+    vocabulary = vocabulary_of(among.frame) if among and among.rows <= MAX_CODED_ITEMS else None
+    if vocabulary and vocabulary.fits(max_length):
+        coded = baskets.withColumn("items", vocabulary.codes("items"))
+        subsets = _walk(coded, max_length, with_empty, empty="0L", grown=f"subset * {vocabulary.base} + item")
+        members = vocabulary.spell("subset", max_length)
+    else:
+        subsets = _walk(baskets, max_length, with_empty, allowed=among and among.lookup.select("item"))
+        members = F.col("subset")
+    return subsets.groupBy(*by, "subset").agg(*sums(weights)).select(*by, members.alias("items"), *weights)
 
 
 def explode_listed(baskets: DataFrame, listed: DataFrame, max_length: int | None = None) -> DataFrame:
@@ -64,7 +78,7 @@ def explode_listed(baskets: DataFrame, listed: DataFrame, max_length: int | None
     )
     holds_rest = F.size(F.array_intersect("items", "_whole")) == F.size("_whole")
     return (
-        _walk(baskets, depth, steps.lookup.select("subset"))
+        _walk(baskets, depth, allowed=steps.lookup.select("subset"))
         .join(steps.lookup.where(F.size("subset") == leading), "subset")
         .where((F.size("_whole") <= depth) | holds_rest)
         .drop("subset")
@@ -78,21 +92,35 @@ def count_listed(baskets: DataFrame, listed: DataFrame, max_length: int | None =
     return matches.groupBy(F.col("subset").alias("items")).agg(F.sum("freq").alias("freq"))
 
 
-def _walk(baskets: DataFrame, max_length: int, allowed: DataFrame | None) -> DataFrame:
-    """Repeat each row for every non-empty ``subset`` of its ``items`` with at most ``max_length`` members.
+def _walk(
+    baskets: DataFrame,
+    max_length: int,
+    with_empty: bool = False,
+    allowed: DataFrame | None = None,
+    empty: str = "slice(items, 1, 0)",
+    grown: str = "concat(subset, array(item))",
+) -> DataFrame:
+    """Repeat each row for every ``subset`` of its ``items`` with at most ``max_length`` members.
 
     ``allowed`` lists what may be reached at any step, by the added ``item`` or by the ``subset`` so far.
+    ``empty`` and ``grown`` are SQL for how a subset is written: without members, and with one more.
     """
-    walk = baskets.where("size(items) > 0").selectExpr("*", "slice(items, 1, 0) AS subset", "-1 AS _at")
-    for length in range(max_length):
+    carried = [f"`{name}`" for name in baskets.columns]
+    walk = baskets.selectExpr("*", f"{empty} AS subset", "-1 AS _at", "true AS _growing")
+    for _ in range(max_length):
         # Choosing the current position again ends the subset there.
-        choices = f"sequence(greatest(_at, 0), if(size(subset) = {length}, size(items) - 1, _at))"
-        walk = walk.selectExpr("*", f"explode({choices}) AS _next").selectExpr(
-            *(f"`{name}`" for name in baskets.columns),
-            "if(_next = _at, subset, concat(subset, array(items[_next]))) AS subset",
-            "items[_next] AS item",
-            "_next AS _at",
+        walk = (
+            walk.selectExpr("*", "explode(sequence(_at, if(_growing, size(items) - 1, _at))) AS _next")
+            .where("true" if with_empty else "_next >= 0")
+            .selectExpr(
+                *carried,
+                "get(items, _next) AS item",
+                f"if(_next = _at, subset, {grown}) AS subset",
+                "_next > _at AS _growing",
+                "_next AS _at",
+            )
         )
         if allowed is not None:
             walk = walk.join(allowed, allowed.columns, "left_semi")
-    return walk.drop("item", "_at")
+        walk = walk.drop("item")
+    return walk.drop("_at", "_growing")

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import once
 from tillwise.functions.tokens import itemset_text, parse_itemset
 from tillwise.operators.itemsets import with_support
 from tillwise.operators.rules import leave_one_out, rules_from_supports
-from tillwise.operators.stored import spread, store
+from tillwise.operators.stored import checkpointed, spread, store
 from tillwise.operators.subsets import count_listed
 from tillwise.plans.shop import Shop
 from tillwise.sources import reports
@@ -36,7 +37,7 @@ def import_itemset_files(files: Location, folder: Location) -> DataFrame:
     Lines that are ``ok`` go to the table ``itemsets``. The table ``quarantine`` gets those with
     ``bad_text`` or ``bad_support``, and each ``repeat`` of a set that the run has listed before.
     """
-    lines = store(_parsed(reports.read_csv(files, SCHEMAS["itemset_archive"]).distinct())).frame
+    lines = checkpointed(_parsed(reports.read_csv(files, SCHEMAS["itemset_archive"]).distinct()))
     firsts = lines.where(_is_usable()).groupBy("run_id", "items").agg(F.min("line_no").alias("line_no"))
     outcome = (
         F.when(F.col("items").isNull(), "bad_text")
@@ -45,7 +46,7 @@ def import_itemset_files(files: Location, folder: Location) -> DataFrame:
         .otherwise("bad_support")
     )
     marks = firsts.select("run_id", "line_no", F.lit(True).alias("is_first"))
-    rated = store(lines.join(marks.hint("merge"), ["run_id", "line_no"], "left").withColumn("outcome", outcome)).frame
+    rated = checkpointed(lines.join(marks.hint("merge"), ["run_id", "line_no"], "left").withColumn("outcome", outcome))
     ok, members = F.col("outcome") == "ok", F.col("items").alias("members")
     reports.write_table(rated.where(ok).select("run_id", "line_no", "study", members, "support"), folder / "itemsets")
     reports.write_table(rated.where(~ok).drop("items", "is_first"), folder / "quarantine")
@@ -101,8 +102,7 @@ def archived_itemset_recount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Add ``items``. Behind a generator the text is parsed once, whatever filters follow."""
-    return spread(lines).withColumn("items", F.explode(F.array(parse_itemset(F.col("itemsets")))))
+    return spread(lines).withColumn("items", once(parse_itemset(F.col("itemsets"))))
 
 
 def _is_usable() -> Column:

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import count_threshold, lift
 from tillwise.functions.periods import quarter_label, quarter_number
-from tillwise.functions.tokens import as_set, category_tokens, has_prefix, itemset_text, tagged_leaves
+from tillwise.functions.tokens import category_tokens, itemset_text, tagged_leaves
 from tillwise.operators.baskets import Baskets, product_baskets, weight_if
 from tillwise.operators.condensed import closed_itemsets
 from tillwise.operators.itemsets import counts_by_group, fpgrowth_itemsets, frequent_itemsets, mine
-from tillwise.operators.rules import without_kin
-from tillwise.operators.stored import store
+from tillwise.operators.stored import checkpointed, store
 from tillwise.operators.subsets import explode_listed
 from tillwise.plans.shop import Shop, is_refund, known
 from tillwise.plans.studies import CATEGORY_STUDY, itemset_listing
@@ -59,7 +58,7 @@ def support_threshold_sweep(
     """
     baskets = Shop(spark, data_dir).token_baskets()
     sets = frequent_itemsets(baskets, min(per_mille) / 1000, max_length=max_length)
-    listed = store(sets.selectExpr("items AS subset", "size(items) AS set_length", "freq AS reach")).frame
+    listed = checkpointed(sets.selectExpr("items AS subset", "size(items) AS set_length", "freq AS reach"))
     numbered = baskets.frame.withColumn("profile", F.monotonically_increasing_id())
     covers = (
         explode_listed(numbered, listed, max_length)
@@ -103,20 +102,29 @@ def cross_level_itemsets(
     shop = Shop(spark, data_dir)
     thresholds = {"sku": sku_support, "leaf": leaf_support, "parent": parent_support}
     lineage = F.array(*(F.concat(F.lit(f"{level}:"), level) for level in thresholds))
-    lines = shop.catalogue.categorise(shop.table("order_lines"))
-    baskets = product_baskets(lines, lineage).join(shop.orders(), "order_id", "left_semi")
-    mined = Baskets.of(baskets.select(as_set(F.flatten("items")).alias("items")))
-    sets = frequent_itemsets(mined, min(thresholds.values()), min_count, max_length=3)
-
-    own_threshold = F.coalesce(*(F.when(has_prefix("items", f"{level}:"), share) for level, share in thresholds.items()))
-    frequent = store(sets.where((F.size("items") > 1) & (F.col("support") >= own_threshold))).frame
-    kinship = (
-        shop.catalogue.categorised_products()
-        .select(lineage.alias("up"))
-        .selectExpr("stack(3, up[0], up[1], up[0], up[2], up[1], up[2]) AS (item, ancestor)")
-        .distinct()
+    lineages = shop.catalogue.categorised_products().select(
+        "product_id", lineage.alias("lineage"), F.posexplode(lineage).alias("level", "token")
     )
-    return itemset_listing(without_kin(frequent, kinship, "items", "items"))
+    # The baskets are mined as numbers; only the frequent sets get their tokens back.
+    tokens = lineages.selectExpr("token", "level", "slice(lineage, level + 2, 2) AS ancestors").distinct()
+    dictionary = store(tokens.withColumn("code", F.monotonically_increasing_id()))
+    codes = store(lineages.join(dictionary.lookup, "token").select("product_id", "code"))
+    coded = product_baskets(shop.table("order_lines").join(codes.lookup, "product_id"), "code")
+    baskets = Baskets.of(coded.join(shop.orders().hint("merge"), "order_id", "left_semi").select("items"))
+
+    sets = (
+        frequent_itemsets(baskets, min(thresholds.values()), min_count, max_length=3)
+        .where(F.size("items") > 1)
+        .selectExpr("items AS codes", "explode(items) AS code", "freq", "support")
+        .join(dictionary.lookup, "code")
+        .groupBy("codes", "freq", "support")
+        .agg(
+            F.sort_array(F.collect_list("token")).alias("items"),
+            F.flatten(F.collect_list("ancestors")).alias("ancestors"),
+            F.get(F.lit(list(thresholds.values())), F.min("level")).alias("threshold"),
+        )
+    )
+    return itemset_listing(sets.where("support >= threshold AND NOT arrays_overlap(items, ancestors)"))
 
 
 def itemsets_by_quarter(

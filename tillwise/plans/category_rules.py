@@ -15,7 +15,13 @@ from tillwise.operators.categories import CategoryBaskets
 from tillwise.operators.dependence import attribute_dependence, avoiding_pairs
 from tillwise.operators.itemsets import counts_by_group, frequent_itemsets, mine
 from tillwise.operators.pairs import both_ways
-from tillwise.operators.rules import association_rules, leave_one_out, productive_rules, rule_counts, store_itemsets
+from tillwise.operators.rules import (
+    association_rules,
+    leave_one_out,
+    productive_rules,
+    rule_counts,
+    store_itemsets,
+)
 from tillwise.operators.stored import store
 from tillwise.plans.shop import Shop, is_refund, known
 from tillwise.plans.studies import CATEGORY_STUDY, PAYMENT_STUDY, REFUND_STUDY, ItemsetStudy

@@ -15,7 +15,8 @@ from tillwise.operators.growth import fastest_growing, growth_rates
 from tillwise.operators.itemsets import frequent_itemsets
 from tillwise.operators.resampling import bootstrap, shuffled_counts
 from tillwise.operators.sketches import heavy_pairs, similar_pairs
-from tillwise.operators.stored import store
+from tillwise.operators.stored import checkpointed, store
+from tillwise.operators.subsets import vocabulary_of
 from tillwise.plans.product_itemsets import PAIR_NAMES
 from tillwise.plans.shop import Shop, known
 from tillwise.plans.studies import CATEGORY_STUDY, GROWTH_RATE, GROWTH_TOP
@@ -115,18 +116,25 @@ def growth_rank_stability(spark: SparkSession, data_dir: str, *, resamples: int
     The chance has a standard error of at most ``0.5 / sqrt(resamples)``.
     """
     quarters = Shop(spark, data_dir).dated_category_baskets().profiles(quarter_number("order_date").alias("period"))
-    profiles = store(quarters.select("period", tagged_leaves().alias("items"), "freq")).frame
-
-    def series(baskets: DataFrame, *by: str) -> DataFrame:
-        leaves = baskets.withColumn("leaf", F.explode("items"))
-        return leaves.groupBy(*by, "leaf", "period").agg(F.sum("freq").alias("n_baskets"))
-
-    resampled = series(bootstrap(profiles, resamples, seed), "resample")
+    profiles = checkpointed(quarters.select("period", tagged_leaves().alias("items"), "freq"))
+    leaves = profiles.withColumn("leaf", F.explode("items"))
+    series = leaves.groupBy("leaf", "period").agg(F.sum("freq").alias("n_baskets"))
+    rates = checkpointed(growth_rates(series, ["leaf"]).select("leaf", F.col(GROWTH_RATE).alias("growth_rate")))
+
+    # Codes rise with the names, so they break ties in the same way.
+    vocabulary = vocabulary_of(rates.withColumnRenamed("leaf", "item"))
+    resampled = (
+        bootstrap(profiles.withColumn("items", vocabulary.codes("items")), resamples, seed)
+        .withColumn("leaf", F.explode("items"))
+        .groupBy("resample", "leaf", "period")
+        .agg(F.sum("freq").alias("n_baskets"))
+    )
     winners = store(
         fastest_growing(resampled, GROWTH_TOP, GROWTH_RATE, by=["resample"]), drawn=F.count_if(F.col("rank_no") == 1)
     )
-    chances = winners.lookup.groupBy("leaf").agg((F.count("*") / winners.stats["drawn"]).alias("top_five_chance"))
-    rates = growth_rates(series(profiles), ["leaf"]).select("leaf", F.col(GROWTH_RATE).alias("growth_rate"))
+    chances = winners.lookup.groupBy(vocabulary.name(F.col("leaf")).alias("leaf")).agg(
+        (F.count("*") / winners.stats["drawn"]).alias("top_five_chance")
+    )
     return rates.join(chances, "leaf", "left").fillna({"top_five_chance": 0.0})
 
 

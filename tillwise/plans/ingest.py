@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.ordering import last_per_key, superseding
-from tillwise.operators.stored import spread, store
+from tillwise.operators.stored import checkpointed, spread, store
 from tillwise.plans.shop import Shop
 from tillwise.sources.batch_tables import BatchTable, KeyedTable, Ledger
 from tillwise.sources.files import Location
@@ -44,7 +44,7 @@ class ReceiptTables:
         valid = parsed.frame.where(F.col("rejection").isNull()).drop("payload")
         latest = last_per_key(valid, "receipt_no", VERSION_ORDER)
         stored = self.headers.read(batch, keys=valid)
-        receipts = store(superseding(latest, stored, "receipt_no", VERSION_ORDER)).frame
+        receipts = checkpointed(superseding(latest, stored, "receipt_no", VERSION_ORDER))
         lines = (
             receipts.select("receipt_no", F.posexplode("lines").alias("position", "line"))
             .select("receipt_no", (F.col("position") + 1).alias("line_no"), "line.*")

@@ -18,7 +18,7 @@ from tillwise.models.forecast import forecast_months
 from tillwise.models.segments import Segments, describe_segments
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.growth import fill_gaps, leaf_series
-from tillwise.operators.stored import store
+from tillwise.operators.stored import checkpointed, store
 from tillwise.plans.shop import TRAINING_END, Shop, is_refund, known, ordered_before
 from tillwise.sources.reports import write_table
 from tillwise.sources.workspace import output_folder
@@ -113,13 +113,13 @@ def basket_completion_model(
     later = (
         shop.table("order_lines")
         .where(known("product_id"))
-        .join(shop.orders(~ordered_before(training_end)), "order_id", "left_semi")
+        .join(shop.table("order_headers").where(~ordered_before(training_end)), "order_id", "left_semi")
         .groupBy("order_id", "product_id")
         .agg(F.max("line_no").alias("line_no"))
         .groupBy("order_id")
         .agg(F.max_by("product_id", "line_no").alias("hidden_id"), F.collect_list("product_id").alias("items"))
     )
-    quizzes = store(later.where("size(items) > 1")).frame
+    quizzes = checkpointed(later.where("size(items) > 1"))
     seen = quizzes.selectExpr("order_id", "explode(array_remove(items, hidden_id)) AS item", "1 AS weight")
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "suggestion")))["suggestion"]
     answers = AssociationModel.load(saved).suggest(seen, "order_id", top).groupBy("order_id").agg(in_order.alias("best"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.stored import store
+from tillwise.operators.stored import checkpointed, store
 from tillwise.plans.shop import Shop
 from tillwise.sources.reports import write_table
 from tillwise.sources.workspace import output_folder
@@ -17,11 +17,11 @@ CHECKS = {
         "no_date": "order_date IS NULL",
         "no_payment": "payment IS NULL",
         "no_status": "status IS NULL",
-        "no_lines": "has_lines IS NULL",
+        "no_lines": "lonely",
     },
     "lines": {
         "line_repeats": "copies > 1",
-        "no_header": "has_header IS NULL",
+        "no_header": "lonely",
         "no_product": "product_id IS NULL",
         "unknown_product": "product_id IS NOT NULL AND catalogued IS NULL",
         "no_category": "catalogued AND parent IS NULL",
@@ -35,26 +35,34 @@ REPEAT_CHECKS = ("header_repeats", "line_repeats")
 def input_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count repeats, gaps and broken links per check; write the failing rows' keys to ``failures``."""
     shop = Shop(spark, data_dir)
-    examined = _examine(_headers(shop), "headers").unionByName(_examine(_lines(shop), "lines"))
+    lonely = _lonely_orders(shop)
+    headers, lines = (rows.join(lonely, "order_id", "left") for rows in (_headers(shop), _lines(shop)))
+    examined = _examine(headers, "headers").unionByName(_examine(lines, "lines"))
     # Clean rows lose their keys and merge into one, so what is stored grows only with the failures.
     keys = (F.when(F.size("failed") > 0, F.col(name)).alias(name) for name in ("order_id", "line_no"))
-    findings = store(
+    findings = checkpointed(
         examined.groupBy("source", "failed", *keys).agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
-    ).frame
+    )
     failures = findings.select(F.explode("failed").alias("check_name"), "order_id", "line_no")
     write_table(failures, output_folder(spark, output_dir, "input_quality") / "failures")
     tallies = [_tally(source, name) for source, checks in CHECKS.items() for name in checks]
     return findings.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
+def _lonely_orders(shop: Shop) -> DataFrame:
+    """The ids that only the headers or only the lines have, as a side to join.
+
+    They are found among the distinct ids, so the lines of a huge order never have to meet in one task.
+    """
+    headers = shop.table("order_headers").selectExpr("order_id", "true AS is_header")
+    ids = headers.union(shop.table("order_lines").selectExpr("order_id", "false"))
+    sides = ids.groupBy("order_id").agg((F.min("is_header") == F.max("is_header")).alias("lonely"))
+    return store(sides.where("lonely")).lookup
+
+
 def _headers(shop: Shop) -> DataFrame:
-    with_lines = shop.table("order_lines").select("order_id", F.lit(True).alias("has_lines")).distinct()
-    return (
-        shop.table("order_headers")
-        .groupBy("order_id", "order_date", "payment", "status")
-        .agg(F.count("*").alias("copies"), F.lit(None).cast("int").alias("line_no"))
-        .join(with_lines, "order_id", "left")
-    )
+    distinct = shop.table("order_headers").groupBy("order_id", "order_date", "payment", "status")
+    return distinct.agg(F.count("*").alias("copies"), F.lit(None).cast("int").alias("line_no"))
 
 
 def _lines(shop: Shop) -> DataFrame:
@@ -62,7 +70,6 @@ def _lines(shop: Shop) -> DataFrame:
         shop.table("order_lines")
         .groupBy("order_id", "line_no", "product_id", "quantity")
         .agg(F.count("*").alias("copies"))
-        .join(shop.orders().select("order_id", F.lit(True).alias("has_header")), "order_id", "left")
         .join(shop.catalogue.products.withColumn("catalogued", F.lit(True)), "product_id", "left")
         .join(shop.catalogue.taxonomy, "leaf", "left")
     )

@@ -78,4 +78,4 @@ class Shop:
 
     def orders_with_products(self, where: Column | None = None) -> DataFrame:
         """The orders that have a header and a product, with their product ids as ``items``."""
-        return product_baskets(self.table("order_lines")).join(self.orders(where), "order_id")
+        return product_baskets(self.table("order_lines")).join(self.orders(where).hint("merge"), "order_id")

@@ -17,7 +17,7 @@ from tillwise.operators.growth import fastest_growing, leaf_series
 from tillwise.operators.itemsets import frequent_itemsets, union_all
 from tillwise.operators.rules import association_rules, store_itemsets, without_kin
 from tillwise.operators.seasonality import calendar_counts
-from tillwise.operators.stored import Stored, store
+from tillwise.operators.stored import Stored, checkpointed
 from tillwise.plans.shop import Shop, is_refund, known
 from tillwise.sources import reports
 from tillwise.sources.files import Location
@@ -68,9 +68,7 @@ class ItemsetStudy:
 
     def rules(self, itemsets: Stored, catalogue: Catalogue) -> DataFrame:
         rules = association_rules(itemsets, self.min_confidence)
-        if self.attribute:
-            return rules
-        return without_kin(rules, catalogue.kinship(), "antecedents", "consequents")
+        return rules if self.attribute else without_kin(rules, catalogue.kinship())
 
     def publish(self, baskets: CategoryBaskets, catalogue: Catalogue, folder: Location) -> DataFrame:
         """Write both files and return the itemsets as text."""
@@ -230,7 +228,7 @@ def one_grain(counts: DataFrame, grain: str) -> DataFrame:
 
 
 def _publish_seasonality(shop: Shop, folder: Location) -> DataFrame:
-    counts = store(order_counts(shop)).frame
+    counts = checkpointed(order_counts(shop))
     for grain, file in SEASONAL_FILES.items():
         reports.write_csv(one_grain(counts, grain), folder / file, [grain])
     return counts
@@ -238,7 +236,7 @@ def _publish_seasonality(shop: Shop, folder: Location) -> DataFrame:
 
 def _publish_growth(series: DataFrame, folder: Location, top: int, rate: str) -> DataFrame:
     ranking = fastest_growing(series, top, rate).selectExpr("rank_no", "leaf AS categories", "growth_rate")
-    best = store(ranking).frame
+    best = checkpointed(ranking)
     reports.write_json_array(best, folder / GROWTH_FILE, "rank_no", ["categories", "growth_rate"])
     return best
 

@@ -11,7 +11,7 @@ from tillwise.operators.baskets import Baskets, merge_equal
 from tillwise.operators.categories import Catalogue
 from tillwise.operators.itemsets import frequent_counts, mine
 from tillwise.operators.ordering import arrival_slice, last_per_key
-from tillwise.operators.stored import store
+from tillwise.operators.stored import checkpointed, store
 from tillwise.operators.subsets import count_subsets
 from tillwise.plans.shop import CHANGE_ORDER, Shop, is_refund, known
 from tillwise.plans.studies import CATEGORY_STUDY, REFUND_STUDY
@@ -87,7 +87,8 @@ class IncrementalCategoryStudy:
             "stack(2, items, 1L, counted_before, -1L) AS (items, freq)"
         )
         baskets = merge_equal(corrections.where("size(items) > 0")).where("freq != 0")
-        self.counts.add(count_subsets(baskets, CATEGORY_STUDY.max_length, with_empty=True), load)
+        changes = count_subsets(baskets, CATEGORY_STUDY.max_length, among=self.catalogue.tokens, with_empty=True)
+        self.counts.add(changes, load)
 
     def history(self, min_support: float) -> DataFrame:
         """``(batch, items, freq, n_baskets, support)``: the frequent sets as they were after each load."""
@@ -166,9 +167,9 @@ def refund_study_refresh(
     )
     outcome = F.when(~was_frequent, "added").when(~is_frequent, "dropped").otherwise("kept")
     sets = mine(baskets, was_frequent | is_frequent, REFUND_STUDY.max_length)
-    changes = store(
+    changes = checkpointed(
         sets.select(itemset_text("items").alias("itemsets"), "freq_before", "freq_after", outcome.alias("outcome"))
-    ).frame
+    )
 
     folder = output_folder(spark, output_dir, "refund_refresh")
     table = SnapshotTable(folder / "refund_itemsets", "itemsets string, freq bigint")

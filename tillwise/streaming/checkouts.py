@@ -51,7 +51,8 @@ class CategoryItemsets(CheckoutJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         profiles = self.baskets_of(self.checkouts.admit(rows, batch)).profiles()
         baskets = profiles.select(category_tokens().alias("items"), "freq")
-        counts = self.counts.add(count_subsets(baskets, CATEGORY_STUDY.max_length, with_empty=True), batch)
+        added = count_subsets(baskets, CATEGORY_STUDY.max_length, among=self.shop.catalogue.tokens, with_empty=True)
+        counts = self.counts.add(added, batch)
         self.itemsets.write(itemset_listing(frequent_counts(counts, CATEGORY_STUDY.min_support)), batch)
 
     def result(self) -> DataFrame:

@@ -82,15 +82,15 @@ class BasketAssembly(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         on_time = self.lines.write(rows, batch).where("on_time")
-        added = (
-            on_time.groupBy("order_id", "order_date", "product_id")
-            .count()
-            .groupBy("order_id", "order_date")
-            .agg(F.sum("count").alias("n_lines"), F.collect_list("product_id").alias("product_ids"))
+        added = on_time.groupBy("order_id").agg(
+            F.first("order_date").alias("order_date"), F.count("*").alias("n_added"), F.collect_set("product_id").alias("added")
         )
-        parts = added.unionByName(self.baskets.read(batch, keys=on_time)).groupBy("order_id", "order_date")
-        products = as_set(F.flatten(F.collect_list("product_ids")))
-        self.baskets.write(parts.agg(F.sum("n_lines").alias("n_lines"), products.alias("product_ids")), batch)
+        baskets = added.join(self.baskets.read(batch, keys=on_time).drop("order_date"), "order_id", "left")
+        extended = {
+            "n_lines": F.col("n_added") + F.coalesce("n_lines", F.lit(0)),
+            "product_ids": as_set("added", F.coalesce("product_ids", F.array())),
+        }
+        self.baskets.write(baskets.withColumns(extended), batch)
 
     def result(self) -> DataFrame:
         return self.baskets.read()
