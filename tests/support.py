@@ -5,11 +5,67 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable
+from datetime import datetime
 from itertools import combinations
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job half-way."""
+
+
+class Order(NamedTuple):
+    """A distinct header with what its lines hold; ``products`` are in the order of scanning."""
+
+    id: int
+    shopper: int | None
+    date: datetime | None
+    payment: str | None
+    status: str | None
+    products: list[int]
+    leaves: list[str]
+    tokens: list[str]
+    value: int | None
+
+    @property
+    def quarter(self) -> str:
+        return f"{self.date.year}Q{(self.date.month + 2) // 3}"
+
+
+def read_orders(data_dir: str) -> list[Order]:
+    rows = duckdb_over(data_dir).sql(
+        """
+        SELECT order_id, shopper_id, order_date, payment, status,
+            list_filter(list(product_id ORDER BY line_no), lambda product: product IS NOT NULL),
+            list_distinct(list(t.leaf)), list_distinct(list(parent) || list(parent || '_' || t.leaf)),
+            sum(amount_cents)
+        FROM (SELECT DISTINCT * FROM order_headers)
+        LEFT JOIN (SELECT DISTINCT * FROM order_lines) USING (order_id)
+        LEFT JOIN products p USING (product_id)
+        LEFT JOIN taxonomy t ON t.leaf = p.leaf
+        GROUP BY order_id, shopper_id, order_date, payment, status
+        """
+    )
+    return [Order(*row) for row in rows.fetchall()]
+
+
+def read_product_baskets(data_dir: str) -> list[list[int]]:
+    sql = "SELECT list(DISTINCT product_id) FROM order_lines WHERE product_id IS NOT NULL GROUP BY order_id"
+    return [basket for (basket,) in duckdb_over(data_dir).sql(sql).fetchall()]
+
+
+def frame_of(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A frame from rows, by way of Arrow so that using it starts no Python workers."""
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:

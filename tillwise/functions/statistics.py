@@ -70,11 +70,14 @@ def _table(joint: Column, left: Column, right: Column, total: int) -> tuple[Colu
     """
     excess = joint - left * right / total
     cells = [joint, left - joint, right - joint, total - left - right + joint]
-    divergence = sum(
-        F.when(cell > 0, cell * F.log1p(sign * excess / cell)).otherwise(0.0)
-        for cell, sign in zip(cells, (-1, 1, 1, -1))
-    )
-    return divergence, [left, right, total - left, total - right], cells
+    rows, columns = [left, total - left], [right, total - right]
+    expected = [row * column / total for row in rows for column in columns]
+
+    def term(cell: Column, mean: Column, shortfall: Column) -> Column:
+        log_ratio = F.when(mean < cell / 2, F.log(mean / cell)).otherwise(F.log1p(shortfall / cell))
+        return F.when(cell > 0, cell * log_ratio).otherwise(0.0)
+
+    return sum(map(term, cells, expected, [-excess, excess, excess, -excess])), rows + columns, cells
 
 
 def _stirling_rests(*counts: Column) -> Column:

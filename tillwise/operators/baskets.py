@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.stored import measured, spread
+from tillwise.operators.stored import Stored, measured, spread, store
 
 # Line numbers identify the lines of an order, so a run of this many numbers holds at most as many lines.
 PAGE_LINES = 1024
+# A basket with more items than this is wide.
+WIDE_BASKET = 256
 
 
 @dataclass(frozen=True)
@@ -20,6 +23,9 @@ class Baskets:
 
     A weight says how much the row adds to the count of every set it holds. With one weight per
     population, say this year and last, several populations are counted in the same passes.
+
+    Operators work through a narrow basket in place. A wide one is never expanded into its pairs nor
+    carried along with each of its items; it is joined item by item, which spreads it over the cluster.
     """
 
     frame: DataFrame
@@ -28,11 +34,12 @@ class Baskets:
 
     @classmethod
     def of(cls, frame: DataFrame, *weights: str) -> Baskets:
-        """Store and measure the rows. The default weight is ``freq``, or 1 without that column."""
+        """Store the rows, numbered in ``row``. The default weight is ``freq``, or 1 without that column."""
         if not weights and "freq" not in frame.columns:
             frame = frame.withColumn("freq", F.lit(1))
         weights = weights or ("freq",)
-        frame, found = measured(frame, _widest=F.max(F.size("items")), **{name: F.sum(name) for name in weights})
+        numbered = frame.withColumn("row", F.monotonically_increasing_id())
+        frame, found = measured(numbered, _widest=F.max(F.size("items")), **{name: F.sum(name) for name in weights})
         return cls(frame, {name: found[name] or 0 for name in weights}, found["_widest"] or 0)
 
     @property
@@ -44,6 +51,27 @@ class Baskets:
         """The number of baskets: the total of ``freq``."""
         return self.totals["freq"]
 
+    @property
+    def narrow(self) -> DataFrame:
+        return self.frame.where(F.size("items") <= WIDE_BASKET)
+
+    @property
+    def wide(self) -> DataFrame:
+        return self.frame.where(F.size("items") > WIDE_BASKET)
+
+    @cached_property
+    def wide_members(self) -> Stored | None:
+        """The wide baskets as ``(row, item, *weights)``, or None if there are none."""
+        if self.widest <= WIDE_BASKET:
+            return None
+        return store(spread(self.wide.select("row", F.explode("items").alias("item"), *self.weights)))
+
+    def wide_holders(self, pairs: DataFrame, first: str, second: str) -> DataFrame:
+        """Join pairs to the wide baskets that hold them. The cost follows the baskets of ``first``."""
+        members = self.wide_members.lookup
+        seconds = members.select("row", F.col("item").alias(second))
+        return pairs.join(members.withColumnRenamed("item", first), first).join(seconds, ["row", second], "left_semi")
+
 
 def sums(weights: Sequence[str]) -> list[Column]:
     """Aggregates that add up the weights under their own names."""

@@ -67,11 +67,14 @@ def grow_pairs(
     extensions = with_item_columns(pairs, items, rarity).selectExpr(
         f"array(if({a_is_rarer}, a, b)) AS prefix", f"if({a_is_rarer}, b, a) AS item", *weights
     )
-    conditional = baskets.frame.select(F.slice("items", 1, 0).alias("prefix"), "items", *weights)
+    conditional = baskets.narrow.select(F.slice("items", 1, 0).alias("prefix"), "items", *weights)
     for prefix_length in range(1, max_length - 1):
         found = store(extensions)
         yield _joined(found.frame, F.array("item"), weights)
-        cuts = _cut(conditional, found, weights)
+        rows = _cut(conditional, found, weights)
+        if prefix_length == 1 and baskets.wide_members:
+            rows = rows.unionByName(_cut_wide(baskets, found))
+        cuts = Baskets.of(merge_equal(rows.where(F.size("items") > 1), weights), *weights)
         remaining = min(max_length - prefix_length, cuts.widest)
         if remaining < 2:
             return
@@ -134,21 +137,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _cut(conditional: DataFrame, extensions: Stored, weights: list[str]) -> Baskets:
+def _cut(conditional: DataFrame, extensions: Stored, weights: list[str]) -> DataFrame:
     """Move each item in turn to the prefix, and keep only the items that extend that prefix frequently."""
     partners = (
         extensions.lookup.groupBy("prefix")
         .agg(F.collect_list("item").alias("partners"))
         .where(F.size("partners") > 1)
     )
-    cuts = (
+    return (
         conditional.withColumn("item", F.explode("items"))
         .withColumn("prefix", F.concat("prefix", F.array("item")))
         .join(partners, "prefix")
         .select("prefix", F.array_intersect("items", "partners").alias("items"), *weights)
-        .where(F.size("items") > 1)
     )
-    return Baskets.of(merge_equal(cuts, weights), *weights)
+
+
+def _cut_wide(baskets: Baskets, pairs: Stored) -> DataFrame:
+    """The first cut of the wide baskets: the frequent pairs that each holds, grouped by their prefix."""
+    held = baskets.wide_holders(pairs.frame.selectExpr("prefix", "prefix[0] AS rare", "item"), "rare", "item")
+    cuts = held.groupBy("row", "prefix", *baskets.weights).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return cuts.drop("row")
 
 
 def _joined(counts: DataFrame, suffix: Column, weights: list[str]) -> DataFrame:

@@ -15,9 +15,6 @@ from tillwise.functions.measures import count_threshold, lift
 from tillwise.operators.baskets import Baskets, sums
 from tillwise.operators.stored import Stored, checkpointed, spread, store
 
-# Baskets with more items are not expanded into their pairs; see ``_wide_counts``.
-WIDE_BASKET = 256
-
 
 def frequent_items(baskets: Baskets, keep: Column) -> Stored:
     """``(item, *weights)``. A best seller is one counter per task, like any other item."""
@@ -27,8 +24,8 @@ def frequent_items(baskets: Baskets, keep: Column) -> Stored:
 
 def frequent_pairs(baskets: Baskets, items: Stored, keep: Column) -> DataFrame:
     """``(a, b, *weights)`` with ``a < b``, for the pairs of ``items`` that pass ``keep``."""
-    counts = count_pairs(baskets.frame.where(F.size("items") <= WIDE_BASKET), baskets.weights, among=items)
-    if baskets.widest > WIDE_BASKET:
+    counts = count_pairs(baskets.narrow, baskets.weights, among=items)
+    if baskets.wide_members:
         narrow = checkpointed(counts)
         both = narrow.unionByName(_wide_counts(baskets, items, narrow, keep))
         counts = both.groupBy("a", "b").agg(*sums(baskets.weights))
@@ -88,13 +85,10 @@ def _wide_counts(baskets: Baskets, items: Stored, narrow: DataFrame, keep: Colum
     A single enormous basket thus costs one lookup per candidate, spread over the cluster.
     """
     weights = baskets.weights
-    wide = baskets.frame.where(F.size("items") > WIDE_BASKET).withColumn("row", F.monotonically_increasing_id())
-    entries = wide.select("row", F.explode("items").alias("item"), *weights)
-    members = store(entries.join(items.lookup.select("item"), "item", "left_semi"))
-    reach = store(members.frame.groupBy("item").agg(*sums(weights)).withColumn("core", keep))
-
+    members = baskets.wide_members.frame.join(items.lookup.select("item"), "item", "left_semi")
+    reach = store(members.groupBy("item").agg(*sums(weights)).withColumn("core", keep))
     cores = (
-        members.frame.join(reach.lookup.where("core").select("item"), "item", "left_semi")
+        members.join(reach.lookup.where("core").select("item"), "item", "left_semi")
         .groupBy("row", *weights)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
@@ -103,8 +97,7 @@ def _wide_counts(baskets: Baskets, items: Stored, narrow: DataFrame, keep: Colum
         with_item_columns(narrow, reach, "core", *weights)
         .withColumns(at_most)
         .where(keep & ~(F.col("core_a") & F.col("core_b")))
-        .selectExpr("a", "b", "if(core_a, b, a) AS item", "if(core_a, a, b) AS other")
+        .selectExpr("a", "b", "if(core_a, b, a) AS rare", "if(core_a, a, b) AS other")
     )
-    others = members.lookup.select("row", F.col("item").alias("other"))
-    found = candidates.join(members.lookup, "item").join(others, ["row", "other"], "left_semi")
-    return count_pairs(spread(cores), weights).unionByName(found.select("a", "b", *weights))
+    found = baskets.wide_holders(candidates, "rare", "other").select("a", "b", *weights)
+    return count_pairs(spread(cores), weights).unionByName(found)

@@ -22,9 +22,10 @@ def high_revenue_sets(lines: DataFrame, min_share: float, min_count: int, max_le
     total = baskets.totals["value"]
     min_revenue = count_threshold(min_share, total)
     candidates = mine(baskets, (F.col("freq") >= min_count) & (F.col("ceiling") >= min_revenue), max_length)
+    listed = candidates.selectExpr("items AS subset", "freq AS set_freq")
     return (
-        explode_listed(baskets.frame.select("items", "lines"), candidates.selectExpr("items AS subset", "freq"), max_length)
-        .select("subset", "freq", F.inline("lines"))
+        explode_listed(baskets, listed, max_length)
+        .select("subset", F.col("set_freq").alias("freq"), F.inline("lines"))
         .where(F.array_contains("subset", F.col("product_id")))
         .groupBy(F.col("subset").alias("items"), "freq")
         .agg(F.sum("amount_cents").alias("revenue_cents"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import rule_measures
+from tillwise.operators.baskets import Baskets
 from tillwise.operators.stored import Stored, store
 from tillwise.operators.subsets import explode_listed
 
@@ -101,7 +102,7 @@ def productive_rules(itemsets: Stored) -> DataFrame:
     )
 
 
-def fired_rules(baskets: DataFrame, rules: DataFrame, max_antecedents: int | None = None) -> DataFrame:
+def fired_rules(baskets: Baskets, rules: DataFrame, max_antecedents: int | None = None) -> DataFrame:
     """Join each basket to the rules whose ``antecedents`` it holds and whose ``consequent`` it lacks."""
     matches = explode_listed(baskets, rules.withColumnRenamed("antecedents", "subset"), max_antecedents)
     lacking = matches.where(~F.array_contains("items", F.col("consequent")))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import count_threshold
+from tillwise.functions.statistics import uniform
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.pairs import explode_pairs, frequent_items, frequent_pairs, with_item_columns
-from tillwise.operators.stored import store
 from tillwise.operators.subsets import count_listed
 
 # A frequent-items sketch with m counters overestimates by at most this many m-ths of its stream
@@ -18,6 +18,9 @@ from tillwise.operators.subsets import count_listed
 SKETCH_ERROR_FACTOR = 3.5
 MAX_SKETCH_COUNTERS = 1_000_000
 SKETCH_SHARDS = 64
+# Summaries are sized so that a similar pair meets in them this often on average; a candidate must, this often.
+EXPECTED_MEETINGS = 12
+NEEDED_MEETINGS = 3
 
 
 def heavy_pairs(baskets: Baskets, min_support: float, error: float) -> DataFrame:
@@ -42,33 +45,28 @@ def heavy_pairs(baskets: Baskets, min_support: float, error: float) -> DataFrame
     )
 
 
-def similar_pairs(
-    baskets: Baskets, key: str, min_jaccard: float, min_count: int, hashes: int = 32, agreements: int = 3
-) -> DataFrame:
+def similar_pairs(baskets: Baskets, key: str, min_jaccard: float, min_count: int) -> DataFrame:
     """``(a, b, freq, jaccard)``, both exact, for nearly all pairs of items that reach ``min_jaccard``.
 
-    Two items have the same lowest-hashed basket with a chance equal to their Jaccard index (Cohen et al.
-    2001). Only pairs that agree under at least ``agreements`` of the hash functions are counted. At the
-    defaults that misses one pair in 800 at an index of 0.3, and one in 8 million at 0.5.
+    Each item is summarised by its baskets of lowest hash, a few dozen however often it sells (Cohen et al.
+    2001). Similar items share many of those, so only pairs that meet in the summaries are counted in
+    full. A pair right on the threshold is missed less than once in 1,900 times, a closer one far less.
     """
-    minima = F.array(*(F.expr(f"min(xxhash64({seed}, `{key}`))") for seed in range(hashes)))
-    signatures = store(
-        baskets.frame.select(key, "freq", F.explode("items").alias("item"))
-        .groupBy("item")
-        .agg(F.sum("freq").alias("freq"), minima.alias("signature"))
-        .where(F.col("freq") >= min_count)
-    )
-    # The items of a bucket all lie in one basket, so a bucket is mined like a basket.
-    buckets = (
-        signatures.frame.select("item", F.posexplode("signature").alias("seed", "minimum"))
-        .groupBy("seed", "minimum")
+    items = frequent_items(baskets, F.col("freq") >= min_count)
+    kept_share = EXPECTED_MEETINGS / min_jaccard / F.col("freq")
+    summaries = (
+        baskets.frame.select(key, F.explode("items").alias("item"))
+        .join(items.lookup, "item")
+        .where(uniform(key) < kept_share)
+        .groupBy(key)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where(F.size("items") > 1)
     )
-    candidates = frequent_pairs(Baskets.of(buckets.select("items")), signatures, F.col("freq") >= agreements)
-    counts = count_listed(baskets.frame, candidates.select(F.array("a", "b").alias("items")), max_length=2)
+    least_overlap = next(n for n in range(1, min_count + 1) if n / (2 * min_count - n) >= min_jaccard)
+    candidates = frequent_pairs(Baskets.of(summaries), items, F.col("freq") >= min(NEEDED_MEETINGS, least_overlap))
+    counts = count_listed(baskets, candidates.select(F.array("a", "b").alias("items")), max_length=2)
     return (
-        with_item_columns(counts.selectExpr("items[0] AS a", "get(items, 1) AS b", "freq"), signatures, "freq")
+        with_item_columns(counts.selectExpr("items[0] AS a", "get(items, 1) AS b", "freq"), items, "freq")
         .selectExpr("a", "b", "freq", "freq / (freq_a + freq_b - freq) AS jaccard")
         .where(F.col("jaccard") >= min_jaccard)
     )

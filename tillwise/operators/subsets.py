@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import Vocabulary
-from tillwise.operators.baskets import sums
+from tillwise.operators.baskets import Baskets, sums
 from tillwise.operators.stored import Stored, store
 
 # Up to this many items are collected and counted by their codes.
@@ -50,48 +50,73 @@ def count_subsets(
     and only the counters are shuffled. For products use ``itemsets.mine``. The empty set, if asked for,
     is in every basket and so carries the totals.
     """
-    baskets = baskets.select(*by, "items", *weights)
-    vocabulary = vocabulary_of(among.frame) if among and among.rows <= MAX_CODED_ITEMS else None
-    if vocabulary and vocabulary.fits(max_length):
-        coded = baskets.withColumn("items", vocabulary.codes("items"))
-        subsets = _walk(coded, max_length, with_empty, empty="0L", grown=f"subset * {vocabulary.base} + item")
-        members = vocabulary.spell("subset", max_length)
-    else:
-        subsets = _walk(baskets, max_length, with_empty, allowed=among and among.lookup.select("item"))
-        members = F.col("subset")
+    subsets, members = explode_subsets(baskets.select(*by, "items", *weights), max_length, among, with_empty)
     return subsets.groupBy(*by, "subset").agg(*sums(weights)).select(*by, members.alias("items"), *weights)
 
 
-def explode_listed(baskets: DataFrame, listed: DataFrame, max_length: int | None = None) -> DataFrame:
+def explode_subsets(
+    baskets: DataFrame, max_length: int, among: Stored | None = None, with_empty: bool = False
+) -> tuple[DataFrame, Column]:
+    """The rows behind ``count_subsets``, and the column that spells out their key ``subset`` as an array.
+
+    The key is a single number whenever the items ``among`` are few enough.
+    """
+    vocabulary = vocabulary_of(among.frame) if among and among.rows <= MAX_CODED_ITEMS else None
+    if not (vocabulary and vocabulary.fits(max_length)):
+        return _walk(baskets, max_length, with_empty, among and among.lookup.select("item")), F.col("subset")
+    coded = baskets.withColumn("items", vocabulary.codes("items"))
+    subsets = _walk(coded, max_length, with_empty, empty="0L", grown=f"subset * {vocabulary.base} + item")
+    return subsets, vocabulary.spell("subset", max_length)
+
+
+def explode_listed(baskets: Baskets, listed: DataFrame, max_length: int | None = None) -> DataFrame:
     """Join each basket to the rows of ``listed`` whose ``subset``, a sorted non-empty array, it holds.
 
-    The walk follows only the beginnings of listed sets, so a very large basket costs its size times the
-    number of those, not a power of its size. ``max_length``, if known, bounds the listed sets.
+    ``max_length``, if known, bounds the listed sets.
     """
     depth = min(max_length or LEADING_MEMBERS, LEADING_MEMBERS)
-    leading = F.least(F.size("_whole"), F.lit(depth))
-    steps = store(
-        listed.withColumnRenamed("subset", "_whole")
-        .withColumn("_length", F.explode(F.sequence(F.lit(1), leading)))
-        .withColumn("subset", F.slice("_whole", 1, F.col("_length")))
-        .drop("_length")
-    )
-    holds_rest = F.size(F.array_intersect("items", "_whole")) == F.size("_whole")
-    return (
-        _walk(baskets, depth, allowed=steps.lookup.select("subset"))
-        .join(steps.lookup.where(F.size("subset") == leading), "subset")
-        .where((F.size("_whole") <= depth) | holds_rest)
-        .drop("subset")
-        .withColumnRenamed("_whole", "subset")
+    sets = store(listed)
+    holds_rest = F.size(F.array_intersect("items", "subset")) == F.size("subset")
+    found = (
+        _walk_beginnings(baskets.narrow, sets, depth)
+        .join(sets.lookup.withColumn("_beginning", F.slice("subset", 1, depth)), "_beginning")
+        .where((F.size("subset") <= depth) | holds_rest)
+        .drop("_beginning")
     )
+    if not baskets.wide_members:
+        return found
+    members = sets.frame.select("subset").distinct().withColumn("item", F.explode("subset"))
+    held = members.join(baskets.wide_members.lookup, "item").groupBy("row", "subset").count()
+    complete = held.where(F.col("count") == F.size("subset")).drop("count")
+    return found.unionByName(complete.join(sets.lookup, "subset").join(store(baskets.wide).lookup, "row"))
 
 
-def count_listed(baskets: DataFrame, listed: DataFrame, max_length: int | None = None) -> DataFrame:
+def count_listed(baskets: Baskets, listed: DataFrame, max_length: int | None = None) -> DataFrame:
     """``(items, freq)`` for those of the distinct sets in ``listed`` that some basket holds."""
     matches = explode_listed(baskets, listed.select(F.col("items").alias("subset")), max_length)
     return matches.groupBy(F.col("subset").alias("items")).agg(F.sum("freq").alias("freq"))
 
 
+def _walk_beginnings(baskets: DataFrame, sets: Stored, depth: int) -> DataFrame:
+    """Repeat each basket for every ``_beginning`` of a listed set, up to ``depth`` members, that it holds."""
+    continuations = sets.like(
+        sets.frame.selectExpr("subset", f"explode(sequence(1, least(size(subset), {depth}))) AS length")
+        .groupBy(F.expr("slice(subset, 1, length) AS _beginning"))
+        .agg(F.collect_set(F.get("subset", "length")).alias("_next"))
+    )
+    walk = baskets.withColumn("_item", F.explode("items")).withColumn("_beginning", F.array("_item"))
+    for length in range(1, depth):
+        # Choosing null ends the beginning there.
+        choices = f"if(size(_beginning) = {length}, concat(array_intersect(_next, items), array(NULL)), array(NULL))"
+        walk = (
+            walk.join(continuations, "_beginning")
+            .withColumn("_item", F.explode(F.expr(choices)))
+            .withColumn("_beginning", F.expr("if(_item IS NULL, _beginning, concat(_beginning, array(_item)))"))
+            .drop("_next")
+        )
+    return walk.drop("_item")
+
+
 def _walk(
     baskets: DataFrame,
     max_length: int,
@@ -102,8 +127,8 @@ def _walk(
 ) -> DataFrame:
     """Repeat each row for every ``subset`` of its ``items`` with at most ``max_length`` members.
 
-    ``allowed`` lists what may be reached at any step, by the added ``item`` or by the ``subset`` so far.
-    ``empty`` and ``grown`` are SQL for how a subset is written: without members, and with one more.
+    Only an ``item`` that is ``allowed`` may be a member. ``empty`` and ``grown`` are SQL for how a subset is
+    written: without members, and with one more.
     """
     carried = [f"`{name}`" for name in baskets.columns]
     walk = baskets.selectExpr("*", f"{empty} AS subset", "-1 AS _at", "true AS _growing")
@@ -121,6 +146,6 @@ def _walk(
             )
         )
         if allowed is not None:
-            walk = walk.join(allowed, allowed.columns, "left_semi")
-        walk = walk.drop("item")
+            walk = walk.join(allowed.withColumn("_allowed", F.lit(True)), "item", "left").where("_allowed OR _at < 0")
+        walk = walk.drop("item", "_allowed")
     return walk.drop("_at", "_growing")

@@ -96,7 +96,7 @@ def archived_itemset_recount(spark: SparkSession, data_dir: str) -> DataFrame:
         lines.groupBy("items").agg(F.count_distinct("run_id").alias("n_runs"), F.max("support").alias("archived_max"))
     )
     baskets = shop.token_baskets()
-    counts = archived.like(count_listed(baskets.frame, archived.frame))
+    counts = archived.like(count_listed(baskets, archived.frame))
     recounted = with_support(archived.frame.join(counts, "items", "left").fillna({"freq": 0}), baskets.count)
     return recounted.select(itemset_text("items").alias("itemsets"), "n_runs", "archived_max", "freq", "support")
 

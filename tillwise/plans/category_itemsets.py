@@ -13,8 +13,9 @@ from tillwise.functions.tokens import category_tokens, itemset_text, tagged_leav
 from tillwise.operators.baskets import Baskets, product_baskets, weight_if
 from tillwise.operators.condensed import closed_itemsets
 from tillwise.operators.itemsets import counts_by_group, fpgrowth_itemsets, frequent_itemsets, mine
-from tillwise.operators.stored import checkpointed, store
-from tillwise.operators.subsets import explode_listed
+from tillwise.operators.pairs import frequent_items
+from tillwise.operators.stored import store
+from tillwise.operators.subsets import explode_subsets
 from tillwise.plans.shop import Shop, is_refund, known
 from tillwise.plans.studies import CATEGORY_STUDY, itemset_listing
 
@@ -57,14 +58,11 @@ def support_threshold_sweep(
     set of that length is.
     """
     baskets = Shop(spark, data_dir).token_baskets()
-    sets = frequent_itemsets(baskets, min(per_mille) / 1000, max_length=max_length)
-    listed = checkpointed(sets.selectExpr("items AS subset", "size(items) AS set_length", "freq AS reach"))
-    numbered = baskets.frame.withColumn("profile", F.monotonically_increasing_id())
-    covers = (
-        explode_listed(numbered, listed, max_length)
-        .groupBy("profile", "freq", "set_length")
-        .agg(F.max("reach").alias("reach"))
-    )
+    keep = F.col("freq") >= count_threshold(min(per_mille) / 1000, baskets.count)
+    subsets, members = explode_subsets(baskets.frame, max_length, frequent_items(baskets, keep))
+    counts = subsets.groupBy("subset").agg(F.sum("freq").alias("freq")).where(keep)
+    sets = store(counts.select("subset", F.size(members).alias("set_length"), F.col("freq").alias("reach")))
+    covers = subsets.join(sets.lookup, "subset").groupBy("row", "freq", "set_length").agg(F.max("reach").alias("reach"))
 
     def tally(threshold: int, length: int) -> Column:
         frequent = f"set_length = {length} AND reach >= {count_threshold(threshold / 1000, baskets.count)}"
@@ -79,7 +77,7 @@ def support_threshold_sweep(
 
     tallies = [tally(threshold, length) for threshold in per_mille for length in range(1, max_length + 1)]
     return (
-        listed.selectExpr("set_length", "reach", "1L AS n_itemsets")
+        sets.frame.selectExpr("set_length", "reach", "1L AS n_itemsets")
         .unionByName(covers.selectExpr("set_length", "reach", "freq AS n_covered"), allowMissingColumns=True)
         .agg(F.array(*tallies).alias("tallies"))
         .select(F.inline("tallies"))

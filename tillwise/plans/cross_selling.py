@@ -63,7 +63,7 @@ def basket_suggestions(
     rules = single_consequent_rules(store(frequent_itemsets(baskets, min_support, min_count, max_length=3)))
     confident = rules.where(F.col("confidence") >= min_confidence).select("antecedents", "consequent", "confidence")
     suggestions = (
-        fired_rules(baskets.frame, confident, max_antecedents=2)
+        fired_rules(baskets, confident, max_antecedents=2)
         .groupBy("order_id", F.col("consequent").alias("product_id"))
         .agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))
     )

@@ -13,8 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A best seller makes one join partition huge whenever the catalogue is too large to broadcast.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Grouping lines into baskets otherwise starts to sort after only 128 orders.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs run the same stages again and again; their generated code should stay compiled.
@@ -22,6 +20,12 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# For a few megabytes on one machine, which Spark would otherwise leave to a single core.
+SMALL_INPUT_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -74,6 +74,7 @@ class BasketAssembly(StreamJob):
             F.col("order_id").alias("header_id"),
             "order_date",
             "header_time",
+            F.col("received_at").alias("header_received_at"),
             F.explode(F.sequence(F.lit(0), F.lit(self.LANES - 1))).alias("lane"),
         )
         same_order = (F.col("order_id") == F.col("header_id")) & (F.pmod("line_no", F.lit(self.LANES)) == F.col("lane"))
@@ -130,5 +131,10 @@ def stream_basket_assembly(
 
 
 def _close_in_time() -> Column:
-    header_time, limit = F.col("header_time"), hours(ON_TIME_HOURS)
-    return (F.col("line_time") >= header_time - limit) & (F.col("line_time") <= header_time + limit)
+    """The local times decide. The instants only bound the state, with slack for a clock change."""
+
+    def within(line: str, header: str, limit: int) -> Column:
+        return (F.col(line) >= F.col(header) - hours(limit)) & (F.col(line) <= F.col(header) + hours(limit))
+
+    exact = within("received_at", "header_received_at", ON_TIME_HOURS)
+    return exact & within("line_time", "header_time", ON_TIME_HOURS + 2)
