@@ -108,7 +108,8 @@ def _odd_orders(popular: list[int]) -> dict[str, list[tuple]]:
     for order in range(10, 110):
         payment, status = ["", None, "coins "][order % 3], ["refunded", None, "Refunded", "paid"][order % 4]
         headers.append(header(order, SKIPPED_HOUR + order // 50 * 700 * DAY, payment, status, shopper=order % 2))
-        scanned += lines(order, [-1, 0, 1, 2**62, 1][order % 3 :], SKIPPED_HOUR, amount=[900, 0, None, -5, 7000][order % 5])
+        amount = [900, 0, None, -5, 7000][order % 5]
+        scanned += lines(order, [-1, 0, 1, 2**62, 1][order % 3 :], SKIPPED_HOUR, amount=amount)
     for order, gap in enumerate([DAY, DAY + TICK, -DAY, -DAY - TICK, 400 * DAY, -400 * DAY], 200):
         headers.append(header(order, SKIPPED_HOUR - gap, received=SKIPPED_HOUR))
         scanned += lines(order, [None], SKIPPED_HOUR) + lines(order, popular[:3], SKIPPED_HOUR + gap, first=2)

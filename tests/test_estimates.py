@@ -11,6 +11,7 @@ import pytest
 
 from tests.shops import header, lines, write_shop
 from tests.support import count_sets, frame_of, read_orders, read_product_baskets
+from tillwise.operators.baskets import Baskets
 from tillwise.operators.resampling import BLOCK_BASKETS, shuffled_counts
 from tillwise.plans.estimates import (
     basket_value_quantiles_approx,
@@ -124,7 +125,8 @@ def test_top_five_chances_agree_with_drawing_with_replacement(spark, small_shop)
     rows = sorted(growth_rank_stability(spark, small_shop).collect())
     assert [row.leaf for row in rows] == leaves
     assert [row.growth_rate for row in rows] == pytest.approx(rates(np.ones(len(baskets))))
-    assert [row.top_five_chance for row in rows] == pytest.approx([wins[n] / 1000 for n in range(len(leaves))], abs=0.12)
+    chances = [wins[number] / len(draws) for number in range(len(leaves))]
+    assert [row.top_five_chance for row in rows] == pytest.approx(chances, abs=0.12)
     assert sum(row.top_five_chance for row in rows) == pytest.approx(5)
 
 
@@ -133,16 +135,10 @@ def test_shuffles_keep_basket_sizes_and_item_counts(spark):
     baskets = [sorted(draw.sample("abcdef", draw.randint(1, 5))) for _ in range(BLOCK_BASKETS + 1)]
     counts = count_sets(baskets, 3)
     sets = [*counts, ("a", "never bought")]
-    shuffled = shuffled_counts(
-        frame_of(spark, list(enumerate(baskets)), "id bigint, items array<string>"),
-        len(baskets),
-        "id",
-        frame_of(spark, [(number, list(one)) for number, one in enumerate(sets)], "set_id bigint, items array<string>"),
-        shuffles=3,
-        seed=0,
-    ).collect()
+    stored = Baskets.of(frame_of(spark, list(enumerate(baskets)), "id bigint, items array<string>"))
+    shuffled = shuffled_counts(stored, "id", list(map(list, sets)), shuffles=3, seed=0).collect()
     for shuffle in range(3):
-        found = {sets[row.set_id]: row.freq for row in shuffled if row.shuffle == shuffle}
+        found = {tuple(row["items"]): row.freq for row in shuffled if row.shuffle == shuffle}
         assert found.pop(sets[-1]) == 0 and found != counts
         assert all(found[one] == counts[one] for one in counts if len(one) == 1)
         # The numbers of all pairs and of all triples follow from the basket sizes alone.

@@ -12,13 +12,7 @@ from tests.shops import SKIPPED_HOUR, TICK
 from tests.support import frame_of
 from tillwise.functions.measures import RULE_MEASURES, count_threshold, rule_measures
 from tillwise.functions.periods import epoch_micros, explode_calendar
-from tillwise.functions.statistics import (
-    fisher_log10_floor,
-    fisher_log10_p,
-    large_poisson,
-    uniform,
-    unit_poisson,
-)
+from tillwise.functions.statistics import fisher_log10_floor, fisher_log10_p, large_poisson, uniform, unit_poisson
 from tillwise.functions.tokens import parse_itemset
 
 

@@ -44,6 +44,7 @@ def test_job_agrees_with_its_sql(outcome, request, name, shop):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
 @pytest.mark.parametrize("shop", ["odd_shop", "empty_shop"])
-def test_job_without_sql_has_rows_only_if_there_are_orders(outcome, name, shop):
+def test_job_without_sql_has_results_only_if_there_are_orders(outcome, name, shop):
     _, rows = outcome(name, shop)
-    assert bool(rows) == (shop == "odd_shop")
+    nothing = [("[]",)] if name == "growth_top_json" else []
+    assert (rows == nothing) == (shop == "empty_shop")

@@ -71,12 +71,11 @@ def test_refund_risk_ranks_as_well_as_the_riskiest_leaf(spark, medium_shop, earl
     assert (tmp_path / "model" / "metadata").exists()
 
 
-def test_payment_is_predicted_as_well_as_by_the_leaves_votes(spark, medium_shop, orders, early):
-    seen = pd.DataFrame([(leaf, order.payment) for order in early for leaf in order.leaves if order.payment is not None])
+def test_payment_is_predicted_as_well_as_by_the_leaves_votes(spark, medium_shop, early, late):
+    seen = pd.DataFrame([(leaf, order.payment) for order in early for leaf in order.leaves]).dropna()
     shares = pd.crosstab(seen[0], seen[1], normalize="index")
-    scored = {
-        order.id: order for order in orders if order.date and order.leaves and (order.date >= CUT or order.payment is None)
-    }
+    unpaid = [order for order in early if order.payment is None]
+    scored = {order.id: order for order in late + unpaid if order.leaves}
     rows = payment_method_model(spark, medium_shop).collect()
     assert sorted(row.order_id for row in rows) == sorted(scored)
     assert {row.predicted for row in rows} <= set(shares.columns)
@@ -115,14 +114,16 @@ def test_forecast_beats_repeating_last_year(spark, medium_shop, orders):
     assert len(rows) == 12 * len({leaf for leaf, _ in counts})
     for leaf, month, actual, last_year, _ in rows:
         assert (actual, last_year) == (counts[leaf, month], counts[leaf, month.replace("2025", "2024")])
-    assert sum(abs(row.forecast - row.actual) for row in rows) <= 0.9 * sum(abs(row.last_year - row.actual) for row in rows)
+    naive_error = sum(abs(row.last_year - row.actual) for row in rows)
+    assert sum(abs(row.forecast - row.actual) for row in rows) <= 0.9 * naive_error
 
 
 def test_forecast_of_clean_series(spark):
     shapes = {"rising": lambda month: 100 + 3 * month, "falling": lambda month: max(0, 250 - 10 * month)}
     history = [(name, month, shape(month)) for name, shape in shapes.items() for month in range(24)]
     found = forecast_months(frame_of(spark, history, "name string, period int, n_baskets bigint"), "name", 24, 12)
-    assert_same_rows(found.collect(), [(name, m, float(shape(m))) for name, shape in shapes.items() for m in range(24, 36)])
+    expected = [(name, month, float(shape(month))) for name, shape in shapes.items() for month in range(24, 36)]
+    assert_same_rows(found.collect(), expected)
 
 
 def test_completion_beats_counting_shared_baskets(spark, medium_shop, early, late):

@@ -151,8 +151,9 @@ def test_rules_cover_every_split(spark):
 @pytest.mark.parametrize("n_leaves", [64, 130, 300], ids=["one full word", "three words", "names"])
 def test_category_baskets_for_any_size_of_taxonomy(spark, n_leaves):
     taxonomy = [(f"leaf {number}", f"parent {number % 7}") for number in range(n_leaves)]
+    products = [(number, leaf) for number, (leaf, _) in enumerate(taxonomy)]
     catalogue = Catalogue(
-        frame_of(spark, [(number, leaf) for number, (leaf, _) in enumerate(taxonomy)], "product_id bigint, leaf string"),
+        frame_of(spark, products, "product_id bigint, leaf string"),
         frame_of(spark, taxonomy, "leaf string, parent string"),
     )
     orders = {1: [0, 0, 63], 2: range(n_leaves + 5), 3: [n_leaves - 1], 4: [n_leaves], 5: [63, 0]}

@@ -24,6 +24,7 @@ from tillwise.plans.studies import (
     GROWTH_FILE,
     PAYMENT_STUDY,
     REFUND_STUDY,
+    growth_top_json,
     refund_study,
     run_all_studies,
 )
@@ -87,6 +88,11 @@ def test_seasonal_and_growth_files(finished):
     ]
 
 
+def test_growth_document_is_that_of_the_file(spark, finished):
+    document = growth_top_json(spark, str(finished.parent / "in")).first().json
+    assert document == result_files(finished)[GROWTH_FILE].strip()
+
+
 def test_rules_can_be_derived_again_from_the_itemset_file(spark, finished):
     folder = Location(spark, str(finished))
     written = reports.read_rules(folder / PAYMENT_STUDY.rule_file)

@@ -7,21 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.shops import (
-    CATALOGUE,
-    DAY,
-    HONEY,
-    HOSE,
-    LAMP,
-    NOON,
-    TEA,
-    TICK,
-    checkout,
-    header,
-    lines,
-    receipt,
-    write_shop,
-)
+from tests.shops import CATALOGUE, DAY, HONEY, HOSE, LAMP, NOON, TEA, TICK, checkout, header, lines, receipt, write_shop
 from tests.support import Stopped, assert_matches_sql, assert_same_rows
 from tillwise.crosscheck import sql_for
 from tillwise.plans.ingest import ReceiptTables, receipt_feed_ingest
@@ -39,20 +25,9 @@ from tillwise.streaming.checkouts import (
     stream_sliding_pairs,
     stream_trending_leaves,
 )
-from tillwise.streaming.job import StreamJob
-from tillwise.streaming.orders import (
-    BasketAssembly,
-    SeasonalCounts,
-    stream_basket_assembly,
-    stream_seasonal_counts,
-)
+from tillwise.streaming.orders import BasketAssembly, SeasonalCounts, stream_basket_assembly, stream_seasonal_counts
 from tillwise.streaming.receipts import ReceiptPaymentCounts, stream_receipt_payment_counts
-from tillwise.streaming.refunds import (
-    RefundMatching,
-    RefundSupports,
-    stream_refund_matching,
-    stream_refund_supports,
-)
+from tillwise.streaming.refunds import RefundMatching, RefundSupports, stream_refund_matching, stream_refund_supports
 
 
 def stop_once(monkeypatch, table: str, batch: int) -> None:
@@ -70,10 +45,10 @@ def stop_once(monkeypatch, table: str, batch: int) -> None:
     monkeypatch.setattr(BatchTable, "write", interrupted)
 
 
-def deliver(job: StreamJob, name: str, rows) -> None:
-    inbox = Path(job.inbox.path, name)
-    inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+def deliver(inbox: Path, name: str, rows) -> None:
+    folder = inbox / name
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -110,13 +85,12 @@ def test_a_stopped_job_goes_on_where_it_was(spark, odd_shop, tmp_path, monkeypat
     ],
 )
 def test_arrival_order_and_copies_in_other_batches_do_not_matter(spark, odd_shop, tmp_path, kind, job):
-    stream = kind(Shop(spark, odd_shop), Location(spark, str(tmp_path)))
     for left_out in (0, 1):
         for name in kind.streams:
             events = pq.read_table(Path(odd_shop, f"{name}.parquet"))
-            deliver(stream, name, events.filter([key % 3 != left_out for key in events[0].to_pylist()]))
-        stream.catch_up()
-    assert_matches_sql(stream.result(), odd_shop, sql_for(job))
+            deliver(tmp_path / "inbox", name, events.filter([key % 3 != left_out for key in events[0].to_pylist()]))
+        result = job(spark, odd_shop, str(tmp_path / "out"), inbox=str(tmp_path / "inbox"))
+    assert_matches_sql(result, odd_shop, sql_for(job))
 
 
 def test_a_basket_is_assembled_across_batches_and_late_lines_are_set_aside(spark, tmp_path):
@@ -129,7 +103,7 @@ def test_a_basket_is_assembled_across_batches_and_late_lines_are_set_aside(spark
     for headers, scanned in deliveries:
         arrived = write_shop(tmp_path / "arrived", order_headers=headers, order_lines=scanned)
         for name in job.streams:
-            deliver(job, name, pq.read_table(Path(arrived, f"{name}.parquet")))
+            deliver(Path(job.inbox.path), name, pq.read_table(Path(arrived, f"{name}.parquet")))
         job.catch_up()
     assert_same_rows(job.result().collect(), [(1, NOON, 3, [TEA, LAMP]), (2, NOON, 1, [HONEY])])
     assert_same_rows(job.close().select("order_id", "line_no").collect(), [(1, 4), (3, 1)])
@@ -147,11 +121,13 @@ def test_untimely_checkouts_are_set_aside(spark, tmp_path):
 
 def test_a_later_load_corrects_receipts_and_a_repeated_one_changes_nothing(spark, tmp_path):
     # The second payload is made up to be unreadable.
-    first = [(1, receipt("R1", ["K-tea", "K-honey"]), NOON), (2, "till offline", NOON), (3, receipt("R2", ["K-tea"]), NOON)]
+    payloads = [receipt("R1", ["K-tea", "K-honey"]), "till offline", receipt("R2", ["K-tea"])]
+    first = [(number, payload, NOON) for number, payload in enumerate(payloads, 1)]
     second = [(4, receipt("R1", ["other"]), NOON + DAY), (5, receipt("R2", ["K-hose"]), NOON - DAY)]
     out = tmp_path / "out"
     for number, feed in enumerate([first, first + second, second]):
-        outcomes = receipt_feed_ingest(spark, write_shop(tmp_path / str(number), receipt_feed=feed, **CATALOGUE), str(out))
+        shop = write_shop(tmp_path / str(number), receipt_feed=feed, **CATALOGUE)
+        outcomes = receipt_feed_ingest(spark, shop, str(out))
     found = dict(outcomes.select("message_id", "outcome").collect())
     assert found == {1: "superseded", 2: "malformed", 3: "loaded", 4: "loaded", 5: "superseded"}
     tables = ReceiptTables(Location(spark, str(out)))

@@ -19,7 +19,7 @@ def forecast_months(history: DataFrame, key: str, first: int, horizon: int) -> D
     """
     series, like_months = Window.partitionBy(key), Window.partitionBy(key, "month")
     apart = F.col("period") - F.avg("period").over(like_months)
-    slope = F.try_divide(F.sum(F.col("apart") * F.col("n_baskets")).over(series), F.sum(F.col("apart") ** 2).over(series))
+    slope = F.regr_slope("n_baskets", "apart").over(series)
     line = {
         "level": F.avg("n_baskets").over(series),
         "middle": F.avg("period").over(series),

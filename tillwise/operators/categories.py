@@ -29,8 +29,12 @@ class _BitMasks:
     def __init__(self, categories: list[tuple[str, str]]):
         self._categories = [{"leaf": leaf, "parent": parent} for leaf, parent in sorted(categories)]
 
-    def code(self) -> Column:
-        return F.array_position(constant(self._categories, CATEGORIES), F.struct("leaf", "parent")).cast("int") - 1
+    def coded_products(self, catalogue: Catalogue) -> DataFrame:
+        """Without a join, so that Spark's estimate of the result stays the size of the product files."""
+        columns = catalogue.category_columns
+        listed = constant(self._categories, f"array<struct<{', '.join(f'{name} string' for name in columns)}>>")
+        code = F.array_position(listed, F.struct(*columns)).cast("int") - 1
+        return catalogue.products.withColumn("code", code).where("code >= 0")
 
     def pack(self) -> Column:
         words = range(len(self._categories) // 64 + 1)
@@ -50,8 +54,8 @@ class _BitMasks:
 class _NameSets:
     """Packs leaves as a sorted array of names, which the size of the taxonomy bounds."""
 
-    def code(self) -> Column:
-        return F.struct("leaf", "parent")
+    def coded_products(self, catalogue: Catalogue) -> DataFrame:
+        return store(catalogue.categorised_products().withColumn("code", F.struct("leaf", "parent"))).lookup
 
     def pack(self) -> Column:
         return F.sort_array(F.collect_set("code"))
@@ -102,8 +106,9 @@ class CategoryBaskets:
 class Catalogue:
     """Products with a ``leaf``, and the taxonomy ``(leaf, parent)`` that says which leaves count.
 
-    If the products name a ``parent`` too, the same leaf name may stand under several parents. Spark
-    broadcasts either table only while its files are small enough, and shuffles beyond that.
+    If the products name a ``parent`` too, the same leaf name may stand under several parents. The
+    products are broadcast only while they are small enough. Beyond that the join is shuffled, and adaptive
+    execution splits the partition of a best seller.
     """
 
     products: DataFrame
@@ -111,22 +116,28 @@ class Catalogue:
 
     def categorise(self, entries: DataFrame, on: str = "product_id") -> DataFrame:
         """The entries whose product has a leaf of the taxonomy, with that product's columns and parent."""
-        return entries.join(self.products, on).join(self.taxonomy, self._category_columns)
+        return entries.join(self.products, on).join(self.taxonomy, self.category_columns)
 
     def categorised_products(self) -> DataFrame:
         """The products whose leaf is in the taxonomy, with its parent."""
-        return self.products.join(self.taxonomy, self._category_columns)
+        return self.products.join(self.taxonomy, self.category_columns)
 
     def baskets(self, entries: DataFrame, *keys: str, on: str = "product_id") -> CategoryBaskets:
         """One basket for each value of ``keys`` that has a categorised entry."""
-        coded = replace(self, taxonomy=self.taxonomy.withColumn("code", self._packing.code()))
-        packed = coded.categorise(entries, on).groupBy(*keys).agg(self._packing.pack().alias("packed"))
+        packed = entries.join(self._coded_products, on).groupBy(*keys).agg(self._packing.pack().alias("packed"))
         return CategoryBaskets(packed.withColumn("freq", F.lit(1).cast("bigint")), self._packing)
 
     def cart_baskets(self, carts: DataFrame, skus: str, *keys: str) -> CategoryBaskets:
         """Baskets from rows that name their products in the array ``skus``; copies of a row count once."""
         return self.baskets(carts.select(*keys, F.explode(skus).alias("sku")), *keys, on="sku")
 
+    def listed_baskets(self, baskets: DataFrame, *attributes: str) -> CategoryBaskets:
+        """Baskets from rows that already list their ``leaves``. Equal rows are merged before any shuffle."""
+        profiles = baskets.groupBy("leaves", *attributes).count()
+        by_leaf = replace(self, products=self.taxonomy.select("leaf"))
+        packed = by_leaf.baskets(profiles.withColumn("leaf", F.explode("leaves")), *profiles.columns, on="leaf")
+        return replace(packed, frame=packed.frame.select(*attributes, "packed", F.col("count").alias("freq")))
+
     def kinship(self) -> DataFrame:
         """``(item, ancestor)``: each leaf's token of the category study and its parent's."""
         return self.taxonomy.select(leaf_token("parent", "leaf").alias("item"), F.col("parent").alias("ancestor"))
@@ -137,9 +148,13 @@ class Catalogue:
         return store(self.kinship().selectExpr("explode(array(item, ancestor)) AS item").distinct())
 
     @property
-    def _category_columns(self) -> list[str]:
+    def category_columns(self) -> list[str]:
         return [name for name in ("leaf", "parent") if name in self.products.columns]
 
+    @cached_property
+    def _coded_products(self) -> DataFrame:
+        return self._packing.coded_products(self)
+
     @cached_property
     def _packing(self) -> _BitMasks | _NameSets:
         first = self.taxonomy.select("leaf", "parent").take(MAX_MASKED_LEAVES + 1)

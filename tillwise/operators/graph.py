@@ -56,6 +56,7 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     own = F.col("item") == F.col("target")
     stepped = (1 - damping) * even + damping * F.sum(F.col("share") * F.col("score"))
     last, before_last = (F.max(F.when(own, F.col(name))) for name in ("score", "earlier"))
+    # The weight of a step travels as a column, so that every step runs the same generated code.
     relaxation = F.max("relaxation")
     next_relaxation = 1 / (1 - damping**2 * F.when(relaxation == 1, 2).otherwise(relaxation) / 4)
     update = [

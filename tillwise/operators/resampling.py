@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import constant
 from tillwise.functions.statistics import large_poisson, uniform, unit_poisson
+from tillwise.operators.baskets import Baskets
 
 # A row of at least this weight is drawn at once; a lighter one basket by basket.
 LARGE_WEIGHT = 10
@@ -48,47 +51,44 @@ def bootstrap(profiles: DataFrame, resamples: int, seed: int) -> DataFrame:
     )
 
 
-def shuffled_counts(
-    baskets: DataFrame, n_baskets: int, key: str, itemsets: DataFrame, shuffles: int, seed: int
-) -> DataFrame:
-    """``(set_id, shuffle, freq)``: the counts of ``(set_id, items)`` in shuffled copies of the baskets.
+def shuffled_counts(baskets: Baskets, key: str, itemsets: Sequence[list], shuffles: int, seed: int) -> DataFrame:
+    """``(items, shuffle, freq)``: the counts of a short list of sets in shuffled copies of the baskets.
 
-    Every copy keeps each basket's size and each item's count exactly. The baskets are dealt by ``key``
-    into random blocks of bounded size, each block is shuffled on its own, and the counts are added up.
+    Every copy keeps each basket's size and each item's count exactly. The baskets, which must be unweighted
+    and non-empty, are dealt by ``key`` into random blocks of bounded size. Each block is shuffled on its
+    own, and the counts are added up.
     """
-    n_blocks = max(1, math.ceil(n_baskets / BLOCK_BASKETS))
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_blocks)).cast("int")
-    dealt = baskets.select(block.alias("block"), F.col(key).alias("key"), "items")
-    wanted = itemsets.select(
-        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"), "set_id", F.col("items").alias("members")
-    )
+    n_blocks = max(1, math.ceil(baskets.count / BLOCK_BASKETS))
+    tasks = int(baskets.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_blocks))
 
-    def count_block(group, block_baskets, block_sets):
-        return _count_in_shuffles(block_baskets, block_sets, shuffles, np.random.default_rng([seed, group[0]]))
+    def count_block(group, block_baskets):
+        return _count_in_shuffles(block_baskets, itemsets, shuffles, np.random.default_rng([seed, group[0]]))
 
-    blocks, sets = (frame.repartition(tasks, "block").groupBy("block") for frame in (dealt, wanted))
+    listed = constant(list(itemsets), f"array<{dict(baskets.frame.dtypes)['items']}>")
     return (
-        blocks.cogroup(sets)
-        .applyInPandas(count_block, "set_id bigint, counts array<bigint>")
-        .select("set_id", F.posexplode("counts").alias("shuffle", "freq"))
-        .groupBy("set_id", "shuffle")
+        baskets.frame.where(F.lit(bool(itemsets)))
+        .select(block.alias("block"), F.col(key).alias("key"), "items")
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .applyInPandas(count_block, "position int, counts array<bigint>")
+        .select("position", F.posexplode("counts").alias("shuffle", "freq"))
+        .groupBy("position", "shuffle")
         .agg(F.sum("freq").alias("freq"))
+        .select(F.get(listed, "position").alias("items"), "shuffle", "freq")
     )
 
 
 def _count_in_shuffles(
-    baskets: pd.DataFrame, itemsets: pd.DataFrame, shuffles: int, random: np.random.Generator
+    baskets: pd.DataFrame, itemsets: Sequence[list], shuffles: int, random: np.random.Generator
 ) -> pd.DataFrame:
-    if baskets.empty or itemsets.empty:
-        return pd.DataFrame({"set_id": [], "counts": pd.Series([], dtype=object)})
     entries = baskets.sort_values("key", ignore_index=True)["items"].explode()
     owners = entries.index.to_numpy().copy()
     items, names = pd.factorize(entries, sort=True)
     # Shorter sets repeat members. An item that the block lacks gets the last row, which stays empty.
     codes = {name: code for code, name in enumerate(names)}
-    longest = itemsets["members"].map(len).max()
-    members = np.array([np.resize([codes.get(name, -1) for name in one], longest) for one in itemsets["members"]])
+    longest = max(map(len, itemsets))
+    members = np.array([np.resize([codes.get(name, -1) for name in one], longest) for one in itemsets])
     holds = np.zeros((len(names) + 1, len(baskets)), dtype=bool)
     holds[items, owners] = True
 
@@ -98,7 +98,7 @@ def _count_in_shuffles(
             _trade(holds, items, owners, random)
         together = np.bitwise_and.reduce(np.packbits(holds, axis=1)[members], axis=1)
         counts[:, shuffle] = np.bitwise_count(together).sum(axis=1)
-    return pd.DataFrame({"set_id": itemsets["set_id"], "counts": list(counts)})
+    return pd.DataFrame({"position": range(len(itemsets)), "counts": list(counts)})
 
 
 def _trade(holds: np.ndarray, items: np.ndarray, owners: np.ndarray, random: np.random.Generator) -> None:

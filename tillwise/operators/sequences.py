@@ -52,10 +52,10 @@ def transition_rules(steps: DataFrame) -> DataFrame:
 def sequential_patterns(purchases: DataFrame, min_support: float, max_length: int) -> DataFrame:
     """``(pattern, n_owners, support)``: lists of items that owners bought on strictly increasing days.
 
-    ``purchases`` has ``(owner, item, day)``, the items being few, like leaves. An owner's history is reduced to the distinct days of each
-    item, so vocabulary and calendar bound it however many orders there are. Patterns grow by one item
-    per pass from their earliest match in each history, as in PrefixSpan (Pei et al. 2001); all patterns
-    whose match ends on the same day share one row and one search for what comes next.
+    ``purchases`` has ``(owner, item, day)``, the items being few, like leaves. An owner's history is reduced
+    to the distinct days of each item, so vocabulary and calendar bound it however many orders there are.
+    Patterns grow by one item per pass from their earliest match in each history, as in PrefixSpan (Pei et
+    al. 2001). All patterns whose match ends on the same day share one row and one search for what follows.
     """
     days = checkpointed(purchases.groupBy("owner", "item").agg(F.sort_array(F.collect_set("day")).alias("days")))
     n_owners = days.select("owner").distinct().count()

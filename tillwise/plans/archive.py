@@ -23,21 +23,29 @@ from tillwise.sources.workspace import output_folder
 SUPPORT_TOLERANCE = 2e-6
 
 
-def itemset_file_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the archive as CSV files and import those into a canonical table, setting bad lines aside."""
+def itemset_file_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
+) -> DataFrame:
+    """Import old itemset files into one canonical table, setting bad lines aside.
+
+    ``files`` is a folder of CSV files with the archive's columns. Without it, the archive table is first
+    exported in that form to ``csv``.
+    """
     folder = output_folder(spark, output_dir, "itemset_import")
-    archive = Shop(spark, data_dir).table("itemset_archive")
-    archive.write.options(**reports.CSV_OPTIONS).mode("overwrite").csv((folder / "csv").path)
-    return import_itemset_files(folder / "csv", folder)
+    source = Location(spark, files) if files else folder / "csv"
+    if not files:
+        archive = Shop(spark, data_dir).table("itemset_archive")
+        archive.write.options(**reports.CSV_OPTIONS).mode("overwrite").csv(source.path)
+    return import_lines(reports.read_csv(source, SCHEMAS["itemset_archive"]), folder)
 
 
-def import_itemset_files(files: Location, folder: Location) -> DataFrame:
-    """Import CSV files with the archive's columns, and report the outcome of every line.
+def import_lines(archive: DataFrame, folder: Location) -> DataFrame:
+    """Sort lines of itemset files into two tables, and report the outcome of each.
 
-    Lines that are ``ok`` go to the table ``itemsets``. The table ``quarantine`` gets those with
-    ``bad_text`` or ``bad_support``, and each ``repeat`` of a set that the run has listed before.
+    Lines that are ``ok`` go to ``itemsets``. The table ``quarantine`` gets those with ``bad_text`` or
+    ``bad_support``, and each ``repeat`` of a set that the run has listed before.
     """
-    lines = checkpointed(_parsed(reports.read_csv(files, SCHEMAS["itemset_archive"]).distinct()))
+    lines = checkpointed(_parsed(archive.distinct()))
     firsts = lines.where(_is_usable()).groupBy("run_id", "items").agg(F.min("line_no").alias("line_no"))
     outcome = (
         F.when(F.col("items").isNull(), "bad_text")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from tillwise.functions.periods import month_label, month_number
 from tillwise.functions.tokens import leaf_tokens, parents, tag_token, tagged_leaves
 from tillwise.operators.baskets import product_baskets
+from tillwise.operators.itemsets import union_all
 from tillwise.plans.shop import Shop
+from tillwise.plans.studies import ITEMSET_STUDIES, itemset_listing
+from tillwise.sources.batch_tables import MARK_SUCCESS
 from tillwise.sources.workspace import output_folder
 
+BASKET_SCHEMA = (
+    "order_id bigint, year_month string, payment string, status string, leaves array<string>, parents array<string>"
+)
 # The folder of the basket table that holds the orders without a date.
 UNKNOWN_MONTH = "unknown"
 
@@ -38,11 +44,31 @@ def basket_table_build(
     if month is None:
         # Rebalancing gives a small month one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", "year_month").write.partitionBy("year_month")
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(table.path)
+        writer.options(**MARK_SUCCESS).mode("overwrite").parquet(table.path)
     else:
         writer = rows.drop("year_month").hint("rebalance").write
         writer.mode("overwrite").parquet((table / f"year_month={month}").path)
-    return spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+    return spark.read.schema(BASKET_SCHEMA).parquet(table.path).select(*rows.columns)
+
+
+def basket_table_studies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: str | None = None
+) -> DataFrame:
+    """Find the itemsets of the three studies in the stored basket table, which is built only if it is missing.
+
+    No order line is read and no basket is shuffled. ``since``, like ``2025-01``, skips the earlier months.
+    """
+    folder = output_folder(spark, output_dir, "basket_table")
+    if not (folder / "baskets" / "_SUCCESS").exists():
+        basket_table_build(spark, data_dir, folder.path)
+    rows = spark.read.schema(BASKET_SCHEMA).parquet((folder / "baskets").path)
+    if since:
+        rows = rows.where((F.col("year_month") >= since) & (F.col("year_month") != UNKNOWN_MONTH))
+    baskets = Shop(spark, data_dir).catalogue.listed_baskets(rows, "payment", "status").stored("payment", "status")
+    return union_all(
+        itemset_listing(study.itemsets(baskets)).select(F.lit(study.name).alias("study"), "*")
+        for study in ITEMSET_STUDIES
+    )
 
 
 def basket_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +128,7 @@ def _in_month(month: str) -> Column:
     """A range of ``order_date``, which the Parquet scan can use, unlike a comparison of labels."""
     if month == UNKNOWN_MONTH:
         return F.col("order_date").isNull()
-    start = F.lit(datetime.fromisoformat(f"{month}-01").isoformat()).cast("timestamp_ntz")
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):
+        raise ValueError(f"a month is written like 2023-04, got {month!r}")
+    start = F.lit(f"{month}-01").cast("timestamp_ntz")
     return (F.col("order_date") >= start) & (F.col("order_date") < start + F.expr("INTERVAL 1 MONTH"))

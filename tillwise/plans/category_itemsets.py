@@ -155,7 +155,8 @@ def refund_contrast_itemsets(
     """
     profiles = Shop(spark, data_dir).category_baskets(known("status")).profiles("payment", is_refund().alias("refund"))
     n_refunds = weight_if(F.col("refund"), F.col("freq")).alias("n_refunds")
-    baskets = Baskets.of(profiles.select(tagged_leaves("payment").alias("items"), "freq", n_refunds), "freq", "n_refunds")
+    rows = profiles.select(tagged_leaves("payment").alias("items"), "freq", n_refunds)
+    baskets = Baskets.of(rows, "freq", "n_refunds")
     all_refunds = baskets.totals["n_refunds"]
     sets = mine(baskets, F.col("n_refunds") >= count_threshold(min_support, all_refunds, min_count), max_length=3)
     return sets.select(

@@ -11,19 +11,12 @@ from tillwise.functions.measures import RULE_MEASURES, count_threshold, rule_mea
 from tillwise.functions.periods import quarter_number
 from tillwise.functions.tokens import TAG_PREFIXES, has_prefix, itemset_text, tagged_leaves
 from tillwise.operators.baskets import Baskets, weight_if
-from tillwise.operators.categories import CategoryBaskets
 from tillwise.operators.dependence import attribute_dependence, avoiding_pairs
 from tillwise.operators.itemsets import counts_by_group, frequent_itemsets, mine
 from tillwise.operators.pairs import both_ways
-from tillwise.operators.rules import (
-    association_rules,
-    leave_one_out,
-    productive_rules,
-    rule_counts,
-    store_itemsets,
-)
+from tillwise.operators.rules import association_rules, leave_one_out, productive_rules, rule_counts, store_itemsets
 from tillwise.operators.stored import store
-from tillwise.plans.shop import Shop, is_refund, known
+from tillwise.plans.shop import Shop, known
 from tillwise.plans.studies import CATEGORY_STUDY, PAYMENT_STUDY, REFUND_STUDY, ItemsetStudy
 from tillwise.sources.reports import with_text_sides
 
@@ -60,7 +53,7 @@ def payment_rules(
 ) -> DataFrame:
     """Find what one or two leaves say about how a basket is paid."""
     study = replace(PAYMENT_STUDY, min_support=min_support, min_confidence=min_confidence)
-    return _rules_to_attribute(study, Shop(spark, data_dir).category_baskets())
+    return _rules_to_attribute(study, Shop(spark, data_dir))
 
 
 def refund_status_rules(
@@ -72,7 +65,7 @@ def refund_status_rules(
 ) -> DataFrame:
     """Find which refunded baskets go back whole and which only in some lines, by one or two leaves."""
     study = replace(REFUND_STUDY, min_support=min_support, min_confidence=min_confidence)
-    return _rules_to_attribute(study, Shop(spark, data_dir).category_baskets(is_refund()))
+    return _rules_to_attribute(study, Shop(spark, data_dir))
 
 
 def rules_with_missing_values(
@@ -174,8 +167,8 @@ def payment_leaf_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _rules_to_attribute(study: ItemsetStudy, baskets: CategoryBaskets) -> DataFrame:
-    rules = association_rules(store_itemsets(study.itemsets(baskets)), study.min_confidence)
+def _rules_to_attribute(study: ItemsetStudy, shop: Shop) -> DataFrame:
+    rules = association_rules(store_itemsets(study.itemsets(study.baskets(shop))), study.min_confidence)
     to_attribute = (F.size("consequents") == 1) & has_prefix("consequents", TAG_PREFIXES[study.attribute])
     return with_text_sides(rules.where(to_attribute)).select(
         "antecedents", "consequents", "freq", "support", "confidence", "lift"

@@ -149,8 +149,8 @@ def emerging_product_pairs(
 
     New and vanished pairs are included (Dong and Li 1999). The spans end on the latest basket's day.
     """
-    rows = Shop(spark, data_dir).orders_with_products(known("order_date")).select("items", day_number("order_date").alias("day"))
-    dated = store(rows, last_day=F.max("day"))
+    orders = Shop(spark, data_dir).orders_with_products(known("order_date"))
+    dated = store(orders.select("items", day_number("order_date").alias("day")), last_day=F.max("day"))
     age = years_back(F.col("day"), dated.stats["last_day"])
     spans = {"freq_earlier": weight_if(age == 1), "freq_recent": weight_if(age == 0)}
     baskets = Baskets.of(dated.frame.where(age <= 1).withColumns(spans), *spans)

@@ -157,14 +157,15 @@ def itemset_randomisation_test(
     """
     rows = Shop(spark, data_dir).category_baskets().rows()
     baskets = Baskets.of(rows.select("order_id", tagged_leaves().alias("items")))
-    frequent = frequent_itemsets(baskets, min_support, min_count, max_length=3).where("size(items) > 1")
-    sets = store(frequent.withColumn("set_id", F.monotonically_increasing_id()))
-    counts = shuffled_counts(baskets.frame, baskets.count, "order_id", sets.frame, shuffles, seed)
+    sets = store(frequent_itemsets(baskets, min_support, min_count, max_length=3).where("size(items) > 1"))
+    # The taxonomy and the support threshold bound this list, whatever the number of baskets.
+    listed = sorted(row["items"] for row in sets.frame.collect())
+    counts = shuffled_counts(baskets, "order_id", listed, shuffles, seed)
     min_z_score = NormalDist().inv_cdf(1 - alpha / max(sets.rows, 1))
     excess = F.col("freq") - F.col("expected")
     return (
         counts.withColumnRenamed("freq", "shuffled")
-        .join(sets.lookup, "set_id")
+        .join(sets.lookup, "items")
         .groupBy(itemset_text("items").alias("itemsets"), "freq", "support")
         .agg(
             F.avg("shuffled").alias("expected"),

@@ -28,8 +28,9 @@ def refund_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, training_end: str = TRAINING_END
 ) -> DataFrame:
     """Learn from leaves and payment which baskets get refunded, save the ``model`` and score later ones."""
-    baskets = Shop(spark, data_dir).category_baskets(known("order_date", "status"))
-    baskets = baskets.stored("order_id", "payment", is_refund().alias("is_refund"), ordered_before(training_end).alias("early"))
+    flags = is_refund().alias("is_refund"), ordered_before(training_end).alias("early")
+    shop = Shop(spark, data_dir)
+    baskets = shop.category_baskets(known("order_date", "status")).stored("order_id", "payment", *flags)
     items = tagged_leaves("payment").alias("items")
     examples = baskets.where(F.col("early")).profiles("payment", F.col("is_refund").cast("string").alias("label"))
     saved = output_folder(spark, output_dir, "refund_risk") / "model"
@@ -108,12 +109,13 @@ def basket_completion_model(
     """
     shop = Shop(spark, data_dir)
     saved = output_folder(spark, output_dir, "basket_completion") / "model"
-    AssociationModel.fit(Baskets.of(shop.orders_with_products(ordered_before(training_end)).select("items"))).save(saved)
+    early = ordered_before(training_end)
+    AssociationModel.fit(Baskets.of(shop.orders_with_products(early).select("items"))).save(saved)
 
     later = (
         shop.table("order_lines")
         .where(known("product_id"))
-        .join(shop.table("order_headers").where(~ordered_before(training_end)), "order_id", "left_semi")
+        .join(store(shop.orders(~early).select("order_id")).lookup, "order_id", "left_semi")
         .groupBy("order_id", "product_id")
         .agg(F.max("line_no").alias("line_no"))
         .groupBy("order_id")
@@ -122,7 +124,8 @@ def basket_completion_model(
     quizzes = checkpointed(later.where("size(items) > 1"))
     seen = quizzes.selectExpr("order_id", "explode(array_remove(items, hidden_id)) AS item", "1 AS weight")
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "suggestion")))["suggestion"]
-    answers = AssociationModel.load(saved).suggest(seen, "order_id", top).groupBy("order_id").agg(in_order.alias("best"))
+    suggestions = AssociationModel.load(saved).suggest(seen, "order_id", top)
+    answers = suggestions.groupBy("order_id").agg(in_order.alias("best"))
     suggested = F.coalesce("best", F.array().cast("array<bigint>")).alias("suggested")
     return quizzes.join(answers.hint("merge"), "order_id", "left").select("order_id", "hidden_id", suggested)
 
@@ -147,8 +150,8 @@ def shopper_recommender(
 
     purchases = baskets.frame.withColumn("item", F.explode("items")).groupBy("shopper_id", "item").count()
     totals = store(baskets.frame.groupBy("shopper_id").agg(F.sum(F.size("items")).alias("total")))
-    tastes = store(purchases.join(totals.lookup, "shopper_id").selectExpr("shopper_id", "item", "count / total AS weight"))
-    best = AssociationModel.load(folder / "model").suggest(tastes.frame, "shopper_id", top)
+    tastes = purchases.join(totals.lookup, "shopper_id").selectExpr("shopper_id", "item", "count / total AS weight")
+    best = AssociationModel.load(folder / "model").suggest(checkpointed(tastes), "shopper_id", top)
     return write_table(best.withColumnRenamed("suggestion", "product_id"), folder / "recommendations")
 
 

@@ -17,7 +17,8 @@ def product_affinity_groups(
     """Group the products that strong links tie together, directly or through others."""
     members = store(connected_components(_links(Shop(spark, data_dir), min_support, min_count, min_lift)))
     sizes = members.lookup.groupBy("component").agg(F.count("*").alias("group_size"))
-    return members.frame.join(sizes, "component").selectExpr("item AS product_id", "component AS group_id", "group_size")
+    groups = members.frame.join(sizes, "component")
+    return groups.selectExpr("item AS product_id", "component AS group_id", "group_size")
 
 
 def product_centrality(

@@ -1,13 +1,4 @@
-WITH $leaf_rows, $category_tokens, $set_counts, $rules,
-shares AS (
-    SELECT antecedents, consequents, lhs_freq / n AS a, rhs_freq / n AS c, support AS s, confidence AS k
-    FROM rules WHERE freq >= 0.02 * n
-)
-SELECT antecedents, consequents, a AS antecedent_support, c AS consequent_support, s AS support,
-    k AS confidence, k / c AS lift, 1::DOUBLE AS representativity, s - a * c AS leverage,
-    if(k = 1, 'inf'::DOUBLE, (1 - c) / (1 - k)) AS conviction,
-    coalesce((s - a * c) / nullif(greatest(s * (1 - a), a * (c - s)), 0), 0) AS zhangs_metric,
-    s / (a + c - s) AS jaccard,
-    if(k > c, (k - c) / (1 - c), (k - c) / c) AS certainty,
-    (k + s / c) / 2 AS kulczynski
-FROM shares
+WITH $leaf_rows, $category_tokens, $set_counts, $rules
+SELECT antecedents, consequents, $all_measures
+FROM rules
+WHERE freq >= 0.02 * n

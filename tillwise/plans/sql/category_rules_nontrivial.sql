@@ -1,8 +1,4 @@
 WITH $leaf_rows, $category_tokens, $set_counts, $rules
 SELECT antecedents, consequents, support, confidence, lift
 FROM rules
-WHERE freq >= 0.02 * n AND confidence >= 0.5 AND NOT EXISTS (
-    SELECT 1 FROM taxonomy
-    WHERE list_contains(lhs, parent) AND list_contains(rhs, parent || '_' || leaf)
-        OR list_contains(rhs, parent) AND list_contains(lhs, parent || '_' || leaf)
-)
+WHERE freq >= 0.02 * n AND confidence >= 0.5 AND NOT $sets_a_leaf_against_its_parent

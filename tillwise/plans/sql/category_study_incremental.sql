@@ -1,4 +1,6 @@
-WITH loads AS (SELECT year(received_at) AS load_year FROM order_headers UNION SELECT year(received_at) FROM order_lines),
+WITH loads AS (
+    SELECT year(received_at) AS load_year FROM order_headers UNION SELECT year(received_at) FROM order_lines
+),
 -- An order as it stands after each load is taken as a basket of its own.
 leaf_rows AS (
     SELECT DISTINCT {'load_year': load_year, 'id': h.order_id} AS order_id, t.leaf, t.parent

@@ -10,11 +10,12 @@ tokens AS (
 ),
 $frequent_sets,
 kin AS (
-    SELECT DISTINCT unnest([list_sort(lineage[1:2]), list_sort(lineage[2:3]), list_sort([lineage[1], lineage[3]])]) AS two
+    SELECT unnest([list_sort(lineage[1:2]), list_sort(lineage[2:3]), list_sort([lineage[1], lineage[3]])]) AS two
     FROM lineages
 ),
 related AS (
-    SELECT items FROM (SELECT items, unnest([items[1:2], items[2:3], [items[1], items[3]]]) AS two FROM sets) JOIN kin USING (two)
+    SELECT items FROM (SELECT items, unnest([items[1:2], items[2:3], [items[1], items[3]]]) AS two FROM sets)
+    SEMI JOIN kin USING (two)
 )
 SELECT array_to_string(items, ', ') AS itemsets, freq, support
 FROM sets ANTI JOIN related USING (items)

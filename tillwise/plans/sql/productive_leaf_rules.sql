@@ -7,7 +7,8 @@ to_one AS (
     UNION ALL
     SELECT [], items[1], freq, support FROM sets WHERE len(items) = 1
 )
-SELECT array_to_string(r.lhs, ', ') AS antecedents, r.consequent, r.freq, r.confidence, max(s.confidence) AS best_simpler
+SELECT array_to_string(r.lhs, ', ') AS antecedents, r.consequent, r.freq, r.confidence,
+    max(s.confidence) AS best_simpler
 FROM to_one r
 JOIN to_one s ON s.consequent = r.consequent AND len(s.lhs) < len(r.lhs) AND list_has_all(r.lhs, s.lhs)
 GROUP BY r.lhs, r.consequent, r.freq, r.confidence

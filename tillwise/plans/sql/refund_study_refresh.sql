@@ -4,19 +4,23 @@ states AS (
     FROM leaf_rows b LEFT JOIN latest_changes c USING (order_id)
 ),
 tokens AS (
-    SELECT DISTINCT {'changed': changed, 'id': states.order_id} AS order_id, unnest([leaf, 'STATUS_' || status]) AS token
+    SELECT DISTINCT {'changed': changed, 'id': states.order_id} AS order_id,
+        unnest([leaf, 'STATUS_' || status]) AS token
     FROM states
     WHERE status IN ('refunded', 'line_refunded')
 ),
 $token_sets,
 counts AS (
-    SELECT items, count(*) FILTER (NOT order_id.changed) AS freq_before, count(*) FILTER (order_id.changed) AS freq_after
+    SELECT items, count(*) FILTER (NOT order_id.changed) AS freq_before,
+        count(*) FILTER (order_id.changed) AS freq_after
     FROM token_sets GROUP BY items
 ),
 rated AS (
     SELECT *,
-        freq_before >= (SELECT greatest(1, 0.005 * count(DISTINCT order_id)) FROM tokens WHERE NOT order_id.changed) AS was,
-        freq_after >= (SELECT greatest(1, 0.005 * count(DISTINCT order_id)) FROM tokens WHERE order_id.changed) AS stays
+        freq_before >= (SELECT greatest(1, 0.005 * count(DISTINCT order_id))
+            FROM tokens WHERE NOT order_id.changed) AS was,
+        freq_after >= (SELECT greatest(1, 0.005 * count(DISTINCT order_id))
+            FROM tokens WHERE order_id.changed) AS stays
     FROM counts
 )
 SELECT array_to_string(items, ', ') AS itemsets, freq_before, freq_after,

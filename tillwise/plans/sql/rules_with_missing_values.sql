@@ -13,7 +13,8 @@ usable AS (
 ),
 sizes AS (SELECT needs_payment, needs_status, count(*) AS n_usable FROM usable GROUP BY ALL),
 counts AS (
-    SELECT needs_payment, needs_status, items, count(*) AS held FROM token_sets JOIN usable USING (order_id) GROUP BY ALL
+    SELECT needs_payment, needs_status, items, count(*) AS held
+    FROM token_sets JOIN usable USING (order_id) GROUP BY ALL
 ),
 needs AS (
     SELECT *, items::VARCHAR LIKE '%支付方式_%' AS needs_payment, items::VARCHAR LIKE '%STATUS_%' AS needs_status FROM rules

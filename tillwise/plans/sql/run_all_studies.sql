@@ -1,35 +1,16 @@
-WITH $quarterly_rates, $order_periods,
-category AS (
-    WITH $category_tokens, $set_counts, $rules
-    SELECT (SELECT count(*) FROM sets WHERE freq >= 0.02 * n) AS n_sets, count(*) AS n_rules
-    FROM rules
-    WHERE freq >= 0.02 * n AND confidence >= 0.5 AND NOT EXISTS (
-        SELECT 1 FROM taxonomy
-        WHERE list_contains(lhs, parent) AND list_contains(rhs, parent || '_' || leaf)
-            OR list_contains(rhs, parent) AND list_contains(lhs, parent || '_' || leaf)
-    )
-),
-payment AS (
-    WITH $payment_tokens, $set_counts, $rules
-    SELECT (SELECT count(*) FROM sets WHERE freq >= 0.01 * n) AS n_sets, count(*) AS n_rules
-    FROM rules WHERE freq >= 0.01 * n AND confidence >= 0.2
-),
-refund AS (
-    WITH $refund_tokens, $set_counts, $rules
-    SELECT (SELECT count(*) FROM sets WHERE freq >= 0.005 * n) AS n_sets, count(*) AS n_rules
-    FROM rules WHERE freq >= 0.005 * n AND confidence >= 0.51
-),
-itemset_studies(prefix, study, n_sets, n_rules) AS (
-    SELECT 'category', 'category_study', * FROM category
-    UNION ALL SELECT 'payment_and_category', 'payment_study', * FROM payment
-    UNION ALL SELECT 'refund_analysis', 'refund_study', * FROM refund
+WITH $quarterly_rates, $order_periods, $study_rules,
+prefixes(study, prefix) AS (
+    VALUES ('category_study', 'category'), ('payment_study', 'payment_and_category'),
+        ('refund_study', 'refund_analysis')
 ),
 grains(grain, name) AS (
     VALUES ('year_month', 'monthly_trend'), ('year_quarter', 'quarterly_stats'), ('day_of_week', 'weekly_density')
 )
-SELECT prefix || '_frequent_itemsets.csv' AS result_file, study, n_sets AS n_records FROM itemset_studies
+SELECT prefix || '_frequent_itemsets.csv' AS result_file, study, count(items) AS n_records
+FROM prefixes LEFT JOIN study_sets USING (study) GROUP BY ALL
 UNION ALL
-SELECT prefix || '_association_rules.csv', study, n_rules FROM itemset_studies
+SELECT prefix || '_association_rules.csv', study, count(items)
+FROM prefixes LEFT JOIN study_rules USING (study) GROUP BY ALL
 UNION ALL
 SELECT 'seasonal/' || name || '.csv', 'seasonal_study', count(DISTINCT period)
 FROM grains LEFT JOIN order_periods USING (grain) GROUP BY name

@@ -9,6 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.measures import RULE_MEASURES
 from tillwise.functions.periods import quarter_number
 from tillwise.functions.tokens import category_tokens, itemset_text, tagged_leaves
 from tillwise.operators.baskets import Baskets
@@ -44,10 +45,12 @@ class ItemsetStudy:
     holds its leaves and their parents, and rules that only restate the taxonomy are left out.
     """
 
+    name: str
     file_prefix: str
     min_support: float
     min_confidence: float
     attribute: str | None = None
+    refunds_only: bool = False
     max_length: int = 3
 
     @property
@@ -58,7 +61,12 @@ class ItemsetStudy:
     def rule_file(self) -> str:
         return f"{self.file_prefix}_association_rules.csv"
 
+    def baskets(self, shop: Shop) -> CategoryBaskets:
+        return shop.category_baskets(is_refund() if self.refunds_only else None)
+
     def itemsets(self, baskets: CategoryBaskets) -> DataFrame:
+        if self.refunds_only:
+            baskets = baskets.where(is_refund())
         if self.attribute:
             profiles, tokens = baskets.profiles(self.attribute), tagged_leaves(self.attribute)
         else:
@@ -77,10 +85,18 @@ class ItemsetStudy:
         reports.write_rules(self.rules(itemsets, catalogue), folder / self.rule_file)
         return itemset_listing(itemsets.frame)
 
+    def run(self, shop: Shop, output_dir: str | None) -> DataFrame:
+        return self.publish(self.baskets(shop), shop.catalogue, output_folder(shop.spark, output_dir, self.name))
+
 
-CATEGORY_STUDY = ItemsetStudy("category", min_support=0.02, min_confidence=0.5)
-PAYMENT_STUDY = ItemsetStudy("payment_and_category", min_support=0.01, min_confidence=0.2, attribute="payment")
-REFUND_STUDY = ItemsetStudy("refund_analysis", min_support=0.005, min_confidence=0.51, attribute="status")
+CATEGORY_STUDY = ItemsetStudy("category_study", "category", min_support=0.02, min_confidence=0.5)
+PAYMENT_STUDY = ItemsetStudy(
+    "payment_study", "payment_and_category", min_support=0.01, min_confidence=0.2, attribute="payment"
+)
+REFUND_STUDY = ItemsetStudy(
+    "refund_study", "refund_analysis", min_support=0.005, min_confidence=0.51, attribute="status", refunds_only=True
+)
+ITEMSET_STUDIES = (CATEGORY_STUDY, PAYMENT_STUDY, REFUND_STUDY)
 
 
 def itemset_listing(itemsets: DataFrame) -> DataFrame:
@@ -97,10 +113,8 @@ def category_study(
     min_confidence: float = CATEGORY_STUDY.min_confidence,
 ) -> DataFrame:
     """Find the parent and leaf categories that are bought together; write the itemset and rule files."""
-    shop = Shop(spark, data_dir)
     study = replace(CATEGORY_STUDY, min_support=min_support, min_confidence=min_confidence)
-    folder = output_folder(spark, output_dir, "category_study")
-    return study.publish(shop.category_baskets(), shop.catalogue, folder)
+    return study.run(Shop(spark, data_dir), output_dir)
 
 
 def payment_study(
@@ -115,10 +129,8 @@ def payment_study(
 
     A basket without a payment has no payment token, but still counts.
     """
-    shop = Shop(spark, data_dir)
     study = replace(PAYMENT_STUDY, min_support=min_support, min_confidence=min_confidence)
-    folder = output_folder(spark, output_dir, "payment_study")
-    return study.publish(shop.category_baskets(), shop.catalogue, folder)
+    return study.run(Shop(spark, data_dir), output_dir)
 
 
 def refund_study(
@@ -133,10 +145,8 @@ def refund_study(
 
     Supports are shares of the refunded baskets, not of all.
     """
-    shop = Shop(spark, data_dir)
     study = replace(REFUND_STUDY, min_support=min_support, min_confidence=min_confidence)
-    folder = output_folder(spark, output_dir, "refund_study")
-    return study.publish(shop.category_baskets(is_refund()), shop.catalogue, folder)
+    return study.run(Shop(spark, data_dir), output_dir)
 
 
 def seasonal_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -162,6 +172,23 @@ def growth_study(
     return _publish_growth(leaf_series(baskets, quarter_number("order_date")), folder, top, rate)
 
 
+def growth_top_json(spark: SparkSession, data_dir: str, *, top: int = GROWTH_TOP, rate: str = GROWTH_RATE) -> DataFrame:
+    """Give the growth study's JSON document as a single value, for callers that pass it on without a file."""
+    series = leaf_series(Shop(spark, data_dir).dated_category_baskets(), quarter_number("order_date"))
+    return reports.json_array(_growth_ranking(series, top, rate), "rank_no")
+
+
+def study_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what the three rule files hold as one table, with all measures, from one reading of the lines."""
+    shop = Shop(spark, data_dir)
+    baskets = shop.category_baskets().stored("payment", "status")
+    rules = union_all(
+        study.rules(store_itemsets(study.itemsets(baskets)), shop.catalogue).withColumn("study", F.lit(study.name))
+        for study in ITEMSET_STUDIES
+    )
+    return reports.with_text_sides(rules).select("study", "antecedents", "consequents", *RULE_MEASURES)
+
+
 def run_all_studies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the five studies into one folder and list the ten files with their numbers of records.
 
@@ -234,10 +261,13 @@ def _publish_seasonality(shop: Shop, folder: Location) -> DataFrame:
     return counts
 
 
+def _growth_ranking(series: DataFrame, top: int, rate: str) -> DataFrame:
+    return fastest_growing(series, top, rate).selectExpr("rank_no", "leaf AS categories", "growth_rate")
+
+
 def _publish_growth(series: DataFrame, folder: Location, top: int, rate: str) -> DataFrame:
-    ranking = fastest_growing(series, top, rate).selectExpr("rank_no", "leaf AS categories", "growth_rate")
-    best = checkpointed(ranking)
-    reports.write_json_array(best, folder / GROWTH_FILE, "rank_no", ["categories", "growth_rate"])
+    best = checkpointed(_growth_ranking(series, top, rate))
+    reports.write_json_array(best, folder / GROWTH_FILE, "rank_no")
     return best
 
 
@@ -255,9 +285,9 @@ def _study_steps(shop: Shop, folder: Location) -> list[_Step]:
     def baskets() -> CategoryBaskets:
         return shop.category_baskets().stored("payment", "status", quarter_number("order_date").alias("quarter"))
 
-    def itemset_step(name: str, study: ItemsetStudy, chosen: Callable[[], CategoryBaskets]) -> _Step:
+    def itemset_step(study: ItemsetStudy) -> _Step:
         readers = {study.itemset_file: reports.read_itemsets, study.rule_file: reports.read_rules}
-        return _Step(name, lambda: study.publish(chosen(), shop.catalogue, folder), readers)
+        return _Step(study.name, lambda: study.publish(baskets(), shop.catalogue, folder), readers)
 
     def publish_growth() -> DataFrame:
         series = leaf_series(baskets().where(known("quarter")), "quarter")
@@ -269,9 +299,7 @@ def _study_steps(shop: Shop, folder: Location) -> list[_Step]:
     }
     read_growth = partial(reports.read_json_array, schema="categories string, growth_rate double")
     return [
-        itemset_step("category_study", CATEGORY_STUDY, baskets),
-        itemset_step("payment_study", PAYMENT_STUDY, baskets),
-        itemset_step("refund_study", REFUND_STUDY, lambda: baskets().where(is_refund())),
+        *map(itemset_step, ITEMSET_STUDIES),
         _Step("seasonal_study", partial(_publish_seasonality, shop, folder), seasonal_readers),
         _Step("growth_study", publish_growth, {GROWTH_FILE: read_growth}),
     ]

@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import relative_change
-from tillwise.functions.periods import (
-    day_number,
-    month_label,
-    month_number,
-    quarter_label,
-    quarter_number,
-    years_back,
-)
+from tillwise.functions.periods import day_number, month_label, month_number, quarter_label, quarter_number, years_back
 from tillwise.functions.tokens import parents, tagged_leaves
 from tillwise.operators.baskets import product_baskets, weight_if
 from tillwise.operators.growth import change_over, earlier, fill_gaps, growth_rates, leaf_series

@@ -96,8 +96,9 @@ class IncrementalCategoryStudy:
 
     def _changed_orders(self, load: int, headers: DataFrame, lines: DataFrame) -> DataFrame:
         bought = self.catalogue.baskets(lines, "order_id").rows().select("order_id", category_tokens().alias("added"))
-        arrived = bought.join(headers.select("order_id", F.lit(True).alias("new_header")).distinct(), "order_id", "full")
-        stored = self.orders.read(load, keys=headers.select("order_id").union(lines.select("order_id")))
+        opened = headers.select("order_id").distinct().withColumn("new_header", F.lit(True))
+        arrived = checkpointed(bought.join(opened, "order_id", "full"))
+        stored = self.orders.read(load, keys=arrived)
         nothing = F.array().cast("array<string>")
         had_header, had = F.coalesce("has_header", F.lit(False)), F.coalesce("items", nothing)
         return arrived.join(stored, "order_id", "left").select(

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs run the same stages again and again; their generated code should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark renders the plan as text after every stage, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

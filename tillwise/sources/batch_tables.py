@@ -107,7 +107,7 @@ class KeyedTable(BatchTable):
         if keys is None:
             versions = self.history(batches)
         else:
-            versions = self.near(keys, self.key, before).join(keys.select(self.key), self.key, "left_semi")
+            versions = self.near(keys, self.key, before).join(keys.select(self.key).distinct(), self.key, "left_semi")
         if len(batches) > 1:
             age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
             versions = versions.withColumn("_age", age).where("_age = 1")

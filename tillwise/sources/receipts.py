@@ -21,16 +21,18 @@ def parse_receipts(messages: DataFrame) -> DataFrame:
     - ``bad_date``: ``order_date`` is not a real time written like ``2023-04-09T11:52:28``.
     - ``no_lines``: ``lines`` is not a non-empty array.
     """
-    # Spark's parser stops after the first value. Inside an array, anything that follows it is noticed.
-    enclosed = F.concat(F.lit("["), "payload", F.lit(",{}]"))
-    values = F.from_json(enclosed, f"array<struct<{PAYLOAD_SCHEMA}>>", _STRICT_JSON)
+    receipt = F.when(_is_one_object(F.col("payload")), F.from_json("payload", PAYLOAD_SCHEMA))
     written_time = _text(F.col("_receipt.order_date"))
     fields = {
         "receipt_no": F.nullif(_text(F.col("_receipt.receipt_no")), F.lit("")),
         "order_date": F.when(written_time.rlike(_TIME_PATTERN), written_time.try_cast("timestamp_ntz")),
         "payment": _text(F.col("_receipt.payment")),
         "status": _text(F.col("_receipt.status")),
-        "lines": F.transform(F.col("_receipt.lines").try_cast("array<variant>"), _line),
+        "lines": F.coalesce(
+            F.transform(F.col("_receipt.lines").try_cast("array<variant>"), _line),
+            # A variant cannot hold an object that has a key twice.
+            F.from_json("payload", "lines array<struct<sku string, quantity int>>")["lines"],
+        ),
     }
     rejection = (
         F.when(F.col("_receipt").isNull(), "malformed")
@@ -38,13 +40,17 @@ def parse_receipts(messages: DataFrame) -> DataFrame:
         .when(F.col("order_date").isNull(), "bad_date")
         .when(F.coalesce(F.array_size("lines"), F.lit(0)) == 0, "no_lines")
     )
-    return (
-        messages.withColumn("_values", values)
-        .withColumn("_receipt", F.when(F.size("_values") == 2, F.get("_values", 0)))
-        .withColumns(fields)
-        .withColumn("rejection", rejection)
-        .drop("_values", "_receipt")
-    )
+    parsed = messages.withColumn("_receipt", receipt).withColumns(fields).drop("_receipt")
+    return parsed.withColumn("rejection", rejection)
+
+
+def _is_one_object(payload: Column) -> Column:
+    """Reading fields, Spark skips over some errors and ignores what follows the first value.
+
+    Reading the payload as the text of an array's first element, it does neither.
+    """
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit(",0]")), "array<string>", _STRICT_JSON)
+    return payload.rlike(r"\A\s*\{") & (F.array_size(values) == 2)
 
 
 def _line(entry: Column) -> Column:

@@ -44,15 +44,16 @@ def read_csv(location: Location, schema: str) -> DataFrame:
     return location.spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(location.path, schema)
 
 
-def json_array(frame: DataFrame, order: str, fields: Sequence[str]) -> DataFrame:
-    """One row, ``json``: a short ranking as an array of records, ascending in ``order``."""
+def json_array(frame: DataFrame, order: str) -> DataFrame:
+    """One row, ``json``: a short ranking as an array of records of its other columns, ascending in ``order``."""
+    fields = (name for name in frame.columns if name != order)
     records = F.sort_array(F.collect_list(F.struct(order, F.struct(*fields).alias("record"))))
     return frame.agg(F.to_json(records["record"]).alias("json"))
 
 
-def write_json_array(frame: DataFrame, file: Location, order: str, fields: Sequence[str]) -> None:
+def write_json_array(frame: DataFrame, file: Location, order: str) -> None:
     """Replace one JSON file that holds a single array, where Spark would write JSON lines."""
-    _publish(json_array(frame, order, fields).write.format("text"), file)
+    _publish(json_array(frame, order).write.format("text"), file)
 
 
 def read_json_array(file: Location, schema: str) -> DataFrame:

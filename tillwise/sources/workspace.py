@@ -35,7 +35,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Loca
 
 
 def _local_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors of {master} share")
     folder = tempfile.mkdtemp(prefix="tillwise-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep results current as files of events arrive.
 
-Each is a ``StreamJob`` that can run continuously or catch up on a schedule. The function of
-``(spark, data_dir)`` beside it replays the stored history through the job and returns the final result.
+Each is a ``StreamJob``, which can run continuously. The function of ``(spark, data_dir)`` beside it suits a
+schedule: it processes what is new in ``inbox`` and returns the result so far. Without an inbox it backfills,
+by replaying the stored events of ``data_dir`` in several deliveries.
 """

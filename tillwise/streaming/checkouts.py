@@ -20,8 +20,7 @@ from tillwise.plans.shop import Shop, known
 from tillwise.plans.studies import CATEGORY_STUDY, itemset_listing
 from tillwise.sources.batch_tables import BatchTable, CountTable, KeyedTable, Ledger, SnapshotTable
 from tillwise.sources.tables import SCHEMAS
-from tillwise.sources.workspace import output_folder
-from tillwise.streaming.job import DELIVERIES, StreamJob
+from tillwise.streaming.job import StreamJob
 
 
 class CheckoutJob(StreamJob):
@@ -69,7 +68,8 @@ class SlidingPairs(CheckoutJob):
     @cached_property
     def windows(self) -> KeyedTable:
         """Each window's count of every pair, and under the empty set its number of baskets."""
-        return KeyedTable(self.folder / "windows", "window_start date, items array<string>, freq bigint", "window_start")
+        schema = "window_start date, items array<string>, freq bigint"
+        return KeyedTable(self.folder / "windows", schema, "window_start")
 
     @cached_property
     def set_aside(self) -> BatchTable:
@@ -82,16 +82,12 @@ class SlidingPairs(CheckoutJob):
         self.set_aside.write(new.where(~in_time), batch)
 
         # Baskets are counted once, per week; only the counts are copied into the four windows.
-        profiles = self.baskets_of(new.where(in_time)).profiles(F.trunc(F.to_date(bought), "week").alias("week"))
-        baskets = profiles.select("week", tagged_leaves().alias("items"), "freq")
-        added = (
-            count_subsets(baskets, 2, by=["week"], with_empty=True)
-            .where("size(items) != 1")
-            .selectExpr("explode(sequence(week - 21, week, INTERVAL 7 DAYS)) AS window_start", "items", "freq")
-        )
-        touched = new.where(in_time).selectExpr(
-            "explode(sequence(trunc(checkout_at, 'week') - 21, date(checkout_at), INTERVAL 7 DAYS)) AS window_start"
-        )
+        week = F.trunc(F.to_date(bought), "week").alias("week")
+        window_start = F.expr("explode(array(week, week - 7, week - 14, week - 21)) AS window_start")
+        profiles = self.baskets_of(new.where(in_time)).profiles(week)
+        counts = count_subsets(profiles.withColumn("items", tagged_leaves()), 2, by=["week"], with_empty=True)
+        added = counts.where("size(items) != 1").select(window_start, "items", "freq")
+        touched = new.where(in_time).select(week).select(window_start)
         merged = added.unionByName(self.windows.read(batch, keys=touched)).groupBy("window_start", "items")
         self.windows.write(merged.agg(F.sum("freq").alias("freq")), batch)
 
@@ -172,32 +168,28 @@ class CartSuggestions(CheckoutJob):
 
 
 def stream_category_itemsets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Keep the frequent category itemsets of the web checkouts current, publishing them after each batch."""
-    folder = output_folder(spark, output_dir, "web_itemsets")
-    return CategoryItemsets(Shop(spark, data_dir), folder).replay(deliveries)
+    return CategoryItemsets.run(Shop(spark, data_dir), output_dir, inbox)
 
 
 def stream_sliding_pairs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Keep the frequent leaf pairs of four-week windows current; checkouts over a week late are set aside."""
-    folder = output_folder(spark, output_dir, "sliding_pairs")
-    return SlidingPairs(Shop(spark, data_dir), folder).replay(deliveries)
+    return SlidingPairs.run(Shop(spark, data_dir), output_dir, inbox)
 
 
 def stream_trending_leaves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Keep a top five of the leaves that grew most on the month before, for every month of web checkouts."""
-    folder = output_folder(spark, output_dir, "trending_leaves")
-    return TrendingLeaves(Shop(spark, data_dir), folder).replay(deliveries)
+    return TrendingLeaves.run(Shop(spark, data_dir), output_dir, inbox)
 
 
 def stream_cart_suggestions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Suggest to each arriving checkout the product of the most confident store rule that fires for it."""
-    folder = output_folder(spark, output_dir, "cart_suggestions")
-    return CartSuggestions(Shop(spark, data_dir), folder).replay(deliveries)
+    return CartSuggestions.run(Shop(spark, data_dir), output_dir, inbox)

@@ -15,9 +15,7 @@ from tillwise.session import overridden
 from tillwise.sources.batch_tables import MARK_SUCCESS
 from tillwise.sources.files import Location
 from tillwise.sources.tables import SCHEMAS
-
-# The number of deliveries in which history is replayed, unless a job is told otherwise.
-DELIVERIES = 3
+from tillwise.sources.workspace import output_folder
 
 
 class StreamJob(ABC):
@@ -36,6 +34,16 @@ class StreamJob(ABC):
         self.folder = folder
         self.inbox = inbox or folder / "inbox"
 
+    @classmethod
+    def run(cls, shop: Shop, output_dir: str | None, inbox: str | None) -> DataFrame:
+        """Catch up with the folder ``inbox``, or without one replay the shop's history; return the result."""
+        job = cls(shop, output_folder(shop.spark, output_dir, cls.__name__), inbox and Location(shop.spark, inbox))
+        if inbox:
+            job.catch_up()
+        else:
+            job.replay()
+        return job.result()
+
     def source(self, table: str) -> DataFrame:
         reader = self.shop.spark.readStream.schema(SCHEMAS[table])
         return reader.option("recursiveFileLookup", "true").parquet((self.inbox / table).path)
@@ -66,16 +74,16 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def replay(self, deliveries: int = DELIVERIES) -> DataFrame:
+    def replay(self, deliveries: int = 3) -> None:
         """Feed the shop's stored events through the job, restarting it from its checkpoint each time."""
-        for _ in self.deliver_history(deliveries):
+        for _ in self._deliver_history(deliveries):
             self.catch_up()
-        return self.result()
 
-    def deliver_history(self, deliveries: int) -> Iterator[int]:
+    def _deliver_history(self, deliveries: int) -> Iterator[None]:
         """Move the stored events into the inbox in order of ``received_at``, pausing after each delivery.
 
-        The events are cut up once. After a stop, only the deliveries that are left are moved.
+        The events are cut up once. After a stop, only the deliveries that are left are moved; if none
+        is left there is still one pause, for the last may not have been processed.
         """
         waiting = self.folder / "undelivered"
         uncut = [table for table in self.streams if not (waiting / table / "_SUCCESS").exists()]
@@ -85,8 +93,8 @@ class StreamJob(ABC):
             writer = self.shop.table(table).withColumn("delivery", delivery).write.partitionBy("delivery")
             writer.options(**MARK_SUCCESS).mode("overwrite").parquet((waiting / table).path)
         left = waiting.glob("*/delivery=*")
-        for number in sorted({part.partition_number for part in left}) or [deliveries]:
+        for number in sorted({part.partition_number for part in left}) or [None]:
             for part in left:
                 if part.partition_number == number:
                     part.move_to(self.inbox / part.parent.name / f"{number:06d}")
-            yield number
+            yield

@@ -14,8 +14,7 @@ from tillwise.plans.shop import Shop
 from tillwise.sources.batch_tables import BatchTable, CountTable, KeyedTable, Ledger
 from tillwise.sources.reports import write_table
 from tillwise.sources.tables import SCHEMAS
-from tillwise.sources.workspace import output_folder
-from tillwise.streaming.job import DELIVERIES, StreamJob
+from tillwise.streaming.job import StreamJob
 
 # An order is late if it arrives this long after its purchase; a line, if this far from its header.
 ON_TIME_HOURS = 24
@@ -84,7 +83,9 @@ class BasketAssembly(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         on_time = self.lines.write(rows, batch).where("on_time")
         added = on_time.groupBy("order_id").agg(
-            F.first("order_date").alias("order_date"), F.count("*").alias("n_added"), F.collect_set("product_id").alias("added")
+            F.first("order_date").alias("order_date"),
+            F.count("*").alias("n_added"),
+            F.collect_set("product_id").alias("added"),
         )
         baskets = added.join(self.baskets.read(batch, keys=on_time).drop("order_date"), "order_id", "left")
         extended = {
@@ -96,10 +97,15 @@ class BasketAssembly(StreamJob):
     def result(self) -> DataFrame:
         return self.baskets.read()
 
+    def replay(self, deliveries: int = 3) -> None:
+        super().replay(deliveries)
+        self.close()
+
     def close(self) -> DataFrame:
-        """When the streams have ended, store the lines that were not on time in ``set_aside``.
+        """When the streams have ended, store every line that is in no basket in ``set_aside``.
 
-        Besides those whose wait ran out, these are the last lines, which were still waiting.
+        Besides those that ``lines`` marks as not on time, these are the last ones, which were still
+        waiting, and any whose file came so far out of order that the watermark had passed.
         """
         reader = self.shop.spark.read.schema(SCHEMAS["order_lines"]).option("recursiveFileLookup", "true")
         arrived = reader.parquet((self.inbox / "order_lines").path)
@@ -113,21 +119,17 @@ class BasketAssembly(StreamJob):
 
 
 def stream_seasonal_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Keep the orders per month, quarter and weekday current, and count those that came over a day late."""
-    folder = output_folder(spark, output_dir, "seasonal_counts")
-    return SeasonalCounts(Shop(spark, data_dir), folder).replay(deliveries)
+    return SeasonalCounts.run(Shop(spark, data_dir), output_dir, inbox)
 
 
 def stream_basket_assembly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Assemble each order's basket from the lines that arrive within a day of its header, either way."""
-    job = BasketAssembly(Shop(spark, data_dir), output_folder(spark, output_dir, "basket_assembly"))
-    baskets = job.replay(deliveries)
-    job.close()
-    return baskets
+    return BasketAssembly.run(Shop(spark, data_dir), output_dir, inbox)
 
 
 def _close_in_time() -> Column:

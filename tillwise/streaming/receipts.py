@@ -13,8 +13,7 @@ from tillwise.plans.shop import Shop, known
 from tillwise.sources.batch_tables import BatchTable, KeyedTable, Ledger
 from tillwise.sources.receipts import VERSION_ORDER, parse_receipts
 from tillwise.sources.tables import SCHEMAS
-from tillwise.sources.workspace import output_folder
-from tillwise.streaming.job import DELIVERIES, StreamJob
+from tillwise.streaming.job import StreamJob
 from tillwise.streaming.tallies import LeafTally
 
 
@@ -61,8 +60,7 @@ class ReceiptPaymentCounts(StreamJob):
 
 
 def stream_receipt_payment_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Keep the receipts per leaf and payment method current, straight from the raw JSON messages."""
-    folder = output_folder(spark, output_dir, "receipt_counts")
-    return ReceiptPaymentCounts(Shop(spark, data_dir), folder).replay(deliveries)
+    return ReceiptPaymentCounts.run(Shop(spark, data_dir), output_dir, inbox)

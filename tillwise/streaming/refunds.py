@@ -13,8 +13,7 @@ from tillwise.operators.ordering import last_per_key, superseding
 from tillwise.plans.shop import CHANGE_ORDER, Shop, is_refund, known
 from tillwise.sources.batch_tables import BatchTable, KeyedTable, Ledger
 from tillwise.sources.tables import SCHEMAS
-from tillwise.sources.workspace import output_folder
-from tillwise.streaming.job import DELIVERIES, StreamJob
+from tillwise.streaming.job import StreamJob
 from tillwise.streaming.tallies import LeafTally
 
 
@@ -99,16 +98,14 @@ class RefundSupports(StreamJob):
 
 
 def stream_refund_matching(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Catch the refunds made within 30 days of their order, whichever of the two arrives first."""
-    folder = output_folder(spark, output_dir, "refund_matching")
-    return RefundMatching(Shop(spark, data_dir), folder).replay(deliveries)
+    return RefundMatching.run(Shop(spark, data_dir), output_dir, inbox)
 
 
 def stream_refund_supports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Keep each leaf's share of the refunded baskets current as status changes arrive in any order."""
-    folder = output_folder(spark, output_dir, "refund_supports")
-    return RefundSupports(Shop(spark, data_dir), folder).replay(deliveries)
+    return RefundSupports.run(Shop(spark, data_dir), output_dir, inbox)
