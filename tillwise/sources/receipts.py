@@ -40,8 +40,8 @@ def parse_receipts(messages: DataFrame) -> DataFrame:
         .when(F.col("order_date").isNull(), "bad_date")
         .when(F.coalesce(F.array_size("lines"), F.lit(0)) == 0, "no_lines")
     )
-    parsed = messages.withColumn("_receipt", receipt).withColumns(fields).drop("_receipt")
-    return parsed.withColumn("rejection", rejection)
+    parsed = messages.withColumn("_receipt", receipt).withColumns(fields)
+    return parsed.withColumn("rejection", rejection).drop("_receipt")
 
 
 def _is_one_object(payload: Column) -> Column:
