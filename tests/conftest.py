@@ -12,13 +12,12 @@ import pytest
 
 from tests.shops import odd_tables, write_shop
 from tillwise.operators.stored import BROADCAST_SETTING
-from tillwise.session import SMALL_INPUT_SETTINGS, build_session, overridden
+from tillwise.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        **SMALL_INPUT_SETTINGS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",

@@ -48,8 +48,11 @@ def area_under_curve(positives, negatives) -> float:
     return (ranks.mean() - (len(positives) + 1) / 2) / len(negatives)
 
 
-def best_ten(scores: Counter, without) -> list:
-    ranked = sorted(scores, key=lambda product: (-scores[product], product))
+def ranking(scores: Counter) -> list:
+    return sorted(scores, key=lambda product: (-scores[product], product))
+
+
+def best_ten(ranked: list, without) -> list:
     return list(islice((product for product in ranked if product not in without), 10))
 
 
@@ -141,7 +144,7 @@ def test_completion_beats_counting_shared_baskets(spark, medium_shop, early, lat
         shared = Counter()
         for product in shown:
             shared.update(partners.get(product, {}))
-        baseline_hits += hidden in best_ten(shared, shown)
+        baseline_hits += hidden in best_ten(ranking(shared), shown)
     assert sum(row.hidden_id in row.suggested for row in rows) >= baseline_hits
 
 
@@ -152,7 +155,8 @@ def test_recommendations_beat_the_best_sellers_and_vary_more(spark, medium_shop,
             if order.shopper is not None and order.products:
                 history[order.shopper].update(order.products)
     reach = Counter(product for products in bought.values() for product in products)
-    baseline = [(shopper, product) for shopper in bought for product in best_ten(reach, bought[shopper])]
+    best_sellers = ranking(reach)
+    baseline = [(shopper, product) for shopper in bought for product in best_ten(best_sellers, bought[shopper])]
     rows = shopper_recommender(spark, medium_shop).collect()
     found = {(row.shopper_id, row.product_id) for row in rows}
     assert sorted(row[:2] for row in rows) == [(shopper, rank) for shopper in sorted(bought) for rank in range(1, 11)]
@@ -196,7 +200,7 @@ def test_communities_beat_joining_the_heaviest_partner(spark, medium_shop):
     counts = count_sets(baskets, 2)
     links = defaultdict(dict)
     for (a, b), shared in ((pair, count) for pair, count in counts.items() if len(pair) == 2):
-        if shared >= 3 and shared * len(baskets) >= 3 * counts[(a,)] * counts[(b,)]:
+        if shared >= max(3, len(baskets) / 10_000) and shared * len(baskets) >= 3 * counts[(a,)] * counts[(b,)]:
             links[a][b] = links[b][a] = shared
 
     def modularity(group_of):

@@ -19,7 +19,7 @@ from tillwise.operators.stored import checkpointed, store
 OWN_SHARE = 0.3
 
 
-def embed_items(baskets: Baskets, min_count: int, dimensions: int, passes: int = 3, seed: int = 0) -> DataFrame:
+def embed_items(baskets: Baskets, min_count: int, dimensions: int, passes: int = 5, seed: int = 0) -> DataFrame:
     """``(item, freq, embedding)``: a unit vector for every item that ``min_count`` baskets hold.
 
     Items pull at each other by their shared baskets times the logarithm of their lift, so that company

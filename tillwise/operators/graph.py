@@ -1,7 +1,7 @@
 """Algorithms on the undirected co-purchase network.
 
 Links come as ``(a, b, weight)``, each once, with ``a < b``. A best seller is linked to nearly everything,
-so no step gathers a node's neighbours: they are only ever joined and summed. Iterations are
+so no step makes a list of a node's neighbours: they are only ever joined and summed. Iterations are
 checkpointed, which keeps plans short and lets a lost executor cost at most a few steps.
 """
 
@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.pairs import both_ways, with_item_columns
 from tillwise.operators.stored import Stored, checkpointed, store, written
+from tillwise.session import task_count
 
 STEPS_PER_CHECKPOINT = 6
 
@@ -39,38 +40,25 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """``(item, n_links, score)``: weighted PageRank, to a relative error of about ``tolerance``.
 
     On an undirected network the eigenvalues of a step are real and at most ``damping`` in size. That
-    allows Chebyshev's three-term iteration (Golub and Varga 1961), which needs a quarter of the steps of
-    the power method and knows their number in advance.
+    allows Chebyshev's three-term iteration (Golub and Varga 1961), which needs under a third of the steps
+    of the power method and knows their number in advance.
     """
-    edges = checkpointed(both_ways(links))
-    nodes = store(
-        edges.groupBy(F.col("a").alias("item")).agg(F.count("*").alias("n_links"), F.sum("weight").alias("total"))
-    )
-    shares = edges.join(nodes.lookup.withColumnRenamed("item", "a"), "a").selectExpr(
-        "a AS item", "b AS target", "weight / total AS share"
-    )
+    if not (0 < damping < 1 and 0 < tolerance < 1):
+        raise ValueError(f"damping and tolerance lie between 0 and 1, got {damping} and {tolerance}")
+    edges = checkpointed(both_ways(links)).withColumnsRenamed({"a": "item", "b": "target"})
+    nodes = store(edges.groupBy("item").agg(F.count("*").alias("n_links"), F.sum("weight").alias("total")))
+    shares = edges.join(nodes.lookup, "item").selectExpr("item", "target", "weight / total AS share")
     # A link from each node to itself, with a share of 0, hands on the node's own last two scores.
-    flows = checkpointed(shares.unionByName(nodes.frame.selectExpr("item", "item AS target", "0D AS share"))).cache()
+    loops = nodes.frame.selectExpr("item", "item AS target", "0D AS share")
+    # Laid out by target, the links need no shuffle in a step. A node has at most one from each other node.
+    flows = shares.union(loops).repartition(task_count(links.sparkSession), "target").cache()
+    flows.count()
 
     even = 1 / max(nodes.rows, 1)
-    own = F.col("item") == F.col("target")
-    stepped = (1 - damping) * even + damping * F.sum(F.col("share") * F.col("score"))
-    last, before_last = (F.max(F.when(own, F.col(name))) for name in ("score", "earlier"))
-    # The weight of a step travels as a column, so that every step runs the same generated code.
-    relaxation = F.max("relaxation")
-    next_relaxation = 1 / (1 - damping**2 * F.when(relaxation == 1, 2).otherwise(relaxation) / 4)
-    update = [
-        (before_last + relaxation * (stepped - before_last)).alias("score"),
-        last.alias("earlier"),
-        next_relaxation.alias("relaxation"),
-    ]
-
-    scores = nodes.frame.select("item").withColumns(
-        {"score": F.lit(even), "earlier": F.lit(even), "relaxation": F.lit(1.0)}
-    )
+    update = _chebyshev_step(damping, even)
+    scores = nodes.frame.select("item", *map(F.lit, (even, even, 1.0))).toDF("item", "score", "earlier", "relaxation")
     contraction = damping / (1 + math.sqrt(1 - damping**2))
-    steps = math.ceil(math.log(tolerance / 2, contraction))
-    for steps_left in reversed(range(steps)):
+    for steps_left in reversed(range(math.ceil(math.log(tolerance / 2, contraction)))):
         arriving = flows.join(nodes.like(scores), "item")
         scores = arriving.groupBy("target").agg(*update).withColumnRenamed("target", "item")
         if steps_left % STEPS_PER_CHECKPOINT == 0:
@@ -112,6 +100,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return edges.join(lowest.hint("merge"), "b").selectExpr("lowest AS a", "if(a = lowest, b, a) AS b")
 
 
+def _chebyshev_step(damping: float, even: float) -> list[Column]:
+    """Aggregates for a node's next state: a power step, overshot from the score before last.
+
+    The factor of the overshoot travels as a column, so that every step runs the same generated code.
+    """
+    stepped = (1 - damping) * even + damping * F.sum(F.col("share") * F.col("score"))
+    last, before_last = (F.expr(f"max(if(item = target, {name}, NULL))") for name in ("score", "earlier"))
+    relaxation = F.max("relaxation")
+    return [
+        (before_last + relaxation * (stepped - before_last)).alias("score"),
+        last.alias("earlier"),
+        (1 / (1 - damping**2 * F.when(relaxation == 1, 2).otherwise(relaxation) / 4)).alias("relaxation"),
+    ]
+
+
 def _contracted(network: DataFrame, moves: Stored) -> DataFrame:
     """The network of communities; the links inside one become a link to itself."""
     ends = with_item_columns(network, moves, "community")

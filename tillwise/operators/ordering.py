@@ -47,9 +47,9 @@ def arrival_slice(events: DataFrame, slices: int) -> Column:
     if slices < 1:
         raise ValueError(f"at least one slice is needed, got {slices}")
     arrival = epoch_micros(F.col("received_at"))
-    shares = [number / slices for number in range(1, slices + 1)]
+    shares = constant([number / slices for number in range(1, slices + 1)], "array<double>")
     ends = events.agg(F.percentile_approx(arrival, shares, 100 * slices)).first()[0] or []
-    return sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    return F.size(F.filter(constant(ends[:-1], "array<bigint>"), lambda end: arrival > end))
 
 
 def with_rank(frame: DataFrame, order: Order) -> DataFrame:

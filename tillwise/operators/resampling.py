@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import constant
 from tillwise.functions.statistics import large_poisson, uniform, unit_poisson
-from tillwise.operators.baskets import Baskets
+from tillwise.operators.baskets import Baskets, sums
+from tillwise.session import task_count
 
 # A row of at least this weight is drawn at once; a lighter one basket by basket.
 LARGE_WEIGHT = 10
@@ -52,15 +54,14 @@ def bootstrap(profiles: DataFrame, resamples: int, seed: int) -> DataFrame:
 
 
 def shuffled_counts(baskets: Baskets, key: str, itemsets: Sequence[list], shuffles: int, seed: int) -> DataFrame:
-    """``(items, shuffle, freq)``: the counts of a short list of sets in shuffled copies of the baskets.
+    """``(items, shuffle, freq, variance)``: the counts of a short list of sets in shuffled copies of the baskets.
 
     Every copy keeps each basket's size and each item's count exactly. The baskets, which must be unweighted
     and non-empty, are dealt by ``key`` into random blocks of bounded size. Each block is shuffled on its
-    own, and the counts are added up.
+    own, and the counts are added up. So are their variances, which makes a set's ``variance`` far more
+    precise than its few total counts could.
     """
-    n_blocks = max(1, math.ceil(baskets.count / BLOCK_BASKETS))
-    tasks = int(baskets.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_blocks))
+    block = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_number_of_blocks(baskets)))
 
     def count_block(group, block_baskets):
         return _count_in_shuffles(block_baskets, itemsets, shuffles, np.random.default_rng([seed, group[0]]))
@@ -69,16 +70,30 @@ def shuffled_counts(baskets: Baskets, key: str, itemsets: Sequence[list], shuffl
     return (
         baskets.frame.where(F.lit(bool(itemsets)))
         .select(block.alias("block"), F.col(key).alias("key"), "items")
-        .repartition(tasks, "block")
+        .repartition(task_count(baskets.frame.sparkSession), "block")
         .groupBy("block")
-        .applyInPandas(count_block, "position int, counts array<bigint>")
-        .select("position", F.posexplode("counts").alias("shuffle", "freq"))
+        .applyInPandas(count_block, "position int, counts array<bigint>, variance double")
+        .select("position", "variance", F.posexplode("counts").alias("shuffle", "freq"))
         .groupBy("position", "shuffle")
-        .agg(F.sum("freq").alias("freq"))
-        .select(F.get(listed, "position").alias("items"), "shuffle", "freq")
+        .agg(*sums(["freq", "variance"]))
+        .select(F.get(listed, "position").alias("items"), "shuffle", "freq", "variance")
     )
 
 
+def critical_z_score(baskets: Baskets, shuffles: int, alpha: float) -> float:
+    """The z-score against ``shuffled_counts`` that chance alone exceeds with probability ``alpha``.
+
+    Mean and variance are themselves estimates, so this is a quantile of Student's t (after Wallace 1959).
+    """
+    freedom = _number_of_blocks(baskets) * (shuffles - 1)
+    normal = NormalDist().inv_cdf(1 - alpha) * (8 * freedom + 3) / (8 * freedom + 1)
+    return math.sqrt(freedom * math.expm1(normal**2 / freedom) * (1 + 1 / shuffles))
+
+
+def _number_of_blocks(baskets: Baskets) -> int:
+    return max(1, math.ceil(baskets.count / BLOCK_BASKETS))
+
+
 def _count_in_shuffles(
     baskets: pd.DataFrame, itemsets: Sequence[list], shuffles: int, random: np.random.Generator
 ) -> pd.DataFrame:
@@ -98,7 +113,7 @@ def _count_in_shuffles(
             _trade(holds, items, owners, random)
         together = np.bitwise_and.reduce(np.packbits(holds, axis=1)[members], axis=1)
         counts[:, shuffle] = np.bitwise_count(together).sum(axis=1)
-    return pd.DataFrame({"position": range(len(itemsets)), "counts": list(counts)})
+    return pd.DataFrame({"counts": list(counts), "variance": counts.var(axis=1, ddof=1)}).reset_index(names="position")
 
 
 def _trade(holds: np.ndarray, items: np.ndarray, owners: np.ndarray, random: np.random.Generator) -> None:

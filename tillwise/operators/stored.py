@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tillwise.session import task_count
 from tillwise.sources.reports import write_table
 from tillwise.sources.workspace import output_folder, work_folder
 
@@ -75,7 +76,7 @@ def store(frame: DataFrame, **stats: Column) -> Stored:
 
 def spread(frame: DataFrame) -> DataFrame:
     """Deal rows evenly to all tasks, ahead of a step whose work is far larger than its input."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(task_count(frame.sparkSession))
 
 
 def _size_sql(value: str, kind: DataType) -> str:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from tillwise.functions.tokens import itemset_text, tagged_leaves
 from tillwise.operators.baskets import Baskets, distinct_lines
 from tillwise.operators.growth import fastest_growing, growth_rates
 from tillwise.operators.itemsets import frequent_itemsets
-from tillwise.operators.resampling import bootstrap, shuffled_counts
+from tillwise.operators.resampling import bootstrap, critical_z_score, shuffled_counts
 from tillwise.operators.sketches import heavy_pairs, similar_pairs
 from tillwise.operators.stored import checkpointed, store
 from tillwise.operators.subsets import vocabulary_of
@@ -144,7 +142,7 @@ def itemset_randomisation_test(
     *,
     min_support: float = 0.005,
     min_count: int = 5,
-    shuffles: int = 99,
+    shuffles: int = 39,
     alpha: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:
@@ -161,7 +159,7 @@ def itemset_randomisation_test(
     # The taxonomy and the support threshold bound this list, whatever the number of baskets.
     listed = sorted(row["items"] for row in sets.frame.collect())
     counts = shuffled_counts(baskets, "order_id", listed, shuffles, seed)
-    min_z_score = NormalDist().inv_cdf(1 - alpha / max(sets.rows, 1))
+    min_z_score = critical_z_score(baskets, shuffles, alpha / max(sets.rows, 1))
     excess = F.col("freq") - F.col("expected")
     return (
         counts.withColumnRenamed("freq", "shuffled")
@@ -169,7 +167,7 @@ def itemset_randomisation_test(
         .groupBy(itemset_text("items").alias("itemsets"), "freq", "support")
         .agg(
             F.avg("shuffled").alias("expected"),
-            F.stddev("shuffled").alias("deviation"),
+            F.sqrt(F.max("variance")).alias("deviation"),
             ((1 + F.count_if(F.col("shuffled") >= F.col("freq"))) / (1 + shuffles)).alias("p_value"),
         )
         .withColumn("z_score", F.try_divide(excess, "deviation"))

@@ -1,29 +1,30 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. They run in any other session too."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that can only be given at the start.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # A best seller makes one join partition huge whenever the catalogue is too large to broadcast.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs run the same stages again and again; their generated code should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Spark renders the plan as text after every stage, for a web page that is off.
-    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# For a few megabytes on one machine, which Spark would otherwise leave to a single core.
-SMALL_INPUT_SETTINGS = {
+SQL_DEFAULTS = {
+    # A best seller makes one join partition huge whenever the catalogue is too large to broadcast.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark renders the plan as text after every stage, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
+}
+# On one machine the input may be a few megabytes, which Spark would otherwise leave to a single core.
+LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -31,14 +32,24 @@ SMALL_INPUT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and anything given to ``spark-submit`` win over the defaults."""
-    conf = SparkConf().setIfMissing("spark.app.name", "tillwise")
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. The SQL defaults yield to ``settings`` and to anything given to ``spark-submit``."""
+    builder = SparkSession.builder.appName("tillwise").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.conf.getAll
+    for key, value in {**SQL_DEFAULTS, **(LOCAL_DEFAULTS if is_local(spark) else {})}.items():
+        if key not in given:
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a step that adaptive execution cannot size; locally, one per core at most."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
 @contextmanager

@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tillwise.session import is_local
 from tillwise.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def work_folder(spark: SparkSession) -> Location:
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _local_folder(context.master)
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _local_folder(spark)
     if in_use is None:
         context.setCheckpointDir(folder)
     return Location(spark, folder)
@@ -34,9 +35,9 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Loca
     return work_folder(spark) / f"{job}-{uuid.uuid4().hex}"
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors of {master} share")
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
+        raise RuntimeError(f"on a cluster, set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tillwise-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

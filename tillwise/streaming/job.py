@@ -26,8 +26,6 @@ class StreamJob(ABC):
     """
 
     streams: ClassVar[Sequence[str]]
-    # Session settings that the query takes over when it starts.
-    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, shop: Shop, folder: Location, inbox: Location | None = None):
         self.shop = shop
@@ -52,6 +50,14 @@ class StreamJob(ABC):
         """The streaming frame whose batches go to ``apply``."""
         return self.source(self.streams[0])
 
+    def settings(self) -> dict[str, str]:
+        """Session settings that the query takes over when it starts."""
+        return {}
+
+    def deliveries(self) -> int:
+        """Into how many parts the history is cut for a replay."""
+        return 3
+
     def prepare(self) -> None:
         """Store whatever the first batch needs. It is called at every start."""
 
@@ -67,19 +73,19 @@ class StreamJob(ABC):
         """Start the query with a trigger such as ``processingTime="5 minutes"``."""
         self.prepare()
         writer = self.stream().writeStream.foreachBatch(lambda rows, number: self.apply(rows, number + 1))
-        with overridden(self.shop.spark, self.settings):
+        with overridden(self.shop.spark, self.settings()):
             return writer.trigger(**trigger).start(checkpointLocation=(self.folder / "checkpoint").path)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def replay(self, deliveries: int = 3) -> None:
+    def replay(self) -> None:
         """Feed the shop's stored events through the job, restarting it from its checkpoint each time."""
-        for _ in self._deliver_history(deliveries):
+        for _ in self._deliver_history():
             self.catch_up()
 
-    def _deliver_history(self, deliveries: int) -> Iterator[None]:
+    def _deliver_history(self) -> Iterator[None]:
         """Move the stored events into the inbox in order of ``received_at``, pausing after each delivery.
 
         The events are cut up once. After a stop, only the deliveries that are left are moved; if none
@@ -87,7 +93,7 @@ class StreamJob(ABC):
         """
         waiting = self.folder / "undelivered"
         uncut = [table for table in self.streams if not (waiting / table / "_SUCCESS").exists()]
-        delivery = arrival_slice(self.shop.table(self.streams[0]), deliveries) if uncut else None
+        delivery = arrival_slice(self.shop.table(self.streams[0]), self.deliveries()) if uncut else None
         for table in uncut:
             (self.inbox / table).make_folder()
             writer = self.shop.table(table).withColumn("delivery", delivery).write.partitionBy("delivery")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tillwise.functions.periods import as_instant, hours
 from tillwise.functions.tokens import as_set
 from tillwise.operators.seasonality import calendar_counts
 from tillwise.plans.shop import Shop
+from tillwise.session import task_count
 from tillwise.sources.batch_tables import BatchTable, CountTable, KeyedTable, Ledger
 from tillwise.sources.reports import write_table
 from tillwise.sources.tables import SCHEMAS
@@ -52,10 +54,10 @@ class BasketAssembly(StreamJob):
     """
 
     streams = ("order_headers", "order_lines")
-    # The batch after a delivery would only evict state, which the next delivery does as well.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     DISORDER = "1 day"
     LANES = 4
+    # All lines of a batch pass through the state, so a replay gives each task at most this many at a time.
+    LINES_PER_TASK = 100_000
 
     @cached_property
     def lines(self) -> BatchTable:
@@ -67,6 +69,17 @@ class BasketAssembly(StreamJob):
         schema = "order_id bigint, order_date timestamp_ntz, n_lines bigint, product_ids array<bigint>"
         return KeyedTable(self.folder / "baskets", schema, "order_id")
 
+    def settings(self) -> dict[str, str]:
+        return {
+            # A batch without data would only evict state, which the next batch does as well.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            "spark.sql.shuffle.partitions": str(task_count(self.shop.spark)),
+        }
+
+    def deliveries(self) -> int:
+        lines_at_a_time = self.LINES_PER_TASK * task_count(self.shop.spark)
+        return max(super().deliveries(), math.ceil(self.shop.table("order_lines").count() / lines_at_a_time))
+
     def stream(self) -> DataFrame:
         lines = self._distinct("order_lines", ["order_id", "line_no"], "line_time")
         headers = self._distinct("order_headers", ["order_id"], "header_time").select(
@@ -97,8 +110,8 @@ class BasketAssembly(StreamJob):
     def result(self) -> DataFrame:
         return self.baskets.read()
 
-    def replay(self, deliveries: int = 3) -> None:
-        super().replay(deliveries)
+    def replay(self) -> None:
+        super().replay()
         self.close()
 
     def close(self) -> DataFrame:
