@@ -87,8 +87,9 @@ def odd_tables(base: str) -> dict[str, list[tuple]]:
     return {
         # "a" + "b_c" and "a_b" + "c" give one token, which is also the name of a parent.
         "taxonomy": [("b_c", "a"), ("c", "a_b"), (' say "hi" ', "a_b_c"), ("😀", "～")],
+        # Products -1 and 1 share a sku.
         "products": [
-            (product, f"odd-{product}", None, leaf, None)
+            (product, f"odd-{abs(product)}", None, leaf, None)
             for product, leaf in [(-1, "b_c"), (0, "c"), (1, ' say "hi" '), (2**62, "😀"), (3, "Tea"), (4, None)]
         ],
         **_odd_orders(popular),

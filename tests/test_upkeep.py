@@ -114,7 +114,7 @@ def test_untimely_checkouts_are_set_aside(spark, tmp_path):
     delays = [0 * DAY, 7 * DAY, 7 * DAY + TICK, -TICK]
     checkouts = [checkout(number, cart, received=NOON + delay) for number, delay in enumerate(delays)]
     shop = write_shop(tmp_path / "in", web_checkouts=[*checkouts, checkout(4, cart, at=None)] * 2, **CATALOGUE)
-    pairs = stream_sliding_pairs(spark, shop, str(tmp_path), deliveries=1).collect()
+    pairs = stream_sliding_pairs(spark, shop, str(tmp_path)).collect()
     assert [(row.leaf_a, row.leaf_b, row.freq) for row in pairs] == [("honey", "tea", 2)] * 4
     assert sorted(row.checkout_id for row in spark.read.parquet(str(tmp_path / "set_aside")).collect()) == [2, 3, 4]
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.ordering import top_k, with_rank
 from tillwise.operators.pairs import both_ways, frequent_items, frequent_pairs, with_item_columns
+from tillwise.operators.stored import store
 from tillwise.sources.files import Location
 from tillwise.sources.reports import write_table
 
@@ -56,12 +57,26 @@ class AssociationModel:
 
         ``chosen`` has one row ``(key, item, weight)`` per own product. A product that no rule leads to can
         only win on support, so for a key with ``n`` products the ``k + n`` most popular are all it takes.
+        Only ``chosen`` is shuffled: while the model can be broadcast, a key's candidates stay in its task.
         """
-        by_rule = chosen.join(self.rules, "item").select(key, "suggestion", F.col("weight") * F.col("score"))
-        ranks = chosen.groupBy(key).count().select(key, F.explode(F.sequence(F.lit(1), F.col("count") + k)))
-        by_support = ranks.toDF(key, "rank_no").join(self.popularity, "rank_no").select(key, "suggestion", "score")
-        own = chosen.select(key, "item", F.lit(float("-inf")))
-        scores = by_support.union(by_rule).union(own).groupBy(key, "suggestion").agg(F.sum("score").alias("score"))
+        links = store(
+            self.rules.selectExpr("'item' AS kind", "item AS cue", "suggestion", "score")
+            .union(self.popularity.selectExpr("'item'", "suggestion AS cue", "suggestion", "double('-inf')"))
+            .union(self.popularity.selectExpr("'rank'", "rank_no", "suggestion", "score"))
+        )
+        # Each own product is a cue, which also rules the product itself out, and brings one more rank into play.
+        cues = (
+            chosen.withColumn("number", F.row_number().over(Window.partitionBy(key).orderBy("item")))
+            .selectExpr("*", f"explode(if(number = 1, sequence(0, {k} + 1), array(0, {k} + number))) AS rank_no")
+            .selectExpr(
+                key,
+                "if(rank_no = 0, 'item', 'rank') AS kind",
+                "if(rank_no = 0, item, rank_no) AS cue",
+                "if(rank_no = 0, weight, 1) AS weight",
+            )
+        )
+        votes = cues.join(links.lookup, ["kind", "cue"]).groupBy(key, "suggestion")
+        scores = votes.agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
         # Rounding keeps the order of summation from deciding between equal scores.
         scores = scores.where("score > 0").withColumn("score", F.rint(F.col("score") * 1e12))
         return top_k(scores, [F.desc("score"), "suggestion"], k, by=[key]).select(key, "rank_no", "suggestion")

@@ -57,8 +57,8 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     even = 1 / max(nodes.rows, 1)
     update = _chebyshev_step(damping, even)
     scores = nodes.frame.select("item", *map(F.lit, (even, even, 1.0))).toDF("item", "score", "earlier", "relaxation")
-    contraction = damping / (1 + math.sqrt(1 - damping**2))
-    for steps_left in reversed(range(math.ceil(math.log(tolerance / 2, contraction)))):
+    error_per_step = damping / (1 + math.sqrt(1 - damping**2))
+    for steps_left in reversed(range(math.ceil(math.log(tolerance / 2, error_per_step)))):
         arriving = flows.join(nodes.like(scores), "item")
         scores = arriving.groupBy("target").agg(*update).withColumnRenamed("target", "item")
         if steps_left % STEPS_PER_CHECKPOINT == 0:
@@ -79,7 +79,7 @@ def communities(links: DataFrame, min_gain: float) -> DataFrame:
     moves = store(seeds.withColumnRenamed("component", "community"))
     between, members, gain = network.frame, moves.frame, math.inf
     while gain > min_gain:
-        between = _contracted(between, moves)
+        between = _community_network(between, moves)
         moves = _best_merges(between, moves, float(network.stats["volume"]))
         renamed = moves.lookup.selectExpr("item AS community", "community AS merged")
         members = checkpointed(members.join(renamed, "community").selectExpr("item", "merged AS community"))
@@ -115,7 +115,7 @@ def _chebyshev_step(damping: float, even: float) -> list[Column]:
     ]
 
 
-def _contracted(network: DataFrame, moves: Stored) -> DataFrame:
+def _community_network(network: DataFrame, moves: Stored) -> DataFrame:
     """The network of communities; the links inside one become a link to itself."""
     ends = with_item_columns(network, moves, "community")
     between = ends.groupBy(F.col("community_a").alias("a"), F.col("community_b").alias("b"))

@@ -22,20 +22,21 @@ def high_revenue_sets(lines: DataFrame, min_share: float, min_count: int, max_le
     total = baskets.totals["value"]
     min_revenue = count_threshold(min_share, total)
     candidates = mine(baskets, (F.col("freq") >= min_count) & (F.col("ceiling") >= min_revenue), max_length)
-    listed = candidates.selectExpr("items AS subset", "freq AS set_freq")
+    revenue = " + ".join(
+        f"coalesce(get(amounts, int(array_position(items, get(subset, {member}))) - 1), 0)"
+        for member in range(max_length)
+    )
     return (
-        explode_listed(baskets, listed, max_length)
-        .select("subset", F.col("set_freq").alias("freq"), F.inline("lines"))
-        .where(F.array_contains("subset", F.col("product_id")))
-        .groupBy(F.col("subset").alias("items"), "freq")
-        .agg(F.sum("amount_cents").alias("revenue_cents"))
+        explode_listed(baskets, candidates.selectExpr("items AS subset"), max_length)
+        .groupBy(F.col("subset").alias("items"))
+        .agg(F.count("*").alias("freq"), F.sum(F.expr(revenue)).alias("revenue_cents"))
         .where(F.col("revenue_cents") >= min_revenue)
         .withColumn("revenue_share", F.col("revenue_cents") / total)
     )
 
 
 def _priced_baskets(lines: DataFrame, max_length: int) -> DataFrame:
-    """Each order's distinct paid ``lines``. Those past the first page are summed per product beforehand."""
+    """Each order's paid products as ``items`` and their ``amounts``, with one shuffle for ordinary orders."""
     paid = lines.where("product_id IS NOT NULL AND amount_cents > 0").select(
         "order_id", "product_id", "amount_cents", "line_no"
     )
@@ -50,13 +51,15 @@ def _priced_baskets(lines: DataFrame, max_length: int) -> DataFrame:
         .union(overflow)
         .groupBy("order_id")
         .agg(F.collect_set(F.struct("product_id", "amount_cents", "line_no")).alias("lines"))
-        .select("lines", F.sort_array(F.array_distinct("lines.product_id")).alias("items"))
+        .select("order_id", F.inline("lines"))
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("amount_cents").alias("amount"))
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list(F.struct("product_id", "amount"))).alias("products"))
+        .selectExpr("products.product_id AS items", "products.amount AS amounts")
     )
-    amounts = F.col("lines.amount_cents")
-    # A set's products cannot stand on more lines than one each plus all the order's repeats.
-    most_lines = max_length + F.size("lines") - F.size("items")
-    ceiling = _total(F.slice(F.sort_array(amounts, asc=False), 1, most_lines))
-    return orders.withColumns({"freq": F.lit(1), "ceiling": ceiling, "value": _total(amounts)})
+    dearest = F.slice(F.sort_array("amounts", asc=False), 1, max_length)
+    return orders.withColumns({"freq": F.lit(1), "ceiling": _total(dearest), "value": _total(F.col("amounts"))})
 
 
 def _total(amounts: Column) -> Column:

@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import Vocabulary
 from tillwise.functions.measures import count_threshold, lift
 from tillwise.operators.itemsets import union_all
-from tillwise.operators.stored import checkpointed, spread, store
+from tillwise.operators.stored import checkpointed, measured, store
 from tillwise.operators.subsets import vocabulary_of
 
-# For each item of a history, its first day after ``day``; items without one are left out.
-_NEXT_PURCHASES = """
-    filter(
-        transform(history, bought -> struct(bought.item, get(filter(bought.days, d -> d > day), 0) AS day)),
-        purchase -> purchase.day IS NOT NULL
-    ) AS next_purchases
-"""
+# The continuations of a pattern are counted side by side, which saves a hash lookup for each.
+# Much wider rows than this make the generated code slower.
+COUNTERS_PER_ROW = 8
 
 
 def transition_rules(steps: DataFrame) -> DataFrame:
@@ -53,43 +50,74 @@ def sequential_patterns(purchases: DataFrame, min_support: float, max_length: in
     """``(pattern, n_owners, support)``: lists of items that owners bought on strictly increasing days.
 
     ``purchases`` has ``(owner, item, day)``, the items being few, like leaves. An owner's history is reduced
-    to the distinct days of each item, so vocabulary and calendar bound it however many orders there are.
+    to its distinct days and items, so vocabulary and calendar bound it however many orders there are.
     Patterns grow by one item per pass from their earliest match in each history, as in PrefixSpan (Pei et
-    al. 2001). All patterns whose match ends on the same day share one row and one search for what follows.
+    al. 2001). A pass finds the matches of the frequent patterns anew and shuffles only counts.
     """
-    days = checkpointed(purchases.groupBy("owner", "item").agg(F.sort_array(F.collect_set("day")).alias("days")))
-    n_owners = days.select("owner").distinct().count()
-    frequent = F.col("count") >= count_threshold(min_support, n_owners)
-    vocabulary = vocabulary_of(days.groupBy("item").count().where(frequent))
+    distinct = checkpointed(purchases.distinct())
+    vocabulary = vocabulary_of(distinct.select("item").distinct())
     if not vocabulary.fits(max_length):
-        raise ValueError(f"too many lists of {max_length} out of {len(vocabulary.names)} frequent items")
-    histories = store(
-        days.withColumn("item", vocabulary.code(F.col("item")))
-        .where("item > 0")
-        .groupBy("owner")
-        .agg(F.collect_list(F.struct("item", "days")).alias("history"), F.min(F.get("days", 0)).alias("start"))
-    )
+        raise ValueError(f"too many lists of {max_length} out of {len(vocabulary.names)} items")
+    histories, found = measured(_histories(distinct, vocabulary), owners=F.count("*"))
+    frequent = F.col("n_owners") >= count_threshold(min_support, found["owners"])
 
-    matches = histories.frame.selectExpr("owner", "history", "array(0L) AS prefixes", "start - 1 AS day")
+    matches = histories.selectExpr("*", "0L AS pattern", "array_min(days) - 1 AS day")
     levels = []
-    for _ in range(max_length):
-        extended = (
-            checkpointed(matches.selectExpr("owner", "prefixes", _NEXT_PURCHASES))
-            .select("owner", "prefixes", F.inline("next_purchases"))
-            .withColumn("prefix", F.explode("prefixes"))
-            .withColumn("number", F.col("prefix") * vocabulary.base + F.col("item"))
-        )
-        level = store(extended.groupBy("number").count().where(frequent))
-        levels.append(level.frame)
+    while len(levels) < max_length:
+        level = store(_continuations(matches, vocabulary).where(frequent))
+        levels.append(level.frame.withColumn("pattern", F.col("pattern") * vocabulary.base + F.col("item")))
         if not level.rows:
             break
-        matches = spread(
-            extended.join(level.lookup, "number", "left_semi")
-            .groupBy("owner", "day")
-            .agg(F.collect_list("number").alias("prefixes"))
-        ).join(histories.lookup, "owner")
+        if len(levels) == 1:
+            options = matches.withColumn("options", F.array_distinct("items"))
+        else:
+            listed = level.lookup.groupBy("pattern").agg(F.collect_list("item").alias("options"))
+            options = matches.join(listed, "pattern")
+        matches = _extended(options, vocabulary)
     return union_all(levels).select(
-        vocabulary.spell("number", max_length).alias("pattern"),
-        F.col("count").alias("n_owners"),
-        (F.col("count") / n_owners).alias("support"),
+        vocabulary.spell("pattern", max_length).alias("pattern"),
+        "n_owners",
+        (F.col("n_owners") / found["owners"]).alias("support"),
+    )
+
+
+def _histories(purchases: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """One row per owner, with three arrays.
+
+    ``items`` has the codes in order of time, ``days`` their days from the latest back, and ``last_days``, at
+    each code, the last day on which that item was bought.
+    """
+    coded = purchases.withColumn("item", vocabulary.code(F.col("item")))
+    histories = coded.groupBy("owner").agg(F.sort_array(F.collect_list(F.struct("day", "item")), False).alias("back"))
+    return histories.selectExpr("back.item AS items_back", "back.day AS days").selectExpr(
+        "reverse(items_back) AS items",
+        "days",
+        f"transform(sequence(0, {vocabulary.base}), code -> get(days, int(array_position(items_back, code)) - 1))"
+        " AS last_days",
+    )
+
+
+def _continuations(matches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(pattern, item, n_owners)``: the owners who bought the item after their match of the pattern."""
+    width = min(vocabulary.base, COUNTERS_PER_ROW)
+    counters = ", ".join(f"count_if(get(last_days, first_code + {place}) > day)" for place in range(width))
+    return (
+        matches.selectExpr("*", f"explode(sequence(0, {vocabulary.base - 1}, {width})) AS first_code")
+        .groupBy("pattern", "first_code")
+        .agg(F.expr(f"array({counters}) AS counts"))
+        .selectExpr("pattern", "first_code", "posexplode(counts) AS (place, n_owners)")
+        .selectExpr("pattern", "first_code + place AS item", "n_owners")
+    )
+
+
+def _extended(matches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Extend each match by those of its ``options`` that were bought on a later day, the first such."""
+    return (
+        matches.selectExpr("*", "coalesce(nullif(int(array_position(days, day)), 0) - 1, size(days)) AS n_later")
+        .selectExpr("*", "slice(items, size(items) - n_later + 1, n_later) AS later")
+        .selectExpr("*", "explode(options) AS item")
+        .selectExpr("*", "int(array_position(later, item)) AS place")
+        .where("place > 0")
+        .withColumn("pattern", F.col("pattern") * vocabulary.base + F.col("item"))
+        .selectExpr("items", "days", "last_days", "pattern", "get(days, n_later - place) AS day")
     )

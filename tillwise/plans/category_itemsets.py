@@ -104,7 +104,8 @@ def cross_level_itemsets(
         "product_id", lineage.alias("lineage"), F.posexplode(lineage).alias("level", "token")
     )
     # The baskets are mined as numbers; only the frequent sets get their tokens back.
-    tokens = lineages.selectExpr("token", "level", "slice(lineage, level + 2, 2) AS ancestors").distinct()
+    ancestors = F.expr("flatten(collect_set(slice(lineage, level + 2, 2))) AS ancestors")
+    tokens = lineages.groupBy("token", "level").agg(ancestors)
     dictionary = store(tokens.withColumn("code", F.monotonically_increasing_id()))
     codes = store(lineages.join(dictionary.lookup, "token").select("product_id", "code"))
     coded = product_baskets(shop.table("order_lines").join(codes.lookup, "product_id"), "code")

@@ -6,7 +6,7 @@ how well the model does. Orders without a date are then left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.periods import month_label, month_number
@@ -149,9 +149,8 @@ def shopper_recommender(
     AssociationModel.fit(baskets).save(folder / "model")
 
     purchases = baskets.frame.withColumn("item", F.explode("items")).groupBy("shopper_id", "item").count()
-    totals = store(baskets.frame.groupBy("shopper_id").agg(F.sum(F.size("items")).alias("total")))
-    tastes = purchases.join(totals.lookup, "shopper_id").selectExpr("shopper_id", "item", "count / total AS weight")
-    best = AssociationModel.load(folder / "model").suggest(checkpointed(tastes), "shopper_id", top)
+    tastes = purchases.withColumn("weight", F.col("count") / F.sum("count").over(Window.partitionBy("shopper_id")))
+    best = AssociationModel.load(folder / "model").suggest(tastes, "shopper_id", top)
     return write_table(best.withColumnRenamed("suggestion", "product_id"), folder / "recommendations")
 
 

@@ -18,6 +18,8 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 SQL_DEFAULTS = {
+    # Broadcasting a catalogue of a few million products is far cheaper than shuffling all lines.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A best seller makes one join partition huge whenever the catalogue is too large to broadcast.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark renders the plan as text after every stage, for a web page that is off.
