@@ -50,7 +50,7 @@ class Vocabulary:
         return F.get(self._table(), code.cast("int") - 1)
 
     def spell(self, number: str, max_length: int) -> Column:
-        """The names of a number's digits, the highest first."""
+        """The names of a number's digits, the highest first; a 0 stands for none."""
         digits = (F.expr(f"{number} div {self.base**place} % {self.base}") for place in reversed(range(max_length)))
         return F.transform(F.array_remove(F.array(*digits), 0), self.name)
 

@@ -62,11 +62,14 @@ def explode_subsets(
     The key is a single number whenever the items ``among`` are few enough.
     """
     vocabulary = vocabulary_of(among.frame) if among and among.rows <= MAX_CODED_ITEMS else None
-    if not (vocabulary and vocabulary.fits(max_length)):
-        return _walk(baskets, max_length, with_empty, among and among.lookup.select("item")), F.col("subset")
-    coded = baskets.withColumn("items", vocabulary.codes("items"))
-    subsets = _walk(coded, max_length, with_empty, empty="0L", grown=f"subset * {vocabulary.base} + item")
-    return subsets, vocabulary.spell("subset", max_length)
+    if vocabulary and vocabulary.fits(max_length):
+        walk, members = _walk(baskets.withColumn("items", vocabulary.codes("items")), max_length, with_empty)
+        digits = (f"coalesce({member}, 0) * {vocabulary.base**place}L" for place, member in enumerate(members[::-1]))
+        key, spelled = " + ".join(digits), vocabulary.spell("subset", max_length)
+    else:
+        walk, members = _walk(baskets, max_length, with_empty, among)
+        key, spelled = f"array({', '.join(members)})", F.array_compact("subset")
+    return walk.select(*baskets.columns, F.expr(key).alias("subset")), spelled
 
 
 def explode_listed(baskets: Baskets, listed: DataFrame, max_length: int | None = None) -> DataFrame:
@@ -118,34 +121,23 @@ def _walk_beginnings(baskets: DataFrame, sets: Stored, depth: int) -> DataFrame:
 
 
 def _walk(
-    baskets: DataFrame,
-    max_length: int,
-    with_empty: bool = False,
-    allowed: DataFrame | None = None,
-    empty: str = "slice(items, 1, 0)",
-    grown: str = "concat(subset, array(item))",
-) -> DataFrame:
-    """Repeat each row for every ``subset`` of its ``items`` with at most ``max_length`` members.
+    baskets: DataFrame, max_length: int, with_empty: bool, among: Stored | None = None
+) -> tuple[DataFrame, list[str]]:
+    """Repeat each row for every subset of its ``items``, and give SQL for the members, null past the last.
 
-    Only an ``item`` that is ``allowed`` may be a member. ``empty`` and ``grown`` are SQL for how a subset is
-    written: without members, and with one more.
+    A subset is a rising list of positions in ``items``; choosing a position again ends it there.
     """
-    carried = [f"`{name}`" for name in baskets.columns]
-    walk = baskets.selectExpr("*", f"{empty} AS subset", "-1 AS _at", "true AS _growing")
-    for _ in range(max_length):
-        # Choosing the current position again ends the subset there.
-        walk = (
-            walk.selectExpr("*", "explode(sequence(_at, if(_growing, size(items) - 1, _at))) AS _next")
-            .where("true" if with_empty else "_next >= 0")
-            .selectExpr(
-                *carried,
-                "get(items, _next) AS item",
-                f"if(_next = _at, subset, {grown}) AS subset",
-                "_next > _at AS _growing",
-                "_next AS _at",
-            )
-        )
-        if allowed is not None:
-            walk = walk.join(allowed.withColumn("_allowed", F.lit(True)), "item", "left").where("_allowed OR _at < 0")
-        walk = walk.drop("item", "_allowed")
-    return walk.drop("_at", "_growing")
+    walk = baskets if with_empty else baskets.where("size(items) > 0")
+    previous, lowest, highest = "-1", "-1" if with_empty else "0", "size(items) - 1"
+    members = []
+    for number in range(max_length):
+        position = f"_position_{number}"
+        member = f"if({position} > {previous}, items[{position}], NULL)"
+        walk = walk.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS {position}")
+        if among:
+            allowed = among.lookup.select(F.col("item").alias("_allowed"))
+            walk = walk.join(allowed, F.expr(f"{member} = _allowed"), "left")
+            walk = walk.where(f"{member} <=> _allowed").drop("_allowed")
+        members.append(member)
+        previous, lowest, highest = position, position, f"if({position} > {previous}, size(items) - 1, {position})"
+    return walk, members
