@@ -1,14 +1,16 @@
-"""Properties of the physical plans that the jobs rely on at scale."""
+"""Properties of plans and their execution that the jobs rely on at scale."""
 
 from __future__ import annotations
 
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.shops import DAY, NOON, TICK
 from tests.support import assert_same_rows, frame_of
+from tillwise.operators.baskets import Baskets
 from tillwise.operators.stored import BROADCAST_SETTING, store
 from tillwise.plans.shop import Shop
 from tillwise.plans.studies import REFUND_STUDY
@@ -50,6 +52,18 @@ def test_a_stored_frame_is_broadcast_only_below_the_limit(spark, plan_of):
         assert "BroadcastHashJoin" not in joined(1000)
 
 
+def test_tasks_that_fail_half_way_and_run_again_are_counted_once(spark):
+    @F.udf("boolean")
+    def survives(number):
+        if number % 1000 == 900 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test")
+        return True
+
+    rows = spark.range(0, 4000, numPartitions=4).where(survives("id"))
+    baskets = Baskets.of(rows.selectExpr("array(id % 2) AS items"))
+    assert baskets.count == baskets.frame.select("row").distinct().count() == 4000
+
+
 def test_a_batch_searches_only_its_own_stretch_of_the_ledger(spark, tmp_path, plan_of):
     schema = "id bigint, received_at timestamp_ntz"
     ledger = Ledger(Location(spark, str(tmp_path)), schema, "id")

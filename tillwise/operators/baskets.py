@@ -61,10 +61,16 @@ class Baskets:
 
     @cached_property
     def wide_members(self) -> Stored | None:
-        """The wide baskets as ``(row, item, *weights)``, or None if there are none."""
+        """The wide baskets as ``(row, position, item, *weights)``, or None if there are none."""
         if self.widest <= WIDE_BASKET:
             return None
-        return store(spread(self.wide.select("row", F.explode("items").alias("item"), *self.weights)))
+        return store(spread(self.wide.select("row", F.posexplode("items").alias("position", "item"), *self.weights)))
+
+    def wide_among(self, items: Stored) -> DataFrame:
+        """The wide baskets as ``(items, *weights)``, cut down to some items."""
+        members = self.wide_members.frame.join(items.lookup.select("item"), "item", "left_semi")
+        cut = members.groupBy("row", *self.weights).agg(F.sort_array(F.collect_list("item")).alias("items"))
+        return spread(cut.select("items", *self.weights))
 
     def wide_holders(self, pairs: DataFrame, first: str, second: str) -> DataFrame:
         """Join pairs to the wide baskets that hold them. The cost follows the baskets of ``first``."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import count_threshold, lift
 from tillwise.operators.baskets import Baskets, sums
-from tillwise.operators.stored import Stored, checkpointed, spread, store
+from tillwise.operators.stored import Stored, checkpointed, store
 
 
 def frequent_items(baskets: Baskets, keep: Column) -> Stored:
@@ -87,11 +87,6 @@ def _wide_counts(baskets: Baskets, items: Stored, narrow: DataFrame, keep: Colum
     weights = baskets.weights
     members = baskets.wide_members.frame.join(items.lookup.select("item"), "item", "left_semi")
     reach = store(members.groupBy("item").agg(*sums(weights)).withColumn("core", keep))
-    cores = (
-        members.join(reach.lookup.where("core").select("item"), "item", "left_semi")
-        .groupBy("row", *weights)
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-    )
     at_most = {name: F.col(name) + F.least(f"{name}_a", f"{name}_b") for name in weights}
     candidates = (
         with_item_columns(narrow, reach, "core", *weights)
@@ -100,4 +95,4 @@ def _wide_counts(baskets: Baskets, items: Stored, narrow: DataFrame, keep: Colum
         .selectExpr("a", "b", "if(core_a, b, a) AS rare", "if(core_a, a, b) AS other")
     )
     found = baskets.wide_holders(candidates, "rare", "other").select("a", "b", *weights)
-    return count_pairs(spread(cores), weights).unionByName(found)
+    return count_pairs(baskets.wide_among(reach.where(F.col("core"))), weights).unionByName(found)

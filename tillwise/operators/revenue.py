@@ -22,10 +22,7 @@ def high_revenue_sets(lines: DataFrame, min_share: float, min_count: int, max_le
     total = baskets.totals["value"]
     min_revenue = count_threshold(min_share, total)
     candidates = mine(baskets, (F.col("freq") >= min_count) & (F.col("ceiling") >= min_revenue), max_length)
-    revenue = " + ".join(
-        f"coalesce(get(amounts, int(array_position(items, get(subset, {member}))) - 1), 0)"
-        for member in range(max_length)
-    )
+    revenue = " + ".join(f"coalesce(get(amounts, get(positions, {member})), 0)" for member in range(max_length))
     return (
         explode_listed(baskets, candidates.selectExpr("items AS subset"), max_length)
         .groupBy(F.col("subset").alias("items"))

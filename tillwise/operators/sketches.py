@@ -31,7 +31,10 @@ def heavy_pairs(baskets: Baskets, min_support: float, error: float) -> DataFrame
     """
     threshold = count_threshold(min_support, baskets.count)
     items = frequent_items(baskets, F.col("freq") >= threshold)
-    shards = explode_pairs(baskets.frame, [], items).groupBy(F.pmod(F.hash("a", "b"), F.lit(SKETCH_SHARDS)))
+    rows = baskets.narrow.select("items")
+    if baskets.wide_members:
+        rows = rows.union(baskets.wide_among(items).select("items"))
+    shards = explode_pairs(rows, [], items).groupBy(F.pmod(F.hash("a", "b"), F.lit(SKETCH_SHARDS)))
     fullest = shards.count().agg(F.max("count")).first()[0] or 0
     counters = max(8, min(fullest, math.ceil(SKETCH_ERROR_FACTOR * fullest / (error * max(baskets.count, 1)))))
     if counters > MAX_SKETCH_COUNTERS:

@@ -137,7 +137,8 @@ def category_study_incremental(
 ) -> DataFrame:
     """Feed the category study one year of arrivals at a time, and list the frequent sets after each.
 
-    A line waits for its header, and a late line corrects a basket that was counted before.
+    A line waits for its header, and a late line corrects a basket that was counted before. A year is loaded
+    once; for shorter loads, call ``IncrementalCategoryStudy.apply`` with numbers of your own.
     """
     shop = Shop(spark, data_dir)
     study = IncrementalCategoryStudy(output_folder(spark, output_dir, "incremental_study"), shop.catalogue)
