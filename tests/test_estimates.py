@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.shops import header, lines, write_shop
-from tests.support import count_sets, frame_of, read_orders, read_product_baskets
+from tests.support import assert_same_rows, count_sets, frame_of, read_orders, read_product_baskets
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.resampling import BLOCK_BASKETS, shuffled_counts
 from tillwise.plans.estimates import (
@@ -22,6 +22,9 @@ from tillwise.plans.estimates import (
     sampled_category_itemsets,
     similar_products_approx,
 )
+from tillwise.plans.learning import basket_segments
+from tillwise.plans.network import product_communities
+from tillwise.session import overridden
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +133,22 @@ def test_top_five_chances_agree_with_drawing_with_replacement(spark, small_shop)
     assert sum(row.top_five_chance for row in rows) == pytest.approx(5)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        sampled_category_itemsets,
+        growth_rank_stability,
+        itemset_randomisation_test,
+        basket_segments,
+        product_communities,
+    ],
+)
+def test_open_results_repeat_under_another_partitioning(spark, small_shop, job):
+    first = job(spark, small_shop).collect()
+    with overridden(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(job(spark, small_shop).collect(), first)
+
+
 def test_shuffles_keep_basket_sizes_and_item_counts(spark):
     draw = random.Random(0)
     baskets = [sorted(draw.sample("abcdef", draw.randint(1, 5))) for _ in range(BLOCK_BASKETS + 1)]

@@ -17,7 +17,8 @@ from tests.shops import CATALOGUE, HONEY, HOSE, LAMP, TEA, header, lines, write_
 from tests.support import Stopped, assert_same_rows
 from tillwise import cli
 from tillwise.operators.rules import rules_from_supports
-from tillwise.plans.baskets import basket_table_build
+from tillwise.plans.archive import itemset_file_import
+from tillwise.plans.baskets import basket_table_build, basket_table_studies
 from tillwise.plans.quality import input_quality_report
 from tillwise.plans.studies import (
     CATEGORY_STUDY,
@@ -167,6 +168,29 @@ def test_rebuilding_a_month_of_the_basket_table_leaves_the_others(spark, tmp_pat
     )
 
 
+def test_studies_of_recent_months_need_only_the_basket_table(spark, tmp_path):
+    basket_table_build(spark, four_orders(tmp_path / "in"), str(tmp_path))
+    without_orders = write_shop(tmp_path / "catalogue", **CATALOGUE)
+    found = basket_table_studies(spark, without_orders, str(tmp_path), since="2023-05")
+    category = [("category_study", text, 1, 1.0) for text in ("pantry", "pantry_tea", "pantry, pantry_tea")]
+    assert_same_rows(found.collect(), [*category, ("payment_study", "tea", 1, 1.0)])
+
+
+def test_itemset_files_are_sorted_into_a_table_and_a_quarantine(spark, tmp_path, empty_shop):
+    # The bad lines are made up for the test.
+    (tmp_path / "old.csv").write_text(
+        "run_id,line_no,study,itemsets,support\n"
+        '1,2,payment,"b, a",0.5\n'
+        "1,3,payment,\"frozenset({'a', 'b'})\",0.4\n"
+        "1,4,payment,frozenset({'a',0.6\n"
+        "1,5,payment,a,many\n"
+    )
+    itemset_file_import(spark, empty_shop, str(tmp_path), files=str(tmp_path / "old.csv"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "itemsets")).collect(), [(1, 2, "payment", ["a", "b"], 0.5)])
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("line_no", "outcome")
+    assert_same_rows(quarantine.collect(), [(3, "repeat"), (4, "bad_text"), (5, "bad_support")])
+
+
 def test_quality_report_writes_the_failing_keys(spark, tmp_path):
     shop = write_shop(
         tmp_path / "in",

@@ -136,6 +136,18 @@ def test_a_later_load_corrects_receipts_and_a_repeated_one_changes_nothing(spark
     assert_same_rows(tables.quarantine.read().collect(), [(2, NOON, "till offline", "malformed")])
 
 
+def test_a_streamed_correction_deletes_the_counts_it_empties(spark, tmp_path):
+    # The second payload is made up to be unreadable.
+    payloads = [receipt("R1", ["K-tea"]), "till offline", receipt("R1", ["K-hose"], payment="voucher")]
+    feed = [(number, payload, NOON + number * DAY) for number, payload in enumerate(payloads)]
+    shop = write_shop(tmp_path / "in", receipt_feed=feed * 2, **CATALOGUE)
+    counts = stream_receipt_payment_counts(spark, shop, str(tmp_path))
+    assert_same_rows(counts.collect(), [("hoses", "voucher", 1, 1.0)])
+    assert spark.read.parquet(str(tmp_path / "counts")).where("batch = 1 AND leaf = 'tea'").count() == 1
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("payload", "rejection")
+    assert_same_rows(quarantine.collect(), [("till offline", "malformed")])
+
+
 def test_changes_that_cannot_be_applied_are_set_aside_once(spark, tmp_path):
     changes = [(1, 1, "refunded", NOON, NOON), (2, 1, None, NOON + DAY, NOON), (3, 9, "paid", NOON, NOON)]
     shop = write_shop(tmp_path / "in", order_headers=[header(1), header(2, status=None)], status_changes=changes * 2)
