@@ -30,6 +30,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, posixpath.dirname(self.path) or ".")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     @property
     def partition_number(self) -> int:
         """The number in a name like ``batch=7``."""
