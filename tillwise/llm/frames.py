@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.stored import store
 
+Value = TypeVar("Value")
+
 
 def row_key() -> Column:
     """What tells documents apart even if ids are null or reused. Repeated rows share a key and so a result."""
@@ -41,6 +45,18 @@ def with_findings(docs: DataFrame, findings: DataFrame, fields: Callable[[Column
     return with_fields(joined, fields(F.coalesce(found, F.array()))).drop(key, found)
 
 
+def shared(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """Broadcast an object together with its code. A worker unpacks it once and keeps it from task to task."""
+    parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def unpacked() -> Value:
+        if "value" not in parcel.value:
+            parcel.value["value"] = cloudpickle.loads(parcel.value["packed"])
+        return parcel.value["value"]
+
+    return unpacked
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where the body uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

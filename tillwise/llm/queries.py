@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.boilerplate import remove_boilerplate
 from tillwise.llm.decontamination import mark_contamination, word_count
+from tillwise.llm.languages import identify_languages, learn_languages
 from tillwise.llm.near_duplicates import Similarity, near_duplicate_groups
+from tillwise.llm.neighbours import build_graph, search_graph
+from tillwise.llm.packing import pack_pieces
+from tillwise.llm.personal_data import BASE_KINDS, find_personal_data
 from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.sharding import assign_shards
+from tillwise.llm.tokenizing import token_pieces
+from tillwise.llm.warc import read_archive, write_archive
 from tillwise.sources.tables import table_location
+from tillwise.sources.workspace import output_folder
 
 # What a shard spends on a document besides its text.
 RECORD_OVERHEAD_BYTES = 8
+# The default tokenizer, in the folder that TOKENIZER_DIR names, and the id that ends every document.
+TOKENIZER_NAME = "word_bpe_49k.json"
+END_ID = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +33,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_location(spark, data_dir, name).path)
 
 
+def document_languages(spark: SparkSession, data_dir: str, *, sample_documents: int = 2000) -> DataFrame:
+    """Predict every document's language. A fixed quarter is ``held_out`` of training, to measure accuracy on."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    tagger = learn_languages(docs.where(~F.col("held_out")), sample_documents)
+    return identify_languages(docs, tagger).select(
+        "doc_id", "held_out", "lang_pred", "score", F.array_size("lang_spans").alias("n_spans")
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 24) -> DataFrame:
     """Give every document a shard and a slot in it, so that shards have equal bytes and equal texts are neighbours."""
     text = F.coalesce("text", F.lit(""))
@@ -36,6 +58,20 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 24) ->
     )
 
 
+def packed_sequences(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None, max_length: int = 4096
+) -> DataFrame:
+    """Cut the documents' tokens into pieces and give each piece its place in a training sequence."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_file, max_length)
+
+
+def packing_plan(docs: DataFrame, tokenizer_file: str | None = None, max_length: int = 4096) -> DataFrame:
+    """The packed pieces of any documents, with a checksum in place of their ids."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    pieces = token_pieces(docs, tokenizer_file, max_length, END_ID)
+    return pack_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens"), max_length)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str, *, window: int = 10) -> DataFrame:
     """Count each document's words that lie in a window of a benchmark item, and the items concerned."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -62,7 +98,38 @@ def repeated_passages(spark: SparkSession, data_dir: str, *, window: int = 35) -
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
+    """For the vectors whose id is a multiple of ``query_every``, find the ``k`` others of largest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search_graph(build_graph(vectors, k), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
 def boilerplate_lines(spark: SparkSession, data_dir: str, *, min_sites: int = 10) -> DataFrame:
     """Return every text without the lines that many sources share, and how many lines it had and lost."""
     cleaned = remove_boilerplate(read_corpus_table(spark, data_dir, "documents"), min_sites)
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def web_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC files, equal payloads as revisits, and list the records that are read back."""
+    folder = output_folder(spark, output_dir, "web_archive")
+    write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
+    return read_archive(folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data as ``kind:start:end``, with counts and a digest of the base spans."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
+
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.array_size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
