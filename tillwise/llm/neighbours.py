@@ -36,8 +36,6 @@ PICKS_PER_MEETING = 8
 QUERIES_PER_TASK = 512
 QUERIES_PER_STEP = 64
 EXPANSIONS_PER_STEP = 4
-# One node in this many is an entry point, so that a walk starts in the right cluster.
-NODES_PER_ENTRY = 64
 
 
 @dataclass(frozen=True)
@@ -164,7 +162,10 @@ def _answer(queries: pa.Table, shard: pa.Table, degree: int, k: int, beam: int)
     width = min(vectors.shape[1], asked.shape[1])
     ids, adjacent = shard["ids"].combine_chunks(), _adjacency(shard["links"].combine_chunks(), degree)
     steps = np.split(asked, range(QUERIES_PER_STEP, len(asked), QUERIES_PER_STEP))
-    walks = (_walk(vectors[:, :width], adjacent, some[:, :width], beam) for some in steps)
+    # Nodes are numbered at random. Every cluster, however remote, has one that is below all its neighbours.
+    numbers = np.arange(len(shard))
+    entries = np.flatnonzero((numbers < beam) | ((adjacent < 0) | (adjacent > numbers[:, None])).all(axis=1))
+    walks = (_walk(vectors[:, :width], adjacent, entries, some[:, :width], beam) for some in steps)
     nodes, scores = map(np.concatenate, zip(*walks))
 
     lowest_id = ids.values.to_numpy()[ids.offsets.to_numpy()[:-1]]
@@ -187,17 +188,18 @@ def _adjacency(links: pa.ListArray, degree: int) -> np.ndarray:
     return adjacent
 
 
-def _walk(vectors: np.ndarray, adjacent: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def _walk(
+    vectors: np.ndarray, adjacent: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Greedy best-first search for several queries in step; the nodes of each beam and their scores."""
-    entries = min(max(beam, len(vectors) // NODES_PER_ENTRY), len(vectors))
     rows = np.arange(len(queries))[:, None]
-    nodes, scores = np.tile(np.arange(entries), (len(queries), 1)), np.einsum("qd,nd->qn", queries, vectors[:entries])
+    nodes, scores = np.tile(entries, (len(queries), 1)), np.einsum("qd,nd->qn", queries, vectors[entries])
     waiting = np.ones(nodes.shape, bool)
     # The extra last column stands for the -1 that pads the rows of ``adjacent``.
-    seen = np.ones((len(queries), len(vectors) + 1), bool)
-    seen[:, entries:-1] = False
+    seen = np.zeros((len(queries), len(vectors) + 1), bool)
+    seen[:, entries] = seen[:, -1] = True
     while True:
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : min(beam, entries)]
+        best = np.argsort(-scores, axis=1, kind="stable")[:, : min(beam, len(entries))]
         nodes, scores, waiting = nodes[rows, best], scores[rows, best], waiting[rows, best]
         if not waiting.any():
             return nodes, scores
