@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import combinations
 
@@ -13,9 +14,12 @@ from tillwise.operators.baskets import Baskets
 from tillwise.operators.categories import Catalogue
 from tillwise.operators.condensed import closed_itemsets, maximal_itemsets, top_itemsets
 from tillwise.operators.itemsets import fpgrowth_itemsets, frequent_itemsets, mine
+from tillwise.operators.pairs import frequent_items, frequent_pairs
+from tillwise.operators.revenue import high_revenue_sets, priced_baskets, promising_sets
 from tillwise.operators.rules import association_rules, store_itemsets
 from tillwise.operators.stored import store
 from tillwise.operators.subsets import count_listed, count_subsets
+from tillwise.session import task_count
 
 
 def mined(spark, baskets, kind="bigint") -> Baskets:
@@ -110,15 +114,68 @@ def test_subsets_among_some_items_with_totals(spark, extra_items):
     assert as_counts(found) == {(): 5, **count_sets([set(basket) - {4} for basket in baskets], 2)}
 
 
-def test_closed_and_maximal_sets(spark):
-    baskets = sparse_baskets()[:100]
-    frequent = frequent_by_search(baskets, 4)
-    itemsets = frequent_itemsets(mined(spark, baskets), 0, 4)
+def dense_baskets() -> list[list]:
+    draw = random.Random(5)
+    return [[*draw.sample(range(10), draw.randint(3, 8)), 99] for _ in range(30)]
+
+
+@pytest.mark.parametrize("baskets", [sparse_baskets()[:100], sparse_baskets()[-60:], dense_baskets()])
+def test_closed_and_maximal_sets(spark, baskets):
+    frequent, stored = frequent_by_search(baskets, 3), mined(spark, baskets)
     larger = {one: [other for other in frequent if set(one) < set(other)] for one in frequent}
-    assert as_counts(closed_itemsets(itemsets)) == {
+    assert as_counts(closed_itemsets(stored, 0, 3)) == {
         one: count for one, count in frequent.items() if all(frequent[other] < count for other in larger[one])
     }
-    assert as_counts(maximal_itemsets(itemsets)) == {one: count for one, count in frequent.items() if not larger[one]}
+    assert as_counts(maximal_itemsets(stored, 0, 3)) == {one: n for one, n in frequent.items() if not larger[one]}
+
+
+@pytest.mark.parametrize("size", [40, 300])
+def test_a_large_kit_is_found_without_its_subsets(spark, size):
+    kit = range(size)
+    assert as_counts(closed_itemsets(mined(spark, [kit] * 5), 0, 5)) == {tuple(kit): 5}
+    # With every product missing once, all subsets of the kit are closed.
+    incomplete = [set(kit) - {missing} for missing in kit[:40]]
+    assert as_counts(maximal_itemsets(mined(spark, [kit] * 5 + incomplete), 0, 5)) == {tuple(kit): 5}
+
+
+def test_the_pairs_of_wide_baskets_are_spread_over_the_tasks(spark):
+    stored = mined(spark, [range(4000), range(4000), range(1, 4001)])
+    items = frequent_items(stored, F.lit(True))
+    per_task = [row[1] for row in stored.wide_pairs(items).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3 * math.comb(4000, 2)
+    assert len(per_task) == task_count(spark) and max(per_task) < 1.3 * sum(per_task) / len(per_task)
+
+
+def test_tiles_count_every_pair_once(spark, without_broadcasts):
+    baskets = [range(700), range(0, 1400, 2), range(300, 900), [0, 1, 1398]]
+    stored, keep = mined(spark, baskets), F.col("freq") >= 2
+    found = frequent_pairs(stored, frequent_items(stored, keep), keep).toArrow().to_pydict()
+    expected = [(*pair, count) for pair, count in count_sets(baskets, 2).items() if len(pair) == 2 and count >= 2]
+    assert sorted(zip(*found.values())) == sorted(expected)
+
+
+def priced_lines(spark, orders):
+    rows = [(order, *line) for order, own in enumerate(orders) for line in zip(range(len(own)), own, own.values())]
+    return frame_of(spark, rows, "order_id bigint, line_no int, product_id bigint, amount_cents bigint")
+
+
+@pytest.mark.parametrize("max_length", [1, 3, 4])
+def test_revenue_sets_with_wide_baskets(spark, max_length):
+    draw = random.Random(6)
+    orders = [{item: draw.choice([1, 5, 40, 900]) for item in basket} for basket in sparse_baskets()]
+    total, expected = sum(sum(order.values()) for order in orders), []
+    for one, count in frequent_by_search(orders, 3, max_length).items():
+        revenue = sum(order[item] for order in orders if set(one) <= set(order) for item in one)
+        if revenue >= 0.002 * total:
+            expected.append((list(one), count, revenue, revenue / total))
+    assert_same_rows(high_revenue_sets(priced_lines(spark, orders), 0.002, 3, max_length).collect(), expected)
+
+
+def test_one_huge_order_does_not_make_every_set_a_candidate(spark):
+    orders = [dict.fromkeys(range(start, start + 8), 1) for start in range(0, 800, 8)] * 3
+    huge = dict.fromkeys(range(2000), 1) | {5000: 10**6}
+    baskets = priced_baskets(priced_lines(spark, [*orders, huge]), 3)
+    assert [level.frame.count() for level in promising_sets(baskets, 1000, 3, 3)] == [0, 0, 0]
 
 
 @pytest.mark.parametrize("k", [1, 90, 5000])

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.stored import Stored, measured, spread, store
@@ -24,8 +24,8 @@ class Baskets:
     A weight says how much the row adds to the count of every set it holds. With one weight per
     population, say this year and last, several populations are counted in the same passes.
 
-    Operators work through a narrow basket in place. A wide one is never expanded into its pairs nor
-    carried along with each of its items; it is joined item by item, which spreads it over the cluster.
+    Operators work through a narrow basket in place. A wide one is joined item by item, or where its
+    pairs are needed cut into tiles; either way it is spread over the cluster.
     """
 
     frame: DataFrame
@@ -66,11 +66,23 @@ class Baskets:
             return None
         return store(spread(self.wide.select("row", F.posexplode("items").alias("position", "item"), *self.weights)))
 
-    def wide_among(self, items: Stored) -> DataFrame:
-        """The wide baskets as ``(items, *weights)``, cut down to some items."""
+    def wide_pairs(self, items: Stored) -> DataFrame:
+        """``(*weights, a, b)`` for every pair of some items in the wide baskets, to be aggregated in its task.
+
+        A basket is cut into blocks of ``WIDE_BASKET`` items. Each two blocks make a tile, and the tiles are
+        dealt to all tasks before they are expanded.
+        """
         members = self.wide_members.frame.join(items.lookup.select("item"), "item", "left_semi")
-        cut = members.groupBy("row", *self.weights).agg(F.sort_array(F.collect_list("item")).alias("items"))
-        return spread(cut.select("items", *self.weights))
+        blocks = spread(
+            members.groupBy("row", F.expr(f"position div {WIDE_BASKET} AS block"), *self.weights)
+            .agg(F.collect_list("item").alias("items"))
+            .withColumn("last", F.max("block").over(Window.partitionBy("row")))
+        )
+        lower = blocks.selectExpr("row", "block AS i", "explode(sequence(block, last)) AS j", "items", *self.weights)
+        upper = blocks.selectExpr("row", "explode(sequence(0L, block)) AS i", "block AS j", "items AS others")
+        tiles = spread(lower.join(upper.hint("merge"), ["row", "i", "j"]))
+        firsts = tiles.select(*self.weights, "others", F.explode("items").alias("a"))
+        return firsts.select(*self.weights, "a", F.explode("others").alias("b")).where("a < b")
 
     def wide_holders(self, pairs: DataFrame, first: str, second: str) -> DataFrame:
         """Join pairs to the wide baskets that hold them. The cost follows the baskets of ``first``."""

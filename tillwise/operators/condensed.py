@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import Baskets
+from tillwise.functions.measures import count_threshold
+from tillwise.operators.baskets import Baskets, merge_equal
 from tillwise.operators.itemsets import grow_pairs, union_all, with_support
 from tillwise.operators.ordering import top_k
-from tillwise.operators.pairs import frequent_items, frequent_pairs
-from tillwise.operators.rules import leave_one_out
+from tillwise.operators.pairs import both_ways, frequent_items, frequent_pairs, with_item_columns
 from tillwise.operators.stored import Stored, checkpointed, store
 
 
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """Of all frequent sets, those whose every superset is rarer (Pasquier et al. 1999)."""
-    return _without_superset(itemsets, "freq")
+def closed_itemsets(baskets: Baskets, min_support: float, min_count: int = 1) -> DataFrame:
+    """The frequent sets whose every superset is rarer, in the form of ``frequent_itemsets``."""
+    threshold = count_threshold(min_support, baskets.count, min_count)
+    return with_support(union_all(_grow_closed(baskets, threshold, only_maximal=False)), baskets.count)
 
 
-def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
-    """Of all frequent sets, those that lie in no other."""
-    return _without_superset(itemsets)
+def maximal_itemsets(baskets: Baskets, min_support: float, min_count: int = 1) -> DataFrame:
+    """The frequent sets that lie in no other, in the form of ``frequent_itemsets``."""
+    threshold = count_threshold(min_support, baskets.count, min_count)
+    return with_support(union_all(_grow_closed(baskets, threshold, only_maximal=True)), baskets.count)
 
 
 def top_itemsets(baskets: Baskets, k: int, min_count: int = 2) -> DataFrame:
@@ -49,8 +52,98 @@ def top_itemsets(baskets: Baskets, k: int, min_count: int = 2) -> DataFrame:
     return with_support(best, baskets.count)
 
 
-def _without_superset(itemsets: DataFrame, *equal_in: str) -> DataFrame:
-    """If any larger set qualifies, then so does one with a single member more."""
-    sets = checkpointed(itemsets)
-    covered = leave_one_out(sets).select(F.col("rest").alias("items"), *equal_in)
-    return sets.join(covered.hint("merge"), ["items", *equal_in], "left_anti")
+def _grow_closed(baskets: Baskets, threshold: int, only_maximal: bool) -> Iterator[DataFrame]:
+    """Step from closed set to closed set, never visiting the subsets between (Uno, Kiyomi and Arimura 2004).
+
+    Items are ordered from rare to common. A set's conditional baskets are rows ``(node, later, earlier, freq)``
+    with the items that are frequent beside it: later ones to grow by, and earlier ones that tell whether
+    another branch reaches the same set. A set without either is maximal.
+    """
+    keep = F.col("freq") >= threshold
+    items = frequent_items(baskets, keep)
+    singles = items.frame.selectExpr("item AS a", "item AS b", "freq")
+    counts = both_ways(frequent_pairs(baskets, items, keep)).unionByName(singles).withColumn("node", F.lit(0))
+    grown, conditional = _closures(counts, items), None
+    while True:
+        nodes = store(grown.withColumn("child", F.monotonically_increasing_id()), growing=F.max(F.size("to_add")))
+        found = nodes.frame.where("size(to_add) + size(passed) = 0") if only_maximal else nodes.frame
+        yield found.select(F.sort_array("items").alias("items"), F.col("own_freq").alias("freq"))
+        if not nodes.stats["growing"]:
+            return
+        nodes = nodes.where(F.size("to_add") > 0)
+        rows = _first_cut(baskets, nodes) if conditional is None else _cut(conditional, nodes)
+        conditional = checkpointed(merge_equal(rows.where("size(later) > 0")))
+        if only_maximal:
+            conditional = _skip_to_whole_tails(conditional, nodes, threshold)
+        counts = (
+            conditional.selectExpr("node", "freq", "concat(later, earlier) AS others", "explode(later) AS a")
+            .withColumn("b", F.explode("others"))
+            .groupBy("node", "a", "b")
+            .agg(F.sum("freq").alias("freq"))
+        )
+        parents = nodes.lookup.selectExpr("child AS node", "items AS inherited")
+        grown = _closures(counts.where(keep), items).join(parents, "node")
+        grown = grown.withColumn("items", F.concat("inherited", "items")).drop("inherited")
+
+
+def _closures(counts: DataFrame, items: Stored) -> DataFrame:
+    """What becomes of each node when ``a`` joins it, from the frequent counts ``(node, a, b, freq)``.
+
+    ``items`` are ``a`` and whatever all its baskets hold; if that includes an earlier item, the set belongs to
+    another branch. The other frequent partners are ``to_add`` if they are later than ``a``, else ``passed``.
+    """
+    return (
+        with_item_columns(counts, items, "freq")
+        .withColumn("is_earlier", F.expr("freq_b < freq_a OR freq_b = freq_a AND b < a"))
+        .groupBy("node", "a")
+        .agg(
+            F.max("freq").alias("own_freq"),
+            F.expr("collect_list(struct(b, freq)) FILTER (WHERE NOT is_earlier) AS onward"),
+            F.expr("collect_list(b) FILTER (WHERE is_earlier) AS passed"),
+            F.expr("max(if(is_earlier, freq, 0)) AS passed_freq"),
+        )
+        .where("passed_freq < own_freq")
+        .withColumn("items", F.expr("filter(onward, partner -> partner.freq = own_freq).b"))
+        .withColumn("to_add", F.expr("filter(onward, partner -> partner.freq < own_freq).b"))
+        .drop("onward", "passed_freq")
+    )
+
+
+def _cut(conditional: DataFrame, nodes: Stored) -> DataFrame:
+    return (
+        conditional.withColumn("a", F.explode("later"))
+        .join(nodes.lookup, ["node", "a"])
+        .selectExpr(
+            "child AS node",
+            "array_intersect(to_add, later) AS later",
+            "array_intersect(passed, concat(later, earlier)) AS earlier",
+            "freq",
+        )
+    )
+
+
+def _first_cut(baskets: Baskets, nodes: Stored) -> DataFrame:
+    whole = baskets.narrow.selectExpr("0 AS node", "items AS later", "slice(items, 1, 0) AS earlier", "freq")
+    rows = _cut(whole, nodes)
+    if not baskets.wide_members:
+        return rows
+    partners = nodes.frame.selectExpr(
+        "child AS node", "a", "size(to_add) AS n_later", "posexplode(concat(to_add, passed)) AS (place, b)"
+    )
+    cuts = baskets.wide_holders(partners, "a", "b").groupBy("row", "node", "freq").agg(
+        F.expr("collect_list(b) FILTER (WHERE place < n_later) AS later"),
+        F.expr("collect_list(b) FILTER (WHERE place >= n_later) AS earlier"),
+    )
+    return rows.unionByName(cuts.drop("row"))
+
+
+def _skip_to_whole_tails(conditional: DataFrame, nodes: Stored, threshold: int) -> DataFrame:
+    """Where a set is frequent with all its later items at once, keep only the baskets that hold them all.
+
+    No smaller set of that branch can be maximal, and the next step then takes all those items together.
+    """
+    rows = conditional.join(nodes.lookup.selectExpr("child AS node", "size(to_add) AS n_later"), "node")
+    whole = rows.where("size(later) = n_later").groupBy("node", "n_later").agg(F.sum("freq").alias("together"))
+    skipping = nodes.like(whole.where(F.col("together") >= threshold).drop("together"))
+    kept = conditional.join(skipping, "node", "left").where("n_later IS NULL OR size(later) = n_later")
+    return kept.drop("n_later")

@@ -80,7 +80,7 @@ def _wide_counts(baskets: Baskets, items: Stored, narrow: DataFrame, keep: Colum
     """What the wide baskets add to every pair that can pass ``keep``.
 
     Call an item *core* if the wide baskets alone make it frequent. Only two core items can form a
-    frequent pair without a narrow basket, so only they are paired up. Any other frequent pair is already
+    frequent pair without a narrow basket, so only they are paired up, in tiles. Any other frequent pair is
     among the ``narrow`` counts, and is looked up in the few wide baskets of its member that is not core.
     A single enormous basket thus costs one lookup per candidate, spread over the cluster.
     """
@@ -95,4 +95,4 @@ def _wide_counts(baskets: Baskets, items: Stored, narrow: DataFrame, keep: Colum
         .selectExpr("a", "b", "if(core_a, b, a) AS rare", "if(core_a, a, b) AS other")
     )
     found = baskets.wide_holders(candidates, "rare", "other").select("a", "b", *weights)
-    return count_pairs(baskets.wide_among(reach.where(F.col("core"))), weights).unionByName(found)
+    return baskets.wide_pairs(reach.where(F.col("core"))).unionByName(found)

@@ -1,63 +1,127 @@
-"""Itemsets chosen by the money they bring (high-utility mining; Liu, Liao and Choudhary 2005)."""
+"""Itemsets chosen by the money they bring (high-utility mining; Liu and Qu 2012).
+
+A set's revenue is that of its own products in the baskets that hold all of them. It can rise when a product
+is added, so two upper bounds do the pruning. A set's ``ceiling`` is what the dearest products of its baskets
+bring, and no superset earns more. Its ``prospect`` is its own revenue plus the dearest products that can still
+be added. Sets grow from the products with the most revenue to those with the least, so even an enormous
+order adds little to the prospect of a cheap set.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import count_threshold
-from tillwise.operators.baskets import Baskets, on_first_page
-from tillwise.operators.itemsets import mine
-from tillwise.operators.subsets import explode_listed
+from tillwise.operators.baskets import Baskets, on_first_page, sums
+from tillwise.operators.itemsets import union_all
+from tillwise.operators.stored import Stored, spread, store
 
 
 def high_revenue_sets(lines: DataFrame, min_share: float, min_count: int, max_length: int) -> DataFrame:
-    """``(items, freq, revenue_cents, revenue_share)`` for the product sets that reach both thresholds.
-
-    A set's revenue is that of its own products in the baskets that hold all of them. It can rise when a
-    product is added, so it cannot prune. What a basket's ``max_length`` dearest products bring can: no
-    set earns more there. Candidates are mined with that ceiling as the weight, and then summed exactly.
-    """
-    baskets = Baskets.of(_priced_baskets(lines, max_length), "freq", "ceiling", "value")
+    """``(items, freq, revenue_cents, revenue_share)`` for the product sets that reach both thresholds."""
+    baskets = priced_baskets(lines, max_length)
     total = baskets.totals["value"]
     min_revenue = count_threshold(min_share, total)
-    candidates = mine(baskets, (F.col("freq") >= min_count) & (F.col("ceiling") >= min_revenue), max_length)
-    revenue = " + ".join(f"coalesce(get(amounts, get(positions, {member})), 0)" for member in range(max_length))
-    return (
-        explode_listed(baskets, candidates.selectExpr("items AS subset"), max_length)
-        .groupBy(F.col("subset").alias("items"))
-        .agg(F.count("*").alias("freq"), F.sum(F.expr(revenue)).alias("revenue_cents"))
-        .where(F.col("revenue_cents") >= min_revenue)
-        .withColumn("revenue_share", F.col("revenue_cents") / total)
+    sets = union_all(level.frame for level in promising_sets(baskets, min_revenue, min_count, max_length))
+    return sets.where(F.col("revenue") >= min_revenue).select(
+        F.sort_array("chosen").alias("items"),
+        "freq",
+        F.col("revenue").alias("revenue_cents"),
+        (F.col("revenue") / total).alias("revenue_share"),
     )
 
 
-def _priced_baskets(lines: DataFrame, max_length: int) -> DataFrame:
-    """Each order's paid products as ``items`` and their ``amounts``, with one shuffle for ordinary orders."""
-    paid = lines.where("product_id IS NOT NULL AND amount_cents > 0").select(
-        "order_id", "product_id", "amount_cents", "line_no"
-    )
-    overflow = (
-        paid.where(~on_first_page())
-        .distinct()
-        .groupBy("order_id", "product_id")
-        .agg(F.sum("amount_cents"), F.min("line_no"))
+def promising_sets(baskets: Baskets, min_revenue: int, min_count: int, max_length: int) -> Iterator[Stored]:
+    """For each length, ``(chosen, freq, revenue)`` of the sets that earn enough or may grow into one that does."""
+    narrow = baskets.narrow.selectExpr("slice(items.product, 1, 0) AS chosen", "0L AS revenue", "items", "ceiling")
+    wide = hopeful = None
+    for length in range(1, max_length + 1):
+        steps = narrow.select("*", F.posexplode("items").alias("position", "item"))
+        if hopeful:
+            sibling = F.expr(f"array_append(slice(chosen, 1, {length - 2}), item.product)")
+            steps = steps.join(hopeful.lookup.selectExpr("chosen AS sibling"), sibling == F.col("sibling"), "left_semi")
+        occurrences = narrow = _extended(steps)
+        if baskets.wide_members:
+            wide = _extended(_wide_steps(baskets.wide_members, wide, steps, min_count))
+            occurrences = narrow.unionByName(wide, allowMissingColumns=True)
+
+        prospect = F.sum(F.col("revenue") + (max_length - length) * F.col("dearest_later")).alias("prospect")
+        totals = occurrences.groupBy("chosen").agg(F.count("*").alias("freq"), *sums(["revenue", "ceiling"]), prospect)
+        bound = F.col("ceiling" if length < max_length else "revenue")
+        hopeful = store(totals.where((F.col("freq") >= min_count) & (bound >= min_revenue)))
+        promising = hopeful.where(F.col("prospect") >= min_revenue)
+        yield promising
+
+        narrow = narrow.join(promising.lookup, "chosen", "left_semi")
+        narrow = narrow.selectExpr("chosen", "revenue", "slice(items, position + 2, size(items)) AS items", "ceiling")
+        if baskets.wide_members:
+            wide = wide.join(promising.lookup, "chosen", "left_semi")
+
+
+def priced_baskets(lines: DataFrame, max_length: int) -> Baskets:
+    """Each order's paid products as ``(place, product, amount, dearest_later)``, in one shuffle for ordinary orders."""
+    paid = lines.where("product_id IS NOT NULL AND amount_cents > 0").selectExpr(
+        "order_id", "product_id AS product", "amount_cents", "line_no"
     )
+    places = store(paid.groupBy("product").agg((-F.sum("amount_cents")).alias("place")))
+    overflow = paid.where(~on_first_page()).distinct().groupBy("order_id", "product")
+    later = Window.partitionBy("order_id").orderBy(F.desc("place"), F.desc("product"))
     orders = (
         paid.where(on_first_page())
-        .union(overflow)
+        .union(overflow.agg(F.sum("amount_cents"), F.min("line_no")))
         .groupBy("order_id")
-        .agg(F.collect_set(F.struct("product_id", "amount_cents", "line_no")).alias("lines"))
+        .agg(F.collect_set(F.struct("product", "amount_cents", "line_no")).alias("lines"))
         .select("order_id", F.inline("lines"))
-        .groupBy("order_id", "product_id")
+        .groupBy("order_id", "product")
         .agg(F.sum("amount_cents").alias("amount"))
+        .join(places.lookup, "product")
+        .withColumn("dearest", F.max("amount").over(later.rowsBetween(Window.unboundedPreceding, -1)))
         .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(F.struct("product_id", "amount"))).alias("products"))
-        .selectExpr("products.product_id AS items", "products.amount AS amounts")
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, product, amount, nvl(dearest, 0) dearest_later))) AS items"),
+            F.sum("amount").alias("value"),
+        )
     )
-    dearest = F.slice(F.sort_array("amounts", asc=False), 1, max_length)
-    return orders.withColumns({"freq": F.lit(1), "ceiling": _total(dearest), "value": _total(F.col("amounts"))})
+    dearest = F.slice(F.sort_array("items.amount", asc=False), 1, max_length)
+    ceiling = F.aggregate(dearest, F.lit(0).cast("bigint"), lambda so_far, amount: so_far + amount)
+    return Baskets.of(orders.select("items", "value", ceiling.alias("ceiling")), "value", "ceiling")
+
+
+def _extended(steps: DataFrame) -> DataFrame:
+    """Add each row's ``item`` to its set."""
+    grown = {
+        "chosen": F.array_append("chosen", F.col("item.product")),
+        "revenue": F.col("revenue") + F.col("item.amount"),
+        "dearest_later": F.col("item.dearest_later"),
+    }
+    return steps.withColumns(grown).drop("item")
+
 
+def _wide_steps(members: Stored, held: DataFrame | None, narrow_steps: DataFrame, min_count: int) -> DataFrame:
+    """The sets ``held`` in wide baskets, each beside the later items that can make a frequent set of it.
 
-def _total(amounts: Column) -> Column:
-    return F.aggregate(amounts, F.lit(0).cast("bigint"), lambda so_far, amount: so_far + amount)
+    Unless both the set and the item are in ``min_count`` wide baskets, a narrow basket has to take that
+    step too. Such steps are looked up in the few wide baskets of the rarer side.
+    """
+    if held is None:
+        return members.frame.selectExpr("*", "cast(array() AS array<bigint>) AS chosen", "0L AS revenue")
+
+    def common_and_rare(rows: Stored, key: str) -> list[DataFrame]:
+        common = rows.like(rows.frame.groupBy(key).count().where(F.col("count") >= min_count))
+        return [rows.frame.join(common, key, how) for how in ("left_semi", "left_anti")]
+
+    sets = store(held.selectExpr("row", "chosen", "revenue", "position AS reached"))
+    items = store(members.frame.withColumn("product", F.col("item.product")))
+    common_sets, rare_sets = common_and_rare(sets, "chosen")
+    common_items, rare_items = common_and_rare(items, "product")
+    taken = narrow_steps.selectExpr("chosen", "item.product AS product").distinct()
+    return union_all(
+        [
+            spread(common_sets).join(items.like(common_items), "row").where("position > reached"),
+            taken.join(sets.like(rare_sets), "chosen").join(items.lookup, ["row", "product"]),
+            taken.join(items.like(rare_items), "product").join(sets.like(common_sets), ["row", "chosen"]),
+        ]
+    )

@@ -32,7 +32,10 @@ def rules_from_supports(itemsets: DataFrame, min_confidence: float = 0, by: Sequ
     """Like ``association_rules`` for sets ``(*by, items, support)`` whose counts are no longer known."""
     rules = rule_counts(store_itemsets(itemsets), ["support"], by)
     shares = map(F.col, ("support", "antecedent_support", "consequent_support"))
-    return rules.withColumns(rule_measures(*shares, F.lit(1.0))).where(F.col("confidence") >= min_confidence)
+    measures = rule_measures(*shares, F.lit(1.0))
+    # The product of two tiny supports would round to 0.
+    measures["lift"] = measures["confidence"] / F.col("consequent_support")
+    return rules.withColumns(measures).where(F.col("confidence") >= min_confidence)
 
 
 def rule_counts(itemsets: Stored, weights: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -105,7 +108,10 @@ def productive_rules(itemsets: Stored) -> DataFrame:
 def fired_rules(baskets: Baskets, rules: DataFrame, max_antecedents: int | None = None) -> DataFrame:
     """Join each basket to the rules whose ``antecedents`` it holds and whose ``consequent`` it lacks."""
     matches = explode_listed(baskets, rules.withColumnRenamed("antecedents", "subset"), max_antecedents)
-    lacking = matches.where(~F.array_contains("items", F.col("consequent")))
+    lacking = matches.where("items IS NULL OR NOT array_contains(items, consequent)")
+    if baskets.wide_members:
+        held = baskets.wide_members.lookup.selectExpr("row", "item AS consequent")
+        lacking = lacking.join(held, ["row", "consequent"], "left_anti")
     return lacking.withColumnRenamed("subset", "antecedents")
 
 

@@ -13,11 +13,12 @@ from tillwise.operators.baskets import Baskets
 from tillwise.operators.pairs import explode_pairs, frequent_items, frequent_pairs, with_item_columns
 from tillwise.operators.subsets import count_listed
 
-# A frequent-items sketch with m counters overestimates by at most this many m-ths of its stream
-# (Anderson et al. 2017), and Spark allows it this many counters.
+# A frequent-items sketch with m counters overestimates by at most this many m-ths of its stream, leaving
+# aside the heaviest entries, which take one counter each (Anderson et al. 2017).
 SKETCH_ERROR_FACTOR = 3.5
-MAX_SKETCH_COUNTERS = 1_000_000
-SKETCH_SHARDS = 64
+SKETCH_COUNTERS = 2048
+# Room for a shard that is dealt more than its share; the chance that it is not enough is below 1e-18.
+SHARD_HEADROOM = 1.5
 # Summaries are sized so that a similar pair meets in them this often on average; a candidate must, this often.
 EXPECTED_MEETINGS = 12
 NEEDED_MEETINGS = 3
@@ -27,20 +28,20 @@ def heavy_pairs(baskets: Baskets, min_support: float, error: float) -> DataFrame
     """``(a, b, estimate)`` for every pair of integer items with ``min_support``, and perhaps a few more.
 
     An estimate is never too low, and too high by at most ``error`` of all baskets. Pairs are dealt to
-    mergeable sketches, each sized for the fullest shard. The baskets must be unweighted.
+    mergeable sketches of a fixed size. Their number follows from the error and the mean number of pairs in
+    a basket, so it does not grow with the baskets. The baskets must be unweighted.
     """
     threshold = count_threshold(min_support, baskets.count)
     items = frequent_items(baskets, F.col("freq") >= threshold)
-    rows = baskets.narrow.select("items")
+    members = baskets.frame.select("row", F.explode("items").alias("item")).join(items.lookup, "item", "left_semi")
+    n_pairs = members.groupBy("row").count().agg(F.expr("sum(count * (count - 1) / 2)")).first()[0] or 0
+    counters = SHARD_HEADROOM * SKETCH_ERROR_FACTOR * n_pairs / max(error * baskets.count, 1)
+    pairs = explode_pairs(baskets.narrow, [], items).select("a", "b")
     if baskets.wide_members:
-        rows = rows.union(baskets.wide_among(items).select("items"))
-    shards = explode_pairs(rows, [], items).groupBy(F.pmod(F.hash("a", "b"), F.lit(SKETCH_SHARDS)))
-    fullest = shards.count().agg(F.max("count")).first()[0] or 0
-    counters = max(8, min(fullest, math.ceil(SKETCH_ERROR_FACTOR * fullest / (error * max(baskets.count, 1)))))
-    if counters > MAX_SKETCH_COUNTERS:
-        return frequent_pairs(baskets, items, F.col("freq") >= threshold).withColumnRenamed("freq", "estimate")
+        pairs = pairs.union(baskets.wide_pairs(items).select("a", "b"))
     return (
-        shards.agg(F.expr(f"approx_top_k(concat_ws(' ', a, b), {counters}, {counters}) AS heaviest"))
+        pairs.groupBy(F.pmod(F.hash("a", "b"), F.lit(max(math.ceil(counters / SKETCH_COUNTERS), 1))))
+        .agg(F.expr(f"approx_top_k(concat_ws(' ', a, b), {SKETCH_COUNTERS}, {SKETCH_COUNTERS}) AS heaviest"))
         .select(F.inline("heaviest"))
         .where(F.col("count") >= threshold)
         .selectExpr("cast(split(item, ' ') AS array<bigint>) AS pair", "count")

@@ -75,26 +75,24 @@ def explode_subsets(
 def explode_listed(baskets: Baskets, listed: DataFrame, max_length: int | None = None) -> DataFrame:
     """Join each basket to the rows of ``listed`` whose ``subset``, a sorted non-empty array, it holds.
 
-    ``max_length``, if known, bounds the listed sets. ``positions`` then tells where in ``items`` the members
-    stand, padded with nulls.
+    ``max_length``, if known, bounds the listed sets. A wide basket comes with its other columns but with
+    null ``items``, which would be too large to repeat for every match.
     """
     depth = min(max_length or LEADING_MEMBERS, LEADING_MEMBERS)
     sets = store(listed)
     holds_rest = F.size(F.array_intersect("items", "subset")) == F.size("subset")
-    positions = (F.expr(f"int(array_position(items, get(subset, {n}))) - 1") for n in range(max_length or depth))
     found = (
         _walk_beginnings(baskets.narrow, sets, depth)
         .join(sets.lookup.withColumn("_beginning", F.slice("subset", 1, depth)), "_beginning")
         .where((F.size("subset") <= depth) | holds_rest)
-        .withColumn("positions", F.array(*positions))
         .drop("_beginning")
     )
     if not baskets.wide_members:
         return found
     members = sets.frame.select("subset").distinct().withColumn("item", F.explode("subset"))
-    held = members.join(baskets.wide_members.lookup, "item").groupBy("row", "subset")
-    complete = held.agg(F.collect_list("position").alias("positions")).where("size(positions) = size(subset)")
-    return found.unionByName(complete.join(sets.lookup, "subset").join(store(baskets.wide).lookup, "row"))
+    held = members.join(baskets.wide_members.lookup, "item").groupBy("row", "subset").agg(F.count("*").alias("_held"))
+    complete = held.where("_held = size(subset)").drop("_held").join(sets.lookup, "subset")
+    return found.unionByName(complete.join(store(baskets.wide.drop("items")).lookup, "row"), allowMissingColumns=True)
 
 
 def count_listed(baskets: Baskets, listed: DataFrame, max_length: int | None = None) -> DataFrame:

@@ -27,8 +27,7 @@ def closed_category_itemsets(
 
     No support is lost, and a set no longer appears both with and without the parent of one of its leaves.
     """
-    sets = frequent_itemsets(Shop(spark, data_dir).token_baskets(), min_support, min_count)
-    return itemset_listing(closed_itemsets(sets))
+    return itemset_listing(closed_itemsets(Shop(spark, data_dir).token_baskets(), min_support, min_count))
 
 
 def itemsets_fpgrowth(

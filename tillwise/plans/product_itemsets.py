@@ -87,8 +87,8 @@ def maximal_product_itemsets(
     spark: SparkSession, data_dir: str, *, min_support: float = 0.001, min_count: int = 5
 ) -> DataFrame:
     """List the frequent sets that lie in no larger one: whole kits without their subsets."""
-    sets = frequent_itemsets(Shop(spark, data_dir).product_baskets(), min_support, min_count)
-    return maximal_itemsets(sets).selectExpr("items AS product_ids", "freq", "support")
+    sets = maximal_itemsets(Shop(spark, data_dir).product_baskets(), min_support, min_count)
+    return sets.selectExpr("items AS product_ids", "freq", "support")
 
 
 def top_product_itemsets(spark: SparkSession, data_dir: str, *, top: int = 200, min_count: int = 2) -> DataFrame:
