@@ -18,7 +18,7 @@ def is_one_object(payload: str) -> bool:
 
 def test_every_cut_and_slip_of_a_payload_is_noticed(spark):
     good = receipt("R1", ["K-tea", "K-honey"], note={"extra": [1, "two"]}).replace(" ", "")
-    payloads = set()
+    payloads = {good + tail for tail in (f",{good}]", ",0]", ",1] junk", ',"x"]', ',"', "]")}
     for place in range(len(good) + 1):
         payloads |= {good[:place], good[:place] + good[place + 1 :], good[:place] + "}"}
         payloads |= {good[:place] + slip + good[place:] for slip in '{}[],:"\\\nx'}

@@ -47,10 +47,12 @@ def parse_receipts(messages: DataFrame) -> DataFrame:
 def _is_one_object(payload: Column) -> Column:
     """Reading fields, Spark skips over some errors and ignores what follows the first value.
 
-    Reading the payload as the text of an array's first element, it does neither.
+    Reading the payload as the text of an array's first element, it does neither. The second element is the
+    payload's own digest, which a payload that closes the array early cannot have put there.
     """
-    values = F.from_json(F.concat(F.lit("["), payload, F.lit(",0]")), "array<string>", _STRICT_JSON)
-    return payload.rlike(r"\A\s*\{") & (F.array_size(values) == 2)
+    sentinel = F.sha1(payload)
+    wrapped = F.concat(F.lit("["), payload, F.lit(',"'), sentinel, F.lit('"]'))
+    return payload.rlike(r"\A\s*\{") & (F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1) == sentinel)
 
 
 def _line(entry: Column) -> Column:
