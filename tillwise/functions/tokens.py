@@ -56,9 +56,21 @@ def tagged_leaves(*attributes: str, categories: str = "categories") -> Column:
     return as_set(leaves, F.array_compact(F.array(*map(tag_token, attributes))))
 
 
-def has_prefix(items: Column | str, prefix: str) -> Column:
-    """Whether a set holds a token of the kind that the prefix marks."""
-    return F.exists(items, lambda token: token.startswith(prefix))
+def typed_tokens(*attributes: str, categories: str = "categories") -> Column:
+    """Like ``tagged_leaves``, with each token behind its kind, so that no leaf's name can pass for an attribute."""
+    leaves = F.transform(f"{categories}.leaf", lambda leaf: F.concat(F.lit("leaf:"), leaf))
+    tags = (F.concat(F.lit(f"{attribute}:"), tag_token(attribute)) for attribute in attributes)
+    return as_set(leaves, F.array_compact(F.array(*tags)))
+
+
+def has_kind(items: Column | str, kind: str) -> Column:
+    """Whether a set of ``typed_tokens`` holds a ``leaf``, a ``payment`` or a ``status``."""
+    return F.exists(items, lambda token: token.startswith(f"{kind}:"))
+
+
+def untyped(items: Column | str) -> Column:
+    """A set of ``typed_tokens`` without their kinds."""
+    return F.sort_array(F.transform(items, lambda token: F.regexp_replace(token, "^[a-z]+:", "")))
 
 
 def itemset_text(items: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import RULE_MEASURES, count_threshold, rule_measures
 from tillwise.functions.periods import quarter_number
-from tillwise.functions.tokens import TAG_PREFIXES, has_prefix, itemset_text, tagged_leaves
+from tillwise.functions.tokens import has_kind, itemset_text, tagged_leaves, typed_tokens, untyped
 from tillwise.operators.baskets import Baskets, weight_if
 from tillwise.operators.dependence import attribute_dependence, avoiding_pairs
 from tillwise.operators.itemsets import counts_by_group, frequent_itemsets, mine
@@ -84,11 +84,11 @@ def rules_with_missing_values(
     }
     profiles = Shop(spark, data_dir).category_baskets().profiles("payment", "status")
     weights = (weight_if(member, F.col("freq")).alias(name) for name, member in populations.items())
-    baskets = Baskets.of(profiles.select(tagged_leaves("payment", "status").alias("items"), *weights), *populations)
+    baskets = Baskets.of(profiles.select(typed_tokens("payment", "status").alias("items"), *weights), *populations)
     lowest = count_threshold(min_support, min(filter(None, baskets.totals.values()), default=0))
     rules = rule_counts(store_itemsets(mine(baskets, F.col("freq") >= lowest, max_length=3)), baskets.weights)
 
-    names_payment, names_status = (has_prefix("items", TAG_PREFIXES[name]) for name in ("payment", "status"))
+    names_payment, names_status = (has_kind("items", name) for name in ("payment", "status"))
     population = names_payment.cast("int") + 2 * names_status.cast("int")
 
     def usable(counts: list[Column]) -> Column:
@@ -102,7 +102,7 @@ def rules_with_missing_values(
         usable([F.lit(total) for total in baskets.totals.values()]),
     )
     return (
-        with_text_sides(rules.withColumn("population", population).withColumns(measures))
+        _with_plain_sides(rules.withColumn("population", population).withColumns(measures))
         .where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
         .select("antecedents", "consequents", "support", "confidence", "lift", "representativity")
     )
@@ -168,8 +168,15 @@ def payment_leaf_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rules_to_attribute(study: ItemsetStudy, shop: Shop) -> DataFrame:
-    rules = association_rules(store_itemsets(study.itemsets(study.baskets(shop))), study.min_confidence)
-    to_attribute = (F.size("consequents") == 1) & has_prefix("consequents", TAG_PREFIXES[study.attribute])
-    return with_text_sides(rules.where(to_attribute)).select(
+    profiles = study.baskets(shop).profiles(study.attribute)
+    baskets = Baskets.of(profiles.select(typed_tokens(study.attribute).alias("items"), "freq"))
+    itemsets = frequent_itemsets(baskets, study.min_support, max_length=study.max_length)
+    rules = association_rules(store_itemsets(itemsets), study.min_confidence)
+    to_attribute = (F.size("consequents") == 1) & has_kind("consequents", study.attribute)
+    return _with_plain_sides(rules.where(to_attribute)).select(
         "antecedents", "consequents", "freq", "support", "confidence", "lift"
     )
+
+
+def _with_plain_sides(rules: DataFrame) -> DataFrame:
+    return with_text_sides(rules.withColumns({side: untyped(side) for side in ("antecedents", "consequents")}))

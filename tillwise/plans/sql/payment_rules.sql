@@ -1,4 +1,4 @@
-WITH $leaf_rows, $payment_tokens, $set_counts, $rules
-SELECT antecedents, consequents, freq, support, confidence, lift
-FROM rules
-WHERE freq >= 0.01 * n AND confidence >= 0.2 AND len(rhs) = 1 AND starts_with(consequents, '支付方式_')
+WITH $leaf_rows,
+tagged AS (SELECT order_id, leaf, '支付方式_' || payment AS tag FROM leaf_rows),
+$attribute_rules
+SELECT * FROM rules WHERE support >= 0.01 AND confidence >= 0.2

@@ -1,4 +1,4 @@
-WITH $leaf_rows, $refund_tokens, $set_counts, $rules
-SELECT antecedents, consequents, freq, support, confidence, lift
-FROM rules
-WHERE freq >= 0.005 * n AND confidence >= 0.51 AND len(rhs) = 1 AND starts_with(consequents, 'STATUS_')
+WITH $leaf_rows,
+tagged AS (SELECT order_id, leaf, 'STATUS_' || status AS tag FROM leaf_rows WHERE status IN ('refunded', 'line_refunded')),
+$attribute_rules
+SELECT * FROM rules WHERE support >= 0.005 AND confidence >= 0.51

@@ -17,7 +17,10 @@ counts AS (
     FROM token_sets JOIN usable USING (order_id) GROUP BY ALL
 ),
 needs AS (
-    SELECT *, items::VARCHAR LIKE '%支付方式_%' AS needs_payment, items::VARCHAR LIKE '%STATUS_%' AS needs_status FROM rules
+    SELECT *,
+        list_has_any(items, (SELECT list(DISTINCT '支付方式_' || payment) FROM leaf_rows)) AS needs_payment,
+        list_has_any(items, (SELECT list(DISTINCT 'STATUS_' || status) FROM leaf_rows)) AS needs_status
+    FROM rules
 )
 SELECT antecedents, consequents, freq / n_usable AS support, freq / a.held AS confidence,
     freq * n_usable / (a.held * c.held) AS lift, n_usable / n AS representativity
