@@ -12,7 +12,10 @@ import pytest
 
 from tests.shops import CATALOGUE, HONEY, HOSE, LAMP, TEA, header, lines, write_shop
 from tests.support import assert_same_rows, count_sets, frame_of, read_orders, read_product_baskets
+from tillwise.models import associations
+from tillwise.models.associations import AssociationModel
 from tillwise.models.forecast import forecast_months
+from tillwise.operators.baskets import Baskets
 from tillwise.plans.learning import (
     basket_completion_model,
     basket_segments,
@@ -95,6 +98,37 @@ def test_later_outcomes_do_not_move_the_risk(spark, tmp_path, later_status):
     assert_same_rows(refund_risk_model(spark, shop).collect(), [(3, later_status == "refunded", 0.0)])
 
 
+def test_the_rarest_of_many_payments_is_learned_and_later_ones_are_not(spark, tmp_path):
+    payments = [f"p{number % 150:03d}" for number in range(600)] + ["rare"] * 3
+    headers = [header(order, payment=payment) for order, payment in enumerate(payments)]
+    headers += [header(order, CUT, payment="later") for order in range(603, 900)]
+    scanned = [line for order in range(900) for line in lines(order, [TEA if order < 600 else LAMP])]
+    shop = write_shop(tmp_path, order_headers=headers, order_lines=scanned, **CATALOGUE)
+    assert Counter(row.predicted for row in payment_method_model(spark, shop).collect()) == {"rare": 297}
+
+
+def test_the_year_itself_does_not_move_its_forecast(spark, tmp_path):
+    def forecasts(n_later):
+        dates = [datetime(2023 + month // 12, month % 12 + 1, 1) for month in range(24) for _ in range(1 + month % 5)]
+        headers = [header(order, date) for order, date in enumerate(dates + [CUT] * n_later)]
+        scanned = [line for order, *_ in headers for line in lines(order, [TEA])]
+        shop = write_shop(tmp_path / str(n_later), order_headers=headers, order_lines=scanned, **CATALOGUE)
+        return category_demand_forecast(spark, shop).select("year_month", "forecast").collect()
+
+    assert_same_rows(forecasts(500), forecasts(0))
+
+
+def test_a_house_card_gets_the_same_suggestions_when_it_is_dealt_out(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    baskets = [(sorted(draw.choice(60, 4, replace=False).tolist()),) for _ in range(800)]
+    model = AssociationModel.fit(Baskets.of(frame_of(spark, baskets, "items array<bigint>")), 3, 0.02)
+    chosen = frame_of(spark, [(item // 40, item, 1) for item in range(43)], "card bigint, item bigint, weight int")
+    in_one_task = model.suggest(chosen, "card", 10).collect()
+    monkeypatch.setattr(associations, "WIDE_BASKET", 10)
+    assert len(in_one_task) == 20
+    assert_same_rows(model.suggest(chosen, "card", 10).collect(), in_one_task)
+
+
 def test_segments_are_tighter_than_sorting_by_the_commonest_leaves(spark, medium_shop, orders, tmp_path):
     holds = pd.DataFrame({order.id: dict.fromkeys(order.leaves, 1.0) for order in orders if order.leaves}).T.fillna(0)
     rows = basket_segments(spark, medium_shop, str(tmp_path)).collect()

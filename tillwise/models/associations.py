@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import Baskets
+from tillwise.operators.baskets import WIDE_BASKET, Baskets
 from tillwise.operators.ordering import top_k, with_rank
 from tillwise.operators.pairs import both_ways, frequent_items, frequent_pairs, with_item_columns
-from tillwise.operators.stored import store
+from tillwise.operators.stored import checkpointed, spread, store
 from tillwise.sources.files import Location
 from tillwise.sources.reports import write_table
 
@@ -26,7 +26,7 @@ class AssociationModel:
     popularity: DataFrame
 
     @classmethod
-    def fit(cls, baskets: Baskets, min_count: int = 3, min_confidence: float = 0.02) -> AssociationModel:
+    def fit(cls, baskets: Baskets, min_count: int, min_confidence: float) -> AssociationModel:
         """Learn the product-to-product rules that reach both thresholds, and every product's support.
 
         A product has at most its baskets' mean size over ``min_confidence`` rules, however well it sells.
@@ -57,26 +57,27 @@ class AssociationModel:
 
         ``chosen`` has one row ``(key, item, weight)`` per own product. A product that no rule leads to can
         only win on support, so for a key with ``n`` products the ``k + n`` most popular are all it takes.
-        Only ``chosen`` is shuffled: while the model can be broadcast, a key's candidates stay in its task.
+        While the model can be broadcast, an ordinary key's votes stay in one task and are never shuffled.
+        A key with very many products, such as a house card, is dealt to all tasks instead.
         """
         links = store(
             self.rules.selectExpr("'item' AS kind", "item AS cue", "suggestion", "score")
             .union(self.popularity.selectExpr("'item'", "suggestion AS cue", "suggestion", "double('-inf')"))
             .union(self.popularity.selectExpr("'rank'", "rank_no", "suggestion", "score"))
         )
+        chosen = checkpointed(chosen)
+        sizes = chosen.groupBy(key).count()
+        large = store(sizes.where(F.col("count") > WIDE_BASKET))
         # Each own product is a cue, which also rules the product itself out, and brings one more rank into play.
-        cues = (
-            chosen.withColumn("number", F.row_number().over(Window.partitionBy(key).orderBy("item")))
-            .selectExpr("*", f"explode(if(number = 1, sequence(0, {k} + 1), array(0, {k} + number))) AS rank_no")
-            .selectExpr(
-                key,
-                "if(rank_no = 0, 'item', 'rank') AS kind",
-                "if(rank_no = 0, item, rank_no) AS cue",
-                "if(rank_no = 0, weight, 1) AS weight",
-            )
-        )
-        votes = cues.join(links.lookup, ["kind", "cue"]).groupBy(key, "suggestion")
-        scores = votes.agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
-        # Rounding keeps the order of summation from deciding between equal scores.
-        scores = scores.where("score > 0").withColumn("score", F.rint(F.col("score") * 1e12))
-        return top_k(scores, [F.desc("score"), "suggestion"], k, by=[key]).select(key, "rank_no", "suggestion")
+        ranks = sizes.selectExpr(key, "'rank'", f"explode(sequence(1L, {k} + count))", "1")
+        cues = chosen.selectExpr(key, "'item' AS kind", "item AS cue", "weight").union(ranks)
+
+        def best(dealt: DataFrame) -> DataFrame:
+            votes = dealt.join(links.lookup, ["kind", "cue"]).groupBy(key, "suggestion")
+            scores = votes.agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
+            # Rounding keeps the order of summation from deciding between equal scores.
+            scores = scores.where("score > 0").withColumn("score", F.rint(F.col("score") * 1e12))
+            return top_k(scores, [F.desc("score"), "suggestion"], k, by=[key]).select(key, "rank_no", "suggestion")
+
+        ordinary = best(cues.join(large.lookup, key, "left_anti").repartition(key))
+        return ordinary.union(best(spread(cues.join(large.lookup, key, "left_semi")))) if large.rows else ordinary

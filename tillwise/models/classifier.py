@@ -1,4 +1,7 @@
-"""Predicting an attribute of an order from the tokens of its basket."""
+"""Predicting an attribute of an order from the tokens of its basket.
+
+Equal baskets come as one weighted row, so training costs the distinct baskets, not all.
+"""
 
 from __future__ import annotations
 
@@ -6,57 +9,102 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.stored import checkpointed
+from tillwise.operators.stored import store
 from tillwise.sources.files import Location
+from tillwise.sources.reports import write_table
 
-# Stray texts could bring any number of labels; only this many of the commonest can be predicted.
-MAX_LABELS = 100
+# Every label counts as seen with this many more tokens, in the mix of all baskets.
+PRIOR_TOKENS = 20
 
 
 @dataclass(frozen=True)
-class BasketClassifier:
-    """Logistic regression on which tokens a basket holds. Without training rows it has no pipeline."""
+class RiskModel:
+    """Logistic regression for an outcome that is true or false. Without training rows it has no pipeline."""
 
     pipeline: PipelineModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, regularisation: float = 1e-3, max_iterations: int = 30) -> BasketClassifier:
-        """Learn from ``(items, label, freq)``, the label being text.
-
-        Equal baskets come as one weighted row, so an iteration costs the distinct baskets, not all.
-        """
-        examples = checkpointed(examples)
-        commonest = examples.groupBy("label").agg(F.sum("freq").alias("freq")).orderBy(F.desc("freq"), "label")
-        labels = [row.label for row in commonest.take(MAX_LABELS)]
-        if not labels:
+    def fit(cls, examples: DataFrame, max_iterations: int, regularisation: float = 1e-3) -> RiskModel:
+        """Learn from ``(items, label, freq)``."""
+        examples = store(examples.withColumn("label", F.col("label").cast("double")))
+        if not examples.rows:
             return cls(None)
         stages = [
             CountVectorizer(inputCol="items", outputCol="features", binary=True),
-            LogisticRegression(
-                labelCol="label_no", weightCol="freq", regParam=regularisation, maxIter=max_iterations, tol=1e-5
-            ),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
+            LogisticRegression(weightCol="freq", regParam=regularisation, maxIter=max_iterations, tol=1e-5),
         ]
-        numbered = examples.withColumn("label_no", F.array_position(F.lit(labels), F.col("label")) - 1)
-        return cls(Pipeline(stages=stages).fit(numbered.where("label_no >= 0")))
+        return cls(Pipeline(stages=stages).fit(examples.frame))
 
     def save(self, location: Location) -> None:
         (self.pipeline or PipelineModel([])).write().overwrite().save(location.path)
 
     @classmethod
-    def load(cls, location: Location) -> BasketClassifier:
+    def load(cls, location: Location) -> RiskModel:
         pipeline = PipelineModel.load(location.path)
         return cls(pipeline if pipeline.stages else None)
 
     def predict(self, baskets: DataFrame) -> DataFrame:
-        """Add the likeliest label as ``predicted`` and each label's chance in the map ``chances``."""
+        """Add the chance of the outcome as ``risk``; 0 if nothing was learned."""
         if self.pipeline is None:
-            return baskets.selectExpr("*", "string(NULL) AS predicted", "cast(map() AS map<string, double>) AS chances")
-        labels = self.pipeline.stages[-1].getLabels()
-        chances = F.map_from_arrays(F.lit(labels), F.slice(vector_to_array(F.col("probability")), 1, len(labels)))
-        return self.pipeline.transform(baskets).select(*baskets.columns, "predicted", chances.alias("chances"))
+            return baskets.withColumn("risk", F.lit(0.0))
+        risk = vector_to_array(F.col("probability"))[1]
+        return self.pipeline.transform(baskets).select(*baskets.columns, risk.alias("risk"))
+
+
+@dataclass(frozen=True)
+class NaiveBayes:
+    """Multinomial naive Bayes kept as two tables, so that it takes any number of labels.
+
+    A label's score is its ``prior``, its ``per_token`` cost for each token of the basket, and the ``evidence``
+    of the tokens that it was seen with.
+    """
+
+    labels: DataFrame
+    evidence: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> NaiveBayes:
+        """Learn from all of ``(items, label, freq)``."""
+        rows = examples.select("label", "freq", F.explode(F.array_append("items", F.lit(None))).alias("item"))
+        # The null item is in every basket, so it counts a label's baskets.
+        n_tokens = F.expr("sum(if(item IS NULL, 0, freq))")
+        counts = store(rows.groupBy("label", "item").agg(F.sum("freq").alias("freq")), tokens=n_tokens)
+        labels = counts.frame.groupBy("label").agg(
+            F.log(F.max("freq")).alias("prior"), (-F.log1p(n_tokens / PRIOR_TOKENS)).alias("per_token")
+        )
+        mix = counts.frame.groupBy("item").agg((F.sum("freq") / F.lit(counts.stats["tokens"])).alias("share"))
+        evidence = F.log1p(F.col("freq") / (PRIOR_TOKENS * F.col("share"))).alias("evidence")
+        return cls(labels, counts.frame.join(counts.like(mix), "item").select("item", "label", evidence))
+
+    def save(self, folder: Location) -> None:
+        write_table(self.labels, folder / "labels")
+        write_table(self.evidence, folder / "evidence")
+
+    @classmethod
+    def load(cls, folder: Location) -> NaiveBayes:
+        return cls(*(folder.spark.read.parquet((folder / part).path) for part in ("labels", "evidence")))
+
+    def predict(self, baskets: DataFrame) -> DataFrame:
+        """Add ``predicted``: the best of the commonest label and those seen with a token of the basket.
+
+        Ties go to the first label, and if nothing was learned it is null. Equal baskets are scored once.
+        """
+        commonest = self.labels.orderBy(F.desc("prior"), "label").limit(1).selectExpr("label", "0D AS evidence")
+        cues = store(self.evidence.unionByName(commonest, allowMissingColumns=True).join(self.labels, "label"))
+        score = F.col("prior") + F.size("items") * F.col("per_token") + F.sum("evidence")
+        best = (
+            baskets.select("items")
+            .distinct()
+            .withColumn("token", F.explode(F.array_append("items", F.lit(None))))
+            .join(cues.lookup, F.expr("token <=> item"))
+            .groupBy("items", "label", "prior", "per_token")
+            .agg(F.round(score, 9).alias("score"))
+            .groupBy("items")
+            .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted"))
+        )
+        return baskets.join(store(best).lookup, "items", "left")

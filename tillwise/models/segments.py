@@ -24,7 +24,7 @@ class Segments:
     shares: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, baskets: Baskets, k: int, max_passes: int = 10) -> Segments:
+    def fit(cls, baskets: Baskets, k: int, max_passes: int) -> Segments:
         """Start with one segment for each of the ``k - 1`` commonest items and one for the rest, then refine."""
         commonest = frequent_items(baskets, F.lit(True)).frame.orderBy(F.desc("freq"), "item").take(k - 1)
         firsts = (F.when(F.array_contains("items", row.item), number) for number, row in enumerate(commonest))

@@ -6,13 +6,13 @@ how well the model does. Orders without a date are then left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.periods import month_label, month_number
 from tillwise.functions.tokens import tagged_leaves
 from tillwise.models.associations import AssociationModel
-from tillwise.models.classifier import BasketClassifier
+from tillwise.models.classifier import NaiveBayes, RiskModel
 from tillwise.models.embeddings import embed_items
 from tillwise.models.forecast import forecast_months
 from tillwise.models.segments import Segments, describe_segments
@@ -25,20 +25,27 @@ from tillwise.sources.workspace import output_folder
 
 
 def refund_risk_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, training_end: str = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    training_end: str = TRAINING_END,
+    max_iterations: int = 30,
 ) -> DataFrame:
-    """Learn from leaves and payment which baskets get refunded, save the ``model`` and score later ones."""
+    """Learn from leaves and payment which baskets get refunded, save the ``model`` and score later ones.
+
+    The regression stops when it has converged, or after ``max_iterations`` passes over the baskets.
+    """
     flags = is_refund().alias("is_refund"), ordered_before(training_end).alias("early")
     shop = Shop(spark, data_dir)
     baskets = shop.category_baskets(known("order_date", "status")).stored("order_id", "payment", *flags)
     items = tagged_leaves("payment").alias("items")
-    examples = baskets.where(F.col("early")).profiles("payment", F.col("is_refund").cast("string").alias("label"))
+    examples = baskets.where(F.col("early")).profiles("payment", F.col("is_refund").alias("label"))
     saved = output_folder(spark, output_dir, "refund_risk") / "model"
-    BasketClassifier.fit(examples.select(items, "label", "freq")).save(saved)
+    RiskModel.fit(examples.select(items, "label", "freq"), max_iterations).save(saved)
 
     later = baskets.where(~F.col("early")).rows().select("order_id", "is_refund", items)
-    risk = F.coalesce(F.try_element_at("chances", F.lit("true")), F.lit(0.0))
-    return BasketClassifier.load(saved).predict(later).select("order_id", "is_refund", risk.alias("risk"))
+    return RiskModel.load(saved).predict(later).select("order_id", "is_refund", "risk")
 
 
 def payment_method_model(
@@ -46,27 +53,31 @@ def payment_method_model(
 ) -> DataFrame:
     """Learn the payment method from the leaves and save the ``model``.
 
-    It is applied to all later baskets, and to the earlier ones whose payment is missing.
+    Every method is learned, however rare. The model is applied to all later baskets, and to the earlier
+    ones whose payment is missing.
     """
     teaches = ordered_before(training_end) & known("payment")
     baskets = Shop(spark, data_dir).dated_category_baskets().stored("order_id", "payment", teaches.alias("teaches"))
     items = tagged_leaves().alias("items")
     examples = baskets.where(F.col("teaches")).profiles(F.col("payment").alias("label"))
     saved = output_folder(spark, output_dir, "payment_method") / "model"
-    BasketClassifier.fit(examples.select(items, "label", "freq")).save(saved)
+    NaiveBayes.fit(examples.select(items, "label", "freq")).save(saved)
 
     others = baskets.where(~F.col("teaches")).rows().select("order_id", "payment", items)
-    return BasketClassifier.load(saved).predict(others).select("order_id", "payment", "predicted")
+    return NaiveBayes.load(saved).predict(others).select("order_id", "payment", "predicted")
 
 
 def basket_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, segments: int = 12
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, segments: int = 12, max_passes: int = 10
 ) -> DataFrame:
-    """Cluster the baskets by their leaves; write each segment's size and leaf shares to ``segments``."""
+    """Cluster the baskets by their leaves; write each segment's size and leaf shares to ``segments``.
+
+    The segments are refined until they stop moving, or ``max_passes`` times.
+    """
     baskets = Shop(spark, data_dir).category_baskets().stored("order_id")
     items = tagged_leaves().alias("items")
     profiles = Baskets.of(baskets.profiles().select(items, "freq"))
-    segment = Segments.fit(profiles, segments).nearest()
+    segment = Segments.fit(profiles, segments, max_passes).nearest()
     summary = describe_segments(profiles.frame.withColumn("segment", segment)).withColumnRenamed("item", "leaf")
     write_table(summary, output_folder(spark, output_dir, "basket_segments") / "segments")
     rows = baskets.rows().select("order_id", items)
@@ -101,16 +112,19 @@ def basket_completion_model(
     *,
     training_end: str = TRAINING_END,
     top: int = 10,
+    min_count: int = 3,
+    min_confidence: float = 0.02,
 ) -> DataFrame:
     """Learn to name a basket's missing product and save the ``model``.
 
     In each later basket of two or more products, the one scanned last is hidden, and the model suggests
-    candidates for it from the others.
+    candidates for it from the others, by the rules that reach ``min_count`` and ``min_confidence``.
     """
     shop = Shop(spark, data_dir)
     saved = output_folder(spark, output_dir, "basket_completion") / "model"
     early = ordered_before(training_end)
-    AssociationModel.fit(Baskets.of(shop.orders_with_products(early).select("items"))).save(saved)
+    training = Baskets.of(shop.orders_with_products(early).select("items"))
+    AssociationModel.fit(training, min_count, min_confidence).save(saved)
 
     later = (
         shop.table("order_lines")
@@ -137,19 +151,22 @@ def shopper_recommender(
     *,
     training_end: str = TRAINING_END,
     top: int = 10,
+    min_count: int = 3,
+    min_confidence: float = 0.02,
 ) -> DataFrame:
     """Store products that each shopper has not bought yet in ``recommendations``.
 
     A shopper's taste is the mix of their purchases: each product votes for its usual companions, by its
-    share of that mix.
+    share of that mix. Its companions are those whose rule reaches ``min_count`` and ``min_confidence``.
     """
     orders = Shop(spark, data_dir).orders_with_products(ordered_before(training_end) & known("shopper_id"))
     baskets = Baskets.of(orders.select("shopper_id", "items"))
     folder = output_folder(spark, output_dir, "shopper_recommender")
-    AssociationModel.fit(baskets).save(folder / "model")
+    AssociationModel.fit(baskets, min_count, min_confidence).save(folder / "model")
 
     purchases = baskets.frame.withColumn("item", F.explode("items")).groupBy("shopper_id", "item").count()
-    tastes = purchases.withColumn("weight", F.col("count") / F.sum("count").over(Window.partitionBy("shopper_id")))
+    totals = store(baskets.frame.groupBy("shopper_id").agg(F.sum(F.size("items")).alias("total")))
+    tastes = purchases.join(totals.lookup, "shopper_id").selectExpr("shopper_id", "item", "count / total AS weight")
     best = AssociationModel.load(folder / "model").suggest(tastes, "shopper_id", top)
     return write_table(best.withColumnRenamed("suggestion", "product_id"), folder / "recommendations")
 
