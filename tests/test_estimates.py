@@ -12,7 +12,8 @@ import pytest
 from tests.shops import header, lines, write_shop
 from tests.support import assert_same_rows, count_sets, frame_of, read_orders, read_product_baskets
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.resampling import BLOCK_BASKETS, shuffled_counts
+from tillwise.operators.resampling import Shuffling
+from tillwise.operators.sketches import heavy_pairs
 from tillwise.plans.estimates import (
     basket_value_quantiles_approx,
     category_reach_approx,
@@ -67,6 +68,17 @@ def test_heavy_pairs_are_all_found_and_never_underestimated(spark, medium_shop,
     assert {row.n_baskets for row in rows} == {total}
 
 
+@pytest.mark.parametrize("error", [1e-9, 0.01])
+def test_heavy_pairs_keep_their_bound_with_wide_baskets_and_any_error(spark, error):
+    draw = random.Random(0)
+    baskets = [sorted({number % 7, 7, *draw.sample(range(600), 8)}) for number in range(3000)] + [list(range(600))] * 2
+    counts = count_sets(baskets, 2)
+    stored = Baskets.of(frame_of(spark, [(basket,) for basket in baskets], "items array<bigint>"))
+    found = {(a, b): estimate for a, b, estimate in heavy_pairs(stored, 0.012, error).collect()}
+    assert {pair for pair, count in counts.items() if len(pair) == 2 and count >= 0.012 * 3002} <= set(found)
+    assert all(0 <= estimate - counts[pair] <= error * 3002 for pair, estimate in found.items())
+
+
 def test_similar_pairs_are_exact_and_nearly_complete(spark, medium_shop, product_counts):
     similar = {}
     for pair, count in product_counts.items():
@@ -151,12 +163,13 @@ def test_open_results_repeat_under_another_partitioning(spark, small_shop, job):
 
 def test_shuffles_keep_basket_sizes_and_item_counts(spark):
     draw = random.Random(0)
-    baskets = [sorted(draw.sample("abcdef", draw.randint(1, 5))) for _ in range(BLOCK_BASKETS + 1)]
+    baskets = [sorted(draw.sample("abcdef", draw.randint(1, 5))) for _ in range(5001)]
     counts = count_sets(baskets, 3)
     sets = [*counts, ("a", "never bought")]
     stored = Baskets.of(frame_of(spark, list(enumerate(baskets)), "id bigint, items array<string>"))
-    shuffled = shuffled_counts(stored, "id", list(map(list, sets)), shuffles=3, seed=0).collect()
-    for shuffle in range(3):
+    listed = frame_of(spark, [(list(one),) for one in sets], "items array<string>")
+    shuffled = Shuffling(shuffles=6, deals=3, block_baskets=2000, seed=0).counts(stored, "id", listed).collect()
+    for shuffle in range(6):
         found = {tuple(row["items"]): row.freq for row in shuffled if row.shuffle == shuffle}
         assert found.pop(sets[-1]) == 0 and found != counts
         assert all(found[one] == counts[one] for one in counts if len(one) == 1)
@@ -165,9 +178,22 @@ def test_shuffles_keep_basket_sizes_and_item_counts(spark):
             assert sum(found[one] - counts[one] for one in counts if len(one) == length) == 0
 
 
-def test_randomisation_finds_a_planted_pair_but_not_the_effect_of_large_baskets(spark, tmp_path):
+def test_new_deals_let_items_leave_their_block(spark):
+    baskets = [[f"{number}a", f"{number}b"] for number in range(12)]
+    stored = Baskets.of(frame_of(spark, list(enumerate(baskets)), "id bigint, items array<string>"))
+    listed = frame_of(spark, [(["0a", item],) for basket in baskets for item in basket], "items array<string>")
+
+    def partners(deals):
+        counts = Shuffling(shuffles=400, deals=deals, block_baskets=3, seed=0).counts(stored, "id", listed)
+        return counts.where("freq > 0").select("items").distinct().count()
+
+    assert partners(deals=4) > partners(deals=1)
+
+
+@pytest.mark.parametrize(("planted", "block"), [(60, 5000), (150, 300)])
+def test_randomisation_finds_a_planted_pair_but_not_the_effect_of_large_baskets(spark, tmp_path, planted, block):
     draw = random.Random(1)
-    baskets = [draw.sample(range(12), draw.choice([1, 1, 9])) for _ in range(1000)] + [[0, 1]] * 60
+    baskets = [draw.sample(range(12), draw.choice([1, 1, 9])) for _ in range(1000)] + [[0, 1]] * planted
     shop = write_shop(
         tmp_path,
         taxonomy=[(f"leaf{number}", "all") for number in range(12)],
@@ -175,7 +201,7 @@ def test_randomisation_finds_a_planted_pair_but_not_the_effect_of_large_baskets(
         order_headers=[header(order) for order in range(len(baskets))],
         order_lines=[line for order, basket in enumerate(baskets) for line in lines(order, basket)],
     )
-    rows = itemset_randomisation_test(spark, shop).collect()
+    rows = itemset_randomisation_test(spark, shop, block_baskets=block).collect()
     assert len(rows) == math.comb(12, 2) + math.comb(12, 3)
     assert [row.itemsets for row in rows if row.beyond_chance and row.itemsets.count(",") == 1] == ["leaf0, leaf1"]
     assert max(rows, key=lambda row: row.z_score).itemsets == "leaf0, leaf1"

@@ -12,8 +12,9 @@ from tests.shops import SKIPPED_HOUR, TICK
 from tests.support import frame_of
 from tillwise.functions.measures import RULE_MEASURES, count_threshold, rule_measures
 from tillwise.functions.periods import epoch_micros, explode_calendar
-from tillwise.functions.statistics import fisher_log10_floor, fisher_log10_p, large_poisson, uniform, unit_poisson
+from tillwise.functions.statistics import fisher_log10_floor, fisher_log10_p
 from tillwise.functions.tokens import parse_itemset
+from tillwise.operators.resampling import bootstrap
 
 
 def test_threshold_reads_the_share_as_typed():
@@ -65,9 +66,9 @@ def test_fisher_probability_and_its_floor(spark, total):
 
 @pytest.mark.parametrize("mean", [1, 10, 5000])
 def test_poisson_draws_have_the_right_mean_and_variance(spark, mean):
-    first, second = uniform("id", F.lit(1)), uniform("id", F.lit(2))
-    draw = unit_poisson(first) if mean == 1 else large_poisson(F.lit(mean), first, second)
-    average, variance = spark.range(100_000).agg(F.avg(draw), F.var_pop(draw)).first()
+    drawn = bootstrap(spark.range(500).withColumn("freq", F.lit(mean)), resamples=200, seed=0)
+    average, squares = drawn.selectExpr("sum(freq) / 100000", "sum(freq * freq) / 100000").first()
+    variance = squares - average**2
     assert average == pytest.approx(mean, abs=0.015 * math.sqrt(mean))
     assert variance == pytest.approx(mean, rel=0.03)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,21 +19,6 @@ def uniform(*keys: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(1 << 52)
 
 
-def unit_poisson(draw: Column) -> Column:
-    """The Poisson count with mean 1 that belongs to a uniform draw."""
-    cumulative = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(16)))
-    result = F.when(draw < cumulative[0], 0)
-    for count, bound in enumerate(cumulative[1:], start=1):
-        result = result.when(draw < bound, count)
-    return result.otherwise(len(cumulative))
-
-
-def large_poisson(mean: Column, first_draw: Column, second_draw: Column) -> Column:
-    """A Poisson count for a mean of about ten or more: a normal draw with a correction for skew."""
-    normal = F.sqrt(-2 * F.log(first_draw)) * F.cos(2 * math.pi * second_draw)
-    return F.greatest(F.floor(mean + F.sqrt(mean) * normal + (normal * normal + 2) / 6), F.lit(0))
-
-
 def fisher_log10_p(joint: Column, left: Column, right: Column, total: int) -> Column:
     """Base-10 logarithm of the one-sided Fisher exact probability of at least ``joint`` shared baskets.
 

@@ -4,29 +4,29 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.literals import constant
-from tillwise.functions.statistics import large_poisson, uniform, unit_poisson
 from tillwise.operators.baskets import Baskets, sums
+from tillwise.operators.itemsets import union_all
+from tillwise.operators.stored import checkpointed
 from tillwise.session import task_count
 
-# A row of at least this weight is drawn at once; a lighter one basket by basket.
-LARGE_WEIGHT = 10
-# Baskets are shuffled within random blocks of about this many.
-BLOCK_BASKETS = 5000
 # A trade roughly halves what is left of a co-occurrence.
 WARM_UP_TRADES = 16
 TRADES_PER_SHUFFLE = 4
+SETS_PER_STEP = 10_000
 
-# The block functions below travel with their tasks, so executors need not have this package installed.
+# The functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -34,86 +34,112 @@ def bootstrap(profiles: DataFrame, resamples: int, seed: int) -> DataFrame:
     """Repeat distinct weighted rows for each ``resample``, with ``freq`` drawn anew; zeros drop out.
 
     Each basket is drawn a Poisson number of times, the usual stand-in for drawing with replacement that
-    needs no coordination between tasks (Chamandy et al. 2012). Draws depend on a row's values alone.
+    needs no coordination between tasks (Chamandy et al. 2012). A row's draws are exact for any weight and
+    depend on its values alone.
     """
-    large = F.col("freq") >= LARGE_WEIGHT
-    identity = F.xxhash64(F.lit(seed), *profiles.columns, "_unit")
-    first, second = uniform("_identity", "resample"), uniform("resample", "_identity")
-    drawn = F.when(large, large_poisson(F.col("freq"), F.col("_draw"), second)).otherwise(
-        unit_poisson(F.col("_draw"))
-    )
-    return (
-        profiles.withColumn("_unit", F.explode(F.sequence(F.lit(1), F.when(large, 1).otherwise(F.col("freq")))))
-        .withColumn("_identity", identity)
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("_draw", first)
-        .withColumn("freq", drawn)
-        .where(F.col("freq") > 0)
-        .select("resample", *profiles.columns)
-    )
-
-
-def shuffled_counts(baskets: Baskets, key: str, itemsets: Sequence[list], shuffles: int, seed: int) -> DataFrame:
-    """``(items, shuffle, freq, variance)``: the counts of a short list of sets in shuffled copies of the baskets.
-
-    Every copy keeps each basket's size and each item's count exactly. The baskets, which must be unweighted
-    and non-empty, are dealt by ``key`` into random blocks of bounded size. Each block is shuffled on its
-    own, and the counts are added up. So are their variances, which makes a set's ``variance`` far more
-    precise than its few total counts could.
-    """
-    block = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_number_of_blocks(baskets)))
 
-    def count_block(group, block_baskets):
-        return _count_in_shuffles(block_baskets, itemsets, shuffles, np.random.default_rng([seed, group[0]]))
+    @F.pandas_udf("array<bigint>")
+    def poisson(identities: pd.Series, means: pd.Series) -> pd.Series:
+        generators = (np.random.default_rng(identity % 2**64) for identity in identities)
+        return pd.Series([random.poisson(mean, resamples) for random, mean in zip(generators, means)])
 
-    listed = constant(list(itemsets), f"array<{dict(baskets.frame.dtypes)['items']}>")
-    return (
-        baskets.frame.where(F.lit(bool(itemsets)))
-        .select(block.alias("block"), F.col(key).alias("key"), "items")
-        .repartition(task_count(baskets.frame.sparkSession), "block")
-        .groupBy("block")
-        .applyInPandas(count_block, "position int, counts array<bigint>, variance double")
-        .select("position", "variance", F.posexplode("counts").alias("shuffle", "freq"))
-        .groupBy("position", "shuffle")
-        .agg(*sums(["freq", "variance"]))
-        .select(F.get(listed, "position").alias("items"), "shuffle", "freq", "variance")
-    )
+    draws = poisson(F.xxhash64(F.lit(seed), *profiles.columns), "freq")
+    others = (name for name in profiles.columns if name != "freq")
+    return profiles.select(*others, F.posexplode(draws).alias("resample", "freq")).where("freq > 0")
 
 
-def critical_z_score(baskets: Baskets, shuffles: int, alpha: float) -> float:
-    """The z-score against ``shuffled_counts`` that chance alone exceeds with probability ``alpha``.
+@dataclass(frozen=True)
+class Shuffling:
+    """A chain of shuffled copies of the baskets; every copy keeps each basket's size and each item's count.
 
-    Mean and variance are themselves estimates, so this is a quantile of Student's t (after Wallace 1959).
+    Baskets trade items within random blocks of about ``block_baskets``. They are dealt to new blocks
+    ``deals`` times along the chain, so an item can reach any basket and no count is tied to a block.
     """
-    freedom = _number_of_blocks(baskets) * (shuffles - 1)
-    normal = NormalDist().inv_cdf(1 - alpha) * (8 * freedom + 3) / (8 * freedom + 1)
-    return math.sqrt(freedom * math.expm1(normal**2 / freedom) * (1 + 1 / shuffles))
-
-
-def _number_of_blocks(baskets: Baskets) -> int:
-    return max(1, math.ceil(baskets.count / BLOCK_BASKETS))
-
 
-def _count_in_shuffles(
-    baskets: pd.DataFrame, itemsets: Sequence[list], shuffles: int, random: np.random.Generator
-) -> pd.DataFrame:
-    entries = baskets.sort_values("key", ignore_index=True)["items"].explode()
-    owners = entries.index.to_numpy().copy()
-    items, names = pd.factorize(entries, sort=True)
+    shuffles: int
+    deals: int
+    block_baskets: int
+    seed: int
+
+    def __post_init__(self) -> None:
+        if not (0 < 2 * self.deals <= self.shuffles and self.block_baskets > 1):
+            raise ValueError(f"each deal needs two shuffles and each block two baskets, got {self}")
+
+    def counts(self, baskets: Baskets, key: str, itemsets: DataFrame) -> DataFrame:
+        """``(items, shuffle, freq, variance)`` for the sets ``items`` in each copy of unweighted, non-empty baskets.
+
+        The blocks' variances add up like their counts, which makes a set's ``variance`` far more precise
+        than its few total counts could.
+        """
+        blocks, tasks = self._blocks(baskets), task_count(itemsets.sparkSession)
+        sets = itemsets.select("items", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+        state, found = baskets.frame.select(F.col(key).alias("key"), "items"), []
+        columns = ", ".join([*map(" ".join, state.dtypes), "counts array<bigint>", "variance double"])
+        for deal, numbers in enumerate(np.array_split(range(self.shuffles), self._deals(baskets))):
+            dealt = state.withColumn("block", F.pmod(F.xxhash64(F.lit(self.seed), F.lit(deal), "key"), F.lit(blocks)))
+            rows = dealt.unionByName(sets, allowMissingColumns=True).repartition(tasks, "block").groupBy("block")
+            traded = checkpointed(rows.applyInArrow(self._block_shuffler(numbers), columns))
+            state = traded.where("key IS NOT NULL").select("key", "items")
+            counted = traded.selectExpr("items", "variance", "posexplode(counts) AS (step, freq)")
+            found.append(counted.withColumn("shuffle", F.col("step") + int(numbers[0])))
+        return union_all(found).groupBy("items", "shuffle").agg(*sums(["freq", "variance"]))
+
+    def critical_z_score(self, baskets: Baskets, alpha: float) -> float:
+        """The z-score against ``counts`` that chance alone exceeds with probability ``alpha``.
+
+        Mean and variance are themselves estimates, so this is a quantile of Student's t (after Wallace 1959).
+        """
+        freedom = self._blocks(baskets) * (self.shuffles - self._deals(baskets))
+        normal = NormalDist().inv_cdf(1 - alpha) * (8 * freedom + 3) / (8 * freedom + 1)
+        return math.sqrt(freedom * math.expm1(normal**2 / freedom) * (1 + 1 / self.shuffles))
+
+    def _blocks(self, baskets: Baskets) -> int:
+        return max(1, math.ceil(baskets.count / self.block_baskets))
+
+    def _deals(self, baskets: Baskets) -> int:
+        """Dealing a single block again would give the same block."""
+        return self.deals if self._blocks(baskets) > 1 else 1
+
+    def _block_shuffler(self, numbers: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+        """From a block's baskets and its sets, which have no key, to the last copy and the sets' counts."""
+
+        def shuffle_block(rows: pa.Table) -> pa.Table:
+            random = np.random.default_rng([self.seed, rows["block"][0].as_py(), numbers[0]])
+            is_set = rows["key"].is_null()
+            baskets = rows.filter(pc.invert(is_set)).sort_by("key")
+            sets = rows.filter(is_set).select(["key", "items"])
+            shuffled, counts = _shuffle(baskets["items"].combine_chunks(), sets["items"].to_pylist(), numbers, random)
+            counted = sets.append_column("counts", pa.array(list(counts), pa.list_(pa.int64())))
+            counted = counted.append_column("variance", pa.array(counts.var(axis=1, ddof=1)))
+            last_copy = pa.table({"key": baskets["key"], "items": shuffled})
+            return pa.concat_tables([counted, last_copy], promote_options="default")
+
+        return shuffle_block
+
+
+def _shuffle(
+    baskets: pa.ListArray, itemsets: list[list], numbers: np.ndarray, random: np.random.Generator
+) -> tuple[pa.ListArray, np.ndarray]:
+    """Take the baskets through the shuffles with these numbers; return them and ``counts[set, shuffle]``."""
+    entries = baskets.flatten().dictionary_encode()
+    items, owners = entries.indices.to_numpy(), baskets.value_parent_indices().to_numpy().copy()
     # Shorter sets repeat members. An item that the block lacks gets the last row, which stays empty.
-    codes = {name: code for code, name in enumerate(names)}
-    longest = max(map(len, itemsets))
-    members = np.array([np.resize([codes.get(name, -1) for name in one], longest) for one in itemsets])
-    holds = np.zeros((len(names) + 1, len(baskets)), dtype=bool)
+    codes = {name: code for code, name in enumerate(entries.dictionary.to_pylist())}
+    longest = max(map(len, itemsets), default=0)
+    members = np.array([[codes.get(name, -1) for name in (one * longest)[:longest]] for one in itemsets])
+    holds = np.zeros((len(codes) + 1, len(baskets)), dtype=bool)
     holds[items, owners] = True
 
-    counts = np.empty((len(itemsets), shuffles), dtype=np.int64)
-    for shuffle in range(shuffles):
-        for _ in range(TRADES_PER_SHUFFLE if shuffle else WARM_UP_TRADES):
+    counts = np.empty((len(itemsets), len(numbers)), dtype=np.int64)
+    for step, number in enumerate(numbers):
+        for _ in range(TRADES_PER_SHUFFLE if number else WARM_UP_TRADES):
             _trade(holds, items, owners, random)
-        together = np.bitwise_and.reduce(np.packbits(holds, axis=1)[members], axis=1)
-        counts[:, shuffle] = np.bitwise_count(together).sum(axis=1)
-    return pd.DataFrame({"counts": list(counts), "variance": counts.var(axis=1, ddof=1)}).reset_index(names="position")
+        bits = np.packbits(holds, axis=1)
+        for first in range(0, len(itemsets), SETS_PER_STEP):
+            some = slice(first, first + SETS_PER_STEP)
+            counts[some, step] = np.bitwise_count(np.bitwise_and.reduce(bits[members[some]], axis=1)).sum(axis=1)
+    by_owner = baskets.flatten().take(np.argsort(owners, kind="stable"))
+    return pa.ListArray.from_arrays(baskets.offsets, by_owner, baskets.type), counts
 
 
 def _trade(holds: np.ndarray, items: np.ndarray, owners: np.ndarray, random: np.random.Generator) -> None:

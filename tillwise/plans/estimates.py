@@ -11,7 +11,7 @@ from tillwise.functions.tokens import itemset_text, tagged_leaves
 from tillwise.operators.baskets import Baskets, distinct_lines
 from tillwise.operators.growth import fastest_growing, growth_rates
 from tillwise.operators.itemsets import frequent_itemsets
-from tillwise.operators.resampling import bootstrap, critical_z_score, shuffled_counts
+from tillwise.operators.resampling import Shuffling, bootstrap
 from tillwise.operators.sketches import heavy_pairs, similar_pairs
 from tillwise.operators.stored import checkpointed, store
 from tillwise.operators.subsets import vocabulary_of
@@ -143,6 +143,8 @@ def itemset_randomisation_test(
     min_support: float = 0.005,
     min_count: int = 5,
     shuffles: int = 39,
+    deals: int = 3,
+    block_baskets: int = 5000,
     alpha: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:
@@ -151,15 +153,15 @@ def itemset_randomisation_test(
     Each set is counted again in shuffled baskets that keep both (Gionis et al. 2007). ``expected`` and
     ``z_score`` come from those counts, and ``p_value`` is the share of them, the real baskets included,
     that reach ``freq``. A set is ``beyond_chance`` if ``p_value`` is at most ``alpha`` and its z-score
-    also passes a test at ``alpha`` shared among all sets.
+    also passes a test at ``alpha`` shared among all sets. Baskets trade items in random blocks of about
+    ``block_baskets``, and are dealt to new blocks ``deals`` times.
     """
     rows = Shop(spark, data_dir).category_baskets().rows()
     baskets = Baskets.of(rows.select("order_id", tagged_leaves().alias("items")))
     sets = store(frequent_itemsets(baskets, min_support, min_count, max_length=3).where("size(items) > 1"))
-    # The taxonomy and the support threshold bound this list, whatever the number of baskets.
-    listed = sorted(row["items"] for row in sets.frame.collect())
-    counts = shuffled_counts(baskets, "order_id", listed, shuffles, seed)
-    min_z_score = critical_z_score(baskets, shuffles, alpha / max(sets.rows, 1))
+    shuffling = Shuffling(shuffles, deals, block_baskets, seed)
+    counts = shuffling.counts(baskets, "order_id", sets.frame)
+    min_z_score = shuffling.critical_z_score(baskets, alpha / max(sets.rows, 1))
     excess = F.col("freq") - F.col("expected")
     return (
         counts.withColumnRenamed("freq", "shuffled")
@@ -167,7 +169,7 @@ def itemset_randomisation_test(
         .groupBy(itemset_text("items").alias("itemsets"), "freq", "support")
         .agg(
             F.avg("shuffled").alias("expected"),
-            F.sqrt(F.max("variance")).alias("deviation"),
+            F.sqrt(F.avg("variance")).alias("deviation"),
             ((1 + F.count_if(F.col("shuffled") >= F.col("freq"))) / (1 + shuffles)).alias("p_value"),
         )
         .withColumn("z_score", F.try_divide(excess, "deviation"))
