@@ -12,8 +12,10 @@ from tests.shops import DAY, NOON, TICK
 from tests.support import assert_same_rows, frame_of
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.stored import BROADCAST_SETTING, store
+from tillwise.plans.cross_selling import emerging_product_pairs
 from tillwise.plans.shop import Shop
-from tillwise.plans.studies import REFUND_STUDY
+from tillwise.plans.studies import refund_study
+from tillwise.plans.trends import top_growing_products
 from tillwise.session import overridden
 from tillwise.sources.batch_tables import Ledger
 from tillwise.sources.files import Location
@@ -36,10 +38,40 @@ def test_lines_are_read_narrowly_and_merged_before_their_only_shuffle(spark, sma
     assert len(re.findall(r"\) Exchange\n", plan)) == 1
 
 
-def test_the_status_filter_reaches_the_scan_of_the_headers(spark, small_shop, plan_of):
-    plan = plan_of(REFUND_STUDY.baskets(Shop(spark, small_shop)).profiles("status"))
-    assert "In(status, [line_refunded,refunded])" in plan
-    assert "ReadSchema: struct<order_id:bigint,status:string>" in plan
+@pytest.fixture
+def steps_of(spark, small_shop, plan_of, monkeypatch):
+    """The plans of all that a job checkpoints, and of its result."""
+
+    def explained(job) -> list[str]:
+        steps, frame_type = [], type(spark.range(0))
+        checkpoint = frame_type.checkpoint
+        monkeypatch.setattr(frame_type, "checkpoint", lambda frame: steps.append(plan_of(frame)) or checkpoint(frame))
+        with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            steps.append(plan_of(job(spark, small_shop)))
+        return steps
+
+    return explained
+
+
+def test_the_status_filter_reaches_the_scan_of_the_headers(steps_of):
+    plans = "".join(steps_of(refund_study))
+    assert "In(status, [line_refunded,refunded])" in plans
+    assert "ReadSchema: struct<order_id:bigint,status:string>" in plans
+
+
+@pytest.mark.parametrize("job", [top_growing_products, emerging_product_pairs])
+def test_the_last_two_years_reach_the_scan_of_the_headers(steps_of, job):
+    scans = re.findall(r"order_headers.parquet\]\n(.*)", "".join(steps_of(job)))
+    assert scans and all("GreaterThanOrEqual(order_date," in scan and "LessThan(order_date," in scan for scan in scans)
+
+
+@pytest.mark.parametrize("job", [top_growing_products, emerging_product_pairs, refund_study])
+def test_the_lines_of_other_orders_are_dropped_before_any_shuffle(steps_of, job):
+    plans = [plan for plan in steps_of(job) if "order_lines.parquet" in plan]
+    for plan in plans:
+        before_the_shuffle = plan.split("order_lines.parquet")[1].split(") Exchange\n")[0]
+        assert "GreaterThanOrEqual(order_id," in before_the_shuffle and "LeftSemi" in before_the_shuffle
+    assert plans
 
 
 def test_a_stored_frame_is_broadcast_only_below_the_limit(spark, plan_of):

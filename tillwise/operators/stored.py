@@ -27,6 +27,11 @@ class Stored:
     size: int
     stats: Mapping[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the measured size allows a broadcast."""
+        return self.size <= int(self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
     @property
     def lookup(self) -> DataFrame:
         """The frame as the side of a join: broadcast if its measured size allows, else shuffled.
@@ -37,8 +42,7 @@ class Stored:
 
     def like(self, other: DataFrame) -> DataFrame:
         """The same choice for a frame that is known to be about as large as this one."""
-        limit = int(other.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return other.hint("broadcast" if self.size <= limit else "merge")
+        return other.hint("broadcast" if self.is_small else "merge")
 
     def where(self, condition: Column) -> Stored:
         """Some of the rows; ``rows`` and ``size`` become upper bounds."""

@@ -31,7 +31,8 @@ def basket_table_build(
     With ``month``, like ``2023-04`` or ``unknown``, only that folder is rebuilt.
     """
     table = output_folder(spark, output_dir, "basket_table") / "baskets"
-    baskets = Shop(spark, data_dir).category_baskets(None if month is None else _in_month(month))
+    shop = Shop(spark, data_dir)
+    baskets = shop.category_baskets() if month is None else shop.baskets_of(shop.orders(_in_month(month)))
     year_month = F.coalesce(month_label(month_number("order_date")), F.lit(UNKNOWN_MONTH))
     rows = baskets.rows().select(
         "order_id",

@@ -16,7 +16,7 @@ from tillwise.operators.pairs import both_ways, co_purchases, frequent_items, fr
 from tillwise.operators.rules import association_rules, fired_rules, single_consequent_rules, store_itemsets
 from tillwise.operators.stored import store
 from tillwise.plans.product_itemsets import PAIR_NAMES
-from tillwise.plans.shop import TRAINING_END, Shop, known, ordered_before
+from tillwise.plans.shop import TRAINING_END, Shop, known, ordered_before, ordered_within
 from tillwise.sources.reports import write_table
 from tillwise.sources.workspace import output_folder
 
@@ -149,11 +149,12 @@ def emerging_product_pairs(
 
     New and vanished pairs are included (Dong and Li 1999). The spans end on the latest basket's day.
     """
-    orders = Shop(spark, data_dir).orders_with_products(known("order_date"))
-    dated = store(orders.select("items", day_number("order_date").alias("day")), last_day=F.max("day"))
-    age = years_back(F.col("day"), dated.stats["last_day"])
+    shop = Shop(spark, data_dir)
+    last_day = _last_basket_day(shop)
+    age = years_back(day_number("order_date"), last_day)
     spans = {"freq_earlier": weight_if(age == 1), "freq_recent": weight_if(age == 0)}
-    baskets = Baskets.of(dated.frame.where(age <= 1).withColumns(spans), *spans)
+    orders = shop.orders(ordered_within(2 * 365, last_day)).withColumns(spans).select("order_id", *spans)
+    baskets = Baskets.of(shop.products_of(orders).drop("order_id"), *spans)
     was_frequent, is_frequent = (
         F.col(span) >= count_threshold(min_support, total, min_count) for span, total in baskets.totals.items()
     )
@@ -169,3 +170,11 @@ def emerging_product_pairs(
         .dropna(subset="direction")
         .withColumnsRenamed(PAIR_NAMES)
     )
+
+
+def _last_basket_day(shop: Shop) -> int | None:
+    """The last day on which an order has a product. The whole history is searched only if the last month has none."""
+    last_day = F.max(day_number("order_date"))
+    last_month = ordered_within(31, shop.table("order_headers").agg(last_day).first()[0])
+    found = shop.products_of(shop.orders(last_month).select("order_id", "order_date")).agg(last_day).first()[0]
+    return shop.orders_with_products().agg(last_day).first()[0] if found is None else found

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.tokens import category_tokens, tagged_leaves
 from tillwise.operators.baskets import Baskets, product_baskets
 from tillwise.operators.categories import Catalogue, CategoryBaskets
+from tillwise.operators.stored import Stored, store
 from tillwise.sources.tables import read_table
 
 # The statuses of an order that went back, as a whole or in some lines.
@@ -34,15 +35,34 @@ def ordered_before(day: str) -> Column:
     return F.col("order_date") < F.lit(day).cast("timestamp_ntz")
 
 
+def ordered_within(days: int, last_day: int | None) -> Column:
+    """The days that end on a day number, as a range that the Parquet scan can use; none without that day."""
+    end = F.date_from_unix_date(F.lit(last_day).cast("int") + 1)
+    first, after = (day.cast("timestamp_ntz") for day in (end - days, end))
+    return (F.col("order_date") >= first) & (F.col("order_date") < after)
+
+
 @dataclass(frozen=True)
 class Shop:
-    """The input tables in one folder. Conditions given as ``where`` reach the scan of the headers."""
+    """The input tables in one folder. Conditions given as ``where`` reach the scan of the headers.
+
+    A table's schema is checked when it is first used, and a wrong one raises a ``SchemaError``.
+    """
 
     spark: SparkSession
     data_dir: str
+    _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
+
+    def require(self, *names: str) -> Shop:
+        """Check tables now, for a job that starts to write before it has used them all."""
+        for name in names:
+            self.table(name)
+        return self
 
     @cached_property
     def catalogue(self) -> Catalogue:
@@ -55,11 +75,27 @@ class Shop:
 
     def category_baskets(self, where: Column | None = None) -> CategoryBaskets:
         """The orders that have a header and a categorised line, each with its distinct leaves."""
-        return self.baskets_of(self.orders(where))
+        return self.catalogue.baskets(self.table("order_lines"), "order_id").of_orders(self.orders(where))
 
     def baskets_of(self, orders: DataFrame) -> CategoryBaskets:
-        """The category baskets of some distinct orders, whose columns become their attributes."""
-        return self.catalogue.baskets(self.table("order_lines"), "order_id").of_orders(orders)
+        """The category baskets of a small part of the distinct orders, whose columns become their attributes."""
+        chosen, lines = self.lines_of(orders)
+        return self.catalogue.baskets(lines, "order_id").of_orders(chosen.frame)
+
+    def products_of(self, orders: DataFrame) -> DataFrame:
+        """Like ``orders_with_products``, for a small part of the distinct orders."""
+        chosen, lines = self.lines_of(orders)
+        return product_baskets(lines).join(chosen.lookup, "order_id")
+
+    def lines_of(self, orders: DataFrame) -> tuple[Stored, DataFrame]:
+        """Store some orders, and drop as many of the other orders' lines as can be dropped without a shuffle.
+
+        The range of their ids reaches the scan, and their ids filter the rest if they can be broadcast.
+        """
+        chosen = store(orders, lowest=F.min("order_id"), highest=F.max("order_id"))
+        in_range = F.col("order_id").between(chosen.stats["lowest"], chosen.stats["highest"])
+        lines = self.table("order_lines").where(in_range)
+        return chosen, lines.join(chosen.lookup, "order_id", "left_semi") if chosen.is_small else lines
 
     def dated_category_baskets(self) -> CategoryBaskets:
         return self.category_baskets(known("order_date"))

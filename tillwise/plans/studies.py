@@ -22,7 +22,7 @@ from tillwise.operators.stored import Stored, checkpointed
 from tillwise.plans.shop import Shop, is_refund, known
 from tillwise.sources import reports
 from tillwise.sources.files import Location
-from tillwise.sources.tables import check_tables, table_location
+from tillwise.sources.tables import table_location
 from tillwise.sources.workspace import output_folder
 
 STUDY_TABLES = ("order_headers", "order_lines", "products", "taxonomy")
@@ -62,7 +62,9 @@ class ItemsetStudy:
         return f"{self.file_prefix}_association_rules.csv"
 
     def baskets(self, shop: Shop) -> CategoryBaskets:
-        return shop.category_baskets(is_refund() if self.refunds_only else None)
+        if self.refunds_only:
+            return shop.baskets_of(shop.orders(is_refund()).select("order_id", "status"))
+        return shop.category_baskets()
 
     def itemsets(self, baskets: CategoryBaskets) -> DataFrame:
         if self.refunds_only:
@@ -195,8 +197,7 @@ def run_all_studies(spark: SparkSession, data_dir: str, output_dir: str | None =
     The lines are read once for all studies. A finished study leaves a note of the input it saw in
     ``_finished``, so a second start on the same input does only what is missing.
     """
-    check_tables(spark, data_dir, STUDY_TABLES)
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, data_dir).require(*STUDY_TABLES)
     folder = output_folder(spark, output_dir, "all_studies")
     seen_input = "\n".join(table_location(spark, data_dir, name).fingerprint() for name in STUDY_TABLES)
     listings = []

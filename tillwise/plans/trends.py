@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import relative_change
 from tillwise.functions.periods import day_number, month_label, month_number, quarter_label, quarter_number, years_back
 from tillwise.functions.tokens import parents, tagged_leaves
-from tillwise.operators.baskets import product_baskets, weight_if
+from tillwise.operators.baskets import weight_if
 from tillwise.operators.growth import change_over, earlier, fill_gaps, growth_rates, leaf_series
 from tillwise.operators.ordering import top_k, with_rank
 from tillwise.operators.seasonality import decompose, seasonal_indexes, weekday_scores
 from tillwise.operators.stored import store
-from tillwise.plans.shop import Shop, is_refund, known
+from tillwise.plans.shop import Shop, is_refund, known, ordered_within
 from tillwise.plans.studies import one_grain, order_counts
 
 
@@ -92,8 +92,7 @@ def top_growing_products(spark: SparkSession, data_dir: str, *, top: int = 3, mi
     last_day = shop.table("order_headers").agg(F.max(day_number("order_date"))).first()[0]
     age = years_back(day_number("order_date"), last_day)
     counts = (
-        product_baskets(shop.table("order_lines"))
-        .join(shop.orders(age <= 1), "order_id")
+        shop.products_of(shop.orders(ordered_within(2 * 365, last_day)).select("order_id", "order_date"))
         .withColumn("product_id", F.explode("items"))
         .groupBy("product_id")
         .agg(F.count_if(age == 1).alias("n_earlier"), F.count_if(age == 0).alias("n_recent"))

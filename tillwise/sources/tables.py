@@ -6,8 +6,6 @@ any column but the ids and ``received_at`` may be null, and rows with the same i
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,25 +44,25 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table with its declared schema, so that no job is spent on inferring one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name).path)
+    """The declared columns of a table, once ``checked`` has found them all."""
+    location = table_location(spark, data_dir, name)
+    if not location.exists():
+        raise SchemaError(f"unusable input: {location.path} is missing")
+    return checked(spark.read.parquet(location.path), name)
 
 
-def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Raise a ``SchemaError`` that lists every missing table, missing column and wrong type.
+def checked(table: DataFrame, name: str) -> DataFrame:
+    """Select the declared columns, or raise a ``SchemaError`` that lists every missing one and wrong type.
 
-    Spark reads a declared column that the files lack as null, which would give empty results silently.
+    Given a schema, Spark would read a column that the files lack as null, and results would be silently empty.
     """
-    problems = []
-    for name in names:
-        location = table_location(spark, data_dir, name)
-        if not location.exists():
-            problems.append(f"{name} is missing")
-            continue
-        found = dict(spark.read.parquet(location.path).dtypes)
-        for field in StructType.fromDDL(SCHEMAS[name]):
-            declared, actual = field.dataType.simpleString(), found.get(field.name, "missing")
-            if actual != declared:
-                problems.append(f"{name}.{field.name} is {actual}, expected {declared}")
+    found = dict(table.dtypes)
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    problems = [
+        f"{name}.{column} is {found.get(column, 'missing')}, expected {kind}"
+        for column, kind in declared.items()
+        if found.get(column) != kind
+    ]
     if problems:
-        raise SchemaError(f"unusable input in {data_dir}: " + "; ".join(problems))
+        raise SchemaError("unusable input: " + "; ".join(problems))
+    return table.select(*declared)
