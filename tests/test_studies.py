@@ -19,12 +19,14 @@ from tillwise import cli
 from tillwise.operators.rules import rules_from_supports
 from tillwise.plans.archive import itemset_file_import
 from tillwise.plans.baskets import basket_table_build, basket_table_studies
+from tillwise.plans.cross_selling import product_rules
 from tillwise.plans.quality import input_quality_report
 from tillwise.plans.studies import (
     CATEGORY_STUDY,
     GROWTH_FILE,
     PAYMENT_STUDY,
     REFUND_STUDY,
+    category_study,
     growth_top_json,
     refund_study,
     run_all_studies,
@@ -33,6 +35,7 @@ from tillwise.sources import reports
 from tillwise.sources.files import Location
 from tillwise.sources.tables import SchemaError
 from tillwise.sources.workspace import output_folder, work_folder
+from tillwise.streaming.orders import stream_basket_assembly
 
 RULE_HEADER = (
     "antecedents,consequents,antecedent support,consequent support,support,confidence,lift,representativity,"
@@ -151,6 +154,16 @@ def test_wrong_schemas_are_refused_before_anything_is_written(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("job", [category_study, basket_table_build, product_rules, stream_basket_assembly])
+def test_a_renamed_column_stops_a_job_and_leaves_earlier_files(spark, finished, tmp_path, job):
+    scanned = Path(four_orders(tmp_path), "order_lines.parquet")
+    pq.write_table(pq.read_table(scanned).rename_columns({"product_id": "article"}), scanned)
+    before = {path: path.stat().st_mtime_ns for path in finished.rglob("*")}
+    with pytest.raises(SchemaError, match="order_lines.product_id is missing"):
+        job(spark, str(tmp_path), str(finished))
+    assert before == {path: path.stat().st_mtime_ns for path in finished.rglob("*")}
+
+
 def test_rebuilding_a_month_of_the_basket_table_leaves_the_others(spark, tmp_path):
     out = str(tmp_path / "out")
     basket_table_build(spark, four_orders(tmp_path / "in"), out)

@@ -12,6 +12,7 @@ from tests.support import Stopped, assert_matches_sql, assert_same_rows
 from tillwise.crosscheck import sql_for
 from tillwise.plans.ingest import ReceiptTables, receipt_feed_ingest
 from tillwise.plans.shop import Shop
+from tillwise.plans.studies import category_study
 from tillwise.plans.upkeep import category_study_incremental, order_status_merge, refund_study_refresh
 from tillwise.sources.batch_tables import BatchTable
 from tillwise.sources.files import Location
@@ -57,9 +58,15 @@ def deliver(inbox: Path, name: str, rows) -> None:
         (order_status_merge, "orders", 2),
         (category_study_incremental, "counts", 2023),
         (receipt_feed_ingest, "quarantine", 0),
-        (stream_basket_assembly, "baskets", 2),
+        (stream_basket_assembly, "baskets_versions", 2),
         (stream_refund_supports, "counts", 2),
         (stream_seasonal_counts, "counts", 3),
+        (stream_category_itemsets, "itemsets", 2),
+        (stream_sliding_pairs, "windows", 2),
+        (stream_trending_leaves, "rankings_versions", 2),
+        (stream_cart_suggestions, "suggestions", 2),
+        (stream_refund_matching, "matches", 2),
+        (stream_receipt_payment_counts, "counts", 2),
     ],
 )
 def test_a_stopped_job_goes_on_where_it_was(spark, odd_shop, tmp_path, monkeypatch, job, table, batch):
@@ -93,20 +100,51 @@ def test_arrival_order_and_copies_in_other_batches_do_not_matter(spark, odd_shop
     assert_matches_sql(result, odd_shop, sql_for(job))
 
 
-def test_a_basket_is_assembled_across_batches_and_late_lines_are_set_aside(spark, tmp_path):
-    job = BasketAssembly(Shop(spark, str(tmp_path)), Location(spark, str(tmp_path / "out")))
+def test_a_basket_is_assembled_across_batches_and_late_lines_are_set_aside(spark, tmp_path, monkeypatch):
     deliveries = [
         ([header(1)], lines(1, [TEA]) + lines(2, [HONEY]) + lines(3, [HOSE])),
         ([header(2, received=NOON + DAY), header(1)], lines(1, [TEA]) + lines(1, [LAMP, TEA], NOON + DAY, first=2)),
         ([header(3, received=NOON + 9 * DAY)], lines(1, [HOSE], NOON + 9 * DAY, first=4)),
+        ([header(4, received=NOON - 90 * DAY)], lines(4, [TEA], NOON - 90 * DAY) + lines(5, [TEA], NOON - 90 * DAY)),
     ]
-    for headers, scanned in deliveries:
+    set_aside = [[(2, 1), (3, 1)], [(3, 1)], [(3, 1), (1, 4)], [(3, 1), (1, 4), (5, 1)]]
+
+    def catch_up():
+        return stream_basket_assembly(spark, str(tmp_path), str(tmp_path / "out"), inbox=str(tmp_path / "inbox"))
+
+    for batch, (headers, scanned) in enumerate(deliveries, 1):
         arrived = write_shop(tmp_path / "arrived", order_headers=headers, order_lines=scanned)
-        for name in job.streams:
-            deliver(Path(job.inbox.path), name, pq.read_table(Path(arrived, f"{name}.parquet")))
-        job.catch_up()
-    assert_same_rows(job.result().collect(), [(1, NOON, 3, [TEA, LAMP]), (2, NOON, 1, [HONEY])])
-    assert_same_rows(job.close().select("order_id", "line_no").collect(), [(1, 4), (3, 1)])
+        for name in BasketAssembly.streams:
+            deliver(tmp_path / "inbox", name, pq.read_table(Path(arrived, f"{name}.parquet")))
+        if batch == 2:
+            stop_once(monkeypatch, "baskets", 1)
+            with pytest.raises(Exception, match="stopped by the test"):
+                catch_up()
+        result = catch_up()
+        found = spark.read.parquet(str(tmp_path / "out" / "set_aside")).select("order_id", "line_no")
+        assert_same_rows(found.collect(), set_aside[batch - 1])
+    expected = [(1, NOON, 3, [TEA, LAMP]), (2, NOON, 1, [HONEY]), (4, NOON, 1, [TEA])]
+    assert_same_rows(result.collect(), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "baskets")).drop("batch").collect(), expected)
+
+
+def test_a_second_run_takes_in_what_earlier_years_have_gained(spark, tmp_path):
+    def shop_with(orders):
+        headers = [header(order, NOON + years * 366 * DAY) for order, (years, _) in enumerate(orders)]
+        scanned = [line for own, (_, bought) in zip(headers, orders) for line in lines(own[0], bought, own[-1])]
+        return write_shop(tmp_path / "in", order_headers=headers, order_lines=scanned, **CATALOGUE)
+
+    orders = [(-1, [TEA]), (0, [TEA, HONEY]), (1, [LAMP])]
+    category_study_incremental(spark, shop_with(orders), str(tmp_path / "study"))
+    stream_seasonal_counts(spark, str(tmp_path / "in"), str(tmp_path / "stream"))
+    first_year = tmp_path / "study" / "counts" / "batch=2022" / "_SUCCESS"
+    written_at, shop = first_year.stat().st_mtime_ns, shop_with([*orders, (0, [HOSE])])
+
+    loads = category_study_incremental(spark, shop, str(tmp_path / "study"))
+    assert_same_rows(loads.where("load_year = 2024").drop("load_year").collect(), category_study(spark, shop).collect())
+    assert first_year.stat().st_mtime_ns == written_at
+    replayed = stream_seasonal_counts(spark, shop, str(tmp_path / "stream")).where("grain = 'year_month'")
+    assert dict(replayed.select("period", "n_orders").collect()) == {"2022-05": 1, "2023-06": 2, "2024-06": 1}
 
 
 def test_untimely_checkouts_are_set_aside(spark, tmp_path):
@@ -132,7 +170,8 @@ def test_a_later_load_corrects_receipts_and_a_repeated_one_changes_nothing(spark
     assert found == {1: "superseded", 2: "malformed", 3: "loaded", 4: "loaded", 5: "superseded"}
     tables = ReceiptTables(Location(spark, str(out)))
     assert tables.messages.batches() == [0, 1]
-    assert_same_rows(tables.lines.read().collect(), [("R1", 1, "other", 1, None), ("R2", 1, "K-tea", 1, TEA)])
+    current_lines = spark.read.parquet(str(out / "receipt_lines")).drop("batch")
+    assert_same_rows(current_lines.collect(), [("R1", 1, "other", 1, None), ("R2", 1, "K-tea", 1, TEA)])
     assert_same_rows(tables.quarantine.read().collect(), [(2, NOON, "till offline", "malformed")])
 
 
@@ -158,16 +197,21 @@ def test_changes_that_cannot_be_applied_are_set_aside_once(spark, tmp_path):
     assert_same_rows(set_aside.collect(), [(2, "no_status"), (3, "unknown_order")])
 
 
-def test_refresh_inserts_updates_and_deletes_stored_sets(spark, tmp_path):
+def test_refresh_inserts_updates_and_deletes_stored_sets_and_leaves_the_others(spark, tmp_path):
     shop = write_shop(
         tmp_path / "in",
-        order_headers=[header(1, status="refunded"), header(2), header(3)],
-        order_lines=lines(1, [TEA]) + lines(2, [HOSE]) + lines(3, [HOSE]),
+        order_headers=[header(1, status="refunded"), header(2), header(3), header(4, status="line_refunded")],
+        order_lines=lines(1, [TEA]) + lines(2, [HOSE]) + lines(3, [HOSE]) + lines(4, [HONEY]),
         status_changes=[(order, order, "paid" if order == 1 else "refunded", NOON, NOON) for order in (1, 2, 3)],
         **CATALOGUE,
     )
-    refund_study_refresh(spark, shop, str(tmp_path))
-    versions = spark.read.parquet(str(tmp_path / "refund_itemsets"))
-    before, after = (dict(versions.where(f"batch = {batch}").drop("batch").collect()) for batch in (0, 1))
-    assert before == {"STATUS_refunded": 1, "tea": 1, "STATUS_refunded, tea": 1}
-    assert after == {"STATUS_refunded": 2, "hoses": 2, "STATUS_refunded, hoses": 2}
+    for _ in range(2):
+        refund_study_refresh(spark, shop, str(tmp_path))
+    versions = spark.read.parquet(str(tmp_path / "refund_itemsets_versions"))
+    before, merged, again = (dict(versions.where(f"batch = {batch}").drop("batch").collect()) for batch in range(3))
+    unchanged = {"STATUS_line_refunded": 1, "honey": 1, "STATUS_line_refunded, honey": 1}
+    changed = {"STATUS_refunded": 2, "hoses": 2, "STATUS_refunded, hoses": 2}
+    assert before == {"STATUS_refunded": 1, "tea": 1, "STATUS_refunded, tea": 1} | unchanged
+    assert (merged, again) == (changed | {"tea": None, "STATUS_refunded, tea": None}, {})
+    current = spark.read.parquet(str(tmp_path / "refund_itemsets")).drop("batch")
+    assert_same_rows(current.collect(), (changed | unchanged).items())

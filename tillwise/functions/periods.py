@@ -69,8 +69,3 @@ def epoch_micros(time: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a local time."""
     seconds = (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(20, 6)")
     return (seconds * 1_000_000).cast("bigint")
-
-
-def as_instant(time: Column) -> Column:
-    """A local time read as UTC. Watermarks need an instant, and UTC has no clock changes."""
-    return F.timestamp_micros(epoch_micros(time))

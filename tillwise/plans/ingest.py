@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.ordering import last_per_key, superseding
 from tillwise.operators.stored import checkpointed, spread, store
 from tillwise.plans.shop import Shop
-from tillwise.sources.batch_tables import BatchTable, KeyedTable, Ledger
+from tillwise.sources.batch_tables import BatchTable, Ledger, PublishedTable
 from tillwise.sources.files import Location
 from tillwise.sources.receipts import VERSION_ORDER, parse_receipts
 from tillwise.sources.workspace import output_folder
@@ -21,12 +21,12 @@ class ReceiptTables:
         message = "message_id bigint, received_at timestamp_ntz"
         self.messages = Ledger(folder / "messages", f"{message}, receipt_no string, rejection string", "message_id")
         self.quarantine = BatchTable(folder / "quarantine", f"{message}, payload string, rejection string")
-        self.headers = KeyedTable(
+        self.headers = PublishedTable(
             folder / "receipt_headers",
             f"receipt_no string, {message}, order_date timestamp_ntz, payment string, status string",
             "receipt_no",
         )
-        self.lines = KeyedTable(
+        self.lines = PublishedTable(
             folder / "receipt_lines",
             "receipt_no string, line_no int, sku string, quantity int, product_id bigint",
             "receipt_no",

@@ -15,7 +15,7 @@ from tillwise.operators.stored import checkpointed, store
 from tillwise.operators.subsets import count_subsets
 from tillwise.plans.shop import CHANGE_ORDER, Shop, is_refund, known
 from tillwise.plans.studies import CATEGORY_STUDY, REFUND_STUDY
-from tillwise.sources.batch_tables import BatchTable, CountTable, KeyedTable, Ledger, SnapshotTable
+from tillwise.sources.batch_tables import BatchTable, CountTable, KeyedTable, Ledger, PublishedTable
 from tillwise.sources.files import Location
 from tillwise.sources.tables import SCHEMAS
 from tillwise.sources.workspace import output_folder
@@ -66,7 +66,8 @@ class IncrementalCategoryStudy:
     """The category study, kept current load by load. Load numbers rise but need not be consecutive.
 
     ``orders`` holds what is known of each order, also of one whose header has not come yet. ``counts``
-    holds the count of every set, however rare, since any of them may become frequent later.
+    holds the count of every set, however rare, since any of them may become frequent later. ``consumed``
+    has a note of the input of each finished load.
     """
 
     def __init__(self, folder: Location, catalogue: Catalogue):
@@ -77,11 +78,18 @@ class IncrementalCategoryStudy:
             "order_id",
         )
         self.counts = CountTable(folder / "counts", "items array<string>")
+        self.consumed = folder / "consumed"
 
-    def apply(self, load: int, headers: DataFrame, lines: DataFrame) -> None:
-        """Take back the baskets that the load changes and count them anew. A finished load is skipped."""
-        if load < self.counts.next_batch():
+    def apply(self, load: int, headers: DataFrame, lines: DataFrame, fingerprint: str) -> None:
+        """Take back the baskets that the load changes and count them anew.
+
+        ``fingerprint`` describes the input of this load and of all before it. A load that was finished with
+        the same one is skipped; with another, it is done again from the state before it.
+        """
+        note = self.consumed / str(load)
+        if note.exists() and note.read_text() == fingerprint:
             return
+        note.write_text("unfinished")
         changed = self.orders.write(self._changed_orders(load, headers, lines), load)
         corrections = changed.where("has_header").selectExpr(
             "stack(2, items, 1L, counted_before, -1L) AS (items, freq)"
@@ -89,6 +97,7 @@ class IncrementalCategoryStudy:
         baskets = merge_equal(corrections.where("size(items) > 0")).where("freq != 0")
         changes = count_subsets(baskets, CATEGORY_STUDY.max_length, among=self.catalogue.tokens, with_empty=True)
         self.counts.add(changes, load)
+        note.write_text(fingerprint)
 
     def history(self, min_support: float) -> DataFrame:
         """``(batch, items, freq, n_baskets, support)``: the frequent sets as they were after each load."""
@@ -117,7 +126,7 @@ def order_status_merge(
     Changes without a status or a known order go to ``set_aside``. A later start on the same folder
     merges only what is still missing.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, data_dir).require("status_changes")
     statuses = OrderStatuses(output_folder(spark, output_dir, "order_statuses"))
     statuses.start(shop.orders())
     pending = store(statuses.pending(shop.table("status_changes")))
@@ -137,15 +146,18 @@ def category_study_incremental(
 ) -> DataFrame:
     """Feed the category study one year of arrivals at a time, and list the frequent sets after each.
 
-    A line waits for its header, and a late line corrects a basket that was counted before. A year is loaded
-    once; for shorter loads, call ``IncrementalCategoryStudy.apply`` with numbers of your own.
+    A line waits for its header, and a late line corrects a basket that was counted before. A later start on
+    the same folder goes back to the first year that has gained rows, usually the one still running. For shorter
+    loads, call ``IncrementalCategoryStudy.apply`` with numbers of your own.
     """
     shop = Shop(spark, data_dir)
     study = IncrementalCategoryStudy(output_folder(spark, output_dir, "incremental_study"), shop.catalogue)
     headers, lines = shop.table("order_headers"), shop.table("order_lines")
-    years = headers.select(F.year("received_at")).union(lines.select(F.year("received_at"))).distinct()
-    for (year,) in sorted(years.collect()):
-        study.apply(year, headers.where(_received_in(year)), lines.where(_received_in(year)))
+    years = headers.select(F.year("received_at").alias("year")).union(lines.select(F.year("received_at")))
+    received = 0
+    for year, count in sorted(years.groupBy("year").count().collect()):
+        received += count
+        study.apply(year, headers.where(_received_in(year)), lines.where(_received_in(year)), f"{received} rows")
     return study.history(min_support).select(
         F.col("batch").cast("int").alias("load_year"), itemset_text("items").alias("itemsets"), "freq", "support"
     )
@@ -160,8 +172,9 @@ def refund_study_refresh(
 ) -> DataFrame:
     """Bring the stored refund itemsets up to date with the status changes; show what that changed.
 
-    The table ``refund_itemsets`` starts as the study of the headers' statuses and gets a new version.
-    Both states are counted in the same passes, so a set has its true count also where it is rare.
+    The table ``refund_itemsets`` starts as the study of the headers' statuses. The merge writes only the
+    sets to insert, update or delete. Both states are counted in the same passes, so a set has its true
+    count also where it is rare.
     """
     baskets = _refund_baskets_in_both_states(Shop(spark, data_dir))
     was_frequent, is_frequent = (
@@ -174,11 +187,13 @@ def refund_study_refresh(
     )
 
     folder = output_folder(spark, output_dir, "refund_refresh")
-    table = SnapshotTable(folder / "refund_itemsets", "itemsets string, freq bigint")
-    if not table.batches():
+    table = PublishedTable(folder / "refund_itemsets", "itemsets string, freq bigint", "itemsets", "freq IS NOT NULL")
+    if not table.current.batches():
         table.write(changes.where(was_frequent).withColumnRenamed("freq_before", "freq"), 0)
-    merged = table.read().join(changes, "itemsets", "full").where(F.col("outcome").isin("added", "kept"))
-    table.write(merged.withColumn("freq", F.col("freq_after")), table.next_batch())
+    batch = table.current.next_batch()
+    wanted = changes.where(is_frequent).selectExpr("itemsets", "freq_after AS freq")
+    merged = table.read(batch).withColumnRenamed("freq", "stored").join(wanted, "itemsets", "full")
+    table.write(merged.where("freq IS DISTINCT FROM stored"), batch)
     return changes
 
 

@@ -3,7 +3,7 @@
 Each batch is an ordinary Parquet write to the folder ``batch=<number>``, and counts once Spark has left
 its ``_SUCCESS`` mark there. While a job works on batch *n* it reads only batches ``before`` *n*. A batch
 that is cut short or delivered again therefore starts from the same state and replaces its own folders,
-and nothing is lost or counted twice. No batch rewrites the rows of another.
+and nothing is lost or counted twice. No batch rewrites what another batch may read.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,8 +49,8 @@ class BatchTable:
     def read(self, before: int | None = None) -> DataFrame:
         return self.history(self.batches(before)).drop("batch")
 
-    def near(self, rows: DataFrame, column: str, before: int | None = None) -> DataFrame:
-        """The ``history`` within the span of values that the rows have in a column.
+    def near(self, rows: DataFrame, column: str, before: int | None = None, slack: Column | None = None) -> DataFrame:
+        """The ``history`` within the span of values that the rows have in a column, give or take ``slack``.
 
         The span reaches the Parquet scan, which skips the files and row groups outside it.
         """
@@ -59,6 +59,8 @@ class BatchTable:
             return self.history(batches)
         span = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
         low, high = (F.lit(end).cast(self.schema[column].dataType) for end in span)
+        if slack is not None:
+            low, high = low - slack, high + slack
         return self.history(batches).where(F.col(column).between(low, high))
 
     def history(self, batches: Sequence[int]) -> DataFrame:
@@ -73,9 +75,9 @@ class BatchTable:
 class Ledger(BatchTable):
     """The events that have been taken in, each once, whenever and however often they were delivered."""
 
-    def __init__(self, location: Location, schema: str, key: str):
+    def __init__(self, location: Location, schema: str, *key: str):
         super().__init__(location, schema)
-        self.key = key
+        self.key = list(key)
 
     def unseen(self, events: DataFrame, before: int | None = None) -> DataFrame:
         """The distinct events that no earlier batch has.
@@ -84,7 +86,7 @@ class Ledger(BatchTable):
         Unlike a streaming ``dropDuplicates`` without a watermark, this keeps no ever-growing state.
         """
         earlier = self.near(events, "received_at", before).select(self.key)
-        return events.dropDuplicates([self.key]).join(earlier, self.key, "left_anti")
+        return events.dropDuplicates(self.key).join(earlier, self.key, "left_anti")
 
     def admit(self, events: DataFrame, batch: int) -> DataFrame:
         """Record the unseen events as this batch and return them."""
@@ -114,6 +116,31 @@ class KeyedTable(BatchTable):
         return versions.select(*self.schema.names)
 
 
+class PublishedTable(KeyedTable):
+    """A keyed table for plain Parquet readers, who find only the current rows in its folder.
+
+    The job itself works on all versions, in ``<name>_versions``. After each batch, the published folders
+    that lose a key are copied from there again. A row that is not ``live`` deletes its key.
+    """
+
+    def __init__(self, location: Location, schema: str, key: str, live: str = "true"):
+        super().__init__(location.parent / f"{location.name}_versions", schema, key)
+        self.current = BatchTable(location, schema)
+        self.live = live
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        written = super().write(rows, batch)
+        replaced = self.near(written, self.key, batch).join(written, self.key, "left_semi")
+        for (stale,) in replaced.groupBy(self.key).agg(F.max("batch")).drop(self.key).distinct().collect():
+            later = self.history([number for number in self.batches(batch + 1) if number > stale])
+            self.current.write(self.history([stale]).where(self.live).join(later, self.key, "left_anti"), stale)
+        self.current.write(written.where(self.live), batch)
+        return written
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        return super().read(before, keys).where(self.live)
+
+
 class SnapshotTable(BatchTable):
     """A small table that every batch writes anew; its rows are those of the last batch."""
 

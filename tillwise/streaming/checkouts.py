@@ -18,7 +18,7 @@ from tillwise.operators.pairs import both_ways, co_purchases
 from tillwise.operators.subsets import count_subsets
 from tillwise.plans.shop import Shop, known
 from tillwise.plans.studies import CATEGORY_STUDY, itemset_listing
-from tillwise.sources.batch_tables import BatchTable, CountTable, KeyedTable, Ledger, SnapshotTable
+from tillwise.sources.batch_tables import BatchTable, CountTable, KeyedTable, Ledger, PublishedTable, SnapshotTable
 from tillwise.sources.tables import SCHEMAS
 from tillwise.streaming.job import StreamJob
 
@@ -27,6 +27,7 @@ class CheckoutJob(StreamJob):
     """A job that sees each checkout once, however its copies are spread over the batches."""
 
     streams = ("web_checkouts",)
+    tables = ("products", "taxonomy")
 
     @cached_property
     def checkouts(self) -> Ledger:
@@ -108,9 +109,9 @@ class TrendingLeaves(CheckoutJob):
         return CountTable(self.folder / "counts", "leaf string, period int", ["n_baskets"])
 
     @cached_property
-    def rankings(self) -> KeyedTable:
+    def rankings(self) -> PublishedTable:
         schema = "year_month string, rank_no int, leaf string, n_baskets bigint, n_previous bigint, growth_rate double"
-        return KeyedTable(self.folder / "rankings", schema, "year_month")
+        return PublishedTable(self.folder / "rankings", schema, "year_month")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         dated = self.checkouts.admit(rows, batch).where(known("checkout_at"))
@@ -133,6 +134,7 @@ class TrendingLeaves(CheckoutJob):
 class CartSuggestions(CheckoutJob):
     """One suggested product for each checkout, from product-to-product rules of the store orders."""
 
+    tables = ("products", "taxonomy", "order_lines")
     MIN_SUPPORT = 0.0005
     MIN_COUNT = 5
     MIN_CONFIDENCE = 0.3

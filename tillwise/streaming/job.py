@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from typing import ClassVar
@@ -11,12 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.ordering import arrival_slice
 from tillwise.plans.shop import Shop
-from tillwise.session import overridden
+from tillwise.session import task_count
 from tillwise.sources.batch_tables import MARK_SUCCESS
 from tillwise.sources.files import Location
-from tillwise.sources.tables import SCHEMAS
+from tillwise.sources.tables import SCHEMAS, checked, table_location
 from tillwise.sources.workspace import output_folder
 
+# A backlog is worked off in batches of about this many bytes of files per task.
+BATCH_BYTES_PER_TASK = 128 << 20
+
 
 class StreamJob(ABC):
     """Follows the Parquet files that appear in ``<inbox>/<table>`` and keeps its tables in ``folder``.
@@ -25,7 +29,9 @@ class StreamJob(ABC):
     often it is run on a batch. Together that makes a restart exact, wherever the job was stopped.
     """
 
+    # The tables that the job follows, and those that it only looks things up in.
     streams: ClassVar[Sequence[str]]
+    tables: ClassVar[Sequence[str]] = ()
 
     def __init__(self, shop: Shop, folder: Location, inbox: Location | None = None):
         self.shop = shop
@@ -43,17 +49,16 @@ class StreamJob(ABC):
         return job.result()
 
     def source(self, table: str) -> DataFrame:
+        """The stream of a table's files. The schema of those that are there already is checked."""
+        self._arrived(table)
         reader = self.shop.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("recursiveFileLookup", "true").parquet((self.inbox / table).path)
+        reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(self.shop.spark))
+        return reader.parquet((self.inbox / table).path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """The streaming frame whose batches go to ``apply``."""
         return self.source(self.streams[0])
 
-    def settings(self) -> dict[str, str]:
-        """Session settings that the query takes over when it starts."""
-        return {}
-
     def deliveries(self) -> int:
         """Into how many parts the history is cut for a replay."""
         return 3
@@ -71,10 +76,10 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="5 minutes"``."""
+        self.shop.require(*self.tables)
         self.prepare()
         writer = self.stream().writeStream.foreachBatch(lambda rows, number: self.apply(rows, number + 1))
-        with overridden(self.shop.spark, self.settings()):
-            return writer.trigger(**trigger).start(checkpointLocation=(self.folder / "checkpoint").path)
+        return writer.trigger(**trigger).start(checkpointLocation=(self.folder / "checkpoint").path)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -82,25 +87,39 @@ class StreamJob(ABC):
 
     def replay(self) -> None:
         """Feed the shop's stored events through the job, restarting it from its checkpoint each time."""
+        self.shop.require(*self.streams, *self.tables)
         for _ in self._deliver_history():
             self.catch_up()
 
     def _deliver_history(self) -> Iterator[None]:
         """Move the stored events into the inbox in order of ``received_at``, pausing after each delivery.
 
-        The events are cut up once. After a stop, only the deliveries that are left are moved; if none
-        is left there is still one pause, for the last may not have been processed.
+        Whenever a table's files have changed, the events that the inbox lacks are cut into deliveries. After
+        a stop, only the deliveries that are left are moved; if none is left there is still one pause, for
+        the last may not have been processed.
         """
-        waiting = self.folder / "undelivered"
-        uncut = [table for table in self.streams if not (waiting / table / "_SUCCESS").exists()]
-        delivery = arrival_slice(self.shop.table(self.streams[0]), self.deliveries()) if uncut else None
-        for table in uncut:
+        waiting, delivery = self.folder / "undelivered", None
+        for table in self.streams:
+            fingerprint = table_location(self.shop.spark, self.shop.data_dir, table).fingerprint()
+            cut = waiting / table / hashlib.sha256(fingerprint.encode()).hexdigest()[:16]
+            if (cut / "_SUCCESS").exists():
+                continue
+            events, arrived = self.shop.table(table), self._arrived(table)
+            events = events if arrived is None else events.subtract(arrived)
+            delivery = arrival_slice(events, self.deliveries()) if delivery is None else delivery
             (self.inbox / table).make_folder()
-            writer = self.shop.table(table).withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.options(**MARK_SUCCESS).mode("overwrite").parquet((waiting / table).path)
-        left = waiting.glob("*/delivery=*")
+            writer = events.withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.options(**MARK_SUCCESS).mode("overwrite").parquet(cut.path)
+        left = [part for mark in waiting.glob("*/*/_SUCCESS") for part in mark.parent.glob("delivery=*")]
         for number in sorted({part.partition_number for part in left}) or [None]:
             for part in left:
                 if part.partition_number == number:
-                    part.move_to(self.inbox / part.parent.name / f"{number:06d}")
+                    part.move_to(self.inbox / part.parent.parent.name / f"{part.parent.name}-{number:06d}")
             yield
+
+    def _arrived(self, table: str) -> DataFrame | None:
+        """All rows in a table's inbox, or None if it has no files yet."""
+        folder = self.inbox / table
+        if not folder.glob("[^_.]*"):
+            return None
+        return checked(self.shop.spark.read.parquet(folder.path, recursiveFileLookup=True), table)

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.periods import as_instant, hours
+from tillwise.functions.periods import hours
 from tillwise.functions.tokens import as_set
 from tillwise.operators.seasonality import calendar_counts
 from tillwise.plans.shop import Shop
-from tillwise.session import task_count
-from tillwise.sources.batch_tables import BatchTable, CountTable, KeyedTable, Ledger
-from tillwise.sources.reports import write_table
+from tillwise.sources.batch_tables import BatchTable, CountTable, Ledger, PublishedTable
 from tillwise.sources.tables import SCHEMAS
 from tillwise.streaming.job import StreamJob
 
@@ -46,55 +43,70 @@ class SeasonalCounts(StreamJob):
 
 
 class BasketAssembly(StreamJob):
-    """Joins the stream of lines to the stream of headers, whichever comes first.
+    """Joins the stream of lines to the stream of headers, whichever comes first and in whatever order.
 
-    Files must arrive in order of ``received_at``, give or take ``DISORDER``. Watermarks then let Spark
-    forget a row about two days after its arrival, so the state follows the rate of orders and not their
-    history. The lines of one order are dealt to ``LANES`` keys, so a huge order is shared among tasks.
+    A line and its header meet in the batch that brings the later of them. They are at most a day apart in
+    ``received_at``, so a batch searches only that stretch of the other side. After every batch, each line so
+    far is either in its order's row of ``baskets`` or in ``set_aside``, until a header claims it.
     """
 
     streams = ("order_headers", "order_lines")
-    DISORDER = "1 day"
-    LANES = 4
-    # All lines of a batch pass through the state, so a replay gives each task at most this many at a time.
-    LINES_PER_TASK = 100_000
 
     @cached_property
-    def lines(self) -> BatchTable:
-        """Every line whose wait is over, and whether a header was ``on_time`` for it."""
-        return BatchTable(self.folder / "lines", SCHEMAS["order_lines"] + ", order_date timestamp_ntz, on_time boolean")
+    def headers(self) -> Ledger:
+        schema = "order_id bigint, order_date timestamp_ntz, received_at timestamp_ntz"
+        return Ledger(self.folder / "headers", schema, "order_id")
 
     @cached_property
-    def baskets(self) -> KeyedTable:
-        schema = "order_id bigint, order_date timestamp_ntz, n_lines bigint, product_ids array<bigint>"
-        return KeyedTable(self.folder / "baskets", schema, "order_id")
+    def lines(self) -> Ledger:
+        """Every line, and whether it was ``on_time`` for a header that had come by then."""
+        schema = SCHEMAS["order_lines"] + ", order_date timestamp_ntz, on_time boolean"
+        return Ledger(self.folder / "lines", schema, "order_id", "line_no")
 
-    def settings(self) -> dict[str, str]:
-        return {
-            # A batch without data would only evict state, which the next batch does as well.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            "spark.sql.shuffle.partitions": str(task_count(self.shop.spark)),
-        }
+    @cached_property
+    def claimed(self) -> BatchTable:
+        """The lines that were set aside in the batch ``waiting_since``, and whose header came later."""
+        schema = "order_id bigint, line_no int, product_id bigint, order_date timestamp_ntz, waiting_since bigint"
+        return BatchTable(self.folder / "claimed", schema)
 
-    def deliveries(self) -> int:
-        lines_at_a_time = self.LINES_PER_TASK * task_count(self.shop.spark)
-        return max(super().deliveries(), math.ceil(self.shop.table("order_lines").count() / lines_at_a_time))
+    @cached_property
+    def baskets(self) -> PublishedTable:
+        schema = "order_id bigint, order_date timestamp_ntz, n_lines bigint, product_ids array<bigint>"
+        return PublishedTable(self.folder / "baskets", schema, "order_id")
+
+    @cached_property
+    def set_aside(self) -> BatchTable:
+        return BatchTable(self.folder / "set_aside", SCHEMAS["order_lines"])
 
     def stream(self) -> DataFrame:
-        lines = self._distinct("order_lines", ["order_id", "line_no"], "line_time")
-        headers = self._distinct("order_headers", ["order_id"], "header_time").select(
-            F.col("order_id").alias("header_id"),
-            "order_date",
-            "header_time",
-            F.col("received_at").alias("header_received_at"),
-            F.explode(F.sequence(F.lit(0), F.lit(self.LANES - 1))).alias("lane"),
-        )
-        same_order = (F.col("order_id") == F.col("header_id")) & (F.pmod("line_no", F.lit(self.LANES)) == F.col("lane"))
-        joined = lines.join(headers, same_order & _close_in_time(), "left")
-        return joined.withColumn("on_time", F.col("header_id").isNotNull())
+        headers, lines = (self.source(table).withColumn("origin", F.lit(table)) for table in self.streams)
+        return headers.select("origin", *self.headers.schema.names).unionByName(lines, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        on_time = self.lines.write(rows, batch).where("on_time")
+        a_day = hours(ON_TIME_HOURS)
+
+        def rated(lines: DataFrame, headers: DataFrame) -> DataFrame:
+            headers = headers.selectExpr("order_id", "order_date", "received_at AS opened_at")
+            is_close = F.col("received_at").between(F.col("opened_at") - a_day, F.col("opened_at") + a_day)
+            return lines.join(headers, "order_id", "left").withColumn("on_time", F.coalesce(is_close, F.lit(False)))
+
+        new_headers = self.headers.admit(rows.where("origin = 'order_headers'"), batch)
+        scanned = rows.where("origin = 'order_lines'").drop("origin", "order_date")
+        all_headers = self.headers.near(scanned, "received_at", batch + 1, a_day)
+        new_lines = self.lines.write(rated(self.lines.unseen(scanned, batch), all_headers), batch)
+        waiting = self.lines.near(new_headers, "received_at", batch, a_day).where("NOT on_time").drop("order_date")
+        claimed = rated(waiting.withColumnRenamed("batch", "waiting_since"), new_headers).where("on_time")
+        claimed = self.claimed.write(claimed, batch)
+        self._extend_baskets(new_lines.where("on_time").unionByName(claimed, allowMissingColumns=True), batch)
+        for number in [batch, *(number for (number,) in claimed.select("waiting_since").distinct().collect())]:
+            since = self.claimed.history(range(number + 1, batch + 1))
+            unclaimed = self.lines.history([number]).where("NOT on_time").join(since, self.lines.key, "left_anti")
+            self.set_aside.write(unclaimed, number)
+
+    def result(self) -> DataFrame:
+        return self.baskets.current.read()
+
+    def _extend_baskets(self, on_time: DataFrame, batch: int) -> None:
         added = on_time.groupBy("order_id").agg(
             F.first("order_date").alias("order_date"),
             F.count("*").alias("n_added"),
@@ -107,29 +119,6 @@ class BasketAssembly(StreamJob):
         }
         self.baskets.write(baskets.withColumns(extended), batch)
 
-    def result(self) -> DataFrame:
-        return self.baskets.read()
-
-    def replay(self) -> None:
-        super().replay()
-        self.close()
-
-    def close(self) -> DataFrame:
-        """When the streams have ended, store every line that is in no basket in ``set_aside``.
-
-        Besides those that ``lines`` marks as not on time, these are the last ones, which were still
-        waiting, and any whose file came so far out of order that the watermark had passed.
-        """
-        reader = self.shop.spark.read.schema(SCHEMAS["order_lines"]).option("recursiveFileLookup", "true")
-        arrived = reader.parquet((self.inbox / "order_lines").path)
-        line = ["order_id", "line_no"]
-        missed = arrived.join(self.lines.read().where("on_time"), line, "left_anti").dropDuplicates(line)
-        return write_table(missed, self.folder / "set_aside")
-
-    def _distinct(self, table: str, key: list[str], time: str) -> DataFrame:
-        timed = self.source(table).withColumn(time, as_instant(F.col("received_at")))
-        return timed.withWatermark(time, self.DISORDER).dropDuplicates([*key, time])
-
 
 def stream_seasonal_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
@@ -143,13 +132,3 @@ def stream_basket_assembly(
 ) -> DataFrame:
     """Assemble each order's basket from the lines that arrive within a day of its header, either way."""
     return BasketAssembly.run(Shop(spark, data_dir), output_dir, inbox)
-
-
-def _close_in_time() -> Column:
-    """The local times decide. The instants only bound the state, with slack for a clock change."""
-
-    def within(line: str, header: str, limit: int) -> Column:
-        return (F.col(line) >= F.col(header) - hours(limit)) & (F.col(line) <= F.col(header) + hours(limit))
-
-    exact = within("received_at", "header_received_at", ON_TIME_HOURS)
-    return exact & within("line_time", "header_time", ON_TIME_HOURS + 2)

@@ -21,6 +21,7 @@ class ReceiptPaymentCounts(StreamJob):
     """Receipts per leaf and payment method, counting only the latest valid message of each receipt."""
 
     streams = ("receipt_feed",)
+    tables = ("products", "taxonomy")
 
     @cached_property
     def messages(self) -> Ledger:

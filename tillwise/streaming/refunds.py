@@ -64,6 +64,7 @@ class RefundSupports(StreamJob):
     """Refunded baskets per leaf and kind of refund, while changes move orders in, between and out."""
 
     streams = ("status_changes",)
+    tables = ("order_headers", "order_lines", "products", "taxonomy")
 
     @cached_property
     def baskets(self) -> KeyedTable:
