@@ -190,18 +190,29 @@ def test_new_deals_let_items_leave_their_block(spark):
     assert partners(deals=4) > partners(deals=1)
 
 
-@pytest.mark.parametrize(("planted", "block"), [(60, 5000), (150, 300)])
-def test_randomisation_finds_a_planted_pair_but_not_the_effect_of_large_baskets(spark, tmp_path, planted, block):
-    draw = random.Random(1)
-    baskets = [draw.sample(range(12), draw.choice([1, 1, 9])) for _ in range(1000)] + [[0, 1]] * planted
-    shop = write_shop(
-        tmp_path,
+def shop_of_leaves(folder, baskets) -> str:
+    return write_shop(
+        folder,
         taxonomy=[(f"leaf{number}", "all") for number in range(12)],
         products=[(number, str(number), None, f"leaf{number}", 1) for number in range(12)],
         order_headers=[header(order) for order in range(len(baskets))],
         order_lines=[line for order, basket in enumerate(baskets) for line in lines(order, basket)],
     )
-    rows = itemset_randomisation_test(spark, shop, block_baskets=block).collect()
+
+
+def test_randomisation_finds_a_planted_pair_but_not_the_effect_of_large_baskets(spark, tmp_path):
+    draw = random.Random(1)
+    baskets = [draw.sample(range(12), draw.choice([1, 1, 9])) for _ in range(1000)] + [[0, 1]] * 60
+    rows = itemset_randomisation_test(spark, shop_of_leaves(tmp_path, baskets)).collect()
     assert len(rows) == math.comb(12, 2) + math.comb(12, 3)
     assert [row.itemsets for row in rows if row.beyond_chance and row.itemsets.count(",") == 1] == ["leaf0, leaf1"]
     assert max(rows, key=lambda row: row.z_score).itemsets == "leaf0, leaf1"
+
+
+def test_scores_of_random_baskets_are_standard_normal_over_many_blocks(spark, tmp_path):
+    draw = random.Random(2)
+    shop = shop_of_leaves(tmp_path, [draw.sample(range(12), draw.randint(1, 6)) for _ in range(2000)])
+    rows = itemset_randomisation_test(spark, shop, block_baskets=200).collect()
+    scores = [row.z_score for row in rows]
+    assert (np.mean(scores), np.std(scores)) == pytest.approx((0, 1), abs=0.2)
+    assert not any(row.beyond_chance for row in rows)
