@@ -6,17 +6,17 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from tillwise.jobs import all_jobs
+from tillwise.jobs import Jobs, all_jobs
 from tillwise.session import build_session
 from tillwise.sources.files import Location
 from tillwise.sources.reports import write_table
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One command per job, with its keyword arguments as options."""
-    parser = argparse.ArgumentParser(prog="tillwise", description="Basket analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tillwise", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder with the input tables")
@@ -31,10 +31,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. The cluster and its settings are given to ``spark-submit``."""
-    options = vars(build_parser().parse_args(argv))
-    job, save, show = all_jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of the jobs, by default a basket job. The cluster and its settings are given to ``spark-submit``."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     spark = build_session()
     result = job(spark, **options)
     if save:

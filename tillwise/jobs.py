@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tillwise import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that start with ``(spark, data_dir)``."""
-    modules = (
+
+def all_jobs() -> Jobs:
+    """The jobs of ``plans`` and ``streaming``."""
+    return jobs_of(
         import_module(module.name)
         for package in (plans, streaming)
         for module in iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> Jobs:
+    """The public functions of some modules that start with ``(spark, data_dir)``."""
     return {
         name: function
         for module in modules
