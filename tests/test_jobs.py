@@ -12,6 +12,12 @@ from tillwise.jobs import all_jobs
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if sql_for(job)]
+# The DuckDB types that Spark calls by another name.
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
+
+def spark_type(kind: str) -> str:
+    return f"array<{spark_type(kind[:-2])}>" if kind.endswith("[]") else SPARK_TYPES.get(kind, kind.lower())
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +43,7 @@ def outcome(spark, request):
 def test_job_agrees_with_its_sql(outcome, request, name, shop):
     types, rows = outcome(name, shop)
     expected = duckdb_over(request.getfixturevalue(shop)).sql(sql_for(JOBS[name]))
-    assert [column for column, _ in types] == expected.columns
+    assert types == [(column, spark_type(str(kind))) for column, kind in zip(expected.columns, expected.types)]
     assert rows or shop == "empty_shop"
     assert_same_rows(rows, expected.fetchall())
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.shops import CATALOGUE, HONEY, HOSE, LAMP, TEA, header, lines, write_shop
@@ -19,6 +22,7 @@ from tillwise.operators.baskets import Baskets
 from tillwise.plans.learning import (
     basket_completion_model,
     basket_segments,
+    catalogue_leaf_repair,
     category_demand_forecast,
     payment_method_model,
     product_embeddings,
@@ -256,3 +260,32 @@ def test_communities_beat_joining_the_heaviest_partner(spark, medium_shop):
     assert set(found) == set(links)
     assert all(found[name] == name <= product for product, name in found.items())
     assert modularity(found.get) > modularity(end_of_heaviest_links)
+
+
+def test_leaves_are_predicted_better_than_by_the_commonest_companions(spark, medium_shop, tmp_path):
+    rows = {row.product_id: row for row in catalogue_leaf_repair(spark, medium_shop, str(tmp_path)).collect()}
+    company = defaultdict(Counter)
+    for basket in read_product_baskets(medium_shop):
+        listed = [rows[product] for product in basket if product in rows and rows[product].listed_leaf]
+        for row in listed:
+            company[row.product_id].update(other.listed_leaf for other in listed if other is not row)
+    judged = [row for row in rows.values() if row.listed_leaf and row.freq >= 20]
+    baseline = sum(ranking(company[row.product_id])[0] == row.listed_leaf for row in judged)
+    assert sum(row.predicted == row.listed_leaf for row in judged) >= 1.2 * baseline
+
+    before, after = (pq.read_table(Path(folder, "products.parquet")).to_pylist() for folder in (medium_shop, tmp_path))
+    for product in before:
+        if row := rows.get(product["product_id"]):
+            product["leaf"] = row.listed_leaf or row.predicted
+    assert_same_rows(map(dict.values, after), map(dict.values, before))
+
+
+def test_a_products_own_leaf_does_not_move_its_prediction(spark, small_shop, tmp_path):
+    best_seller = catalogue_leaf_repair(spark, small_shop).orderBy("freq", ascending=False).first()
+    file = Path(write_shop(tmp_path, base=small_shop), "products.parquet")
+    products = pq.read_table(file)
+    other = next(leaf for leaf in products["leaf"].to_pylist() if leaf not in (None, *best_seller))
+    moved = pc.if_else(pc.equal(products["product_id"], best_seller.product_id), other, products["leaf"])
+    pq.write_table(products.set_column(products.schema.get_field_index("leaf"), "leaf", moved), file)
+    again = catalogue_leaf_repair(spark, str(tmp_path)).orderBy("freq", ascending=False).first()
+    assert (again.listed_leaf, again.predicted) == (other, best_seller.predicted)

@@ -21,6 +21,7 @@ from tillwise.plans.archive import itemset_file_import
 from tillwise.plans.baskets import basket_table_build, basket_table_studies
 from tillwise.plans.cross_selling import product_rules
 from tillwise.plans.quality import input_quality_report
+from tillwise.plans.release import current_release, study_release_audit
 from tillwise.plans.studies import (
     CATEGORY_STUDY,
     GROWTH_FILE,
@@ -164,6 +165,25 @@ def test_a_renamed_column_stops_a_job_and_leaves_earlier_files(spark, finished,
     assert before == {path: path.stat().st_mtime_ns for path in finished.rglob("*")}
 
 
+def test_only_sound_files_are_released(spark, finished, tmp_path, empty_shop, monkeypatch):
+    shop, out = four_orders(tmp_path / "in"), tmp_path / "out"
+    assert all(row.passed for row in study_release_audit(spark, shop, str(out)).collect())
+    released = current_release(Location(spark, str(out)))
+
+    assert all(row.passed for row in study_release_audit(spark, empty_shop, str(out)).collect())
+    write_csv = reports.write_csv
+
+    def lose_a_month(frame, file, order):
+        write_csv(frame.where("year_month != '2023-05'") if "year_month" in frame.columns else frame, file, order)
+
+    monkeypatch.setattr(reports, "write_csv", lose_a_month)
+    failed = study_release_audit(spark, shop, str(out)).where("NOT passed")
+    assert_same_rows(failed.collect(), [("quarter_sum", "2023Q2", 2.0, 1.0, False)])
+    assert len(list(out.glob("releases/*/HELD_BACK"))) == 2
+    assert current_release(Location(spark, str(out))) == released
+    assert result_files(Path(released.path)) == result_files(finished)
+
+
 def test_rebuilding_a_month_of_the_basket_table_leaves_the_others(spark, tmp_path):
     out = str(tmp_path / "out")
     basket_table_build(spark, four_orders(tmp_path / "in"), out)

@@ -9,12 +9,16 @@ import pytest
 
 from tests.shops import CATALOGUE, DAY, HONEY, HOSE, LAMP, NOON, TEA, header, lines, write_shop
 from tests.support import assert_same_rows
-from tillwise.plans import archive, category_itemsets, category_rules, cross_selling, product_itemsets, trends
+from tillwise.plans import archive, category_itemsets, category_rules, cross_selling, product_itemsets, shoppers, trends
 
 COINS, CARD = "支付方式_coins", "支付方式_card"
 # Two leaves whose names look like the tokens of a status and of a payment.
 SYMBOLS, WALLETS = 5, 6
-PRODUCTS = CATALOGUE["products"] + [(SYMBOLS, "K-5", None, "STATUS_x", 1), (WALLETS, "K-6", None, "支付方式_x", 1)]
+GREEN_TEA = 7
+PRODUCTS = CATALOGUE["products"] + [
+    (product, f"K-{product}", None, leaf, 1)
+    for product, leaf in [(SYMBOLS, "STATUS_x"), (WALLETS, "支付方式_x"), (GREEN_TEA, "tea")]
+]
 TAXONOMY = CATALOGUE["taxonomy"] + [("STATUS_x", "luxury"), ("支付方式_x", "luxury")]
 Q1, Q2, Q3 = (datetime(2023, month, 2) for month in (1, 4, 7))
 
@@ -208,3 +212,30 @@ def test_payment_and_refund_trend(run):
         ("pantry", "2023Q2", "card", 3, 0.75, 0.0, 1 / 3),
     ]
     assert_same_rows(run(trends.payment_refund_trend, *baskets), expected)
+
+
+def test_growth_drivers_multiply_to_the_revenue_ratio(run):
+    baskets = orders(1, TEA, at=Q1), orders(1, HOSE, at=Q1), orders(3, TEA, TEA, at=Q2)
+    first = [(leaf, "2023Q1", 100, *[None] * 5) for leaf in ("tea", "hoses")]
+    expected = [*first, ("tea", "2023Q2", 600, 6.0, 1.5, 2.0, 2.0, 1.0)]
+    assert_same_rows(run(trends.category_growth_drivers, *baskets), expected)
+
+
+def test_recent_purchases_do_not_lower_the_chance_of_a_repurchase(run):
+    # The waits are 5 and 20 days until a repurchase, and 0 and 10 days until the data end.
+    baskets = [orders(2, TEA, shopper=card, at=NOON + day * DAY) for card, day in [(1, 0), (1, 5), (1, 25), (2, 15)]]
+    expected = [("tea", 4, 4, 0, 0.0), ("tea", 5, 4, 1, 1 / 3), ("tea", 30, 4, 2, 1.0)]
+    assert_same_rows(run(shoppers.leaf_repurchase_curves, *baskets, horizons=(4, 5, 30)), expected)
+
+
+def test_value_ranges_prefer_confidence_and_then_size(run):
+    payments = ["coins", "card", "card", "coins"]
+    baskets = [orders(1, *[TEA] * size, payment=payment) for size, payment in enumerate(payments, 1)]
+    expected = [("tea", "coins", 100, 100, 1, 1.0, 2.0), ("tea", "card", 200, 300, 2, 1.0, 2.0)]
+    assert_same_rows(run(category_rules.payment_value_ranges, *baskets), expected)
+
+
+def test_substitutes_share_their_companions(run):
+    found = run(cross_selling.product_substitutes, orders(5, TEA, HONEY), orders(5, GREEN_TEA, HONEY, HOSE))
+    # The profiles over honey and hoses are (5 / √10, 0) and (5 / √10, 5 / √5).
+    assert_same_rows(found, [(TEA, 1, GREEN_TEA, 0, math.sqrt(1 / 3)), (GREEN_TEA, 1, TEA, 0, math.sqrt(1 / 3))])

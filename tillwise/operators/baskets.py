@@ -66,13 +66,15 @@ class Baskets:
             return None
         return store(spread(self.wide.select("row", F.posexplode("items").alias("position", "item"), *self.weights)))
 
-    def wide_pairs(self, items: Stored) -> DataFrame:
-        """``(*weights, a, b)`` for every pair of some items in the wide baskets, to be aggregated in its task.
+    def wide_pairs(self, among: Stored | None = None) -> DataFrame:
+        """``(*weights, a, b)`` for every pair in the wide baskets, of all items or only those ``among``.
 
         A basket is cut into blocks of ``WIDE_BASKET`` items. Each two blocks make a tile, and the tiles are
         dealt to all tasks before they are expanded.
         """
-        members = self.wide_members.frame.join(items.lookup.select("item"), "item", "left_semi")
+        members = self.wide_members.frame
+        if among:
+            members = members.join(among.lookup.select("item"), "item", "left_semi")
         blocks = spread(
             members.groupBy("row", F.expr(f"position div {WIDE_BASKET} AS block"), *self.weights)
             .agg(F.collect_list("item").alias("items"))

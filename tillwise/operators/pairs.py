@@ -60,6 +60,12 @@ def explode_pairs(baskets: DataFrame, columns: Sequence[str], among: Stored | No
     return wanted(firsts.select(*columns, "a", later), "b")
 
 
+def all_pairs(baskets: Baskets, among: Stored | None = None) -> DataFrame:
+    """Like ``explode_pairs``, for baskets of any width and with their weights."""
+    pairs = explode_pairs(baskets.narrow, baskets.weights, among)
+    return pairs.unionByName(baskets.wide_pairs(among)) if baskets.wide_members else pairs
+
+
 def with_item_columns(pairs: DataFrame, items: Stored, *columns: str) -> DataFrame:
     """Add ``<column>_a`` and ``<column>_b`` from a table keyed by ``item``; pairs it lacks drop out."""
     for side in ("a", "b"):

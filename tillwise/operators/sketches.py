@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import count_threshold
 from tillwise.functions.statistics import uniform
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.pairs import explode_pairs, frequent_items, frequent_pairs, with_item_columns
+from tillwise.operators.pairs import all_pairs, frequent_items, frequent_pairs, with_item_columns
 from tillwise.operators.subsets import count_listed
 
 # A frequent-items sketch with m counters overestimates by at most this many m-ths of its stream, leaving
@@ -36,11 +36,9 @@ def heavy_pairs(baskets: Baskets, min_support: float, error: float) -> DataFrame
     members = baskets.frame.select("row", F.explode("items").alias("item")).join(items.lookup, "item", "left_semi")
     n_pairs = members.groupBy("row").count().agg(F.expr("sum(count * (count - 1) / 2)")).first()[0] or 0
     counters = SHARD_HEADROOM * SKETCH_ERROR_FACTOR * n_pairs / max(error * baskets.count, 1)
-    pairs = explode_pairs(baskets.narrow, [], items).select("a", "b")
-    if baskets.wide_members:
-        pairs = pairs.union(baskets.wide_pairs(items).select("a", "b"))
     return (
-        pairs.groupBy(F.pmod(F.hash("a", "b"), F.lit(max(math.ceil(counters / SKETCH_COUNTERS), 1))))
+        all_pairs(baskets, items)
+        .groupBy(F.pmod(F.hash("a", "b"), F.lit(max(math.ceil(counters / SKETCH_COUNTERS), 1))))
         .agg(F.expr(f"approx_top_k(concat_ws(' ', a, b), {SKETCH_COUNTERS}, {SKETCH_COUNTERS}) AS heaviest"))
         .select(F.inline("heaviest"))
         .where(F.col("count") >= threshold)

@@ -7,15 +7,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import once
 from tillwise.functions.measures import RULE_MEASURES, count_threshold, rule_measures
 from tillwise.functions.periods import quarter_number
 from tillwise.functions.tokens import has_kind, itemset_text, tagged_leaves, typed_tokens, untyped
-from tillwise.operators.baskets import Baskets, weight_if
+from tillwise.operators.baskets import Baskets, distinct_lines, weight_if
 from tillwise.operators.dependence import attribute_dependence, avoiding_pairs
 from tillwise.operators.itemsets import counts_by_group, frequent_itemsets, mine
 from tillwise.operators.pairs import both_ways
 from tillwise.operators.rules import association_rules, leave_one_out, productive_rules, rule_counts, store_itemsets
 from tillwise.operators.stored import store
+from tillwise.operators.value_ranges import best_ranges, value_band
 from tillwise.plans.shop import Shop, known
 from tillwise.plans.studies import CATEGORY_STUDY, PAYMENT_STUDY, REFUND_STUDY, ItemsetStudy
 from tillwise.sources.reports import with_text_sides
@@ -167,6 +169,35 @@ def payment_leaf_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_value_ranges(
+    spark: SparkSession, data_dir: str, *, min_support: float = 0.01, bands: int = 20, min_coverage: float = 0.1
+) -> DataFrame:
+    """Find for each frequent leaf and payment method the range of order values in which the method is likeliest.
+
+    A basket is an order's categorised lines with a positive amount. Values are cut into ``bands`` of about
+    equally many baskets, and a range is a run of bands with at least ``min_coverage`` of the leaf's baskets.
+    """
+    shop = Shop(spark, data_dir)
+    paid = distinct_lines(shop.table("order_lines").where("amount_cents > 0"), "product_id", "amount_cents")
+    baskets = store(
+        shop.catalogue.categorise(paid)
+        .groupBy("order_id")
+        .agg(F.sum("amount_cents").alias("value"), F.collect_set("leaf").alias("items"))
+        .join(shop.orders(known("payment")).hint("merge"), "order_id")
+        .select("value", "items", "payment")
+    )
+    cells = (
+        baskets.frame.withColumn("band", once(value_band(baskets, bands)))
+        .withColumn("item", F.explode("items"))
+        .withColumn("label", F.explode(F.array("payment", F.lit(None))))
+        .groupBy("item", "label", "band")
+        .agg(F.count("*").alias("freq"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
+    return best_ranges(cells, bands, count_threshold(min_support, baskets.rows), min_coverage).toDF(
+        "leaf", "payment", "low_cents", "high_cents", "n_baskets", "confidence", "lift"
+    )
+
+
 def _rules_to_attribute(study: ItemsetStudy, shop: Shop) -> DataFrame:
     profiles = study.baskets(shop).profiles(study.attribute)
     baskets = Baskets.of(profiles.select(typed_tokens(study.attribute).alias("items"), "freq"))

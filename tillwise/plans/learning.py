@@ -15,10 +15,13 @@ from tillwise.models.associations import AssociationModel
 from tillwise.models.classifier import NaiveBayes, RiskModel
 from tillwise.models.embeddings import embed_items
 from tillwise.models.forecast import forecast_months
+from tillwise.models.placement import likeliest_leaves
 from tillwise.models.segments import Segments, describe_segments
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.growth import fill_gaps, leaf_series
+from tillwise.operators.pairs import frequent_items
 from tillwise.operators.stored import checkpointed, store
+from tillwise.operators.subsets import vocabulary_of
 from tillwise.plans.shop import TRAINING_END, Shop, is_refund, known, ordered_before
 from tillwise.sources.reports import write_table
 from tillwise.sources.workspace import output_folder
@@ -178,3 +181,26 @@ def product_embeddings(
     vectors = embed_items(Shop(spark, data_dir).product_baskets(), min_count, dimensions)
     table = output_folder(spark, output_dir, "product_embeddings") / "embeddings"
     return write_table(vectors.withColumnRenamed("item", "product_id"), table)
+
+
+def catalogue_leaf_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn a leaf for the sold products that lack one, and write the whole catalogue as ``products.parquet``.
+
+    Products with a ``listed_leaf`` keep it. They are predicted too, without it, which shows how far to trust
+    the repairs.
+    """
+    shop = Shop(spark, data_dir)
+    catalogue, baskets = shop.table("products"), shop.product_baskets()
+    leaves = vocabulary_of(shop.table("taxonomy").selectExpr("leaf AS item"))
+    own = F.when(leaves.code(F.col("leaf")) > 0, F.col("leaf")).alias("own")
+    sold = frequent_items(baskets, F.lit(True)).frame.join(catalogue.withColumnRenamed("product_id", "item"), "item")
+    products = store(sold.select("item", "freq", own, "price_cents"), listed=F.count("own"))
+    predicted = likeliest_leaves(baskets, products, leaves.names if products.stats["listed"] else [])
+    repairs = store(
+        products.frame.join(products.like(predicted), "item", "left").selectExpr(
+            "item AS product_id", "freq", "own AS listed_leaf", "predicted", "coalesce(own, predicted) AS repaired_leaf"
+        )
+    )
+    repaired = catalogue.join(repairs.lookup, "product_id", "left").withColumn("leaf", F.nvl("repaired_leaf", "leaf"))
+    write_table(repaired.select(catalogue.columns), output_folder(spark, output_dir, "catalogue") / "products.parquet")
+    return repairs.frame

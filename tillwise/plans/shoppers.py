@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.periods import day_number
 from tillwise.operators.ordering import with_next
 from tillwise.operators.sequences import sequential_patterns, transition_rules
+from tillwise.operators.stored import measured
+from tillwise.operators.survival import ending_chances
 from tillwise.plans.shop import Shop, known
 
 
@@ -34,3 +38,23 @@ def shopper_sequential_patterns(
     )
     patterns = sequential_patterns(purchases, min_support, max_length).where("size(pattern) > 1")
     return patterns.withColumnsRenamed({"pattern": "leaves", "n_owners": "n_shoppers"})
+
+
+def leaf_repurchase_curves(
+    spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = (7, 30, 90, 180, 365)
+) -> DataFrame:
+    """Estimate the chance that a leaf is bought again within so many days.
+
+    Every day on which a shopper buys a leaf starts a wait. One that has not ended by the last day of the data
+    counts for as long as it has lasted, so recent purchases do not lower the chance. A shopper has one row per
+    leaf and day, so the calendar bounds even a house card.
+    """
+    baskets = Shop(spark, data_dir).category_baskets(known("order_date", "shopper_id"))
+    days = baskets.leaves().select("shopper_id", "leaf", day_number("order_date").alias("day")).distinct()
+    gap = F.lead("day").over(Window.partitionBy("shopper_id", "leaf").orderBy("day")) - F.col("day")
+    counted = days.withColumn("gap", gap).groupBy("leaf", "gap", F.expr("if(gap IS NULL, day, NULL) AS open_since"))
+    counts, found = measured(counted.count(), last_day=F.max("open_since"))
+    length = F.coalesce("gap", F.lit(found["last_day"] or 0) - F.col("open_since"))
+    return ending_chances(counts.withColumns({"length": length, "ended": known("gap")}), "leaf", horizons).toDF(
+        "leaf", "horizon_days", "n_waits", "n_repurchased", "repurchase_chance"
+    )

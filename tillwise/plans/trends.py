@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import relative_change
 from tillwise.functions.periods import day_number, month_label, month_number, quarter_label, quarter_number, years_back
 from tillwise.functions.tokens import parents, tagged_leaves
-from tillwise.operators.baskets import weight_if
+from tillwise.operators.baskets import distinct_lines, sums, weight_if
 from tillwise.operators.growth import change_over, earlier, fill_gaps, growth_rates, leaf_series
 from tillwise.operators.ordering import top_k, with_rank
 from tillwise.operators.seasonality import decompose, seasonal_indexes, weekday_scores
@@ -83,6 +83,41 @@ def category_growth_full_periods(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def category_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each leaf's quarterly revenue growth into traffic, share of baskets, units per basket and price.
+
+    Only lines with a positive quantity and amount count. The four factors multiply to ``revenue_ratio``, and
+    are null if the leaf sold nothing in the quarter before.
+    """
+    shop, measures = Shop(spark, data_dir), ["quantity", "amount_cents"]
+    sold = distinct_lines(shop.table("order_lines").where("quantity > 0 AND amount_cents > 0"), "product_id", *measures)
+    orders = shop.orders(known("order_date")).select("order_id", quarter_number("order_date").alias("period"))
+    # The null leaf is in every basket, so it counts the traffic.
+    series = store(
+        shop.catalogue.categorise(sold)
+        .withColumn("leaf", F.explode(F.array("leaf", F.lit(None))))
+        .groupBy("order_id", "leaf")
+        .agg(*sums(measures))
+        .join(orders.hint("merge"), "order_id")
+        .groupBy("leaf", "period")
+        .agg(F.count("*").alias("n_baskets"), *sums(measures))
+    )
+    traffic = series.lookup.where("leaf IS NULL").selectExpr("period", "n_baskets AS traffic")
+    levels = {
+        "revenue_ratio": F.col("amount_cents"),
+        "traffic_factor": F.col("traffic"),
+        "share_factor": F.expr("n_baskets / traffic"),
+        "quantity_factor": F.expr("quantity / n_baskets"),
+        "price_factor": F.expr("amount_cents / quantity"),
+    }
+    return series.frame.where(known("leaf")).join(traffic, "period").select(
+        "leaf",
+        quarter_label(F.col("period")).alias("year_quarter"),
+        F.col("amount_cents").alias("revenue_cents"),
+        *((level / earlier(level, ["leaf"])).alias(name) for name, level in levels.items()),
+    )
+
+
 def top_growing_products(spark: SparkSession, data_dir: str, *, top: int = 3, min_count: int = 5) -> DataFrame:
     """List the fastest growing products of each leaf, the last 365 days against the 365 before.
 
