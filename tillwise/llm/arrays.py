@@ -46,9 +46,15 @@ def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Stretches of whole texts, each of at most ``size`` bytes plus one text."""
+    """Stretches of whole texts, each of at most ``size`` bytes plus one text.
+
+    The memory that a stretch has freed goes back to the system; an idle worker would otherwise keep its peak.
+    """
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return (slice(start, end) for start, end in pairwise(run_bounds(before // size)))
+    for start, end in pairwise(run_bounds(before // size)):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
