@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import (
     ascii_lower,
@@ -18,6 +19,7 @@ from tests.llm.corpora import (
     prose,
     spaced_words,
 )
+from tillwise.llm import near_duplicates
 from tillwise.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -67,7 +69,9 @@ def test_chains_the_exact_threshold_and_odd_rows(spark):
     assert max(sizes.values()) == len(chain)
 
 
-def test_large_buckets_lose_no_link_when_cut_into_blocks(spark, without_broadcasts):
+@pytest.mark.parametrize("crowded_blocks", [0, 1000], ids=["screened", "compared"])
+def test_large_buckets_lose_no_link_when_cut_into_blocks(spark, without_broadcasts, monkeypatch, crowded_blocks):
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", crowded_blocks)
     base = prose(5, 240)
     strays = [edited(base, number, 5) for number in range(25)]
     texts = strays + [edited(stray, 100 + number, 3) for number, stray in enumerate(strays)]
@@ -76,6 +80,22 @@ def test_large_buckets_lose_no_link_when_cut_into_blocks(spark, without_broadcas
     assert max(sizes.values()) >= 70 and list(sizes.values()).count(2) > 10
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template, compared = prose(7, 184), []
+    confirm = near_duplicates._confirmed_links
+
+    def counting(tiles, *others):
+        compared.append(tiles.count())
+        return confirm(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    # Two pages share 180 of their 220 shingles; only the last two pages have a near copy.
+    texts = [template + "".join(f" own{page}x{word}" for word in range(20)) for page in range(150)]
+    texts += [f"{text} more" for text in texts[-2:]]
+    sizes = assert_like_brute_force(spark, numbered(texts), Similarity(0.85, block_shingles=3000))
+    assert len(sizes) == 150 and compared[1] < 10 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     base = prose(5, 200)
     rows = [(3, base, None, "a"), (2, edited(base, 1, 1), None, "b"), (None, base, None, "c"), *odd_rows(100)]

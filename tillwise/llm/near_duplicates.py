@@ -22,16 +22,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import GOLDEN, lists_of, mix, offsets_of, run_bounds, text_slices, whole_groups
-from tillwise.llm.frames import row_key, with_findings
+from tillwise.llm.arrays import GOLDEN, lists_of, mix, offsets_of, run_bounds, small_batches, text_slices, whole_groups
+from tillwise.llm.frames import row_key
 from tillwise.llm.words import Words, gram_hashes
 from tillwise.operators.graph import connected_components
-from tillwise.operators.stored import checkpointed, store, written
+from tillwise.operators.stored import Stored, checkpointed, store, written
 
 PERMUTATIONS_PER_BAND = 3
 # A set weighs at least this many shingles, which bounds the number of documents in a tile too.
 LEAST_WEIGHT = 512
 MATRIX_CELLS = 1 << 22
+# With more blocks of strays in a pool, it is cheaper to rule most of them out first than to compare them.
+CROWDED_BLOCKS = 8
+# Stands for the nodes of a pool that are known to have no link with each other.
+UNLINKED = -1
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,11 @@ class Similarity:
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1 and self.shingle_words > 0):
             raise ValueError(f"unusable settings: {self}")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as the decimal that was typed, for comparisons in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @property
     def bands(self) -> int:
         band_fails = 1 - self.threshold ** (2 * PERMUTATIONS_PER_BAND)
@@ -72,11 +81,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``, even where rows repeat or share an id."""
     rows = _grouped(docs, similarity).groupBy("key").agg(F.count_if(F.col("key") == F.col("keeper")).alias("copies"))
-    exceptions = rows.where("copies != 1").select("key", F.array("copies"))
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    marked = with_findings(wrapped, exceptions, lambda found: F.struct(F.get(found, 0).alias("copies")))
-    repeated = marked.where("copies > 1").groupBy(row_key()).agg(F.first("row").alias("row"))
-    return marked.where("copies IS NULL").select("row.*").union(repeated.select("row.*"))
+    exceptions = store(rows.where("copies != 1"), most=F.max("copies"))
+    marked = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(exceptions.lookup, "key", "left")
+    kept = marked.where("copies IS NULL").select("row")
+    if exceptions.stats["most"]:
+        kept = kept.union(marked.where("copies > 1").dropDuplicates(["key"]).select("row"))
+    return kept.select("row.*")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -176,37 +186,81 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     unsettled = store(extremes.where("pool < highest").drop("highest"))
     if not unsettled.rows:
         return components.frame
-    tiles = _crossing_tiles(checkpointed(cut.join(unsettled.lookup, "bucket").drop("bucket").distinct()), similarity)
+    undecided = checkpointed(cut.join(unsettled.lookup, "bucket").drop("bucket").distinct())
+    tiles = _crossing_tiles(undecided.withColumn("sides", F.array("component")), nodes, texts, similarity)
     known = components.frame.where("component < node").select("component", "node")
     links = _confirmed_links(tiles, nodes, texts, similarity).union(known)
     return connected_components(links).toDF("node", "component")
 
 
-def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _crossing_tiles(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(tile, node)``: in each pool, every block of strays meets every other block.
 
-    Strays are the nodes outside the pool's heaviest component, whose own blocks need not meet each other.
+    Nodes that have one of their ``sides`` in common need not meet. The heaviest side is the pool's core, and
+    the other nodes are its strays.
     """
-    weights = members.groupBy("pool", "component").agg(F.sum("weight").alias("weight"))
-    pools = weights.groupBy("pool").agg(
-        F.max_by("component", F.struct("weight", "component")).alias("core"),
-        F.ceil(F.max("weight") / similarity.block_shingles).alias("core_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / similarity.block_shingles).alias("stray_blocks"),
-    )
-    placed = members.join(store(pools).lookup, "pool").selectExpr(
+    pools = _cores(members, similarity)
+    if (pools.stats["most"] or 0) > CROWDED_BLOCKS:
+        crowded = pools.where(F.col("stray_blocks") > CROWDED_BLOCKS).lookup
+        screened = _screened(members.join(crowded, "pool", "left_semi"), nodes, texts, similarity)
+        members = checkpointed(members.join(crowded, "pool", "left_anti").unionByName(screened))
+        pools = _cores(members, similarity)
+    placed = members.join(pools.lookup, "pool").withColumn("in_core", F.array_contains("sides", F.col("core")))
+    placed = placed.selectExpr(
         "pool",
         "node",
-        "if(component = core, stray_blocks + pmod(hash(node), core_blocks), pmod(hash(node), stray_blocks)) AS own",
-        "explode(sequence(0L, stray_blocks - 1 + if(component = core, 0, core_blocks))) AS other",
+        "if(in_core, stray_blocks + pmod(hash(node), core_blocks), pmod(hash(node), stray_blocks)) AS own",
+        "explode(sequence(0L, stray_blocks - 1 + if(in_core, 0, core_blocks))) AS other",
     )
     return placed.where("own != other").selectExpr(
         "xxhash64(pool, least(own, other), greatest(own, other)) AS tile", "node"
     )
 
 
+def _cores(members: DataFrame, similarity: Similarity) -> Stored:
+    """``(pool, core, core_blocks, stray_blocks)`` for the pools that have strays."""
+    sides = members.select("pool", "weight", F.posexplode("sides").alias("place", "side")).groupBy("pool", "side")
+    weights = sides.agg(F.sum("weight").alias("weight"), F.expr("sum(if(place = 0, weight, 0)) AS counted_once"))
+    pools = weights.groupBy("pool").agg(
+        F.max_by("side", F.struct("weight", "side")).alias("core"),
+        F.ceil(F.max("weight") / similarity.block_shingles).alias("core_blocks"),
+        F.ceil((F.sum("counted_once") - F.max("weight")) / similarity.block_shingles).alias("stray_blocks"),
+    )
+    return store(pools.where("stray_blocks > 0"), most=F.max("stray_blocks"))
+
+
+def _screened(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rule out links exactly and in linear time, by the share of a node's shingles that other components hold.
+
+    At threshold ``t``, both ends of a link need a share of ``t`` and the smaller end ``2t / (1 + t)``. Pages
+    that merely share a template or a long passage fall short of that, however many they are.
+    """
+    above, below = similarity.ratio.as_integer_ratio()
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = shingle_sets(batch["text"], similarity.shingle_words)
+            listed = lists_of(np.concatenate(sets).view(np.int64), np.array([len(own) for own in sets]))
+            yield batch.drop_columns("text").append_column("shingles", listed)
+
+    suspects = _with_texts(members.select("node", "component").distinct(), nodes, texts)
+    sets = written(suspects.mapInArrow(list_shingles, "node long, component long, shingles array<long>"))
+    shingles = sets.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    crossing = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses")).where("crosses")
+    shares = shingles.join(store(crossing).lookup, "shingle", "left_semi").groupBy("node", "size").count()
+    possible = store(shares.where(f"count * {below} >= size * {above}"))
+    sides = f"if(count * {below + above} >= size * {2 * above}, sides, array_append(sides, {UNLINKED}L))"
+    return members.join(possible.lookup, "node").withColumn("sides", F.expr(sides)).drop("size", "count")
+
+
+def _with_texts(rows: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` to rows that each have another ``node``."""
+    wanted = store(nodes.select("node", "key").join(rows, "node"))
+    return texts.join(wanted.lookup, "key").select(*rows.columns, "text").dropDuplicates(["node"])
+
+
 def _confirmed_links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)``, ``a < b``, that connect whatever is similar enough within a tile, judged on full sets."""
-    threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
@@ -214,14 +268,12 @@ def _confirmed_links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, simil
             lowest = ids.copy()
             for start, end in pairwise(run_bounds(batch["tile"].to_numpy())):
                 sets = shingle_sets(batch["text"][start:end], similarity.shingle_words)
-                lowest[start:end] = ids[start + _lowest_reachable(_similar(sets, threshold))]
+                lowest[start:end] = ids[start + _lowest_reachable(_similar(sets, similarity.ratio))]
             yield pa.record_batch({"a": lowest, "b": ids}).filter(lowest < ids)
 
     places = tiles.groupBy("node").agg(F.collect_list("tile").alias("tiles"))
-    wanted = store(nodes.select("node", "key").join(places, "node"))
-    fetched = texts.join(wanted.lookup, "key").dropDuplicates(["node"])
-    dealt = fetched.select(F.explode("tiles").alias("tile"), "node", "text").repartition("tile")
-    return dealt.sortWithinPartitions("tile", "node").mapInArrow(confirm, "a long, b long")
+    dealt = _with_texts(places, nodes, texts).select(F.explode("tiles").alias("tile"), "node", "text")
+    return dealt.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(confirm, "a long, b long")
 
 
 def _similar(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
