@@ -29,7 +29,7 @@ def test_prefix_sums_run_across_ranges(spark):
     rows = frame_of(spark, list(enumerate(sizes)), "id long, weight long").repartition(5)
     with overridden(spark, MANY_RANGES):
         sums = prefix_sums(rows, ["id"], F.col("weight"))
-        found = sorted(sums.frame.select("row.id", "rows_before", "bytes_before").collect())
+        found = sorted(sums.rows_with(sums.frame, "rows_before", "bytes_before").drop("weight").collect())
     assert found == list(zip(range(400), range(400), accumulate(sizes, initial=0)))
     assert (sums.total, sums.largest) == (sum(sizes), max(sizes))
 

@@ -51,7 +51,7 @@ class NeighbourGraph:
 def build_graph(
     vectors: DataFrame, max_results: int = 20, degree: int = 32, shard_size: int = 32_768, settled: float = 0.25
 ) -> NeighbourGraph:
-    """Index every usable vector, starting from random links, until a round changes less than ``settled`` of them."""
+    """Index every usable vector, starting from random links, until a pass changes less than ``settled`` of them."""
     if not (0 < shard_size <= MAX_SHARD_SIZE and degree > 0 and max_results > 0 and settled > 0):
         raise ValueError(f"all settings must be positive, and shard_size at most {MAX_SHARD_SIZE}")
     # Ties go to smaller ids, so of equal vectors no more than these can ever be returned.
@@ -107,7 +107,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _descend(nodes: DataFrame, edges: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """One round. A hub hosts a fixed number of its reverse neighbours, so no meeting is large."""
+    """One pass. A hub hosts a fixed number of its reverse neighbours, so no meeting is large."""
     reverse = edges.selectExpr("shard", "node AS host", "host AS node")
     reverse = top_k(reverse, [F.hash("host", "node"), "node"], degree, by=["shard", "host"]).drop("rank_no")
     invited = edges.union(reverse).union(nodes.selectExpr("shard", "node AS host", "node"))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import offsets_of
 from tillwise.llm.cutting_stock import cutting_patterns
-from tillwise.llm.sharding import prefix_sums, rows_with
-from tillwise.operators.stored import written
+from tillwise.llm.sharding import prefix_sums
 
 
 def pack_pieces(pieces: DataFrame, max_length: int, size_classes: int = 512) -> DataFrame:
@@ -26,24 +25,20 @@ def pack_pieces(pieces: DataFrame, max_length: int, size_classes: int = 512) ->
     """
     step = -(-max_length // size_classes)
     capacity = max_length // step
-    pieces = written(pieces)
-
-    def size_of(length: str) -> str:
-        return f"if({length} BETWEEN 1 AND {max_length}, least(ceil({length} / {step}), {capacity}), 0)"
-
+    in_steps = f"if(length BETWEEN 1 AND {max_length}, least(ceil(length / {step}), {capacity}), 0) AS size"
+    ranked = prefix_sums(pieces, [F.expr(in_steps), "doc_id", "start"], F.col("length"))
     demand = np.zeros(capacity + 1, np.int64)
-    for size, count in pieces.groupBy(F.expr(size_of("length"))).count().collect():
+    for size, count in ranked.stored.groupBy("sort_key.size").count().collect():
         demand[size] = count
     if demand[0]:
         raise ValueError(f"{demand[0]} pieces do not have a length from 1 to {max_length}")
 
-    ranked = prefix_sums(pieces, [F.expr(size_of("length")).alias("size"), "doc_id", "start"], F.col("length")).frame
     stretches = F.broadcast(_stretches(pieces.sparkSession, demand))
     takes = F.expr("sort_key.size = taken_size AND rows_before >= first_rank AND rows_before < end_rank")
     sequence = F.expr("first_sequence + (rows_before - first_rank) % uses")
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("rows_before")).rowsBetween(Window.unboundedPreceding, 0)
-    placed = ranked.join(stretches, takes).withColumn("sequence_id", sequence)
-    return rows_with(placed.withColumn("offset", F.sum("size").over(earlier) - F.col("size")), "sequence_id", "offset")
+    placed = ranked.frame.join(stretches, takes).withColumn("sequence_id", sequence)
+    return ranked.rows_with(placed, "sequence_id", (F.sum("size").over(earlier) - F.col("size")).alias("offset"))
 
 
 def assemble_sequences(placed: DataFrame, max_length: int, pad_id: int = 0) -> DataFrame:

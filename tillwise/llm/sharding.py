@@ -11,21 +11,28 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import constant
 from tillwise.llm.frames import unused_name, with_fields
-from tillwise.operators.stored import checkpointed
+from tillwise.operators.stored import checkpointed, written
 
 
 @dataclass(frozen=True)
 class PrefixSums:
     """Rows in a global order, and their totals.
 
-    ``frame`` has the input as the struct ``row``, its ``sort_key`` and ``size``, and the ``rows_before``
-    and ``bytes_before`` it.
+    ``stored`` has each input ``row`` as a struct, with its ``sort_key``, its ``size`` and a unique ``tie``.
+    ``frame`` leaves out the row, however wide, and adds the ``rows_before`` and ``bytes_before`` it.
     """
 
+    stored: DataFrame
     frame: DataFrame
     total: int
     largest: int
 
+    def rows_with(self, placed: DataFrame, *results: Column | str) -> DataFrame:
+        """The input rows with results worked out from ``frame``, in place of any columns with their names."""
+        name = unused_name(self.stored.select("row.*"), "results")
+        joined = self.stored.join(placed.select("tie", F.struct(*results).alias(name)), "tie")
+        return with_fields(joined.select("row.*", name), F.col(name)).drop(name)
+
 
 def prefix_sums(rows: DataFrame, order: Sequence[Column | str], size: Column) -> PrefixSums:
     """Sum sizes along an order without bringing the rows together.
@@ -40,8 +47,9 @@ def prefix_sums(rows: DataFrame, order: Sequence[Column | str], size: Column) ->
         F.monotonically_increasing_id().alias("tie"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
-    in_ranges = checkpointed(keyed).repartitionByRange("sort_key", "tie").withColumn("part", F.spark_partition_id())
-    parts = checkpointed(in_ranges)
+    stored = written(keyed)
+    in_ranges = stored.drop("row").repartitionByRange("sort_key", "tie")
+    parts = checkpointed(in_ranges.withColumn("part", F.spark_partition_id()))
     totals = parts.groupBy("part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"), F.max("size"))
     by_part = {row.part: row for row in totals.collect()}
     count = max(by_part, default=0) + 1
@@ -52,20 +60,14 @@ def prefix_sums(rows: DataFrame, order: Sequence[Column | str], size: Column) ->
         return F.get(constant(list(bases), "array<bigint>"), "part") + F.sum(own).over(earlier) - own
 
     frame = parts.repartitionById(count, "part").select(
-        "row",
+        "tie",
         "sort_key",
         "size",
         before("rows", F.lit(1)).alias("rows_before"),
         before("bytes", F.col("size")).alias("bytes_before"),
     )
     found = by_part.values()
-    return PrefixSums(frame, sum(row.bytes for row in found), max((row[-1] for row in found), default=0))
-
-
-def rows_with(frame: DataFrame, *results: Column | str) -> DataFrame:
-    """Unfold the struct ``row`` and append result columns, in place of any columns with their names."""
-    name = unused_name(frame.select("row.*"), "results")
-    return with_fields(frame.select("row.*", F.struct(*results).alias(name)), F.col(name)).drop(name)
+    return PrefixSums(stored, frame, sum(row.bytes for row in found), max((row[-1] for row in found), default=0))
 
 
 def assign_shards(
@@ -107,4 +109,4 @@ def assign_shards(
         placed = moved.withColumn("shard", F.coalesce("together", "shard"))
     firsts = placed.groupBy("shard").agg(F.min("rows_before").alias("first"))
     slot = (F.col("rows_before") - F.col("first")).alias("slot")
-    return rows_with(placed.join(F.broadcast(firsts), "shard"), "shard", slot)
+    return sums.rows_with(placed.join(F.broadcast(firsts), "shard"), "shard", slot)
