@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import small_batches, text_slices
-from tillwise.llm.frames import covered, merged_spans, row_key, with_findings
+from tillwise.llm.frames import bound_batches, covered, merged_spans, row_key, with_findings
 from tillwise.llm.words import ALPHANUMERIC, Fingerprints, Words, winnow
 from tillwise.operators.stored import Stored, store
 
@@ -41,6 +41,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, got {window}")
+    bound_batches(docs.sparkSession)
     tests = store(_item_contexts(benchmark, window), windows=F.collect_set("window"))
     contexts = tests.lookup.selectExpr(
         "item_id", "window", "fingerprint", "before AS item_before", "onward AS item_onward"

@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from tillwise.operators.stored import store
 
 Value = TypeVar("Value")
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python two megabytes at a time, unless the session has a limit of its own.
+
+    Spark's batches of 10,000 rows suit narrow tables; with documents they take a lot of memory outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "2m")
 
 
 def row_key() -> Column:

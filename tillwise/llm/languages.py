@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import lists_of, run_bounds, text_slices
 from tillwise.llm.crf import WordTagger, chain_lengths, forward_backward
-from tillwise.llm.frames import shared, with_fields
+from tillwise.llm.frames import bound_batches, shared, with_fields
 from tillwise.llm.words import ALPHABETIC, Words
 from tillwise.operators.stored import store
 
@@ -66,6 +66,7 @@ def identify_languages(docs: DataFrame, tagger: WordTagger) -> DataFrame:
     in code points. A text that is null or has no letter gets ``und``, 0 and no spans, and so does every
     text if the tagger had nothing to learn from. Ties go to the first language by name.
     """
+    bound_batches(docs.sparkSession)
     own_tagger = shared(docs.sparkSession, tagger)
     slice_bytes = SLICE_CELLS // max(len(tagger.languages), 4)
 

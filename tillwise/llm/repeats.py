@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import lists_of, offsets_of, ranges, small_batches, text_slices, whole_groups
-from tillwise.llm.frames import merged_spans, row_key, with_findings
+from tillwise.llm.frames import bound_batches, merged_spans, row_key, with_findings
 from tillwise.llm.words import Fingerprints, Words, gram_hashes, winnow
 from tillwise.operators.stored import store, written
 
@@ -41,6 +41,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, max_seed_passages: int = 2
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, got {window}")
+    bound_batches(docs.sparkSession)
     passages = written(_indexed_passages(docs.select(row_key().alias("key"), "text"), window, max_seed_passages))
     distinct = passages.groupBy("seed", "passage_id", "text").agg(F.count("*").alias("copies"))
 

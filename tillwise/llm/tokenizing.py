@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillwise.llm.arrays import offsets_of, ranges, text_slices
-from tillwise.llm.frames import shared
+from tillwise.llm.frames import bound_batches, shared
 from tillwise.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
-TEXT_BYTES_PER_STEP = 4 << 20
+REMEMBERED_WORDS = 400_000
+TEXT_BYTES_PER_STEP = 2 << 20
 # A tokenizer that encodes this text like its words one by one is taken to ignore white space.
 PROBE = " It's  TWO\twords,\n\n3 4 - -\r\nor\x0bmore?!\x0c Élan Größe, niño... x#$%&*;: "
 # Latin letters, then punctuation. Both parts are normalised by table and go straight to the tokenizer's model,
@@ -93,6 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     """
     if max_length < 1:
         raise ValueError(f"a piece has at least one token, got {max_length}")
+    bound_batches(docs.sparkSession)
     encoder = shared(docs.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut_pieces(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
