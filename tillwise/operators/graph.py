@@ -23,17 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(item, component)``, the component being named by its lowest item.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which fold a chain of any
-    length into a star in a logarithmic number of passes.
+    length into a star in a logarithmic number of passes. The minima are stored before they are joined;
+    straight from their aggregation, adaptive execution could not split the partition of a hub.
     """
-
-    def stored(edges: DataFrame) -> Stored:
-        return store(edges.select("a", "b").distinct(), digest=F.bit_xor(F.xxhash64("a", "b")))
-
-    edges, earlier = stored(links), None
-    while earlier is None or (edges.rows, edges.stats) != (earlier.rows, earlier.stats):
-        edges, earlier = stored(_small_star(_large_star(edges.frame))), edges
-    members = edges.frame.selectExpr("explode(array(a, b)) AS item", "a AS component")
-    return members.distinct()
+    edges = store(links.select("a", "b").distinct())
+    while True:
+        lowest = store(edges.frame.groupBy("b").agg(F.min("a")).toDF("a", "lowest"))
+        is_forest = lowest.rows == edges.rows
+        if is_forest and not edges.frame.join(lowest.lookup, "a", "left_semi").count():
+            return edges.frame.selectExpr("explode(array(a, b)) AS item", "a AS component").distinct()
+        edges = store(_small_star(_large_star(edges.frame, lowest)).distinct())
 
 
 def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -88,10 +87,9 @@ def communities(links: DataFrame, min_gain: float) -> DataFrame:
     return members.join(names, "community").selectExpr("item", "name AS community")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: Stored) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
-    lowest = both_ways(edges).groupBy("a").agg(F.least(F.min("b"), "a").alias("lowest"))
-    return edges.join(lowest.hint("merge"), "a").selectExpr("lowest AS a", "b")
+    return edges.join(lowest.lookup, "a", "left").selectExpr("coalesce(lowest, a) AS a", "b")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
