@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.stored import store
+from tillwise.sources.reports import write_table
+from tillwise.sources.workspace import work_folder
 
 Value = TypeVar("Value")
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -24,6 +27,13 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, "2m")
 
 
+@contextmanager
+def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """A large intermediate result as a Parquet table in the shared folder, for the length of a ``with`` block."""
+    with work_folder(frame.sparkSession).staging() as folder:
+        yield write_table(frame, folder / "rows")
+
+
 def row_key() -> Column:
     """What tells documents apart even if ids are null or reused. Repeated rows share a key and so a result."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import GOLDEN, lists_of, mix, offsets_of, run_bounds, small_batches, text_slices, whole_groups
-from tillwise.llm.frames import row_key
+from tillwise.llm.frames import bound_batches, row_key, scratch_table
 from tillwise.llm.words import Words, gram_hashes
 from tillwise.operators.graph import connected_components
 from tillwise.operators.stored import Stored, checkpointed, store, written
 
 PERMUTATIONS_PER_BAND = 3
 # A set weighs at least this many shingles, which bounds the number of documents in a tile too.
-LEAST_WEIGHT = 512
+LEAST_WEIGHT = 1024
 MATRIX_CELLS = 1 << 22
 # With more blocks of strays in a pool, it is cheaper to rule most of them out first than to compare them.
 CROWDED_BLOCKS = 8
@@ -122,13 +122,14 @@ def min_max_signatures(sets: list[np.ndarray], permutations: int) -> np.ndarray:
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``(key, n_shingles, keeper)`` for every row, the keeper being the key of its group's first document."""
+    bound_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), "text")
     signed = texts.select("key", _signature(similarity).alias("signature"))
     rows = written(signed.select("key", "signature.*", F.monotonically_increasing_id().alias("node")))
     # Documents with equal sets become one node, however many they are.
     firsts = store(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node")))
     nodes = rows.join(firsts.lookup.select("node"), "node")
-    components = store(_components(nodes, texts, similarity))
+    components = _components(nodes, texts, similarity)
 
     classes = firsts.frame.join(components.lookup, "node", "left")
     classes = store(classes.selectExpr("digest", "coalesce(component, node) AS component"))
@@ -160,24 +161,30 @@ def _signature(similarity: Similarity) -> Column:
     return min_max_hash("text")
 
 
-def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, component)`` for the linked nodes, in two passes that together decide every pair of a bucket.
+def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Stored:
+    """``(node, component)`` for the linked nodes. Only the texts of those that share a bucket are fetched, once."""
+    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")
+    entries = nodes.select("node", weight, F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pool"), F.count("*").alias("size"))
+    with scratch_table(entries.join(store(buckets.where("size > 1").drop("size")).lookup, "bucket")) as members:
+        wanted = store(nodes.join(members.select("node").distinct(), "node").select("node", "key"))
+        with scratch_table(texts.join(wanted.lookup, "key").drop("key").dropDuplicates(["node"])) as candidates:
+            return _settle_buckets(members, candidates, similarity)
+
+
+def _settle_buckets(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> Stored:
+    """Find the components in two passes that together decide every pair of a bucket.
 
     First the buckets with the same lowest node are pooled and cut into blocks, and each block is compared
     within itself and with that leader. That settles small buckets, and large groups of true copies in linear
     time. Buckets that were cut and still hold several components are then finished exactly.
     """
-    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")
-    entries = nodes.select("node", weight, F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pool"), F.count("*").alias("size"))
-    members = written(entries.join(store(buckets.where("size > 1").drop("size")).lookup, "bucket"))
-
     followers = members.where("node != pool").select("pool", "node", "weight").distinct()
     pools = store(followers.groupBy("pool").agg(F.ceil(F.sum("weight") / similarity.block_shingles).alias("blocks")))
-    in_blocks = followers.join(pools.lookup, "pool").selectExpr("pool", "pmod(hash(node), blocks) AS block", "node")
+    in_blocks = followers.join(pools.lookup, "pool").selectExpr("pool", "pmod(hash(pool, node), blocks) block", "node")
     leaders = pools.frame.selectExpr("pool", "explode(sequence(0L, blocks - 1)) AS block", "pool AS node")
     tiles = in_blocks.union(leaders).selectExpr("xxhash64(pool, block) AS tile", "node")
-    links = _confirmed_links(tiles, nodes, texts, similarity)
+    links = _confirmed_links(tiles, candidates, similarity)
     components = store(connected_components(links).toDF("node", "component"))
 
     cut = members.join(pools.where(F.col("blocks") > 1).lookup, "pool").join(components.lookup, "node", "left")
@@ -185,15 +192,15 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     extremes = cut.groupBy("bucket").agg(F.min("component").alias("pool"), F.max("component").alias("highest"))
     unsettled = store(extremes.where("pool < highest").drop("highest"))
     if not unsettled.rows:
-        return components.frame
+        return components
     undecided = checkpointed(cut.join(unsettled.lookup, "bucket").drop("bucket").distinct())
-    tiles = _crossing_tiles(undecided.withColumn("sides", F.array("component")), nodes, texts, similarity)
+    tiles = _crossing_tiles(undecided.withColumn("sides", F.array("component")), candidates, similarity)
     known = components.frame.where("component < node").select("component", "node")
-    links = _confirmed_links(tiles, nodes, texts, similarity).union(known)
-    return connected_components(links).toDF("node", "component")
+    links = _confirmed_links(tiles, candidates, similarity).union(known)
+    return store(connected_components(links).toDF("node", "component"))
 
 
-def _crossing_tiles(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _crossing_tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """``(tile, node)``: in each pool, every block of strays meets every other block.
 
     Nodes that have one of their ``sides`` in common need not meet. The heaviest side is the pool's core, and
@@ -202,7 +209,7 @@ def _crossing_tiles(members: DataFrame, nodes: DataFrame, texts: DataFrame, simi
     pools = _cores(members, similarity)
     if (pools.stats["most"] or 0) > CROWDED_BLOCKS:
         crowded = pools.where(F.col("stray_blocks") > CROWDED_BLOCKS).lookup
-        screened = _screened(members.join(crowded, "pool", "left_semi"), nodes, texts, similarity)
+        screened = _screened(members.join(crowded, "pool", "left_semi"), candidates, similarity)
         members = checkpointed(members.join(crowded, "pool", "left_anti").unionByName(screened))
         pools = _cores(members, similarity)
     placed = members.join(pools.lookup, "pool").withColumn("in_core", F.array_contains("sides", F.col("core")))
@@ -229,7 +236,7 @@ def _cores(members: DataFrame, similarity: Similarity) -> Stored:
     return store(pools.where("stray_blocks > 0"), most=F.max("stray_blocks"))
 
 
-def _screened(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _screened(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Rule out links exactly and in linear time, by the share of a node's shingles that other components hold.
 
     At threshold ``t``, both ends of a link need a share of ``t`` and the smaller end ``2t / (1 + t)``. Pages
@@ -243,7 +250,7 @@ def _screened(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity
             listed = lists_of(np.concatenate(sets).view(np.int64), np.array([len(own) for own in sets]))
             yield batch.drop_columns("text").append_column("shingles", listed)
 
-    suspects = _with_texts(members.select("node", "component").distinct(), nodes, texts)
+    suspects = candidates.join(store(members.select("node", "component").distinct()).lookup, "node")
     sets = written(suspects.mapInArrow(list_shingles, "node long, component long, shingles array<long>"))
     shingles = sets.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     crossing = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses")).where("crosses")
@@ -253,13 +260,7 @@ def _screened(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity
     return members.join(possible.lookup, "node").withColumn("sides", F.expr(sides)).drop("size", "count")
 
 
-def _with_texts(rows: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the ``text`` to rows that each have another ``node``."""
-    wanted = store(nodes.select("node", "key").join(rows, "node"))
-    return texts.join(wanted.lookup, "key").select(*rows.columns, "text").dropDuplicates(["node"])
-
-
-def _confirmed_links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed_links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)``, ``a < b``, that connect whatever is similar enough within a tile, judged on full sets."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,8 +272,8 @@ def _confirmed_links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, simil
                 lowest[start:end] = ids[start + _lowest_reachable(_similar(sets, similarity.ratio))]
             yield pa.record_batch({"a": lowest, "b": ids}).filter(lowest < ids)
 
-    places = tiles.groupBy("node").agg(F.collect_list("tile").alias("tiles"))
-    dealt = _with_texts(places, nodes, texts).select(F.explode("tiles").alias("tile"), "node", "text")
+    places = store(tiles.groupBy("node").agg(F.collect_list("tile").alias("tiles")))
+    dealt = candidates.join(places.lookup, "node").select(F.explode("tiles").alias("tile"), "node", "text")
     return dealt.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(confirm, "a long, b long")
 
 
