@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -14,6 +15,8 @@ from tillwise.operators.categories import Catalogue, CategoryBaskets
 from tillwise.operators.stored import Stored, store
 from tillwise.sources.tables import read_table
 
+# The tables that category baskets are made from.
+STUDY_TABLES = ("order_headers", "order_lines", "products", "taxonomy")
 # The statuses of an order that went back, as a whole or in some lines.
 REFUND_STATUSES = ("refunded", "line_refunded")
 # The order in which the status changes of an order replace each other.
@@ -59,9 +62,9 @@ class Shop:
         return self._tables[name]
 
     def require(self, *names: str) -> Shop:
-        """Check tables now, for a job that starts to write before it has used them all."""
-        for name in names:
-            self.table(name)
+        """Check several tables now, side by side. A job does so if it writes before it has used them all."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.table, [name for name in names if name not in self._tables]))
         return self
 
     @cached_property
@@ -75,6 +78,7 @@ class Shop:
 
     def category_baskets(self, where: Column | None = None) -> CategoryBaskets:
         """The orders that have a header and a categorised line, each with its distinct leaves."""
+        self.require(*STUDY_TABLES)
         return self.catalogue.baskets(self.table("order_lines"), "order_id").of_orders(self.orders(where))
 
     def baskets_of(self, orders: DataFrame) -> CategoryBaskets:

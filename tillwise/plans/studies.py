@@ -19,13 +19,12 @@ from tillwise.operators.itemsets import frequent_itemsets, union_all
 from tillwise.operators.rules import association_rules, store_itemsets, without_kin
 from tillwise.operators.seasonality import calendar_counts
 from tillwise.operators.stored import Stored, checkpointed
-from tillwise.plans.shop import Shop, is_refund, known
+from tillwise.plans.shop import STUDY_TABLES, Shop, is_refund, known
 from tillwise.sources import reports
 from tillwise.sources.files import Location
 from tillwise.sources.tables import table_location
 from tillwise.sources.workspace import output_folder
 
-STUDY_TABLES = ("order_headers", "order_lines", "products", "taxonomy")
 # The result files of the seasonal study by grain, and that of the growth study.
 SEASONAL_FILES = {
     "year_month": "seasonal/monthly_trend.csv",
@@ -62,6 +61,7 @@ class ItemsetStudy:
         return f"{self.file_prefix}_association_rules.csv"
 
     def baskets(self, shop: Shop) -> CategoryBaskets:
+        shop.require(*STUDY_TABLES)
         if self.refunds_only:
             return shop.baskets_of(shop.orders(is_refund()).select("order_id", "status"))
         return shop.category_baskets()
