@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extras_kept, documents, odd_rows
-from tillwise.llm.boilerplate import line_sketches, remove_boilerplate, widespread_lines
+from tillwise.llm.boilerplate import hashed_lines, line_sketches, remove_boilerplate, widespread_lines
 
 
 def test_only_lines_on_several_sites_go(spark):
@@ -31,9 +31,10 @@ def test_exact_counts_correct_the_sketches_near_the_threshold(spark, without_bro
     spreads = [2, 100, *range(480, 520), 900]
     rows = [(n, "\n".join(f"on {spread}" for spread in spreads if n < spread), None, f"s{n}") for n in range(900)]
     docs = documents(spark, rows)
-    estimates = line_sketches(docs, precision=8).select(F.hll_sketch_estimate("sketch")).collect()
+    lines = hashed_lines(docs)
+    estimates = line_sketches(lines, precision=8).select(F.hll_sketch_estimate("sketch")).collect()
     assert sorted(row[0] for row in estimates) != spreads
-    found = widespread_lines(docs, 500, precision=8).collect()
+    found = widespread_lines(lines, 500, precision=8).collect()
     assert sorted(row.n_sites for row in found if row.exact) == list(range(500, 520))
     assert sum(not row.exact for row in found) == 1
     first = remove_boilerplate(docs, 500, precision=8).where("doc_id = 0").first()

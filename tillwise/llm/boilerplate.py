@@ -12,23 +12,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.frames import let, row_key, with_findings
-from tillwise.operators.stored import store
+from tillwise.operators.stored import store, written
 
 WHITE_SPACE = " \t\r\x0b\x0c"
 # An estimate is trusted if it is this many standard errors away from the threshold.
 TRUSTED_ERRORS = 6
 
 
-def line_sketches(docs: DataFrame, site: str = "source", precision: int = 12) -> DataFrame:
+def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
+    """``(key, site, number, line_hash)`` for the lines that are not blank, stored so that texts are hashed once."""
+    texts = docs.select(row_key().alias("key"), F.xxhash64(site).alias("site"), "text")
+    lines = texts.select("key", "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    trimmed = F.btrim("line", F.lit(WHITE_SPACE))
+    return written(lines.where(trimmed != "").select("key", "site", "number", F.xxhash64(trimmed).alias("line_hash")))
+
+
+def line_sketches(lines: DataFrame, precision: int = 12) -> DataFrame:
     """``(line_hash, sketch)``: a HyperLogLog sketch of each line's sites, with ``2 ** precision`` registers.
 
     Each task sketches its own rows and the aggregation merges the sketches, so a line on every page costs
     one sketch per task. All documents with a null site count as one site.
     """
-    return _lines(docs, site).groupBy("line_hash").agg(F.hll_sketch_agg("site", precision).alias("sketch"))
+    return lines.groupBy("line_hash").agg(F.hll_sketch_agg("site", precision).alias("sketch"))
 
 
-def widespread_lines(docs: DataFrame, min_sites: int, site: str = "source", precision: int = 12) -> DataFrame:
+def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> DataFrame:
     """``(line_hash, n_sites, exact)`` for the lines on at least ``min_sites`` sites.
 
     The sketches settle the clear cases. Only lines estimated near the threshold have their sites counted.
@@ -36,12 +44,11 @@ def widespread_lines(docs: DataFrame, min_sites: int, site: str = "source", prec
     if min_sites < 2:
         raise ValueError(f"boilerplate needs at least two sites, got {min_sites}")
     margin = math.ceil(min_sites * TRUSTED_ERRORS * 1.04 / math.sqrt(2**precision))
-    estimates = line_sketches(docs, site, precision).selectExpr("line_hash", "hll_sketch_estimate(sketch) AS n_sites")
+    estimates = line_sketches(lines, precision).selectExpr("line_hash", "hll_sketch_estimate(sketch) AS n_sites")
     likely = store(estimates.where(F.col("n_sites") >= min_sites - margin))
     is_clear = F.col("n_sites") > min_sites + margin
     counted = (
-        _lines(docs, site)
-        .join(likely.where(~is_clear).lookup, "line_hash", "left_semi")
+        lines.join(likely.where(~is_clear).lookup, "line_hash", "left_semi")
         .groupBy("line_hash")
         .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("exact"))
         .where(F.col("n_sites") >= min_sites)
@@ -56,8 +63,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
     one blank line, and a text of boilerplate alone becomes empty. Repeated rows are each cleaned and do
     not add to a line's spread. No documents give no rows.
     """
-    boilerplate = store(widespread_lines(docs, min_sites, site, precision).select("line_hash"))
-    marked = _lines(docs, site).join(boilerplate.lookup, "line_hash", "left_semi")
+    hashed = hashed_lines(docs, site)
+    boilerplate = store(widespread_lines(hashed, min_sites, precision).select("line_hash"))
+    marked = hashed.join(boilerplate.lookup, "line_hash", "left_semi")
 
     def cleaned(lines: Column, removed: Column) -> Column:
         kept = F.array_except(F.transform(lines, lambda _, number: number), removed)
@@ -69,11 +77,3 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
 
     numbers, all_lines = marked.groupBy("key").agg(F.collect_set("number")), F.split("text", "\n")
     return with_findings(docs, numbers, lambda removed: let(all_lines, lambda lines: cleaned(lines, removed)))
-
-
-def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """``(key, site, number, line_hash)`` for the lines that are not blank."""
-    texts = docs.select(row_key().alias("key"), F.xxhash64(site).alias("site"), "text")
-    lines = texts.select("key", "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    trimmed = F.btrim("line", F.lit(WHITE_SPACE))
-    return lines.where(trimmed != "").select("key", "site", "number", F.xxhash64(trimmed).alias("line_hash"))
