@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import lists_of, offsets_of, ranges, small_batches, text_slices, whole_groups
-from tillwise.llm.frames import bound_batches, merged_spans, row_key, with_findings
+from tillwise.llm.frames import bound_batches, merged_spans, row_key, scratch_table, with_findings
 from tillwise.llm.words import Fingerprints, Words, gram_hashes, winnow
-from tillwise.operators.stored import store, written
+from tillwise.operators.stored import store
 
 PASSAGES_PER_BATCH = 10_000
 
@@ -42,8 +42,6 @@ def remove_repeats(docs: DataFrame, window: int = 50, max_seed_passages: int = 2
     if window < 1:
         raise ValueError(f"a window has at least one word, got {window}")
     bound_batches(docs.sparkSession)
-    passages = written(_indexed_passages(docs.select(row_key().alias("key"), "text"), window, max_seed_passages))
-    distinct = passages.groupBy("seed", "passage_id", "text").agg(F.count("*").alias("copies"))
 
     def factor_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(small_batches(batches), "seed"):
@@ -52,11 +50,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, max_seed_passages: int = 2
             found = batch.select(["seed", "passage_id"]).take(passage)
             yield found.append_column("start", pa.array(start)).append_column("end", pa.array(end))
 
-    blocks = distinct.repartition("seed").sortWithinPartitions("seed")
-    factors = store(blocks.mapInArrow(factor_blocks, "seed long, passage_id long, start long, end long"))
-    span = F.expr("struct(position + start AS start, position + end AS end)")
-    spans = passages.join(factors.lookup, ["seed", "passage_id"]).groupBy("key").agg(F.collect_set(span).alias("spans"))
-    return with_findings(docs, spans.select("key", merged_spans(F.col("spans"))), _without_spans)
+    texts = docs.select(row_key().alias("key"), "text")
+    with scratch_table(_indexed_passages(texts, window, max_seed_passages)) as passages:
+        distinct = passages.groupBy("seed", "passage_id", "text").agg(F.count("*").alias("copies"))
+        blocks = distinct.repartition("seed").sortWithinPartitions("seed")
+        factors = store(blocks.mapInArrow(factor_blocks, "seed long, passage_id long, start long, end long"))
+        spans = F.collect_set(F.expr("struct(position + start AS start, position + end AS end)"))
+        merged = passages.join(factors.lookup, ["seed", "passage_id"]).groupBy("key").agg(merged_spans(spans))
+        return with_findings(docs, merged, _without_spans)
 
 
 class ReferenceBlock:
@@ -138,15 +139,16 @@ def _indexed_passages(texts: DataFrame, window: int, max_seed_passages: int) ->
                 yield from _passages(batch["key"], words, _single_windows(hot, gram_hashes(hashes, window), window))
 
     texts = texts.withColumn("owner", F.xxhash64("key"))
-    seeds = written(texts.drop("key").mapInArrow(list_seeds, "owner long, seed long"))
-    counts = seeds.groupBy("seed").count().where("count > 1")
-    recurring = store(counts.select("seed", (F.col("count") > max_seed_passages).alias("is_hot")))
-    wanted = seeds.join(recurring.lookup, "seed").groupBy("owner").agg(
-        F.expr("collect_set(seed) FILTER (WHERE NOT is_hot) AS shared"),
-        F.expr("collect_set(seed) FILTER (WHERE is_hot) AS hot"),
-    )
+    with scratch_table(texts.drop("key").mapInArrow(list_seeds, "owner long, seed long")) as seeds:
+        counts = seeds.groupBy("seed").count().where("count > 1")
+        recurring = store(counts.select("seed", (F.col("count") > max_seed_passages).alias("is_hot")))
+        by_owner = seeds.join(recurring.lookup, "seed").groupBy("owner").agg(
+            F.expr("collect_set(seed) FILTER (WHERE NOT is_hot) AS shared"),
+            F.expr("collect_set(seed) FILTER (WHERE is_hot) AS hot"),
+        )
+        wanted = store(by_owner)
     columns = f"key {texts.schema['key'].dataType.simpleString()}, position long, seed long, text string"
-    passages = texts.join(store(wanted).lookup, "owner").mapInArrow(cut_passages, columns)
+    passages = texts.join(wanted.lookup, "owner").mapInArrow(cut_passages, columns)
     return passages.withColumn("passage_id", F.xxhash64("text"))
 
 
