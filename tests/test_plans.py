@@ -17,7 +17,7 @@ from tillwise.plans.shop import Shop
 from tillwise.plans.studies import refund_study
 from tillwise.plans.trends import top_growing_products
 from tillwise.session import overridden
-from tillwise.sources.batch_tables import Ledger
+from tillwise.sources.batch_tables import LONG_HISTORY, Ledger
 from tillwise.sources.files import Location
 
 
@@ -103,3 +103,15 @@ def test_a_batch_searches_only_its_own_stretch_of_the_ledger(spark, tmp_path, pl
     unseen = ledger.unseen(frame_of(spark, [(2, NOON), (3, NOON + TICK), (3, NOON + TICK)], schema))
     assert "GreaterThanOrEqual(received_at,2023-06-01T12:00)" in plan_of(unseen)
     assert_same_rows(unseen.collect(), [(3, NOON + TICK)])
+
+
+def test_one_old_row_does_not_reopen_a_long_history(spark, tmp_path):
+    schema = "id bigint, received_at timestamp_ntz"
+    ledger = Ledger(Location(spark, str(tmp_path)), schema, "id")
+    events = [(1000 * batch, NOON + batch * DAY) for batch in range(LONG_HISTORY)]
+    for batch, event in enumerate(events):
+        ledger.write(frame_of(spark, [event], schema), batch)
+    for column in ("id", "received_at"):
+        searched = ledger.near(frame_of(spark, [events[0], events[-1]], schema), column)
+        assert sorted(row.batch for row in searched.collect()) == [0, LONG_HISTORY - 1]
+        assert ledger.near(frame_of(spark, [], schema), column).collect() == []

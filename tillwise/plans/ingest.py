@@ -57,7 +57,7 @@ class ReceiptTables:
 
     def outcomes(self) -> DataFrame:
         """One row per message: ``loaded``, ``superseded`` or the reason it was refused."""
-        sizes = self.lines.read().groupBy("receipt_no").agg(
+        sizes = self.lines.current.read().groupBy("receipt_no").agg(
             F.count("*").cast("int").alias("n_lines"), F.count("product_id").cast("int").alias("n_known")
         )
         loaded = self.headers.read().join(sizes, "receipt_no").select("message_id", "order_date", "n_lines", "n_known")

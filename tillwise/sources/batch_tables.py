@@ -9,16 +9,19 @@ and nothing is lost or counted twice. No batch rewrites what another batch may r
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillwise.sources.files import Location
 
 # Writer options under which a finished write leaves ``_SUCCESS``, whatever the cluster's defaults are.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+# From this many batches on, it pays to look for gaps between the values that a batch asks for.
+LONG_HISTORY = 8
 
 
 class BatchTable:
@@ -52,16 +55,24 @@ class BatchTable:
     def near(self, rows: DataFrame, column: str, before: int | None = None, slack: Column | None = None) -> DataFrame:
         """The ``history`` within the span of values that the rows have in a column, give or take ``slack``.
 
-        The span reaches the Parquet scan, which skips the files and row groups outside it.
+        The span reaches the Parquet scan, which skips the files and row groups outside it. In a long history
+        it is cut into one span per order of magnitude of age, so a few old values do not reopen all between.
         """
-        batches = self.batches(before)
+        batches, kind = self.batches(before), self.schema[column].dataType
         if not batches:
             return self.history(batches)
-        span = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        low, high = (F.lit(end).cast(self.schema[column].dataType) for end in span)
+
+        def spans(*by: Column) -> list[list[Column]]:
+            ends = rows.groupBy(*by).agg(F.min(column).cast("string"), F.max(column).cast("string"))
+            return [[F.lit(end).cast(kind) for end in row[-2:]] for row in ends.collect()]
+
+        found = spans()
+        if len(batches) >= LONG_HISTORY and not isinstance(kind, StringType):
+            age = F.try_subtract(found[0][1], F.col(column)).cast("bigint")
+            found = spans(F.floor(F.log2(age))) or found
         if slack is not None:
-            low, high = low - slack, high + slack
-        return self.history(batches).where(F.col(column).between(low, high))
+            found = [[low - slack, high + slack] for low, high in found]
+        return self.history(batches).where(reduce(or_, (F.col(column).between(*span) for span in found)))
 
     def history(self, batches: Sequence[int]) -> DataFrame:
         """The rows that these batches wrote, with the column ``batch``."""
@@ -129,9 +140,10 @@ class PublishedTable(KeyedTable):
         self.live = live
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        # An attempt that was stopped may have taken other keys out of the published folders.
+        touched = self._replaced_by(batch)
         written = super().write(rows, batch)
-        replaced = self.near(written, self.key, batch).join(written, self.key, "left_semi")
-        for (stale,) in replaced.groupBy(self.key).agg(F.max("batch")).drop(self.key).distinct().collect():
+        for stale in touched | self._replaced_by(batch):
             later = self.history([number for number in self.batches(batch + 1) if number > stale])
             self.current.write(self.history([stale]).where(self.live).join(later, self.key, "left_anti"), stale)
         self.current.write(written.where(self.live), batch)
@@ -140,6 +152,14 @@ class PublishedTable(KeyedTable):
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         return super().read(before, keys).where(self.live)
 
+    def _replaced_by(self, batch: int) -> set[int]:
+        """The batches that held the current rows of this batch's keys; none if it has not been written."""
+        if batch not in self.batches()[1:]:
+            return set()
+        rows = self.history([batch])
+        earlier = self.near(rows, self.key, batch).join(rows, self.key, "left_semi")
+        return {row[0] for row in earlier.groupBy(self.key).agg(F.max("batch")).drop(self.key).distinct().collect()}
+
 
 class SnapshotTable(BatchTable):
     """A small table that every batch writes anew; its rows are those of the last batch."""

@@ -128,7 +128,7 @@ class TrendingLeaves(CheckoutJob):
         self.rankings.write(best.withColumn("year_month", month_label(F.col("period"))), batch)
 
     def result(self) -> DataFrame:
-        return self.rankings.read()
+        return self.rankings.current.read()
 
 
 class CartSuggestions(CheckoutJob):
