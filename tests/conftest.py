@@ -11,8 +11,9 @@ from pathlib import Path
 import pytest
 
 from tests.shops import odd_tables, write_shop
+from tests.support import overridden
 from tillwise.operators.stored import BROADCAST_SETTING
-from tillwise.session import build_session, overridden
+from tillwise.session import build_session
 
 
 @pytest.fixture(scope="session")

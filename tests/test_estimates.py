@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.shops import header, lines, write_shop
-from tests.support import assert_same_rows, count_sets, frame_of, read_orders, read_product_baskets
+from tests.support import assert_same_rows, count_sets, frame_of, overridden, read_orders, read_product_baskets
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.resampling import Shuffling
 from tillwise.operators.sketches import heavy_pairs
@@ -25,7 +25,6 @@ from tillwise.plans.estimates import (
 )
 from tillwise.plans.learning import basket_segments
 from tillwise.plans.network import product_communities
-from tillwise.session import overridden
 
 
 @pytest.fixture(scope="module")

@@ -9,10 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, frame_of, overridden
 from tillwise.operators.graph import communities, connected_components, page_rank
 from tillwise.operators.ordering import with_next, with_rank, with_running_total
-from tillwise.session import overridden
 
 LINKS = "a bigint, b bigint, weight bigint"
 

@@ -9,14 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.shops import DAY, NOON, TICK
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, frame_of, overridden
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.stored import BROADCAST_SETTING, store
 from tillwise.plans.cross_selling import emerging_product_pairs
 from tillwise.plans.shop import Shop
 from tillwise.plans.studies import refund_study
 from tillwise.plans.trends import top_growing_products
-from tillwise.session import overridden
 from tillwise.sources.batch_tables import LONG_HISTORY, Ledger
 from tillwise.sources.files import Location
 

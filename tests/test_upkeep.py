@@ -11,7 +11,6 @@ from tests.shops import CATALOGUE, DAY, HONEY, HOSE, LAMP, NOON, TEA, TICK, chec
 from tests.support import Stopped, assert_matches_sql, assert_same_rows
 from tillwise.crosscheck import sql_for
 from tillwise.plans.ingest import ReceiptTables, receipt_feed_ingest
-from tillwise.plans.shop import Shop
 from tillwise.plans.studies import category_study
 from tillwise.plans.upkeep import category_study_incremental, order_status_merge, refund_study_refresh
 from tillwise.sources.batch_tables import BatchTable
