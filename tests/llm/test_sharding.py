@@ -10,10 +10,9 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extras_kept, documents, numbered, odd_rows, prose, write_tables
-from tests.support import frame_of
+from tests.support import frame_of, overridden
 from tillwise.llm.queries import balanced_shards
 from tillwise.llm.sharding import assign_shards, prefix_sums
-from tillwise.session import overridden
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

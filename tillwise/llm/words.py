@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tillwise.llm.arrays import GOLDEN, lists_of, mix, offsets_of, ranges, run_bounds
 
