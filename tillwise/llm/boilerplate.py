@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.frames import let, row_key, with_findings
-from tillwise.operators.stored import store, written
+from tillwise.operators.stored import checkpointed, store, written
 
 WHITE_SPACE = " \t\r\x0b\x0c"
 # An estimate is trusted if it is this many standard errors away from the threshold.
@@ -47,9 +47,10 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> D
     estimates = line_sketches(lines, precision).selectExpr("line_hash", "hll_sketch_estimate(sketch) AS n_sites")
     likely = store(estimates.where(F.col("n_sites") >= min_sites - margin))
     is_clear = F.col("n_sites") > min_sites + margin
+    # Stored apart from the count, so that a very frequent line can be split in the join.
+    doubtful = checkpointed(lines.select("line_hash", "site").join(likely.where(~is_clear).lookup, "line_hash", "semi"))
     counted = (
-        lines.join(likely.where(~is_clear).lookup, "line_hash", "left_semi")
-        .groupBy("line_hash")
+        doubtful.groupBy("line_hash")
         .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("exact"))
         .where(F.col("n_sites") >= min_sites)
     )
