@@ -14,6 +14,8 @@ from string import Template
 def sql_for(job: Callable) -> str | None:
     """The statement for a job at its default settings, or None if SQL cannot state its result."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{job.__name__}.sql"
     return _expand(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
