@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
         "spark.driver.memory": "6g",
+        # Keeps the working folder off the workers' path, as on executors that lack the package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.log.level": "ERROR",
         # A zone with clock changes, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -78,7 +78,7 @@ class Shuffling:
         for deal, numbers in enumerate(np.array_split(range(self.shuffles), self._deals(baskets))):
             dealt = state.withColumn("block", F.pmod(F.xxhash64(F.lit(self.seed), F.lit(deal), "key"), F.lit(blocks)))
             rows = dealt.unionByName(sets, allowMissingColumns=True).repartition(tasks, "block").groupBy("block")
-            traded = checkpointed(rows.applyInArrow(self._block_shuffler(numbers), columns))
+            traded = checkpointed(rows.applyInArrow(_block_shuffler(numbers, self.seed), columns))
             state = traded.where("key IS NOT NULL").select("key", "items")
             counted = traded.selectExpr("items", "variance", "posexplode(counts) AS (step, freq)")
             found.append(counted.withColumn("shuffle", F.col("step") + int(numbers[0])))
@@ -100,21 +100,22 @@ class Shuffling:
         """Dealing a single block again would give the same block."""
         return self.deals if self._blocks(baskets) > 1 else 1
 
-    def _block_shuffler(self, numbers: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-        """From a block's baskets and its sets, which have no key, to the last copy and the sets' counts."""
-
-        def shuffle_block(rows: pa.Table) -> pa.Table:
-            random = np.random.default_rng([self.seed, rows["block"][0].as_py(), numbers[0]])
-            is_set = rows["key"].is_null()
-            baskets = rows.filter(pc.invert(is_set)).sort_by("key")
-            sets = rows.filter(is_set).select(["key", "items"])
-            shuffled, counts = _shuffle(baskets["items"].combine_chunks(), sets["items"].to_pylist(), numbers, random)
-            counted = sets.append_column("counts", pa.array(list(counts), pa.list_(pa.int64())))
-            counted = counted.append_column("variance", pa.array(counts.var(axis=1, ddof=1)))
-            last_copy = pa.table({"key": baskets["key"], "items": shuffled})
-            return pa.concat_tables([counted, last_copy], promote_options="default")
-
-        return shuffle_block
+
+def _block_shuffler(numbers: np.ndarray, seed: int) -> Callable[[pa.Table], pa.Table]:
+    """From a block's baskets and its sets, which have no key, to the last copy and the sets' counts."""
+
+    def shuffle_block(rows: pa.Table) -> pa.Table:
+        random = np.random.default_rng([seed, rows["block"][0].as_py(), numbers[0]])
+        is_set = rows["key"].is_null()
+        baskets = rows.filter(pc.invert(is_set)).sort_by("key")
+        sets = rows.filter(is_set).select(["key", "items"])
+        shuffled, counts = _shuffle(baskets["items"].combine_chunks(), sets["items"].to_pylist(), numbers, random)
+        counted = sets.append_column("counts", pa.array(list(counts), pa.list_(pa.int64())))
+        counted = counted.append_column("variance", pa.array(counts.var(axis=1, ddof=1)))
+        last_copy = pa.table({"key": baskets["key"], "items": shuffled})
+        return pa.concat_tables([counted, last_copy], promote_options="default")
+
+    return shuffle_block
 
 
 def _shuffle(
