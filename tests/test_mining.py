@@ -138,6 +138,11 @@ def test_a_large_kit_is_found_without_its_subsets(spark, size):
     assert as_counts(maximal_itemsets(mined(spark, [kit] * 5 + incomplete), 0, 5)) == {tuple(kit): 5}
 
 
+def test_a_deep_tree_of_closed_sets(spark):
+    closed = closed_itemsets(mined(spark, [set(range(13)) - {missing} for missing in range(13)]), 0)
+    assert as_counts(closed) == {one: 13 - len(one) for one in count_sets([range(13)], 12)}
+
+
 def test_the_pairs_of_wide_baskets_are_spread_over_the_tasks(spark):
     stored = mined(spark, [range(4000), range(4000), range(1, 4001)])
     items = frequent_items(stored, F.lit(True))

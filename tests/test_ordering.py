@@ -50,6 +50,11 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == dict.fromkeys(chain, 1000) | dict.fromkeys([*range(-5, 40), 99], -5)
 
 
+def test_a_very_long_chain_does_not_stall_the_planner(spark):
+    components = connected_components(spark.range(50_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert components.groupBy("component").count().collect() == [(0, 50_001)]
+
+
 def test_page_rank_solves_its_equations(spark):
     # A star and a path are bipartite, which is the slowest case for the iteration.
     links = [(0, leaf, leaf) for leaf in range(1, 20)] + [(node, node + 1, 2) for node in range(20, 39)]

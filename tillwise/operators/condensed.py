@@ -13,7 +13,7 @@ from tillwise.operators.baskets import Baskets, merge_equal
 from tillwise.operators.itemsets import grow_pairs, union_all, with_support
 from tillwise.operators.ordering import top_k
 from tillwise.operators.pairs import both_ways, frequent_items, frequent_pairs, with_item_columns
-from tillwise.operators.stored import Stored, checkpointed, store
+from tillwise.operators.stored import Stored, store, written
 
 
 def closed_itemsets(baskets: Baskets, min_support: float, min_count: int = 1) -> DataFrame:
@@ -72,9 +72,9 @@ def _grow_closed(baskets: Baskets, threshold: int, only_maximal: bool) -> Iterat
             return
         nodes = nodes.where(F.size("to_add") > 0)
         rows = _first_cut(baskets, nodes) if conditional is None else _cut(conditional, nodes)
-        conditional = checkpointed(merge_equal(rows.where("size(later) > 0")))
+        conditional = written(merge_equal(rows.where("size(later) > 0")))
         if only_maximal:
-            conditional = _skip_to_whole_tails(conditional, nodes, threshold)
+            conditional = written(_skip_to_whole_tails(conditional, nodes, threshold))
         counts = (
             conditional.selectExpr("node", "freq", "concat(later, earlier) AS others", "explode(later) AS a")
             .withColumn("b", F.explode("others"))

@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         is_forest = lowest.rows == edges.rows
         if is_forest and not edges.frame.join(lowest.lookup, "a", "left_semi").count():
             return edges.frame.selectExpr("explode(array(a, b)) AS item", "a AS component").distinct()
-        edges = store(_small_star(_large_star(edges.frame, lowest)).distinct())
+        edges = store(_small_star(_large_star(edges.frame, lowest)).distinct(), written)
 
 
 def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:

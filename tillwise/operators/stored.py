@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -17,6 +17,8 @@ from tillwise.sources.workspace import output_folder, work_folder
 BROADCAST_SETTING = "spark.tillwise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -64,17 +66,18 @@ def written(frame: DataFrame) -> DataFrame:
     return write_table(frame, output_folder(frame.sparkSession, None, "step"))
 
 
-def measured(frame: DataFrame, **stats: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint a frame, and compute the aggregates in ``stats`` in the same pass."""
+def measured(frame: DataFrame, keep: Keep = checkpointed, **stats: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep a frame ``checkpointed`` or ``written``, and compute the aggregates in ``stats`` in the same pass."""
     observation = Observation()
     observed = frame.observe(observation, *(aggregate.alias(name) for name, aggregate in stats.items()))
-    return checkpointed(observed), dict(observation.get)
+    return keep(observed), dict(observation.get)
 
 
-def store(frame: DataFrame, **stats: Column) -> Stored:
+def store(frame: DataFrame, keep: Keep = checkpointed, **stats: Column) -> Stored:
     """Like ``measured``, and also count the rows and bytes, so that the frame can serve as a lookup."""
     row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    frame, found = measured(frame, _rows=F.count("*"), _size=F.expr(f"coalesce(sum(8L + {row_size}), 0)"), **stats)
+    size = F.expr(f"coalesce(sum(8L + {row_size}), 0)")
+    frame, found = measured(frame, keep, _rows=F.count("*"), _size=size, **stats)
     return Stored(frame, found.pop("_rows"), found.pop("_size"), found)
 
 
