@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import lists_of, ranges, run_bounds
 from tillwise.operators.ordering import top_k
-from tillwise.operators.stored import checkpointed, measured, store
+from tillwise.operators.stored import checkpointed, measured, store, written
 
 # A link is one number that sorts by score: a rounded score above the number of a node in its shard.
 NODE_BITS = 17
@@ -69,7 +69,7 @@ def build_graph(
     guests, changed = f"transform(sequence(1, {degree}), draw -> pmod(hash(node, draw), shard_nodes))", math.inf
     while changed > settled * degree * distinct.rows:
         edges = nodes.selectExpr("shard", "node AS host", f"explode({guests}) AS node")
-        nodes, found = measured(_descend(nodes, edges, degree, blocks), changed=F.sum("changed"))
+        nodes, found = measured(_descend(nodes, edges, degree, blocks), written, changed=F.sum("changed"))
         guests, changed = f"transform(links, link -> int(link & {NODE_MASK}))", found["changed"] or 0
     return NeighbourGraph(nodes.select("shard", "node", "vector", "ids", "links"), shards, degree, max_results)
 
