@@ -15,6 +15,7 @@ from tillwise.plans.studies import category_study
 from tillwise.plans.upkeep import category_study_incremental, order_status_merge, refund_study_refresh
 from tillwise.sources.batch_tables import BatchTable
 from tillwise.sources.files import Location
+from tillwise.sources.tables import SchemaError
 from tillwise.streaming.checkouts import (
     CartSuggestions,
     CategoryItemsets,
@@ -81,6 +82,7 @@ def test_a_stopped_job_goes_on_where_it_was(spark, odd_shop, tmp_path, monkeypat
     ("kind", "job"),
     [
         (SeasonalCounts, stream_seasonal_counts),
+        (BasketAssembly, stream_basket_assembly),
         (CategoryItemsets, stream_category_itemsets),
         (SlidingPairs, stream_sliding_pairs),
         (TrendingLeaves, stream_trending_leaves),
@@ -146,6 +148,17 @@ def test_a_second_run_takes_in_what_earlier_years_have_gained(spark, tmp_path):
     assert dict(replayed.select("period", "n_orders").collect()) == {"2022-05": 1, "2023-06": 2, "2024-06": 1}
 
 
+def test_an_inbox_may_be_empty_but_not_of_the_wrong_schema(spark, tmp_path, empty_shop):
+    def catch_up():
+        return stream_seasonal_counts(spark, empty_shop, str(tmp_path / "out"), inbox=str(tmp_path))
+
+    (tmp_path / "order_headers" / "today").mkdir(parents=True)
+    assert catch_up().collect() == []
+    deliver(tmp_path, "order_headers", pq.read_table(Path(empty_shop, "order_lines.parquet")))
+    with pytest.raises(SchemaError, match="order_headers.order_date is missing"):
+        catch_up()
+
+
 def test_untimely_checkouts_are_set_aside(spark, tmp_path):
     cart = ["K-tea", "K-honey"]
     delays = [0 * DAY, 7 * DAY, 7 * DAY + TICK, -TICK]

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from typing import ClassVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -120,6 +121,11 @@ class StreamJob(ABC):
     def _arrived(self, table: str) -> DataFrame | None:
         """All rows in a table's inbox, or None if it has no files yet."""
         folder = self.inbox / table
-        if not folder.glob("[^_.]*"):
+        if not folder.exists():
             return None
-        return checked(self.shop.spark.read.parquet(folder.path, recursiveFileLookup=True), table)
+        try:
+            return checked(self.shop.spark.read.parquet(folder.path, recursiveFileLookup=True), table)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
