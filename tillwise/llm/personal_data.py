@@ -32,7 +32,8 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.65, sample_ro
     """
     voters = labelers()
     voted = _candidates(docs).withColumn("votes", F.array(*voters.values()))
-    candidates = written(voted.select("key", "kind", "start", "end", "votes", _features(len(voters)).alias("features")))
+    described = {"features": _features(len(voters)), "identity": F.xxhash64("key", "kind", "start")}
+    candidates = written(voted.withColumns(described).select("key", "kind", "start", "end", "votes", *described))
     classifier = WeakClassifier.fit(candidates, len(voters), sample_rows)
 
     is_base = F.col("kind").isin(BASE_KINDS)

@@ -1,8 +1,8 @@
 """Learn a classifier from labelers that may be wrong or silent, without hand labels (Ratner et al. 2016).
 
-Rows have ``votes``, an array with 1, -1 or 0 (silent) for each labeler, and ``features``, an array of numbers
-below ``FEATURE_BUCKETS``. Spark reduces them to counts of vote patterns and to a bounded sample; the fitted
-model goes back into the query as a column expression.
+Rows have ``votes``, an array with 1, -1 or 0 (silent) for each labeler, ``features``, an array of numbers
+below ``FEATURE_BUCKETS``, and a hash as their ``identity``. Spark reduces them to counts of vote patterns and
+to a bounded sample; the fitted model goes back into the query as a column expression.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import constant
-from tillwise.operators.ordering import top_k
+from tillwise.operators.stored import checkpointed
 
 FEATURE_BUCKETS = 1 << 13
 # What is believed of a labeler before any data, and how many votes that belief is worth.
@@ -23,7 +23,6 @@ PRIOR_RELIABILITY = 0.85
 PRIOR_VOTES = 50
 # Labelers are taken to be better than chance, which settles which class is which, and never perfect.
 RELIABILITY_RANGE = (0.6, 0.98)
-ROWS_PER_PATTERN = 500
 WEIGHT_PENALTY = 0.1
 TRAINING_STEPS = 300
 
@@ -43,13 +42,15 @@ class WeakClassifier:
         """
         voted = rows.where(F.exists("votes", lambda vote: vote != 0))
         # There are at most 3 ** labelers patterns.
-        patterns = sorted(voted.groupBy("votes").count().collect())
+        counts = checkpointed(voted.groupBy("votes").count())
+        patterns = sorted(counts.collect())
         votes = np.array([row.votes for row in patterns]).reshape(-1, labelers)
         reliabilities = estimate_reliabilities(votes, np.array([row["count"] for row in patterns]))
 
-        examples = voted.select("votes", "features").distinct()
-        drawn = top_k(examples, [F.xxhash64("features")], ROWS_PER_PATTERN, by=["votes"])
-        sample = drawn.orderBy("rank_no", "votes").limit(sample_rows).collect()
+        quota = sample_rows // max(len(patterns), 1) + 1
+        drawn = voted.join(F.broadcast(counts), "votes").withColumn("draw", F.pmod("identity", "count"))
+        examples = drawn.where(F.col("draw") < quota).groupBy("votes", "features").agg(F.min("draw").alias("draw"))
+        sample = examples.orderBy("draw", "votes", "features").limit(sample_rows).collect()
         weights = np.zeros(FEATURE_BUCKETS)
         if sample:
             targets = posterior(np.array([row.votes for row in sample]), reliabilities)
