@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 # Every word of a text is labelled; a chain merely starts afresh after this many.
 CHAIN_WORDS = 1024
 # Bytes of text times languages that a task works on at once.
-SLICE_CELLS = 8 << 20
+SLICE_CELLS = 4 << 20
 
 
 def has_letter(text: str) -> Column:
