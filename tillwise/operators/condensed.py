@@ -13,7 +13,9 @@ from tillwise.operators.baskets import Baskets, merge_equal
 from tillwise.operators.itemsets import grow_pairs, union_all, with_support
 from tillwise.operators.ordering import top_k
 from tillwise.operators.pairs import both_ways, frequent_items, frequent_pairs, with_item_columns
-from tillwise.operators.stored import Stored, store, written
+from tillwise.operators.stored import Stored, checkpointed, store, written
+
+STEPS_PER_TABLE = 5
 
 
 def closed_itemsets(baskets: Baskets, min_support: float, min_count: int = 1) -> DataFrame:
@@ -64,17 +66,19 @@ def _grow_closed(baskets: Baskets, threshold: int, only_maximal: bool) -> Iterat
     singles = items.frame.selectExpr("item AS a", "item AS b", "freq")
     counts = both_ways(frequent_pairs(baskets, items, keep)).unionByName(singles).withColumn("node", F.lit(0))
     grown, conditional = _closures(counts, items), None
-    while True:
-        nodes = store(grown.withColumn("child", F.monotonically_increasing_id()), growing=F.max(F.size("to_add")))
+    for depth in count(1):
+        # Checkpoints are faster, but now and then a table has to reset the optimiser's estimates.
+        hold = checkpointed if depth % STEPS_PER_TABLE else written
+        nodes = store(grown.withColumn("child", F.monotonically_increasing_id()), hold, growing=F.max(F.size("to_add")))
         found = nodes.frame.where("size(to_add) + size(passed) = 0") if only_maximal else nodes.frame
         yield found.select(F.sort_array("items").alias("items"), F.col("own_freq").alias("freq"))
         if not nodes.stats["growing"]:
             return
         nodes = nodes.where(F.size("to_add") > 0)
         rows = _first_cut(baskets, nodes) if conditional is None else _cut(conditional, nodes)
-        conditional = written(merge_equal(rows.where("size(later) > 0")))
+        conditional = hold(merge_equal(rows.where("size(later) > 0")))
         if only_maximal:
-            conditional = written(_skip_to_whole_tails(conditional, nodes, threshold))
+            conditional = hold(_skip_to_whole_tails(conditional, nodes, threshold))
         counts = (
             conditional.selectExpr("node", "freq", "concat(later, earlier) AS others", "explode(later) AS a")
             .withColumn("b", F.explode("others"))
