@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from itertools import product
@@ -18,7 +20,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import assert_extras_kept, documents, numbered, odd_rows, prose, with_clashes
 from tests.support import frame_of
 from tillwise.llm import tokenizing
-from tillwise.llm.cutting_stock import best_patterns, cutting_patterns
+from tillwise.llm.cutting_stock import _greedy_basis, _greedy_inverse, best_patterns, cutting_patterns
 from tillwise.llm.packing import assemble_sequences, pack_pieces
 from tillwise.llm.queries import packed_sequences, packing_plan, read_corpus_table
 from tillwise.llm.tokenizing import Encoder, token_pieces
@@ -51,6 +53,25 @@ def test_encoder_gives_the_tokenizers_own_ids(name, by_word, monkeypatch):
     assert len(encoder.words) <= 40
 
 
+@given(st.lists(st.integers(0, 1000), min_size=1, max_size=40))
+@settings(deadline=None)
+def test_the_first_basis_is_inverted(counts):
+    demand = np.array([0, *counts], float)
+    basis = _greedy_basis(demand)[0][:, demand > 0].T
+    assert np.allclose(_greedy_inverse(basis) @ basis, np.eye(len(basis)))
+
+
+def test_patterns_are_found_in_a_process_that_has_forked():
+    program = """
+import subprocess, sys
+import numpy as np
+from tillwise.llm.cutting_stock import cutting_patterns
+subprocess.run([sys.executable, "-c", ""], preexec_fn=int)
+assert cutting_patterns(np.repeat([0, 5, 0], [1, 250, 262]))
+"""
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[2], timeout=60, check=True)
+
+
 def test_knapsack_finds_the_dearest_pattern():
     prices = np.array([0, -0.1, 0.19, 0.31, 0, 0.52, 0.6, 0, 0, 0, 0.9])
     sizes = np.flatnonzero(prices)

@@ -45,7 +45,7 @@ def relaxed_patterns(demand: np.ndarray, gap: float) -> tuple[np.ndarray, np.nda
     # A slight uneven surplus keeps the simplex from circling among equally good bases.
     wanted = demand + (demand > 0) * np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
     patterns, uses = _greedy_basis(wanted)
-    inverse, fewest = np.linalg.inv(patterns[:, sizes].T), wanted[sizes] @ sizes / capacity
+    inverse, fewest = _greedy_inverse(patterns[:, sizes].T), wanted[sizes] @ sizes / capacity
     for _ in range(MAX_PRICINGS_PER_SIZE * len(sizes)):
         prices = np.zeros(capacity + 1)
         prices[sizes] = inverse.sum(axis=0)
@@ -94,6 +94,17 @@ def _greedy_basis(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return patterns, uses
 
 
+def _greedy_inverse(basis: np.ndarray) -> np.ndarray:
+    """Invert the greedy basis ``[size, pattern]`` by substitution: each pattern is the last to hold one size.
+
+    ``numpy.linalg.inv`` can hang with OpenBLAS 0.3.30 once a process has forked, as it does to start Spark.
+    """
+    identity, inverse = np.eye(len(basis)), np.zeros(basis.shape)
+    for last, size in sorted((np.flatnonzero(holders)[-1], size) for size, holders in enumerate(basis)):
+        inverse[last] = (identity[size] - basis[size, :last] @ inverse[:last]) / basis[size, last]
+    return inverse
+
+
 def _largest_first(remaining: np.ndarray) -> np.ndarray:
     pattern, room = np.zeros_like(remaining), len(remaining) - 1
     for size in np.flatnonzero(remaining)[::-1]:
