@@ -80,6 +80,22 @@ def test_large_buckets_lose_no_link_when_cut_into_blocks(spark, without_broadcas
     assert max(sizes.values()) >= 70 and list(sizes.values()).count(2) > 10
 
 
+def test_a_text_that_meets_many_blocks_is_copied_in_lanes(spark, monkeypatch):
+    lanes, tile_texts = [], near_duplicates._tile_texts
+
+    def counting(tiles, candidates):
+        lanes.append(tiles.groupBy("node", "lane").count().collect())
+        return tile_texts(tiles, candidates)
+
+    monkeypatch.setattr(near_duplicates, "BLOCKS_PER_LANE", 3)
+    monkeypatch.setattr(near_duplicates, "_tile_texts", counting)
+    base = prose(5, 240)
+    strays = [edited(base, number, 5) for number in range(6)]
+    texts = [edited(base, 200 + number, 1) for number in range(40)] + strays + [f"{text} more" for text in strays]
+    assert_like_brute_force(spark, numbered(texts), Similarity(0.85, block_shingles=3000))
+    assert len(lanes) == 2 and all({0, 3, 6} <= {row.lane for row in of_pass} for of_pass in lanes)
+
+
 def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
     template, compared = prose(7, 184), []
     confirm = near_duplicates._confirmed_links

@@ -27,6 +27,7 @@ from tillwise.llm.frames import bound_batches, row_key, scratch_table
 from tillwise.llm.words import Words, gram_hashes
 from tillwise.operators.graph import connected_components
 from tillwise.operators.stored import Stored, checkpointed, store, written
+from tillwise.session import task_count
 
 PERMUTATIONS_PER_BAND = 3
 # A set weighs at least this many shingles, which bounds the number of documents in a tile too.
@@ -36,6 +37,8 @@ MATRIX_CELLS = 1 << 22
 CROWDED_BLOCKS = 8
 # Stands for the nodes of a pool that are known to have no link with each other.
 UNLINKED = -1
+# A text that meets more blocks than this is copied to their tiles by several tasks, one for each lane of blocks.
+BLOCKS_PER_LANE = 1024
 
 
 @dataclass(frozen=True)
@@ -182,8 +185,9 @@ def _settle_buckets(members: DataFrame, candidates: DataFrame, similarity: Simil
     followers = members.where("node != pool").select("pool", "node", "weight").distinct()
     pools = store(followers.groupBy("pool").agg(F.ceil(F.sum("weight") / similarity.block_shingles).alias("blocks")))
     in_blocks = followers.join(pools.lookup, "pool").selectExpr("pool", "pmod(hash(pool, node), blocks) block", "node")
-    leaders = pools.frame.selectExpr("pool", "explode(sequence(0L, blocks - 1)) AS block", "pool AS node")
-    tiles = in_blocks.union(leaders).selectExpr("xxhash64(pool, block) AS tile", "node")
+    leaders = _for_each_block(pools.frame, "blocks").selectExpr("pool", "block", "pool AS node", "lane")
+    placed = in_blocks.withColumn("lane", F.lit(0)).union(leaders)
+    tiles = placed.selectExpr("xxhash64(pool, block) AS tile", "node", "lane")
     links = _confirmed_links(tiles, candidates, similarity)
     components = store(connected_components(links).toDF("node", "component"))
 
@@ -201,7 +205,7 @@ def _settle_buckets(members: DataFrame, candidates: DataFrame, similarity: Simil
 
 
 def _crossing_tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(tile, node)``: in each pool, every block of strays meets every other block.
+    """``(tile, node, lane)``: in each pool, every block of strays meets every other block.
 
     Nodes that have one of their ``sides`` in common need not meet. The heaviest side is the pool's core, and
     the other nodes are its strays.
@@ -213,17 +217,19 @@ def _crossing_tiles(members: DataFrame, candidates: DataFrame, similarity: Simil
         members = checkpointed(members.join(crowded, "pool", "left_anti").unionByName(screened))
         pools = _cores(members, similarity)
     placed = members.join(pools.lookup, "pool").withColumn("in_core", F.array_contains("sides", F.col("core")))
-    placed = placed.selectExpr(
-        "pool",
-        "node",
-        "if(in_core, stray_blocks + pmod(hash(node), core_blocks), pmod(hash(node), stray_blocks)) AS own",
-        "explode(sequence(0L, stray_blocks - 1 + if(in_core, 0, core_blocks))) AS other",
-    )
-    return placed.where("own != other").selectExpr(
-        "xxhash64(pool, least(own, other), greatest(own, other)) AS tile", "node"
+    own = F.expr("if(in_core, stray_blocks + pmod(hash(node), core_blocks), pmod(hash(node), stray_blocks))")
+    meetings = _for_each_block(placed.withColumn("own", own), "stray_blocks + if(in_core, 0, core_blocks)")
+    return meetings.where("own != block").selectExpr(
+        "xxhash64(pool, least(own, block), greatest(own, block)) AS tile", "node", "lane"
     )
 
 
+def _for_each_block(rows: DataFrame, blocks: str) -> DataFrame:
+    """Repeat each row for every ``block`` below its count of ``blocks``; a ``lane`` is named by its first block."""
+    lanes = rows.selectExpr("*", f"explode(sequence(0L, {blocks} - 1, {BLOCKS_PER_LANE}L)) AS lane")
+    return lanes.selectExpr("*", f"explode(sequence(lane, least(lane + {BLOCKS_PER_LANE}, {blocks}) - 1)) AS block")
+
+
 def _cores(members: DataFrame, similarity: Similarity) -> Stored:
     """``(pool, core, core_blocks, stray_blocks)`` for the pools that have strays."""
     sides = members.select("pool", "weight", F.posexplode("sides").alias("place", "side")).groupBy("pool", "side")
@@ -272,9 +278,18 @@ def _confirmed_links(tiles: DataFrame, candidates: DataFrame, similarity: Simila
                 lowest[start:end] = ids[start + _lowest_reachable(_similar(sets, similarity.ratio))]
             yield pa.record_batch({"a": lowest, "b": ids}).filter(lowest < ids)
 
-    places = store(tiles.groupBy("node").agg(F.collect_list("tile").alias("tiles")))
-    dealt = candidates.join(places.lookup, "node").select(F.explode("tiles").alias("tile"), "node", "text")
-    return dealt.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(confirm, "a long, b long")
+    dealt = _tile_texts(tiles, candidates).repartition("tile")
+    return dealt.sortWithinPartitions("tile", "node").mapInArrow(confirm, "a long, b long")
+
+
+def _tile_texts(tiles: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(tile, node, text)``. No task makes all copies of a text that every block of a huge group must meet."""
+    places = store(tiles.groupBy("node", "lane").agg(F.collect_list("tile").alias("tiles")), last_lane=F.max("lane"))
+    texts = candidates.join(places.lookup, "node")
+    if places.stats["last_lane"]:
+        relayed = texts.where("lane > 0").repartition(task_count(texts.sparkSession), "node", "lane")
+        texts = texts.where("lane = 0").union(relayed)
+    return texts.select(F.explode("tiles").alias("tile"), "node", "text")
 
 
 def _similar(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
