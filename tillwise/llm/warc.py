@@ -83,11 +83,10 @@ def write_archive(
     equal = index.where(F.col("size") >= min_revisit_bytes).groupBy("content")
     groups = equal.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
     originals = store(groups.where("copies > 1").drop("copies"))
-    revisited = F.expr("if(original.page_id <=> page_id, NULL, original)")
     shards = max(min_shards, math.ceil((found["total"] or 0) / shard_bytes))
     ordered = (
         records.join(originals.lookup, "content", "left")
-        .select("page_id", "url", "payload", "place", revisited.alias("original"), _shard(index, shards).alias("shard"))
+        .select("page_id", "url", "place", *_payload_or_original(), _shard(index, shards).alias("shard"))
         .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", "place")
     )
@@ -135,6 +134,14 @@ def read_archive(folder: Location) -> DataFrame:
     return spread(read_manifest(folder)).mapInArrow(read_files, from_arrow_schema(RECORD_SCHEMA))
 
 
+def _payload_or_original() -> tuple[Column, Column]:
+    """A response keeps its ``payload``. A revisit takes only its digest and size into the sort, in ``original``."""
+    is_revisit = F.expr("original IS NOT NULL AND NOT (original.page_id <=> page_id)")
+    sha1, size = F.unhex(F.sha1("payload")), F.octet_length("payload")
+    original = F.col("original").withField("sha1", sha1).withField("size", size)
+    return F.when(~is_revisit, F.col("payload")).alias("payload"), F.when(is_revisit, original).alias("original")
+
+
 def _shard(index: DataFrame, shards: int) -> Column:
     """The number of the range in which ``place`` lies, by binary search among one collected border per range."""
     placed = assign_shards(index.select("place", "size"), shards, F.col("size") + HEADER_BYTES, ["place"])

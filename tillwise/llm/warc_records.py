@@ -29,11 +29,13 @@ def digest(data: bytes) -> str:
 def encode_record(page: Mapping[str, Any], copy: int, date: str) -> bytes:
     """A page's ``page_id``, ``url`` and ``payload`` as a response, or as a revisit if it has an ``original``.
 
-    Every header follows from the arguments. ``copy`` numbers equal rows, so that each gets its own record id.
+    A revisit needs no payload: its original has the ``sha1`` and ``size``. Every header follows from the
+    arguments. ``copy`` numbers equal rows, so that each gets its own record id.
     """
     payload, original, uri = page["payload"], page["original"], _target_uri(page)
-    payload_digest = digest(payload)
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    payload_digest = base64.b32encode(original["sha1"]).decode() if original else digest(payload)
+    size = original["size"] if original else len(payload)
+    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": size})
     block = http if original else http + payload
     fields = {
         "WARC-Type": "revisit" if original else "response",
