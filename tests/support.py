@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -56,6 +57,34 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession, every_stages: int = 12) -> Iterator[list[int]]:
+    """Have Spark forget all shuffle output again and again, as it does for an executor that is lost.
+
+    Yields a list that gains the newest running stage at each loss. The pauses grow, so that every job can end.
+    """
+    running = spark.sparkContext.statusTracker().getActiveStageIds
+    outputs = spark._jsc.sc().env().mapOutputTracker()
+    done, losses = threading.Event(), []
+
+    def lose() -> None:
+        seen, due = set(), 2
+        while not done.wait(0.02):
+            seen.update(running())
+            if len(seen) >= due:
+                outputs.removeOutputsOnExecutor("driver")
+                losses.append(max(seen))
+                due = len(seen) + min(2 ** len(losses), every_stages)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield losses
+    finally:
+        done.set()
+        thread.join()
+
+
 def read_orders(data_dir: str) -> list[Order]:
     rows = duckdb_over(data_dir).sql(
         """
