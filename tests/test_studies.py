@@ -147,6 +147,22 @@ def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     assert not list(tmp_path.glob("_staging*"))
 
 
+@pytest.mark.parametrize("name", ["sales", "sales/month=4"])
+def test_a_table_gives_way_only_to_a_complete_one_and_is_kept(spark, tmp_path, name):
+    def ids(folder):
+        return sorted(pq.read_table(folder)["id"].to_pylist())
+
+    table = Location(spark, str(tmp_path)) / name
+    earlier = reports.replace_table(spark.range(3), table)
+    with pytest.raises(Exception, match="stopped by the test"):
+        reports.replace_table(earlier.where(F.raise_error("stopped by the test").cast("boolean")), table)
+    assert ids(tmp_path / "sales") == [0, 1, 2] and [entry.name for entry in tmp_path.iterdir()] == ["sales"]
+
+    reports.replace_table(earlier.selectExpr("id + 10 AS id"), table)
+    (kept,) = tmp_path.glob(f"_replaced/*/{name}")
+    assert (ids(tmp_path / "sales"), ids(kept)) == ([10, 11, 12], [0, 1, 2])
+
+
 def test_wrong_schemas_are_refused_before_anything_is_written(spark, tmp_path):
     shop = four_orders(tmp_path / "in")
     pq.write_table(pa.table({"leaf": [1]}), Path(shop, "taxonomy.parquet"))

@@ -12,7 +12,7 @@ from tillwise.operators.ordering import top_k, with_rank
 from tillwise.operators.pairs import both_ways, frequent_items, frequent_pairs, with_item_columns
 from tillwise.operators.stored import checkpointed, spread, store
 from tillwise.sources.files import Location
-from tillwise.sources.reports import write_table
+from tillwise.sources.reports import replace_table
 
 # A product counts as seen in this many more baskets without any partner, which discounts rare products.
 PRIOR_BASKETS = 10
@@ -45,8 +45,8 @@ class AssociationModel:
         return cls(rules, popularity)
 
     def save(self, folder: Location) -> None:
-        write_table(self.rules, folder / "rules")
-        write_table(self.popularity, folder / "popularity")
+        replace_table(self.rules, folder / "rules")
+        replace_table(self.popularity, folder / "popularity")
 
     @classmethod
     def load(cls, folder: Location) -> AssociationModel:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.stored import store
 from tillwise.sources.files import Location
-from tillwise.sources.reports import write_table
+from tillwise.sources.reports import replace_table
 
 # Every label counts as seen with this many more tokens, in the mix of all baskets.
 PRIOR_TOKENS = 20
@@ -41,7 +41,8 @@ class RiskModel:
         return cls(Pipeline(stages=stages).fit(examples.frame))
 
     def save(self, location: Location) -> None:
-        (self.pipeline or PipelineModel([])).write().overwrite().save(location.path)
+        with location.replacement() as draft:
+            (self.pipeline or PipelineModel([])).save(draft.path)
 
     @classmethod
     def load(cls, location: Location) -> RiskModel:
@@ -82,8 +83,8 @@ class NaiveBayes:
         return cls(labels, counts.frame.join(counts.like(mix), "item").select("item", "label", evidence))
 
     def save(self, folder: Location) -> None:
-        write_table(self.labels, folder / "labels")
-        write_table(self.evidence, folder / "evidence")
+        replace_table(self.labels, folder / "labels")
+        replace_table(self.evidence, folder / "evidence")
 
     @classmethod
     def load(cls, folder: Location) -> NaiveBayes:

@@ -35,7 +35,8 @@ def itemset_file_import(
     source = Location(spark, files) if files else folder / "csv"
     if not files:
         archive = Shop(spark, data_dir).table("itemset_archive")
-        archive.write.options(**reports.CSV_OPTIONS).mode("overwrite").csv(source.path)
+        with source.replacement() as draft:
+            archive.write.options(**reports.CSV_OPTIONS).csv(draft.path)
     return import_lines(reports.read_csv(source, SCHEMAS["itemset_archive"]), folder)
 
 
@@ -56,8 +57,8 @@ def import_lines(archive: DataFrame, folder: Location) -> DataFrame:
     marks = firsts.select("run_id", "line_no", F.lit(True).alias("is_first"))
     rated = checkpointed(lines.join(marks.hint("merge"), ["run_id", "line_no"], "left").withColumn("outcome", outcome))
     ok, members = F.col("outcome") == "ok", F.col("items").alias("members")
-    reports.write_table(rated.where(ok).select("run_id", "line_no", "study", members, "support"), folder / "itemsets")
-    reports.write_table(rated.where(~ok).drop("items", "is_first"), folder / "quarantine")
+    reports.replace_table(rated.where(ok).select("run_id", "line_no", "study", members, "support"), folder / "itemsets")
+    reports.replace_table(rated.where(~ok).drop("items", "is_first"), folder / "quarantine")
     return rated.select("run_id", "line_no", "outcome", members, F.when(ok, F.col("support")).alias("support"))
 
 

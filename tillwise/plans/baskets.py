@@ -45,10 +45,11 @@ def basket_table_build(
     if month is None:
         # Rebalancing gives a small month one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", "year_month").write.partitionBy("year_month")
-        writer.options(**MARK_SUCCESS).mode("overwrite").parquet(table.path)
+        writer, target = writer.options(**MARK_SUCCESS), table
     else:
-        writer = rows.drop("year_month").hint("rebalance").write
-        writer.mode("overwrite").parquet((table / f"year_month={month}").path)
+        writer, target = rows.drop("year_month").hint("rebalance").write, table / f"year_month={month}"
+    with target.replacement() as draft:
+        writer.parquet(draft.path)
     return spark.read.schema(BASKET_SCHEMA).parquet(table.path).select(*rows.columns)
 
 

@@ -18,7 +18,7 @@ from tillwise.operators.stored import store
 from tillwise.operators.substitutes import substitutes
 from tillwise.plans.product_itemsets import PAIR_NAMES
 from tillwise.plans.shop import TRAINING_END, Shop, known, ordered_before, ordered_within
-from tillwise.sources.reports import write_table
+from tillwise.sources.reports import replace_table
 from tillwise.sources.workspace import output_folder
 
 
@@ -36,7 +36,7 @@ def product_rules(
     rules = association_rules(store_itemsets(sets), min_confidence).select(
         "antecedents", "consequents", "freq", "support", "confidence", "lift", "kulczynski"
     )
-    return write_table(rules, output_folder(spark, output_dir, "product_rules") / "product_rules")
+    return replace_table(rules, output_folder(spark, output_dir, "product_rules") / "product_rules")
 
 
 def bought_together(
@@ -47,7 +47,7 @@ def bought_together(
     best = top_k(both_ways(pairs.where("lift > 1")), [F.desc("freq"), "b"], top, by=["a"]).selectExpr(
         "a AS product_id", "rank_no", "b AS partner_id", "freq", "freq / freq_a AS confidence", "lift"
     )
-    return write_table(best, output_folder(spark, output_dir, "bought_together") / "bought_together")
+    return replace_table(best, output_folder(spark, output_dir, "bought_together") / "bought_together")
 
 
 def product_substitutes(

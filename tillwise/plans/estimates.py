@@ -18,7 +18,7 @@ from tillwise.operators.subsets import vocabulary_of
 from tillwise.plans.product_itemsets import PAIR_NAMES
 from tillwise.plans.shop import Shop, known
 from tillwise.plans.studies import CATEGORY_STUDY, GROWTH_RATE, GROWTH_TOP
-from tillwise.sources.reports import write_table
+from tillwise.sources.reports import replace_table
 from tillwise.sources.workspace import output_folder
 
 VALUE_QUANTILES = {"p50_cents": 0.5, "p90_cents": 0.9, "p99_cents": 0.99}
@@ -72,7 +72,7 @@ def category_reach_approx(
     monthly = purchases.groupBy("leaf", month_number("order_date").alias("month")).agg(
         F.sum("freq").alias("n_baskets"), F.hll_sketch_agg("shopper_id", precision).alias("shoppers")
     )
-    stored = write_table(monthly, output_folder(spark, output_dir, "category_reach") / "monthly_reach")
+    stored = replace_table(monthly, output_folder(spark, output_dir, "category_reach") / "monthly_reach")
     month = F.col("month")
     periods = F.array(month_label(month), quarter_label(F.floor(month / 3)), F.lit("all"))
     return (

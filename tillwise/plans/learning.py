@@ -23,7 +23,7 @@ from tillwise.operators.pairs import frequent_items
 from tillwise.operators.stored import checkpointed, store
 from tillwise.operators.subsets import vocabulary_of
 from tillwise.plans.shop import TRAINING_END, Shop, is_refund, known, ordered_before
-from tillwise.sources.reports import write_table
+from tillwise.sources.reports import replace_table
 from tillwise.sources.workspace import output_folder
 
 
@@ -82,7 +82,7 @@ def basket_segments(
     profiles = Baskets.of(baskets.profiles().select(items, "freq"))
     segment = Segments.fit(profiles, segments, max_passes).nearest()
     summary = describe_segments(profiles.frame.withColumn("segment", segment)).withColumnRenamed("item", "leaf")
-    write_table(summary, output_folder(spark, output_dir, "basket_segments") / "segments")
+    replace_table(summary, output_folder(spark, output_dir, "basket_segments") / "segments")
     rows = baskets.rows().select("order_id", items)
     return rows.select("order_id", F.size("items").alias("n_leaves"), segment.alias("segment"))
 
@@ -171,7 +171,7 @@ def shopper_recommender(
     totals = store(baskets.frame.groupBy("shopper_id").agg(F.sum(F.size("items")).alias("total")))
     tastes = purchases.join(totals.lookup, "shopper_id").selectExpr("shopper_id", "item", "count / total AS weight")
     best = AssociationModel.load(folder / "model").suggest(tastes, "shopper_id", top)
-    return write_table(best.withColumnRenamed("suggestion", "product_id"), folder / "recommendations")
+    return replace_table(best.withColumnRenamed("suggestion", "product_id"), folder / "recommendations")
 
 
 def product_embeddings(
@@ -180,7 +180,7 @@ def product_embeddings(
     """Store a vector for each common product in ``embeddings``, so that related products lie close together."""
     vectors = embed_items(Shop(spark, data_dir).product_baskets(), min_count, dimensions)
     table = output_folder(spark, output_dir, "product_embeddings") / "embeddings"
-    return write_table(vectors.withColumnRenamed("item", "product_id"), table)
+    return replace_table(vectors.withColumnRenamed("item", "product_id"), table)
 
 
 def catalogue_leaf_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -202,5 +202,6 @@ def catalogue_leaf_repair(spark: SparkSession, data_dir: str, output_dir: str |
         )
     )
     repaired = catalogue.join(repairs.lookup, "product_id", "left").withColumn("leaf", F.nvl("repaired_leaf", "leaf"))
-    write_table(repaired.select(catalogue.columns), output_folder(spark, output_dir, "catalogue") / "products.parquet")
+    table = output_folder(spark, output_dir, "catalogue") / "products.parquet"
+    replace_table(repaired.select(catalogue.columns), table)
     return repairs.frame

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.stored import checkpointed, store
 from tillwise.plans.shop import Shop
-from tillwise.sources.reports import write_table
+from tillwise.sources.reports import replace_table
 from tillwise.sources.workspace import output_folder
 
 # When a distinct row of each table fails each check.
@@ -44,7 +44,7 @@ def input_quality_report(spark: SparkSession, data_dir: str, output_dir: str | N
         examined.groupBy("source", "failed", *keys).agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
     )
     failures = findings.select(F.explode("failed").alias("check_name"), "order_id", "line_no")
-    write_table(failures, output_folder(spark, output_dir, "input_quality") / "failures")
+    replace_table(failures, output_folder(spark, output_dir, "input_quality") / "failures")
     tallies = [_tally(source, name) for source, checks in CHECKS.items() for name in checks]
     return findings.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 

@@ -45,8 +45,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make the rows this batch, and return them as read back."""
-        folder = self.location / f"batch={batch}"
-        rows.to(self.schema).write.options(**MARK_SUCCESS).mode("overwrite").parquet(folder.path)
+        with (self.location / f"batch={batch}").replacement() as draft:
+            rows.to(self.schema).write.options(**MARK_SUCCESS).parquet(draft.path)
         return self.history([batch]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Where a table that a job has replaced is kept, beside its successor. Nothing reads it.
+REPLACED = "_replaced"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -95,6 +99,24 @@ class Location:
         finally:
             self._file_system.delete(folder._hadoop_path, True)
 
+    @contextmanager
+    def replacement(self) -> Iterator[Location]:
+        """Where to write this table, or this partition of a table, without deleting an earlier one.
+
+        The earlier one stays in place until the ``with`` block has succeeded, so the block may read it and a
+        failure loses nothing. It is then kept in ``_replaced``, outside the table.
+        """
+        if not self.exists():
+            yield self
+            return
+        table = self.parent if "=" in self.name else self
+        kept = table.parent / REPLACED / f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}" / table.name
+        with table.parent.staging() as staging:
+            draft = staging / self.name
+            yield draft
+            self.move_to(kept if table is self else kept / self.name)
+            draft.move_to(self)
+
     @cached_property
     def _hadoop(self):
         return self.spark._jvm.org.apache.hadoop.fs

@@ -28,12 +28,19 @@ CSV_OPTIONS = {
 RULE_HEADINGS = {"antecedent_support": "antecedent support", "consequent_support": "consequent support"}
 
 
-def write_table(frame: DataFrame, table: Location, mode: str = "overwrite") -> DataFrame:
-    """Write a Parquet table, by default in place of an earlier one, and return its rows as read back."""
+def write_table(frame: DataFrame, table: Location, mode: str = "errorifexists") -> DataFrame:
+    """Write a new Parquet table and return its rows as read back."""
     frame.write.mode(mode).parquet(table.path)
     return table.spark.read.schema(frame.schema).parquet(table.path)
 
 
+def replace_table(frame: DataFrame, table: Location) -> DataFrame:
+    """Like ``write_table``, but an earlier table gives way once the new one is complete."""
+    with table.replacement() as draft:
+        frame.write.parquet(draft.path)
+    return table.spark.read.schema(frame.schema).parquet(table.path)
+
+
 def write_csv(frame: DataFrame, file: Location, order: Sequence[Column | str]) -> None:
     """Replace one CSV file. It has its header even if there are no rows."""
     _publish(frame.repartition(1).sortWithinPartitions(*order).write.format("csv").options(**CSV_OPTIONS), file)

@@ -110,7 +110,8 @@ class StreamJob(ABC):
             delivery = arrival_slice(events, self.deliveries()) if delivery is None else delivery
             (self.inbox / table).make_folder()
             writer = events.withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.options(**MARK_SUCCESS).mode("overwrite").parquet(cut.path)
+            with cut.replacement() as draft:
+                writer.options(**MARK_SUCCESS).parquet(draft.path)
         left = [part for mark in waiting.glob("*/*/_SUCCESS") for part in mark.parent.glob("delivery=*")]
         for number in sorted({part.partition_number for part in left}) or [None]:
             for part in left:
