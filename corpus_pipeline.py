@@ -70,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder / name, mode="errorifexists")
+        docs = write_table(stage(spark, docs, sf_dir), folder / name)
     return docs
 
 
