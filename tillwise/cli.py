@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     spark = build_session()
     result = job(spark, **options)
     if save:
-        result = write_table(result, Location(spark, save), mode="errorifexists")
+        result = write_table(result, Location(spark, save))
     result.show(show, truncate=False)
 
 

@@ -28,9 +28,9 @@ CSV_OPTIONS = {
 RULE_HEADINGS = {"antecedent_support": "antecedent support", "consequent_support": "consequent support"}
 
 
-def write_table(frame: DataFrame, table: Location, mode: str = "errorifexists") -> DataFrame:
+def write_table(frame: DataFrame, table: Location) -> DataFrame:
     """Write a new Parquet table and return its rows as read back."""
-    frame.write.mode(mode).parquet(table.path)
+    frame.write.parquet(table.path)
     return table.spark.read.schema(frame.schema).parquet(table.path)
 
 
