@@ -44,6 +44,11 @@ def medium_shop() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_shop(small_shop, tmp_path_factory) -> str:
     """The small sample with every kind of awkward row added."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -19,6 +20,17 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def range_number(value: Column, borders: Sequence, kind: str) -> Column:
+    """How many of the ascending ``borders``, of SQL type ``kind``, are at most the value; by binary search."""
+    listed = constant(list(borders), f"array<{kind}>")
+    steps = constant([1 << power for power in reversed(range(len(borders).bit_length()))], "array<int>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A short sorted list of strings or integers that gives each a code from 1.

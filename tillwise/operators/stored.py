@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import atexit
 from collections.abc import Callable, Mapping
+from contextlib import suppress
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillwise.session import task_count
+from tillwise.sources.files import Location
 from tillwise.sources.reports import write_table
 from tillwise.sources.workspace import output_folder, work_folder
 
@@ -18,6 +24,11 @@ BROADCAST_SETTING = "spark.tillwise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 Keep = Callable[[DataFrame], DataFrame]
+Arguments = ParamSpec("Arguments")
+
+# The tables written inside the innermost ``tidy`` function, and those that outlast all such functions.
+_steps: ContextVar[list[Location]] = ContextVar("steps")
+_lasting_steps: list[Location] = []
 
 
 @dataclass(frozen=True)
@@ -62,8 +73,46 @@ def written(frame: DataFrame) -> DataFrame:
 
     A checkpoint inherits the optimiser's estimate of its size. Joins multiply estimates, so in such a loop
     their number of digits explodes and planning stalls. A table's size is read from its files.
+
+    The table is removed by the first ``tidy`` function around the call that no longer needs it, or else when
+    the process ends.
     """
-    return write_table(frame, output_folder(frame.sparkSession, None, "step"))
+    table = output_folder(frame.sparkSession, None, "step")
+    _steps.get(_lasting_steps).append(table)
+    return write_table(frame, table)
+
+
+def tidy(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Have a function remove the tables ``written`` during its call, except those that its result scans.
+
+    The result must not reach any of them through a scalar subquery or an RDD, which Spark does not list.
+    """
+
+    @wraps(function)
+    def tidied(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        made, needed = [], set()
+        outer = _steps.set(made)
+        try:
+            result = function(*args, **kwargs)
+            needed = {file.rsplit("/", 2)[-2] for file in result.inputFiles()} if made else needed
+            return result
+        finally:
+            _steps.reset(outer)
+            for table in made:
+                if table.name in needed:
+                    _steps.get(_lasting_steps).append(table)
+                else:
+                    table.remove()
+
+    return tidied
+
+
+@atexit.register
+def _remove_lasting_steps() -> None:
+    # The JVM may have gone first.
+    with suppress(Py4JError, ConnectionError):
+        while _lasting_steps:
+            _lasting_steps.pop().remove()
 
 
 def measured(frame: DataFrame, keep: Keep = checkpointed, **stats: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -82,14 +82,20 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, taking the place of a file that is there."""
+        target.parent.make_folder()
+        if not target.exists() and self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            return
         options = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
-        target.parent.make_folder()
         context = self._hadoop.FileContext.getFileContext(
             self._file_system.getUri(), self._file_system.getConf()
         )
         context.rename(self._hadoop_path, target._hadoop_path, options)
 
+    def remove(self) -> None:
+        """Delete a file or folder. The library does this only to what it has written itself in the same run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new hidden folder in this one, removed again at the end of the ``with`` block."""
@@ -97,7 +103,7 @@ class Location:
         try:
             yield folder
         finally:
-            self._file_system.delete(folder._hadoop_path, True)
+            folder.remove()
 
     @contextmanager
     def replacement(self) -> Iterator[Location]:
@@ -119,7 +125,7 @@ class Location:
 
     @cached_property
     def _hadoop(self):
-        return self.spark._jvm.org.apache.hadoop.fs
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs")
 
     @cached_property
     def _hadoop_path(self):
