@@ -11,7 +11,14 @@ from tillwise.llm import queries
 
 
 @pytest.mark.parametrize(
-    "job", [queries.benchmark_overlap, queries.near_duplicates, queries.repeated_passages, queries.boilerplate_lines]
+    "job",
+    [
+        queries.benchmark_overlap,
+        queries.near_duplicates,
+        queries.repeated_passages,
+        queries.boilerplate_lines,
+        queries.ranked_search,
+    ],
 )
 def test_job_agrees_with_its_sql(spark, medium_shop, job):
     assert_matches_sql(job(spark, medium_shop), medium_shop, sql_for(job))

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from tillwise.llm.boilerplate import remove_boilerplate
 from tillwise.llm.decontamination import mark_contamination, word_count
 from tillwise.llm.languages import identify_languages, learn_languages
+from tillwise.llm.merkle import build_manifest, document_leaf
 from tillwise.llm.near_duplicates import Similarity, near_duplicate_groups
 from tillwise.llm.neighbours import build_graph, search_graph
 from tillwise.llm.packing import pack_pieces
 from tillwise.llm.personal_data import BASE_KINDS, find_personal_data
 from tillwise.llm.repeats import remove_repeats
+from tillwise.llm.search import build_index, search
 from tillwise.llm.sharding import assign_shards
 from tillwise.llm.tokenizing import token_pieces
+from tillwise.llm.toxicity import learn_toxicity, score_toxicity
 from tillwise.llm.warc import read_archive, write_archive
+from tillwise.operators.stored import store, tidy
 from tillwise.sources.tables import table_location
 from tillwise.sources.workspace import output_folder
 
@@ -133,3 +137,34 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("pii_spans")).alias("spans"),
     )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str, *, sample_documents: int = 8000) -> DataFrame:
+    """Score every document for toxicity and locate its offending sentences. A fixed fifth is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = store(read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic").distinct())
+    model = learn_toxicity(docs.join(labels.lookup, "doc_id"), sample_documents)
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", _listed(F.col("toxic_spans"), "start", "end")
+    )
+
+
+@tidy
+def dataset_manifest(spark: SparkSession, data_dir: str, *, fanout: int = 16) -> DataFrame:
+    """Give every document its leaf in a Merkle tree of the corpus, and the proof that leads from there to the root."""
+    manifest = build_manifest(read_corpus_table(spark, data_dir, "documents"), document_leaf(), fanout)
+    return manifest.proofs().drop("note")
+
+
+@tidy
+def ranked_search(spark: SparkSession, data_dir: str, *, k: int = 50) -> DataFrame:
+    """For each benchmark item, find the ``k`` documents with the highest BM25 score."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(build_index(docs), benchmark, k)
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text: their fields joined by colons, and the spans by commas."""
+    entries = F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields)))
+    return F.array_join(entries, ",").alias("spans")

@@ -59,6 +59,16 @@ class Words:
         """The words of each stretch."""
         return lists_of(self.strings(ranges(starts, ends - starts)), ends - starts)
 
+    def code_point_spans(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where non-empty stretches of words start and end in their texts, in code points."""
+        continuation_bytes = np.flatnonzero(np.frombuffer(self.data, np.uint8) >> 6 == 0b10)
+
+        def code_points_before(byte: np.ndarray) -> np.ndarray:
+            return byte - np.searchsorted(continuation_bytes, byte)
+
+        base = code_points_before(self.text_starts[np.searchsorted(self.bounds, firsts, "right") - 1])
+        return code_points_before(self.edges[2 * firsts]) - base, code_points_before(self.edges[2 * ends - 1]) - base
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, which is read eight bytes at a time."""
         starts, ends = self.edges[::2], self.edges[1::2]
