@@ -16,7 +16,10 @@ START_SETTINGS = {
     # Recording a Python call site for every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spark's batches of 10,000 rows for Python suit narrow tables; with texts they take much memory outside the heap.
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 SQL_DEFAULTS = {
+    **ARROW_DEFAULTS,
     # Broadcasting a catalogue of a few million products is far cheaper than shuffling all lines.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A best seller makes one join partition huge whenever the catalogue is too large to broadcast.
@@ -36,11 +39,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. The SQL defaults yield to ``settings`` and to anything given to ``spark-submit``."""
     builder = SparkSession.builder.appName("tillwise").config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, {**SQL_DEFAULTS, **(LOCAL_DEFAULTS if is_local(spark) else {})})
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Give a session those of some settings for which it has no value. Applications do this, operators never."""
     given = spark.conf.getAll
-    for key, value in {**SQL_DEFAULTS, **(LOCAL_DEFAULTS if is_local(spark) else {})}.items():
+    for key, value in defaults.items():
         if key not in given:
             spark.conf.set(key, value)
-    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
