@@ -58,6 +58,22 @@ def test_a_tiny_vocabulary_with_a_full_filter_and_no_broadcast(spark, without_br
     assert_like_brute_force(spark, numbered(texts), items, window)
 
 
+@pytest.mark.parametrize("sharing", [50, 200])
+def test_join_rows_do_not_grow_with_the_items_that_share_a_prompt(spark, monkeypatch, sharing):
+    joined, confirm = [], decontamination._confirmed_windows
+
+    def counting(docs, classes):
+        joined.append(confirm(docs, classes).count())
+        return confirm(docs, classes)
+
+    monkeypatch.setattr(decontamination, "_confirmed_windows", counting)
+    prompt = [f"prompt{number}" for number in range(12)]
+    items = [(number, f"{' '.join(prompt)} {prose(number, 12)}") for number in range(sharing)]
+    texts = [f"page{number} {' '.join(prompt[: 12 if number < 10 else 9])} end" for number in range(100)]
+    assert_like_brute_force(spark, numbered(texts), items, 10)
+    assert joined == [10 * 3]
+
+
 def test_empty_tables(spark):
     assert_like_brute_force(spark, numbered(["some words"]), [], 10)
     assert_like_brute_force(spark, [], [(1, "some words")], 10)

@@ -1,8 +1,11 @@
 """Find benchmark passages in training documents by winnowing.
 
 Documents and benchmark items keep the least k-gram hash of every window of words. Equal windows keep equal
-fingerprints, so a join of the two sides meets every shared window. Each hit is then extended word by word
-in both directions, and counts only if it reaches the length of a window.
+fingerprints, so a join of the two sides meets every shared window. Each hit is extended to the windows around it
+that chose its fingerprint, and those are confirmed on their words.
+
+Equal windows of the benchmark are one *class*, whose items are listed apart and attached only after confirmation.
+A window of a document therefore meets at most one row, however many items share a prompt.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
 """
@@ -13,16 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import small_batches, text_slices
-from tillwise.llm.frames import bound_batches, covered, merged_spans, row_key, with_findings
+from tillwise.llm.arrays import ranges, small_batches, text_slices
+from tillwise.llm.frames import covered, merged_spans, row_key, with_findings
 from tillwise.llm.words import ALPHANUMERIC, Fingerprints, Words, winnow
-from tillwise.operators.stored import Stored, store
+from tillwise.operators.stored import Stored, checkpointed, store
 
-CONTEXT_COLUMNS = "window int, fingerprint long, position long, before array<string>, onward array<string>"
-CONTEXTS_PER_BATCH = 20_000
+WINDOW_COLUMNS = "window int, fingerprint long, start long, phrase string"
+FINGERPRINTS_PER_BATCH = 10_000
 # The bit filter that keeps most training fingerprints out of the join. Once full, it merely lets more through.
 FILTER_BITS_PER_FINGERPRINT = 1024
 MAX_FILTER_BITS = 1 << 28
@@ -35,31 +39,34 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     the ``(start, end)`` ranges of word numbers inside any occurrence of a window, ``n_hit`` is their total
     length, and ``item_ids`` are the items concerned, sorted.
 
-    A null or empty text has no words: such a document is clean and such an item matches nothing. An item
-    with a null id causes hits but is not listed. Repeated documents are each marked, repeated items count
-    once, an empty benchmark leaves all clean, and no documents give no rows.
+    A null or empty text has no words: such a document is clean and such an item matches nothing. Very long texts
+    are searched in full on both sides. An item with a null id causes hits but is not listed. Repeated documents
+    are each marked, repeated items count once, an empty benchmark leaves all clean, and no documents give no rows.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, got {window}")
-    bound_batches(docs.sparkSession)
-    tests = store(_item_contexts(benchmark, window), windows=F.collect_set("window"))
-    contexts = tests.lookup.selectExpr(
-        "item_id", "window", "fingerprint", "before AS item_before", "onward AS item_onward"
-    )
-    hits = (
-        _document_contexts(docs, tests)
-        .join(contexts, ["window", "fingerprint"])
-        .withColumn("start", F.col("position") - _agreement(F.reverse("before"), F.reverse("item_before")))
-        .withColumn("end", F.col("position") + _agreement(F.col("onward"), F.col("item_onward")))
-        .where("end - start >= window")
+    listed = _item_windows(benchmark, window).groupBy("window", "fingerprint", "phrase")
+    listed = listed.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    listed = checkpointed(listed.withColumn("holders", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
+    classes = store(listed.drop("item_ids"), windows=F.collect_set("window"))
+    holders = store(listed.select("holders", "item_ids").dropDuplicates(["holders"]))
+
+    spans = merged_spans(F.collect_set(F.expr("struct(start, start + window AS end)"))).alias("spans")
+    by_document = _confirmed_windows(docs, classes).groupBy("key")
+    hits = checkpointed(by_document.agg(spans, F.collect_set("holders").alias("sets")))
+    items = (
+        hits.select("key", F.explode("sets").alias("holders"))
+        .join(holders.lookup, "holders")
+        .select("key", F.explode_outer("item_ids").alias("item_id"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
 
     def summary(found: Column) -> Column:
-        spans = merged_spans(found)
-        items = F.sort_array(F.array_distinct(F.array_compact(found["item_id"])))
-        return F.struct(spans.alias("hit_spans"), covered(spans).alias("n_hit"), items.alias("item_ids"))
+        own, ids = F.flatten(found["spans"]), F.flatten(found["item_ids"])
+        return F.struct(own.alias("hit_spans"), covered(own).alias("n_hit"), ids.alias("item_ids"))
 
-    return with_findings(docs, hits.groupBy("key").agg(F.collect_set(F.struct("start", "end", "item_id"))), summary)
+    return with_findings(docs, hits.join(items, "key").select("key", F.array(F.struct("spans", "item_ids"))), summary)
 
 
 def word_count(text: Column | str) -> Column:
@@ -72,24 +79,24 @@ def word_count(text: Column | str) -> Column:
     return count_words(text)
 
 
-def _item_contexts(benchmark: DataFrame, window: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     def fingerprint_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words.of(batch["text"], ALPHANUMERIC, lower=True)
             hashes, windows = words.hashes(), np.minimum(words.counts, window)
             for length in np.unique(windows[windows > 0]).tolist():
                 found = winnow(words, hashes, length, _gram_length(length))
-                yield from _contexts(batch, words, found.select(windows[found.text] == length), length)
+                yield from _extended(batch, words, found.select(windows[found.text] == length), length)
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     items = benchmark.select("item_id", "text").distinct()
-    return items.mapInArrow(fingerprint_items, f"item_id {id_type}, {CONTEXT_COLUMNS}").drop("position").distinct()
+    return items.mapInArrow(fingerprint_items, f"item_id {id_type}, {WINDOW_COLUMNS}")
 
 
-def _document_contexts(docs: DataFrame, tests: Stored) -> DataFrame:
-    """The fingerprints of the documents that may be in the benchmark, for each length of window that it has."""
-    lengths = sorted(tests.stats["windows"] or [])
-    bit_filter = docs.sparkSession.sparkContext.broadcast(_bit_filter(tests))
+def _confirmed_windows(docs: DataFrame, classes: Stored) -> DataFrame:
+    """The windows of the documents that are in the benchmark, of each length that it has, with their class."""
+    lengths = sorted(classes.stats["windows"] or [])
+    bit_filter = docs.sparkSession.sparkContext.broadcast(_bit_filter(classes))
 
     def fingerprint_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = bit_filter.value
@@ -99,11 +106,12 @@ def _document_contexts(docs: DataFrame, tests: Stored) -> DataFrame:
             for length in lengths:
                 found = winnow(words, hashes, length, _gram_length(length))
                 passes = cells[(found.value >> 6) % len(cells)] >> (found.value & 63) & 1
-                yield from _contexts(batch, words, found.select(passes == 1), length)
+                yield from _extended(batch, words, found.select(passes == 1), length)
 
     texts = docs.select(row_key().alias("key"), "text")
     key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(fingerprint_documents, f"key {key_type}, {CONTEXT_COLUMNS}")
+    windows = texts.mapInArrow(fingerprint_documents, f"key {key_type}, {WINDOW_COLUMNS}")
+    return windows.join(classes.lookup, ["window", "fingerprint", "phrase"])
 
 
 def _gram_length(window: int) -> int:
@@ -119,23 +127,18 @@ def _bit_filter(tests: Stored) -> np.ndarray:
     return cells
 
 
-def _contexts(batch: pa.RecordBatch, words: Words, found: Fingerprints, window: int) -> Iterator[pa.RecordBatch]:
-    """Each fingerprint with the first column of its row and the words of the windows that chose it."""
-    for first in range(0, len(found.value), CONTEXTS_PER_BATCH):
-        some = found.select(slice(first, first + CONTEXTS_PER_BATCH))
+def _extended(batch: pa.RecordBatch, words: Words, found: Fingerprints, window: int) -> Iterator[pa.RecordBatch]:
+    """The windows that chose each fingerprint, with the first column of their row and their words as one phrase."""
+    for first in range(0, len(found.value), FINGERPRINTS_PER_BATCH):
+        some = found.select(slice(first, first + FINGERPRINTS_PER_BATCH))
+        windows = some.end - some.start - window + 1
+        text, start = np.repeat(some.text, windows), ranges(some.start, windows)
         yield pa.record_batch(
             {
-                batch.schema.names[0]: batch[0].take(some.text),
-                "window": np.full(len(some.value), window, np.int32),
-                "fingerprint": some.value,
-                "position": some.position - words.bounds[some.text],
-                "before": words.lists(some.start, some.position),
-                "onward": words.lists(some.position, some.end),
+                batch.schema.names[0]: batch[0].take(text),
+                "window": np.full(len(text), window, np.int32),
+                "fingerprint": np.repeat(some.value, windows),
+                "start": start - words.bounds[text],
+                "phrase": pc.binary_join(words.lists(start, start + window), " "),
             }
         )
-
-
-def _agreement(left: Column, right: Column) -> Column:
-    """The number of leading words that two arrays have in common."""
-    same = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(same, False), False) - 1
