@@ -27,6 +27,7 @@ from tillwise.llm.near_duplicates import (
     near_duplicate_groups,
     shingle_sets,
 )
+from tillwise.llm.words import Words
 
 
 def shingles(text):
@@ -69,6 +70,14 @@ def test_chains_the_exact_threshold_and_odd_rows(spark):
     assert max(sizes.values()) == len(chain)
 
 
+def test_words_with_equal_hashes_stay_apart(spark):
+    # The two words are made up so that their hashes collide.
+    one, other = "1˰1@\xff", "봀1xƋ!"
+    assert len(set(Words.of(pa.array([one, other]), lower=True).hashes())) == 1
+    texts = [one, other, f"a b {one} c d e", f"a b {other} c d e", " ".join([one] * 5 + [other] * 5)]
+    assert len(assert_like_brute_force(spark, numbered(texts), Similarity(0.85))) == len(texts)
+
+
 @pytest.mark.parametrize("crowded_blocks", [0, 1000], ids=["screened", "compared"])
 def test_large_buckets_lose_no_link_when_cut_into_blocks(spark, without_broadcasts, monkeypatch, crowded_blocks):
     monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", crowded_blocks)

@@ -1,9 +1,9 @@
 """Group near-duplicate documents by min-max hashing (Ji, Li, Yan, Tian and Zhang 2013).
 
-A document is the set of its shingles: runs of words between white space, with A-Z in lower case, each held
-as a 64-bit hash. Under every permutation both the least and the greatest shingle are kept. Either agrees
-between two sets with the probability of their Jaccard similarity, so a signature takes half the permutations
-of plain MinHash. Sets that agree on a whole band share a bucket, and are then compared in full.
+A document is the set of its shingles: runs of words between white space, with A-Z in lower case. Under every
+permutation of their hashes both the least and the greatest are kept. Either agrees between two sets with the
+probability of their Jaccard similarity, so a signature takes half the permutations of plain MinHash. Sets that
+agree on a whole band share a bucket, and are then compared in full, on the words themselves.
 
 Pairs never become rows. Documents meet in tiles of bounded size, and a tile reports only a spanning forest.
 """
@@ -19,14 +19,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import GOLDEN, lists_of, mix, offsets_of, run_bounds, small_batches, text_slices, whole_groups
-from tillwise.llm.frames import bound_batches, row_key, scratch_table
+from tillwise.llm.arrays import (
+    GOLDEN,
+    lists_of,
+    mix,
+    offsets_of,
+    ranges,
+    run_bounds,
+    small_batches,
+    text_slices,
+    whole_groups,
+)
+from tillwise.llm.frames import row_key, scratch_table
 from tillwise.llm.words import Words, gram_hashes
 from tillwise.operators.graph import connected_components
-from tillwise.operators.stored import Stored, checkpointed, store, written
+from tillwise.operators.stored import Stored, checkpointed, store, tidy, written
 from tillwise.session import task_count
 
 PERMUTATIONS_PER_BAND = 3
@@ -69,18 +80,20 @@ class Similarity:
         return math.ceil(math.log(self.miss_rate, band_fails)) if band_fails else 1
 
 
+@tidy
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, key, n_shingles, component_id, kept)`` for every row; other columns are ignored.
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``kept`` marks the
     rows that have it. A text shorter than a shingle is one shingle. A null, empty or blank text has none
-    and is linked with nothing. Repeated rows get the same result. A null id names a group only if the group
-    has no other. No documents give no rows.
+    and is linked with nothing, and a very long one is compared in full. Repeated rows get the same result. A null
+    id names a group only if the group has no other. No documents give no rows.
     """
     grouped = _grouped(docs, similarity).withColumn("component_id", F.col("keeper.doc_id"))
     return grouped.selectExpr("key.doc_id", "key", "n_shingles", "component_id", "key.doc_id <=> component_id AS kept")
 
 
+@tidy
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``, even where rows repeat or share an id."""
     rows = _grouped(docs, similarity).groupBy("key").agg(F.count_if(F.col("key") == F.col("keeper")).alias("copies"))
@@ -93,21 +106,41 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
+    """A hash for each distinct shingle of each text. Shingles whose hashes collide still count apart."""
     sets = []
     for part in text_slices(texts):
         words = Words.of(texts[part], lower=True)
         hashes = words.hashes()
         shingles = gram_hashes(hashes, shingle_words)
-        for start, end in pairwise(words.bounds.tolist()):
+        for (start, end), codes in zip(pairwise(words.bounds.tolist()), shingle_codes(words, shingle_words)):
             if end - start < shingle_words:
                 sets.append(gram_hashes(hashes[start:end], end - start)[:1])
             else:
-                own = np.sort(shingles[start : end - shingle_words + 1])
-                sets.append(own[run_bounds(own)[:-1]])
+                order = np.argsort(codes)
+                sets.append(shingles[start + order[run_bounds(codes[order])[:-1]]])
     return sets
 
 
+def shingle_codes(words: Words, shingle_words: int) -> list[np.ndarray]:
+    """Each text's shingles in turn, as numbers that two of these shingles share only if they have the same words.
+
+    The words are numbered and become the digits of their shingle. If those outgrow 63 bits, the numbers that occur
+    so far are numbered anew. The digit 0 fills up a text that is shorter than a shingle.
+    """
+    coded, room = words.strings().dictionary_encode(), np.maximum(words.counts, shingle_words)
+    starts, base = offsets_of(room), len(coded.dictionary) + 1
+    digits = np.zeros(starts[-1] + shingle_words, np.int64)
+    digits[ranges(starts[:-1], words.counts)] = coded.indices.to_numpy() + 1
+    codes, limit = digits[: starts[-1]], base
+    for step in range(1, shingle_words):
+        if limit * base >= 1 << 63:
+            renumbered = pa.array(codes).dictionary_encode()
+            codes, limit = renumbered.indices.to_numpy().astype(np.int64), len(renumbered.dictionary)
+        codes, limit = codes * base + digits[step:][: len(codes)], limit * base
+    shingles = np.minimum(words.counts, room - shingle_words + 1)
+    return [codes[start : start + count] for start, count in zip(starts.tolist(), shingles.tolist())]
+
+
 def min_max_signatures(sets: list[np.ndarray], permutations: int) -> np.ndarray:
     """``[set, permutation, 0 or 1]``: the least and the greatest permuted member; zeros for an empty set."""
     sizes = np.array([len(members) for members in sets])
@@ -125,11 +158,10 @@ def min_max_signatures(sets: list[np.ndarray], permutations: int) -> np.ndarray:
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``(key, n_shingles, keeper)`` for every row, the keeper being the key of its group's first document."""
-    bound_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), "text")
     signed = texts.select("key", _signature(similarity).alias("signature"))
     rows = written(signed.select("key", "signature.*", F.monotonically_increasing_id().alias("node")))
-    # Documents with equal sets become one node, however many they are.
+    # Documents with the same words become one node, however many they are.
     firsts = store(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node")))
     nodes = rows.join(firsts.lookup.select("node"), "node")
     components = _components(nodes, texts, similarity)
@@ -150,9 +182,11 @@ def _signature(similarity: Similarity) -> Column:
         sets = shingle_sets(texts, similarity.shingle_words)
         extremes = min_max_signatures(sets, bands * PERMUTATIONS_PER_BAND).view(np.uint64)
         buckets = mix(extremes.reshape(-1, PERMUTATIONS_PER_BAND)).sum(axis=1).view(np.int64)
+        words = Words.of(texts, lower=True)
+        spelled = pc.binary_join(lists_of(words.strings(), words.counts), " ").cast(pa.binary()).to_pylist()
         columns = {
             "n_shingles": pa.array([len(members) for members in sets], pa.int64()),
-            "digest": pa.array([hashlib.sha256(members).digest()[:16] for members in sets], pa.binary()),
+            "digest": pa.array([hashlib.sha256(text).digest() for text in spelled], pa.binary()),
             "buckets": lists_of(buckets, np.full(len(sets), bands)),
         }
         return pa.record_batch(columns).to_struct_array()
@@ -267,14 +301,15 @@ def _screened(members: DataFrame, candidates: DataFrame, similarity: Similarity)
 
 
 def _confirmed_links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)``, ``a < b``, that connect whatever is similar enough within a tile, judged on full sets."""
+    """Links ``(a, b)``, ``a < b``, that connect whatever is similar enough within a tile, judged on its words."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             ids = batch["node"].to_numpy()
             lowest = ids.copy()
             for start, end in pairwise(run_bounds(batch["tile"].to_numpy())):
-                sets = shingle_sets(batch["text"][start:end], similarity.shingle_words)
+                codes = shingle_codes(Words.of(batch["text"][start:end], lower=True), similarity.shingle_words)
+                sets = [own[run_bounds(own)[:-1]] for own in map(np.sort, codes)]
                 lowest[start:end] = ids[start + _lowest_reachable(_similar(sets, similarity.ratio))]
             yield pa.record_batch({"a": lowest, "b": ids}).filter(lowest < ids)
 
