@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import SYLLABLES, assert_extras_kept, documents, odd_rows, prose, write_tables
-from tillwise.llm.crf import forward_backward
+from tillwise.llm.crf import chain_posteriors, forward_backward
 from tillwise.llm.languages import identify_languages, learn_languages
 from tillwise.llm.queries import document_languages, read_corpus_table
 
@@ -36,6 +36,19 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     assert np.allclose(found[0], posteriors) and np.allclose(found[1], moves)
 
 
+def test_long_texts_get_the_posteriors_of_one_unbroken_chain():
+    random, counts = np.random.default_rng(2), np.array([3000, 7, 0, 512, 513, 1024])
+    scores, transitions = random.normal(size=(counts.sum(), 3)), 5 * np.eye(3) + random.normal(size=(3, 3))
+    unbroken, _ = forward_backward(scores, counts[counts > 0], transitions)
+    assert np.allclose(chain_posteriors(scores, counts, transitions), unbroken)
+
+
+def test_training_reads_the_sampled_texts_from_end_to_end(spark):
+    text = "first " * 9 + prose(1, 3000) + " last" * 9
+    (lexicon,) = learn_languages(documents(spark, [(1, text, "ka", "s")])).lexicons
+    assert {"first", "last"} <= set(lexicon.to_pylist())
+
+
 def test_transitions_learn_that_a_language_goes_on(tagger):
     assert (tagger.transitions.argmax(axis=1) == np.arange(3)).all()
 

@@ -25,6 +25,8 @@ CHAINS_PER_STEP = 64
 EPOCHS = 3
 MIN_STEPS = 40
 LEARNING_RATE = 0.15
+# Long chains are worked through in blocks of this many words, side by side; that does not change the result.
+BLOCK_WORDS = 512
 
 
 @dataclass(frozen=True)
@@ -98,6 +100,35 @@ def chain_lengths(counts: np.ndarray, longest: int) -> np.ndarray:
     return np.minimum(np.repeat(counts, chains) - longest * ranges(np.zeros_like(chains), chains), longest)
 
 
+def chain_posteriors(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The label probabilities of ``forward_backward``, in far fewer steps than the longest chain has words.
+
+    A block of a long chain is first reduced to a matrix from its first label to its last. The messages between
+    blocks follow from those, and enter each block as part of the scores of its two outer words.
+    """
+    lengths, blocks = chain_lengths(counts, BLOCK_WORDS), -(-counts // BLOCK_WORDS)
+    cut = np.flatnonzero(np.repeat(blocks > 1, blocks))
+    firsts, sizes = offsets_of(lengths)[cut], lengths[cut]
+    moves, emissions = np.exp(transitions, dtype=float), np.exp(scores - scores.max(axis=1, keepdims=True))
+    through = emissions[firsts, :, None] * np.eye(len(moves))
+    for place in range(1, sizes.max(initial=0)):
+        longer = (through[sizes > place] @ moves) * emissions[firsts[sizes > place] + place, None, :]
+        through[sizes > place] = longer / longer.sum(axis=(1, 2), keepdims=True)
+
+    forward, backward = np.ones((2, len(cut), len(moves)))
+    later = np.flatnonzero(ranges(np.zeros_like(blocks), blocks)[cut])
+    for block in later:
+        message = forward[block - 1] @ through[block - 1] @ moves
+        forward[block] = message / message.max()
+    for block in later[::-1]:
+        message = moves @ through[block] @ backward[block]
+        backward[block - 1] = message / message.max()
+    joined = scores.copy()
+    joined[firsts] += np.log(forward)
+    joined[firsts + sizes - 1] += np.log(backward)
+    return forward_backward(joined, lengths, transitions)[0]
+
+
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every word's label probabilities, and the expected number of each transition, for consecutive chains.
 

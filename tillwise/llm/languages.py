@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import lists_of, run_bounds, text_slices
-from tillwise.llm.crf import WordTagger, chain_lengths, forward_backward
-from tillwise.llm.frames import bound_batches, shared, with_fields
+from tillwise.llm.crf import WordTagger, chain_posteriors
+from tillwise.llm.frames import shared, with_fields
 from tillwise.llm.words import ALPHABETIC, Words
 from tillwise.operators.stored import store
 
 UNDETERMINED = "und"
-# Every word of a text is labelled; a chain merely starts afresh after this many.
-CHAIN_WORDS = 1024
 # Bytes of text times languages that a task works on at once.
 SLICE_CELLS = 4 << 20
 
@@ -31,22 +29,21 @@ def has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
-def learn_languages(docs: DataFrame, sample_documents: int = 2000, excerpt_chars: int = 1000) -> WordTagger:
-    """Train a tagger on the ``text`` of rows with a non-null ``lang``; their words all get that label.
+def learn_languages(docs: DataFrame, sample_documents: int = 2000) -> WordTagger:
+    """Train a tagger on the whole ``text`` of rows with a non-null ``lang``; their words all get that label.
 
-    The sample is repeatable and bounded: at most ``sample_documents`` rows, spread evenly over the
-    languages, and of each an excerpt of at most ``excerpt_chars`` from anywhere in the text.
+    The sample is repeatable and bounded: at most ``sample_documents`` rows, spread evenly over the languages.
+    Repeated rows count once, and without any labelled text the tagger knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     sizes = store(labelled.groupBy("lang").count())
     quota = math.ceil(sample_documents / max(sizes.rows, 1))
-    first = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
     sample = (
         labelled.select("doc_id", "lang", "text")
         .join(sizes.lookup, "lang")
         .withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), "count"))
         .where((F.col("draw") < quota) & has_letter("text"))
-        .select("draw", "lang", F.substring("text", first, excerpt_chars).alias("text"))
+        .select("draw", "lang", "text")
         .distinct()
         .orderBy("draw", "lang", "text")
         .limit(sample_documents)
@@ -64,9 +61,9 @@ def identify_languages(docs: DataFrame, tagger: WordTagger) -> DataFrame:
     The prediction is the language with the largest expected share of the characters in words, and the score
     is that share. The spans are the ``(start, end, lang)`` runs of words with the same likeliest language,
     in code points. A text that is null or has no letter gets ``und``, 0 and no spans, and so does every
-    text if the tagger had nothing to learn from. Ties go to the first language by name.
+    text if the tagger had nothing to learn from. Ties go to the first language by name. A text is one chain,
+    however long. Repeated rows get the same result, and no documents give no rows.
     """
-    bound_batches(docs.sparkSession)
     own_tagger = shared(docs.sparkSession, tagger)
     slice_bytes = SLICE_CELLS // max(len(tagger.languages), 4)
 
@@ -92,8 +89,7 @@ def _tagged(texts: pa.Array, tagger: WordTagger) -> pa.Array:
     words, spelled = _lettered_words(texts if tagger.languages else pa.nulls(len(texts), pa.string()))
     posteriors = np.zeros((0, 1))
     if len(spelled):
-        chains = chain_lengths(words.counts, CHAIN_WORDS)
-        posteriors, _ = forward_backward(tagger.scores(spelled), chains, tagger.transitions)
+        posteriors = chain_posteriors(tagger.scores(spelled), words.counts, tagger.transitions)
 
     filled = words.counts > 0
     lengths = pc.utf8_length(spelled.dictionary).take(spelled.indices).to_numpy()
@@ -107,16 +103,6 @@ def _tagged(texts: pa.Array, tagger: WordTagger) -> pa.Array:
 def _language_runs(words: Words, labels: np.ndarray, names: pa.Array) -> pa.ListArray:
     text = np.repeat(np.arange(len(words.counts)), words.counts)
     runs = run_bounds(text * len(names) + labels)
-    firsts, owner = runs[:-1], text[runs[:-1]]
-    continuation_bytes = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 0b10)
-
-    def code_points_before(byte: np.ndarray) -> np.ndarray:
-        return byte - np.searchsorted(continuation_bytes, byte)
-
-    base = code_points_before(words.text_starts[owner])
-    columns = {
-        "start": code_points_before(words.edges[2 * firsts]) - base,
-        "end": code_points_before(words.edges[2 * runs[1:] - 1]) - base,
-        "lang": names.take(labels[firsts]),
-    }
-    return lists_of(pa.record_batch(columns).to_struct_array(), np.bincount(owner, minlength=len(words.counts)))
+    start, end = words.code_point_spans(runs[:-1], runs[1:])
+    spans = pa.record_batch({"start": start, "end": end, "lang": names.take(labels[runs[:-1]])}).to_struct_array()
+    return lists_of(spans, np.bincount(text[runs[:-1]], minlength=len(words.counts)))
