@@ -57,13 +57,32 @@ def test_small_groups_of_equal_texts_stay_in_one_shard(spark, tmp_path):
     assert_gapless(rows)
 
 
+def test_shards_equal_cutting_the_rows_one_after_the_other(spark):
+    sizes = [random.Random(number).choice([0, 3, 40, 900]) for number in range(500)]
+    target, slots, expected = -(-sum(sizes) // 7), Counter(), []
+    for number, (size, before) in enumerate(zip(sizes, accumulate(sizes, initial=0))):
+        shard = min((before + size // 2) // target, 6)
+        expected.append((number, size, shard, slots[shard]))
+        slots[shard] += 1
+    rows = frame_of(spark, list(enumerate(sizes)), "id long, weight long").repartition(5)
+    with overridden(spark, MANY_RANGES):
+        assert sorted(assign_shards(rows, 7, F.col("weight"), ["id"]).collect()) == expected
+
+
+def test_groups_stay_whole_within_the_tolerance_although_no_document_is_large(spark, tmp_path):
+    texts = [f"text number {number // 3:05d}" for number in range(3003)] + ["the same for many"] * 1500
+    rows = balanced_shards(spark, write_tables(tmp_path, documents=documents(spark, numbered(texts)))).collect()
+    assert len({(row.text_crc32, row.shard) for row in rows if row.doc_id < 3003}) == 1001
+    assert all(abs(24 * count / len(rows) - 1) <= 0.03 for count in Counter(row.shard for row in rows).values())
+
+
 def test_odd_rows_and_no_rows(spark):
     def place(rows):
         return assign_shards(documents(spark, rows), 24, F.octet_length("text"), ["doc_id"], F.col("lang"))
 
-    placed = place(odd_rows(1000))
+    placed = place(odd_rows())
     rows = placed.collect()
-    assert Counter(row[:4] for row in rows) == Counter(odd_rows(1000)) and all(0 <= row.shard < 24 for row in rows)
+    assert Counter(row[:4] for row in rows) == Counter(odd_rows()) and all(0 <= row.shard < 24 for row in rows)
     assert_gapless(rows)
     assert_extras_kept(placed, {"shard", "slot"})
     assert place([]).collect() == []

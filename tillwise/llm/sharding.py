@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import constant
 from tillwise.llm.frames import unused_name, with_fields
-from tillwise.operators.stored import checkpointed, written
+from tillwise.operators.stored import checkpointed, tidy, written
 
 
 @dataclass(frozen=True)
@@ -70,16 +70,23 @@ def prefix_sums(rows: DataFrame, order: Sequence[Column | str], size: Column) ->
     return PrefixSums(stored, frame, sum(row.bytes for row in found), max((row[-1] for row in found), default=0))
 
 
+@tidy
 def assign_shards(
-    rows: DataFrame, shards: int, size: Column, order: Sequence[Column | str], group: Column | None = None
+    rows: DataFrame,
+    shards: int,
+    size: Column,
+    order: Sequence[Column | str],
+    group: Column | None = None,
+    tolerance: float = 0.03,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's place in its shard, gapless from 0.
 
     The rows are laid end to end in ``order`` and cut at equal targets; a row goes where its middle lies.
     Every shard is a contiguous stretch whose size is within the largest row of the target.
 
-    With ``group``, rows are ordered by it first, so that a group's rows are neighbours. A group no larger
-    than the largest row is never cut. A larger one is, since it could otherwise outgrow any shard.
+    With ``group``, rows are ordered by it first, so that a group's rows are neighbours. A shard may then be off its
+    target by a share ``tolerance``, or as before by the largest row if that is more. Each of its two cuts moves by
+    up to half of that to leave a group whole. A group that would need more is cut, as it could outgrow any shard.
 
     Nulls sort first, a null or negative size counts as 0, and repeated rows get a slot each. With few or
     very large rows some shards stay empty; no rows give no rows.
@@ -95,15 +102,15 @@ def assign_shards(
     placed = checkpointed(sums.frame.withColumn("shard", shard_of("bytes_before", "size")))
     if group is not None:
         placed = placed.withColumn("group", F.col("sort_key.shard_group"))
+        middle = (2 * F.col("first") + F.col("length")) / 2
+        cut = F.round(middle / target) * target
         # At most one group lies across each cut, which bounds the broadcast.
         across = (
             placed.groupBy("group")
-            .agg(
-                shard_of("min(bytes_before)", "sum(size)").alias("together"),
-                ((F.min("shard") < F.max("shard")) & (F.sum("size") <= sums.largest)).alias("moves"),
-            )
-            .where("moves")
-            .selectExpr("group AS moved", "together")
+            .agg(F.expr("min(bytes_before) first"), F.expr("sum(size) length"), F.expr("min(shard) < max(shard) split"))
+            .where(F.col("split") & (F.col("length") <= max(target, sums.largest)))
+            .where(F.col("length") - 2 * F.abs(middle - cut) <= max(tolerance * target, sums.largest))
+            .select(F.col("group").alias("moved"), shard_of("first", "length").alias("together"))
         )
         moved = placed.join(F.broadcast(checkpointed(across)), F.expr("group <=> moved"), "left")
         placed = moved.withColumn("shard", F.coalesce("together", "shard"))
