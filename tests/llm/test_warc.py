@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import shutil
 from collections import Counter
 
 import pytest
@@ -97,6 +98,26 @@ def test_small_payloads_stay_responses_and_damage_is_noticed(spark, tmp_path):
         read_archive(folder).collect()
 
 
+def test_a_third_of_the_rows_being_one_page_spreads_over_the_ranges(spark, tmp_path):
+    rows = [(number, "https://example.org", f"{number:0300d}") for number in [*range(400), *[77] * 200]]
+    folders = [Location(spark, str(tmp_path / name)) for name in "ab"]
+    manifest = write_archive(pages(spark, rows), folders[0], min_shards=12).collect()
+    write_archive(pages(spark, rows[::-1], 7), folders[1], min_shards=12)
+    assert len(manifest) == 12 and max(entry.records for entry in manifest) <= 60
+    assert contents(tmp_path / "a") == contents(tmp_path / "b")
+    records = read_archive(folders[0]).select("record_id", "page_id").collect()
+    assert Counter(dict(records).values()) == Counter(row[0] for row in rows)
+
+
+def test_a_file_that_differs_from_the_manifest_only_in_its_checksum_is_noticed(spark, archive, tmp_path):
+    shutil.copytree(archive[0], tmp_path / "copy")
+    file = min(tmp_path.glob("copy/*.warc.gz"))
+    # The time in the gzip header is changed on purpose; no other digest covers it.
+    file.write_bytes(file.read_bytes()[:4] + b"\x01" + file.read_bytes()[5:])
+    with pytest.raises(PythonException, match="differs from the manifest in its sha256"):
+        read_archive(Location(spark, str(tmp_path / "copy"))).collect()
+
+
 def test_no_pages(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     assert write_archive(pages(spark, []), folder).collect() == read_archive(folder).collect() == []

@@ -1,6 +1,7 @@
 """Write web pages as a sharded WARC archive that is the same, byte for byte, however the job is run.
 
 The pages are sorted into ranges whose borders come from exact prefix sums of their sizes, not from a sample.
+Equal rows are numbered, and their numbers are part of the order, so they spread over ranges like any others.
 One task writes each range and starts a new file whenever the compressed size would pass a limit. A file gets
 its name only when it is complete, and the archive exists only once its manifest does. A task or job that is
 run again writes the same files, so it does not matter which attempt wins.
@@ -24,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwise.functions.literals import constant
+from tillwise.functions.literals import range_number
 from tillwise.llm.sharding import assign_shards
 from tillwise.llm.warc_records import DamagedArchive, decode_records, encode_record
-from tillwise.operators.stored import measured, spread, store
+from tillwise.operators.stored import Stored, measured, spread, store, tidy
 from tillwise.sources.files import Location
 
 MANIFEST = "manifest"
@@ -48,28 +49,33 @@ RECORD_SCHEMA = pa.schema(
 )
 # About what the headers of a record take.
 HEADER_BYTES = 512
+# The copies of a row travel in runs, one row each, of which about this many fill a range.
+RUNS_PER_RANGE = 8
+PLACE = "struct<page_id bigint, tie bigint, copy bigint>"
 READ_BATCH_BYTES = 4 << 20
 
 
+@tidy
 def write_archive(
     pages: DataFrame,
     folder: Location,
     *,
     date: str = "1970-01-01T00:00:00Z",
     max_file_bytes: int = 10**9,
-    shard_bytes: int = 8 << 30,
+    shard_bytes: int = 512 << 20,
     min_shards: int = 16,
     min_revisit_bytes: int = 0,
 ) -> DataFrame:
     """Write a record for every ``(page_id, url, html)`` row, in order of id, and return the manifest.
 
     Of equal payloads with at least ``min_revisit_bytes``, the largest id is the response and the others
-    revisit it. There are at least ``min_shards`` ranges, each of about ``shard_bytes`` of HTML at most. Only a
-    file with a single record can pass ``max_file_bytes``. A folder that has an archive is refused.
+    revisit it. There are at least ``min_shards`` ranges, each of about ``shard_bytes`` before compression at most,
+    which is what a lost task does again. Only a file with a single record can pass ``max_file_bytes``. A folder
+    that has an archive is refused.
 
-    Null HTML is an empty payload, a null or empty address becomes ``urn:page:<id>``, and a null id is the
-    smallest. Rows that tie for the largest id are all responses. Repeated rows get a record each, other
-    columns are ignored, and no pages give a manifest without files.
+    An id must be a whole number, or null, which is the smallest. Null HTML is an empty payload, a very long page
+    is one record, and a null or empty address becomes ``urn:page:<id>``. Rows that tie for the largest id are all
+    responses. Repeated rows get a record each, other columns are ignored, and no pages give an empty manifest.
     """
     if (folder / MANIFEST).exists():
         raise FileExistsError(f"{folder.path} already holds an archive")
@@ -78,15 +84,20 @@ def write_archive(
     records = records.withColumn("content", F.unhex(F.sha2("payload", 256)))
     records = records.withColumn("place", F.struct("page_id", F.xxhash64("url", "content").alias("tie")))
     sized = records.withColumn("size", F.octet_length("payload").cast("long")).drop("payload")
-    index, found = measured(sized, total=F.sum("size"))
+    distinct = sized.groupBy(*sized.columns).agg(F.count("*").alias("copies"))
+    index, found = measured(distinct, total=F.sum((F.col("size") + HEADER_BYTES) * F.col("copies")))
 
     equal = index.where(F.col("size") >= min_revisit_bytes).groupBy("content")
-    groups = equal.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-    originals = store(groups.where("copies > 1").drop("copies"))
-    shards = max(min_shards, math.ceil((found["total"] or 0) / shard_bytes))
+    groups = equal.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
+    originals = store(groups.where("pages > 1").drop("pages"))
+    total = found["total"] or 0
+    shards = max(min_shards, math.ceil(total / shard_bytes))
+    run_bytes = total // (shards * RUNS_PER_RANGE)
+    index = index.withColumn("per_run", F.expr(f"greatest({run_bytes}L div (size + {HEADER_BYTES}), 1)"))
     ordered = (
-        records.join(originals.lookup, "content", "left")
-        .select("page_id", "url", "place", *_payload_or_original(), _shard(index, shards).alias("shard"))
+        _in_runs(_merged_copies(records, store(index.where("copies > 1"))))
+        .join(originals.lookup, "content", "left")
+        .select("page_id", "url", "place", "copies", *_payload_or_original(), _shard(_in_runs(index), shards))
         .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", "place")
     )
@@ -134,6 +145,23 @@ def read_archive(folder: Location) -> DataFrame:
     return spread(read_manifest(folder)).mapInArrow(read_files, from_arrow_schema(RECORD_SCHEMA))
 
 
+def _merged_copies(records: DataFrame, repeated: Stored) -> DataFrame:
+    """One row for equal records, with their number of ``copies`` and how many go ``per_run``."""
+    single = {"copies": F.lit(1).cast("long"), "per_run": F.lit(1).cast("long")}
+    if not repeated.rows:
+        return records.withColumns(single)
+    key = ["place", "content"]
+    merged = records.join(repeated.lookup.select(*key, *single), key).dropDuplicates(key)
+    return records.join(repeated.lookup, key, "left_anti").withColumns(single).unionByName(merged)
+
+
+def _in_runs(rows: DataFrame) -> DataFrame:
+    """One row for each run of ``copies``, with the number of its first as the last field of ``place``."""
+    runs = rows.selectExpr("*", "explode(sequence(0L, copies - 1, per_run)) AS first")
+    place = F.col("place").withField("copy", F.col("first"))
+    return runs.withColumns({"place": place, "copies": F.expr("least(per_run, copies - first)")})
+
+
 def _payload_or_original() -> tuple[Column, Column]:
     """A response keeps its ``payload``. A revisit takes only its digest and size into the sort, in ``original``."""
     is_revisit = F.expr("original IS NOT NULL AND NOT (original.page_id <=> page_id)")
@@ -142,25 +170,20 @@ def _payload_or_original() -> tuple[Column, Column]:
     return F.when(~is_revisit, F.col("payload")).alias("payload"), F.when(is_revisit, original).alias("original")
 
 
-def _shard(index: DataFrame, shards: int) -> Column:
-    """The number of the range in which ``place`` lies, by binary search among one collected border per range."""
-    placed = assign_shards(index.select("place", "size"), shards, F.col("size") + HEADER_BYTES, ["place"])
+def _shard(runs: DataFrame, shards: int) -> Column:
+    """The number of the range in which ``place`` lies, from one collected border per range."""
+    size = (F.col("size") + HEADER_BYTES) * F.col("copies")
+    placed = assign_shards(runs.select("place", "size", "copies"), shards, size, ["place"])
     firsts = sorted(placed.groupBy("shard").agg(F.min("place")).collect(), key=itemgetter(0))
-    borders = constant([place.asDict() for _, place in firsts[1:]], "array<struct<page_id bigint, tie bigint>>")
-    steps = constant([1 << power for power in reversed(range(shards.bit_length()))], "array<int>")
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(borders, passed + step - 1) <= F.col("place"), passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    return range_number(F.col("place"), [place.asDict() for _, place in firsts[1:]], PLACE).alias("shard")
 
 
-def _rolled(pages: Iterable[dict], date: str, max_file_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Each page's compressed record, with the serial number of the file that it belongs in."""
+def _rolled(runs: Iterable[dict], date: str, max_file_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Each copy's compressed record, with the serial number of the file that it belongs in."""
     serial = size = 0
-    for _, equal in groupby(pages, itemgetter("place")):
-        for copy, page in enumerate(equal):
-            member = encode_record(page, copy, date)
+    for run in runs:
+        for copy in range(run["copies"]):
+            member = encode_record(run, run["place"]["copy"] + copy, date)
             if size and size + len(member) > max_file_bytes:
                 serial, size = serial + 1, 0
             size += len(member)
@@ -181,10 +204,27 @@ def _write_file(uri: str, drafts: str, name: str, members: Iterable[bytes]) -> d
 
 def _read_file(uri: str, entry: dict) -> Iterator[dict]:
     file_system, root = FileSystem.from_uri(uri)
-    path, records = f"{root}/{entry['file']}", 0
-    with io.BufferedReader(file_system.open_input_stream(path, compression="gzip"), 1 << 20) as stream:
-        for record in decode_records(stream):
+    with file_system.open_input_stream(f"{root}/{entry['file']}", compression=None) as file:
+        compressed, records = _Checksummed(file), 0
+        for record in decode_records(io.BufferedReader(pa.CompressedInputStream(compressed, "gzip"), 1 << 20)):
             records += 1
             yield {"file": entry["file"], **record}
-    if (records, file_system.get_file_info(path).size) != (entry["records"], entry["bytes"]):
-        raise DamagedArchive(f"{entry['file']} does not have the records and bytes that the manifest lists")
+    found = {"records": records, "bytes": compressed.size, "sha256": compressed.checksum.hexdigest()}
+    if wrong := [name for name, value in found.items() if entry[name] != value]:
+        raise DamagedArchive(f"{entry['file']} differs from the manifest in its {' and '.join(wrong)}")
+
+
+class _Checksummed(io.RawIOBase):
+    """A stream that counts and hashes what is read from it."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self.stream, self.checksum, self.size = stream, hashlib.sha256(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int | None = None) -> bytes:
+        data = self.stream.read(size)
+        self.checksum.update(data)
+        self.size += len(data)
+        return data
