@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extras_kept, documents, odd_rows
@@ -27,6 +29,22 @@ def test_only_lines_on_several_sites_go(spark):
     assert_extras_kept(cleaned, {"n_lines", "n_removed"})
 
 
+@pytest.mark.parametrize("keep_syndicated", [False, True])
+def test_random_texts_equal_counting_the_sites_of_every_line(spark, keep_syndicated):
+    draw, lines = random.Random(0), ["", " ", " line 1\r", *(f"line {number}" for number in range(80))]
+    texts = ["\n".join(draw.choices(lines, range(83, 0, -1), k=draw.randint(1, 5))) for _ in range(300)]
+    rows = [(number, text, None, draw.choice([None, *"abcdefghijklmnopqrst"])) for number, text in enumerate(texts)]
+    spread = Counter(line for line, _ in {(line.strip(), row[3]) for row in rows for line in row[1].split("\n")})
+
+    def cleaned(doc_id, text):
+        kept = "\n".join(line for line in text.split("\n") if not line.strip() or spread[line.strip()] < 10)
+        is_syndicated = not kept.strip() and len({row[3] for row in rows if row[1] == text}) > 1
+        return text if keep_syndicated and is_syndicated and doc_id == texts.index(text) else kept
+
+    found = remove_boilerplate(documents(spark, rows), keep_syndicated=keep_syndicated).select("doc_id", "text")
+    assert dict(found.collect()) == {doc_id: cleaned(doc_id, text) for doc_id, text in enumerate(texts)}
+
+
 def test_exact_counts_correct_the_sketches_near_the_threshold(spark, without_broadcasts):
     spreads = [2, 100, *range(480, 520), 900]
     rows = [(n, "\n".join(f"on {spread}" for spread in spreads if n < spread), None, f"s{n}") for n in range(900)]

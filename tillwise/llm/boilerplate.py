@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.frames import let, row_key, with_findings
-from tillwise.operators.stored import checkpointed, store, written
+from tillwise.operators.stored import Stored, checkpointed, store, tidy, written
 
 WHITE_SPACE = " \t\r\x0b\x0c"
 # An estimate is trusted if it is this many standard errors away from the threshold.
@@ -57,16 +57,22 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> D
     return likely.frame.where(is_clear).withColumn("exact", F.lit(False)).union(counted)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source", precision: int = 12) -> DataFrame:
+@tidy
+def remove_boilerplate(
+    docs: DataFrame, min_sites: int = 10, site: str = "source", precision: int = 12, keep_syndicated: bool = False
+) -> DataFrame:
     """Take every widespread line out of ``text``; add the former ``n_lines`` and ``n_removed``.
 
     The other lines stay as they are, in order. A null text stays null and has no lines, an empty one has
-    one blank line, and a text of boilerplate alone becomes empty. Repeated rows are each cleaned and do
-    not add to a line's spread. No documents give no rows.
+    one blank line, and all lines of a very long one are judged. A text of boilerplate alone becomes empty. If
+    several sites carry such a text in full, ``keep_syndicated`` leaves its copy with the smallest id as it is.
+    Repeated rows get the same result and do not add to a line's spread. No documents give no rows.
     """
     hashed = hashed_lines(docs, site)
     boilerplate = store(widespread_lines(hashed, min_sites, precision).select("line_hash"))
     marked = hashed.join(boilerplate.lookup, "line_hash", "left_semi")
+    if keep_syndicated:
+        marked = marked.join(store(_syndicated_originals(hashed, boilerplate)).lookup, "key", "left_anti")
 
     def cleaned(lines: Column, removed: Column) -> Column:
         kept = F.array_except(F.transform(lines, lambda _, number: number), removed)
@@ -78,3 +84,13 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
 
     numbers, all_lines = marked.groupBy("key").agg(F.collect_set("number")), F.split("text", "\n")
     return with_findings(docs, numbers, lambda removed: let(all_lines, lambda lines: cleaned(lines, removed)))
+
+
+def _syndicated_originals(lines: DataFrame, boilerplate: Stored) -> DataFrame:
+    """``key``: the first document of each text that has only widespread lines and stands on several sites."""
+    judged = lines.join(boilerplate.lookup.withColumn("widespread", F.lit(True)), "line_hash", "left")
+    texts = judged.groupBy("key.text_hash").agg(
+        F.min("key.doc_id").alias("doc_id"),
+        F.expr("count(widespread) = count(*) AND min(site) < max(site) AS syndicated"),
+    )
+    return texts.where("syndicated").select(F.struct("doc_id", "text_hash").alias("key"))
