@@ -5,11 +5,43 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import with_clashes
 from tests.support import frame_of
-from tillwise.llm.neighbours import NODE_MASK, build_graph, search_graph
+from tillwise.llm import neighbours
+from tillwise.llm.arrays import lists_of
+from tillwise.llm.graph_cells import NODE_MASK
+from tillwise.llm.neighbours import build_graph, exact_neighbours, search_graph
+from tillwise.llm.queries import nearest_neighbours
+
+
+@pytest.fixture
+def graph_only(monkeypatch):
+    """A search that gives up on the graph fails."""
+    monkeypatch.delattr(neighbours, "_exact")
+
+
+@pytest.fixture
+def visits(monkeypatch):
+    """For each step of a search, the number of rows that queries send to cells."""
+    counts, meet = [], neighbours._meet
+
+    def counting(nodes, visitors, *others, **options):
+        if "beam" in visitors.columns:
+            counts.append(visitors.count())
+        return meet(nodes, visitors, *others, **options)
+
+    monkeypatch.setattr(neighbours, "_meet", counting)
+    return counts
+
+
+def true_neighbours(vectors, every):
+    scores = vectors[::every] @ vectors.T
+    scores[np.arange(len(scores)), np.arange(0, len(vectors), every)] = -np.inf
+    return scores, np.argsort(-scores)[:, :20]
 
 
 def embeddings(spark, rows, kind="float"):
@@ -17,44 +49,64 @@ def embeddings(spark, rows, kind="float"):
 
 
 @pytest.mark.parametrize("clusters", [0, 40])
-def test_recall_over_several_shards(spark, clusters):
+def test_recall_over_several_cells(spark, graph_only, visits, clusters):
     random = np.random.default_rng(clusters)
     vectors = random.normal(size=(6000, 24)) * random.uniform(0.5, 1.5, (6000, 1))
     if clusters:
         vectors += 3 * random.normal(size=(clusters, 24))[random.integers(clusters, size=6000)]
     frame = embeddings(spark, list(enumerate(vectors.tolist())), "double")
-    graph = build_graph(frame, shard_size=3000)
+    graph = build_graph(frame, cell_size=300)
     found = search_graph(graph, frame.where("vec_id % 50 = 0"), beam=64).collect()
-    scores = vectors[::50] @ vectors.T
-    scores[np.arange(120), np.arange(0, 6000, 50)] = -np.inf
-    truth = np.argsort(-scores)[:, :20]
+    scores, truth = true_neighbours(vectors, 50)
     assert graph.nodes.count() == 6000 and len(found) == 120 * 20
     assert np.mean([row.vec_id in truth[row.query_id // 50] for row in found]) >= 0.95
     assert all(math.isclose(row.score, scores[row.query_id // 50, row.vec_id], rel_tol=1e-12) for row in found)
+    assert not clusters or max(visits) < 120 * graph.layout.cells / 3
+
+
+def test_recall_of_the_job_on_many_random_vectors_of_many_dimensions(spark, graph_only, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(30_000, 256)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = pa.table({"vec_id": range(30_000), "embedding": lists_of(vectors.ravel(), np.full(30_000, 256))})
+    pq.write_table(table, tmp_path / "embeddings.parquet", row_group_size=4000)
+    found, (_, truth) = nearest_neighbours(spark, str(tmp_path)).collect(), true_neighbours(vectors, 20)
+    assert len(found) == truth.size and np.mean([row.vec_id in truth[row.query_id // 20] for row in found]) >= 0.94
 
 
-def test_descent_finds_the_true_neighbours(spark):
+def test_descent_finds_the_true_neighbours_across_cells(spark):
     vectors = np.random.default_rng(3).normal(size=(1500, 6))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     graph = build_graph(embeddings(spark, list(enumerate(vectors.tolist()))), degree=10, settled=0.1)
     nodes = sorted(graph.nodes.collect(), key=lambda row: row.node)
     matrix = np.array([row.vector for row in nodes])
     truth = np.argsort(-matrix @ matrix.T)[:, 1:11]
-    assert np.mean([link & NODE_MASK in truth[row.node] for row in nodes for link in row.links]) >= 0.9
+    linked = [{link & NODE_MASK for link in row.links} | set(row.far) for row in nodes]
+    is_found = np.array([[other in own for other in others] for own, others in zip(linked, truth)])
+    is_far = truth // graph.layout.cell_size != np.arange(1500)[:, None] // graph.layout.cell_size
+    assert is_found.mean() >= 0.9 and is_found[is_far].mean() >= 0.8 and is_far.mean() > 0.2
 
 
 def test_ties_copies_and_unusable_vectors(spark):
     usable = dict.fromkeys(range(100, 400), [1.0, 1.0]) | {1: [2.0, 0.0], 2: [0.0, 2.0], 3: [-1.0], 4: [5.0, 1.0]}
     unusable = [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [-math.inf, 1.0])]
     frame = embeddings(spark, [*usable.items(), *unusable, (None, [9.0, 9.0]), (1, usable[1])])
-    found = search_graph(build_graph(frame, 6), frame.where("vec_id IS NULL OR vec_id <= 100 OR vec_id = 399"), 6)
+    queries = frame.where("vec_id IS NULL OR vec_id <= 100 OR vec_id = 399")
 
     def nearest(query):
         scores = {other: sum(a * b for a, b in zip(usable[query], usable[other])) for other in usable if other != query}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:6]
         return [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
 
-    assert sorted(found.collect()) == [row for query in (1, 2, 3, 4, 100, 399) for row in nearest(query)]
+    for found in (search_graph(build_graph(frame, 6), queries, 6), exact_neighbours(frame, queries, 6, cell_size=2)):
+        assert sorted(found.collect()) == [row for query in (1, 2, 3, 4, 100, 399) for row in nearest(query)]
+
+
+def test_a_crowded_cell_is_shared_among_tasks_and_a_hopeless_search_turns_exact(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(neighbours, "VISITORS_PER_NODE", 0.1)
+    vectors = np.random.default_rng(4).normal(size=(600, 8)) * 1e100
+    frame = embeddings(spark, list(enumerate(vectors.tolist())), "double")
+    found = search_graph(build_graph(frame, degree=2, settled=1), frame.where("vec_id % 5 = 0"), recall=2, beam=600)
+    assert [row.vec_id for row in sorted(found.collect())] == true_neighbours(vectors, 5)[1].ravel().tolist()
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])

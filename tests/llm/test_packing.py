@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 import subprocess
 import sys
 import zlib
 from collections import Counter
-from itertools import product
+from itertools import permutations, product
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +18,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import assert_extras_kept, documents, numbered, odd_rows, prose, with_clashes
+from tests.llm.corpora import assert_extras_kept, documents, numbered, odd_rows, prose, with_clashes, write_tables
 from tests.support import frame_of
-from tillwise.llm import tokenizing
-from tillwise.llm.cutting_stock import _greedy_basis, _greedy_inverse, best_patterns, cutting_patterns
+from tillwise.llm import cutting_stock, tokenizing
+from tillwise.llm.cutting_stock import _greedy_basis, _greedy_inverse, best_patterns, cutting_patterns, rounded_up
 from tillwise.llm.packing import assemble_sequences, pack_pieces
 from tillwise.llm.queries import packed_sequences, packing_plan, read_corpus_table
 from tillwise.llm.tokenizing import Encoder, token_pieces
@@ -53,6 +54,17 @@ def test_encoder_gives_the_tokenizers_own_ids(name, by_word, monkeypatch):
     assert len(encoder.words) <= 40
 
 
+@pytest.mark.parametrize("part", ["normalizer", "added_tokens"])
+def test_a_tokenizer_that_joins_two_particular_words_is_not_applied_word_by_word(part):
+    definition = json.loads(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    if part == "normalizer":
+        definition[part]["normalizers"].append({"type": "Replace", "pattern": {"String": "new york"}, "content": "ny"})
+    else:
+        definition[part].append(definition[part][0] | {"id": 49408, "content": "new york"})
+    encoder = Encoder(json.dumps(definition))
+    assert encoder.encode(pa.array(["in new york"]))[0].tolist() == own_ids(encoder.tokenizer, "in new york")
+
+
 @given(st.lists(st.integers(0, 1000), min_size=1, max_size=40))
 @settings(deadline=None)
 def test_the_first_basis_is_inverted(counts):
@@ -76,9 +88,9 @@ def test_knapsack_finds_the_dearest_pattern():
     prices = np.array([0, -0.1, 0.19, 0.31, 0, 0.52, 0.6, 0, 0, 0, 0.9])
     sizes = np.flatnonzero(prices)
     fitting = [counts for counts in product(range(6), repeat=len(sizes)) if sizes @ counts <= 10]
-    found = best_patterns(prices)
-    assert (found @ np.arange(11) <= 10).all()
-    assert (found @ prices).max() == pytest.approx(max(prices[sizes] @ counts for counts in fitting))
+    found = best_patterns(sizes, prices[sizes], 10)
+    assert (found @ sizes <= 10).all()
+    assert (found @ prices[sizes]).max() == pytest.approx(max(prices[sizes] @ counts for counts in fitting))
 
 
 def test_patterns_beat_filling_from_the_largest_piece():
@@ -97,10 +109,67 @@ def test_patterns_hold_exactly_the_demand(counts):
     assert (sum((pattern * uses for pattern, uses in plan), 0 * demand) == demand).all()
 
 
+@settings(deadline=None, max_examples=30)
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=6))
+def test_many_copies_of_some_pieces_need_no_more_sequences_than_trying_every_order(lengths):
+    def needed(order):
+        sequences, room = 0, 0
+        for length in order:
+            sequences, room = (sequences, room - length) if length <= room else (sequences + 1, 30 - length)
+        return sequences
+
+    planned = sum(uses for _, uses in cutting_patterns(1000 * np.bincount(lengths, minlength=31)))
+    assert planned <= 1000 * min(map(needed, permutations(lengths))) + len(lengths)
+
+
+@given(st.lists(st.integers(0, 10**6), min_size=1, max_size=200))
+def test_rounding_keeps_every_piece_and_stays_within_its_share(counts):
+    histogram = np.array([0, *counts])
+    demand, sizes = rounded_up(histogram, 0.01), np.arange(len(histogram))
+    assert demand.sum() == histogram.sum() and (demand.cumsum() <= histogram.cumsum()).all()
+    assert demand @ sizes <= 1.01 * (histogram @ sizes)
+
+
+def test_a_gap_that_stays_open_is_reported(monkeypatch):
+    monkeypatch.setattr(cutting_stock, "MAX_PRICINGS_PER_SIZE", 0)
+    with pytest.warns(UserWarning, match="66.67% above"):
+        cutting_patterns(np.bincount([6] * 100, minlength=11))
+
+
+@pytest.mark.parametrize("words", [range(24), [8], [2048, 2100, 3000]], ids=["short", "equal", "over_half"])
+def test_any_lengths_are_packed_with_little_padding(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(tokenizing, "PIECES_PER_ROW", 3)
+    draw, tokenizer = np.random.default_rng(0), Tokenizer.from_file(tokenizer_file())
+    counts = draw.choice(words, int(300_000 / (1 + np.mean(words))))
+    texts = [" ".join(draw.choice(["the", "red", "tea", "cup"], count)) for count in counts]
+    rows = numbered(texts) + numbered(texts[:1]) * 20
+    pieces = packed_sequences(spark, write_tables(tmp_path, documents=documents(spark, rows))).collect()
+    ids, filled, placed = [np.array([*own_ids(tokenizer, text), 2], "<u4") for text in texts], Counter(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+        filled[piece.sequence_id] += piece.length
+        placed.update((piece.doc_id, piece.start + place) for place in range(piece.length))
+    assert placed == Counter((row[0], place) for row in rows for place in range(len(ids[row[0]])))
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 4096
+    assert filled.total() > 0.98 * 4096 * len(filled)
+
+
+def test_pieces_that_are_cut_take_their_part_of_the_ids(spark):
+    rows = [(doc, 0, 51 + doc, (1000 * doc + np.arange(51 + doc, dtype="<u4")).tobytes()) for doc in range(40)]
+    placed = pack_pieces(frame_of(spark, rows, "doc_id long, start long, length long, ids binary"), 100)
+    sequences = assemble_sequences(placed, 100).collect()
+    for row in sequences:
+        pieces = zip(row.doc_ids, row.starts, row.piece_lengths)
+        expected = [1000 * doc + start + place for doc, start, length in pieces for place in range(length)]
+        assert np.frombuffer(row.ids, "<u4").tolist() == expected + [0] * (100 - row.n_tokens)
+    assert (len(sequences), sum(row.n_tokens for row in sequences)) == (29, 2820)
+
+
 def test_sequences_give_back_every_document(spark):
     rows = numbered([prose(number, number % 90) for number in range(150)]) + odd_rows(20_000)
     pieces = with_clashes(token_pieces(documents(spark, rows), tokenizer_file(), 250, end_id=2))
-    placed = pack_pieces(pieces, 250, size_classes=64)
+    placed = pack_pieces(pieces, 250, max_padding=1)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, 250, pad_id=7).collect()}
     assert sorted(sequences) == list(range(len(sequences)))
 

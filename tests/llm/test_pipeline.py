@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import SYLLABLES, assert_extras_kept, documents, edited, odd_rows, prose, write_tables
+from tests.llm.test_packing import own_ids, tokenizer_file
 from tests.support import frame_of
 
 ITEMS = "item_id long, text string"
@@ -24,25 +27,35 @@ def test_each_stage_takes_effect(spark, tmp_path):
         (103, edited(clean[3][1], 1, 1), "ka", "a"),
         (104, f"{prose(501, 50)} {item}", "ka", "a"),
         (105, prose(502, 50, "ör"), None, "a"),
-        *odd_rows(3000),
+        *((200 + n, f"{prose(503, 40)}\n{prose(504, 40)}", "ka", f"site{n}") for n in range(12)),
+        *odd_rows(),
     ]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     data_dir = write_tables(tmp_path, documents=docs, benchmark=frame_of(spark, [(1, item)], ITEMS))
-    pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
+    sequences = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
 
     stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     ids = [Counter(row.doc_id for row in stage.select("doc_id").collect()) for stage in (docs, *stages)]
     lost = [set(before - after) for before, after in zip(ids, ids[1:])]
     assert {100, 9000, 9001, 9002, 9003} <= lost[0] and not lost[0] & {*range(100), 102, 103, 104, 105, 9004, 9005}
-    assert [lost[1] | lost[0] & {101}, lost[2], lost[3]] == [{101}, {102, 103, 9005}, {104}]
+    assert [lost[1] | lost[0] & {101}, lost[2], lost[3]] == [{101, *range(201, 212)}, {102, 103, 9005}, {104}]
 
     kept = {row.doc_id: row for row in stages[-1].collect()}
     assert [kept[row[0]][:4] for row in clean] == clean and kept[105].lang == "ör"
     assert all(row.n_chars == len(row.text) for row in kept.values())
-    assert Counter(row.doc_id for row in pieces.where("start = 0").collect()) == ids[-1]
+    assert kept[200].text == f"{prose(503, 40)}\n{prose(504, 40)}" and len(kept) == ids[-1].total()
     assert_extras_kept(stages[-1], set())
 
+    tokenizer, pieces = Tokenizer.from_file(tokenizer_file()), {doc_id: [] for doc_id in kept}
+    for row in sequences.collect():
+        *parts, padding = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.piece_lengths))
+        assert padding.tolist() == [0] * (4096 - row.n_tokens)
+        for doc_id, start, part in zip(row.doc_ids, row.starts, parts):
+            pieces[doc_id].append((start, part.tolist()))
+    for doc_id, own in pieces.items():
+        assert [token for _, part in sorted(own) for token in part] == [*own_ids(tokenizer, kept[doc_id].text), 2]
+
 
 def test_no_documents(spark, tmp_path):
     data_dir = write_tables(tmp_path, documents=documents(spark, []), benchmark=frame_of(spark, [], ITEMS))

@@ -6,14 +6,38 @@ sequence. A pattern is such an array for the pieces of one sequence. Neither gro
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 
-# Several times what is usually needed. The basis is a complete plan at any time, only a less tight one.
-MAX_PRICINGS_PER_SIZE = 10
+# A guard against circling in floating point, several times what is usually needed. Reaching it is reported.
+MAX_PRICINGS_PER_SIZE = 20
+PIVOTS_PER_PRICING = 24
 NEGLIGIBLE = 1e-7
 
 
-def cutting_patterns(demand: np.ndarray, gap: float = 1e-4) -> list[tuple[np.ndarray, int]]:
+def rounded_up(histogram: np.ndarray, waste: float) -> np.ndarray:
+    """Move rare sizes to the next that occurs, cheapest first, while that adds at most a share ``waste`` in all.
+
+    The linear program has a row per size, and sizes that are short or frequent stay exact.
+    """
+    sizes = np.flatnonzero(histogram)
+    counts = histogram[sizes]
+    allowance = waste * (sizes @ counts)
+    while len(sizes) > 1:
+        costs = counts[:-1] * np.diff(sizes)
+        cheapest = costs.argmin()
+        allowance -= costs[cheapest]
+        if allowance < 0:
+            break
+        counts[cheapest + 1] += counts[cheapest]
+        sizes, counts = np.delete(sizes, cheapest), np.delete(counts, cheapest)
+    demand = np.zeros_like(histogram)
+    demand[sizes] = counts
+    return demand
+
+
+def cutting_patterns(demand: np.ndarray, gap: float = 3e-4) -> list[tuple[np.ndarray, int]]:
     """``(pattern, uses)`` pairs that hold exactly the demanded pieces in few sequences.
 
     The uses of the linear program are rounded down. What that leaves, less than a sequence per pattern,
@@ -36,10 +60,11 @@ def cutting_patterns(demand: np.ndarray, gap: float = 1e-4) -> list[tuple[np.nda
 
 
 def relaxed_patterns(demand: np.ndarray, gap: float) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns and their fractional uses, at most a share ``gap`` above the fewest sequences possible.
+    """Patterns and their fractional uses, at most a share ``gap`` or half a sequence above the fewest possible.
 
     A revised simplex keeps one pattern per size. Its dual prices value the sizes, a knapsack finds the
-    patterns worth more than the one sequence they cost, and the one with the steepest edge enters the basis.
+    patterns worth more than the one sequence they cost, and those with the steepest edges enter the basis.
+    If the gap cannot be closed, a warning says how much is left; the plan is complete all the same.
     """
     capacity, sizes = len(demand) - 1, np.flatnonzero(demand)
     # A slight uneven surplus keeps the simplex from circling among equally good bases.
@@ -47,37 +72,55 @@ def relaxed_patterns(demand: np.ndarray, gap: float) -> tuple[np.ndarray, np.nda
     patterns, uses = _greedy_basis(wanted)
     inverse, fewest = _greedy_inverse(patterns[:, sizes].T), wanted[sizes] @ sizes / capacity
     for _ in range(MAX_PRICINGS_PER_SIZE * len(sizes)):
-        prices = np.zeros(capacity + 1)
-        prices[sizes] = inverse.sum(axis=0)
-        candidates = best_patterns(prices)
+        prices = inverse.sum(axis=0)
+        candidates = best_patterns(sizes, prices, capacity)
         worth = candidates @ prices
         # No plan beats the present one divided by the worth of the best pattern (Farley 1990).
         fewest = max(fewest, uses.sum() / worth.max())
-        if uses.sum() <= (1 + gap) * fewest:
+        if uses.sum() - fewest <= max(gap * fewest, 0.5):
             break
-        directions = inverse @ candidates[:, sizes].T
-        entering = np.argmax((worth - 1) / np.linalg.norm(directions, axis=0))
-        direction = directions[:, entering]
-        falling = np.flatnonzero(direction > NEGLIGIBLE)
-        leaving = falling[np.argmin(uses[falling] / direction[falling])]
-        row, step = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-        inverse -= np.outer(direction, row)
-        uses = np.maximum(uses - step * direction, 0)
-        inverse[leaving], uses[leaving], patterns[leaving] = row, step, candidates[entering]
+        directions = inverse @ candidates.T
+        for _ in range(PIVOTS_PER_PRICING):
+            slopes = (directions.sum(axis=0) - 1) / np.sqrt(np.einsum("sc,sc->c", directions, directions))
+            entering = slopes.argmax()
+            if slopes[entering] <= NEGLIGIBLE:
+                break
+            direction = directions[:, entering].copy()
+            falling = np.flatnonzero(direction > NEGLIGIBLE)
+            leaving = falling[np.argmin(uses[falling] / direction[falling])]
+            for values in (inverse, directions, uses):
+                _pivot(values, direction, leaving)
+            uses, patterns[leaving, sizes] = np.maximum(uses, 0), candidates[entering]
+    if uses.sum() - fewest > max(gap * fewest, 0.5):
+        warnings.warn(f"the packing plan may be {uses.sum() / fewest - 1:.2%} above the fewest sequences", stacklevel=2)
     return patterns, uses
 
 
-def best_patterns(prices: np.ndarray) -> np.ndarray:
-    """The unbounded knapsack: for each size with a positive price, the dearest pattern that holds it."""
-    capacity, gains = len(prices) - 1, np.maximum(prices, 0)
-    worth, best = np.zeros(capacity + 1), np.zeros((capacity + 1, capacity + 1), np.int64)
-    for room in range(1, capacity + 1):
-        options = gains[1 : room + 1] + worth[room - 1 :: -1]
-        size = options.argmax() + 1
-        worth[room], best[room] = options[size - 1], best[room - size]
-        best[room, size] += gains[size] > 0
-    sizes = np.flatnonzero(gains)
-    return best[capacity - sizes] + np.eye(capacity + 1, dtype=np.int64)[sizes]
+def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """The unbounded knapsack: for each size with a positive price, the dearest pattern that holds it.
+
+    Prices and patterns have an entry for each of the ascending ``sizes``.
+    """
+    worth, (last, copies) = np.zeros(capacity + 1), np.zeros((2, capacity + 1), np.int64)
+    useful = np.flatnonzero(prices > 0)
+    for number, size, price in zip(useful, sizes[useful].tolist(), prices[useful]):
+        # A size is left out if smaller ones fill its room better, and is otherwise added 1, 2, 4... at a time.
+        for power in range((capacity // size).bit_length() if price > worth[size] else 0):
+            richer = worth[: -(size << power)] + price * (1 << power)
+            rooms = np.flatnonzero(richer > worth[size << power :]) + (size << power)
+            worth[rooms], last[rooms], copies[rooms] = richer[rooms - (size << power)], number, 1 << power
+    patterns, room = np.eye(len(sizes))[useful], capacity - sizes[useful]
+    while copies[room].any():
+        patterns[np.arange(len(useful)), last[room]] += copies[room]
+        room = room - copies[room] * sizes[last[room]]
+    return patterns
+
+
+def _pivot(values: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Restate values, which have a row for each pattern of the basis, once a new pattern has replaced one."""
+    row = values[leaving] / direction[leaving]
+    values -= np.multiply.outer(direction, row)
+    values[leaving] = row
 
 
 def _greedy_basis(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,13 @@
 """Nearest neighbours by inner product: NN-descent (Dong, Moses and Li 2011) builds a graph, and queries walk it.
 
-Equal vectors become one node, and the nodes are dealt at random to shards of bounded size, each with a graph
-of its own. All graphs are improved together by Spark joins: every node introduces its neighbours and reverse
-neighbours to each other, and each keeps the best it has met. A search takes blocks of queries to every shard,
-walks its graph greedily and merges the answers.
+Equal vectors become one node. The nodes are numbered so that similar directions lie close together, and cut into
+*cells* of equal size. There is one graph over all of them: a node has ``links`` within its cell, which keep the
+cell navigable, and ``far`` links to other cells. In each pass of the descent a Spark join brings every node to its
+own cell and to the few that its best far links lead to. There it meets the neighbours of its neighbours.
+
+A search goes in steps. A query is sent to the cells that its direction, its best nodes and their far links point
+to, and walks each of them greedily. Every step doubles the beam, until a sample of the queries, whose exact
+answers are known, shows the recall that was asked for. A pass or step moves each node a fixed number of times.
 
 Input rows are ``(vec_id, embedding)``; other columns are ignored. Rows with a null id, and vectors that are
 null, empty, zero or hold a null or non-finite component take no part. Shorter vectors are filled up with
@@ -12,91 +16,110 @@ zeros. Repeated rows count once, and an id with several vectors is scored by the
 
 from __future__ import annotations
 
+import logging
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import lists_of, ranges, run_bounds
-from tillwise.operators.ordering import top_k
-from tillwise.operators.stored import checkpointed, measured, store, written
+from tillwise.llm.arrays import lists_of, offsets_of
+from tillwise.llm.frames import let, shared
+from tillwise.llm.graph_cells import NODE_MASK, Layout, local_join, scan_cell, walk_cell
+from tillwise.llm.regions import Regions, as_matrix
+from tillwise.operators.ordering import top_k, with_rank
+from tillwise.operators.stored import Stored, checkpointed, measured, store, tidy, written
+
+MAX_CELL_SIZE = 100_000
+# A small table is still cut into so many cells, of at least so many nodes, to give several tasks work.
+LEAST_CELLS, LEAST_CELL_SIZE = 8, 256
+REGIONS_PER_CELL = 2
+VISITS_PER_PASS = 3
+# The visitors of a cell are dealt into lanes, each a task with a copy of the cell and about this many per node.
+VISITORS_PER_NODE = 4
+BEAM_PER_DOOR = 32
+ANSWERS = "query long, vec_id long, score double, node long, far array<long>"
+BEST = "array<struct<loss double, vec_id long, node long, far array<long>>>"
 
-# A link is one number that sorts by score: a rounded score above the number of a node in its shard.
-NODE_BITS = 17
-SCORE_BITS = 63 - 2 * NODE_BITS
-NODE_MASK = (1 << NODE_BITS) - 1
-MAX_SHARD_SIZE = 100_000
-HOSTS_PER_TASK = 8192
-HOSTS_PER_STEP = 256
-# Of the nodes met at one host, this many are considered as links.
-PICKS_PER_MEETING = 8
-QUERIES_PER_TASK = 512
-QUERIES_PER_STEP = 64
-EXPANSIONS_PER_STEP = 4
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """An index: ``nodes`` has ``(shard, node, vector, ids, links)`` and serves up to ``max_results`` per query."""
+    """An index: ``nodes`` has ``(node, vector, ids, links, far)`` and serves up to ``max_results`` per query."""
 
     nodes: DataFrame
-    shards: int
-    degree: int
+    layout: Layout
+    regions: Regions
     max_results: int
 
 
 def build_graph(
-    vectors: DataFrame, max_results: int = 20, degree: int = 32, shard_size: int = 32_768, settled: float = 0.25
+    vectors: DataFrame,
+    max_results: int = 20,
+    degree: int = 24,
+    cell_size: int = 16_384,
+    settled: float = 0.1,
+    sample_rows: int = 16_384,
 ) -> NeighbourGraph:
-    """Index every usable vector, starting from random links, until a pass changes less than ``settled`` of them."""
-    if not (0 < shard_size <= MAX_SHARD_SIZE and degree > 0 and max_results > 0 and settled > 0):
-        raise ValueError(f"all settings must be positive, and shard_size at most {MAX_SHARD_SIZE}")
-    # Ties go to smaller ids, so of equal vectors no more than these can ever be returned.
-    lowest = top_k(_usable(vectors), ["vec_id"], max_results + 1, by=["vector"])
-    distinct = store(lowest.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
-    shards = max(math.ceil(distinct.rows / shard_size), 1)
-    blocks = max(math.ceil(distinct.rows / shards / HOSTS_PER_TASK), 1)
-    in_shard = Window.partitionBy("shard")
-    nodes = checkpointed(
-        distinct.frame.withColumn("shard", F.pmod(F.hash("vector"), F.lit(shards)))
-        .withColumn("node", F.row_number().over(in_shard.orderBy(F.xxhash64("vector"))) - 1)
-        .withColumn("shard_nodes", F.count("*").over(in_shard).cast("int"))
-        .withColumn("links", F.array().cast("array<bigint>"))
-    )
-    guests, changed = f"transform(sequence(1, {degree}), draw -> pmod(hash(node, draw), shard_nodes))", math.inf
-    while changed > settled * degree * distinct.rows:
-        edges = nodes.selectExpr("shard", "node AS host", f"explode({guests}) AS node")
-        nodes, found = measured(_descend(nodes, edges, degree, blocks), written, changed=F.sum("changed"))
-        guests, changed = f"transform(links, link -> int(link & {NODE_MASK}))", found["changed"] or 0
-    return NeighbourGraph(nodes.select("shard", "node", "vector", "ids", "links"), shards, degree, max_results)
-
+    """Index every usable vector, starting from random links, until a pass changes less than ``settled`` of them.
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 256) -> DataFrame:
+    The order of the nodes is fitted on at most ``sample_rows`` vectors. The settings decide only how much work a
+    search needs to reach its recall.
+    """
+    if not (degree > 0 and settled > 0):
+        raise ValueError(f"degree and settled must be positive, got {degree} and {settled}")
+    graph = _unlinked_graph(vectors, max_results, degree, cell_size, sample_rows)
+    return replace(graph, nodes=_linked_nodes(graph, settled)) if graph.layout.nodes else graph
+
+
+@tidy
+def search_graph(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 20,
+    recall: float = 0.95,
+    beam: int = 64,
+    sample_queries: int = 200,
+) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best found, never its own id.
 
-    The score is the inner product of the original vectors in double precision, and ties go to the smaller
-    id. A walk keeps the ``beam`` best nodes and ends when it has followed the links of them all; a wider
-    beam finds more. With fewer candidates than ``k`` all are returned, and with none, no rows.
+    The score is the inner product of the original vectors in double precision, and ties go to the smaller id.
+    With fewer candidates than ``k`` all are returned, and with none, no rows.
+
+    The search widens from ``beam`` until the recall on ``sample_queries`` of the queries is two standard errors
+    above ``recall``. Should a beam as wide as the graph fall short, all queries get exact answers.
     """
-    if not 0 < k <= min(graph.max_results, beam - 1):
-        raise ValueError(f"k must be positive, below the beam and at most {graph.max_results}, got {k}")
-    asked = store(_usable(queries))
-    blocks = max(math.ceil(asked.rows / QUERIES_PER_TASK), 1)
-    blocks_by_shard = asked.frame.selectExpr(
-        "vec_id", "vector", f"pmod(hash(vec_id), {blocks}) block", f"explode(sequence(0, {graph.shards - 1})) shard"
-    )
-    shards_by_block = graph.nodes.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-    meetings = blocks_by_shard.groupBy("shard", "block").cogroup(shards_by_block.groupBy("shard", "block"))
-    degree = graph.degree
-    found = meetings.applyInArrow(
-        lambda block, shard: _answer(block, shard, degree, k, beam), "query_id long, vec_id long, score double"
-    )
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = top_k(best, [F.desc("score"), "vec_id"], k, by=["query_id"])
-    return ranked.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
+    if not (0 < k <= graph.max_results and beam > 0 and sample_queries > 0):
+        raise ValueError(f"k, the beam and the sample must be positive, and k at most {graph.max_results}")
+    asked = _numbered(queries)
+    sample = checkpointed(asked.frame.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_queries))
+    truth = store(_ranked(_scanned(graph, sample, k), "query", k).groupBy("query").agg(F.collect_list("vec_id")))
+    state = asked.frame.join(truth.lookup.toDF("query", "truth"), "query", "left")
+    state = state.withColumn("best", F.array().cast(BEST))
+    share = F.array_size(F.array_intersect("best.vec_id", "truth")) / F.array_size("truth")
+    stats = {"mean": F.avg(share), "error": F.stddev_pop(share) / F.sqrt(F.count(share))}
+    complete = F.min(F.array_size("best")) >= F.min(F.array_size("truth"))
+    while truth.rows:
+        state, found = measured(_search_step(graph, state, k, beam), written, complete=complete, **stats)
+        log.info("a beam of %d has a recall of %.4f on %d queries", beam, found["mean"], truth.rows)
+        if found["complete"] and found["mean"] - 2 * found["error"] >= recall:
+            best = state.selectExpr("vec_id AS query_id", "inline(best)").withColumn("score", 0 - F.col("loss"))
+            return _ranked(best, "query_id", k)
+        if beam >= graph.layout.nodes:
+            break
+        beam *= 2
+    return _exact(graph, asked, k)
+
+
+def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, cell_size: int = 16_384) -> DataFrame:
+    """The true ``k`` best in the form of ``search_graph``, by scoring blocks of queries against all cells."""
+    return _exact(_unlinked_graph(vectors, k, degree=1, cell_size=cell_size, sample_rows=1), _numbered(queries), k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -106,131 +129,161 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)).distinct()
 
 
-def _descend(nodes: DataFrame, edges: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """One pass. A hub hosts a fixed number of its reverse neighbours, so no meeting is large."""
-    reverse = edges.selectExpr("shard", "node AS host", "host AS node")
-    reverse = top_k(reverse, [F.hash("host", "node"), "node"], degree, by=["shard", "host"]).drop("rank_no")
-    invited = edges.union(reverse).union(nodes.selectExpr("shard", "node AS host", "node"))
-    invitations = invited.groupBy("shard", "node", (F.col("host") % blocks).alias("block"))
-    guests = invitations.agg(F.collect_set("host").alias("hosts")).join(
-        nodes.select("shard", "node", "vector", F.coalesce(F.get("links", degree - 1), F.lit(0)).alias("worst")),
-        ["shard", "node"],
-    )
-    met = guests.groupBy("shard", "block").applyInArrow(
-        lambda block: _local_join(block, degree), "shard int, node int, offers array<long>"
+def _numbered(queries: DataFrame) -> Stored:
+    return store(_usable(queries).withColumn("query", F.monotonically_increasing_id()))
+
+
+def _unlinked_graph(vectors: DataFrame, results: int, degree: int, cell_size: int, sample_rows: int) -> NeighbourGraph:
+    """Merge equal vectors and number them by district."""
+    if not (0 < cell_size <= MAX_CELL_SIZE and results > 0 and sample_rows > 0):
+        raise ValueError(f"all settings must be positive, and cell_size at most {MAX_CELL_SIZE}")
+    # Ties go to smaller ids, so of equal vectors no more than these can ever be returned.
+    lowest = top_k(_usable(vectors), ["vec_id"], results + 1, by=["vector"])
+    distinct = store(
+        lowest.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")),
+        width=F.max(F.size("vector")),
+        largest=F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")),
     )
-    offers = met.groupBy("shard", "node").agg(F.flatten(F.collect_list("offers")).alias("offers"))
-    best = F.slice(F.sort_array(F.array_union("links", F.coalesce("offers", "links")), asc=False), 1, degree)
-    improved = nodes.join(offers, ["shard", "node"], "left").withColumn("best", best)
-    changed = F.array_size(F.array_except("best", "links"))
-    return improved.withColumns({"links": F.col("best"), "changed": changed}).drop("offers", "best")
-
-
-def _local_join(guests: pa.Table, degree: int) -> pa.Table:
-    """Score the guests of each host against each other; offer every node the best that beat its worst link."""
-    node, worst = guests["node"].to_numpy().astype(np.int64), guests["worst"].to_numpy()
-    vectors, hosts = _matrix(guests["vector"]), guests["hosts"].combine_chunks()
-    host = np.unique(hosts.flatten().to_numpy(), return_inverse=True)[1]
-    seats = _padded_rows(host, hosts.value_parent_indices().to_numpy(), host.max() + 1, 2 * degree + 1)
-    picks, offers = min(PICKS_PER_MEETING, 2 * degree), []
-    for table in np.split(seats, range(HOSTS_PER_STEP, len(seats), HOSTS_PER_STEP)):
-        seated = vectors[table]
-        links = _sortable(seated @ seated.transpose(0, 2, 1)) << NODE_BITS | node[table][:, None, :]
-        links[(table[:, None, :] < 0) | (table[:, None, :] == table[:, :, None])] = 0
-        links = np.partition(links, -picks)[:, :, -picks:]
-        better = (links > worst[table][:, :, None]) & (table >= 0)[:, :, None]
-        offers.append((node[table][:, :, None] << (SCORE_BITS + NODE_BITS) | links)[better])
-    offers = np.sort(np.concatenate(offers))[::-1]
-    owner, links = np.divmod(offers[run_bounds(offers)[:-1]], 1 << (SCORE_BITS + NODE_BITS))
-    runs = run_bounds(owner)
-    counts = np.minimum(np.diff(runs), degree)
-    return pa.table(
-        {
-            "shard": pa.repeat(guests["shard"][0], len(counts)),
-            "node": owner[runs[:-1]].astype(np.int32),
-            "offers": lists_of(links[ranges(runs[:-1], counts)], counts),
-        }
+    cells = max(math.ceil(distinct.rows / cell_size), min(LEAST_CELLS, distinct.rows // LEAST_CELL_SIZE), 1)
+    width, largest = distinct.stats["width"] or 1, distinct.stats["largest"]
+    layout = Layout(distinct.rows, max(math.ceil(distinct.rows / cells), 1), degree, width, largest)
+
+    draw = F.pmod(F.xxhash64("vector"), F.lit(max(distinct.rows, 1)))
+    sample = distinct.frame.where(draw < sample_rows + LEAST_CELL_SIZE).orderBy(draw, "vector").limit(sample_rows)
+    regions = Regions.fit(as_matrix(sample.toArrow()["vector"].combine_chunks(), width), REGIONS_PER_CELL * cells)
+    own_regions = shared(vectors.sparkSession, regions)
+
+    @F.arrow_udf("long")
+    def find_district(some: pa.Array) -> pa.Array:
+        return pa.array(own_regions().districts(some))
+
+    placed = checkpointed(distinct.frame.withColumn("district", find_district("vector")))
+    district, size = (column.to_numpy() for column in placed.groupBy("district").count().toArrow().columns)
+    starts = offsets_of(np.bincount(district, size, len(regions.centres) ** 2))
+    nodes = with_rank(placed, ["district", F.xxhash64("vector")]).selectExpr("rank_no - 1 AS node", "vector", "ids")
+    nodes = nodes.withColumns(dict.fromkeys(("links", "far"), F.array().cast("array<long>")))
+    return NeighbourGraph(checkpointed(nodes), layout, replace(regions, starts=starts), results)
+
+
+@tidy
+def _linked_nodes(graph: NeighbourGraph, settled: float) -> DataFrame:
+    """Descend, then keep as ``far`` the numbers of those nodes of other cells that are among a node's very best."""
+    layout = graph.layout
+    nodes = written(graph.nodes.withColumn("entries", _doors(graph, REGIONS_PER_CELL * (VISITS_PER_PASS + 1))))
+    for number in count():
+        nodes, found = measured(_descend(nodes, layout, number), written, changed=F.sum("changed"))
+        if found["changed"] <= settled * 2 * layout.degree * layout.nodes:
+            break
+    best = F.slice(F.sort_array(F.concat("links", "far"), asc=False), 1, layout.degree)
+    return nodes.withColumn("far", _targets(F.array_intersect(best, "far"))).select(*graph.nodes.columns)
+
+
+def _descend(nodes: DataFrame, layout: Layout, number: int) -> DataFrame:
+    """One pass: every node goes to the meetings in its own cell and in the first few cells of its ``entries``."""
+    worst = {name: F.zeroifnull(F.get(name, layout.degree - 1)) for name in ("links", "far")}
+    rows = nodes.withColumns({"worst_near": worst["links"], "worst_far": worst["far"]})
+    abroad = F.slice(F.array_remove(_cells_of_entries(layout), _cell(F.col("node"), layout)), 1, VISITS_PER_PASS)
+    guests = _sent_to(rows.select("node", "vector", "worst_far", "entries"), abroad, layout)
+    residents = rows.select("node", "vector", "worst_far", "worst_near", "links")
+    columns = "node long, near_offers array<long>, far_offers array<long>"
+    met = _meet(residents, guests, layout, partial(local_join, layout, seed=number), columns, everywhere=True)
+    offers = met.groupBy("node").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in met.columns[1:]))
+
+    def best(own: str, offered: str) -> Column:
+        return F.slice(F.sort_array(F.array_union(own, offered), asc=False), 1, layout.degree).alias(own)
+
+    improved = nodes.join(offers.hint("merge"), "node").select(
+        "node", "vector", "ids", best("links", "near_offers"), best("far", "far_offers"), F.expr("links || far AS old")
     )
+    changed = F.size(F.array_except(F.concat("links", "far"), "old"))
+    return improved.withColumns({"entries": _targets(F.col("far")), "changed": changed}).drop("old")
+
+
+def _search_step(graph: NeighbourGraph, state: DataFrame, k: int, beam: int) -> DataFrame:
+    """Renew each query's ``best``. Its beam is shared among the cells by the number of entries that it has there."""
+    layout = graph.layout
+    entries = F.concat(_doors(graph, beam // BEAM_PER_DOOR), "best.node", F.flatten("best.far")).alias("entries")
+    floor = F.coalesce(-F.get("best.loss", k - 1), F.lit(-math.inf)).alias("floor")
+    routed = checkpointed(state.select("query", "vec_id", "vector", floor, entries))
+    visitors = _sent_to(routed.withColumn("in_all", F.size("entries")), _cells_of_entries(layout), layout)
+    visitors = visitors.withColumn("beam", F.ceil(F.size("entries") / F.col("in_all") * beam))
+    found = _meet(graph.nodes, visitors, layout, partial(walk_cell, layout, k=k), ANSWERS)
+
+    def first_of_each_id(listed: Column) -> Column:
+        ids = F.slice(F.array_distinct(listed["vec_id"]), 1, k)
+        return F.transform(ids, lambda own: F.element_at(listed, F.array_position(listed["vec_id"], own).cast("int")))
+
+    in_order = F.sort_array(F.collect_list(F.expr("struct(0 - score AS loss, vec_id, node, far)")))
+    best = found.groupBy("query").agg(let(in_order, first_of_each_id).alias("best"))
+    renewed = state.drop("best").join(best.hint("merge"), "query", "left")
+    return renewed.withColumn("best", F.coalesce("best", F.array()))
+
+
+def _exact(graph: NeighbourGraph, asked: Stored, k: int) -> DataFrame:
+    best = _ranked(_scanned(graph, asked.frame, k), "query", k)
+    return _ranked(best.join(asked.lookup.selectExpr("query", "vec_id AS query_id"), "query"), "query_id", k)
+
+
+def _scanned(graph: NeighbourGraph, queries: DataFrame, k: int) -> DataFrame:
+    every_cell = f"explode(sequence(0L, {graph.layout.cells - 1}L)) AS cell"
+    visitors = queries.selectExpr("query", "vec_id", "vector", "double('-inf') AS floor", every_cell)
+    return _meet(graph.nodes.drop("links"), visitors, graph.layout, partial(scan_cell, graph.layout, k=k), ANSWERS)
+
+
+def _ranked(found: DataFrame, query: str, k: int) -> DataFrame:
+    best = found.groupBy(query, "vec_id").agg(F.max("score").alias("score"))
+    return top_k(best, [F.desc("score"), "vec_id"], k, [query]).selectExpr(query, "rank_no AS rank", "vec_id", "score")
+
+
+def _meet(
+    nodes: DataFrame,
+    visitors: DataFrame,
+    layout: Layout,
+    task: Callable[[pa.RecordBatch, pa.RecordBatch], pa.Table],
+    columns: str,
+    everywhere: bool = False,
+) -> DataFrame:
+    """Run a task on the nodes of a cell and a lane of its visitors, for the visited cells or ``everywhere``."""
+
+    def run(residents: pa.Table, visiting: pa.Table) -> pa.Table:
+        sides = (residents.sort_by("node"), visiting.sort_by(visiting.column_names[0]))
+        return task(*(pa.record_batch([part.combine_chunks() for part in side], side.column_names) for side in sides))
+
+    per_lane = VISITORS_PER_NODE * max(layout.cell_size, LEAST_CELL_SIZE)
+    lanes = store(visitors.groupBy("cell").agg(F.ceil(F.count("*") / per_lane).alias("lanes"))).lookup
+    dealt = visitors.join(lanes, "cell").withColumn("lane", F.pmod(F.hash(visitors.columns[0]), "lanes"))
+    homes = nodes.withColumn("cell", _cell(F.col("node"), layout))
+    homes = homes.join(lanes, "cell", "left" if everywhere else "inner")
+    copies = homes.selectExpr("*", "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane")
+    # Both sides may stem from one table; naming their columns anew tells them apart.
+    left, right = (side.toDF(*side.columns).groupBy("cell", "lane") for side in (copies, dealt))
+    return left.cogroup(right).applyInArrow(run, columns)
+
+
+def _doors(graph: NeighbourGraph, doors: int) -> Column:
+    regions = shared(graph.nodes.sparkSession, graph.regions)
+
+    @F.arrow_udf("array<long>")
+    def find_doors(vectors: pa.Array) -> pa.Array:
+        found = regions().doors(vectors, doors)
+        return lists_of(found.ravel(), np.full(len(found), found.shape[1]))
+
+    return find_doors("vector")
+
+
+def _sent_to(rows: DataFrame, cells: Column, layout: Layout) -> DataFrame:
+    """Repeat each row for every ``cell`` of a list, with those of its ``entries`` that lie there."""
+    there = F.filter("entries", lambda node: _cell(node, layout) == F.col("cell"))
+    return rows.withColumn("cell", F.explode(cells)).withColumn("entries", there)
+
+
+def _cells_of_entries(layout: Layout) -> Column:
+    return F.array_distinct(F.transform("entries", lambda node: _cell(node, layout)))
+
+
+def _cell(node: Column, layout: Layout) -> Column:
+    return F.floor(node / layout.cell_size)
 
 
-def _answer(queries: pa.Table, shard: pa.Table, degree: int, k: int, beam: int) -> pa.Table:
-    """The best ids of one shard for one block of queries."""
-    if not (len(queries) and len(shard)):
-        return pa.table({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
-    shard = shard.sort_by("node")
-    vectors, asked = _matrix(shard["vector"]), _matrix(queries["vector"])
-    width = min(vectors.shape[1], asked.shape[1])
-    ids, adjacent = shard["ids"].combine_chunks(), _adjacency(shard["links"].combine_chunks(), degree)
-    steps = np.split(asked, range(QUERIES_PER_STEP, len(asked), QUERIES_PER_STEP))
-    # Nodes are numbered at random. Every cluster, however remote, has one that is below all its neighbours.
-    numbers = np.arange(len(shard))
-    entries = np.flatnonzero((numbers < beam) | ((adjacent < 0) | (adjacent > numbers[:, None])).all(axis=1))
-    walks = (_walk(vectors[:, :width], adjacent, entries, some[:, :width], beam) for some in steps)
-    nodes, scores = map(np.concatenate, zip(*walks))
-
-    lowest_id = ids.values.to_numpy()[ids.offsets.to_numpy()[:-1]]
-    best = np.lexsort((lowest_id[nodes], -scores))[:, : k + 1]
-    found = ids.take(np.take_along_axis(nodes, best, axis=1).ravel())
-    slot, vec_id = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-    query_id = queries["vec_id"].to_numpy()[slot // best.shape[1]]
-    score = np.take_along_axis(scores, best, axis=1).ravel()[slot]
-    return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score}).filter(query_id != vec_id)
-
-
-def _adjacency(links: pa.ListArray, degree: int) -> np.ndarray:
-    """Each node's distinct neighbours, padded with -1: those it links to, and the nearest that link to it."""
-    source, packed = links.value_parent_indices().to_numpy(), links.flatten().to_numpy()
-    strongest = np.argsort(-packed, kind="stable")
-    source, target = source[strongest], packed[strongest] & NODE_MASK
-    both_ways = [_padded_rows(source, target, len(links), degree), _padded_rows(target, source, len(links), 2 * degree)]
-    adjacent = np.sort(np.hstack(both_ways))
-    adjacent[:, 1:][adjacent[:, 1:] == adjacent[:, :-1]] = -1
-    return adjacent
-
-
-def _walk(
-    vectors: np.ndarray, adjacent: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy best-first search for several queries in step; the nodes of each beam and their scores."""
-    rows = np.arange(len(queries))[:, None]
-    nodes, scores = np.tile(entries, (len(queries), 1)), np.einsum("qd,nd->qn", queries, vectors[entries])
-    waiting = np.ones(nodes.shape, bool)
-    # The extra last column stands for the -1 that pads the rows of ``adjacent``.
-    seen = np.zeros((len(queries), len(vectors) + 1), bool)
-    seen[:, entries] = seen[:, -1] = True
-    while True:
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : min(beam, len(entries))]
-        nodes, scores, waiting = nodes[rows, best], scores[rows, best], waiting[rows, best]
-        if not waiting.any():
-            return nodes, scores
-        for place in np.argsort(~waiting, axis=1, kind="stable").T[:EXPANSIONS_PER_STEP, :, None]:
-            reached = adjacent[nodes[rows, place][:, 0]]
-            fresh = ~seen[rows, reached]
-            seen[rows, reached], waiting[rows, place] = True, False
-            found = np.full(reached.shape, -np.inf)
-            found[fresh] = np.einsum("nd,nd->n", queries[fresh.nonzero()[0]], vectors[reached[fresh]])
-            nodes, scores, waiting = map(np.hstack, ((nodes, reached), (scores, found), (waiting, fresh)))
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    lists = vectors.combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max()))
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()
-    return matrix
-
-
-def _padded_rows(row: np.ndarray, values: np.ndarray, rows: int, width: int) -> np.ndarray:
-    """Each row's first ``width`` values, padded with -1."""
-    order = np.argsort(row, kind="stable")
-    row, values = row[order], values[order]
-    column = np.arange(len(row)) - np.searchsorted(row, row)
-    table, fits = np.full((rows, width), -1), column < width
-    table[row[fits], column[fits]] = values[fits]
-    return table
-
-
-def _sortable(scores: np.ndarray) -> np.ndarray:
-    """The leading bits of doubles, as non-negative integers in the same order."""
-    leading = scores.view(np.int64) >> (64 - SCORE_BITS)
-    return np.where(leading < 0, ~leading, leading + (1 << (SCORE_BITS - 1)))
+def _targets(links: Column) -> Column:
+    return F.transform(links, lambda link: link.bitwiseAND(NODE_MASK))

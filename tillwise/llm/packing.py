@@ -1,63 +1,140 @@
 """Pack pieces of documents into training sequences with little padding, as a cutting-stock problem.
 
-Spark counts the pieces by size and ranks them. Patterns are chosen from that histogram alone, and each takes
+Spark counts the pieces by length and ranks them. Patterns are chosen from that histogram alone, and each takes
 its pieces from a stretch of ranks, so a piece finds its sequence by a lookup.
+
+Some lengths leave room in any pattern, such as all pieces being just over half a sequence. The emptiest sequences
+are then given up, and their pieces are *poured*: laid end to end, and cut to fill the room in the others.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import constant, range_number
 from tillwise.llm.arrays import offsets_of
-from tillwise.llm.cutting_stock import cutting_patterns
+from tillwise.llm.cutting_stock import cutting_patterns, rounded_up
+from tillwise.llm.frames import unused_name
 from tillwise.llm.sharding import prefix_sums
 
+ID_BYTES = 4
+
+
+@dataclass(frozen=True)
+class Plan:
+    """Where the pieces go, by their rank in order of length. Its size depends only on that of a sequence.
+
+    A stretch of ranks is dealt in turn to ``uses`` sequences from ``sequence`` on. If ``uses`` is 0 it is poured
+    instead, from ``token`` on with ``size`` tokens for each piece. A row of ``rooms`` says that the sequences from
+    ``sequence`` on each take ``size`` poured tokens, beginning with ``token``.
+    """
+
+    stretches: list[dict[str, int]]
+    rooms: list[dict[str, int]]
+
+    @classmethod
+    def of(cls, demand: np.ndarray, max_padding: float) -> Plan:
+        capacity, sizes = len(demand) - 1, np.arange(len(demand))
+        patterns = sorted(cutting_patterns(demand), key=lambda used: used[0] @ sizes)
+        tokens, planned = int(demand @ sizes), sum(uses for _, uses in patterns)
+        allowed = int(tokens / (capacity * (1 - max_padding))) if max_padding < 1 else planned
+        surplus = max(planned - max(allowed, -(-tokens // capacity)), 0)
+
+        stretches, rooms, next_rank, sequence, poured, offered = [], [], offsets_of(demand).tolist(), 0, 0, 0
+        for pattern, uses in patterns:
+            given_up = min(uses, surplus)
+            uses, surplus, room = uses - given_up, surplus - given_up, int(capacity - pattern @ sizes)
+            for size, copies in zip(sizes[pattern > 0].tolist(), pattern[pattern > 0].tolist()):
+                for pieces, dealt_to in ((given_up * copies, 0), (uses * copies, uses)):
+                    if pieces:
+                        stretch = {"rank": next_rank[size], "sequence": sequence, "token": poured, "size": size}
+                        stretches.append({**stretch, "uses": dealt_to})
+                        next_rank[size] += pieces
+                poured += given_up * copies * size
+            if uses and offered < poured:
+                rooms.append({"sequence": sequence, "token": offered, "size": room})
+            sequence, offered = sequence + uses, offered + uses * room
+        return cls(sorted(stretches, key=lambda stretch: stretch["rank"]), rooms)
+
 
-def pack_pieces(pieces: DataFrame, max_length: int, size_classes: int = 512) -> DataFrame:
+def pack_pieces(pieces: DataFrame, max_length: int, max_padding: float = 0.005, rounding: float = 0.003) -> DataFrame:
     """Add ``sequence_id``, gapless from 0, and ``offset`` to rows with ``doc_id``, ``start`` and ``length``.
 
-    No piece is cut, and none may be empty or longer than a sequence. For planning, lengths are rounded up
-    to at most ``size_classes`` equal steps, which costs about half a step of padding per piece. Ties are
-    ranked by ``doc_id`` and ``start``, repeated rows are each placed, and no pieces give no rows.
+    For planning, rare lengths are rounded up, by a share ``rounding`` of all tokens at most. Beyond that, the
+    padding is at most a share ``max_padding`` or less than one sequence. Only if whole pieces cannot achieve this
+    are some cut into several rows, with their own ``start``, ``length`` and part of binary ``ids``, and marked in
+    ``is_cut``. A ``max_padding`` of 1 never cuts.
+
+    No piece may be empty or longer than a sequence. Ties are ranked by ``doc_id`` and ``start``, repeated rows are
+    each placed, and no pieces give no rows.
     """
-    step = -(-max_length // size_classes)
-    capacity = max_length // step
-    in_steps = f"if(length BETWEEN 1 AND {max_length}, least(ceil(length / {step}), {capacity}), 0) AS size"
-    ranked = prefix_sums(pieces, [F.expr(in_steps), "doc_id", "start"], F.col("length"))
-    demand = np.zeros(capacity + 1, np.int64)
-    for size, count in ranked.stored.groupBy("sort_key.size").count().collect():
-        demand[size] = count
-    if demand[0]:
-        raise ValueError(f"{demand[0]} pieces do not have a length from 1 to {max_length}")
-
-    stretches = F.broadcast(_stretches(pieces.sparkSession, demand))
-    takes = F.expr("sort_key.size = taken_size AND rows_before >= first_rank AND rows_before < end_rank")
-    sequence = F.expr("first_sequence + (rows_before - first_rank) % uses")
+    checked = F.expr(f"if(length BETWEEN 1 AND {max_length}, length, 0) AS length")
+    ranked = prefix_sums(pieces, [checked, "doc_id", "start"], F.col("length"))
+    histogram = np.zeros(max_length + 1, np.int64)
+    for length, count in ranked.stored.groupBy("sort_key.length").count().collect():
+        histogram[length] = count
+    if histogram[0]:
+        raise ValueError(f"{histogram[0]} pieces do not have a length from 1 to {max_length}")
+
+    plan = Plan.of(rounded_up(histogram, rounding), max_padding)
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("rows_before")).rowsBetween(Window.unboundedPreceding, 0)
-    placed = ranked.frame.join(stretches, takes).withColumn("sequence_id", sequence)
-    return ranked.rows_with(placed, "sequence_id", (F.sum("size").over(earlier) - F.col("size")).alias("offset"))
+    skipped = unused_name(pieces, "skipped")
+    placed = ranked.rows_with(
+        _placed(ranked.frame, plan),
+        "sequence_id",
+        (F.sum("length").over(earlier) - F.col("length")).alias("offset"),
+        F.expr("length < size AS is_cut"),
+        F.col("skipped").alias(skipped),
+        "length",
+    )
+    changes = {"start": F.col("start") + F.col(skipped)}
+    if plan.rooms and ("ids", "binary") in pieces.dtypes:
+        first, length = ((ID_BYTES * F.col(name)).cast("int") for name in (skipped, "length"))
+        changes["ids"] = F.substring("ids", first + 1, length)
+    return placed.withColumns(changes).drop(skipped)
 
 
 def assemble_sequences(placed: DataFrame, max_length: int, pad_id: int = 0) -> DataFrame:
-    """``(sequence_id, n_tokens, piece_lengths, ids)``: the packed ``ids``, padded to ``max_length``."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
+    """``(sequence_id, n_tokens, doc_ids, starts, piece_lengths, ids)``: the packed ids, padded to ``max_length``.
+
+    The three lists say, for each piece in turn, where in which document it begins and how long it is.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.rpad(joined, 4 * max_length, F.lit(pad_id.to_bytes(4, "little")))
-    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)
-    return sequences.select("sequence_id", "n_tokens", F.expr("pieces.length AS piece_lengths"), padded.alias("ids"))
-
-
-def _stretches(spark: SparkSession, demand: np.ndarray) -> DataFrame:
-    """The ranks that each pattern takes from each size: under three rows per pair of size classes."""
-    rows, next_rank, next_sequence = [], offsets_of(demand), 0
-    for pattern, uses in cutting_patterns(demand):
-        for size in np.flatnonzero(pattern):
-            first_rank = next_rank[size]
-            next_rank[size] += uses * pattern[size]
-            rows.append((size, first_rank, next_rank[size], next_sequence, uses))
-        next_sequence += uses
-    names = ["taken_size", "first_rank", "end_rank", "first_sequence", "uses"]
-    return spark.createDataFrame(pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names))
+    padded = F.rpad(joined, ID_BYTES * max_length, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    sequences = placed.repartition("sequence_id").groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)
+    origins = ("pieces.doc_id AS doc_ids", "pieces.start AS starts", "pieces.length AS piece_lengths")
+    return sequences.select("sequence_id", "n_tokens", *map(F.expr, origins), padded.alias("ids"))
+
+
+def _placed(ranked: DataFrame, plan: Plan) -> DataFrame:
+    """Add ``sequence_id``, and the ``length`` that lies there after the piece's first ``skipped`` tokens."""
+    rows = ranked.withColumn("stretch", _last_up_to(plan.stretches, "rank", F.col("rows_before")))
+    dealt = F.expr("stretch.sequence + (rows_before - stretch.rank) % stretch.uses")
+    if not plan.rooms:
+        return rows.withColumns({"sequence_id": dealt, "skipped": F.lit(0), "length": F.col("size")})
+
+    def sequence_at(token: Column) -> Column:
+        room = _last_up_to(plan.rooms, "token", token)
+        return room["sequence"] + F.call_function("div", token - room["token"], room["size"])
+
+    is_poured, first, end = F.col("stretch.uses") == 0, F.col("first"), F.col("first") + F.col("size")
+    sequences = F.when(is_poured, F.sequence(sequence_at(first), sequence_at(end - 1))).otherwise(F.array(dealt))
+    return (
+        rows.withColumn("first", F.expr("stretch.token + (rows_before - stretch.rank) * stretch.size"))
+        .withColumn("sequence_id", F.explode(sequences))
+        .withColumn("room", F.when(is_poured, _last_up_to(plan.rooms, "sequence", F.col("sequence_id"))))
+        .withColumn("opens", F.expr("room.token + (sequence_id - room.sequence) * room.size - first"))
+        .withColumn("skipped", F.expr("greatest(opens, 0)"))
+        .withColumn("length", F.expr("least(opens + room.size, size) - skipped"))
+    )
+
+
+def _last_up_to(rows: list[dict[str, int]], field: str, value: Column) -> Column:
+    """The last row of a part of the plan, ascending in ``field``, in which that is at most the value."""
+    table = constant(rows, "array<struct<rank long, sequence long, token long, size long, uses long>>")
+    return F.get(table, range_number(value, [row[field] for row in rows[1:]], "long"))

@@ -12,16 +12,16 @@ from tillwise.llm.decontamination import mark_contamination, word_count
 from tillwise.llm.languages import identify_languages, learn_languages
 from tillwise.llm.merkle import build_manifest, document_leaf
 from tillwise.llm.near_duplicates import Similarity, near_duplicate_groups
-from tillwise.llm.neighbours import build_graph, search_graph
-from tillwise.llm.packing import pack_pieces
+from tillwise.llm.neighbours import build_graph, exact_neighbours, search_graph
+from tillwise.llm.packing import assemble_sequences, pack_pieces
 from tillwise.llm.personal_data import BASE_KINDS, find_personal_data
 from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.search import build_index, search
 from tillwise.llm.sharding import assign_shards
-from tillwise.llm.tokenizing import token_pieces
+from tillwise.llm.tokenizing import token_pieces, with_ids
 from tillwise.llm.toxicity import learn_toxicity, score_toxicity
 from tillwise.llm.warc import read_archive, write_archive
-from tillwise.operators.stored import store, tidy
+from tillwise.operators.stored import measured, store, tidy, written
 from tillwise.sources.tables import table_location
 from tillwise.sources.workspace import output_folder
 
@@ -69,11 +69,24 @@ def packed_sequences(
     return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_file, max_length)
 
 
+@tidy
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None, max_length: int = 4096) -> DataFrame:
     """The packed pieces of any documents, with a checksum in place of their ids."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = token_pieces(docs, tokenizer_file, max_length, END_ID)
-    return pack_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens"), max_length)
+    tokenizer_file, checksum = _tokenizer(tokenizer_file), F.crc32("ids")
+    pieces = token_pieces(docs, tokenizer_file, max_length, END_ID).withColumn("ids_crc32", checksum).drop("ids")
+    placed, found = measured(pack_pieces(pieces, max_length), written, cut=F.count_if("is_cut"))
+    if found["cut"]:
+        parts = with_ids(placed.where("is_cut"), docs, tokenizer_file, END_ID).withColumn("ids_crc32", checksum)
+        placed = placed.where("NOT is_cut").unionByName(parts.drop("ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+@tidy
+def training_sequences(docs: DataFrame, tokenizer_file: str | None = None, max_length: int = 4096) -> DataFrame:
+    """The padded token sequences of any documents, in the form of ``assemble_sequences``."""
+    tokenizer_file = _tokenizer(tokenizer_file)
+    placed = written(pack_pieces(token_pieces(docs, tokenizer_file, max_length, END_ID).drop("ids"), max_length))
+    return assemble_sequences(with_ids(placed, docs, tokenizer_file, END_ID), max_length)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, *, window: int = 10) -> DataFrame:
@@ -102,10 +115,19 @@ def repeated_passages(spark: SparkSession, data_dir: str, *, window: int = 35) -
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
-    """For the vectors whose id is a multiple of ``query_every``, find the ``k`` others of largest inner product."""
+@tidy
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20, recall: float = 0.95, degree: int = 24
+) -> DataFrame:
+    """For the vectors whose id is a multiple of ``query_every``, find the ``k`` others of largest inner product.
+
+    The search goes on until it has measured that ``recall``. A recall of 1 compares every query with every vector.
+    """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return search_graph(build_graph(vectors, k), vectors.where(F.col("vec_id") % query_every == 0), k)
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    if recall >= 1:
+        return exact_neighbours(vectors, queries, k)
+    return search_graph(build_graph(vectors, k, degree), queries, k, recall)
 
 
 def boilerplate_lines(spark: SparkSession, data_dir: str, *, min_sites: int = 10) -> DataFrame:
@@ -124,18 +146,14 @@ def web_archive(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's personal data as ``kind:start:end``, with counts and a digest of the base spans."""
 
-    def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        return F.array_join(entries, ",")
-
     def of_kind(*kinds: str) -> Column:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
 
     return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.array_size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
-        F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("pii_spans")).alias("spans"),
+        F.sha2(_listed(of_kind(*BASE_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("pii_spans"), "kind", "start", "end"),
     )
 
 
@@ -164,6 +182,10 @@ def ranked_search(spark: SparkSession, data_dir: str, *, k: int = 50) -> DataFra
     return search(build_index(docs), benchmark, k)
 
 
+def _tokenizer(file: str | None) -> str:
+    return file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     """Spans as text: their fields joined by colons, and the spans by commas."""
     entries = F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields)))

@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tillwise.llm.arrays import offsets_of, ranges, text_slices
-from tillwise.llm.frames import bound_batches, shared
+from tillwise.llm.arrays import offsets_of, ranges, run_bounds, text_slices
+from tillwise.llm.frames import row_key, shared
 from tillwise.llm.words import Words
+from tillwise.operators.stored import spread, store
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 400_000
 TEXT_BYTES_PER_STEP = 2 << 20
-# A tokenizer that encodes this text like its words one by one is taken to ignore white space.
-PROBE = " It's  TWO\twords,\n\n3 4 - -\r\nor\x0bmore?!\x0c Élan Größe, niño... x#$%&*;: "
-# Latin letters, then punctuation. Both parts are normalised by table and go straight to the tokenizer's model,
-# which takes a third of the time of the whole tokenizer. The probe covers this as well.
+PIECES_PER_ROW = 4096
+# The normalising steps and the pre-tokenizer that are known to treat every word between white space by itself.
+WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORDWISE_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_SPLIT}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Latin letters, then punctuation. Under those steps both parts can be normalised by table and go straight to the
+# tokenizer's model, which takes a third of the time of the whole tokenizer.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
 
 
@@ -38,7 +52,7 @@ class Encoder:
         self.tokenizer.no_padding()
         plain = (code for code in range(256) if PLAIN_WORD.fullmatch(f"a{chr(code)}"))
         self.spelling = {code: self._as_model_input(chr(code)) for code in plain}
-        self.by_word = self._text_ids(PROBE) == list(chain(*self._word_ids(PROBE.split())))
+        self.by_word = _is_wordwise(json.loads(definition))
         self.words, self.ids, self.offsets = pa.array([], pa.string()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,40 +99,89 @@ class Encoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
-    """``(doc_id, start, length, doc_tokens, ids)``: each document's ids and ``end_id``, cut every ``max_length``.
+    """Each document's ids and ``end_id``, cut every ``max_length``.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library where the job is submitted. ``ids`` holds
-    little-endian unsigned 32-bit numbers. A null or empty text is the end id alone, repeated rows each get
-    their pieces, other columns are ignored, and no documents give no rows.
+    The rows are ``(doc_id, text_hash, start, length, doc_tokens, ids)``, and ``ids`` holds little-endian unsigned
+    32-bit numbers. ``tokenizer_file`` is a JSON file of the ``tokenizers`` library where the job is submitted.
+
+    A null or empty text is the end id alone, and a very long one is many pieces. Repeated rows each get their
+    pieces, other columns are ignored, and no documents give no rows.
     """
     if max_length < 1:
         raise ValueError(f"a piece has at least one token, got {max_length}")
-    bound_batches(docs.sparkSession)
-    encoder = shared(docs.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
-    def cut_pieces(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        ids, counts = encoder().encode(texts)
-        ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+    def cut_pieces(rows: pa.RecordBatch, ids: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         pieces = -(-counts // max_length)
         doc = np.repeat(np.arange(len(counts)), pieces)
         start = max_length * ranges(np.zeros_like(pieces), pieces)
         length = np.minimum(counts[doc] - start, max_length)
-        buffers = [None, pa.py_buffer(offsets_of(length) * ID_TYPE.itemsize), pa.py_buffer(ids)]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(length), buffers).cast(pa.binary())
-        return pa.record_batch(
-            {"doc_id": doc_ids.take(doc), "start": start, "length": length, "doc_tokens": counts[doc], "ids": packed}
-        )
+        key = {name: rows[name].take(doc) for name in ("doc_id", "text_hash")}
+        yield pa.record_batch(key | dict(start=start, length=length, doc_tokens=counts[doc], ids=_packed(ids, length)))
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    columns = f"doc_id {id_type}, text_hash long, start long, length long, doc_tokens long, ids binary"
+    texts = docs.select(row_key().alias("key"), "text").select("key.*", "text")
+    return _map_ids(texts, tokenizer_file, end_id, cut_pieces, columns)
+
+
+def with_ids(pieces: DataFrame, docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """Add ``ids`` to stored rows with ``doc_id``, ``text_hash``, ``start`` and ``length``, from their documents.
+
+    Ids are larger than their text, so it pays to plan without them and to tokenize again only where they are needed.
+    """
+
+    def slice_pieces(rows: pa.RecordBatch, ids: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        listed = pa.RecordBatch.from_struct_array(rows["pieces"].flatten())
+        start = offsets_of(counts)[rows["pieces"].value_parent_indices().to_numpy()] + listed["start"].to_numpy()
+        length = listed["length"].to_numpy()
+        for first, end in pairwise(run_bounds(offsets_of(length)[:-1] * ID_TYPE.itemsize // TEXT_BYTES_PER_STEP)):
+            own = ids[ranges(start[first:end], length[first:end])]
+            yield listed[first:end].append_column("ids", _packed(own, length[first:end]))
+
+    keyed = pieces.drop("ids").select(F.struct("doc_id", "text_hash").alias("key"), F.struct("*").alias("piece"))
+    lanes = store(keyed.groupBy("key").agg(F.ceil(F.count("*") / PIECES_PER_ROW).alias("lanes")), most=F.max("lanes"))
+    dealt = keyed.join(lanes.lookup, "key").groupBy("key", F.pmod(F.hash("piece"), "lanes"))
+    texts = docs.select(row_key().alias("key"), "text")
+    if lanes.is_small:
+        texts = texts.join(lanes.lookup, "key", "left_semi")
+    wanted = texts.dropDuplicates(["key"]).join(dealt.agg(F.collect_list("piece").alias("pieces")).hint("merge"), "key")
+    wanted = spread(wanted) if (lanes.stats["most"] or 0) > 1 else wanted
+    columns = StructType([*pieces.drop("ids").schema]).add("ids", "binary")
+    return _map_ids(wanted.select("text", "pieces"), tokenizer_file, end_id, slice_pieces, columns)
+
+
+def _map_ids(
+    texts: DataFrame, tokenizer_file: str, end_id: int, use: Callable[..., Iterator], columns: StructType | str
+) -> DataFrame:
+    """Call ``use`` on a few rows at a time, with all their ids, ``end_id`` included, and how many each has."""
+    encoder = shared(texts.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
             for part in text_slices(batch["text"], TEXT_BYTES_PER_STEP):
-                yield cut_pieces(batch["doc_id"][part], batch["text"][part])
+                ids, counts = encoder().encode(batch["text"][part])
+                yield from use(batch[part], np.insert(ids, np.cumsum(counts), end_id), counts + 1)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary"
-    return docs.select("doc_id", "text").mapInArrow(tokenize, columns)
+    return texts.mapInArrow(tokenize, columns)
+
+
+def _is_wordwise(definition: dict) -> bool:
+    """Whether a tokenizer's definition shows that a text has the ids of its words, one after the other."""
+    normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
+    added = definition["added_tokens"]
+    return (
+        all(step in WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        and splitter.get("pretokenizers") == WORDWISE_PRE_TOKENIZERS
+        and not definition["model"].get("dropout")
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in added)
+    )
+
+
+def _packed(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets_of(lengths) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
 def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
