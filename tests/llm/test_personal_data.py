@@ -10,12 +10,14 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extras_kept, documents, numbered, odd_rows, prose
-from tillwise.llm.personal_data import BASE_KINDS, find_personal_data, redacted
+from tests.support import frame_of
+from tillwise.llm.personal_data import BASE_KINDS, _candidates, find_personal_data, redacted
 from tillwise.llm.queries import personal_data_spans, read_corpus_table
-from tillwise.llm.weak_supervision import estimate_reliabilities
+from tillwise.llm.weak_supervision import LabelModel
 
 
 def digits(value):
@@ -59,12 +61,58 @@ def test_base_spans_on_tangled_and_odd_texts(spark):
     assert_extras_kept(found, set())
 
 
-def test_reliabilities_are_recovered_without_labels():
-    random_numbers, reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.65])
-    truth = random_numbers.choice([-1, 1], (50_000, 1))
-    right, speaks = random_numbers.random((2, 50_000, 4)) < [[reliabilities], [[0.7] * 4]]
-    patterns, counts = np.unique(np.where(right, truth, -truth) * speaks, axis=0, return_counts=True)
-    assert np.allclose(estimate_reliabilities(patterns, counts), reliabilities, atol=0.02)
+def test_matches_that_fail_their_rule_are_dropped_before_any_shuffle(spark):
+    numbers = ",".join(map(str, range(10_000, 60_000)))
+    candidates = _candidates(frame_of(spark, [(1, f"{numbers}, 10.0.0.1")], "doc_id long, text string").checkpoint())
+    assert [row[1:4] for row in candidates.collect()] == [("ip", len(numbers) + 2, len(numbers) + 10)]
+    plan = candidates._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    after_shuffle, before_shuffle = plan.split("Exchange")
+    assert "Filter" in before_shuffle and "Filter" not in after_shuffle
+
+
+@pytest.mark.parametrize("prior", [0.5, 0.2, 0.85])
+def test_prior_and_reliabilities_are_recovered_without_labels(prior):
+    random_numbers, reliabilities = np.random.default_rng(0), np.array([0.995, 0.95, 0.85, 0.75, 0.65, 0.5])
+    truth = random_numbers.choice([-1, 1], (50_000, 1), p=[1 - prior, prior])
+    right, speaks = random_numbers.random((2, 50_000, 6)) < [[reliabilities], [[0.7] * 6]]
+    always_in_favour = random_numbers.random((50_000, 1)) < 0.3
+    votes = np.hstack([np.where(right, truth, -truth) * speaks, always_in_favour])
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert np.allclose([model.prior, *model.reliabilities], [prior, *reliabilities, 0.5], atol=0.012)
+
+
+def planted_case(draw):
+    """A value, and whether it is personal. Neither the values nor the words around them come from a word list."""
+
+    def filled(shape):
+        return "".join(draw.choice({"9": "0123456789", "h": "0123456789abcdef"}.get(sign, sign)) for sign in shape)
+
+    name, account = " ".join(prose(draw.random(), 2).replace(" ", "").title() for _ in range(2)), filled("9" * 18)
+    personal = [
+        filled("(299) 999-9999"),
+        filled("299.999.9999"),
+        filled("299-19-1999"),
+        filled("4999 9999 9999 9999"),
+        filled("2001:db8:hhhh::hhh:hhhh"),
+        filled("h" * 32),
+        f"DE{98 - int(account + '131400') % 97:02d}{account}",
+        f"{name.split()[0].lower()} (at) {prose(draw.random(), 1)} (dot) test",
+        name,
+    ]
+    harmless = [filled("19:39:29"), filled("1" + "9" * 12), filled("setting_of_the_layer_99"), f"XX00{account}"]
+    harmless += [filled("000-99-9999"), f"{name} Bridge"]
+    return draw.choice([(value, True) for value in personal] + [(value, False) for value in harmless])
+
+
+def test_precision_and_recall_of_added_spans_without_cue_words(spark, record_property):
+    draw = random.Random(1)
+    cases = [(f"{prose(number, 6)} ", *planted_case(draw)) for number in range(1500)]
+    docs = documents(spark, numbered([f"{before}{value} {prose(-1, 3)}" for before, value, _ in cases]))
+    found = {(row.doc_id, *span[1:3]) for row in find_personal_data(docs).collect() for span in row.pii_spans}
+    planted = {(n, len(before), len(before + value)) for n, (before, value, personal) in enumerate(cases) if personal}
+    precision, recall = (len(found & planted) / len(spans) for spans in (found, planted))
+    record_property("precision and recall", (precision, recall))
+    assert precision >= 0.95 and recall >= 0.8
 
 
 def test_the_classifier_adds_personal_spans_and_leaves_the_rest(spark):

@@ -15,16 +15,6 @@ from tillwise.sources.reports import write_table
 from tillwise.sources.workspace import work_folder
 
 Value = TypeVar("Value")
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python two megabytes at a time, unless the session has a limit of its own.
-
-    Spark's batches of 10,000 rows suit narrow tables; with documents they take a lot of memory outside the heap.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, "2m")
 
 
 @contextmanager
@@ -82,6 +72,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_sums(values: Column) -> Column:
+    """Each element of an array plus all before it, in a logarithmic number of passes (Hillis and Steele 1986)."""
+
+    def add_from_behind(sums: Column, power: Column) -> Column:
+        distance = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - distance)))
+
+    def summed(listed: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(listed) + 1).cast("int")), listed, add_from_behind)
+
+    return let(values, summed)
+
+
 def merged_spans(spans: Column) -> Column:
     """The union of ``(start, end)`` spans, as disjoint spans in order. Spans that touch become one."""
 

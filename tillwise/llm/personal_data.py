@@ -12,23 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import constant
-from tillwise.llm.frames import let, merged_spans, row_key, with_findings
+from tillwise.llm.frames import let, merged_spans, row_key, running_sums, with_findings
 from tillwise.llm.labelers import BASE_FINDERS, FINDERS, Finder, labelers, passes_base_rule, words_of
 from tillwise.llm.weak_supervision import WeakClassifier, hashed_features
-from tillwise.operators.stored import written
+from tillwise.operators.stored import tidy, written
 
 BASE_KINDS = [finder.kind for finder in BASE_FINDERS]
 CONTEXT_CHARS = 40
 
 
+@tidy
 def find_personal_data(docs: DataFrame, min_probability: float = 0.65, sample_rows: int = 20_000) -> DataFrame:
     """Add ``pii_spans``: ``(kind, start, end, probability)`` in code points, by start and then order of kind.
 
     Base spans of different kinds may overlap; any other span is left out if one before it covers it.
     Reliabilities come from all candidates, and the classifier is fitted on at most ``sample_rows`` of them.
 
-    A null or empty text has no spans. Repeated rows get the same spans and vote once. No documents give
-    no rows.
+    A null or empty text has no spans, and a very long one is searched in full. Repeated rows get the same spans
+    and vote once. No documents give no rows.
     """
     voters = labelers()
     voted = _candidates(docs).withColumn("votes", F.array(*voters.values()))
@@ -62,7 +63,10 @@ def redacted(text: Column, spans: Column, mask: str = "[redacted]") -> Column:
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """``(key, kind, start, end, value, before, after)``: leftmost matches, without those that fail a base rule."""
+    """``(key, kind, start, end, value, before, after)``: leftmost matches, without those that fail a base rule.
+
+    Matches are placed and judged inside their document's row, so those that fail never reach a shuffle.
+    """
     hints = list(dict.fromkeys(finder.hint for finder in FINDERS))
 
     def all_matches(hinted: Column) -> Column:
@@ -70,15 +74,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
         return F.flatten(F.array_compact(F.array(*found)))
 
     matches = let(F.array(*(F.col("text").rlike(hint) for hint in hints)), all_matches)
-    so_far = Window.partitionBy("key", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        docs.select(row_key().alias("key"), "text")
-        .select("key", F.inline(matches))
-        .distinct()
-        .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
-        .withColumn("start", F.col("end") - F.length("value"))
-        .where(F.coalesce(passes_base_rule(), F.lit(True)))
-    )
+    found = docs.select(row_key().alias("key"), "text").select("key", F.inline(matches))
+    return found.where(F.coalesce(passes_base_rule(), F.lit(True))).distinct()
 
 
 def _features(labeler_count: int) -> Column:
@@ -100,21 +97,25 @@ def _features(labeler_count: int) -> Column:
 def _matches(finder: Finder) -> Column:
     """A finder's matches, or null. Splitting at them gives the gaps, whose lengths add up to their positions."""
 
-    def described(values: Column, gaps: Column) -> Column:
+    def described(values: Column, gaps: Column, ends: Column) -> Column:
         return F.transform(
             values,
             lambda value, number: F.struct(
                 F.lit(finder.kind).alias("kind"),
-                number.alias("number"),
-                F.length(gaps[number]).alias("gap"),
+                (ends[number] - F.length(value)).alias("start"),
+                ends[number].alias("end"),
                 value.alias("value"),
                 F.right(gaps[number], F.lit(CONTEXT_CHARS)).alias("before"),
                 F.left(gaps[number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
             ),
         )
 
+    def with_ends(values: Column, gaps: Column) -> Column:
+        steps = F.transform(values, lambda value, number: (F.length(gaps[number]) + F.length(value)).cast("long"))
+        return let(running_sums(steps), lambda ends: described(values, gaps, ends))
+
     def placed(values: Column) -> Column:
         all_gaps = F.split("text", finder.pattern)
-        return F.when(F.array_size(values) > 0, let(all_gaps, lambda gaps: described(values, gaps)))
+        return F.when(F.array_size(values) > 0, let(all_gaps, lambda gaps: with_ends(values, gaps)))
 
     return let(F.regexp_extract_all("text", F.lit(finder.pattern), 0), placed)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import lists_of, offsets_of, ranges, small_batches, text_slices, whole_groups
-from tillwise.llm.frames import bound_batches, merged_spans, row_key, scratch_table, with_findings
+from tillwise.llm.frames import merged_spans, row_key, scratch_table, with_findings
 from tillwise.llm.words import Fingerprints, Words, gram_hashes, winnow
 from tillwise.operators.stored import store
 
@@ -36,12 +36,11 @@ def remove_repeats(docs: DataFrame, window: int = 50, max_seed_passages: int = 2
     ``(start, end)`` ranges of word numbers. A seed with more than ``max_seed_passages`` passages is split
     into its single windows, which bounds the blocks and does not change the result.
 
-    A null or empty text has no words and keeps an empty text; one shorter than a window loses nothing.
-    Repeated rows are occurrences of each other. No documents give no rows.
+    A null or empty text has no words and keeps an empty text; one shorter than a window loses nothing, and a very
+    long one is parsed in full. Repeated rows are occurrences of each other. No documents give no rows.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, got {window}")
-    bound_batches(docs.sparkSession)
 
     def factor_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(small_batches(batches), "seed"):

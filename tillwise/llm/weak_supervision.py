@@ -18,20 +18,49 @@ from tillwise.functions.literals import constant
 from tillwise.operators.stored import checkpointed
 
 FEATURE_BUCKETS = 1 << 13
-# What is believed of a labeler before any data, and how many votes that belief is worth.
+# What is believed of a labeler before any data, and how many votes that belief is worth. Starting above one half
+# settles which class is which; the data can move a reliability anywhere.
 PRIOR_RELIABILITY = 0.85
 PRIOR_VOTES = 50
-# Labelers are taken to be better than chance, which settles which class is which, and never perfect.
-RELIABILITY_RANGE = (0.6, 0.98)
 WEIGHT_PENALTY = 0.1
 TRAINING_STEPS = 300
 
 
+@dataclass(frozen=True)
+class LabelModel:
+    """The share of positive rows, and each labeler's chance that a vote is right if both classes were equally common.
+
+    A labeler that ignores the truth has a reliability of one half and no weight, whichever way it leans.
+    """
+
+    prior: float
+    reliabilities: np.ndarray
+
+    @classmethod
+    def fit(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
+        """Expectation-maximisation (Dawid and Skene 1979) on distinct vote patterns and how often each occurs."""
+        model, change = cls(0.5, np.full(votes.shape[1], PRIOR_RELIABILITY)), 1.0
+        while change > 1e-6:
+            positive = counts * model.posterior(votes)
+            prior = (positive.sum() + PRIOR_VOTES / 2) / (counts.sum() + PRIOR_VOTES)
+            positive, negative = positive / (2 * prior), (counts - positive) / (2 * (1 - prior))
+            right = positive @ (votes > 0) + negative @ (votes < 0) + PRIOR_VOTES * PRIOR_RELIABILITY
+            reliabilities = right / ((positive + negative) @ (votes != 0) + PRIOR_VOTES)
+            change = max(abs(prior - model.prior), np.abs(reliabilities - model.reliabilities).max())
+            model = cls(prior, reliabilities)
+        return model
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The chance that a row with these votes is positive, if labelers err independently."""
+        odds = self.prior / (1 - self.prior) * np.exp(votes @ np.log(self.reliabilities / (1 - self.reliabilities)))
+        return odds / (1 + odds)
+
+
 @dataclass(frozen=True)
 class WeakClassifier:
-    """Each labeler's chance of being right when it votes, and a logistic regression over the features."""
+    """What the votes mean, and a logistic regression over the features."""
 
-    reliabilities: Sequence[float]
+    labelers: LabelModel
     weights: Sequence[float]
 
     @classmethod
@@ -45,7 +74,7 @@ class WeakClassifier:
         counts = checkpointed(voted.groupBy("votes").count())
         patterns = sorted(counts.collect())
         votes = np.array([row.votes for row in patterns]).reshape(-1, labelers)
-        reliabilities = estimate_reliabilities(votes, np.array([row["count"] for row in patterns]))
+        model = LabelModel.fit(votes, np.array([row["count"] for row in patterns]))
 
         quota = sample_rows // max(len(patterns), 1) + 1
         drawn = voted.join(F.broadcast(counts), "votes").withColumn("draw", F.pmod("identity", "count"))
@@ -53,9 +82,9 @@ class WeakClassifier:
         sample = examples.orderBy("draw", "votes", "features").limit(sample_rows).collect()
         weights = np.zeros(FEATURE_BUCKETS)
         if sample:
-            targets = posterior(np.array([row.votes for row in sample]), reliabilities)
+            targets = model.posterior(np.array([row.votes for row in sample]))
             weights = _logistic_regression(np.array([row.features for row in sample]), targets)
-        return cls(reliabilities.tolist(), weights.round(4).tolist())
+        return cls(model, weights.round(4).tolist())
 
     def probability(self, features: Column | str) -> Column:
         weights = constant(list(self.weights), "array<double>")
@@ -67,22 +96,6 @@ def hashed_features(*values: Column) -> Column:
     return F.array(*(F.pmod(F.hash(F.lit(place), value), F.lit(FEATURE_BUCKETS)) for place, value in enumerate(values)))
 
 
-def posterior(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    """The chance that a row with these votes is positive, if labelers err independently."""
-    return 1 / (1 + np.exp(-votes @ np.log(reliabilities / (1 - reliabilities))))
-
-
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Expectation-maximisation (Dawid and Skene 1979) on distinct vote patterns and how often each occurs."""
-    reliabilities, earlier = np.full(votes.shape[1], PRIOR_RELIABILITY), np.zeros(votes.shape[1])
-    while np.abs(reliabilities - earlier).max() > 1e-6:
-        positive = posterior(votes, reliabilities)[:, None]
-        right = counts @ ((votes > 0) * positive + (votes < 0) * (1 - positive)) + PRIOR_VOTES * PRIOR_RELIABILITY
-        cast = counts @ (votes != 0) + PRIOR_VOTES
-        earlier, reliabilities = reliabilities, np.clip(right / cast, *RELIABILITY_RANGE)
-    return reliabilities
-
-
 def _logistic_regression(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Weights for soft targets, by AdaGrad on the penalised cross-entropy."""
     weights, squares = np.zeros(FEATURE_BUCKETS), np.ones(FEATURE_BUCKETS)
