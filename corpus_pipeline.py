@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last return
-the columns they were given, whatever their names. Rows may repeat or hold nulls, and no rows give no rows.
+the columns they were given, whatever their names. Every stage reads very long texts in full, and turns no rows
+into no rows. The stages that send texts to Python give the session ``ARROW_DEFAULTS`` unless it has its own values.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from tillwise.llm.boilerplate import remove_boilerplate
 from tillwise.llm.decontamination import mark_contamination
 from tillwise.llm.languages import has_letter, identify_languages, learn_languages
 from tillwise.llm.near_duplicates import Similarity, drop_near_duplicates
-from tillwise.llm.queries import packing_plan, read_corpus_table
+from tillwise.llm.queries import read_corpus_table, training_sequences
+from tillwise.session import ARROW_DEFAULTS, apply_defaults
 from tillwise.sources.reports import write_table
 from tillwise.sources.workspace import output_folder
 
@@ -24,8 +26,10 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter or a leading language, and fill in a missing ``lang``.
 
-    If no document has a label to learn from, only the texts without a letter go.
+    Null and empty texts go, and a very long one is judged as a whole. Languages that tie go by name, and repeated
+    rows share their fate. If no document has a label to learn from, only the texts without a letter go.
     """
+    apply_defaults(spark, ARROW_DEFAULTS)
     tagger = learn_languages(docs)
     if not tagger.languages:
         return docs.where(has_letter("text"))
@@ -34,26 +38,44 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, recount ``n_chars``, and drop texts that had nothing else."""
-    cleaned = remove_boilerplate(_wrapped(docs), site="row.source")
+    """Remove the lines that many sources share, recount ``n_chars``, and drop texts that had nothing else.
+
+    Of a text that several sources carry in full, the copy with the smallest id stays whole. Null and empty texts
+    pass, every line of a very long one is judged, null is one source, and repeated rows share their fate.
+    """
+    cleaned = remove_boilerplate(_wrapped(docs), site="row.source", keep_syndicated=True)
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return _unwrapped(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    A null id loses to any other, equal ids go by a hash of the text, and of repeated rows one stays. Null and
+    empty texts are copies of nothing, and very long ones are compared in full.
+    """
+    apply_defaults(spark, ARROW_DEFAULTS)
     return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item.
+
+    Null and empty texts are clean, one hit anywhere drops a very long one, and repeated rows share their fate.
+    """
+    apply_defaults(spark, ARROW_DEFAULTS)
     marked = mark_contamination(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _unwrapped(marked.where(F.col("n_hit") == 0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every document its place in a training sequence."""
-    return packing_plan(docs)
+    """Turn the documents into padded sequences of 4,096 token ids, each with the ``doc_ids`` of its pieces.
+
+    A null or empty text is the end id alone, and a very long one fills several sequences. Pieces of equal length
+    are placed in order of id, and repeated rows are each packed.
+    """
+    apply_defaults(spark, ARROW_DEFAULTS)
+    return training_sequences(docs)
 
 
 STAGES = [
