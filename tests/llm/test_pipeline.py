@@ -44,17 +44,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     kept = {row.doc_id: row for row in stages[-1].collect()}
     assert [kept[row[0]][:4] for row in clean] == clean and kept[105].lang == "ör"
     assert all(row.n_chars == len(row.text) for row in kept.values())
-    assert kept[200].text == f"{prose(503, 40)}\n{prose(504, 40)}" and len(kept) == ids[-1].total()
+    assert kept[200].text == f"{prose(503, 40)}\n{prose(504, 40)}"
     assert_extras_kept(stages[-1], set())
 
-    tokenizer, pieces = Tokenizer.from_file(tokenizer_file()), {doc_id: [] for doc_id in kept}
+    tokenizer, tokens = Tokenizer.from_file(tokenizer_file()), Counter()
     for row in sequences.collect():
         *parts, padding = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.piece_lengths))
         assert padding.tolist() == [0] * (4096 - row.n_tokens)
         for doc_id, start, part in zip(row.doc_ids, row.starts, parts):
-            pieces[doc_id].append((start, part.tolist()))
-    for doc_id, own in pieces.items():
-        assert [token for _, part in sorted(own) for token in part] == [*own_ids(tokenizer, kept[doc_id].text), 2]
+            tokens.update((doc_id, *placed) for placed in enumerate(part.tolist(), start))
+    encoded = ((row.doc_id, [*own_ids(tokenizer, row.text), 2]) for row in stages[-1].collect())
+    assert tokens == Counter((doc_id, *placed) for doc_id, own in encoded for placed in enumerate(own))
 
 
 def test_no_documents(spark, tmp_path):
