@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.sources.batch_tables import BatchTable
+from tillwise.sources.files import Location
+
 
 class Stopped(Exception):
     """Stands for whatever ends a job half-way."""
@@ -85,6 +88,34 @@ def losing_shuffles(spark: SparkSession, every_stages: int = 12) -> Iterator[lis
         thread.join()
 
 
+def stop_once(monkeypatch, table: str, batch: int) -> None:
+    """Stop the job in the middle of writing a batch of a table: rows are there, but no success mark."""
+    write = BatchTable.write
+
+    def interrupted(self, rows, number):
+        stored = write(self, rows, number)
+        if (self.location.name, number) == (table, batch):
+            monkeypatch.undo()
+            Path(self.location.path, f"batch={number}", "_SUCCESS").unlink()
+            raise Stopped("stopped by the test")
+        return stored
+
+    monkeypatch.setattr(BatchTable, "write", interrupted)
+
+
+def stop_at_rename(monkeypatch, target: str) -> None:
+    """Stop the job just before it first renames something to a path that contains ``target``."""
+    move_to = Location.move_to
+
+    def interrupted(self, other):
+        if target in other.path:
+            monkeypatch.undo()
+            raise Stopped("stopped by the test")
+        move_to(self, other)
+
+    monkeypatch.setattr(Location, "move_to", interrupted)
+
+
 def read_orders(data_dir: str) -> list[Order]:
     rows = duckdb_over(data_dir).sql(
         """

@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,18 @@ def constant(value: list | dict, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty."""
+    return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
+def content_digest(*columns: str) -> Column:
+    """An aggregate that tells sets of rows apart, whatever their order, without comparing them."""
+    hashed = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+    halves = (F.sum(F.shiftright(half, 32)) for half in (hashed, F.shiftleft(hashed, 32)))
+    return F.md5(F.concat_ws(" ", F.count("*"), *halves))
+
+
 def once(value: Column) -> Column:
     """A costly column that is computed once. A filter on a plain one is pushed below it and repeats it."""
     return F.explode(F.array(value))

@@ -25,6 +25,12 @@ def quarter_number(time: Column | str) -> Column:
     return F.year(time) * 4 + F.quarter(time) - 1
 
 
+def in_months(time: str, first: int, count: int) -> Column:
+    """Whether a time lies in so many months from a month number on, as a range that a Parquet scan can use."""
+    start, end = (F.lit(f"{n // 12:04d}-{n % 12 + 1:02d}-01").cast("timestamp_ntz") for n in (first, first + count))
+    return (F.col(time) >= start) & (F.col(time) < end)
+
+
 def years_back(day: Column, last_day: int | None) -> Column:
     """For day numbers: 0 in the 365 days that end on ``last_day``, 1 in the 365 before, and so on."""
     return F.floor((F.lit(last_day).cast("int") - day) / 365)

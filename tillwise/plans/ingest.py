@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillwise.operators.ordering import last_per_key, superseding
 from tillwise.operators.stored import checkpointed, spread, store
 from tillwise.plans.shop import Shop
-from tillwise.sources.batch_tables import BatchTable, Ledger, PublishedTable
+from tillwise.sources.batch_tables import BatchTable, Ledger
 from tillwise.sources.files import Location
+from tillwise.sources.range_table import DEFAULT_PART_KEYS, RangeTable
 from tillwise.sources.receipts import VERSION_ORDER, parse_receipts
 from tillwise.sources.workspace import output_folder
 
@@ -17,19 +18,21 @@ from tillwise.sources.workspace import output_folder
 class ReceiptTables:
     """The current version of every receipt, the messages taken in so far, and those that were refused."""
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, part_receipts: int = DEFAULT_PART_KEYS):
         message = "message_id bigint, received_at timestamp_ntz"
         self.messages = Ledger(folder / "messages", f"{message}, receipt_no string, rejection string", "message_id")
         self.quarantine = BatchTable(folder / "quarantine", f"{message}, payload string, rejection string")
-        self.headers = PublishedTable(
+        self.headers = RangeTable(
             folder / "receipt_headers",
             f"receipt_no string, {message}, order_date timestamp_ntz, payment string, status string",
             "receipt_no",
+            part_receipts,
         )
-        self.lines = PublishedTable(
+        self.lines = RangeTable(
             folder / "receipt_lines",
             "receipt_no string, line_no int, sku string, quantity int, product_id bigint",
             "receipt_no",
+            part_receipts,
         )
 
     def load(self, feed: DataFrame, products: DataFrame) -> None:
@@ -50,14 +53,14 @@ class ReceiptTables:
             .select("receipt_no", (F.col("position") + 1).alias("line_no"), "line.*")
             .join(products.groupBy("sku").agg(F.min("product_id").alias("product_id")), "sku", "left")
         )
-        self.lines.write(lines, batch)
-        self.headers.write(receipts, batch)
+        self.lines.upsert(lines, batch)
+        self.headers.upsert(receipts, batch)
         self.quarantine.write(parsed.frame.where(F.col("rejection").isNotNull()), batch)
         self.messages.write(parsed.frame, batch)
 
     def outcomes(self) -> DataFrame:
         """One row per message: ``loaded``, ``superseded`` or the reason it was refused."""
-        sizes = self.lines.current.read().groupBy("receipt_no").agg(
+        sizes = self.lines.read().groupBy("receipt_no").agg(
             F.count("*").cast("int").alias("n_lines"), F.count("product_id").cast("int").alias("n_known")
         )
         loaded = self.headers.read().join(sizes, "receipt_no").select("message_id", "order_date", "n_lines", "n_known")
@@ -69,12 +72,15 @@ class ReceiptTables:
         )
 
 
-def receipt_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def receipt_feed_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, part_receipts: int = DEFAULT_PART_KEYS
+) -> DataFrame:
     """Load the receipt feed into header and line tables, and report what became of each message.
 
-    Refused messages go to ``quarantine`` with their payload. Loading a message again changes nothing.
+    Refused messages go to ``quarantine`` with their payload. Loading a message again changes nothing. A correction
+    rewrites one part of each table, with at most ``part_receipts`` receipts.
     """
     shop = Shop(spark, data_dir)
-    tables = ReceiptTables(output_folder(spark, output_dir, "receipts"))
+    tables = ReceiptTables(output_folder(spark, output_dir, "receipts"), part_receipts)
     tables.load(shop.table("receipt_feed"), shop.table("products"))
     return tables.outcomes()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tillwise.functions.literals import no_rows
 from tillwise.sources.files import Location
 
 # Writer options under which a finished write leaves ``_SUCCESS``, whatever the cluster's defaults are.
@@ -78,7 +79,7 @@ class BatchTable:
         """The rows that these batches wrote, with the column ``batch``."""
         spark, schema = self.location.spark, f"{self._ddl}, batch bigint"
         if not batches:
-            return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0")
+            return no_rows(spark, schema)
         folders = ((self.location / f"batch={number}").path for number in batches)
         return spark.read.schema(schema).option("basePath", self.location.path).parquet(*folders)
 
@@ -128,10 +129,11 @@ class KeyedTable(BatchTable):
 
 
 class PublishedTable(KeyedTable):
-    """A keyed table for plain Parquet readers, who find only the current rows in its folder.
+    """A small keyed table for plain Parquet readers, who find only the current rows in its folder.
 
     The job itself works on all versions, in ``<name>_versions``. After each batch, the published folders
-    that lose a key are copied from there again. A row that is not ``live`` deletes its key.
+    that lose a key are copied from there again. A row that is not ``live`` deletes its key. A table that grows
+    with the orders is a ``RangeTable`` instead.
     """
 
     def __init__(self, location: Location, schema: str, key: str, live: str = "true"):

@@ -40,9 +40,10 @@ class StreamJob(ABC):
         self.inbox = inbox or folder / "inbox"
 
     @classmethod
-    def run(cls, shop: Shop, output_dir: str | None, inbox: str | None) -> DataFrame:
+    def run(cls, shop: Shop, output_dir: str | None, inbox: str | None, **settings: int) -> DataFrame:
         """Catch up with the folder ``inbox``, or without one replay the shop's history; return the result."""
-        job = cls(shop, output_folder(shop.spark, output_dir, cls.__name__), inbox and Location(shop.spark, inbox))
+        folder = output_folder(shop.spark, output_dir, cls.__name__)
+        job = cls(shop, folder, inbox and Location(shop.spark, inbox), **settings)
         if inbox:
             job.catch_up()
         else:

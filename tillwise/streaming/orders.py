@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tillwise.functions.periods import hours
 from tillwise.functions.tokens import as_set
 from tillwise.operators.seasonality import calendar_counts
+from tillwise.operators.stored import checkpointed
 from tillwise.plans.shop import Shop
-from tillwise.sources.batch_tables import BatchTable, CountTable, Ledger, PublishedTable
+from tillwise.sources.batch_tables import CountTable, Ledger
+from tillwise.sources.files import Location
+from tillwise.sources.range_table import DEFAULT_PART_KEYS, RangeTable
 from tillwise.sources.tables import SCHEMAS
 from tillwise.streaming.job import StreamJob
 
@@ -47,36 +50,24 @@ class BasketAssembly(StreamJob):
 
     A line and its header meet in the batch that brings the later of them. They are at most a day apart in
     ``received_at``, so a batch searches only that stretch of the other side. After every batch, each line so
-    far is either in its order's row of ``baskets`` or in ``set_aside``, until a header claims it.
+    far is either in its order's row of ``baskets`` or in ``set_aside``, until a header claims it. Both tables are
+    kept in parts of at most ``part_orders`` orders, and a batch rewrites only the parts that it changes.
     """
 
     streams = ("order_headers", "order_lines")
 
-    @cached_property
-    def headers(self) -> Ledger:
-        schema = "order_id bigint, order_date timestamp_ntz, received_at timestamp_ntz"
-        return Ledger(self.folder / "headers", schema, "order_id")
-
-    @cached_property
-    def lines(self) -> Ledger:
-        """Every line, and whether it was ``on_time`` for a header that had come by then."""
-        schema = SCHEMAS["order_lines"] + ", order_date timestamp_ntz, on_time boolean"
-        return Ledger(self.folder / "lines", schema, "order_id", "line_no")
-
-    @cached_property
-    def claimed(self) -> BatchTable:
-        """The lines that were set aside in the batch ``waiting_since``, and whose header came later."""
-        schema = "order_id bigint, line_no int, product_id bigint, order_date timestamp_ntz, waiting_since bigint"
-        return BatchTable(self.folder / "claimed", schema)
-
-    @cached_property
-    def baskets(self) -> PublishedTable:
-        schema = "order_id bigint, order_date timestamp_ntz, n_lines bigint, product_ids array<bigint>"
-        return PublishedTable(self.folder / "baskets", schema, "order_id")
-
-    @cached_property
-    def set_aside(self) -> BatchTable:
-        return BatchTable(self.folder / "set_aside", SCHEMAS["order_lines"])
+    def __init__(
+        self, shop: Shop, folder: Location, inbox: Location | None = None, part_orders: int = DEFAULT_PART_KEYS
+    ):
+        super().__init__(shop, folder, inbox)
+        order, line = "order_id bigint, order_date timestamp_ntz", SCHEMAS["order_lines"]
+        self.headers = Ledger(folder / "headers", f"{order}, received_at timestamp_ntz", "order_id")
+        # Every line, and whether it was on time for a header that had come by then.
+        rated_line = f"{line}, order_date timestamp_ntz, on_time boolean"
+        self.lines = Ledger(folder / "lines", rated_line, "order_id", "line_no")
+        basket = f"{order}, n_lines bigint, product_ids array<bigint>"
+        self.baskets = RangeTable(folder / "baskets", basket, "order_id", part_orders)
+        self.set_aside = RangeTable(folder / "set_aside", line, "order_id", part_orders)
 
     def stream(self) -> DataFrame:
         headers, lines = (self.source(table).withColumn("origin", F.lit(table)) for table in self.streams)
@@ -88,36 +79,24 @@ class BasketAssembly(StreamJob):
         def rated(lines: DataFrame, headers: DataFrame) -> DataFrame:
             headers = headers.selectExpr("order_id", "order_date", "received_at AS opened_at")
             is_close = F.col("received_at").between(F.col("opened_at") - a_day, F.col("opened_at") + a_day)
-            return lines.join(headers, "order_id", "left").withColumn("on_time", F.coalesce(is_close, F.lit(False)))
+            joined = lines.join(headers, "order_id", "left")
+            return joined.withColumn("on_time", F.coalesce(is_close, F.lit(False))).drop("opened_at")
 
         new_headers = self.headers.admit(rows.where("origin = 'order_headers'"), batch)
         scanned = rows.where("origin = 'order_lines'").drop("origin", "order_date")
         all_headers = self.headers.near(scanned, "received_at", batch + 1, a_day)
         new_lines = self.lines.write(rated(self.lines.unseen(scanned, batch), all_headers), batch)
-        waiting = self.lines.near(new_headers, "received_at", batch, a_day).where("NOT on_time").drop("order_date")
-        claimed = rated(waiting.withColumnRenamed("batch", "waiting_since"), new_headers).where("on_time")
-        claimed = self.claimed.write(claimed, batch)
-        self._extend_baskets(new_lines.where("on_time").unionByName(claimed, allowMissingColumns=True), batch)
-        for number in [batch, *(number for (number,) in claimed.select("waiting_since").distinct().collect())]:
-            since = self.claimed.history(range(number + 1, batch + 1))
-            unclaimed = self.lines.history([number]).where("NOT on_time").join(since, self.lines.key, "left_anti")
-            self.set_aside.write(unclaimed, number)
+        claimed = checkpointed(rated(self.set_aside.read(batch, keys=new_headers), new_headers).where("on_time"))
+        on_time, waiting = new_lines.where("on_time").unionByName(claimed), new_lines.where("NOT on_time")
+
+        def still_waiting(stored: DataFrame) -> DataFrame:
+            return stored.join(claimed, self.lines.key, "left_anti").unionByName(waiting.select(*stored.columns))
+
+        self.baskets.merge(on_time, batch, lambda stored: _extended(stored, on_time))
+        self.set_aside.merge(waiting.unionByName(claimed), batch, still_waiting)
 
     def result(self) -> DataFrame:
-        return self.baskets.current.read()
-
-    def _extend_baskets(self, on_time: DataFrame, batch: int) -> None:
-        added = on_time.groupBy("order_id").agg(
-            F.first("order_date").alias("order_date"),
-            F.count("*").alias("n_added"),
-            F.collect_set("product_id").alias("added"),
-        )
-        baskets = added.join(self.baskets.read(batch, keys=on_time).drop("order_date"), "order_id", "left")
-        extended = {
-            "n_lines": F.col("n_added") + F.coalesce("n_lines", F.lit(0)),
-            "product_ids": as_set("added", F.coalesce("product_ids", F.array())),
-        }
-        self.baskets.write(baskets.withColumns(extended), batch)
+        return self.baskets.read()
 
 
 def stream_seasonal_counts(
@@ -128,7 +107,27 @@ def stream_seasonal_counts(
 
 
 def stream_basket_assembly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    part_orders: int = DEFAULT_PART_KEYS,
 ) -> DataFrame:
     """Assemble each order's basket from the lines that arrive within a day of its header, either way."""
-    return BasketAssembly.run(Shop(spark, data_dir), output_dir, inbox)
+    return BasketAssembly.run(Shop(spark, data_dir), output_dir, inbox, part_orders=part_orders)
+
+
+def _extended(baskets: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored baskets with more lines, which may also start new ones."""
+    added = lines.groupBy("order_id").agg(
+        F.first("order_date").alias("added_date"),
+        F.count("*").alias("n_added"),
+        F.collect_set("product_id").alias("added"),
+    )
+    return baskets.join(added, "order_id", "full").select(
+        "order_id",
+        F.coalesce("order_date", "added_date").alias("order_date"),
+        (F.zeroifnull("n_lines") + F.zeroifnull("n_added")).alias("n_lines"),
+        as_set(*(F.coalesce(name, F.array()) for name in ("product_ids", "added"))).alias("product_ids"),
+    )
