@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.shops import CATALOGUE, DAY, HONEY, HOSE, LAMP, NOON, TEA, TICK, checkout, header, lines, receipt, write_shop
-from tests.support import Stopped, assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, stop_at_rename, stop_once
 from tillwise.crosscheck import sql_for
 from tillwise.plans.ingest import ReceiptTables, receipt_feed_ingest
+from tillwise.plans.stored_study import category_study_incremental
 from tillwise.plans.studies import category_study
-from tillwise.plans.upkeep import category_study_incremental, order_status_merge, refund_study_refresh
-from tillwise.sources.batch_tables import BatchTable
+from tillwise.plans.upkeep import order_status_merge, refund_study_refresh
 from tillwise.sources.files import Location
 from tillwise.sources.tables import SchemaError
 from tillwise.streaming.checkouts import (
@@ -31,21 +31,6 @@ from tillwise.streaming.receipts import ReceiptPaymentCounts, stream_receipt_pay
 from tillwise.streaming.refunds import RefundMatching, RefundSupports, stream_refund_matching, stream_refund_supports
 
 
-def stop_once(monkeypatch, table: str, batch: int) -> None:
-    """Stop the job in the middle of writing a batch of a table: rows are there, but no success mark."""
-    write = BatchTable.write
-
-    def interrupted(self, rows, number):
-        stored = write(self, rows, number)
-        if (self.location.name, number) == (table, batch):
-            monkeypatch.undo()
-            Path(self.location.path, f"batch={number}", "_SUCCESS").unlink()
-            raise Stopped("stopped by the test")
-        return stored
-
-    monkeypatch.setattr(BatchTable, "write", interrupted)
-
-
 def deliver(inbox: Path, name: str, rows) -> None:
     folder = inbox / name
     folder.mkdir(parents=True, exist_ok=True)
@@ -58,7 +43,7 @@ def deliver(inbox: Path, name: str, rows) -> None:
         (order_status_merge, "orders", 2),
         (category_study_incremental, "counts", 2023),
         (receipt_feed_ingest, "quarantine", 0),
-        (stream_basket_assembly, "baskets_versions", 2),
+        (stream_basket_assembly, "lines", 2),
         (stream_refund_supports, "counts", 2),
         (stream_seasonal_counts, "counts", 3),
         (stream_category_itemsets, "itemsets", 2),
@@ -111,14 +96,15 @@ def test_a_basket_is_assembled_across_batches_and_late_lines_are_set_aside(spark
     set_aside = [[(2, 1), (3, 1)], [(3, 1)], [(3, 1), (1, 4)], [(3, 1), (1, 4), (5, 1)]]
 
     def catch_up():
-        return stream_basket_assembly(spark, str(tmp_path), str(tmp_path / "out"), inbox=str(tmp_path / "inbox"))
+        out, inbox = str(tmp_path / "out"), str(tmp_path / "inbox")
+        return stream_basket_assembly(spark, str(tmp_path), out, inbox=inbox, part_orders=2)
 
     for batch, (headers, scanned) in enumerate(deliveries, 1):
         arrived = write_shop(tmp_path / "arrived", order_headers=headers, order_lines=scanned)
         for name in BasketAssembly.streams:
             deliver(tmp_path / "inbox", name, pq.read_table(Path(arrived, f"{name}.parquet")))
-        if batch == 2:
-            stop_once(monkeypatch, "baskets", 1)
+        for target in ["baskets/_batches/2.json", "baskets/part-", "set_aside/part-"] if batch == 2 else []:
+            stop_at_rename(monkeypatch, target)
             with pytest.raises(Exception, match="stopped by the test"):
                 catch_up()
         result = catch_up()

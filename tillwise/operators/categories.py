@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.literals import constant
+from tillwise.functions.literals import constant, content_digest
 from tillwise.functions.tokens import leaf_token
 from tillwise.operators.stored import Stored, checkpointed, spread, store
 
@@ -147,6 +147,17 @@ class Catalogue:
         """``item``: every token of the category study, bought or not."""
         return store(self.kinship().selectExpr("explode(array(item, ancestor)) AS item").distinct())
 
+    @cached_property
+    def assignment(self) -> Stored:
+        """``(product_id, leaf, parent)`` for the categorised products: all that a basket's categories depend on."""
+        columns = ("product_id", "leaf", "parent")
+        return store(self.categorised_products().select(*columns), digest=content_digest(*columns))
+
+    @property
+    def digest(self) -> str:
+        """Text that two catalogues share only if they have the same ``assignment``."""
+        return self.assignment.stats["digest"]
+
     @property
     def category_columns(self) -> list[str]:
         return [name for name in ("leaf", "parent") if name in self.products.columns]
@@ -159,3 +170,10 @@ class Catalogue:
     def _packing(self) -> _BitMasks | _NameSets:
         first = self.taxonomy.select("leaf", "parent").take(MAX_MASKED_LEAVES + 1)
         return _BitMasks(first) if len(first) <= MAX_MASKED_LEAVES else _NameSets()
+
+
+def reassigned_products(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``product_id``: those that gained, lost or changed their leaf or parent between two assignments."""
+    signed = before.withColumn("side", F.lit(-1)).unionByName(after.withColumn("side", F.lit(1)))
+    balance = signed.groupBy("product_id", "leaf", "parent").agg(F.sum("side").alias("side"))
+    return balance.where("side != 0").select("product_id").distinct()

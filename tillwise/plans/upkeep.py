@@ -1,21 +1,19 @@
-"""Keeping stored results current as late orders and status changes come in."""
+"""Keeping stored results current as status changes come in."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import count_threshold
-from tillwise.functions.tokens import as_set, category_tokens, itemset_text, tagged_leaves
-from tillwise.operators.baskets import Baskets, merge_equal
-from tillwise.operators.categories import Catalogue
-from tillwise.operators.itemsets import frequent_counts, mine
+from tillwise.functions.tokens import itemset_text, tagged_leaves
+from tillwise.operators.baskets import Baskets
+from tillwise.operators.itemsets import mine
 from tillwise.operators.ordering import arrival_slice, last_per_key
 from tillwise.operators.stored import checkpointed, store
-from tillwise.operators.subsets import count_subsets
 from tillwise.plans.shop import CHANGE_ORDER, Shop, is_refund, known
-from tillwise.plans.studies import CATEGORY_STUDY, REFUND_STUDY
-from tillwise.sources.batch_tables import BatchTable, CountTable, KeyedTable, Ledger, PublishedTable
+from tillwise.plans.studies import REFUND_STUDY
+from tillwise.sources.batch_tables import BatchTable, KeyedTable, Ledger, PublishedTable
 from tillwise.sources.files import Location
 from tillwise.sources.tables import SCHEMAS
 from tillwise.sources.workspace import output_folder
@@ -62,62 +60,6 @@ class OrderStatuses:
         self.orders.write(winners.select("order_id", "winner.*", "n_changes"), batch)
 
 
-class IncrementalCategoryStudy:
-    """The category study, kept current load by load. Load numbers rise but need not be consecutive.
-
-    ``orders`` holds what is known of each order, also of one whose header has not come yet. ``counts``
-    holds the count of every set, however rare, since any of them may become frequent later. ``consumed``
-    has a note of the input of each finished load.
-    """
-
-    def __init__(self, folder: Location, catalogue: Catalogue):
-        self.catalogue = catalogue
-        self.orders = KeyedTable(
-            folder / "orders",
-            "order_id bigint, has_header boolean, items array<string>, counted_before array<string>",
-            "order_id",
-        )
-        self.counts = CountTable(folder / "counts", "items array<string>")
-        self.consumed = folder / "consumed"
-
-    def apply(self, load: int, headers: DataFrame, lines: DataFrame, fingerprint: str) -> None:
-        """Take back the baskets that the load changes and count them anew.
-
-        ``fingerprint`` describes the input of this load and of all before it. A load that was finished with
-        the same one is skipped; with another, it is done again from the state before it.
-        """
-        note = self.consumed / str(load)
-        if note.exists() and note.read_text() == fingerprint:
-            return
-        note.write_text("unfinished")
-        changed = self.orders.write(self._changed_orders(load, headers, lines), load)
-        corrections = changed.where("has_header").selectExpr(
-            "stack(2, items, 1L, counted_before, -1L) AS (items, freq)"
-        )
-        baskets = merge_equal(corrections.where("size(items) > 0")).where("freq != 0")
-        changes = count_subsets(baskets, CATEGORY_STUDY.max_length, among=self.catalogue.tokens, with_empty=True)
-        self.counts.add(changes, load)
-        note.write_text(fingerprint)
-
-    def history(self, min_support: float) -> DataFrame:
-        """``(batch, items, freq, n_baskets, support)``: the frequent sets as they were after each load."""
-        return frequent_counts(self.counts.history(self.counts.batches()), min_support, by=["batch"])
-
-    def _changed_orders(self, load: int, headers: DataFrame, lines: DataFrame) -> DataFrame:
-        bought = self.catalogue.baskets(lines, "order_id").rows().select("order_id", category_tokens().alias("added"))
-        opened = headers.select("order_id").distinct().withColumn("new_header", F.lit(True))
-        arrived = checkpointed(bought.join(opened, "order_id", "full"))
-        stored = self.orders.read(load, keys=arrived)
-        nothing = F.array().cast("array<string>")
-        had_header, had = F.coalesce("has_header", F.lit(False)), F.coalesce("items", nothing)
-        return arrived.join(stored, "order_id", "left").select(
-            "order_id",
-            F.coalesce("new_header", had_header).alias("has_header"),
-            as_set(had, F.coalesce("added", nothing)).alias("items"),
-            F.when(had_header, had).otherwise(nothing).alias("counted_before"),
-        )
-
-
 def order_status_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
@@ -137,32 +79,6 @@ def order_status_merge(
     return statuses.orders.read().drop("change_id")
 
 
-def category_study_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    min_support: float = CATEGORY_STUDY.min_support,
-) -> DataFrame:
-    """Feed the category study one year of arrivals at a time, and list the frequent sets after each.
-
-    A line waits for its header, and a late line corrects a basket that was counted before. A later start on
-    the same folder goes back to the first year that has gained rows, usually the one still running. For shorter
-    loads, call ``IncrementalCategoryStudy.apply`` with numbers of your own.
-    """
-    shop = Shop(spark, data_dir)
-    study = IncrementalCategoryStudy(output_folder(spark, output_dir, "incremental_study"), shop.catalogue)
-    headers, lines = shop.table("order_headers"), shop.table("order_lines")
-    years = headers.select(F.year("received_at").alias("year")).union(lines.select(F.year("received_at")))
-    received = 0
-    for year, count in sorted(years.groupBy("year").count().collect()):
-        received += count
-        study.apply(year, headers.where(_received_in(year)), lines.where(_received_in(year)), f"{received} rows")
-    return study.history(min_support).select(
-        F.col("batch").cast("int").alias("load_year"), itemset_text("items").alias("itemsets"), "freq", "support"
-    )
-
-
 def refund_study_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -197,12 +113,6 @@ def refund_study_refresh(
     return changes
 
 
-def _received_in(year: int) -> Column:
-    """A range, which the Parquet scan can use to skip the other years."""
-    start, end = (F.lit(f"{number:04d}-01-01").cast("timestamp_ntz") for number in (year, year + 1))
-    return (F.col("received_at") >= start) & (F.col("received_at") < end)
-
-
 def _refund_baskets_in_both_states(shop: Shop) -> Baskets:
     latest = last_per_key(shop.table("status_changes").where(known("status")), "order_id", CHANGE_ORDER)
     orders = (
