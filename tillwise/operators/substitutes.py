@@ -1,40 +1,118 @@
-"""Products that stand in for each other: bought with the same other products, yet seldom together."""
+"""Products that stand in for each other: bought with the same other products, yet seldom together.
+
+A product's profile is one sparse row. The profiles of a leaf are dealt into blocks of bounded size, and every two
+blocks make a tile, whose cosines are one matrix product. A tile reports only each product's best few, so pairs of
+products never become rows.
+"""
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.pairs import all_pairs, both_ways, frequent_items, frequent_pairs, with_item_columns
-from tillwise.operators.stored import spread, store
+from tillwise.operators.ordering import top_k
+from tillwise.operators.pairs import both_ways, frequent_items, frequent_pairs, with_item_columns
+from tillwise.operators.stored import checkpointed, store
+from tillwise.session import task_count
+
+# A block has about this many entries. A profile counts for at least the second number, which bounds its products.
+BLOCK_ENTRIES = 1 << 21
+LEAST_ENTRIES = 1 << 11
+MATRIX_CELLS = 1 << 22
+# Similarities that agree to this many decimals are ties.
+RANKED_DECIMALS = 9
 
+# The functions below travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def substitutes(baskets: Baskets, leaves: DataFrame, min_count: int) -> DataFrame:
-    """``(a, b, freq, similarity)`` for items of one leaf, each in ``min_count`` baskets, with a lift of at most 1.
 
-    ``leaves`` is ``(item, leaf)``. An item's profile is its count with every item outside its leaf, over the
-    root of that item's own count, and the similarity is the cosine of two profiles. Two items meet only at
-    the companions they share, so pairs without any are never formed.
+def best_substitutes(baskets: Baskets, leaves: DataFrame, min_count: int, top: int) -> DataFrame:
+    """``(a, b, freq, similarity, rank_no)``: each item's ``top`` most similar ones, ties going to the lower.
+
+    Both are in ``min_count`` baskets, have one leaf in ``leaves``, which is ``(item, leaf)``, and have a lift of
+    at most 1. An item's profile is its count with every item outside its leaf, over the root of that item's own
+    count. The similarity is the cosine of two profiles, and must be positive.
     """
-    items = store(frequent_items(baskets, F.lit(True)).frame.join(leaves, "item", "left"))
-    counts = with_item_columns(frequent_pairs(baskets, items, F.col("freq") >= 1), items, "freq", "leaf")
-    pairs = store(counts.where(F.greatest("freq_a", "freq_b") >= min_count))
-    profiles = (
-        both_ways(pairs.frame)
-        .where(f"freq_a >= {min_count} AND leaf_a IS NOT NULL AND leaf_a IS DISTINCT FROM leaf_b")
-        .selectExpr("a AS item", "leaf_a AS leaf", "b AS companion", "freq_a", "freq / sqrt(freq_b) AS weight")
+    profiles = checkpointed(_profiles(baskets, leaves, min_count))
+    entries = F.sum(F.greatest(F.size("companions") + F.size("rivals"), F.lit(LEAST_ENTRIES)))
+    blocks = store(profiles.groupBy("leaf").agg(F.ceil(entries / BLOCK_ENTRIES).alias("blocks")))
+    tiles = (
+        profiles.join(blocks.lookup, "leaf")
+        .selectExpr("*", "pmod(hash(item), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other")
+        .withColumn("tile", F.expr("least(block, other) * blocks + greatest(block, other)"))
+        .repartition(task_count(leaves.sparkSession), "leaf", "tile")
+        .groupBy("leaf", "tile")
     )
-    length = F.sqrt(F.sum(F.pow("weight", 2))).alias("length")
-    lengths = store(profiles.groupBy("item", F.col("freq_a").alias("own")).agg(length))
-    entries = F.sort_array(F.collect_list(F.struct("item", "weight"))).alias("items")
-    meetings = Baskets.of(spread(profiles.groupBy("leaf", "companion").agg(entries).where("size(items) > 1")))
-    products = all_pairs(meetings).groupBy(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
-    together = pairs.lookup.where("leaf_a = leaf_b").select("a", "b", "freq")
+    kind = profiles.schema["item"].dataType.simpleString()
+    columns = f"a {kind}, b {kind}, freq bigint, similarity double, rounded double"
+    best = tiles.applyInArrow(lambda tile: _best_in_tile(tile, top), columns)
+    return top_k(best, [F.desc("rounded"), "b"], top, by=["a"]).drop("rounded")
+
+
+def _profiles(baskets: Baskets, leaves: DataFrame, min_count: int) -> DataFrame:
+    """``(item, leaf, companions, rivals)``; the rivals are the items of the same leaf that it shares a basket with."""
+    items = store(frequent_items(baskets, F.lit(True)).frame.join(leaves, "item", "left"))
+    pairs = both_ways(with_item_columns(frequent_pairs(baskets, items, F.col("freq") >= 1), items, "freq", "leaf"))
+    attracts = f"freq * {baskets.count}BD > cast(freq_a AS decimal(19)) * freq_b"
+    companion = "struct(b AS item, freq / sqrt(freq_b) AS weight)"
+    rival = f"struct(b AS item, freq, {attracts} AS attracts)"
     return (
-        with_item_columns(products.agg(F.expr("sum(a.weight * b.weight) AS dot")), lengths, "own", "length")
-        .join(together, ["a", "b"], "left")
-        .fillna({"freq": 0})
-        .where(f"double(freq) * {baskets.count} <= double(own_a) * own_b")
-        .selectExpr("a", "b", "freq", "dot / (length_a * length_b) AS similarity")
+        pairs.where(f"freq_a >= {min_count} AND leaf_a IS NOT NULL")
+        .groupBy(F.col("a").alias("item"), F.col("leaf_a").alias("leaf"))
+        .agg(
+            F.expr(f"collect_list({companion}) FILTER (WHERE leaf_a IS DISTINCT FROM leaf_b) AS companions"),
+            F.expr(f"collect_list({rival}) FILTER (WHERE leaf_a = leaf_b AND freq_b >= {min_count}) AS rivals"),
+        )
+        .where("size(companions) > 0")
+    )
+
+
+def _best_in_tile(tile: pa.Table, top: int) -> pa.Table:
+    (tile,) = tile.sort_by("item").combine_chunks().to_batches()
+    block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
+    left, right = tile.filter(block <= other), tile.filter(block >= other)
+    similarity = _cosines(left["companions"], right["companions"])
+    sides = [(left, right, similarity)] + [(right, left, similarity.T)] * int(block[0] != other[0])
+    return pa.concat_tables(_best_per_row(*side, top) for side in sides)
+
+
+def _cosines(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """Only the companions that both sides have are multiplied out, a bounded number at a time."""
+    shared = np.intersect1d(*(side.flatten().field("item") for side in (left, right)))
+
+    def unit_entries(profiles: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        row, companion, weight = map(np.array, (profiles.value_parent_indices(), *profiles.flatten().flatten()))
+        kept, length = np.isin(companion, shared), np.sqrt(np.bincount(row, weight**2))
+        return row[kept], np.searchsorted(shared, companion[kept]), (weight / length[row])[kept]
+
+    width = max(MATRIX_CELLS // (len(left) + len(right)), 1)
+    sides, products = [(len(side), *unit_entries(side)) for side in (left, right)], np.zeros((len(left), len(right)))
+    for first in range(0, len(shared), width):
+        matrices = [np.zeros((side[0], min(width, len(shared) - first))) for side in sides]
+        for matrix, (_, row, column, weight) in zip(matrices, sides):
+            inside = (column >= first) & (column < first + width)
+            matrix[row[inside], column[inside] - first] = weight[inside]
+        products += matrices[0] @ matrices[1].T
+    return products
+
+
+def _best_per_row(rows: pa.RecordBatch, columns: pa.RecordBatch, similarity: np.ndarray, top: int) -> pa.Table:
+    own, others = np.array(rows["item"]), np.array(columns["item"])
+    allowed, together = (similarity > 0) & (own[:, None] != others), np.zeros(similarity.shape, np.int64)
+    rival, freq, attracts = map(np.array, rows["rivals"].flatten().flatten())
+    here = np.isin(rival, others)
+    cells = rows["rivals"].value_parent_indices().to_numpy()[here], np.searchsorted(others, rival[here])
+    together[cells] = freq[here]
+    allowed[cells] &= ~attracts[here]
+    rounded = np.where(allowed, similarity.round(RANKED_DECIMALS), -1)
+    np.put_along_axis(allowed, np.argsort(-rounded, kind="stable")[:, top:], False, axis=1)
+    a, b = allowed.nonzero()
+    return pa.table(
+        {"a": own[a], "b": others[b], "freq": together[a, b], "similarity": similarity[a, b], "rounded": rounded[a, b]}
     )

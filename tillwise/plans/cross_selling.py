@@ -15,7 +15,7 @@ from tillwise.operators.ordering import top_k
 from tillwise.operators.pairs import both_ways, co_purchases, frequent_items, frequent_pairs
 from tillwise.operators.rules import association_rules, fired_rules, single_consequent_rules, store_itemsets
 from tillwise.operators.stored import store
-from tillwise.operators.substitutes import substitutes
+from tillwise.operators.substitutes import best_substitutes
 from tillwise.plans.product_itemsets import PAIR_NAMES
 from tillwise.plans.shop import TRAINING_END, Shop, known, ordered_before, ordered_within
 from tillwise.sources.reports import replace_table
@@ -57,10 +57,8 @@ def product_substitutes(
     shop = Shop(spark, data_dir)
     baskets = shop.product_baskets()
     leaves = shop.catalogue.categorised_products().selectExpr("product_id AS item", "leaf")
-    pairs = both_ways(substitutes(baskets, leaves, count_threshold(min_support, baskets.count, min_count)))
-    return top_k(pairs, [F.round("similarity", 9).desc(), "b"], top, by=["a"]).selectExpr(
-        "a AS product_id", "rank_no", "b AS substitute_id", "freq", "similarity"
-    )
+    best = best_substitutes(baskets, leaves, count_threshold(min_support, baskets.count, min_count), top)
+    return best.selectExpr("a AS product_id", "rank_no", "b AS substitute_id", "freq", "similarity")
 
 
 def basket_suggestions(
