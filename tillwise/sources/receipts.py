@@ -56,10 +56,10 @@ def _is_one_object(payload: Column) -> Column:
 
 
 def _line(entry: Column) -> Column:
-    return F.struct(
-        _text(F.try_variant_get(entry, "$.sku", "variant")).alias("sku"),
-        F.try_variant_get(entry, "$.quantity", "int").alias("quantity"),
-    )
+    """A quantity must be a JSON integer of 32 bits; a cast would also take ``2.5``, ``"2"`` or ``true``."""
+    sku, quantity = (F.try_variant_get(entry, f"$.{name}", "variant") for name in ("sku", "quantity"))
+    whole = F.when(F.schema_of_variant(quantity) == "BIGINT", quantity.try_cast("int"))
+    return F.struct(_text(sku).alias("sku"), whole.alias("quantity"))
 
 
 def _text(value: Column) -> Column:
