@@ -199,10 +199,11 @@ def shop_of_leaves(folder, baskets) -> str:
     )
 
 
-def test_randomisation_finds_a_planted_pair_but_not_the_effect_of_large_baskets(spark, tmp_path):
-    draw = random.Random(1)
-    baskets = [draw.sample(range(12), draw.choice([1, 1, 9])) for _ in range(1000)] + [[0, 1]] * 60
-    rows = itemset_randomisation_test(spark, shop_of_leaves(tmp_path, baskets)).collect()
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_randomisation_finds_a_planted_pair_but_not_the_effect_of_large_baskets(spark, tmp_path, seed):
+    draw = random.Random(seed)
+    baskets = [draw.sample(range(12), draw.choice([1, 1, 9])) for _ in range(1000)] + [[0, 1]] * 150
+    rows = itemset_randomisation_test(spark, shop_of_leaves(tmp_path, baskets), seed=seed).collect()
     assert len(rows) == math.comb(12, 2) + math.comb(12, 3)
     assert [row.itemsets for row in rows if row.beyond_chance and row.itemsets.count(",") == 1] == ["leaf0, leaf1"]
     assert max(rows, key=lambda row: row.z_score).itemsets == "leaf0, leaf1"

@@ -9,9 +9,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.shops import DAY, NOON, TICK
-from tests.support import assert_same_rows, frame_of, overridden
+from tests.support import Stopped, assert_same_rows, frame_of, overridden
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.stored import BROADCAST_SETTING, store
+from tillwise.operators.stored import BROADCAST_SETTING, store, tidy, written
 from tillwise.plans.cross_selling import emerging_product_pairs
 from tillwise.plans.shop import Shop
 from tillwise.plans.studies import refund_study
@@ -114,3 +114,21 @@ def test_one_old_row_does_not_reopen_a_long_history(spark, tmp_path):
         searched = ledger.near(frame_of(spark, [events[0], events[-1]], schema), column)
         assert sorted(row.batch for row in searched.collect()) == [0, LONG_HISTORY - 1]
         assert ledger.near(frame_of(spark, [], schema), column).collect() == []
+
+
+def test_a_tidy_function_keeps_only_the_tables_that_its_result_scans(spark, tmp_path):
+    @tidy
+    def doubled(frame):
+        return written(written(frame).selectExpr("2 * id AS id"))
+
+    @tidy
+    def failing():
+        doubled(spark.range(3))
+        raise Stopped
+
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            result = tidy(lambda: doubled(doubled(spark.range(3))))()
+            with pytest.raises(Stopped):
+                failing()
+    assert len(list(tmp_path.glob("step-*"))) == 1 and sorted(result.collect()) == [(0,), (4,), (8,)]

@@ -13,17 +13,19 @@ from tillwise.operators.baskets import Baskets, merge_equal
 from tillwise.operators.itemsets import grow_pairs, union_all, with_support
 from tillwise.operators.ordering import top_k
 from tillwise.operators.pairs import both_ways, frequent_items, frequent_pairs, with_item_columns
-from tillwise.operators.stored import Stored, checkpointed, store, written
+from tillwise.operators.stored import Stored, checkpointed, store, tidy, written
 
 STEPS_PER_TABLE = 5
 
 
+@tidy
 def closed_itemsets(baskets: Baskets, min_support: float, min_count: int = 1) -> DataFrame:
     """The frequent sets whose every superset is rarer, in the form of ``frequent_itemsets``."""
     threshold = count_threshold(min_support, baskets.count, min_count)
     return with_support(union_all(_grow_closed(baskets, threshold, only_maximal=False)), baskets.count)
 
 
+@tidy
 def maximal_itemsets(baskets: Baskets, min_support: float, min_count: int = 1) -> DataFrame:
     """The frequent sets that lie in no other, in the form of ``frequent_itemsets``."""
     threshold = count_threshold(min_support, baskets.count, min_count)

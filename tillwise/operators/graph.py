@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.pairs import both_ways, with_item_columns
-from tillwise.operators.stored import Stored, checkpointed, store, written
+from tillwise.operators.stored import Stored, checkpointed, store, tidy, written
 from tillwise.session import task_count
 
 STEPS_PER_CHECKPOINT = 6
 
 
+@tidy
 def connected_components(links: DataFrame) -> DataFrame:
     """``(item, component)``, the component being named by its lowest item.
 
@@ -66,6 +67,7 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     return scores.join(nodes.lookup, "item").select("item", "n_links", "score")
 
 
+@tidy
 def communities(links: DataFrame, min_gain: float) -> DataFrame:
     """``(item, community)``: a repeatable division of high modularity, named by lowest item.
 
