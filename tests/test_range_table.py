@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 from pathlib import Path
 
@@ -70,7 +70,7 @@ def test_a_correction_opens_and_rewrites_one_part(spark, tmp_path):
     table = table_in(spark, tmp_path, schema=schema)
     table.upsert(frame_of(spark, list(rows.items()), schema), 0)
     before, correction = table.parts(), frame_of(spark, [("～7", 1)], schema)
-    assert len(table.read(keys=correction).inputFiles()) == 1
+    assert len(table.read(near=correction).inputFiles()) == 1
     table.upsert(correction, 1)
     assert len([part for part in table.parts() if part not in before]) == 1 and len(before) >= 4
     assert_holds(table, (rows | {"～7": 1}).items())
@@ -117,8 +117,9 @@ def test_a_stopped_batch_is_seen_whole_or_not_at_all_and_can_be_redone(spark, tm
         restarted.upsert(rows, 0)
 
 
-def test_expired_files_of_an_earlier_run_are_listed_but_not_deleted(spark, tmp_path):
+def test_expired_files_of_another_process_are_listed_but_not_deleted(spark, tmp_path, monkeypatch):
     table_in(spark, tmp_path).upsert(frame_of(spark, [(1, 0)], ROWS), 0)
+    monkeypatch.setattr(range_table, "_own_files", defaultdict(dict))
     table = table_in(spark, tmp_path)
     (inherited,) = table.parts()[0].files
     for batch in (1, 2, 3):

@@ -53,7 +53,8 @@ def test_a_rerun_after_a_catalogue_repair_equals_a_fresh_study(spark, tmp_path):
 
 def test_a_load_with_new_orders_and_a_new_catalogue_restates_the_old_orders_too(spark, tmp_path):
     old, new = (Shop(spark, shop_with(tmp_path / str(n), leaves)) for n, leaves in enumerate([{}, {TEA: "hoses"}]))
-    study, headers, scanned = StoredCategoryStudy(Location(spark, str(tmp_path))), old.orders(), old.table("order_lines")
+    study = StoredCategoryStudy(Location(spark, str(tmp_path)))
+    headers, scanned = old.orders(), old.table("order_lines")
     first, second = "order_id < 3", "order_id >= 3"
     study.apply(1, old.catalogue, headers.where(first), scanned.where(first), scanned.limit(0), "first")
     study.apply(2, new.catalogue, headers.where(second), scanned.where(second), scanned.where(first), "second")

@@ -173,6 +173,20 @@ def test_a_later_load_corrects_receipts_and_a_repeated_one_changes_nothing(spark
     assert_same_rows(tables.quarantine.read().collect(), [(2, NOON, "till offline", "malformed")])
 
 
+def test_a_corrected_receipt_rewrites_one_part_of_each_table_and_old_copies_expire(spark, tmp_path):
+    def files(folder):
+        return {file.name for file in tmp_path.glob(f"receipt_*/{folder}/part-*")}
+
+    feed = [(number, receipt(f"R{number:03d}", ["K-tea"]), NOON) for number in range(200)]
+    for load in range(3):
+        before, shop = files("."), write_shop(tmp_path / "in", receipt_feed=feed, **CATALOGUE)
+        receipt_feed_ingest(spark, shop, str(tmp_path), part_receipts=40)
+        assert files("_held") == before - files(".") and len(files(".")) >= 10
+        assert not load or len(files("_held")) == len(files(".") - before) == 2
+        feed = [(200 + load, receipt(f"R{load}50", ["K-hose", "K-lamp"]), NOON + DAY)]
+    assert spark.read.parquet(str(tmp_path / "receipt_lines")).count() == 202
+
+
 def test_a_streamed_correction_deletes_the_counts_it_empties(spark, tmp_path):
     # The second payload is made up to be unreadable.
     payloads = [receipt("R1", ["K-tea"]), "till offline", receipt("R1", ["K-hose"], payment="voucher")]

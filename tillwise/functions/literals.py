@@ -54,6 +54,12 @@ class Vocabulary:
     names: list
     kind: str
 
+    @classmethod
+    def of(cls, items: DataFrame) -> Vocabulary:
+        """Collect the column ``item`` of a frame that is known to be short."""
+        names = items.select("item")
+        return cls(sorted(row.item for row in names.collect()), names.dtypes[0][1])
+
     @property
     def base(self) -> int:
         return len(self.names) + 1

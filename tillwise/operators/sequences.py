@@ -9,7 +9,6 @@ from tillwise.functions.literals import Vocabulary
 from tillwise.functions.measures import count_threshold, lift
 from tillwise.operators.itemsets import union_all
 from tillwise.operators.stored import checkpointed, measured, store
-from tillwise.operators.subsets import vocabulary_of
 
 # The continuations of a pattern are counted side by side, which saves a hash lookup for each.
 # Much wider rows than this make the generated code slower.
@@ -55,7 +54,7 @@ def sequential_patterns(purchases: DataFrame, min_support: float, max_length: in
     al. 2001). A pass finds the matches of the frequent patterns anew and shuffles only counts.
     """
     distinct = checkpointed(purchases.distinct())
-    vocabulary = vocabulary_of(distinct.select("item").distinct())
+    vocabulary = Vocabulary.of(distinct.select("item").distinct())
     if not vocabulary.fits(max_length):
         raise ValueError(f"too many lists of {max_length} out of {len(vocabulary.names)} items")
     histories, found = measured(_histories(distinct, vocabulary), owners=F.count("*"))

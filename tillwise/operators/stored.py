@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from contextlib import suppress
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from functools import wraps
+from functools import cached_property, wraps
 from typing import Any, ParamSpec
 
 from py4j.protocol import Py4JError
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tillwise.functions.literals import Vocabulary
 from tillwise.session import task_count
 from tillwise.sources.files import Location
 from tillwise.sources.reports import write_table
@@ -53,6 +54,11 @@ class Stored:
         """
         return self.like(self.frame)
 
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        """The column ``item``, collected once. Only for a frame whose ``rows`` show that it is short."""
+        return Vocabulary.of(self.frame)
+
     def like(self, other: DataFrame) -> DataFrame:
         """The same choice for a frame that is known to be about as large as this one."""
         return other.hint("broadcast" if self.is_small else "merge")
@@ -122,6 +128,11 @@ def measured(frame: DataFrame, keep: Keep = checkpointed, **stats: Column) -> tu
     return keep(observed), dict(observation.get)
 
 
+def aggregated(frame: DataFrame, **stats: Column) -> dict[str, Any]:
+    """Small aggregates of a frame from one job without a shuffle, where ``agg`` takes two."""
+    return measured(frame, lambda rows: rows.write.format("noop").mode("append").save(), **stats)[1]
+
+
 def store(frame: DataFrame, keep: Keep = checkpointed, **stats: Column) -> Stored:
     """Like ``measured``, and also count the rows and bytes, so that the frame can serve as a lookup."""
     row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.literals import Vocabulary
 from tillwise.operators.baskets import Baskets, sums
 from tillwise.operators.stored import Stored, store
 
@@ -30,12 +29,6 @@ def number_of_subsets(size: int, max_length: int) -> int:
     return sum(math.comb(size, length) for length in range(1, max_length + 1))
 
 
-def vocabulary_of(items: DataFrame) -> Vocabulary:
-    """Collect the column ``item`` of a frame that is known to be short."""
-    names = items.select("item")
-    return Vocabulary(sorted(row.item for row in names.collect()), names.dtypes[0][1])
-
-
 def count_subsets(
     baskets: DataFrame,
     max_length: int,
@@ -61,7 +54,7 @@ def explode_subsets(
 
     The key is a single number whenever the items ``among`` are few enough.
     """
-    vocabulary = vocabulary_of(among.frame) if among and among.rows <= MAX_CODED_ITEMS else None
+    vocabulary = among.vocabulary if among and among.rows <= MAX_CODED_ITEMS else None
     if vocabulary and vocabulary.fits(max_length):
         walk, members = _walk(baskets.withColumn("items", vocabulary.codes("items")), max_length, with_empty)
         digits = (f"coalesce({member}, 0) * {vocabulary.base**place}L" for place, member in enumerate(members[::-1]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import Vocabulary
 from tillwise.functions.periods import month_label, month_number, quarter_label, quarter_number
 from tillwise.functions.statistics import uniform
 from tillwise.functions.tokens import itemset_text, tagged_leaves
@@ -14,7 +15,6 @@ from tillwise.operators.itemsets import frequent_itemsets
 from tillwise.operators.resampling import Shuffling, bootstrap
 from tillwise.operators.sketches import heavy_pairs, similar_pairs
 from tillwise.operators.stored import checkpointed, store
-from tillwise.operators.subsets import vocabulary_of
 from tillwise.plans.product_itemsets import PAIR_NAMES
 from tillwise.plans.shop import Shop, known
 from tillwise.plans.studies import CATEGORY_STUDY, GROWTH_RATE, GROWTH_TOP
@@ -120,7 +120,7 @@ def growth_rank_stability(spark: SparkSession, data_dir: str, *, resamples: int
     rates = checkpointed(growth_rates(series, ["leaf"]).select("leaf", F.col(GROWTH_RATE).alias("growth_rate")))
 
     # Codes rise with the names, so they break ties in the same way.
-    vocabulary = vocabulary_of(rates.withColumnRenamed("leaf", "item"))
+    vocabulary = Vocabulary.of(rates.withColumnRenamed("leaf", "item"))
     resampled = (
         bootstrap(profiles.withColumn("items", vocabulary.codes("items")), resamples, seed)
         .withColumn("leaf", F.explode("items"))

@@ -46,7 +46,7 @@ class ReceiptTables:
             return
         valid = parsed.frame.where(F.col("rejection").isNull()).drop("payload")
         latest = last_per_key(valid, "receipt_no", VERSION_ORDER)
-        stored = self.headers.read(batch, keys=valid)
+        stored = self.headers.read(batch, near=valid)
         receipts = checkpointed(superseding(latest, stored, "receipt_no", VERSION_ORDER))
         lines = (
             receipts.select("receipt_no", F.posexplode("lines").alias("position", "line"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import Vocabulary
 from tillwise.functions.periods import month_label, month_number
 from tillwise.functions.tokens import tagged_leaves
 from tillwise.models.associations import AssociationModel
@@ -21,7 +22,6 @@ from tillwise.operators.baskets import Baskets
 from tillwise.operators.growth import fill_gaps, leaf_series
 from tillwise.operators.pairs import frequent_items
 from tillwise.operators.stored import checkpointed, store
-from tillwise.operators.subsets import vocabulary_of
 from tillwise.plans.shop import TRAINING_END, Shop, is_refund, known, ordered_before
 from tillwise.sources.reports import replace_table
 from tillwise.sources.workspace import output_folder
@@ -191,7 +191,7 @@ def catalogue_leaf_repair(spark: SparkSession, data_dir: str, output_dir: str |
     """
     shop = Shop(spark, data_dir)
     catalogue, baskets = shop.table("products"), shop.product_baskets()
-    leaves = vocabulary_of(shop.table("taxonomy").selectExpr("leaf AS item"))
+    leaves = Vocabulary.of(shop.table("taxonomy").selectExpr("leaf AS item"))
     own = F.when(leaves.code(F.col("leaf")) > 0, F.col("leaf")).alias("own")
     sold = frequent_items(baskets, F.lit(True)).frame.join(catalogue.withColumnRenamed("product_id", "item"), "item")
     products = store(sold.select("item", "freq", own, "price_cents"), listed=F.count("own"))

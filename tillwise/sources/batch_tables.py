@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillwise.functions.literals import no_rows
+from tillwise.operators.stored import aggregated
 from tillwise.sources.files import Location
 
 # Writer options under which a finished write leaves ``_SUCCESS``, whatever the cluster's defaults are.
@@ -63,14 +64,12 @@ class BatchTable:
         if not batches:
             return self.history(batches)
 
-        def spans(*by: Column) -> list[list[Column]]:
-            ends = rows.groupBy(*by).agg(F.min(column).cast("string"), F.max(column).cast("string"))
-            return [[F.lit(end).cast(kind) for end in row[-2:]] for row in ends.collect()]
-
-        found = spans()
+        ends = {"low": F.min(column).cast("string"), "high": F.max(column).cast("string")}
+        found = [[F.lit(end).cast(kind) for end in aggregated(rows.select(column), **ends).values()]]
         if len(batches) >= LONG_HISTORY and not isinstance(kind, StringType):
             age = F.try_subtract(found[0][1], F.col(column)).cast("bigint")
-            found = spans(F.floor(F.log2(age))) or found
+            by_age = rows.groupBy(F.floor(F.log2(age))).agg(*ends.values()).collect()
+            found = [[F.lit(end).cast(kind) for end in row[1:]] for row in by_age] or found
         if slack is not None:
             found = [[low - slack, high + slack] for low, high in found]
         return self.history(batches).where(reduce(or_, (F.col(column).between(*span) for span in found)))

@@ -5,7 +5,8 @@ of all parts stands in ``_batches``. Its files then change places with the ones
 batches any Parquet reader finds just the current rows in the table's folder. ``read`` goes by the list, and so
 gives a whole state even if a job was stopped in the middle of those renames.
 
-The state before the latest batch is kept, so that this batch can be done again. Older files expire.
+The state before the latest batch is kept, so that this batch can be done again. Older files expire: a process
+deletes those that it wrote itself, and only lists any others. Per part, a few keys and file names are collected.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import json
 import math
 import uuid
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from itertools import accumulate, groupby, pairwise
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.literals import constant, no_rows, range_number
-from tillwise.operators.stored import measured
+from tillwise.operators.stored import aggregated, measured
 from tillwise.sources.files import Location
 from tillwise.sources.reports import write_table
 
@@ -36,6 +38,9 @@ FILE_ROWS = 4_000_000
 
 Key = int | str
 
+# The files that this process has written and not yet removed, by table and name.
+_own_files: defaultdict[str, dict[str, Location]] = defaultdict(dict)
+
 
 class Part(NamedTuple):
     """The lowest key of a range, its distinct keys, its rows, and its files once it is written."""
@@ -57,7 +62,7 @@ class RangeTable:
             raise ValueError(f"a part must have room for two keys, got {max_keys}")
         self.location, self.key, self.max_keys = location, key, max_keys
         self._ddl, self._held, self._lists = schema, location / "_held", location / "_batches"
-        self._written: dict[str, Location] = {}
+        self._written = _own_files[location.uri]
 
     @cached_property
     def schema(self) -> StructType:
@@ -73,12 +78,10 @@ class RangeTable:
         lists = (self._lists / f"{number}.json" for number in self.batches(before)[-1:])
         return [Part(*part) for file in lists for part in json.loads(file.read_text())]
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """All rows, or those whose key is in ``keys``, for which only their parts are opened."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those of the parts in which the keys of ``near`` fall."""
         parts = self.parts(before)
-        if keys is None:
-            return self._rows_of(parts)
-        return self._rows_of(self._touched(parts, keys)).join(keys.select(self.key), self.key, "left_semi")
+        return self._rows_of(parts if near is None or len(parts) == 1 else self._touched(parts, near))
 
     def part_of_key(self) -> Column:
         """The lowest key of the part that holds a row's key."""
@@ -125,7 +128,7 @@ class RangeTable:
             self._written.pop(name).remove()
 
     def expired(self) -> list[Location]:
-        """The expired files that an earlier run wrote. They are the owner's to delete; this run's go by themselves."""
+        """The expired files that are left because another process wrote them. They are the owner's to delete."""
         needed = self._needed()
         return [file for file in self._held.glob("part-*") + self._lists.glob("*.json") if file.name not in needed]
 
@@ -135,7 +138,7 @@ class RangeTable:
         return files | {f"{number}.json" for number in kept}
 
     def _own(self, file: Location) -> Location:
-        """Note a file that this run is about to write, and may therefore remove."""
+        """Note a file that this process is about to write, and may therefore remove."""
         return self._written.setdefault(file.name, file)
 
     @property
@@ -149,8 +152,10 @@ class RangeTable:
         return F.xxhash64(self.key) % max(one_in, 1) == 0
 
     def _touched(self, parts: Sequence[Part], keys: DataFrame) -> list[Part]:
-        numbers = keys.select(self._part_number(parts)).distinct().collect() if parts else []
-        return [parts[number] for (number,) in numbers]
+        if not parts:
+            return []
+        found = aggregated(keys.select(self.key), numbers=F.collect_set(self._part_number(parts)))
+        return [parts[number] for number in sorted(found["numbers"] or [])]
 
     def _rows_of(self, parts: Iterable[Part]) -> DataFrame:
         spark, names = self.location.spark, [name for part in parts for name in part.files]

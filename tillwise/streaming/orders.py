@@ -86,7 +86,7 @@ class BasketAssembly(StreamJob):
         scanned = rows.where("origin = 'order_lines'").drop("origin", "order_date")
         all_headers = self.headers.near(scanned, "received_at", batch + 1, a_day)
         new_lines = self.lines.write(rated(self.lines.unseen(scanned, batch), all_headers), batch)
-        claimed = checkpointed(rated(self.set_aside.read(batch, keys=new_headers), new_headers).where("on_time"))
+        claimed = checkpointed(rated(self.set_aside.read(batch, near=new_headers), new_headers).where("on_time"))
         on_time, waiting = new_lines.where("on_time").unionByName(claimed), new_lines.where("NOT on_time")
 
         def still_waiting(stored: DataFrame) -> DataFrame:
