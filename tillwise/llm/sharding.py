@@ -85,8 +85,8 @@ def assign_shards(
     Every shard is a contiguous stretch whose size is within the largest row of the target.
 
     With ``group``, rows are ordered by it first, so that a group's rows are neighbours. A shard may then be off its
-    target by a share ``tolerance``, or as before by the largest row if that is more. Each of its two cuts moves by
-    up to half of that to leave a group whole. A group that would need more is cut, as it could outgrow any shard.
+    target by a share ``tolerance``, or by the largest row if that is more. Each of its two cuts moves by up to
+    half of that to leave a group whole. A group that would need more is cut, as it could outgrow any shard.
 
     Nulls sort first, a null or negative size counts as 0, and repeated rows get a slot each. With few or
     very large rows some shards stay empty; no rows give no rows.

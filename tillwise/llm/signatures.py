@@ -22,6 +22,7 @@ TIERS = np.array([1, 2, 3, 4, 6, 9, 14, 24, 48, 128])
 BITS_PER_KEY = 12
 PROBES = 4
 LEAST_WIDTH = 64
+TERMS_PER_PRODUCT = 256
 
 
 @dataclass(frozen=True)
@@ -84,12 +85,11 @@ def upper_bounds(
             holders &= slices[place]
         held = holders.any(axis=1)
         holders, hashes, weights, query = holders[held], hashes[held], weights[held], query[held]
-        if not len(query):
-            break
-        spread = np.zeros((queries, len(query)))
-        spread[query, np.arange(len(query))] = weights
-        # Sums of whole weights are exact in doubles.
-        bounds += (spread @ np.unpackbits(holders, axis=1, count=documents).astype(float)).astype(np.int64) * gain
+        for some in (slice(first, first + TERMS_PER_PRODUCT) for first in range(0, len(query), TERMS_PER_PRODUCT)):
+            spread = (np.arange(queries)[:, None] == query[some]) * weights[some].astype(float)
+            # Sums of whole weights are exact in doubles.
+            sums = spread @ np.unpackbits(holders[some], axis=1, count=documents).astype(float)
+            bounds += sums.astype(np.int64) * gain
     return bounds
 
 

@@ -21,7 +21,8 @@ weights AS (
 ),
 scores AS (
     SELECT item_id, id AS doc_id,
-        sum(weight * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * n * n_documents) // n_terms))))::BIGINT AS score
+        sum(weight * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * n * n_documents) // n_terms))))::BIGINT
+            AS score
     FROM uses
     JOIN (SELECT DISTINCT id AS item_id, term FROM uses WHERE side = 'item') USING (term)
     JOIN weights USING (term), corpus
