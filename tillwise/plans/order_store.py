@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.periods import in_months, quarter_label, quarter_number
-from tillwise.operators.stored import measured
 from tillwise.plans.shop import Shop
 from tillwise.sources.files import Location
 from tillwise.sources.range_table import RangeTable
+from tillwise.sources.reports import write_table
 from tillwise.sources.tables import SCHEMAS
 from tillwise.sources.workspace import output_folder
 
+LINE_KEY = ["order_id", "line_no"]
+
 
 class OrderStore:
     """The distinct lines received so far, in parts of at most ``part_orders`` orders."""
@@ -26,11 +29,23 @@ class OrderStore:
         """Add lines to their orders, unless this load or a later one is finished already."""
 
         def extended(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(lines).dropDuplicates(["order_id", "line_no"])
+            return stored.unionByName(lines).dropDuplicates(LINE_KEY)
 
         if number > max(self.table.batches(), default=number - 1):
             self.table.merge(lines, number, extended)
 
+    def catch_up(self, lines: DataFrame, quarters: Iterable[int]) -> None:
+        """Load the lines that the store lacks, one load for each of these quarters in which any were received."""
+        finished = max(self.table.batches(), default=0)
+        with self.table.location.staging() as scratch:
+            if finished:
+                self.table.publish()
+                missing = lines.join(self.table.read(), LINE_KEY, "left_anti")
+                lines = write_table(missing.sortWithinPartitions("received_at"), scratch / "missing")
+                quarters = set(quarters) & set(lines.agg(F.collect_set(quarter_number("received_at"))).first()[0])
+            for number, quarter in enumerate(sorted(quarters), finished + 1):
+                self.load(lines.where(in_months("received_at", 3 * quarter, 3)), number)
+
     def orders(self) -> DataFrame:
         """Each order's lines and amount, the quarter in which it last gained a line, and its part's lowest id."""
         totals = self.table.read().groupBy("order_id").agg(
@@ -60,11 +75,5 @@ def order_store_compaction(
     n_orders, quarters = lines.agg(F.count_distinct("order_id"), F.collect_set(quarter_number("received_at"))).first()
     part_orders = min(max(math.ceil(n_orders / full_parts), min_part_orders), max_part_orders)
     store = OrderStore(output_folder(spark, output_dir, "order_store"), part_orders)
-    if finished := store.table.batches():
-        store.table.publish()
-        missing = lines.join(store.table.read(), ["order_id", "line_no"], "left_anti")
-        lines, found = measured(missing, quarters=F.collect_set(quarter_number("received_at")))
-        quarters = found["quarters"] or []
-    for number, quarter in enumerate(sorted(quarters), max(finished, default=0) + 1):
-        store.load(lines.where(in_months("received_at", 3 * quarter, 3)), number)
+    store.catch_up(lines, quarters)
     return store.orders()
