@@ -202,7 +202,9 @@ def shop_of_leaves(folder, baskets) -> str:
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_randomisation_finds_a_planted_pair_but_not_the_effect_of_large_baskets(spark, tmp_path, seed):
     draw = random.Random(seed)
-    baskets = [draw.sample(range(12), draw.choice([1, 1, 9])) for _ in range(1000)] + [[0, 1]] * 150
+    baskets = [draw.sample(range(12), draw.choice([1, 1, 9])) for _ in range(1000)]
+    # The other leaves gain as many small baskets, in random pairs, so that all stay equally popular.
+    baskets += [[0, 1]] * 60 + [draw.sample(range(2, 12), 2) for _ in range(300)]
     rows = itemset_randomisation_test(spark, shop_of_leaves(tmp_path, baskets), seed=seed).collect()
     assert len(rows) == math.comb(12, 2) + math.comb(12, 3)
     assert [row.itemsets for row in rows if row.beyond_chance and row.itemsets.count(",") == 1] == ["leaf0, leaf1"]

@@ -115,6 +115,8 @@ def test_a_stopped_batch_is_seen_whole_or_not_at_all_and_can_be_redone(spark, tm
     assert_holds(restarted, [(key, 1) for key in range(300)])
     with pytest.raises(ValueError, match="already past"):
         restarted.upsert(rows, 0)
+    with pytest.raises(ValueError, match="1 rows have no id"):
+        restarted.upsert(frame_of(spark, [(None, 0)], ROWS), 2)
 
 
 def test_expired_files_of_another_process_are_listed_but_not_deleted(spark, tmp_path, monkeypatch):

@@ -17,7 +17,7 @@ import uuid
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
@@ -106,7 +106,10 @@ class RangeTable:
         with self.location.staging() as staging:
             updated = update(self._rows_of(part for part in parts if part.low in opened)).to(self.schema)
             cuts = F.collect_set(F.when(self._may_cut(self.max_keys // CUTS_PER_PART), F.col(self.key)))
-            rows, found = measured(updated, lambda frame: write_table(frame, staging / "rows"), cuts=cuts)
+            keep = partial(write_table, table=staging / "rows")
+            rows, found = measured(updated, keep, cuts=cuts, keyless=F.count_if(F.isnull(self.key)))
+            if found["keyless"]:
+                raise ValueError(f"{found['keyless']} rows have no {self.key}")
             closed = [part for part in parts if part.low not in opened]
             layout = _joined(sorted([*closed, *self._split(rows, parts, found["cuts"] or [])]), self.max_keys)
             intact = {part.low for part in layout if part.files}
