@@ -33,13 +33,15 @@ def document(seed, sentences=8):
 
 
 def labelled(spark, rows):
-    return with_clashes(frame_of(spark, rows, "text string, toxic int").repartition(3))
+    """Documents and their labels, from ``(text, label)`` rows."""
+    labels = frame_of(spark, [(None, 1), *enumerate(label for _, label in rows)], "doc_id long, toxic int")
+    return documents(spark, numbered([text for text, _ in rows])), with_clashes(labels)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(row[1], label) for row in odd_rows(20_000) for label in (0, None)] + [("", 1), (None, 1), ("snorkwit", 7)]
-    return learn_toxicity(labelled(spark, [document(seed, 2 + seed % 23)[:2] for seed in range(400)] + odd))
+    return learn_toxicity(*labelled(spark, [document(seed, 2 + seed % 23)[:2] for seed in range(400)] + odd))
 
 
 def test_a_bag_is_positive_unless_every_instance_is_negative():
@@ -76,13 +78,13 @@ def test_odd_rows_each_get_a_score(spark, model):
 
 @pytest.mark.parametrize("rows", [[], [("snorkwit", 1)], [("fine", 0)], [("", 1), ("...", 0)]])
 def test_nothing_is_toxic_without_examples_of_both_labels(spark, rows):
-    untrained = learn_toxicity(labelled(spark, rows))
+    untrained = learn_toxicity(*labelled(spark, rows))
     assert score_toxicity(documents(spark, numbered(["snorkwit"])), untrained).first().predicted == 0
 
 
 def test_the_sample_is_bounded_and_weighted_back(spark):
     rows = [(f"text {number}", int(number < 200)) for number in range(2000)]
-    texts, labels, importance = toxicity._sample(labelled(spark, rows), 100)
+    texts, labels, importance = toxicity._sample(*labelled(spark, rows), 100)
     assert 80 <= len(texts) <= 100 and 0.35 < labels.mean() < 0.65
     assert set(zip(labels, importance)) == {(True, 1), (False, 9)}
 

@@ -21,7 +21,7 @@ from tillwise.llm.sharding import assign_shards
 from tillwise.llm.tokenizing import token_pieces, with_ids
 from tillwise.llm.toxicity import learn_toxicity, score_toxicity
 from tillwise.llm.warc import read_archive, write_archive
-from tillwise.operators.stored import measured, store, tidy, written
+from tillwise.operators.stored import measured, tidy, written
 from tillwise.sources.tables import table_location
 from tillwise.sources.workspace import output_folder
 
@@ -161,8 +161,7 @@ def toxic_documents(spark: SparkSession, data_dir: str, *, sample_documents: int
     """Score every document for toxicity and locate its offending sentences. A fixed fifth is ``held_out``."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = store(read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic").distinct())
-    model = learn_toxicity(docs.join(labels.lookup, "doc_id"), sample_documents)
+    model = learn_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out), sample_documents)
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", _listed(F.col("toxic_spans"), "start", "end")
     )

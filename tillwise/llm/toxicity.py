@@ -73,17 +73,18 @@ class Sentences:
         return np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << FEATURE_BITS)
 
 
-def learn_toxicity(labelled: DataFrame, sample_documents: int = 8000) -> ToxicityModel:
-    """Train on the whole ``text`` of rows whose ``toxic`` is 0 or 1; rows with a null in either are left out.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = 8000) -> ToxicityModel:
+    """Train on the whole ``text`` of the documents that ``(doc_id, toxic)`` rows label with 0 or 1.
 
-    The sample is repeatable and bounded: at most ``sample_documents`` distinct texts, half of each label, and
-    weighted back to the labels' true shares. If a label is missing, the model finds nothing toxic.
+    The sample is repeatable and bounded: at most ``sample_documents`` labels are drawn, half of each kind, and
+    weighted back to their true shares. Rows with a null id, label or text are left out, and equal texts count
+    once. If a kind of label is missing, the model finds nothing toxic.
     """
-    texts, labels, importance = _sample(labelled, sample_documents)
+    texts, is_toxic, importance = _sample(docs, labels, sample_documents)
     parts = list(text_slices(texts))
-    if labels.all() or not labels.any():
+    if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(np.zeros(0, np.int64), NoisyOr(np.zeros(0), -np.inf, 0))
-    chosen = _suspect_features(texts, labels, parts)
+    chosen = _suspect_features(texts, is_toxic, parts)
     bags = [Sentences.of(texts[part]).bags(chosen) for part in parts]
     firsts = offsets_of([some.sizes.sum() for some in bags])
     joined = Bags(
@@ -91,7 +92,7 @@ def learn_toxicity(labelled: DataFrame, sample_documents: int = 8000) -> Toxicit
         np.concatenate([some.instance + first for some, first in zip(bags, firsts)]),
         np.concatenate([some.feature for some in bags]),
     )
-    model = NoisyOr.fit(joined, labels, importance, len(chosen))
+    model = NoisyOr.fit(joined, is_toxic, importance, len(chosen))
     return ToxicityModel(chosen[model.weights > 0], replace(model, weights=model.weights[model.weights > 0]))
 
 
@@ -126,17 +127,19 @@ def _word_features(spellings: pa.Array) -> np.ndarray:
     return (mix(hashes + kinds * GOLDEN) >> (64 - FEATURE_BITS)).view(np.int64)
 
 
-def _sample(labelled: DataFrame, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts, their labels, and how many labelled rows each stands for, scaled so that the rarer label has 1."""
-    rows = labelled.where("int(toxic) IN (0, 1) AND text IS NOT NULL").selectExpr("int(toxic) = 1 AS toxic", "text")
-    counts = np.array(rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
-    quota = size // 2
-    of_label = F.when(F.col("toxic"), int(counts[1])).otherwise(int(counts[0]))
-    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), of_label)).where(F.col("draw") < quota).distinct()
-    sample = drawn.orderBy("draw", "toxic", "text").limit(size).toArrow()
-    labels = sample["toxic"].to_numpy()
-    stands_for = np.maximum(counts / max(quota, 1), 1)
-    return sample["text"].combine_chunks(), labels, (stands_for / stands_for.min())[labels.astype(int)]
+def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts, their labels, and how many labelled rows each stands for, scaled so that the rarer label has 1.
+
+    The labels are drawn before they meet the documents, so no other text is shuffled.
+    """
+    usable = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").selectExpr("doc_id", "int(toxic) = 1 AS toxic")
+    counts, quota = np.array(usable.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()), max(size // 2, 1)
+    draw = F.pmod(F.xxhash64("doc_id"), F.when(F.col("toxic"), int(counts[1])).otherwise(int(counts[0])))
+    drawn = usable.where(draw < quota).distinct().orderBy(draw, "doc_id", "toxic").limit(size)
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text").dropna()
+    sample = examples.distinct().orderBy(F.xxhash64("text"), "toxic").limit(size).toArrow()
+    is_toxic, stands_for = sample["toxic"].to_numpy(), np.maximum(counts / quota, 1)
+    return sample["text"].combine_chunks(), is_toxic, (stands_for / stands_for.min())[is_toxic.astype(int)]
 
 
 def _suspect_features(texts: pa.Array, labels: np.ndarray, parts: list[slice]) -> np.ndarray:
