@@ -13,10 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import assert_extras_kept, documents, numbered, odd_rows, prose
+from tests.llm.corpora import assert_extras_kept, documents, numbered, odd_rows, prose, write_tables
 from tests.support import frame_of
 from tillwise.llm.personal_data import BASE_KINDS, _candidates, find_personal_data, redacted
-from tillwise.llm.queries import personal_data_spans, read_corpus_table
+from tillwise.llm.queries import personal_data_spans, read_corpus_table, redacted_documents
 from tillwise.llm.weak_supervision import LabelModel
 
 
@@ -115,7 +115,7 @@ def test_precision_and_recall_of_added_spans_without_cue_words(spark, record_pro
     assert precision >= 0.95 and recall >= 0.8
 
 
-def test_the_classifier_adds_personal_spans_and_leaves_the_rest(spark):
+def test_the_classifier_adds_personal_spans_and_leaves_the_rest(spark, tmp_path):
     personal = [
         "we met {Maria Holzbrink} there",
         "ask Dr. {Okoro Vantreese} about it",
@@ -140,7 +140,7 @@ def test_the_classifier_adds_personal_spans_and_leaves_the_rest(spark):
     ]
     texts = [f"{prose(number, 4)} {text}" for number in range(10) for text in personal + harmless]
     docs = documents(spark, numbered([re.sub("[{}]", "", text) for text in texts]))
-    found = find_personal_data(docs).select("doc_id", redacted(F.col("text"), F.col("pii_spans"), "#"))
+    found = redacted_documents(spark, write_tables(tmp_path, documents=docs), mask="#")
     assert dict(found.collect()) == {number: re.sub("{.*?}", "#", text) for number, text in enumerate(texts)}
 
 

@@ -14,7 +14,7 @@ from tillwise.llm.merkle import build_manifest, document_leaf
 from tillwise.llm.near_duplicates import Similarity, near_duplicate_groups
 from tillwise.llm.neighbours import build_graph, exact_neighbours, search_graph
 from tillwise.llm.packing import assemble_sequences, pack_pieces
-from tillwise.llm.personal_data import BASE_KINDS, find_personal_data
+from tillwise.llm.personal_data import BASE_KINDS, find_personal_data, redacted
 from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.search import build_index, search
 from tillwise.llm.sharding import assign_shards
@@ -157,6 +157,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str, *, mask: str = "[redacted]") -> DataFrame:
+    """Return every text with ``mask`` in place of its personal data."""
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    return found.select("doc_id", redacted(F.col("text"), F.col("pii_spans"), mask).alias("text"))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str, *, sample_documents: int = 8000) -> DataFrame:
     """Score every document for toxicity and locate its offending sentences. A fixed fifth is ``held_out``."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
