@@ -16,6 +16,9 @@ from tillwise.llm import queries
         queries.near_duplicates,
         queries.repeated_passages,
         queries.web_archive,
+        queries.dataset_manifest,
+        queries.ranked_search,
+        queries.nearest_neighbours,
     ],
 )
 def test_lost_shuffle_output_changes_no_result(spark, small_shop, job):
