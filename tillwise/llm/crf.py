@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -162,16 +163,13 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     return posteriors, expected * moves
 
 
-def _training_steps(count: int) -> list[np.ndarray]:
+def _training_steps(count: int) -> Iterator[np.ndarray]:
     """The word numbers of each step. Every epoch splices the runs anew; few words get more epochs."""
-    random, steps, epoch = np.random.default_rng(0), [], 0
-    per_step = CHAINS_PER_STEP * TRAINING_CHAIN_WORDS
-    while count and (epoch < EPOCHS or len(steps) < MIN_STEPS):
+    random, per_step = np.random.default_rng(0), CHAINS_PER_STEP * TRAINING_CHAIN_WORDS
+    for _ in range(max(EPOCHS, math.ceil(MIN_STEPS / math.ceil(count / per_step))) if count else 0):
         run = np.cumsum(random.random(count) < 1 / MEAN_RUN_WORDS)
         spliced = np.argsort(random.permutation(run[-1] + 1)[run], kind="stable")
-        steps += np.split(spliced, range(per_step, count, per_step))
-        epoch += 1
-    return steps
+        yield from np.split(spliced, range(per_step, count, per_step))
 
 
 def _commonest(words: pa.Array) -> pa.Array:

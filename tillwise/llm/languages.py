@@ -47,12 +47,12 @@ def learn_languages(docs: DataFrame, sample_documents: int = 2000) -> WordTagger
         .distinct()
         .orderBy("draw", "lang", "text")
         .limit(sample_documents)
-        .collect()
+        .toArrow()
     )
-    languages = sorted({row.lang for row in sample})
-    words, spelled = _lettered_words(pa.array([row.text for row in sample], pa.string()))
-    labels = np.repeat(np.array([languages.index(row.lang) for row in sample], np.int64), words.counts)
-    return WordTagger.fit(spelled.dictionary_decode(), labels, languages)
+    languages = sorted(set(sample["lang"].to_pylist()))
+    words, counts = _running_words(sample["text"].combine_chunks())
+    labels = pc.index_in(sample["lang"], pa.array(languages, sample["lang"].type)).to_numpy()
+    return WordTagger.fit(words, np.repeat(labels, counts), languages)
 
 
 def identify_languages(docs: DataFrame, tagger: WordTagger) -> DataFrame:
@@ -75,6 +75,16 @@ def identify_languages(docs: DataFrame, tagger: WordTagger) -> DataFrame:
     return with_fields(docs, tag_words.asNondeterministic()("text"))
 
 
+def _running_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in turn and how many each has, found a slice at a time to keep working arrays small."""
+    found, counts = [], np.zeros(len(texts), np.int64)
+    for part in text_slices(texts):
+        words, spelled = _lettered_words(texts[part])
+        found.append(spelled.dictionary_decode())
+        counts[part] = words.counts
+    return pa.chunked_array(found, pa.string()).combine_chunks(), counts
+
+
 def _lettered_words(texts: pa.Array) -> tuple[Words, pa.DictionaryArray]:
     """Where the words are, and how they are spelled."""
     runs = Words.of(texts, ALPHABETIC, lower=True)
