@@ -57,11 +57,16 @@ def with_findings(docs: DataFrame, findings: DataFrame, fields: Callable[[Column
 
 def shared(spark: SparkSession, value: Value) -> Callable[[], Value]:
     """Broadcast an object together with its code. A worker unpacks it once and keeps it from task to task."""
-    parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+    return built_in_workers(spark, lambda: value)
+
+
+def built_in_workers(spark: SparkSession, build: Callable[[], Value]) -> Callable[[], Value]:
+    """Like ``shared``, for an object that is far larger than the function which builds it."""
+    parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(build)})
 
     def unpacked() -> Value:
         if "value" not in parcel.value:
-            parcel.value["value"] = cloudpickle.loads(parcel.value["packed"])
+            parcel.value["value"] = cloudpickle.loads(parcel.value["packed"])()
         return parcel.value["value"]
 
     return unpacked

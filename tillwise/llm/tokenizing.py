@@ -7,6 +7,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillwise.llm.arrays import offsets_of, ranges, run_bounds, text_slices
-from tillwise.llm.frames import row_key, shared
+from tillwise.llm.frames import built_in_workers, row_key
 from tillwise.llm.words import Words
 from tillwise.operators.stored import spread, store
 
@@ -154,7 +155,7 @@ def _map_ids(
     texts: DataFrame, tokenizer_file: str, end_id: int, use: Callable[..., Iterator], columns: StructType | str
 ) -> DataFrame:
     """Call ``use`` on a few rows at a time, with all their ids, ``end_id`` included, and how many each has."""
-    encoder = shared(texts.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    encoder = built_in_workers(texts.sparkSession, partial(Encoder, Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
