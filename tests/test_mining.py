@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, count_sets, frame_of
+from tillwise.operators import condensed
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.categories import Catalogue
 from tillwise.operators.condensed import closed_itemsets, maximal_itemsets, top_itemsets
 from tillwise.operators.itemsets import fpgrowth_itemsets, frequent_itemsets, mine
+from tillwise.operators.masked_closures import MAX_MASKED_ITEMS
 from tillwise.operators.pairs import frequent_items, frequent_pairs
 from tillwise.operators.revenue import high_revenue_sets, priced_baskets, promising_sets
 from tillwise.operators.rules import association_rules, store_itemsets
@@ -138,7 +140,31 @@ def test_a_large_kit_is_found_without_its_subsets(spark, size):
     assert as_counts(maximal_itemsets(mined(spark, [kit] * 5 + incomplete), 0, 5)) == {tuple(kit): 5}
 
 
-def test_a_deep_tree_of_closed_sets(spark):
+def closed_by_intersection(baskets, min_count) -> dict:
+    """The closed sets are exactly the intersections of baskets."""
+    shared = set()
+    for basket in map(frozenset, baskets):
+        shared |= {basket, *(basket & other for other in shared)}
+    counts = {tuple(sorted(one)): sum(one <= set(basket) for basket in baskets) for one in shared if one}
+    return {one: count for one, count in counts.items() if count >= min_count}
+
+
+@pytest.mark.parametrize("n_items", [MAX_MASKED_ITEMS, MAX_MASKED_ITEMS + 1])
+def test_closed_sets_on_either_side_of_what_a_mask_holds(spark, n_items):
+    draw, names = random.Random(n_items), [f"é{number}" for number in range(n_items)]
+    baskets = [names, names, [], ["rare"], *(draw.sample(names, 12) for _ in range(25))]
+    assert as_counts(closed_itemsets(mined(spark, baskets, "string"), 0, 2)) == closed_by_intersection(baskets, 2)
+
+
+@pytest.mark.parametrize("masked_items", [MAX_MASKED_ITEMS, 0])
+def test_closed_sets_without_broadcasts(spark, without_broadcasts, monkeypatch, masked_items):
+    monkeypatch.setattr(condensed, "MAX_MASKED_ITEMS", masked_items)
+    assert as_counts(closed_itemsets(mined(spark, dense_baskets()), 0, 8)) == closed_by_intersection(dense_baskets(), 8)
+
+
+@pytest.mark.parametrize("masked_items", [MAX_MASKED_ITEMS, 0])
+def test_a_deep_tree_of_closed_sets(spark, monkeypatch, masked_items):
+    monkeypatch.setattr(condensed, "MAX_MASKED_ITEMS", masked_items)
     closed = closed_itemsets(mined(spark, [set(range(13)) - {missing} for missing in range(13)]), 0)
     assert as_counts(closed) == {one: 13 - len(one) for one in count_sets([range(13)], 12)}
 

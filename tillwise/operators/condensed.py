@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import count_threshold
 from tillwise.operators.baskets import Baskets, merge_equal
 from tillwise.operators.itemsets import grow_pairs, union_all, with_support
+from tillwise.operators.masked_closures import MAX_MASKED_ITEMS, closed_by_masks
 from tillwise.operators.ordering import top_k
 from tillwise.operators.pairs import both_ways, frequent_items, frequent_pairs, with_item_columns
 from tillwise.operators.stored import Stored, checkpointed, store, tidy, written
@@ -20,16 +21,22 @@ STEPS_PER_TABLE = 5
 
 @tidy
 def closed_itemsets(baskets: Baskets, min_support: float, min_count: int = 1) -> DataFrame:
-    """The frequent sets whose every superset is rarer, in the form of ``frequent_itemsets``."""
+    """The frequent sets whose every superset is rarer, in the form of ``frequent_itemsets``.
+
+    If the frequent items fit into a bit mask, the same sets are found without shuffling any baskets per level.
+    """
     threshold = count_threshold(min_support, baskets.count, min_count)
-    return with_support(union_all(_grow_closed(baskets, threshold, only_maximal=False)), baskets.count)
+    items = frequent_items(baskets, F.col("freq") >= threshold)
+    grow = closed_by_masks if items.rows <= MAX_MASKED_ITEMS else _grow_closed
+    return with_support(union_all(grow(baskets, items, threshold)), baskets.count)
 
 
 @tidy
 def maximal_itemsets(baskets: Baskets, min_support: float, min_count: int = 1) -> DataFrame:
     """The frequent sets that lie in no other, in the form of ``frequent_itemsets``."""
     threshold = count_threshold(min_support, baskets.count, min_count)
-    return with_support(union_all(_grow_closed(baskets, threshold, only_maximal=True)), baskets.count)
+    items = frequent_items(baskets, F.col("freq") >= threshold)
+    return with_support(union_all(_grow_closed(baskets, items, threshold, only_maximal=True)), baskets.count)
 
 
 def top_itemsets(baskets: Baskets, k: int, min_count: int = 2) -> DataFrame:
@@ -56,7 +63,7 @@ def top_itemsets(baskets: Baskets, k: int, min_count: int = 2) -> DataFrame:
     return with_support(best, baskets.count)
 
 
-def _grow_closed(baskets: Baskets, threshold: int, only_maximal: bool) -> Iterator[DataFrame]:
+def _grow_closed(baskets: Baskets, items: Stored, threshold: int, only_maximal: bool = False) -> Iterator[DataFrame]:
     """Step from closed set to closed set, never visiting the subsets between (Uno, Kiyomi and Arimura 2004).
 
     Items are ordered from rare to common. A set's conditional baskets are rows ``(node, later, earlier, freq)``
@@ -64,7 +71,6 @@ def _grow_closed(baskets: Baskets, threshold: int, only_maximal: bool) -> Iterat
     another branch reaches the same set. A set without either is maximal.
     """
     keep = F.col("freq") >= threshold
-    items = frequent_items(baskets, keep)
     singles = items.frame.selectExpr("item AS a", "item AS b", "freq")
     counts = both_ways(frequent_pairs(baskets, items, keep)).unionByName(singles).withColumn("node", F.lit(0))
     grown, conditional = _closures(counts, items), None
