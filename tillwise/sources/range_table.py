@@ -107,11 +107,12 @@ class RangeTable:
             updated = update(self._rows_of(part for part in parts if part.low in opened)).to(self.schema)
             cuts = F.collect_set(F.when(self._may_cut(self.max_keys // CUTS_PER_PART), F.col(self.key)))
             keep = partial(write_table, table=staging / "rows")
-            rows, found = measured(updated, keep, cuts=cuts, keyless=F.count_if(F.isnull(self.key)))
+            rows, found = measured(updated, keep, cuts=cuts, rows=F.count("*"), keyless=F.count_if(F.isnull(self.key)))
             if found["keyless"]:
                 raise ValueError(f"{found['keyless']} rows have no {self.key}")
             closed = [part for part in parts if part.low not in opened]
-            layout = _joined(sorted([*closed, *self._split(rows, parts, found["cuts"] or [])]), self.max_keys)
+            counted = rows.coalesce(1) if self._suits_one_task(found["rows"]) else rows
+            layout = _joined(sorted([*closed, *self._split(counted, parts, found["cuts"] or [])]), self.max_keys)
             intact = {part.low for part in layout if part.files}
             absorbed = self._rows_of(part for part in closed if part.low not in intact)
             layout = self._write(rows.union(absorbed), layout, staging / "parts")
@@ -154,6 +155,10 @@ class RangeTable:
     def _may_cut(self, one_in: int) -> Column:
         return F.xxhash64(self.key) % max(one_in, 1) == 0
 
+    def _suits_one_task(self, rows: int) -> bool:
+        """Whether so many rows fill about one part, as after a correction. They are cut and written with no shuffle."""
+        return rows <= min(2 * self.max_keys, FILE_ROWS)
+
     def _touched(self, parts: Sequence[Part], keys: DataFrame) -> list[Part]:
         if not parts:
             return []
@@ -195,8 +200,9 @@ class RangeTable:
             first, end = (F.get(listed, F.col("_file") + ahead) for ahead in (0, 1))
             dealt = rows.withColumn("_file", self._part_number(layout))
             dealt = dealt.withColumn("_file", first + F.pmod(F.hash(*rows.columns), end - first))
-            writer = dealt.repartitionById(firsts[-1], "_file").sortWithinPartitions("_file", self.key).write
-            writer.parquet(draft.path, partitionBy="_file")
+            is_small = self._suits_one_task(sum(part.rows for part in layout if not part.files))
+            dealt = dealt.coalesce(1) if is_small else dealt.repartitionById(firsts[-1], "_file")
+            dealt.sortWithinPartitions("_file", self.key).write.parquet(draft.path, partitionBy="_file")
         elif not layout and not (self.location / "schema.parquet").exists():
             # Without any file, plain readers could not tell the columns of an empty table.
             write_table(rows.limit(0), draft)
