@@ -57,6 +57,7 @@ class ReceiptTables:
         self.headers.upsert(receipts, batch)
         self.quarantine.write(parsed.frame.where(F.col("rejection").isNotNull()), batch)
         self.messages.write(parsed.frame, batch)
+        self.messages.compact(before=batch)
 
     def outcomes(self) -> DataFrame:
         """One row per message: ``loaded``, ``superseded`` or the reason it was refused."""

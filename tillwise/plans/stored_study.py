@@ -16,7 +16,8 @@ from tillwise.operators.baskets import merge_equal
 from tillwise.operators.categories import Catalogue, reassigned_products
 from tillwise.operators.itemsets import frequent_counts
 from tillwise.operators.ordering import top_k
-from tillwise.operators.stored import Stored, checkpointed, store
+from tillwise.operators.spans import Spans
+from tillwise.operators.stored import Stored, store
 from tillwise.operators.subsets import count_subsets
 from tillwise.plans.shop import STUDY_TABLES, Shop
 from tillwise.plans.studies import CATEGORY_STUDY
@@ -113,9 +114,9 @@ class StoredCategoryStudy:
     def _changed_orders(self, load: int, headers: DataFrame, bought: DataFrame, rebuilt: DataFrame) -> DataFrame:
         events = headers.selectExpr("order_id", "true AS opens").union(rebuilt.selectExpr("order_id", "false"))
         marks = events.groupBy("order_id").agg(F.expr("any(opens) AS new_header"), F.expr("any(NOT opens) AS rebuilt"))
-        arrived = checkpointed(bought.join(marks, "order_id", "full"))
-        versions = self.orders.near(arrived, "order_id", load).hint("merge")
-        known = top_k(arrived.join(versions, "order_id", "left"), [F.desc("batch")], 1, by=["order_id"])
+        arrived = Spans.checkpointed(bought.join(marks, "order_id", "full"), "order_id")
+        versions = self.orders.within(arrived, load).hint("merge")
+        known = top_k(arrived.rows.join(versions, "order_id", "left"), [F.desc("batch")], 1, by=["order_id"])
         nothing = F.array().cast("array<string>")
         had = F.coalesce("items", nothing)
         return known.fillna(False).select(

@@ -58,6 +58,8 @@ class OrderStatuses:
             (F.col("n_changes") + F.col("n_new")).alias("n_changes"),
         )
         self.orders.write(winners.select("order_id", "winner.*", "n_changes"), batch)
+        for table in (self.orders, self.changes):
+            table.compact(before=batch)
 
 
 def order_status_merge(

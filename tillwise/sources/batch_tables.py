@@ -3,27 +3,38 @@
 Each batch is an ordinary Parquet write to the folder ``batch=<number>``, and counts once Spark has left
 its ``_SUCCESS`` mark there. While a job works on batch *n* it reads only batches ``before`` *n*. A batch
 that is cut short or delivered again therefore starts from the same state and replaces its own folders,
-and nothing is lost or counted twice. No batch rewrites what another batch may read.
+and nothing is lost or counted twice.
+
+Between batches, a job that never goes back further than its latest batch calls ``compact``, so that the folders
+which a batch lists and opens stay few however long the job has run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tillwise.functions.literals import no_rows
-from tillwise.operators.stored import aggregated
+from tillwise.operators.spans import Spans
 from tillwise.sources.files import Location
 
 # Writer options under which a finished write leaves ``_SUCCESS``, whatever the cluster's defaults are.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 # From this many batches on, it pays to look for gaps between the values that a batch asks for.
 LONG_HISTORY = 8
+# This many batches are merged into one folder of tier 1, as many of those into one of tier 2, and so on.
+MERGED_AT_ONCE = 8
+# Folders of this tier are final, so no single merge rewrites the whole past.
+TOP_TIER = 4
+KEPT_SNAPSHOTS = 8
+
+# The folders that this process has written, and may therefore remove.
+_own_folders: set[str] = set()
 
 
 class BatchTable:
@@ -47,33 +58,12 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make the rows this batch, and return them as read back."""
-        with (self.location / f"batch={batch}").replacement() as draft:
-            rows.to(self.schema).write.options(**MARK_SUCCESS).parquet(draft.path)
+        self._save(rows.to(self.schema), f"batch={batch}")
         return self.history([batch]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.history(self.batches(before)).drop("batch")
 
-    def near(self, rows: DataFrame, column: str, before: int | None = None, slack: Column | None = None) -> DataFrame:
-        """The ``history`` within the span of values that the rows have in a column, give or take ``slack``.
-
-        The span reaches the Parquet scan, which skips the files and row groups outside it. In a long history
-        it is cut into one span per order of magnitude of age, so a few old values do not reopen all between.
-        """
-        batches, kind = self.batches(before), self.schema[column].dataType
-        if not batches:
-            return self.history(batches)
-
-        ends = {"low": F.min(column).cast("string"), "high": F.max(column).cast("string")}
-        found = [[F.lit(end).cast(kind) for end in aggregated(rows.select(column), **ends).values()]]
-        if len(batches) >= LONG_HISTORY and not isinstance(kind, StringType):
-            age = F.try_subtract(found[0][1], F.col(column)).cast("bigint")
-            by_age = rows.groupBy(F.floor(F.log2(age))).agg(*ends.values()).collect()
-            found = [[F.lit(end).cast(kind) for end in row[1:]] for row in by_age] or found
-        if slack is not None:
-            found = [[low - slack, high + slack] for low, high in found]
-        return self.history(batches).where(reduce(or_, (F.col(column).between(*span) for span in found)))
-
     def history(self, batches: Sequence[int]) -> DataFrame:
         """The rows that these batches wrote, with the column ``batch``."""
         spark, schema = self.location.spark, f"{self._ddl}, batch bigint"
@@ -82,33 +72,132 @@ class BatchTable:
         folders = ((self.location / f"batch={number}").path for number in batches)
         return spark.read.schema(schema).option("basePath", self.location.path).parquet(*folders)
 
+    def compact(self, before: int) -> None:
+        """Tidy up the batches that will not be done again. An output that no batch reads stays as it is."""
+
+    def _save(self, rows: DataFrame, name: str) -> None:
+        with (self.location / name).replacement() as draft:
+            rows.write.options(**MARK_SUCCESS).parquet(draft.path)
+        _own_folders.add((self.location / name).path)
+
+    def _retire(self, name: str) -> None:
+        """Take a folder out of the table. One that another process wrote is not deleted, but kept in ``_replaced``."""
+        folder = self.location / name
+        if folder.path in _own_folders:
+            _own_folders.remove(folder.path)
+            folder.remove()
+        else:
+            folder.move_to(self.location.shelf() / name)
+
+
+class Merged(NamedTuple):
+    """A folder that stands for all batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    tier: int
+
+    @property
+    def name(self) -> str:
+        return f"merged/{self.first}-{self.last}-{self.tier}"
+
+
+class HistoryTable(BatchTable):
+    """A job's memory, which every batch searches. Old batches are merged, sorted by ``order``, under their last number.
 
-class Ledger(BatchTable):
+    A merged folder counts from the moment of its ``_SUCCESS`` mark, and then hides those that it was made from.
+    """
+
+    def __init__(self, location: Location, schema: str, *order: str):
+        super().__init__(location, schema)
+        self._order = order
+
+    def batches(self, before: int | None = None) -> list[int]:
+        merged = [folder.last for folder in self._merged(before)]
+        return merged + [number for number in super().batches(before) if not merged or number > merged[-1]]
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        self._merged(batch)
+        return super().write(rows, batch)
+
+    def history(self, batches: Sequence[int]) -> DataFrame:
+        merged = {folder.last: self.location / folder.name for folder in self._merged() if folder.last in batches}
+        recent = super().history([number for number in batches if number not in merged])
+        if not merged:
+            return recent
+        reader = self.location.spark.read.schema(recent.schema)
+        return recent.union(reader.parquet(*(folder.path for folder in merged.values())))
+
+    def near(self, rows: DataFrame, column: str, before: int | None = None) -> DataFrame:
+        """The ``history`` within the values that the rows have in a column."""
+        return self.within(Spans(rows, column), before)
+
+    def within(self, spans: Spans, before: int | None = None, slack: Column | None = None) -> DataFrame:
+        """The ``history`` in some spans, give or take ``slack``. The scan skips the row groups outside them."""
+        batches = self.batches(before)
+        if not batches:
+            return self.history(batches)
+        is_long = len(batches) >= LONG_HISTORY or bool(self._merged())
+        return self.history(batches).where(spans.cover(slack, with_gaps=is_long))
+
+    def compact(self, before: int) -> None:
+        """Merge the earlier batches once there are enough of them. A row is rewritten once per tier at most."""
+        merged, batches = self._merged(before), self.batches(before)
+        if len(batches) - len(merged) >= MERGED_AT_ONCE:
+            kept, tier = len(merged), 1
+            while tier < TOP_TIER and sum(folder.tier == tier for folder in merged) >= MERGED_AT_ONCE - 1:
+                kept, tier = sum(folder.tier > tier for folder in merged), tier + 1
+            rows = self._condensed(self.history(batches[kept:]))
+            target = Merged(merged[kept].first if tier > 1 else batches[kept], batches[-1], tier)
+            self._save(rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order), target.name)
+            merged = [*merged[:kept], target]
+        if merged:
+            hidden = [f"batch={number}" for number in super().batches(merged[-1].last + 1)]
+            for name in hidden + [folder.name for folder in self._finished_merges() if folder not in merged]:
+                self._retire(name)
+
+    def _condensed(self, history: DataFrame) -> DataFrame:
+        """What has to be remembered of several batches."""
+        return history
+
+    def _finished_merges(self) -> list[Merged]:
+        marks = self.location.glob("merged/*-*-*/_SUCCESS")
+        return sorted(Merged(*map(int, mark.parent.name.split("-"))) for mark in marks)
+
+    def _merged(self, before: int | None = None) -> list[Merged]:
+        """The merged folders that no larger one hides, oldest first. They must all lie ``before`` the batch."""
+        found = self._finished_merges()
+        if before is not None and any(folder.last >= before for folder in found):
+            raise ValueError(f"{self.location.path} is compacted past batch {before}")
+        return [one for one in found if not any(o.tier > one.tier and o.first <= one.last <= o.last for o in found)]
+
+
+class Ledger(HistoryTable):
     """The events that have been taken in, each once, whenever and however often they were delivered."""
 
     def __init__(self, location: Location, schema: str, *key: str):
-        super().__init__(location, schema)
+        super().__init__(location, schema, "received_at", *key)
         self.key = list(key)
 
-    def unseen(self, events: DataFrame, before: int | None = None) -> DataFrame:
-        """The distinct events that no earlier batch has.
+    def unseen(self, events: DataFrame, before: int | None = None, arrivals: Spans | None = None) -> DataFrame:
+        """The distinct events that no earlier batch has. ``arrivals``, if given, covers their ``received_at``.
 
         A copy has the ``received_at`` of its original, so only that stretch of the ledger is searched.
         Unlike a streaming ``dropDuplicates`` without a watermark, this keeps no ever-growing state.
         """
-        earlier = self.near(events, "received_at", before).select(self.key)
+        earlier = self.within(arrivals or Spans(events, "received_at"), before).select(self.key)
         return events.dropDuplicates(self.key).join(earlier, self.key, "left_anti")
 
-    def admit(self, events: DataFrame, batch: int) -> DataFrame:
+    def admit(self, events: DataFrame, batch: int, arrivals: Spans | None = None) -> DataFrame:
         """Record the unseen events as this batch and return them."""
-        return self.write(self.unseen(events, batch), batch)
+        return self.write(self.unseen(events, batch, arrivals), batch)
 
 
-class KeyedTable(BatchTable):
-    """A table for upserts: a key's rows are those of the last batch that has the key."""
+class KeyedTable(HistoryTable):
+    """A table for upserts: a key's rows are those of the last batch that has the key. Merging drops the others."""
 
     def __init__(self, location: Location, schema: str, key: str):
-        super().__init__(location, schema)
+        super().__init__(location, schema, key)
         self.key = key
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -121,10 +210,11 @@ class KeyedTable(BatchTable):
             versions = self.history(batches)
         else:
             versions = self.near(keys, self.key, before).join(keys.select(self.key).distinct(), self.key, "left_semi")
-        if len(batches) > 1:
-            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
-            versions = versions.withColumn("_age", age).where("_age = 1")
-        return versions.select(*self.schema.names)
+        return (self._condensed(versions) if len(batches) > 1 else versions).select(*self.schema.names)
+
+    def _condensed(self, history: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
+        return history.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 class PublishedTable(KeyedTable):
@@ -144,9 +234,10 @@ class PublishedTable(KeyedTable):
         # An attempt that was stopped may have taken other keys out of the published folders.
         touched = self._replaced_by(batch)
         written = super().write(rows, batch)
+        versions = self.history(self.batches(batch + 1))
         for stale in touched | self._replaced_by(batch):
-            later = self.history([number for number in self.batches(batch + 1) if number > stale])
-            self.current.write(self.history([stale]).where(self.live).join(later, self.key, "left_anti"), stale)
+            own, later = versions.where(F.col("batch") == stale), versions.where(F.col("batch") > stale)
+            self.current.write(own.where(self.live).join(later, self.key, "left_anti"), stale)
         self.current.write(written.where(self.live), batch)
         return written
 
@@ -168,6 +259,11 @@ class SnapshotTable(BatchTable):
     def read(self, before: int | None = None) -> DataFrame:
         return self.history(self.batches(before)[-1:]).drop("batch")
 
+    def compact(self, before: int) -> None:
+        """Let all but the latest ``KEPT_SNAPSHOTS`` of the earlier snapshots expire."""
+        for number in self.batches(before)[:-KEPT_SNAPSHOTS]:
+            self._retire(f"batch={number}")
+
 
 class CountTable(SnapshotTable):
     """Running counts by key, for keys that the taxonomy or the calendar bounds."""

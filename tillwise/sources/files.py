@@ -96,6 +96,10 @@ class Location:
         """Delete a file or folder. The library does this only to what it has written itself in the same run."""
         self._file_system.delete(self._hadoop_path, True)
 
+    def shelf(self) -> Location:
+        """A new place in ``_replaced``, beside this table, for what is taken out of it."""
+        return self.parent / REPLACED / f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}" / self.name
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new hidden folder in this one, removed again at the end of the ``with`` block."""
@@ -116,7 +120,7 @@ class Location:
             yield self
             return
         table = self.parent if "=" in self.name else self
-        kept = table.parent / REPLACED / f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}" / table.name
+        kept = table.shelf()
         with table.parent.staging() as staging:
             draft = staging / self.name
             yield draft

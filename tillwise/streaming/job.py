@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.operators.ordering import arrival_slice
 from tillwise.plans.shop import Shop
 from tillwise.session import task_count
-from tillwise.sources.batch_tables import MARK_SUCCESS
+from tillwise.sources.batch_tables import MARK_SUCCESS, BatchTable
 from tillwise.sources.files import Location
 from tillwise.sources.tables import SCHEMAS, checked, table_location
 from tillwise.sources.workspace import output_folder
@@ -80,7 +80,7 @@ class StreamJob(ABC):
         """Start the query with a trigger such as ``processingTime="5 minutes"``."""
         self.shop.require(*self.tables)
         self.prepare()
-        writer = self.stream().writeStream.foreachBatch(lambda rows, number: self.apply(rows, number + 1))
+        writer = self.stream().writeStream.foreachBatch(lambda rows, number: self._process(rows, number + 1))
         return writer.trigger(**trigger).start(checkpointLocation=(self.folder / "checkpoint").path)
 
     def catch_up(self) -> None:
@@ -93,6 +93,13 @@ class StreamJob(ABC):
         for _ in self._deliver_history():
             self.catch_up()
 
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        """Apply a batch, then compact the job's tables: Spark may deliver this batch again, but no earlier one."""
+        self.apply(rows, batch)
+        for table in vars(self).values():
+            if isinstance(table, BatchTable):
+                table.compact(before=batch)
+
     def _deliver_history(self) -> Iterator[None]:
         """Move the stored events into the inbox in order of ``received_at``, pausing after each delivery.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.periods import hours
 from tillwise.functions.tokens import as_set
 from tillwise.operators.seasonality import calendar_counts
+from tillwise.operators.spans import Spans
 from tillwise.operators.stored import checkpointed
 from tillwise.plans.shop import Shop
 from tillwise.sources.batch_tables import CountTable, Ledger
@@ -82,10 +83,11 @@ class BasketAssembly(StreamJob):
             joined = lines.join(headers, "order_id", "left")
             return joined.withColumn("on_time", F.coalesce(is_close, F.lit(False))).drop("opened_at")
 
-        new_headers = self.headers.admit(rows.where("origin = 'order_headers'"), batch)
+        arrivals = Spans(rows, "received_at")
+        new_headers = self.headers.admit(rows.where("origin = 'order_headers'"), batch, arrivals)
         scanned = rows.where("origin = 'order_lines'").drop("origin", "order_date")
-        all_headers = self.headers.near(scanned, "received_at", batch + 1, a_day)
-        new_lines = self.lines.write(rated(self.lines.unseen(scanned, batch), all_headers), batch)
+        all_headers = self.headers.within(arrivals, batch + 1, a_day)
+        new_lines = self.lines.write(rated(self.lines.unseen(scanned, batch, arrivals), all_headers), batch)
         claimed = checkpointed(rated(self.set_aside.read(batch, near=new_headers), new_headers).where("on_time"))
         on_time, waiting = new_lines.where("on_time").unionByName(claimed), new_lines.where("NOT on_time")
 
