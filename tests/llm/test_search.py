@@ -14,11 +14,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ascii_lower, documents, numbered, odd_rows, prose, with_clashes
-from tests.support import frame_of
+from tests.support import Stopped, frame_of, stop_at_rename
 from tillwise.llm import search as searching
 from tillwise.llm import signatures
+from tillwise.llm.index_segments import add_segment, open_index
 from tillwise.llm.search import Scoring, build_index, search
 from tillwise.llm.signatures import TIERS, TermCounts, document_signatures, sliced, term_hashes, upper_bounds
+from tillwise.sources.files import Location
 
 
 def terms(text):
@@ -99,3 +101,22 @@ def test_few_documents_are_scored_from_their_texts(spark, monkeypatch):
 def test_empty_tables(spark):
     assert not assert_like_brute_force(spark, numbered(["some words", None]), [], 5)
     assert not assert_like_brute_force(spark, [], [(1, "some words")], 5)
+
+
+def test_stored_segments_rank_like_one_index_and_refuse_other_documents(spark, tmp_path, monkeypatch):
+    folder, rows = Location(spark, str(tmp_path)), numbered([prose(seed, 40) for seed in range(90)]) + odd_rows(2000)
+    deliveries = {"first": rows[::2], "second": rows[1::2], "empty": []}
+    stop_at_rename(monkeypatch, "first/totals.json")
+    with pytest.raises(Stopped):
+        add_segment(folder, "first", documents(spark, rows))
+    for name, some in [*deliveries.items(), ("first", rows[::2])]:
+        add_segment(folder, name, documents(spark, some))
+
+    items = [(0, prose(3, 10)), (1, prose(9005, 20)), (2, "echo"), (3, None)]
+    index = open_index(folder, documents(spark, rows))
+    found = search(index, frame_of(spark, items, "item_id long, text string"), 5).collect()
+    assert Counter(map(tuple, found)) == ranked_by_hand(rows, items, 5, Scoring())
+    with pytest.raises(ValueError, match="holds other documents"):
+        add_segment(folder, "first", documents(spark, rows))
+    with pytest.raises(ValueError, match="not those indexed"):
+        open_index(folder, documents(spark, [(0, "edited", "ka", "site0"), *rows[1:]]))
