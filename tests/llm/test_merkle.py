@@ -9,11 +9,14 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import frame_of
+from tests.llm.corpora import documents, odd_rows, prose, write_tables
+from tests.support import assert_same_rows, frame_of
 from tillwise.llm import bitmap_ranks as ranking
 from tillwise.llm.bitmap_ranks import bitmap_ranks
+from tillwise.llm.manifest_versions import changed_rows, read_manifest, write_manifest
 from tillwise.llm.merkle import build_manifest, document_leaf, folded_root, verify_texts
+from tillwise.llm.queries import manifest_release
+from tillwise.sources.files import Location
 
 
 def digest(*parts):
@@ -94,6 +97,38 @@ def test_a_changed_row_changes_the_root_and_only_its_own_source(spark):
     assert after.proofs().select(folded_root(F.col("leaf"), F.col("proof"))).distinct().collect() == [(after.root,)]
 
 
+def test_releases_list_what_changed_and_keep_their_proofs(spark, tmp_path_factory, tmp_path):
+    def release(rows):
+        corpus = write_tables(tmp_path_factory.mktemp("corpus"), documents=sized(spark, rows))
+        return manifest_release(spark, corpus, str(tmp_path)).collect()
+
+    same = [(1, "kept", "ka", "still"), (2, "kept", "ka", "busy"), (3, "twice", "ka", "busy"), (None, None, None, None)]
+    first = [*same, (4, None, "ka", None), (5, "moves", "ka", "gone")]
+    second = [*same, same[2], (4, "", "ka", None), (5, "moves", "ka", "busy"), (None, "new", None, "busy")]
+    assert_same_rows(release(first), [(row[3], row[0], "added") for row in first])
+    changed = [("busy", 3, "changed"), (None, 4, "changed")]
+    assert_same_rows(release(second), [*changed, ("gone", 5, "removed"), ("busy", 5, "added"), ("busy", None, "added")])
+    assert release(second[::-1]) == [] and len(list(tmp_path.glob("version=*"))) == 2
+
+    oldest = Location(spark, str(tmp_path / "version=1"))
+    published = read_manifest(oldest)
+    rows = [(doc_id, source, lang, text and len(text), text, text) for doc_id, text, lang, source in first]
+    folded = published.proofs().select("doc_id", "leaf", "subroot", folded_root(F.col("leaf"), F.col("proof")))
+    assert_same_rows(folded.collect(), [row[:4] for row in verified_by_hand(rows)])
+    with pytest.raises(FileExistsError):
+        write_manifest(published, oldest)
+    # The wrong root is made up for the test.
+    (oldest / "manifest.json").write_text((oldest / "manifest.json").read_text().replace(published.root, digest()))
+    with pytest.raises(ValueError, match="do not lead to its root"):
+        read_manifest(oldest)
+
+
+def test_a_manifest_of_no_rows_can_be_published(spark, tmp_path):
+    write_manifest(build_manifest(sized(spark, []), document_leaf()), Location(spark, str(tmp_path)))
+    published = read_manifest(Location(spark, str(tmp_path)))
+    assert published.root is None and changed_rows(published, published).collect() == []
+
+
 def test_ranks_of_dense_sparse_and_extreme_ids_need_no_sort(spark, monkeypatch):
     monkeypatch.delattr(ranking, "prefix_sums")
     draw = random.Random(0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.boilerplate import remove_boilerplate
 from tillwise.llm.decontamination import mark_contamination, word_count
 from tillwise.llm.languages import identify_languages, learn_languages
+from tillwise.llm.manifest_versions import changed_rows, latest_version, read_manifest, write_manifest
 from tillwise.llm.merkle import build_manifest, document_leaf
 from tillwise.llm.near_duplicates import Similarity, near_duplicate_groups
 from tillwise.llm.neighbours import build_graph, exact_neighbours, search_graph
@@ -180,6 +181,21 @@ def dataset_manifest(spark: SparkSession, data_dir: str, *, fanout: int = 16) ->
     return manifest.proofs().drop("note")
 
 
+@tidy
+def manifest_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the manifest of the corpus as a new version, and list the documents that differ from the last one.
+
+    An unchanged corpus gets no new version.
+    """
+    folder = output_folder(spark, output_dir, "manifests")
+    version = latest_version(folder)
+    previous = read_manifest(folder / f"version={version}") if version else None
+    manifest = build_manifest(read_corpus_table(spark, data_dir, "documents"), document_leaf())
+    if previous is None or previous.root != manifest.root:
+        write_manifest(manifest, folder / f"version={version + 1}")
+    return changed_rows(previous, manifest)
+
+
 @tidy
 def ranked_search(spark: SparkSession, data_dir: str, *, k: int = 50) -> DataFrame:
     """For each benchmark item, find the ``k`` documents with the highest BM25 score."""
