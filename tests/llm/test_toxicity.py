@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extras_kept, documents, numbered, odd_rows, prose, with_clashes, write_tables
 from tests.support import frame_of
-from tillwise.llm import toxicity
+from tillwise.llm import noisy_or, toxicity
 from tillwise.llm.noisy_or import Bags, NoisyOr, chance
 from tillwise.llm.queries import read_corpus_table, toxic_documents
 from tillwise.llm.toxicity import learn_toxicity, score_toxicity
@@ -53,6 +53,18 @@ def test_a_bag_is_positive_unless_every_instance_is_negative():
     assert np.allclose(chance(hazards[:3]), each) and chance(hazards[:3].sum()) == pytest.approx(total)
 
 
+@pytest.mark.parametrize("hidden_share, is_learned", [(noisy_or.HIDDEN_SHARE, True), (0, False)])
+def test_hiding_instances_teaches_a_sign_that_never_comes_alone(monkeypatch, hidden_share, is_learned):
+    monkeypatch.setattr(noisy_or, "HIDDEN_SHARE", hidden_share)
+    # Bags of two instances: the first 200 have the common sign, and 60 of those the rare one too.
+    instances = np.concatenate([2 * np.arange(200), 2 * np.arange(60) + 1])
+    bags = Bags(np.full(1000, 2), instances, instances % 2)
+    fitted, again = (NoisyOr.fit(bags, np.arange(1000) < 200, np.ones(1000), 2) for _ in range(2))
+    rare_alone = Bags(np.array([2]), np.array([1]), np.array([1]))
+    assert (chance(fitted.hazards(rare_alone).sum()) >= 0.5) == is_learned
+    assert fitted.weights.tolist() == again.weights.tolist()
+
+
 def test_the_offending_sentences_of_unseen_documents_are_located(spark, model):
     cases = [document(seed) for seed in range(1000, 1200)]
     for row in score_toxicity(documents(spark, numbered([case[0] for case in cases])), model).collect():

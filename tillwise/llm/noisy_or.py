@@ -7,6 +7,9 @@ bag is positive with the chance ``1 - exp(-total hazard)``.
 A logit is the sum of the weights of the instance's features, a bias, and a multiple of the logarithm of its
 bag's size, without which large bags would be positive by sheer number. Weights are never negative: a feature
 can be evidence for an instance, and nothing beside it makes up for that.
+
+One instance is enough to explain a bag, so a rare sign that mostly comes with a common one would learn no weight.
+Each step of training therefore hides the features of some instances, and the last steps are averaged.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from dataclasses import dataclass
 import numpy as np
 
 STEPS = 400
+AVERAGED_STEPS = 100
+HIDDEN_SHARE = 0.12
 LEARNING_RATE = 0.15
 # Each unit of weight must gain this much log-likelihood, which leaves most features without any.
 WEIGHT_PENALTY = 0.5
@@ -36,6 +41,11 @@ class Bags:
         """The bag of each instance."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    def thinned(self, share: float, draw: np.random.Generator) -> Bags:
+        """The same bags, with a random share of the instances left without features."""
+        shown = (draw.random(self.sizes.sum()) >= share)[self.instance]
+        return Bags(self.sizes, self.instance[shown], self.feature[shown])
+
 
 @dataclass(frozen=True)
 class NoisyOr:
@@ -45,24 +55,27 @@ class NoisyOr:
 
     @classmethod
     def fit(cls, bags: Bags, labels: np.ndarray, importance: np.ndarray, features: int) -> NoisyOr:
-        """Maximise the penalised likelihood of the bags' labels, each counted with its ``importance``."""
-        owners = bags.owners
+        """Maximise the penalised likelihood of the bags' labels, each counted with its ``importance``; repeatable."""
+        owners, draw = bags.owners, np.random.default_rng(0)
         log_sizes = np.log(bags.sizes[owners])
         values = np.concatenate([np.zeros(features), [-2, -1]])
-        mean, scale = np.zeros_like(values), np.zeros_like(values)
+        mean, scale, average = np.zeros((3, len(values)))
         for step in range(1, STEPS + 1):
-            hazards = cls(values[:-2], *values[-2:]).hazards(bags)
+            shown = bags.thinned(HIDDEN_SHARE, draw)
+            hazards = cls(values[:-2], *values[-2:]).hazards(shown)
             totals = np.clip(np.bincount(owners, hazards, len(labels)), 1e-12, 50)
             errors = (importance * np.where(labels, 1 / np.expm1(totals), -1))[owners] * chance(hazards)
             # The penalty sets in slowly, since a rare feature gains little until its instances stand out.
             penalty = WEIGHT_PENALTY * min(2 * step / STEPS, 1)
-            of_weights = np.bincount(bags.feature, errors[bags.instance], features) - penalty
+            of_weights = np.bincount(shown.feature, errors[shown.instance], features) - penalty
             gradient = np.concatenate([of_weights, [errors.sum(), (errors * log_sizes).sum()]])
             mean += (1 - MOMENTUM) * (gradient - mean)
             scale += (1 - SCALE_MEMORY) * (gradient**2 - scale)
             values += LEARNING_RATE * mean / (np.sqrt(scale / (1 - SCALE_MEMORY**step)) + 1e-3)
             values[:-2] = np.maximum(values[:-2], 0)
-        return cls(values[:-2], *values[-2:])
+            if step > STEPS - AVERAGED_STEPS:
+                average += values / AVERAGED_STEPS
+        return cls(average[:-2], *average[-2:])
 
     def hazards(self, bags: Bags) -> np.ndarray:
         """The hazard of each instance."""
