@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import threading
 from collections import Counter
@@ -88,6 +89,43 @@ def losing_shuffles(spark: SparkSession, every_stages: int = 12) -> Iterator[lis
         thread.join()
 
 
+class Task(NamedTuple):
+    """What a finished task read from a shuffle, held at its peak, and wrote to one."""
+
+    bytes_read: int
+    memory: int
+    rows_shuffled: int
+
+
+@contextmanager
+def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
+    """Yield a list that gains the tasks of the ``with`` block when it ends, from an event log in ``folder``."""
+    context, jvm, tasks = spark._jsc.sc(), spark._jvm, []
+    folder.mkdir(parents=True, exist_ok=True)
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if found := event.get("Task Metrics"):
+            shuffled = found["Shuffle Write Metrics"]["Shuffle Records Written"]
+            read = sum(found["Shuffle Read Metrics"][f"{side} Bytes Read"] for side in ("Local", "Remote"))
+            tasks.append(Task(read, found["Peak Execution Memory"], shuffled))
+
+
+def most_rows_in_a_task(frame: DataFrame) -> int:
+    return max(Counter(row[-1] for row in frame.selectExpr("*", "spark_partition_id()").collect()).values())
+
+
 def stop_once(monkeypatch, table: str, batch: int) -> None:
     """Stop the job in the middle of writing a batch of a table: rows are there, but no success mark."""
     write = BatchTable.write

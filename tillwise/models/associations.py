@@ -58,7 +58,8 @@ class AssociationModel:
         ``chosen`` has one row ``(key, item, weight)`` per own product. A product that no rule leads to can
         only win on support, so for a key with ``n`` products the ``k + n`` most popular are all it takes.
         While the model can be broadcast, an ordinary key's votes stay in one task and are never shuffled.
-        A key with very many products, such as a house card, is dealt to all tasks instead.
+        A key with very many products, such as a house card, is dealt to all tasks instead. The votes are counted
+        beforehand and set the number of tasks, so a task holds a bounded number of them however many keys there are.
         """
         links = store(
             self.rules.selectExpr("'item' AS kind", "item AS cue", "suggestion", "score")
@@ -66,10 +67,14 @@ class AssociationModel:
             .union(self.popularity.selectExpr("'rank'", "rank_no", "suggestion", "score"))
         )
         chosen = checkpointed(chosen)
-        sizes = chosen.groupBy(key).count()
-        large = store(sizes.where(F.col("count") > WIDE_BASKET))
+        reach = store(self.rules.groupBy("item").agg(F.count("*").alias("n_rules")))
+        n_votes = (k + F.sum(2 + F.zeroifnull("n_rules"))).alias("n_votes")
+        all_votes = F.expr("coalesce(sum(n_votes), 0)")
+        counted = chosen.join(reach.lookup, "item", "left").groupBy(key).agg(F.count("*").alias("count"), n_votes)
+        sizes = store(counted, votes=all_votes)
+        large = store(sizes.frame.where(F.col("count") > WIDE_BASKET), votes=all_votes)
         # Each own product is a cue, which also rules the product itself out, and brings one more rank into play.
-        ranks = sizes.selectExpr(key, "'rank'", f"explode(sequence(1L, {k} + count))", "1")
+        ranks = sizes.frame.selectExpr(key, "'rank'", f"explode(sequence(1L, {k} + count))", "1")
         cues = chosen.selectExpr(key, "'item' AS kind", "item AS cue", "weight").union(ranks)
 
         def best(dealt: DataFrame) -> DataFrame:
@@ -79,5 +84,7 @@ class AssociationModel:
             scores = scores.where("score > 0").withColumn("score", F.rint(F.col("score") * 1e12))
             return top_k(scores, [F.desc("score"), "suggestion"], k, by=[key]).select(key, "rank_no", "suggestion")
 
-        ordinary = best(cues.join(large.lookup, key, "left_anti").repartition(key))
-        return ordinary.union(best(spread(cues.join(large.lookup, key, "left_semi")))) if large.rows else ordinary
+        ordinary = best(spread(cues.join(large.lookup, key, "left_anti"), key, rows=sizes.stats["votes"]))
+        if not large.rows:
+            return ordinary
+        return ordinary.union(best(spread(cues.join(large.lookup, key, "left_semi"), rows=large.stats["votes"])))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 from collections.abc import Callable, Mapping
 from contextlib import suppress
 from contextvars import ContextVar
@@ -11,7 +12,7 @@ from functools import cached_property, wraps
 from typing import Any, ParamSpec
 
 from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -23,6 +24,8 @@ from tillwise.sources.workspace import output_folder, work_folder
 
 BROADCAST_SETTING = "spark.tillwise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+# A step that keeps its rows in memory gets about this many per task at most.
+ROWS_PER_TASK = 1_000_000
 
 Keep = Callable[[DataFrame], DataFrame]
 Arguments = ParamSpec("Arguments")
@@ -141,9 +144,19 @@ def store(frame: DataFrame, keep: Keep = checkpointed, **stats: Column) -> Store
     return Stored(frame, found.pop("_rows"), found.pop("_size"), found)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal rows evenly to all tasks, ahead of a step whose work is far larger than its input."""
-    return frame.repartition(task_count(frame.sparkSession))
+def spread(frame: DataFrame, *keys: str, rows: int = 0) -> DataFrame:
+    """Deal rows to all tasks, evenly or by ``keys``, ahead of a step whose work is far larger than its input.
+
+    Adaptive execution sees only that input. Given the ``rows`` that the step will hold, the tasks grow in number
+    with them instead of in size.
+    """
+    return frame.repartition(tasks_for(frame.sparkSession, rows, ROWS_PER_TASK), *keys)
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for so many rows, as a multiple of ``task_count`` so that no core is idle at the end."""
+    tasks = task_count(spark)
+    return tasks * max(1, math.ceil(rows / (tasks * rows_per_task)))
 
 
 def _size_sql(value: str, kind: DataType) -> str:
