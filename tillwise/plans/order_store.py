@@ -27,12 +27,8 @@ class OrderStore:
 
     def load(self, lines: DataFrame, number: int) -> None:
         """Add lines to their orders, unless this load or a later one is finished already."""
-
-        def extended(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(lines).dropDuplicates(LINE_KEY)
-
         if number > max(self.table.batches(), default=number - 1):
-            self.table.merge(lines, number, extended)
+            self.table.extend(lines, number, LINE_KEY)
 
     def catch_up(self, lines: DataFrame, quarters: Iterable[int]) -> None:
         """Load the lines that the store lacks, one load for each of these quarters in which any were received."""

@@ -14,21 +14,24 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, partial
 from itertools import accumulate, groupby, pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.literals import constant, no_rows, range_number
 from tillwise.operators.stored import aggregated, measured
+from tillwise.session import task_count
 from tillwise.sources.files import Location
-from tillwise.sources.reports import write_table
+from tillwise.sources.reports import COMPACT_CODEC, write_table
 
 DEFAULT_PART_KEYS = 250_000
 # About this many keys of a full part are chosen, by their hash, as places where it may be cut.
@@ -98,26 +101,34 @@ class RangeTable:
 
         Batch numbers rise. The latest batch may be given again, and then starts from the state before it.
         """
-        if batch < max(self.batches(), default=batch):
-            raise ValueError(f"{self.location.path} is already past batch {batch}")
-        parts = self.parts(batch)
-        touched = self._touched(parts, keys)
-        opened = {part.low for part in touched} | {part.low for part in parts if part.keys > self.max_keys}
+        parts = self._parts_to_change(batch)
+        opened, closed = self._opened_and_closed(parts, self._touched(parts, keys))
         with self.location.staging() as staging:
-            updated = update(self._rows_of(part for part in parts if part.low in opened)).to(self.schema)
-            cuts = F.collect_set(F.when(self._may_cut(self.max_keys // CUTS_PER_PART), F.col(self.key)))
-            keep = partial(write_table, table=staging / "rows")
-            rows, found = measured(updated, keep, cuts=cuts, rows=F.count("*"), keyless=F.count_if(F.isnull(self.key)))
-            if found["keyless"]:
-                raise ValueError(f"{found['keyless']} rows have no {self.key}")
-            closed = [part for part in parts if part.low not in opened]
-            counted = rows.coalesce(1) if self._suits_one_task(found["rows"]) else rows
-            layout = _joined(sorted([*closed, *self._split(counted, parts, found["cuts"] or [])]), self.max_keys)
+            rows, found = self._stage(update(self._rows_of(opened)).to(self.schema), staging / "rows")
+            layout = self._layout(rows, parts, closed, found)
             intact = {part.low for part in layout if part.files}
             absorbed = self._rows_of(part for part in closed if part.low not in intact)
             layout = self._write(rows.union(absorbed), layout, staging / "parts")
-        self._own(self._lists / f"{batch}.json").write_text(json.dumps(layout))
-        self.publish()
+        self._finish(layout, batch)
+
+    def extend(self, rows: DataFrame, batch: int, identity: Sequence[str]) -> None:
+        """A ``merge`` that only adds rows; those of a key that agree in the columns ``identity`` count once.
+
+        Only the new rows are shuffled and staged. No key goes, so the keys alone decide the new parts, and each
+        is then written straight from the files that hold its range. A late row costs one copy of its part.
+        """
+        parts = self._parts_to_change(batch)
+        with self.location.staging() as staging:
+            in_order = rows.to(self.schema).repartitionByRange(self.key).sortWithinPartitions(self.key)
+            added, found = self._stage(in_order, staging / "rows", numbers=F.collect_set(self._part_number(parts)))
+            touched = [parts[number] for number in found["numbers"] or []] if parts else []
+            opened, closed = self._opened_and_closed(parts, touched)
+            stored = self._rows_of(opened)
+            known = [aggregated(stored.select(self.key), **self._cuts_and_rows())] if opened else []
+            layout = self._layout(stored.union(added), parts, closed, found, *known)
+            draft = staging / "parts"
+            layout = self._rewrite(added, identity, parts, layout, draft) if layout else self._write(added, [], draft)
+        self._finish(layout, batch)
 
     def publish(self) -> None:
         """Bring the table's folder in line with the latest batch, and let the files of older states expire."""
@@ -136,6 +147,38 @@ class RangeTable:
         needed = self._needed()
         return [file for file in self._held.glob("part-*") + self._lists.glob("*.json") if file.name not in needed]
 
+    def _parts_to_change(self, batch: int) -> list[Part]:
+        if batch < max(self.batches(), default=batch):
+            raise ValueError(f"{self.location.path} is already past batch {batch}")
+        return self.parts(batch)
+
+    def _opened_and_closed(self, parts: Sequence[Part], touched: Iterable[Part]) -> tuple[list[Part], list[Part]]:
+        """The parts that are cut anew, because they are touched or too large, and the others."""
+        lows = {part.low for part in touched} | {part.low for part in parts if part.keys > self.max_keys}
+        return [part for part in parts if part.low in lows], [part for part in parts if part.low not in lows]
+
+    def _cuts_and_rows(self) -> dict[str, Column]:
+        cut = F.when(self._may_cut(self.max_keys // CUTS_PER_PART), F.col(self.key))
+        return {"cuts": F.collect_set(cut), "rows": F.count("*")}
+
+    def _stage(self, rows: DataFrame, table: Location, **stats: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Write the rows to a scratch table, and measure ``_cuts_and_rows`` and ``stats`` on the way."""
+        keep = partial(write_table, table=table, codec=COMPACT_CODEC)
+        rows, found = measured(rows, keep, keyless=F.count_if(F.isnull(self.key)), **self._cuts_and_rows(), **stats)
+        if found["keyless"]:
+            raise ValueError(f"{found['keyless']} rows have no {self.key}")
+        return rows, found
+
+    def _layout(self, rows: DataFrame, parts: Sequence[Part], closed: Sequence[Part], *found: dict) -> list[Part]:
+        """The ``closed`` parts and new ones for the rows, whose ``_cuts_and_rows`` were ``found`` piece by piece."""
+        cuts = [cut for piece in found for cut in piece["cuts"] or []]
+        counted = rows.coalesce(1) if self._suits_one_task(sum(piece["rows"] for piece in found)) else rows
+        return _joined(sorted([*closed, *self._split(counted, parts, cuts)]), self.max_keys)
+
+    def _finish(self, layout: list[Part], batch: int) -> None:
+        self._own(self._lists / f"{batch}.json").write_text(json.dumps(layout))
+        self.publish()
+
     def _needed(self) -> set[str]:
         kept = self.batches()[-2:]
         files = {name for number in kept for part in self.parts(number + 1) for name in part.files}
@@ -202,19 +245,48 @@ class RangeTable:
             dealt = dealt.withColumn("_file", first + F.pmod(F.hash(*rows.columns), end - first))
             is_small = self._suits_one_task(sum(part.rows for part in layout if not part.files))
             dealt = dealt.coalesce(1) if is_small else dealt.repartitionById(firsts[-1], "_file")
-            dealt.sortWithinPartitions("_file", self.key).write.parquet(draft.path, partitionBy="_file")
+            in_order = dealt.sortWithinPartitions("_file", self.key)
+            in_order.write.parquet(draft.path, partitionBy="_file", compression=COMPACT_CODEC)
         elif not layout and not (self.location / "schema.parquet").exists():
             # Without any file, plain readers could not tell the columns of an empty table.
             write_table(rows.limit(0), draft)
             draft.glob("part-*")[0].move_to(self.location / "schema.parquet")
+        drafts = ([file for n in range(*span) for file in draft.glob(f"_file={n}/part-*")] for span in pairwise(firsts))
+        return [part._replace(files=part.files or list(map(self._hold, files))) for part, files in zip(layout, drafts)]
 
-        def hold(file: Location) -> str:
-            held = self._own(self._held / f"part-{uuid.uuid4().hex}.parquet")
-            file.move_to(held)
-            return held.name
+    def _rewrite(
+        self, added: DataFrame, identity: Sequence[str], parts: Sequence[Part], layout: list[Part], draft: Location
+    ) -> list[Part]:
+        """Like ``_write``, from the old ``parts`` and the ``added`` rows, whose files are sorted by key.
 
-        drafts = ([file for n in range(*span) for file in draft.glob(f"_file={n}/part-*")] for span in pairwise(firsts))
-        return [part._replace(files=part.files or list(map(hold, files))) for part, files in zip(layout, drafts)]
+        The parts are written side by side, each by a job of its own, so that a task reads only what it writes.
+        """
+        spark, key, borders = self.location.spark, F.col(self.key), [part.low for part in parts[1:]]
+        identity = list(dict.fromkeys([self.key, *identity]))
+        copy = F.row_number().over(Window.partitionBy(*identity).orderBy(self.key))
+
+        @inheritable_thread_target(spark)
+        def rewritten(number: int) -> Part:
+            part, folder = layout[number], draft / str(number)
+            in_range, last = key >= part.low, len(borders)
+            for following in layout[number + 1 : number + 2]:
+                in_range, last = in_range & (key < following.low), bisect_left(borders, following.low)
+            rows = self._rows_of(parts[bisect_right(borders, part.low) : last + 1]).union(added).where(in_range)
+            n_files = math.ceil(part.rows / FILE_ROWS)
+            dealt = rows.coalesce(1) if n_files == 1 else rows.repartition(n_files, *identity)
+            distinct = dealt.withColumn("_copy", copy).where("_copy = 1").drop("_copy").sortWithinPartitions(self.key)
+            _, found = measured(distinct, partial(write_table, table=folder, codec=COMPACT_CODEC), rows=F.count("*"))
+            return part._replace(rows=found["rows"], files=list(map(self._hold, folder.glob("part-*"))))
+
+        numbers = [number for number, part in enumerate(layout) if not part.files]
+        with ThreadPoolExecutor(task_count(spark)) as pool:
+            written = dict(zip(numbers, pool.map(rewritten, numbers)))
+        return [written.get(number, part) for number, part in enumerate(layout)]
+
+    def _hold(self, file: Location) -> str:
+        held = self._own(self._held / f"part-{uuid.uuid4().hex}.parquet")
+        file.move_to(held)
+        return held.name
 
 
 def _together(parts: Sequence[Part]) -> Part:

@@ -24,13 +24,15 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Tables that are written again and again are packed more tightly than by Spark's default.
+COMPACT_CODEC = "zstd"
 # The two columns that a rule file's header spells with a space.
 RULE_HEADINGS = {"antecedent_support": "antecedent support", "consequent_support": "consequent support"}
 
 
-def write_table(frame: DataFrame, table: Location) -> DataFrame:
+def write_table(frame: DataFrame, table: Location, codec: str | None = None) -> DataFrame:
     """Write a new Parquet table and return its rows as read back."""
-    frame.write.parquet(table.path)
+    frame.write.parquet(table.path, compression=codec)
     return table.spark.read.schema(frame.schema).parquet(table.path)
 
 
