@@ -19,16 +19,21 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import Vocabulary
 from tillwise.functions.measures import count_threshold
 from tillwise.operators.baskets import Baskets, merge_equal
 from tillwise.operators.pairs import count_pairs, frequent_items, frequent_pairs, with_item_columns
-from tillwise.operators.stored import Stored, store
+from tillwise.operators.stored import Stored, store, tasks_for
 from tillwise.operators.subsets import count_subsets, number_of_subsets
 
 # All sets of the frequent items are counted at once if a task needs no more counters than this.
 MAX_COUNTERS = 1 << 16
 # Conditional baskets are finished at once if none has more subsets than this.
 MAX_FINAL_SUBSETS = 1 << 12
+# The copies of a basket reach MLlib in runs of at most this many, so a common basket is shared among the tasks.
+MAX_RUN = 20
+# MLlib gets one task for about this many baskets at most.
+TASK_BASKETS = 1_000_000
 
 
 def frequent_itemsets(
@@ -117,14 +122,26 @@ def frequent_counts(counts: DataFrame, min_support: float, by: Sequence[str] = (
 def fpgrowth_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     """The sets of any length from MLlib's FP-growth, in the form of ``frequent_itemsets``.
 
-    It takes one unweighted row per basket and holds each item's conditional baskets in one task, so it
+    It takes one unweighted row per basket and holds each item's tree of conditional baskets in one task, so it
     serves as an independent check on a small vocabulary.
+
+    MLlib knows no weights, and every task sends a tree of its own baskets to the task of each group of items. So
+    each item is a group, and the baskets are merged, cut into ranges in the order of the trees' paths and only then
+    repeated. A path is thus sent about once, and what a task reads grows with the distinct baskets, not with all.
     """
-    stored = store(baskets.select("items").where(F.size("items") > 0))
-    threshold = count_threshold(min_support, stored.rows)
+    distinct = Baskets.of(baskets.groupBy("items").agg(F.count("*").alias("freq")).where(F.size("items") > 0))
+    threshold = count_threshold(min_support, distinct.count)
+    items = frequent_items(distinct, F.col("freq") >= threshold).frame
+    commonest_first = [item for item, _ in sorted(items.collect(), key=lambda row: -row.freq)]
+    vocabulary = Vocabulary(commonest_first, dict(items.dtypes)["item"])
+    coded = distinct.frame.select(F.sort_array(vocabulary.codes("items")).alias("items"), "freq")
+    runs = coded.selectExpr("items", f"explode(sequence(freq, 1L, -{MAX_RUN}L)) AS rest")
+    runs = runs.repartitionByRange(tasks_for(baskets.sparkSession, distinct.count, TASK_BASKETS), "items", "rest")
+    copies = runs.selectExpr("items", f"explode(sequence(1L, least(rest, {MAX_RUN})))")
     # Half a basket below the threshold, so that MLlib's floating-point product rounds up to it.
-    model = FPGrowth(minSupport=(threshold - 0.5) / max(stored.rows, 1)).fit(stored.frame)
-    return with_support(model.freqItemsets.withColumn("items", F.sort_array("items")), stored.rows)
+    miner = FPGrowth(minSupport=(threshold - 0.5) / max(distinct.count, 1), numPartitions=vocabulary.base)
+    sets = miner.fit(copies.select("items")).freqItemsets
+    return with_support(sets.withColumn("items", F.sort_array(F.transform("items", vocabulary.name))), distinct.count)
 
 
 def with_support(itemsets: DataFrame, n_baskets: int) -> DataFrame:
