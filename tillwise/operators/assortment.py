@@ -7,51 +7,62 @@ what they contribute, and the choice is then improved by exchanges for as long a
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import constant
 from tillwise.operators.baskets import weight_if
 from tillwise.operators.ordering import with_rank
 from tillwise.operators.stored import Stored, checkpointed, store
 
+# Tells from an item's code whether it is kept.
+Choice = Callable[[Column], Column]
+
 
 def choose_assortment(amounts: DataFrame, share: float, max_exchanges: int) -> DataFrame:
     """``(item, revenue, kept, served)`` from distinct ``(basket, item, amount)`` rows with positive amounts.
 
     A ``share`` of the items, rounded up, is kept. ``served`` is an item's revenue in the baskets whose items are
-    all kept. Every pass is one shuffle by basket, in which a basket has at most one row per item.
+    all kept. Items are numbered, a basket is gathered into one row once, and a choice is a mask with one bit per
+    item. A pass thus judges each basket in place and shuffles only its sums per item.
     """
-    basket = Window.partitionBy("basket")
-    sized = amounts.withColumns({"value": F.sum("amount").over(basket), "size": F.count("*").over(basket)})
-    entries = checkpointed(sized.selectExpr("basket", "item", "amount", "value", "value div size AS weight"))
-    scores = store(entries.groupBy("item").agg(F.sum("weight").alias("score")))
-    count = math.ceil(scores.rows * Fraction(str(share)))
-
-    best = _outcome(entries, _peel(entries, scores, count))
+    amounts = checkpointed(amounts)
+    items = store(with_rank(amounts.select("item").distinct(), ["item"]).withColumnRenamed("rank_no", "code"))
+    coded = amounts.join(items.lookup.withColumnRenamed("item", "listed"), F.expr("item <=> listed"))
+    entries = F.collect_list(F.struct("code", "amount")).alias("entries")
+    baskets = checkpointed(coded.groupBy("basket").agg(entries, F.sum("amount").alias("value")).drop("basket"))
+    count = math.ceil(items.rows * Fraction(str(share)))
+
+    best = _outcome(baskets, _peel(baskets, items, count))
     for _ in range(max_exchanges):
-        trial = _outcome(entries, _highest(best.frame, count, F.desc("kept")))
+        trial = _outcome(baskets, _highest(best.frame, count, F.desc("kept")))
         if (trial.stats["total"] or 0) <= (best.stats["total"] or 0):
             break
         best = trial
-    return best.frame.drop("score")
+    return best.frame.join(items.lookup, "code").select("item", "revenue", "kept", "served")
 
 
-def _peel(entries: DataFrame, scores: Stored, count: int) -> Stored:
+def _peel(baskets: DataFrame, items: Stored, count: int) -> Choice:
     """Halve the items again and again, each scoring an equal share of every basket that is still served."""
-    kept = _highest(scores.frame, max(scores.rows // 2, count))
-    while kept.rows > count:
-        entries = checkpointed(_with_missing(entries, kept).where("missing = 0").drop("kept", "missing"))
-        weights = entries.select("item", "weight").union(kept.frame.select("item", F.lit(0)))
-        kept = _highest(weights.groupBy("item").agg(F.sum("weight").alias("score")), max(kept.rows // 2, count))
-    return kept
-
-
-def _outcome(entries: DataFrame, kept: Stored) -> Stored:
+    left, n_left = items.frame, items.rows
+    while True:
+        weights = baskets.selectExpr("entries.code AS codes", "value div size(entries) AS weight")
+        weights = weights.select(F.explode("codes").alias("code"), "weight").union(left.select("code", F.lit(0)))
+        n_left = max(n_left // 2, count)
+        kept = _highest(weights.groupBy("code").agg(F.sum("weight").alias("score")), n_left)
+        if n_left == count:
+            return kept
+        baskets, left = checkpointed(baskets.where(_missing(kept) == 0)), items.frame.where(kept(F.col("code")))
+
+
+def _outcome(baskets: DataFrame, kept: Choice) -> Stored:
     """Every item under a choice. Its ``score`` is the value that would go with it, or come with it alone."""
+    entries = baskets.withColumn("missing", _missing(kept)).select("value", "missing", F.inline("entries"))
     decides = F.col("missing") == (~F.col("kept")).cast("int")
-    items = _with_missing(entries, kept).groupBy("item").agg(
+    items = entries.withColumn("kept", kept(F.col("code"))).groupBy("code").agg(
         F.sum("amount").alias("revenue"),
         F.max("kept").alias("kept"),
         F.sum(weight_if(F.col("missing") == 0, F.col("amount"))).alias("served"),
@@ -60,11 +71,16 @@ def _outcome(entries: DataFrame, kept: Stored) -> Stored:
     return store(items, total=F.sum("served"))
 
 
-def _highest(scores: DataFrame, count: int, *ties: Column) -> Stored:
-    ranked = with_rank(scores, [F.desc("score"), *ties, "item"])
-    return store(ranked.where(F.col("rank_no") <= count).select("item", F.lit(True).alias("kept")))
+def _highest(scores: DataFrame, count: int, *ties: Column) -> Choice:
+    chosen = with_rank(scores, [F.desc("score"), *ties, "code"]).where(F.col("rank_no") <= count)
+    words = dict(chosen.groupBy(F.expr("code div 64")).agg(F.expr("bit_or(shiftleft(1L, int(code % 64)))")).collect())
+    mask = constant([words.get(number, 0) for number in range(max(words, default=0) + 1)], "array<bigint>")
+
+    def kept(code: Column) -> Column:
+        return F.getbit(F.get(mask, F.shiftright(code, 6).cast("int")), (code % 64).cast("int")).eqNullSafe(1)
+
+    return kept
 
 
-def _with_missing(entries: DataFrame, kept: Stored) -> DataFrame:
-    marked = entries.join(kept.lookup, "item", "left").fillna({"kept": False})
-    return marked.withColumn("missing", F.count_if(~F.col("kept")).over(Window.partitionBy("basket")))
+def _missing(kept: Choice) -> Column:
+    return F.size(F.filter("entries.code", lambda code: ~kept(code)))
