@@ -21,7 +21,9 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.literals import no_rows
 from tillwise.operators.spans import Spans
+from tillwise.operators.stored import store
 from tillwise.sources.files import Location
+from tillwise.sources.reports import COMPACT_CODEC
 
 # Writer options under which a finished write leaves ``_SUCCESS``, whatever the cluster's defaults are.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
@@ -40,6 +42,8 @@ _own_folders: set[str] = set()
 class BatchTable:
     """A table whose rows are those of all its batches."""
 
+    codec: str | None = None
+
     def __init__(self, location: Location, schema: str):
         self.location = location
         self._ddl = schema
@@ -77,7 +81,7 @@ class BatchTable:
 
     def _save(self, rows: DataFrame, name: str) -> None:
         with (self.location / name).replacement() as draft:
-            rows.write.options(**MARK_SUCCESS).parquet(draft.path)
+            rows.write.options(**MARK_SUCCESS).parquet(draft.path, compression=self.codec)
         _own_folders.add((self.location / name).path)
 
     def _retire(self, name: str) -> None:
@@ -175,6 +179,8 @@ class HistoryTable(BatchTable):
 class Ledger(HistoryTable):
     """The events that have been taken in, each once, whenever and however often they were delivered."""
 
+    codec = COMPACT_CODEC
+
     def __init__(self, location: Location, schema: str, *key: str):
         super().__init__(location, schema, "received_at", *key)
         self.key = list(key)
@@ -185,13 +191,24 @@ class Ledger(HistoryTable):
         A copy has the ``received_at`` of its original, so only that stretch of the ledger is searched.
         Unlike a streaming ``dropDuplicates`` without a watermark, this keeps no ever-growing state.
         """
-        earlier = self.within(arrivals or Spans(events, "received_at"), before).select(self.key)
-        return events.dropDuplicates(self.key).join(earlier, self.key, "left_anti")
+        return self._without(events, self.within(arrivals or Spans(events, "received_at"), before).select(self.key))
+
+    def unseen_in(self, shares: Sequence[DataFrame], before: int, arrivals: Spans) -> list[DataFrame]:
+        """The ``unseen`` events of several shares of a batch that have no key in common.
+
+        The ledger is searched once. While what it finds can be broadcast, a share that is partitioned by some
+        of the key's columns stays so and is not shuffled again.
+        """
+        earlier = store(self.within(arrivals, before).select(self.key))
+        return [self._without(events, earlier.lookup) for events in shares]
 
     def admit(self, events: DataFrame, batch: int, arrivals: Spans | None = None) -> DataFrame:
         """Record the unseen events as this batch and return them."""
         return self.write(self.unseen(events, batch, arrivals), batch)
 
+    def _without(self, events: DataFrame, earlier: DataFrame) -> DataFrame:
+        return events.dropDuplicates(self.key).join(earlier, self.key, "left_anti")
+
 
 class KeyedTable(HistoryTable):
     """A table for upserts: a key's rows are those of the last batch that has the key. Merging drops the others."""

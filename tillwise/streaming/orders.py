@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.periods import hours
 from tillwise.functions.tokens import as_set
+from tillwise.operators.baskets import on_first_page
 from tillwise.operators.seasonality import calendar_counts
 from tillwise.operators.spans import Spans
 from tillwise.operators.stored import checkpointed
@@ -87,7 +88,12 @@ class BasketAssembly(StreamJob):
         new_headers = self.headers.admit(rows.where("origin = 'order_headers'"), batch, arrivals)
         scanned = rows.where("origin = 'order_lines'").drop("origin", "order_date")
         all_headers = self.headers.within(arrivals, batch + 1, a_day)
-        new_lines = self.lines.write(rated(self.lines.unseen(scanned, batch, arrivals), all_headers), batch)
+        # Ordinary lines lose their copies and meet their header in one shuffle by order. Those past an order's first
+        # page may be too many for one task, and are made distinct across the cluster.
+        is_ordinary = on_first_page().eqNullSafe(True)
+        pages = scanned.where(is_ordinary).repartition("order_id"), scanned.where(~is_ordinary)
+        ordinary, overflow = (rated(new, all_headers) for new in self.lines.unseen_in(pages, batch, arrivals))
+        new_lines = self.lines.write(ordinary.union(overflow), batch)
         claimed = checkpointed(rated(self.set_aside.read(batch, near=new_headers), new_headers).where("on_time"))
         on_time, waiting = new_lines.where("on_time").unionByName(claimed), new_lines.where("NOT on_time")
 
