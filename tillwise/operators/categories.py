@@ -99,6 +99,9 @@ class CategoryBaskets:
         return replace(self, frame=checkpointed(self._merged(*by)))
 
     def _merged(self, *by: Column | str) -> DataFrame:
+        # An order has one basket. Grouping by it would merge nothing, yet hold every basket in two hash tables.
+        if "order_id" in (name for name in by if isinstance(name, str)):
+            return self.frame.select(*by, "packed", "freq")
         return self.frame.groupBy(*by, "packed").agg(F.sum("freq").alias("freq"))
 
 
