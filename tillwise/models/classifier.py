@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.stored import store
+from tillwise.operators.stored import spread, store
 from tillwise.sources.files import Location
 from tillwise.sources.reports import replace_table
 
@@ -93,14 +93,16 @@ class NaiveBayes:
     def predict(self, baskets: DataFrame) -> DataFrame:
         """Add ``predicted``: the best of the commonest label and those seen with a token of the basket.
 
-        Ties go to the first label, and if nothing was learned it is null. Equal baskets are scored once.
+        Ties go to the first label, and if nothing was learned it is null. Equal baskets are scored once, in
+        as many tasks as it takes to hold a score for each of them and each label.
         """
         commonest = self.labels.orderBy(F.desc("prior"), "label").limit(1).selectExpr("label", "0D AS evidence")
-        cues = store(self.evidence.unionByName(commonest, allowMissingColumns=True).join(self.labels, "label"))
+        labelled = self.evidence.unionByName(commonest, allowMissingColumns=True).join(self.labels, "label")
+        cues = store(labelled, labels=F.approx_count_distinct("label"))
+        distinct = store(baskets.select("items").distinct())
         score = F.col("prior") + F.size("items") * F.col("per_token") + F.sum("evidence")
         best = (
-            baskets.select("items")
-            .distinct()
+            spread(distinct.frame, "items", rows=distinct.rows * cues.stats["labels"])
             .withColumn("token", F.explode(F.array_append("items", F.lit(None))))
             .join(cues.lookup, F.expr("token <=> item"))
             .groupBy("items", "label", "prior", "per_token")
