@@ -66,12 +66,14 @@ def priced_baskets(lines: DataFrame, max_length: int) -> Baskets:
     paid = lines.where("product_id IS NOT NULL AND amount_cents > 0").selectExpr(
         "order_id", "product_id AS product", "amount_cents", "line_no"
     )
-    places = store(paid.groupBy("product").agg((-F.sum("amount_cents")).alias("place")))
+    sales = paid.groupBy("product").agg((-F.sum("amount_cents")).alias("place"), F.count("*").alias("n_lines"))
+    places = store(sales, lines=F.sum("n_lines"))
     overflow = paid.where(~on_first_page()).distinct().groupBy("order_id", "product")
+    entries = paid.where(on_first_page()).union(overflow.agg(F.sum("amount_cents"), F.min("line_no")))
     later = Window.partitionBy("order_id").orderBy(F.desc("place"), F.desc("product"))
+    # A task sorts and groups its lines several times, and later counts their sets, so it gets a bounded number.
     orders = (
-        paid.where(on_first_page())
-        .union(overflow.agg(F.sum("amount_cents"), F.min("line_no")))
+        spread(entries, "order_id", rows=places.stats["lines"] or 0)
         .groupBy("order_id")
         .agg(F.collect_set(F.struct("product", "amount_cents", "line_no")).alias("lines"))
         .select("order_id", F.inline("lines"))
