@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets, sums
 from tillwise.operators.itemsets import union_all
-from tillwise.operators.stored import checkpointed
-from tillwise.session import task_count
+from tillwise.operators.stored import checkpointed, tasks_for
 
 # A trade roughly halves what is left of a co-occurrence.
 WARM_UP_TRADES = 16
 TRADES_PER_SHUFFLE = 4
 SETS_PER_STEP = 10_000
+# One task takes a lane: as many whole blocks as hold about this many baskets at most.
+LANE_BASKETS = 250_000
 
 # The functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,16 +71,23 @@ class Shuffling:
 
         The blocks' variances add up like their counts, which makes a set's ``variance`` far more precise
         than its few total counts could.
+
+        The sets are sent to each lane of blocks once and come back summed. From the second deal on, the baskets
+        that move from one lane to another travel as a single row, so Spark handles each basket only once.
         """
-        blocks, tasks = self._blocks(baskets), task_count(itemsets.sparkSession)
-        sets = itemsets.select("items", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-        state, found = baskets.frame.select(F.col(key).alias("key"), "items"), []
-        columns = ", ".join([*map(" ".join, state.dtypes), "counts array<bigint>", "variance double"])
-        for deal, numbers in enumerate(np.array_split(range(self.shuffles), self._deals(baskets))):
-            dealt = state.withColumn("block", F.pmod(F.xxhash64(F.lit(self.seed), F.lit(deal), "key"), F.lit(blocks)))
-            rows = dealt.unionByName(sets, allowMissingColumns=True).repartition(tasks, "block").groupBy("block")
-            traded = checkpointed(rows.applyInArrow(_block_shuffler(numbers, self.seed), columns))
-            state = traded.where("key IS NOT NULL").select("key", "items")
+        blocks, deals = self._blocks(baskets), self._deals(baskets)
+        lanes = min(blocks, tasks_for(itemsets.sparkSession, baskets.count, LANE_BASKETS))
+        sets = itemsets.select("items", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
+        hashes = (F.xxhash64(F.lit(self.seed), F.lit(deal), "key") for deal in range(deals))
+        route = {f"block_{deal}": F.pmod(hashed, F.lit(blocks)).cast("int") for deal, hashed in enumerate(hashes)}
+        state = baskets.frame.select(F.col(key).alias("key"), "items").withColumns(route)
+        state, found = state.withColumn("lane", F.col("block_0") % lanes), []
+        columns = f"items {dict(state.dtypes)['items']}, counts array<bigint>, variance double, lane int, bundle binary"
+        for deal, numbers in enumerate(np.array_split(range(self.shuffles), deals)):
+            rows = state.unionByName(sets.withColumn("is_set", F.lit(True)), allowMissingColumns=True)
+            shuffler = _lane_shuffler(deal, numbers, self.seed, lanes)
+            traded = checkpointed(rows.repartitionById(lanes, "lane").groupBy("lane").applyInArrow(shuffler, columns))
+            state = traded.where("bundle IS NOT NULL").select("lane", "bundle")
             counted = traded.selectExpr("items", "variance", "posexplode(counts) AS (step, freq)")
             found.append(counted.withColumn("shuffle", F.col("step") + int(numbers[0])))
         return union_all(found).groupBy("items", "shuffle").agg(*sums(["freq", "variance"]))
@@ -101,21 +109,48 @@ class Shuffling:
         return self.deals if self._blocks(baskets) > 1 else 1
 
 
-def _block_shuffler(numbers: np.ndarray, seed: int) -> Callable[[pa.Table], pa.Table]:
-    """From a block's baskets and its sets, which have no key, to the last copy and the sets' counts."""
+def _lane_shuffler(deal: int, numbers: np.ndarray, seed: int, lanes: int) -> Callable[[pa.Table], pa.Table]:
+    """From a lane's baskets and sets to the sets' counts and, if a deal follows, the last copy bundled by its lanes."""
+    block, next_block = f"block_{deal}", f"block_{deal + 1}"
+
+    def shuffle_lane(rows: pa.Table) -> pa.Table:
+        sets = rows.filter(rows["is_set"]).select(["items"])
+        baskets = rows.filter(rows["is_set"].is_null()).drop_columns(["lane", "is_set"])
+        if deal and len(baskets):
+            baskets = pa.concat_tables(pa.ipc.open_stream(one.as_py()).read_all() for one in baskets["bundle"])
+        itemsets, copies = sets["items"].to_pylist(), []
+        totals, variance = np.zeros((len(sets), len(numbers)), dtype=np.int64), np.zeros(len(sets))
+        for number, own in _groups(baskets, baskets[block].to_numpy()) if len(baskets) else ():
+            own, random = own.sort_by("key"), np.random.default_rng([seed, number, numbers[0]])
+            shuffled, counts = _shuffle(own["items"].combine_chunks(), itemsets, numbers, random)
+            totals, variance = totals + counts, variance + counts.var(axis=1, ddof=1)
+            copies.append(own.drop_columns([block, "items"]).append_column("items", shuffled))
+
+        moving = {}
+        if next_block in baskets.column_names and copies:
+            copy = pa.concat_tables(copies)
+            moving = {lane: _bundle(own) for lane, own in _groups(copy, copy[next_block].to_numpy() % lanes)}
+        bundles = pa.table({"lane": pa.array([*moving], pa.int32()), "bundle": pa.array(moving.values(), pa.binary())})
+        counted = sets.append_column("counts", pa.array(list(totals), pa.list_(pa.int64())))
+        counted = counted.append_column("variance", pa.array(variance))
+        return pa.concat_tables([counted, bundles], promote_options="default")
+
+    return shuffle_lane
+
+
+def _groups(rows: pa.Table, numbers: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
+    """Each number with the rows that have it."""
+    in_order = rows.take(np.argsort(numbers, kind="stable"))
+    distinct, sizes = np.unique(numbers, return_counts=True)
+    for number, end, size in zip(distinct.tolist(), sizes.cumsum(), sizes):
+        yield number, in_order.slice(end - size, size)
 
-    def shuffle_block(rows: pa.Table) -> pa.Table:
-        random = np.random.default_rng([seed, rows["block"][0].as_py(), numbers[0]])
-        is_set = rows["key"].is_null()
-        baskets = rows.filter(pc.invert(is_set)).sort_by("key")
-        sets = rows.filter(is_set).select(["key", "items"])
-        shuffled, counts = _shuffle(baskets["items"].combine_chunks(), sets["items"].to_pylist(), numbers, random)
-        counted = sets.append_column("counts", pa.array(list(counts), pa.list_(pa.int64())))
-        counted = counted.append_column("variance", pa.array(counts.var(axis=1, ddof=1)))
-        last_copy = pa.table({"key": baskets["key"], "items": shuffled})
-        return pa.concat_tables([counted, last_copy], promote_options="default")
 
-    return shuffle_block
+def _bundle(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
 
 
 def _shuffle(
@@ -123,19 +158,21 @@ def _shuffle(
 ) -> tuple[pa.ListArray, np.ndarray]:
     """Take the baskets through the shuffles with these numbers; return them and ``counts[set, shuffle]``."""
     entries = baskets.flatten().dictionary_encode()
-    items, owners = entries.indices.to_numpy(), baskets.value_parent_indices().to_numpy().copy()
+    items, owners = (one.to_numpy().astype(np.intp) for one in (entries.indices, baskets.value_parent_indices()))
     # Shorter sets repeat members. An item that the block lacks gets the last row, which stays empty.
     codes = {name: code for code, name in enumerate(entries.dictionary.to_pylist())}
     longest = max(map(len, itemsets), default=0)
     members = np.array([[codes.get(name, -1) for name in (one * longest)[:longest]] for one in itemsets])
-    holds = np.zeros((len(codes) + 1, len(baskets)), dtype=bool)
+    # Rows are filled up to whole words, which count 64 baskets at a time.
+    holds = np.zeros((len(codes) + 1, 64 * math.ceil(len(baskets) / 64)), dtype=bool)
     holds[items, owners] = True
+    cells, starts = holds.reshape(-1), items * holds.shape[1]
 
     counts = np.empty((len(itemsets), len(numbers)), dtype=np.int64)
     for step, number in enumerate(numbers):
         for _ in range(TRADES_PER_SHUFFLE if number else WARM_UP_TRADES):
-            _trade(holds, items, owners, random)
-        bits = np.packbits(holds, axis=1)
+            _trade(cells, starts, owners, len(baskets), random)
+        bits = np.packbits(holds, axis=1).view(np.uint64)
         for first in range(0, len(itemsets), SETS_PER_STEP):
             some = slice(first, first + SETS_PER_STEP)
             counts[some, step] = np.bitwise_count(np.bitwise_and.reduce(bits[members[some]], axis=1)).sum(axis=1)
@@ -143,20 +180,32 @@ def _shuffle(
     return pa.ListArray.from_arrays(baskets.offsets, by_owner, baskets.type), counts
 
 
-def _trade(holds: np.ndarray, items: np.ndarray, owners: np.ndarray, random: np.random.Generator) -> None:
+def _trade(
+    cells: np.ndarray, starts: np.ndarray, owners: np.ndarray, n_baskets: int, random: np.random.Generator
+) -> None:
     """One global curveball trade (Carstens et al. 2018), in place.
 
     The baskets pair up at random. Each pair pools the items that only one of them has and deals them out
-    again, both taking as many as they gave.
+    again, both taking as many as they gave. ``cells[starts[entry] + basket]`` says whether a basket holds
+    the item of an entry.
     """
-    n_baskets = holds.shape[1]
     seating = random.permutation(n_baskets)
-    seat_of = np.empty_like(seating)
-    seat_of[seating] = np.arange(n_baskets)
-    seat = seat_of[owners]
-    partner = seating[np.minimum(seat ^ 1, n_baskets - 1)]
-    pooled = np.flatnonzero(~holds[items, partner])
-    dealt = pooled[np.argsort(seat[pooled] // 2 + random.random(len(pooled)) / 2)]
-    holds[items[pooled], owners[pooled]] = False
-    owners[dealt] = np.repeat(seating, np.bincount(seat[pooled], minlength=n_baskets))
-    holds[items[dealt], owners[dealt]] = True
+    seat_of = np.empty(n_baskets, dtype=np.int32)
+    seat_of[seating] = np.arange(n_baskets, dtype=np.int32)
+    partner_of = seating.take(seat_of ^ 1, mode="clip")
+    pooled = np.flatnonzero(~cells.take(starts + partner_of.take(owners)))
+    givers, given = owners.take(pooled), starts.take(pooled)
+    seats = seat_of.take(givers)
+    takers = np.empty_like(givers)
+    takers[_ascending((seats >> 1) + random.random(len(pooled)) * 0.5)] = seating.take(np.sort(seats))
+    cells[given + givers] = False
+    cells[given + takers] = True
+    owners[pooled] = takers
+
+
+def _ascending(values: np.ndarray) -> np.ndarray:
+    """``argsort`` of non-negative doubles by the faster plain sort, with each position in its value's last bits."""
+    last_bits = (1 << len(values).bit_length()) - 1
+    tagged = np.sort(values.view(np.int64) & ~last_bits | np.arange(len(values)))
+    is_decided = ((tagged[1:] ^ tagged[:-1]) > last_bits).all()
+    return tagged & last_bits if is_decided else np.argsort(values)

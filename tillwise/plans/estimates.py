@@ -9,7 +9,7 @@ from tillwise.functions.literals import Vocabulary
 from tillwise.functions.periods import month_label, month_number, quarter_label, quarter_number
 from tillwise.functions.statistics import uniform
 from tillwise.functions.tokens import itemset_text, tagged_leaves
-from tillwise.operators.baskets import Baskets, distinct_lines
+from tillwise.operators.baskets import Baskets, distinct_lines, merge_equal
 from tillwise.operators.growth import fastest_growing, growth_rates
 from tillwise.operators.itemsets import frequent_itemsets
 from tillwise.operators.resampling import Shuffling, bootstrap
@@ -158,7 +158,8 @@ def itemset_randomisation_test(
     """
     rows = Shop(spark, data_dir).category_baskets().rows()
     baskets = Baskets.of(rows.select("order_id", tagged_leaves().alias("items")))
-    sets = store(frequent_itemsets(baskets, min_support, min_count, max_length=3).where("size(items) > 1"))
+    profiles = Baskets.of(merge_equal(baskets.frame.select("items", "freq")))
+    sets = store(frequent_itemsets(profiles, min_support, min_count, max_length=3).where("size(items) > 1"))
     shuffling = Shuffling(shuffles, deals, block_baskets, seed)
     counts = shuffling.counts(baskets, "order_id", sets.frame)
     min_z_score = shuffling.critical_z_score(baskets, alpha / max(sets.rows, 1))
