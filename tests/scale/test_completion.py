@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from tests.shops import NOON, header, lines, write_shop
-from tests.support import most_rows_in_a_task
+from tests.support import assert_same_rows, most_rows_in_a_task
+from tillwise.models.associations import AssociationModel
 from tillwise.operators import stored
+from tillwise.operators.baskets import PAGE_LINES, WIDE_BASKET
 from tillwise.plans.learning import basket_completion_model
+from tillwise.plans.shop import Shop
+
+LATER = datetime(2025, 6, 1)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("without_broadcasts")
 
 
 def test_a_task_completes_a_bounded_number_of_baskets(spark, tmp_path, monkeypatch):
@@ -18,3 +31,42 @@ def test_a_task_completes_a_bounded_number_of_baskets(spark, tmp_path, monkeypat
     # A basket casts 13 votes, so a task has room for about 40 baskets.
     assert most_rows_in_a_task(answers) <= 2 * 40
     assert [row.suggested[0] == row.hidden_id for row in answers.collect()] == [True] * 1000
+
+
+def test_a_task_joins_a_bounded_number_of_baskets_to_their_headers(spark, tmp_path, monkeypatch):
+    headers = [header(order) for order in [*range(1000), 0]]
+    scanned = [line for order in range(1001) for line in lines(order, [10 + order % 10, order % 10])]
+    monkeypatch.setattr(stored, "ROWS_PER_TASK", 90)
+    orders = Shop(spark, write_shop(tmp_path, order_headers=headers, order_lines=scanned)).orders_with_products()
+    # An order has a header and two lines, so a task has room for about 30 orders.
+    assert most_rows_in_a_task(orders) <= 2 * 30
+    expected = [(order, [order % 10, 10 + order % 10]) for order in range(1000)]
+    assert_same_rows(orders.select("order_id", "items").collect(), expected)
+
+
+def test_tasks_stay_bounded_before_and_after_scoring_beside_a_bulk_order(spark, tmp_path, monkeypatch, either_join):
+    headers = [header(order, NOON if order < 100 else LATER) for order in range(1101)]
+    scanned = [line for order in range(1100) for line in lines(order, [order % 10, 10 + order % 10])]
+    scanned += lines(1100, [*range(100, 100 + WIDE_BASKET), 3, 13])
+    suggest, asked = AssociationModel.suggest, []
+
+    def watched(model, chosen, key, k):
+        asked.append(chosen)
+        return suggest(model, chosen, key, k)
+
+    monkeypatch.setattr(AssociationModel, "suggest", watched)
+    monkeypatch.setattr(stored, "ROWS_PER_TASK", 500)
+    answers = basket_completion_model(spark, write_shop(tmp_path, order_headers=headers, order_lines=scanned))
+    # A task has room for the three rows of about 170 orders, and for the 13 votes of about 40.
+    assert most_rows_in_a_task(asked[0].where("order_id < 1100")) <= 2 * 170
+    assert most_rows_in_a_task(answers) <= 2 * 40
+    assert [row.suggested[0] == row.hidden_id for row in answers.collect()] == [True] * 1001
+
+
+def test_the_last_product_is_hidden_on_any_page_and_among_copies(spark, tmp_path, either_join):
+    headers = [header(0), *(header(order, LATER) for order in (1, 1, 2, 3, 5))]
+    scanned = lines(0, [1, 2, 3, 4]) + 2 * lines(1, [2, 1, 2, None]) + lines(2, [1] * PAGE_LINES + [3, 2, 3])
+    # Order 3 has one product and order 4 no header.
+    scanned += lines(3, [1, 1]) + lines(4, [1, 2]) + lines(5, [4, 1])
+    answers = basket_completion_model(spark, write_shop(tmp_path, order_headers=headers, order_lines=scanned))
+    assert_same_rows(answers.collect(), [(1, 2, [2, 3, 4]), (2, 3, [3, 4]), (5, 1, [1, 2, 3])])

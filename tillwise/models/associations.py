@@ -60,6 +60,7 @@ class AssociationModel:
         While the model can be broadcast, an ordinary key's votes stay in one task and are never shuffled.
         A key with very many products, such as a house card, is dealt to all tasks instead. The votes are counted
         beforehand and set the number of tasks, so a task holds a bounded number of them however many keys there are.
+        The result lies in those tasks by key, so grouping or joining it by key is bounded in the same way.
         """
         links = store(
             self.rules.selectExpr("'item' AS kind", "item AS cue", "suggestion", "score")
@@ -74,17 +75,31 @@ class AssociationModel:
         sizes = store(counted, votes=all_votes)
         large = store(sizes.frame.where(F.col("count") > WIDE_BASKET), votes=all_votes)
         # Each own product is a cue, which also rules the product itself out, and brings one more rank into play.
-        ranks = sizes.frame.selectExpr(key, "'rank'", f"explode(sequence(1L, {k} + count))", "1")
-        cues = chosen.selectExpr(key, "'item' AS kind", "item AS cue", "weight").union(ranks)
+        last_ranks = sizes.frame.selectExpr(key, "'rank'", f"{k} + count", "1")
+        cues = chosen.selectExpr(key, "'item' AS kind", "item AS cue", "weight").union(last_ranks)
+        ordinary_cues, large_cues = (cues.join(large.lookup, key, how) for how in ("left_anti", "left_semi"))
 
-        def best(dealt: DataFrame) -> DataFrame:
-            votes = dealt.join(links.lookup, ["kind", "cue"]).groupBy(key, "suggestion")
-            scores = votes.agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
+        def all_ranks(some: DataFrame) -> DataFrame:
+            return some.withColumn("cue", F.expr("explode(if(kind = 'rank', sequence(1L, cue), array(cue)))"))
+
+        def votes_of(some: DataFrame) -> DataFrame:
+            return some.join(links.lookup, ["kind", "cue"]).selectExpr(key, "suggestion", "weight * score AS score")
+
+        def by_key(some: DataFrame) -> DataFrame:
+            return spread(some, key, rows=sizes.stats["votes"])
+
+        def best(votes: DataFrame) -> DataFrame:
+            scores = votes.groupBy(key, "suggestion").agg(F.sum("score").alias("score"))
             # Rounding keeps the order of summation from deciding between equal scores.
             scores = scores.where("score > 0").withColumn("score", F.rint(F.col("score") * 1e12))
             return top_k(scores, [F.desc("score"), "suggestion"], k, by=[key]).select(key, "rank_no", "suggestion")
 
-        ordinary = best(spread(cues.join(large.lookup, key, "left_anti"), key, rows=sizes.stats["votes"]))
-        if not large.rows:
-            return ordinary
-        return ordinary.union(best(spread(cues.join(large.lookup, key, "left_semi"), rows=large.stats["votes"])))
+        if links.is_small:
+            ordinary = votes_of(all_ranks(by_key(ordinary_cues)))
+            dealt = votes_of(spread(all_ranks(large_cues), rows=large.stats["votes"]))
+        else:
+            # A shuffled join would undo the dealing of the cues, so its votes are dealt instead.
+            ordinary = by_key(votes_of(all_ranks(ordinary_cues)))
+            dealt = spread(votes_of(all_ranks(large_cues)), key, "suggestion", rows=large.stats["votes"])
+        # A union keeps its tasks only if both sides are dealt alike.
+        return best(ordinary).union(by_key(best(dealt))) if large.rows else best(ordinary)

@@ -113,19 +113,37 @@ def on_first_page() -> Column:
     return F.col("line_no").between(0, PAGE_LINES - 1)
 
 
-def product_baskets(lines: DataFrame, item: str = "product_id") -> DataFrame:
+def product_baskets(lines: DataFrame, item: str = "product_id", rows: int | None = None) -> DataFrame:
     """``(order_id, items)``: the distinct non-null values of ``item`` in each order that has any.
 
     Ordinary orders need one shuffle. Lines past an order's first page are made distinct across the
     cluster beforehand, so even an order with a third of all lines reaches its task as one page and one
     row per product. Parquet statistics let the scan for such lines skip nearly everything.
+
+    With ``rows``, the orders are ``spread`` over enough tasks for that many, and a join by order stays in them.
     """
     bought = lines.where(F.col(item).isNotNull())
     overflow = bought.where(~on_first_page()).select("order_id", item).distinct()
     entries = bought.where(on_first_page()).select("order_id", item).union(overflow)
+    if rows is not None:
+        entries = spread(entries, "order_id", rows=rows)
     return entries.groupBy("order_id").agg(F.sort_array(F.collect_set(item)).alias("items"))
 
 
+def baskets_with_last(lines: DataFrame, orders: Stored, rows: int) -> DataFrame:
+    """``(order_id, last_id, items)``: the product scanned last and all distinct ones, for some distinct ``orders``.
+
+    As in ``product_baskets``, lines past the first page shrink beforehand, and ``rows`` sets the number of tasks.
+    """
+    bought = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id", "line_no")
+    off_page = bought.where(~on_first_page() | F.col("line_no").isNull())
+    overflow = off_page.groupBy("order_id", "product_id").agg(F.max("line_no"))
+    entries = spread(bought.where(on_first_page()).union(overflow), "order_id", rows=rows)
+    # An inner join, because Spark would move a semi join ahead of the spreading.
+    by_order = entries.join(orders.lookup.select("order_id"), "order_id").groupBy("order_id")
+    return by_order.agg(F.max_by("product_id", "line_no").alias("last_id"), F.collect_set("product_id").alias("items"))
+
+
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """``(order_id, line_no, *columns)`` without the copies.
 

@@ -18,7 +18,7 @@ from tillwise.models.embeddings import embed_items
 from tillwise.models.forecast import forecast_months
 from tillwise.models.placement import likeliest_leaves
 from tillwise.models.segments import Segments, describe_segments
-from tillwise.operators.baskets import Baskets
+from tillwise.operators.baskets import Baskets, baskets_with_last
 from tillwise.operators.growth import fill_gaps, leaf_series
 from tillwise.operators.pairs import frequent_items
 from tillwise.operators.stored import checkpointed, store
@@ -129,15 +129,8 @@ def basket_completion_model(
     training = Baskets.of(shop.orders_with_products(early).select("items"))
     AssociationModel.fit(training, min_count, min_confidence).save(saved)
 
-    later = (
-        shop.table("order_lines")
-        .where(known("product_id"))
-        .join(store(shop.orders(~early).select("order_id")).lookup, "order_id", "left_semi")
-        .groupBy("order_id", "product_id")
-        .agg(F.max("line_no").alias("line_no"))
-        .groupBy("order_id")
-        .agg(F.max_by("product_id", "line_no").alias("hidden_id"), F.collect_list("product_id").alias("items"))
-    )
+    orders, lines = shop.lines_of(shop.orders(~early).select("order_id"))
+    later = baskets_with_last(lines, orders, shop.order_rows).withColumnRenamed("last_id", "hidden_id")
     quizzes = checkpointed(later.where("size(items) > 1"))
     seen = quizzes.selectExpr("order_id", "explode(array_remove(items, hidden_id)) AS item", "1 AS weight")
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "suggestion")))["suggestion"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.tokens import category_tokens, tagged_leaves
 from tillwise.operators.baskets import Baskets, product_baskets
 from tillwise.operators.categories import Catalogue, CategoryBaskets
-from tillwise.operators.stored import Stored, store
+from tillwise.operators.stored import Stored, spread, store
 from tillwise.sources.tables import read_table
 
 # The tables that category baskets are made from.
@@ -71,10 +71,19 @@ class Shop:
     def catalogue(self) -> Catalogue:
         return Catalogue(self.table("products").select("product_id", "sku", "leaf"), self.table("taxonomy"))
 
+    @cached_property
+    def order_rows(self) -> int:
+        """The number of headers and lines together: the most that a join of the two has to hold."""
+        return self.table("order_lines").select("order_id").union(self.headers().select("order_id")).count()
+
+    def headers(self, where: Column | None = None) -> DataFrame:
+        """The order headers, copies included."""
+        headers = self.table("order_headers")
+        return headers if where is None else headers.where(where)
+
     def orders(self, where: Column | None = None) -> DataFrame:
         """The order headers without their copies."""
-        headers = self.table("order_headers")
-        return (headers if where is None else headers.where(where)).dropDuplicates(["order_id"])
+        return self.headers(where).dropDuplicates(["order_id"])
 
     def category_baskets(self, where: Column | None = None) -> CategoryBaskets:
         """The orders that have a header and a categorised line, each with its distinct leaves."""
@@ -117,5 +126,10 @@ class Shop:
         return Baskets.of(product_baskets(self.table("order_lines")))
 
     def orders_with_products(self, where: Column | None = None) -> DataFrame:
-        """The orders that have a header and a product, with their product ids as ``items``."""
-        return product_baskets(self.table("order_lines")).join(self.orders(where).hint("merge"), "order_id")
+        """The orders that have a header and a product, with their product ids as ``items``.
+
+        Both tables are dealt to the same tasks, whose number grows with their rows.
+        """
+        baskets = product_baskets(self.table("order_lines"), rows=self.order_rows)
+        orders = spread(self.headers(where), "order_id", rows=self.order_rows).dropDuplicates(["order_id"])
+        return baskets.join(orders.hint("merge"), "order_id")
