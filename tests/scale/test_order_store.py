@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
-from tests.shops import DAY, NOON, TEA, lines
+from tests.shops import DAY, NOON, TEA, lines, write_shop
 from tests.support import frame_of, recorded_tasks
 from tests.test_range_table import ROWS, assert_holds, table_in
-from tillwise.plans.order_store import OrderStore
+from tillwise.plans.order_store import OrderStore, order_store_compaction
 from tillwise.sources import range_table
 from tillwise.sources.files import Location
 from tillwise.sources.tables import SCHEMAS
@@ -24,6 +26,42 @@ def test_late_lines_do_not_shuffle_the_stored_ones(spark, tmp_path):
     assert_holds(store.table, first + late)
 
 
+def test_more_loads_do_not_read_a_line_more_often(spark, tmp_path):
+    scanned = [line for order in range(800) for line in lines(order, [TEA] * 5, NOON + order // 100 * 92 * DAY)]
+    shop = write_shop(tmp_path / "in", order_lines=sorted(scanned, key=lambda line: line[0] % 100))
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        orders = order_store_compaction(spark, shop, str(tmp_path), min_part_orders=50).collect()
+    assert sorted(row[:2] for row in orders) == [(order, 5) for order in range(800)]
+    assert len({row.last_load for row in orders}) == 8 and not list(tmp_path.glob("orders/_staging*"))
+    assert sum(task.rows_scanned for task in tasks) < 12 * len(scanned)
+
+
+def test_an_enormous_order_is_staged_by_many_tasks(spark, tmp_path):
+    scanned = frame_of(spark, lines(1, [TEA] * 2000), SCHEMAS["order_lines"])
+    folder = Location(spark, str(tmp_path))
+    store = OrderStore(folder, 100)
+    files = store._by_quarter(scanned, 2000, 1, folder / "loads").groupBy("_metadata.file_name").count().collect()
+    assert max(size for _, size in files) <= 2 * store.table.task_rows
+
+
+def test_odd_lines_are_loaded_with_the_quarter_of_their_arrival(spark, tmp_path):
+    def stored(name, scanned):
+        return sorted(order_store_compaction(spark, write_shop(tmp_path / name, order_lines=scanned)).collect())
+
+    last_moment, first_moment = datetime(2023, 3, 31, 23, 59, 59, 999_999), datetime(2023, 4, 1)
+    scanned = [
+        *[(1, 1, TEA, 1, 10, last_moment)] * 2,
+        (1, 1, TEA, 1, 99, first_moment),
+        *[(2, None, None, None, None, first_moment)] * 2,
+        (3, 1, TEA, 1, 10, None),
+        (4, 1, TEA, 1, -5, datetime(1500, 2, 3)),
+    ]
+    assert stored("odd", scanned) == [(1, 1, 10, "2023Q1", 1), (2, 1, None, "2023Q2", 1), (4, 1, -5, "1500Q1", 1)]
+    assert stored("empty", []) == stored("never_received", [(3, 1, TEA, 1, 10, None)]) == []
+    with pytest.raises(ValueError, match="1 rows have no order_id"):
+        stored("keyless", [(None, 1, TEA, 1, 10, NOON)])
+
+
 def test_extending_gives_the_parts_that_merging_does(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(range_table, "FILE_ROWS", 200)
     crowded = [(key, 0) for key in range(0, 150, 3)] + [(61, value) for value in range(450)]

@@ -90,11 +90,12 @@ def losing_shuffles(spark: SparkSession, every_stages: int = 12) -> Iterator[lis
 
 
 class Task(NamedTuple):
-    """What a finished task read from a shuffle, held at its peak, and wrote to one."""
+    """What a finished task read from a shuffle, held at its peak, wrote to one, and read from files."""
 
     bytes_read: int
     memory: int
     rows_shuffled: int
+    rows_scanned: int
 
 
 @contextmanager
@@ -119,7 +120,7 @@ def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
         if found := event.get("Task Metrics"):
             shuffled = found["Shuffle Write Metrics"]["Shuffle Records Written"]
             read = sum(found["Shuffle Read Metrics"][f"{side} Bytes Read"] for side in ("Local", "Remote"))
-            tasks.append(Task(read, found["Peak Execution Memory"], shuffled))
+            tasks.append(Task(read, found["Peak Execution Memory"], shuffled, found["Input Metrics"]["Records Read"]))
 
 
 def most_rows_in_a_task(frame: DataFrame) -> int:

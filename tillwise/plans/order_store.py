order_store_compaction: split the lines into their loads in one pass

Symptom: Every quarterly load read all of order_lines about three times, so the cost grew with lines times quarters.
Evidence: On 7.2M lines, 340M of 401M rows read came from 66 scans of the input; a filter on a timestamp_ntz skips nothing in Parquet, and each load also sampled the input for a range shuffle of its own.
Fix: One range shuffle, with a bounded number of rows per task, stages all loads in a folder per quarter; a load reads only its folder and is not shuffled or copied again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2598 -> 2176 s, shuffle 2.79 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 31.84 -> 5.19 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 18702 -> 16581 s, shuffle 23.43 -> 23.76 GB, spill 1.37 -> 1.75 GB, read 195.07 -> 37.25 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2483 -> 2059 s, shuffle 2.76 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 30.98 -> 5.08 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.periods import in_months, quarter_label, quarter_number
+from tillwise.operators.stored import ROWS_PER_TASK, tasks_for
 from tillwise.plans.shop import Shop
 from tillwise.sources.files import Location
 from tillwise.sources.range_table import RangeTable
-from tillwise.sources.reports import write_table
+from tillwise.sources.reports import COMPACT_CODEC, write_table
 from tillwise.sources.tables import SCHEMAS
 from tillwise.sources.workspace import output_folder
 
@@ -25,22 +26,29 @@ class OrderStore:
     def __init__(self, folder: Location, part_orders: int):
         self.table = RangeTable(folder / "orders", SCHEMAS["order_lines"], "order_id", part_orders)
 
-    def load(self, lines: DataFrame, number: int) -> None:
+    def load(self, lines: DataFrame, number: int, *, is_staged: bool = False) -> None:
         """Add lines to their orders, unless this load or a later one is finished already."""
         if number > max(self.table.batches(), default=number - 1):
-            self.table.extend(lines, number, LINE_KEY)
+            self.table.extend(lines, number, LINE_KEY, is_staged=is_staged)
 
-    def catch_up(self, lines: DataFrame, quarters: Iterable[int]) -> None:
-        """Load the lines that the store lacks, one load for each of these quarters in which any were received."""
-        finished = max(self.table.batches(), default=0)
+    def catch_up(self, lines: DataFrame, quarters: Iterable[int], n_lines: int | None = None) -> None:
+        """Load the lines that the store lacks, one load for each of these quarters in which any were received.
+
+        ``n_lines``, if known, saves counting them.
+        """
+        finished, quarters = max(self.table.batches(), default=0), set(quarters)
         with self.table.location.staging() as scratch:
             if finished:
                 self.table.publish()
                 missing = lines.join(self.table.read(), LINE_KEY, "left_anti")
                 lines = write_table(missing.sortWithinPartitions("received_at"), scratch / "missing")
-                quarters = set(quarters) & set(lines.agg(F.collect_set(quarter_number("received_at"))).first()[0])
+                n_lines, lacking = lines.agg(F.count("*"), F.collect_set(quarter_number("received_at"))).first()
+                quarters &= set(lacking)
+            if not quarters:
+                return
+            loads = self._by_quarter(lines, n_lines or lines.count(), len(quarters), scratch / "loads")
             for number, quarter in enumerate(sorted(quarters), finished + 1):
-                self.load(lines.where(in_months("received_at", 3 * quarter, 3)), number)
+                self.load(loads.where(in_months("quarter_start", 3 * quarter, 3)), number, is_staged=True)
 
     def orders(self) -> DataFrame:
         """Each order's lines and amount, the quarter in which it last gained a line, and its part's lowest id."""
@@ -51,6 +59,20 @@ class OrderStore:
         )
         return totals.withColumn("part_id", self.table.part_of_key())
 
+    def _by_quarter(self, lines: DataFrame, n_lines: int, n_loads: int, folder: Location) -> DataFrame:
+        """Stage the lines of all loads with one shuffle, in order of key and in a folder for each ``quarter_start``.
+
+        Spark passes no filter on a ``timestamp_ntz`` to Parquet, so a load that chose its lines by ``received_at``
+        would read those of all other loads too. The ranges include ``line_no``, which spreads an enormous order.
+        """
+        start = F.trunc("received_at", "quarter")
+        # A task sorts about one part's worth of rows, unless that gives a load more tasks than its size calls for.
+        enough = n_loads * tasks_for(folder.spark, n_lines // n_loads, ROWS_PER_TASK)
+        dealt = lines.repartitionByRange(min(math.ceil(n_lines / self.table.task_rows), enough), start, *LINE_KEY)
+        in_order = dealt.withColumn("quarter_start", start).sortWithinPartitions("quarter_start", *LINE_KEY)
+        in_order.write.parquet(folder.path, partitionBy="quarter_start", compression=COMPACT_CODEC)
+        return folder.spark.read.schema(in_order.schema).parquet(folder.path)
+
 
 def order_store_compaction(
     spark: SparkSession,
@@ -68,8 +90,10 @@ def order_store_compaction(
     same folder goes on after the last finished load, and adds whatever the quarters before have gained since.
     """
     lines = Shop(spark, data_dir).table("order_lines")
-    n_orders, quarters = lines.agg(F.count_distinct("order_id"), F.collect_set(quarter_number("received_at"))).first()
+    n_orders, n_lines, quarters = lines.agg(
+        F.count_distinct("order_id"), F.count("*"), F.collect_set(quarter_number("received_at"))
+    ).first()
     part_orders = min(max(math.ceil(n_orders / full_parts), min_part_orders), max_part_orders)
     store = OrderStore(output_folder(spark, output_dir, "order_store"), part_orders)
-    store.catch_up(lines, quarters)
+    store.catch_up(lines, quarters, n_lines)
     return store.orders()

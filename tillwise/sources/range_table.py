@@ -71,6 +71,11 @@ class RangeTable:
     def schema(self) -> StructType:
         return StructType.fromDDL(self._ddl)
 
+    @property
+    def task_rows(self) -> int:
+        """The rows that fill about one part, and so suit one task."""
+        return min(2 * self.max_keys, FILE_ROWS)
+
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches whose lists are still there, ascending."""
         numbers = (int(file.name.removesuffix(".json")) for file in self._lists.glob("*.json"))
@@ -111,16 +116,19 @@ class RangeTable:
             layout = self._write(rows.union(absorbed), layout, staging / "parts")
         self._finish(layout, batch)
 
-    def extend(self, rows: DataFrame, batch: int, identity: Sequence[str]) -> None:
+    def extend(self, rows: DataFrame, batch: int, identity: Sequence[str], *, is_staged: bool = False) -> None:
         """A ``merge`` that only adds rows; those of a key that agree in the columns ``identity`` count once.
 
         Only the new rows are shuffled and staged. No key goes, so the keys alone decide the new parts, and each
         is then written straight from the files that hold its range. A late row costs one copy of its part.
+
+        ``is_staged`` says that the rows are read from files in order of key, so they need no shuffle or copy.
         """
-        parts = self._parts_to_change(batch)
+        parts, rows = self._parts_to_change(batch), rows.to(self.schema)
         with self.location.staging() as staging:
-            in_order = rows.to(self.schema).repartitionByRange(self.key).sortWithinPartitions(self.key)
-            added, found = self._stage(in_order, staging / "rows", numbers=F.collect_set(self._part_number(parts)))
+            in_order = rows if is_staged else rows.repartitionByRange(self.key).sortWithinPartitions(self.key)
+            scratch = None if is_staged else staging / "rows"
+            added, found = self._stage(in_order, scratch, numbers=F.collect_set(self._part_number(parts)))
             touched = [parts[number] for number in found["numbers"] or []] if parts else []
             opened, closed = self._opened_and_closed(parts, touched)
             stored = self._rows_of(opened)
@@ -161,10 +169,13 @@ class RangeTable:
         cut = F.when(self._may_cut(self.max_keys // CUTS_PER_PART), F.col(self.key))
         return {"cuts": F.collect_set(cut), "rows": F.count("*")}
 
-    def _stage(self, rows: DataFrame, table: Location, **stats: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Write the rows to a scratch table, and measure ``_cuts_and_rows`` and ``stats`` on the way."""
-        keep = partial(write_table, table=table, codec=COMPACT_CODEC)
-        rows, found = measured(rows, keep, keyless=F.count_if(F.isnull(self.key)), **self._cuts_and_rows(), **stats)
+    def _stage(self, rows: DataFrame, table: Location | None, **stats: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Measure the rows' ``_cuts_and_rows`` and ``stats``, on their way into a scratch table if one is given."""
+        stats |= {"keyless": F.count_if(F.isnull(self.key)), **self._cuts_and_rows()}
+        if table is None:
+            found = aggregated(rows.select(self.key), **stats)
+        else:
+            rows, found = measured(rows, partial(write_table, table=table, codec=COMPACT_CODEC), **stats)
         if found["keyless"]:
             raise ValueError(f"{found['keyless']} rows have no {self.key}")
         return rows, found
@@ -200,7 +211,7 @@ class RangeTable:
 
     def _suits_one_task(self, rows: int) -> bool:
         """Whether so many rows fill about one part, as after a correction. They are cut and written with no shuffle."""
-        return rows <= min(2 * self.max_keys, FILE_ROWS)
+        return rows <= self.task_rows
 
     def _touched(self, parts: Sequence[Part], keys: DataFrame) -> list[Part]:
         if not parts:
