@@ -1,11 +1,24 @@
-"""A line is shuffled once on its way into a basket."""
+"""A line is shuffled once on its way into a basket, and read only a few times."""
 
 from __future__ import annotations
 
-from tests.shops import NOON, TEA, header, lines, write_shop
-from tests.support import recorded_tasks
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+from tests.shops import DAY, HONEY, NOON, TEA, header, lines, write_shop
+from tests.support import assert_same_rows, recorded_tasks
+from tests.test_upkeep import deliver
 from tillwise.operators.baskets import PAGE_LINES
-from tillwise.streaming.orders import stream_basket_assembly
+from tillwise.streaming.orders import BasketAssembly, stream_basket_assembly
+
+
+def assembled(spark, folder, headers, scanned):
+    """The baskets after one more batch."""
+    arrived = write_shop(folder / "arrived", order_headers=headers, order_lines=scanned)
+    for name in BasketAssembly.streams:
+        deliver(folder / "inbox", name, pq.read_table(Path(arrived, f"{name}.parquet")))
+    return stream_basket_assembly(spark, arrived, str(folder / "out"), inbox=str(folder / "inbox"), part_orders=40)
 
 
 def test_lines_lose_their_copies_and_meet_their_header_in_one_shuffle(spark, tmp_path, without_broadcasts):
@@ -17,3 +30,37 @@ def test_lines_lose_their_copies_and_meet_their_header_in_one_shuffle(spark, tmp
         baskets = sorted(stream_basket_assembly(spark, shop).collect())
     assert baskets == [(order, NOON, size, [TEA]) for order, size in enumerate(sizes)]
     assert sum(task.rows_shuffled for task in tasks) < 1.5 * len(scanned)
+
+
+def test_a_line_is_read_twice_from_its_stream_and_twice_from_the_ledger(spark, tmp_path):
+    assembled(spark, tmp_path, [header(0)], lines(0, [TEA]) + lines(1, [TEA]))
+    scanned = [line for order in range(2, 102) for line in lines(order, [TEA] * 100)]
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        baskets = assembled(spark, tmp_path, [*map(header, range(1, 101))], scanned)
+    assert sorted(baskets.collect()) == [(order, NOON, 1 if order < 2 else 100, [TEA]) for order in range(101)]
+    assert sum(task.rows_scanned for task in tasks) < 4.5 * len(scanned)
+    assert not list(tmp_path.glob("out/_staging*"))
+
+
+def test_a_claimed_line_rewrites_one_part_of_either_table(spark, tmp_path):
+    scanned = [line for order in range(200) for line in lines(order, [TEA])]
+    assembled(spark, tmp_path, [*map(header, range(0, 200, 2))], scanned)
+    before = set(tmp_path.glob("out/*/part-*"))
+    baskets = assembled(spark, tmp_path, [header(151)], [])
+    assert sorted(row.order_id for row in baskets.collect()) == sorted([151, *range(0, 200, 2)])
+    assert spark.read.parquet(str(tmp_path / "out" / "set_aside")).count() == 99
+    replaced = before - set(tmp_path.glob("out/*/part-*"))
+    assert len(before) >= 6 and sorted(file.parent.name for file in replaced) == ["baskets", "set_aside"]
+
+
+def test_empty_batches_nulls_and_copies(spark, tmp_path):
+    headers = [header(1), header(1), header(2, None), (3, None, NOON, None, None, None)]
+    odd_numbers = [(1, number, HONEY, 1, 5, NOON) for number in (None, None, -1, PAGE_LINES)]
+    never_on_time = lines(1, [TEA], None, 2) + lines(1, [TEA], NOON + 2 * DAY, PAGE_LINES + 1) + lines(3, [TEA])
+    scanned = lines(1, [TEA]) * 2 + lines(2, [None]) + odd_numbers + never_on_time
+    expected = [(1, NOON, 4, [TEA, HONEY]), (2, None, 1, [])]
+    assert assembled(spark, tmp_path, [], []).collect() == []
+    assert sorted(assembled(spark, tmp_path, headers, scanned).collect()) == expected
+    assert sorted(assembled(spark, tmp_path, [], lines(1, [TEA])).collect()) == expected
+    assert sorted(assembled(spark, tmp_path, [], []).collect()) == expected
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "set_aside")).collect(), never_on_time)

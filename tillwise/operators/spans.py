@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillwise.operators.stored import aggregated, measured
+from tillwise.operators.stored import Keep, aggregated, measured
 
 
 class Spans:
@@ -24,6 +24,12 @@ class Spans:
         kept, ends = measured(rows, **_ends_of(column))
         return cls(kept, column, ends)
 
+    @classmethod
+    def while_keeping(cls, rows: DataFrame, column: str, keep: Keep) -> tuple[Spans, DataFrame]:
+        """Measure all ``rows`` in the pass in which ``keep`` stores some of them, and return those too."""
+        kept, ends = measured(rows, keep, **_ends_of(column))
+        return cls(rows, column, ends), kept
+
     def cover(self, slack: Column | None = None, with_gaps: bool = False) -> Column:
         """A condition that every value meets, and anything within ``slack`` of one.
 

@@ -96,14 +96,19 @@ class RangeTable:
         parts = self.parts()
         return F.get(constant([part.low for part in parts], f"array<{self._key_type}>"), self._part_number(parts))
 
+    def touched_by(self, condition: Column, batch: int) -> Column:
+        """An aggregate: the numbers of the parts that a batch opens for the rows that meet a condition."""
+        return F.collect_set(F.when(condition, self._part_number(self.parts(batch))))
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Replace all stored rows of the keys that these rows have."""
         given = rows.to(self.schema)
         self.merge(given, batch, lambda stored: stored.join(given, self.key, "left_anti").unionByName(given))
 
-    def merge(self, keys: DataFrame, batch: int, update: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, keys: DataFrame | set[int], batch: int, update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the parts in which ``keys`` fall by ``update(rows)``, which changes no other keys.
 
+        A caller who has measured ``touched_by`` in a pass of their own gives those numbers, and saves a scan of keys.
         Batch numbers rise. The latest batch may be given again, and then starts from the state before it.
         """
         parts = self._parts_to_change(batch)
@@ -213,9 +218,11 @@ class RangeTable:
         """Whether so many rows fill about one part, as after a correction. They are cut and written with no shuffle."""
         return rows <= self.task_rows
 
-    def _touched(self, parts: Sequence[Part], keys: DataFrame) -> list[Part]:
+    def _touched(self, parts: Sequence[Part], keys: DataFrame | set[int]) -> list[Part]:
         if not parts:
             return []
+        if isinstance(keys, set):
+            return [parts[number] for number in sorted(keys)]
         found = aggregated(keys.select(self.key), numbers=F.collect_set(self._part_number(parts)))
         return [parts[number] for number in sorted(found["numbers"] or [])]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from tillwise.functions.tokens import as_set
 from tillwise.operators.baskets import on_first_page
 from tillwise.operators.seasonality import calendar_counts
 from tillwise.operators.spans import Spans
-from tillwise.operators.stored import checkpointed
+from tillwise.operators.stored import checkpointed, measured
 from tillwise.plans.shop import Shop
 from tillwise.sources.batch_tables import CountTable, Ledger
 from tillwise.sources.files import Location
 from tillwise.sources.range_table import DEFAULT_PART_KEYS, RangeTable
+from tillwise.sources.reports import write_table
 from tillwise.sources.tables import SCHEMAS
 from tillwise.streaming.job import StreamJob
 
@@ -76,36 +77,56 @@ class BasketAssembly(StreamJob):
         return headers.select("origin", *self.headers.schema.names).unionByName(lines, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        a_day = hours(ON_TIME_HOURS)
-
-        def rated(lines: DataFrame, headers: DataFrame) -> DataFrame:
-            headers = headers.selectExpr("order_id", "order_date", "received_at AS opened_at")
-            is_close = F.col("received_at").between(F.col("opened_at") - a_day, F.col("opened_at") + a_day)
-            joined = lines.join(headers, "order_id", "left")
-            return joined.withColumn("on_time", F.coalesce(is_close, F.lit(False))).drop("opened_at")
-
-        arrivals = Spans(rows, "received_at")
-        new_headers = self.headers.admit(rows.where("origin = 'order_headers'"), batch, arrivals)
-        scanned = rows.where("origin = 'order_lines'").drop("origin", "order_date")
-        all_headers = self.headers.within(arrivals, batch + 1, a_day)
-        # Ordinary lines lose their copies and meet their header in one shuffle by order. Those past an order's first
-        # page may be too many for one task, and are made distinct across the cluster.
-        is_ordinary = on_first_page().eqNullSafe(True)
-        pages = scanned.where(is_ordinary).repartition("order_id"), scanned.where(~is_ordinary)
-        ordinary, overflow = (rated(new, all_headers) for new in self.lines.unseen_in(pages, batch, arrivals))
-        new_lines = self.lines.write(ordinary.union(overflow), batch)
-        claimed = checkpointed(rated(self.set_aside.read(batch, near=new_headers), new_headers).where("on_time"))
-        on_time, waiting = new_lines.where("on_time").unionByName(claimed), new_lines.where("NOT on_time")
+        # Each pass that stores lines also notes the parts that they touch.
+        is_on_time = F.col("on_time")
+        in_baskets = self.baskets.touched_by(is_on_time, batch)
+        with self.folder.staging() as scratch:
+            new_headers, unseen = self._new_events(rows, batch, scratch)
+            new_lines, by_new = measured(
+                unseen,
+                partial(self.lines.write, batch=batch),
+                baskets=in_baskets,
+                set_aside=self.set_aside.touched_by(~is_on_time, batch),
+            )
+        claimed, by_claimed = measured(
+            _rated(self.set_aside.read(batch, near=new_headers), new_headers).where(is_on_time),
+            checkpointed,
+            baskets=in_baskets,
+            set_aside=self.set_aside.touched_by(is_on_time, batch),
+        )
+        touched = {name: {*(by_new[name] or []), *(by_claimed[name] or [])} for name in ("baskets", "set_aside")}
+        on_time, waiting = new_lines.where(is_on_time).unionByName(claimed), new_lines.where(~is_on_time)
 
         def still_waiting(stored: DataFrame) -> DataFrame:
             return stored.join(claimed, self.lines.key, "left_anti").unionByName(waiting.select(*stored.columns))
 
-        self.baskets.merge(on_time, batch, lambda stored: _extended(stored, on_time))
-        self.set_aside.merge(waiting.unionByName(claimed), batch, still_waiting)
+        self.baskets.merge(touched["baskets"], batch, lambda stored: _extended(stored, on_time))
+        self.set_aside.merge(touched["set_aside"], batch, still_waiting)
 
     def result(self) -> DataFrame:
         return self.baskets.read()
 
+    def _new_events(self, rows: DataFrame, batch: int, scratch: Location) -> tuple[DataFrame, DataFrame]:
+        """Admit a batch's headers; return the new ones, and the unseen lines rated against all headers so far.
+
+        Ordinary lines lose their copies and meet their header in one shuffle by order. Those past an order's first
+        page may be too many for one task, and are made distinct across the cluster.
+
+        No filter reaches the files of a stream's batch, so every use of ``rows`` reads both streams in full. One
+        pass therefore measures the arrivals and copies all but the ordinary lines to ``scratch``.
+        """
+        is_line = F.col("origin") == "order_lines"
+        is_ordinary = is_line & on_first_page().eqNullSafe(True)
+        arrivals, others = Spans.while_keeping(
+            rows, "received_at", lambda events: write_table(events.where(~is_ordinary), scratch)
+        )
+        new_headers = self.headers.admit(others.where(~is_line), batch, arrivals)
+        all_headers = self.headers.within(arrivals, batch + 1, hours(ON_TIME_HOURS))
+        pages = rows.where(is_ordinary).repartition("order_id"), others.where(is_line)
+        unseen = self.lines.unseen_in([lines.drop("origin", "order_date") for lines in pages], batch, arrivals)
+        ordinary, overflow = (_rated(lines, all_headers) for lines in unseen)
+        return new_headers, ordinary.union(overflow)
+
 
 def stream_seasonal_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
@@ -126,6 +147,15 @@ def stream_basket_assembly(
     return BasketAssembly.run(Shop(spark, data_dir), output_dir, inbox, part_orders=part_orders)
 
 
+def _rated(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines with their header's ``order_date``, and whether they are ``on_time`` for it."""
+    a_day = hours(ON_TIME_HOURS)
+    headers = headers.selectExpr("order_id", "order_date", "received_at AS opened_at")
+    is_close = F.col("received_at").between(F.col("opened_at") - a_day, F.col("opened_at") + a_day)
+    joined = lines.join(headers, "order_id", "left")
+    return joined.withColumn("on_time", F.coalesce(is_close, F.lit(False))).drop("opened_at")
+
+
 def _extended(baskets: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored baskets with more lines, which may also start new ones."""
     added = lines.groupBy("order_id").agg(
