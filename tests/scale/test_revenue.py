@@ -1,10 +1,17 @@
-"""More lines to price make more tasks, not larger ones."""
+"""More lines to price make more tasks, not larger ones, and the sets of a basket are shuffled once."""
 
 from __future__ import annotations
 
-from tests.support import most_rows_in_a_task
+import pytest
+
+from tests.support import assert_same_rows, frame_of, most_rows_in_a_task, recorded_tasks
+from tests.test_mining import priced_lines
 from tillwise.operators import stored
-from tillwise.operators.revenue import priced_baskets
+from tillwise.operators.baskets import WIDE_BASKET
+from tillwise.operators.revenue import high_revenue_sets, priced_baskets, promising_sets
+
+# Enough cheap products to make any basket wide.
+FILLER = dict.fromkeys(range(10_000, 10_001 + WIDE_BASKET), 1)
 
 
 def test_a_task_prices_a_bounded_number_of_lines(spark, monkeypatch):
@@ -13,3 +20,33 @@ def test_a_task_prices_a_bounded_number_of_lines(spark, monkeypatch):
     baskets = priced_baskets(spark.range(5000).selectExpr(*columns), 3)
     assert baskets.totals == {"value": 50_000, "ceiling": 30_000}
     assert 5 * most_rows_in_a_task(baskets.frame) <= 2 * 200
+
+
+def test_a_wide_basket_does_not_have_the_other_baskets_shuffled_again(spark, tmp_path):
+    def rows_shuffled(name, orders):
+        baskets = priced_baskets(priced_lines(spark, orders), 3)
+        with recorded_tasks(spark, tmp_path / name) as tasks:
+            levels = list(promising_sets(baskets, 500, 2, 3))
+        assert [level.frame.count() for level in levels] == [39 * 39, 0, 0]
+        return sum(task.rows_shuffled for task in tasks)
+
+    # The rows and columns of a grid: each product is in two baskets, each pair in one at most.
+    grid = [range(40 * row, 40 * row + 40) for row in range(40)] + [range(column, 1600, 40) for column in range(40)]
+    orders = [dict.fromkeys(products, 100) for products in grid]
+    alone = rows_shuffled("narrow", orders)
+    assert rows_shuffled("cheap", [*orders, dict.fromkeys(range(1600), 1)]) < 1.3 * alone
+    assert rows_shuffled("dear", [*orders, FILLER | {0: 1, 5000: 400}]) < 1.3 * alone
+
+
+@pytest.mark.parametrize("amount, is_listed", [(99, False), (100, True), (5000, True)])
+def test_a_wide_basket_lifts_a_set_over_the_threshold_among_odd_lines(spark, without_broadcasts, amount, is_listed):
+    orders = [{1: 100, 2: 100}, {1: 100, 2: 100}, FILLER | {1: 100, 2: amount}, {3: 600 - len(FILLER)}]
+    odd = [(0, 0, 1, 100), (0, 7, None, 100), (0, 8, 3, None), (1, 7, 2, -100), (1, None, 2, 100), (None, 0, 4, 1200)]
+    lines = priced_lines(spark, orders)
+    lines = lines.union(frame_of(spark, odd, lines.schema.toDDL()))
+    expected = [([1, 2], 3, 500 + amount, (500 + amount) / (2300 + amount))] if is_listed else []
+    assert_same_rows(high_revenue_sets(lines, 0.25, 3, 2).where("size(items) = 2").collect(), expected)
+
+
+def test_no_lines_make_no_sets(spark):
+    assert high_revenue_sets(priced_lines(spark, []), 0.25, 3, 3).collect() == []

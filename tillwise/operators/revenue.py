high_revenue_itemsets: shuffle the sets of ordinary baskets once per length

Symptom: A single very large basket made the job walk and shuffle the product sets of all other baskets several times.
Evidence: On 7.2M lines, three extra passes wrote 27 MB and read 53 MB of shuffle, only to list the sets to look up in three large baskets.
Fix: The ordinary baskets are summed once per length, without the unused bounds at the last, and only the sets that can still reach the thresholds are looked up in the large baskets.
Effect: at 1 GB of input CPU 1177 -> 949 s, shuffle 2.13 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4549 -> 3262 s, shuffle 11.04 -> 9.33 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 799 -> 827 s, shuffle 1.70 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import count_threshold
 from tillwise.operators.baskets import Baskets, on_first_page, sums
 from tillwise.operators.itemsets import union_all
-from tillwise.operators.stored import Stored, spread, store
+from tillwise.operators.stored import Stored, checkpointed, spread, store
 
 
 def high_revenue_sets(lines: DataFrame, min_share: float, min_count: int, max_length: int) -> DataFrame:
@@ -25,7 +25,8 @@ def high_revenue_sets(lines: DataFrame, min_share: float, min_count: int, max_le
     baskets = priced_baskets(lines, max_length)
     total = baskets.totals["value"]
     min_revenue = count_threshold(min_share, total)
-    sets = union_all(level.frame for level in promising_sets(baskets, min_revenue, min_count, max_length))
+    levels = promising_sets(baskets, min_revenue, min_count, max_length)
+    sets = union_all(level.frame.select("chosen", "freq", "revenue") for level in levels)
     return sets.where(F.col("revenue") >= min_revenue).select(
         F.sort_array("chosen").alias("items"),
         "freq",
@@ -38,26 +39,29 @@ def promising_sets(baskets: Baskets, min_revenue: int, min_count: int, max_lengt
     """For each length, ``(chosen, freq, revenue)`` of the sets that earn enough or may grow into one that does."""
     narrow = baskets.narrow.selectExpr("slice(items.product, 1, 0) AS chosen", "0L AS revenue", "items", "ceiling")
     wide = hopeful = None
+    members = baskets.wide_members
+    reach = members and _wide_reach(members)
     for length in range(1, max_length + 1):
         steps = narrow.select("*", F.posexplode("items").alias("position", "item"))
         if hopeful:
             sibling = F.expr(f"array_append(slice(chosen, 1, {length - 2}), item.product)")
             steps = steps.join(hopeful.lookup.selectExpr("chosen AS sibling"), sibling == F.col("sibling"), "left_semi")
-        occurrences = narrow = _extended(steps)
-        if baskets.wide_members:
-            wide = _extended(_wide_steps(baskets.wide_members, wide, steps, min_count))
-            occurrences = narrow.unionByName(wide, allowMissingColumns=True)
-
-        prospect = F.sum(F.col("revenue") + (max_length - length) * F.col("dearest_later")).alias("prospect")
-        totals = occurrences.groupBy("chosen").agg(F.count("*").alias("freq"), *sums(["revenue", "ceiling"]), prospect)
-        bound = F.col("ceiling" if length < max_length else "revenue")
-        hopeful = store(totals.where((F.col("freq") >= min_count) & (bound >= min_revenue)))
-        promising = hopeful.where(F.col("prospect") >= min_revenue)
+        narrow, room = _extended(steps), max_length - length
+        shares = _shares(narrow, room)
+        is_hopeful = (F.col("freq") >= min_count) & (F.col("ceiling" if room else "revenue") >= min_revenue)
+        if members:
+            # The sums over the narrow baskets also tell which sets are worth looking up in the wide ones.
+            shares = checkpointed(_within_reach(_totals(shares), reach, length, is_hopeful))
+            wide = _extended(_wide_steps(members, wide, shares, min_count))
+            shares = shares.unionByName(_shares(wide, room))
+
+        hopeful = store(_totals(shares).where(is_hopeful))
+        promising = hopeful.where(F.col("prospect") >= min_revenue) if room else hopeful
         yield promising
 
         narrow = narrow.join(promising.lookup, "chosen", "left_semi")
         narrow = narrow.selectExpr("chosen", "revenue", "slice(items, position + 2, size(items)) AS items", "ceiling")
-        if baskets.wide_members:
+        if members:
             wide = wide.join(promising.lookup, "chosen", "left_semi")
 
 
@@ -102,11 +106,42 @@ def _extended(steps: DataFrame) -> DataFrame:
     return steps.withColumns(grown).drop("item")
 
 
-def _wide_steps(members: Stored, held: DataFrame | None, narrow_steps: DataFrame, min_count: int) -> DataFrame:
+def _shares(occurrences: DataFrame, room: int) -> DataFrame:
+    """What each occurrence adds to its set's totals. The bounds matter only while there is ``room`` to grow."""
+    prospect = (F.col("revenue") + room * F.col("dearest_later")).alias("prospect")
+    return occurrences.select("chosen", F.lit(1).alias("freq"), "revenue", *(["ceiling", prospect] if room else []))
+
+
+def _totals(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("chosen").agg(*sums(shares.drop("chosen").columns))
+
+
+def _wide_reach(members: Stored) -> Stored:
+    """Each product's ``freq``, ``revenue`` and ``ceiling`` in the wide baskets alone."""
+    by_product = members.frame.groupBy("item.product")
+    return store(by_product.agg(F.count("*").alias("freq"), F.sum("item.amount").alias("revenue"), *sums(["ceiling"])))
+
+
+def _within_reach(totals: DataFrame, reach: Stored, length: int, is_hopeful: Column) -> DataFrame:
+    """The ``totals`` of the sets that would be hopeful if the wide baskets always held their products together."""
+    rows, names = totals.withColumn("so_far", F.struct("*")), [f"wide_{place}" for place in range(length)]
+    for place, name in enumerate(names):
+        member = reach.lookup.select(F.struct("*").alias(name))
+        rows = rows.join(member, F.col("chosen")[place] == F.col(f"{name}.product"), "left")
+
+    def at_most(total: str) -> Column:
+        each = [F.zeroifnull(f"{name}.{total}") for name in names]
+        return F.col(total) + (sum(each) if total == "revenue" else F.array_min(F.array(each)))
+
+    bounds = {total: at_most(total) for total in totals.columns if total in reach.frame.columns}
+    return rows.withColumns(bounds).where(is_hopeful).select("so_far.*")
+
+
+def _wide_steps(members: Stored, held: DataFrame | None, narrow_sets: DataFrame, min_count: int) -> DataFrame:
     """The sets ``held`` in wide baskets, each beside the later items that can make a frequent set of it.
 
     Unless both the set and the item are in ``min_count`` wide baskets, a narrow basket has to take that
-    step too. Such steps are looked up in the few wide baskets of the rarer side.
+    step too. The steps to the distinct ``narrow_sets`` are looked up in the few wide baskets of the rarer side.
     """
     if held is None:
         return members.frame.selectExpr("*", "cast(array() AS array<bigint>) AS chosen", "0L AS revenue")
@@ -119,7 +154,7 @@ def _wide_steps(members: Stored, held: DataFrame | None, narrow_steps: DataFrame
     items = store(members.frame.withColumn("product", F.col("item.product")))
     common_sets, rare_sets = common_and_rare(sets, "chosen")
     common_items, rare_items = common_and_rare(items, "product")
-    taken = narrow_steps.selectExpr("chosen", "item.product AS product").distinct()
+    taken = narrow_sets.selectExpr("slice(chosen, 1, size(chosen) - 1) AS chosen", "element_at(chosen, -1) AS product")
     return union_all(
         [
             spread(common_sets).join(items.like(common_items), "row").where("position > reached"),
