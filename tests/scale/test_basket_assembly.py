@@ -7,9 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.shops import DAY, HONEY, NOON, TEA, header, lines, write_shop
-from tests.support import assert_same_rows, recorded_tasks
+from tests.support import assert_same_rows, frame_of, recorded_tasks
 from tests.test_upkeep import deliver
 from tillwise.operators.baskets import PAGE_LINES
+from tillwise.sources import batch_tables
+from tillwise.sources.files import Location
 from tillwise.streaming.orders import BasketAssembly, stream_basket_assembly
 
 
@@ -64,3 +66,24 @@ def test_empty_batches_nulls_and_copies(spark, tmp_path):
     assert sorted(assembled(spark, tmp_path, [], lines(1, [TEA])).collect()) == expected
     assert sorted(assembled(spark, tmp_path, [], []).collect()) == expected
     assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "set_aside")).collect(), never_on_time)
+
+
+def test_a_batch_does_not_read_the_events_of_other_days(spark, tmp_path):
+    scanned = [line for order in range(400) for line in lines(order, [TEA] * 10)]
+    assembled(spark, tmp_path, [*map(header, range(400))], scanned)
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        baskets = assembled(spark, tmp_path, [header(400, NOON + 2 * DAY)], lines(400, [TEA], NOON + 2 * DAY))
+    assert baskets.count() == 401 and sum(task.rows_scanned for task in tasks) < 400
+
+
+def test_copies_are_found_in_files_without_days_and_in_merged_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGED_AT_ONCE", 2)
+    folder, schema = Location(spark, str(tmp_path)), "id bigint, received_at timestamp_ntz"
+    plain, dated = batch_tables.Ledger(folder, schema, "id"), batch_tables.DatedLedger(folder, schema, "id")
+    events = [(1, NOON), (2, NOON + 90.5 * DAY), (3, NOON + 90.5 * DAY), (4, NOON), (5, None)]
+    plain.admit(frame_of(spark, events[:1], schema), 0)
+    assert dated.admit(frame_of(spark, events[:2], schema), 1).collect() == events[1:2]
+    assert dated.admit(frame_of(spark, events[:3], schema), 2).collect() == events[2:3]
+    dated.compact(before=2)
+    assert_same_rows(dated.admit(frame_of(spark, events * 2, schema), 3).collect(), events[3:])
+    assert_same_rows(dated.read().collect(), events)

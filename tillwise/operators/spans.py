@@ -41,6 +41,13 @@ class Spans:
             spans = [[low - slack, high + slack] for low, high in spans]
         return reduce(or_, (F.col(self.column).between(*span) for span in spans))
 
+    def cover_days(self, day: str, slack: Column | None = None, with_gaps: bool = False) -> Column:
+        """Like ``cover``, for a column that holds only the ``day`` of a time."""
+        spans = self._by_age if with_gaps else [self._whole]
+        if slack is not None:
+            spans = [[low - slack, high + slack] for low, high in spans]
+        return reduce(or_, (F.col(day).between(low.cast("date"), high.cast("date")) for low, high in spans))
+
     @cached_property
     def _kind(self):
         return self.rows.schema[self.column].dataType

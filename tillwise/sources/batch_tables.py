@@ -210,6 +210,24 @@ class Ledger(HistoryTable):
         return events.dropDuplicates(self.key).join(earlier, self.key, "left_anti")
 
 
+class DatedLedger(Ledger):
+    """A ledger whose files also hold each event's day of arrival, so that a search skips the other days unread.
+
+    Spark passes no filter on a ``timestamp_ntz`` to Parquet, so ``received_at`` itself skips nothing. Files that
+    were written without the day are searched in full.
+    """
+
+    def within(self, spans: Spans, before: int | None = None, slack: Column | None = None) -> DataFrame:
+        found = HistoryTable(self.location, f"{self._ddl}, received_on date").within(spans, before, slack)
+        if spans.column == "received_at":
+            on_those_days = spans.cover_days("received_on", slack, with_gaps=bool(self._merged()))
+            found = found.where(on_those_days | F.isnull("received_on"))
+        return found.drop("received_on")
+
+    def _save(self, rows: DataFrame, name: str) -> None:
+        super()._save(rows.withColumn("received_on", F.col("received_at").cast("date")), name)
+
+
 class KeyedTable(HistoryTable):
     """A table for upserts: a key's rows are those of the last batch that has the key. Merging drops the others."""
 

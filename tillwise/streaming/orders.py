@@ -14,7 +14,7 @@ from tillwise.operators.seasonality import calendar_counts
 from tillwise.operators.spans import Spans
 from tillwise.operators.stored import checkpointed, measured
 from tillwise.plans.shop import Shop
-from tillwise.sources.batch_tables import CountTable, Ledger
+from tillwise.sources.batch_tables import CountTable, DatedLedger, Ledger
 from tillwise.sources.files import Location
 from tillwise.sources.range_table import DEFAULT_PART_KEYS, RangeTable
 from tillwise.sources.reports import write_table
@@ -64,10 +64,10 @@ class BasketAssembly(StreamJob):
     ):
         super().__init__(shop, folder, inbox)
         order, line = "order_id bigint, order_date timestamp_ntz", SCHEMAS["order_lines"]
-        self.headers = Ledger(folder / "headers", f"{order}, received_at timestamp_ntz", "order_id")
+        self.headers = DatedLedger(folder / "headers", f"{order}, received_at timestamp_ntz", "order_id")
         # Every line, and whether it was on time for a header that had come by then.
         rated_line = f"{line}, order_date timestamp_ntz, on_time boolean"
-        self.lines = Ledger(folder / "lines", rated_line, "order_id", "line_no")
+        self.lines = DatedLedger(folder / "lines", rated_line, "order_id", "line_no")
         basket = f"{order}, n_lines bigint, product_ids array<bigint>"
         self.baskets = RangeTable(folder / "baskets", basket, "order_id", part_orders)
         self.set_aside = RangeTable(folder / "set_aside", line, "order_id", part_orders)
